@@ -1,4 +1,9 @@
-"""PageRank weighted by transfer counts, plain and personalised."""
+"""PageRank weighted by transfer counts, plain and personalised.
+
+Every restart vertex sends out one walker. At each hop, ``damping`` of the walkers go on, and at a dead end none do.
+The expected visits, scaled to add up to 1, are the PageRank. Put this way, no step has to wait for a global sum over
+the dead ends, so many steps run as one job.
+"""
 
 from __future__ import annotations
 
@@ -9,69 +14,91 @@ from pyspark.sql import functions as F
 
 from muletrace.functions.arithmetic import or_zero, total
 from muletrace.graph.layout import Graph
-from muletrace.graph.relay import Relay, is_own, repeat
+from muletrace.graph.relay import Relay, repeat
 from muletrace.operators.joins import lookup
-from muletrace.sources.scratch import materialize
+from muletrace.sources.scratch import materialize, materialize_measured
 
 DAMPING = 0.85
+TOLERANCE = 1e-6
+
+_STEPS_PER_SWEEP = 13
 
-_STEPS_PER_SWEEP = 12
+# Walkers do not stop at a vertex with at most this many ways on. The arcs grow by this factor at most.
+_NARROW = 4
 
 
 def pagerank(
     graph: Graph,
     restart_at: Column | None = None,
     damping: float = DAMPING,
-    tolerance: float = 5e-7,
+    tolerance: float = TOLERANCE,
     max_sweeps: int | None = None,
 ) -> DataFrame:
-    """``id`` and ``pagerank`` of every vertex, for a walk that restarts at the vertices ``restart_at``, by default all.
+    """``id`` and ``pagerank`` of the vertices that a walk from the vertices ``restart_at``, by default all, reaches.
 
-    Every restart vertex begins with one unit of pending visits. A vertex books its pending visits and passes
-    ``damping`` times as many on; where a walk ends, nothing is passed on. Booked visits, scaled to add up to 1, are the
-    PageRank, so no step has to wait for a global sum over dead ends. A vertex holds back amounts up to ``tolerance``,
-    and only vertices with more take part in a sweep. Most of the graph thus falls silent long before the last closed
-    cycles do. With all vertices as restarts, ``tolerance`` bounds the relative error of every single value.
+    ``tolerance`` is relative to each single value, so the smallest ranks are as accurate as the largest.
     """
     restarts = graph.vertices if restart_at is None else graph.vertices.where(restart_at)
-    start = restarts.select("id", F.lit(0.0).alias("booked"), F.lit(1.0).alias("pending"))
-    senders = graph.vertices.select(F.col("id").alias("src_id"), "out_tx")
-    shares = lookup(graph.edges, senders, "src_id").select(
-        "src_id", "dst_id", (F.col("tx_count") / F.col("out_tx") * damping).alias("share")
+    hops = _hops(graph, damping)
+    stops = _count_stops(_strides(graph, hops), restarts, tolerance * (1 - damping), max_sweeps)
+    passing = lookup(hops.where("to_narrow"), stops.withColumnRenamed("id", "src_id"), "src_id")
+    visits, overall = materialize_measured(
+        stops.union(passing.select("dst_id", F.col("visits") * F.col("share"))).groupBy("id").agg(total("visits").alias("visits")),
+        "visits",
+        visits=total("visits"),
     )
+    return visits.select("id", F.try_divide("visits", F.lit(overall["visits"])).alias("pagerank"))
 
-    own, pending = is_own(), F.col("pending")
-    active = pending > tolerance
-    speaks, receiver = own | active, F.col("to").alias("id")
-    updated = [
-        total(F.col("booked") + F.when(active, pending).otherwise(0.0), own).alias("booked"),
-        total(F.when(~own, pending * F.col("share")).when(~active, pending)).alias("pending"),
-    ]
 
-    with Relay(replace(graph, edges=materialize(shares, "shares")), carry=["share"]) as relay:
+def _hops(graph: Graph, damping: float) -> DataFrame:
+    """Each edge with the ``share`` of its sender's walkers that take it, and whether its ends are narrow."""
+    narrow = F.col("out_degree") <= _NARROW
+    edges = lookup(graph.edges, graph.vertices.select(F.col("id").alias("src_id"), "out_tx", narrow.alias("from_narrow")), "src_id")
+    edges = lookup(edges, graph.vertices.select(F.col("id").alias("dst_id"), narrow.alias("to_narrow")), "dst_id")
+    share = F.col("tx_count") / F.col("out_tx") * damping
+    return materialize(edges.select("src_id", "dst_id", share.alias("share"), "from_narrow", "to_narrow"), "hops")
 
-        def step(state: DataFrame) -> DataFrame:
-            return relay.send(state).where(speaks).groupBy(receiver).agg(*updated)
 
-        def sweep(state: DataFrame, _: int) -> DataFrame:
-            everyone = repeat(step, state.where(active), _STEPS_PER_SWEEP).union(state.where(~active))
-            return everyone.groupBy("id").agg(total("booked").alias("booked"), total("pending").alias("pending"))
+def _strides(graph: Graph, hops: DataFrame) -> Graph:
+    """The graph in which a hop to a narrow vertex is merged with the hop after it.
 
-        visits = relay.settle(start, sweep, active, max_sweeps).select("id", (F.col("booked") + pending).alias("visits"))
-
-    all_visits = visits.agg(F.sum("visits")).first()[0] or 1.0
-    if restart_at is not None:
-        visits = graph.vertices.join(visits, "id", "left")
-    return visits.select("id", (or_zero("visits") / all_visits).alias("pagerank"))
+    Small closed rings keep their walkers longest, and their accounts are narrow, so this halves the number of steps.
+    Hops to dead ends drop out altogether.
+    """
+    onward = hops.where("from_narrow").select("src_id", "dst_id", "share").toDF("dst_id", "beyond", "onward_share")
+    merged = lookup(hops.where("to_narrow"), onward, "dst_id").select("src_id", "beyond", F.col("share") * F.col("onward_share"))
+    single = hops.where(~F.col("to_narrow")).select("src_id", "dst_id", "share")
+    strides, size = materialize_measured(single.union(merged), "strides", edge_count=F.count("*"))
+    at_most = graph.vertices.withColumn("out_degree", F.col("out_degree") * _NARROW)
+    return replace(graph, edges=strides, vertices=at_most, max_degree=graph.max_degree * _NARROW, **size)
 
 
-def laundering_exposure(graph: Graph, tolerance: float = 1e-10) -> DataFrame:
-    """Each account's ``exposure``: its PageRank in a walk that restarts at the accounts on labelled edges.
+def _count_stops(strides: Graph, restarts: DataFrame, negligible: float, max_sweeps: int | None) -> DataFrame:
+    """``id`` and ``visits``: walk until the walkers still ``waiting`` are a ``negligible`` part of each vertex's visits.
 
-    Far from those accounts the values are tiny, so the tolerance is tighter than for plain PageRank.
+    A vertex with far fewer than that sits out a sweep, so most of the graph falls silent before the last rings do.
     """
+    visits, waiting, share = F.col("visits"), F.col("waiting"), F.col("share")
+    receiver = F.col("to").alias("id")
+    updated = [total(visits + waiting, share.isNull()).alias("visits"), total(waiting * share).alias("waiting")]
+    awake = waiting > visits * (negligible / 100)
+
+    with Relay(strides, carry=["share"]) as relay:
+
+        def step(state: DataFrame) -> DataFrame:
+            return relay.send(state).groupBy(receiver).agg(*updated)
+
+        def sweep(state: DataFrame, _: int) -> DataFrame:
+            everyone = repeat(step, state.where(awake), _STEPS_PER_SWEEP).union(state.where(~awake))
+            return everyone.groupBy("id").agg(total(visits).alias("visits"), total(waiting).alias("waiting"))
+
+        start = restarts.select("id", F.lit(0.0).alias("visits"), F.lit(1.0).alias("waiting"))
+        return relay.settle(start, sweep, waiting > visits * negligible, max_sweeps).select("id", (visits + waiting).alias("visits"))
+
+
+def laundering_exposure(graph: Graph) -> DataFrame:
+    """Each account's ``exposure``: its PageRank in a walk that restarts at the accounts on labelled edges."""
     is_source = F.col("on_labelled_edge")
-    ranks = pagerank(graph, restart_at=is_source, tolerance=tolerance)
-    return graph.vertices.join(ranks, "id").select(
-        "account_id", is_source.alias("is_source"), F.col("pagerank").alias("exposure")
+    return graph.vertices.join(pagerank(graph, restart_at=is_source), "id", "left").select(
+        "account_id", is_source.alias("is_source"), or_zero("pagerank").alias("exposure")
     )

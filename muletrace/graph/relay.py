@@ -26,8 +26,12 @@ _LOOP_SETTINGS = {
     # Fixed partitions keep the state aligned with the cached arcs, and a chain of steps runs as a single job.
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # These find nothing in a loop, and would take longer to plan than a late step takes to run.
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
     "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.analyzer.failAmbiguousSelfJoin": "false",
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # All steps then generate the same code, which is compiled once.
     "spark.sql.codegen.useIdInClassName": "false",
 }

@@ -7,6 +7,8 @@ with a third of all transfers is spread over the cluster like any other.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,33 +75,44 @@ def peak_velocity(clean_transfers: DataFrame, period: int = DAY) -> DataFrame:
     )
 
 
-def rapid_pass_through(silver: DataFrame, max_hold: int = DAY, min_share: float = 0.9) -> DataFrame:
-    """Payments that forward ``min_share`` to all of the sender's latest receipt within ``max_hold`` microseconds."""
-    at = F.col("at")
-    transfers = timed_payments(silver).where(F.col("amount_usd") > 0)
-    payments = transfers.select(F.col("from_account").alias("account_id"), at.alias("moment"), "tx_id", "amount_usd")
+def with_latest_receipt(payments: DataFrame, receipts: DataFrame, keys: Sequence[str], max_hold: int) -> DataFrame:
+    """An as-of join: the ``payments`` whose latest earlier receipt with the same ``keys`` is at most ``max_hold`` old.
+
+    Both sides have ``at``. The new column ``receipt`` has that receipt's ``at``, ``tx_id`` and ``amount_usd``; among
+    receipts at one instant it is the one with the largest id.
+    """
+    at, cell = F.col("at"), [*keys, "at"]
     # Money can be forwarded from one microsecond after it arrives.
-    receipts = transfers.select(
-        F.col("to_account").alias("account_id"), (at + 1).alias("moment"), F.struct(at, "tx_id", "amount_usd").alias("receipt")
-    )
+    available = receipts.select(*keys, (at + 1).alias("at"), F.struct(at, "tx_id", "amount_usd").alias("arrived"))
     moments = (
-        receipts.unionByName(payments.select("account_id", "moment"), allowMissingColumns=True)
-        .groupBy("account_id", "moment")
-        .agg(F.max("receipt").alias("receipt"), F.bool_or(F.isnull("receipt")).alias("pays"))
+        available.unionByName(payments.select(cell), allowMissingColumns=True)
+        .groupBy(cell)
+        .agg(F.max("arrived").alias("arrived"), F.bool_or(F.isnull("arrived")).alias("pays"))
     )
-    latest = with_running(moments, ["account_id"], _minute_of("moment"), ["moment"], maxima={"latest": F.col("receipt")})
-    held, in_usd = F.col("moment") - F.col("latest.at"), F.col("latest.amount_usd")
-    funded = latest.where(F.col("pays") & (held <= max_hold)).select("account_id", "moment", "latest")
+    latest = with_running(moments, keys, _minute_of("at"), [at], maxima={"receipt": F.col("arrived")})
+    funded = latest.where(F.col("pays") & (at - F.col("receipt.at") <= max_hold))
+    return lookup(payments, funded.select(*cell, "receipt"), cell)
+
+
+def forwards_receipt(min_share: float) -> Column:
+    """After :func:`with_latest_receipt`: the payment is from ``min_share`` to all of the receipt."""
+    return F.col("amount_usd").between(F.col("receipt.amount_usd") * min_share, F.col("receipt.amount_usd"))
+
+
+def rapid_pass_through(silver: DataFrame, max_hold: int = DAY, min_share: float = 0.9) -> DataFrame:
+    """Payments that forward ``min_share`` to all of the sender's latest receipt within ``max_hold`` microseconds."""
+    transfers = timed_payments(silver).where(F.col("amount_usd") > 0)
+    payments, receipts = (transfers.withColumnRenamed(end, "account_id") for end in ("from_account", "to_account"))
     return (
-        lookup(payments, funded, ["account_id", "moment"])
-        .where(F.col("amount_usd").between(in_usd * min_share, in_usd))
+        with_latest_receipt(payments, receipts, ["account_id"], max_hold)
+        .where(forwards_receipt(min_share))
         .select(
             F.col("tx_id").alias("out_tx_id"),
-            F.col("latest.tx_id").alias("in_tx_id"),
+            F.col("receipt.tx_id").alias("in_tx_id"),
             "account_id",
-            in_usd.alias("in_usd"),
+            F.col("receipt.amount_usd").alias("in_usd"),
             F.col("amount_usd").alias("out_usd"),
-            whole_minutes(held).alias("held_minutes"),
+            whole_minutes(F.col("at") - F.col("receipt.at")).alias("held_minutes"),
         )
     )
 

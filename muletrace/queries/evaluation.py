@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muletrace.functions.transfers import between_two_accounts
+from muletrace.graph import typologies
 from muletrace.graph.features import graph_features
 from muletrace.model import metrics
 from muletrace.operators import evaluation, truth
@@ -13,6 +14,7 @@ from muletrace.operators.accounts import account_totals
 from muletrace.operators.behaviour import behaviour_features
 from muletrace.plans import detection
 from muletrace.queries import upstream
+from muletrace.session import run_concurrently
 from muletrace.sources.inputs import Inputs
 from muletrace.sources.lake import Lake
 from muletrace.sources.scratch import materialize
@@ -88,3 +90,22 @@ def typology_reason_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which alert reasons catch which typologies, and where the rules are blind."""
     features, _ = upstream.rule_features(upstream.clean_transfers(spark, data_dir))
     return evaluation.reason_recall_by_typology(upstream.attempt_members(spark, data_dir), features)
+
+
+def _schemes_and_truth(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    columns = ("ts", "from_account", "to_account", "amount_usd", "is_self_loop")
+    return run_concurrently(
+        spark,
+        lambda: materialize(typologies.find_schemes(upstream.numbered_transfers(spark, data_dir, columns)), "schemes"),
+        lambda: materialize(upstream.truth(spark, data_dir), "truth"),
+    )
+
+
+def typology_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of transfers that are shaped like a typology, each with the confirmed attempt that it overlaps."""
+    return typologies.describe_schemes(*_schemes_and_truth(spark, data_dir))
+
+
+def typology_detection_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precision and recall of :func:`typology_detection` for each typology."""
+    return typologies.score_schemes(*_schemes_and_truth(spark, data_dir))

@@ -13,11 +13,11 @@ from muletrace.sources.scratch import materialize
 _DELIVERY_FOLDER_SCHEMA = "line string, delivery_id bigint"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path``, ``line_no`` (from 1 in each file) and ``line`` of a text file, or of a folder of them.
+def read_lines(spark: SparkSession, path: str, per_file: bool = False) -> DataFrame:
+    """``file_path``, ``line_no`` (from 1) and ``line`` of a text file, such as the pattern file.
 
-    A large file is read in many splits at once. Each split numbers its own lines, and is then shifted by the line
-    counts of the splits before it.
+    The files of a folder are numbered through in the order of their names, or else ``per_file``. A large file is read
+    in many splits at once. Each split numbers its own lines, and is then shifted by the line counts of those before it.
     """
     split = ["file_path", "split_start"]
     scanned = spark.read.text(path).select(
@@ -27,7 +27,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line"),
     )
     lines = materialize(scanned, "lines")
-    lines_to_split_end = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
+    lines_to_split_end = F.sum("lines").over(Window.partitionBy(split[:1] if per_file else []).orderBy(split))
     shifts = (
         lines.groupBy(split)
         .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
@@ -56,7 +56,7 @@ def read_drop_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
         "file_name",
         "delivered_at",
     )
-    lines = read_lines(spark, path).withColumn("file_name", _file_name(F.col("file_path")))
+    lines = read_lines(spark, path, per_file=True).withColumn("file_name", _file_name(F.col("file_path")))
     return deliveries, lines.join(deliveries, "file_name").select("delivery_id", "line_no", "line")
 
 
