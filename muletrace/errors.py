@@ -13,6 +13,9 @@ class QualityGateError(RuntimeError):
 class NotConvergedError(RuntimeError):
     """An iterative graph algorithm used up its step budget before it reached a fixed point."""
 
+    def __init__(self, sweeps: float):
+        super().__init__(f"No fixed point was reached within {sweeps} sweeps.")
+
 
 class SingleClassError(ValueError):
     """A model was to be trained on accounts that all have the same label."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from muletrace.functions.arithmetic import total
 from muletrace.graph.layout import Graph
-from muletrace.graph.relay import Relay, is_own, repeat
+from muletrace.graph.relay import Relay, is_own, repeated
 
 _STEPS_PER_SWEEP = 4
 
@@ -15,7 +15,7 @@ _STEPS_PER_SWEEP = 4
 _EAGER_STEPS = 16
 
 
-def communities(graph: Graph, max_sweeps: int | None = 2_500) -> DataFrame:
+def communities(graph: Graph, max_sweeps: float = 2_500) -> DataFrame:
     """``id`` and ``community_id`` of every vertex, such that none has more transfers with another community.
 
     All vertices move at once, which left alone makes neighbours swap places for ever. So a vertex that has just
@@ -58,7 +58,5 @@ def communities(graph: Graph, max_sweeps: int | None = 2_500) -> DataFrame:
                 messages = messages.repartition("to")
             return messages.groupBy("to", community).agg(*votes).groupBy("to").agg(*choice).select(updated)
 
-        def sweep(state: DataFrame, _: int) -> DataFrame:
-            return repeat(step, state, _STEPS_PER_SWEEP)
-
+        sweep = repeated(step, _STEPS_PER_SWEEP)
         return relay.settle(start, sweep, F.col("restless"), max_sweeps).select("id", community)

@@ -2,117 +2,110 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+import operator
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from muletrace.errors import NotConvergedError
 from muletrace.graph.layout import ID_BITS, Graph, account_graph
-from muletrace.graph.relay import Relay, is_own, repeat
+from muletrace.graph.relay import Relay, is_own, repeated
 from muletrace.operators.joins import lookup
-from muletrace.session import move_to
 from muletrace.sources.scratch import materialize
 
 _STEPS_PER_SWEEP = 6
-_SWEEPS_BEFORE_JUMPING = 3
+_SWEEPS_BEFORE_SHORTCUTS = 4
 
-# A label is the id of the vertex it came from, possibly behind a priority. This one loses against all of them.
-_NO_LABEL = (1 << 63) - 1
+# A label is the id of the vertex that it came from, possibly behind a priority.
 _ID_MASK = (1 << ID_BITS) - 1
 
 
-def _jump(graph: Graph, state: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Let every vertex adopt the label of the vertex its own label came from.
-
-    A label then crosses a whole stretch at once, so a chain of n vertices takes about log n sweeps, not n steps.
-    """
-    stored = jumped = move_to(graph.spark, state)
-    for name in labels:
-        origin = F.when(F.col(name) != _NO_LABEL, F.col(name).bitwiseAND(_ID_MASK))
-        ahead = stored.select(F.col("id").alias("origin"), F.col(name).alias("ahead"))
-        best = F.least(name, "ahead")
-        jumped = lookup(jumped.withColumn("origin", origin), ahead, "origin", "left")
-        jumped = jumped.withColumns({name: best, "changed": F.col("changed") | (best < F.col(name))})
-        jumped = jumped.select(state.columns)
-    return materialize(jumped, "labels")
+def _graph_of(edges: DataFrame, keep_vertex: Column) -> Graph:
+    edges = materialize(edges.select("src_id", "dst_id"), "edges")
+    vertices = (
+        edges.select(F.posexplode(F.array("src_id", "dst_id")).alias("end", "id"))
+        .groupBy("id")
+        .agg(F.count_if(F.col("end") == 1).alias("in_degree"), F.count_if(F.col("end") == 0).alias("out_degree"))
+    )
+    return Graph.of(edges, vertices.where(keep_vertex))
 
 
-def _spread_smallest(graph: Graph, start: DataFrame, routes: Mapping[str, Column], max_sweeps: int | None) -> DataFrame:
-    """Give each vertex of ``start`` the smallest labels that reach it through vertices of ``start``.
+def _with_shortcuts(graph: Graph, state: DataFrame, from_label: str, to_label: str) -> Graph:
+    """Add edges along the paths that the labels have travelled. They change nobody's reach, but shorten long chains.
 
-    ``routes`` maps each label column to the arcs that it travels along.
+    Each time this is done, a chain shrinks by a factor of about the steps taken, so n vertices take about log n sweeps.
+    Nothing can replace the best label of all, so the many vertices that already have it need no shortcut.
     """
-    own = is_own()
-    speaks = own | F.col("changed")
-    before = [F.min(F.when(own, F.col(name))) for name in routes]
-    after = [F.min(F.when(own | route, F.col(name))) for name, route in routes.items()]
-    changed = reduce(lambda a, b: a | b, (new < old for new, old in zip(after, before)))
-    updated = [*(label.alias(name) for label, name in zip(after, routes)), changed.alias("changed")]
-    receiver, takes_part = F.col("to").alias("id"), F.col("changed").isNotNull()
-
-    with Relay(graph, both_ways=True) as relay:
-
-        def step(state: DataFrame) -> DataFrame:
-            return relay.send(state).where(speaks).groupBy(receiver).agg(*updated).where(takes_part)
-
-        def sweep(state: DataFrame, done: int) -> DataFrame:
-            if done >= _SWEEPS_BEFORE_JUMPING:
-                state = _jump(graph, state, list(routes))
-            return repeat(step, state, _STEPS_PER_SWEEP)
+    best = state.agg(F.min(from_label)).first()[0]
+    above, below = (F.col(label).bitwiseAND(_ID_MASK) for label in (from_label, to_label))
+    shortcuts = (
+        state.where(F.greatest(from_label, to_label) != best)
+        .select(F.stack(F.lit(3), above, "id", "id", below, above, below).alias("src_id", "dst_id"))
+        .where(F.col("src_id") != F.col("dst_id"))
+    )
+    return _graph_of(graph.edges.select("src_id", "dst_id").union(shortcuts.distinct()), F.lit(True))
 
-        return relay.settle(start, sweep, F.col("changed"), max_sweeps).drop("changed")
 
+def _spread_smallest(graph: Graph, state: DataFrame, routes: Mapping[str, Column], max_sweeps: float) -> DataFrame:
+    """Give each vertex of ``state`` the smallest labels that reach it through vertices of ``state``.
 
-def weak_components(graph: Graph, max_sweeps: int | None = None) -> DataFrame:
+    ``routes`` maps each label column to the arcs that it travels along. The first travels at least with the edges, and
+    the last at least against them.
+    """
+    own, labels = is_own(), list(routes)
+    before = [F.min(F.when(own, F.col(name))) for name in labels]
+    after = [F.min(F.when(own | routes[name], F.col(name))) for name in labels]
+    changed = reduce(operator.or_, map(operator.lt, after, before))
+    updated = [*(label.alias(name) for label, name in zip(after, labels)), changed.alias("changed")]
+    speaks, receiver, takes_part = own | F.col("changed"), F.col("to").alias("id"), F.isnotnull("changed")
+
+    def step(state: DataFrame) -> DataFrame:
+        return relay.send(state).where(speaks).groupBy(receiver).agg(*updated).where(takes_part)
+
+    state, sweeps_left = state.withColumn("changed", F.lit(True)), max_sweeps
+    while True:
+        sweeps = min(sweeps_left, _SWEEPS_BEFORE_SHORTCUTS)
+        with Relay(graph, both_ways=True) as relay:
+            state, settled = relay.advance(state, repeated(step, _STEPS_PER_SWEEP), F.col("changed"), sweeps)
+        if settled:
+            return state.drop("changed")
+        sweeps_left -= sweeps
+        if not sweeps_left:
+            raise NotConvergedError(max_sweeps)
+        graph = _with_shortcuts(graph, state, labels[0], labels[-1])
+
+
+def weak_components(graph: Graph, max_sweeps: float = math.inf) -> DataFrame:
     """``id`` and ``wcc_id`` of every vertex: the smallest id that any chain of edges, in either direction, leads to."""
-    start = graph.vertices.select("id", F.col("id").alias("wcc_id"), F.lit(True).alias("changed"))
+    start = graph.vertices.select("id", F.col("id").alias("wcc_id"))
     return _spread_smallest(graph, start, {"wcc_id": F.lit(True)}, max_sweeps)
 
 
-def strong_components(graph: Graph, max_sweeps: int | None = None) -> DataFrame:
+def strong_components(graph: Graph, max_sweeps: float = math.inf) -> DataFrame:
     """``id`` and ``scc_id`` of every vertex. Two vertices share an ``scc_id`` exactly if each reaches the other.
 
-    In a pass, every vertex learns the best pivot upstream of it and the best one downstream. Where the two are the
-    same, the vertex is in that pivot's component. An edge whose ends disagree on either pivot is on no cycle and is
-    dropped, so the graph falls apart quickly. The first pass has only the best-connected vertex as a pivot, which
-    takes out the giant core with few messages; after that, every vertex is one.
+    In a pass, every vertex with edges both in and out learns the best pivot upstream of it and the best one
+    downstream. Where the two are the same, the vertex is in that pivot's component. An edge whose ends disagree on
+    either pivot is on no cycle and is dropped, so what is left falls apart quickly. Well-connected vertices make the
+    best pivots, which takes out the giant core in the first pass. ``max_sweeps`` applies to each pass.
     """
-    found = [graph.vertices.select("id", F.col("id").alias("scc_id")).limit(0)]
-    remainder = graph
-    while remainder.edge_count:
-        pivots = _nearest_pivots(remainder, single=remainder is graph, max_sweeps=max_sweeps)
-        closed = (F.col("upstream") == F.col("downstream")) & (F.col("upstream") != _NO_LABEL)
-        found.append(pivots.where(closed).select("id", F.col("upstream").bitwiseAND(_ID_MASK)))
-        remainder = _edges_within_classes(remainder, pivots.where(~closed))
-    on_cycles = reduce(DataFrame.union, found)
-    return graph.vertices.join(on_cycles, "id", "left").select("id", F.coalesce("scc_id", "id").alias("scc_id"))
-
-
-def _nearest_pivots(graph: Graph, single: bool, max_sweeps: int | None) -> DataFrame:
-    """The labels of the best pivot ``upstream`` and ``downstream``, for vertices with edges both in and out."""
     paths_through = F.col("in_degree").cast("double") * F.col("out_degree")
-    priority = F.lit(126) - F.floor(F.log2(paths_through))
-    candidates = graph.vertices.where(paths_through > 0).select(
-        "id", F.shiftleft(priority, ID_BITS).bitwiseOR(F.col("id")).alias("label")
-    )
-    is_pivot = F.col("label").eqNullSafe(candidates.agg(F.min("label")).first()[0]) if single else F.lit(True)
-    label = F.when(is_pivot, F.col("label")).otherwise(_NO_LABEL)
-    start = candidates.select("id", label.alias("upstream"), label.alias("downstream"), is_pivot.alias("changed"))
-    return _spread_smallest(graph, start, {"upstream": F.col("forward"), "downstream": ~F.col("forward")}, max_sweeps)
-
-
-def _edges_within_classes(graph: Graph, pivots: DataFrame) -> Graph:
-    """The edges whose two ends are in ``pivots`` with the same labels, and the vertices that could be on a cycle."""
-    edges = lookup(graph.edges.select("src_id", "dst_id"), pivots.withColumnRenamed("id", "src_id"), "src_id")
-    edges = lookup(edges, pivots.withColumnRenamed("id", "dst_id"), ["dst_id", "upstream", "downstream"], "left_semi")
-    edges = materialize(edges.select("src_id", "dst_id"), "edges")
-    vertices = (
-        edges.select(F.posexplode(F.array("src_id", "dst_id")).alias("end", "id"))
-        .groupBy("id")
-        .agg(F.count_if(F.col("end") == 1).alias("in_degree"), F.count_if(F.col("end") == 0).alias("out_degree"))
-    )
-    return Graph.of(edges, vertices.where((F.col("in_degree") > 0) & (F.col("out_degree") > 0)))
+    label = F.shiftleft(126 - F.floor(F.log2(paths_through)), ID_BITS).bitwiseOR(F.col("id"))
+    routes = {"upstream": F.col("forward"), "downstream": ~F.col("forward")}
+    closed = F.col("upstream") == F.col("downstream")
+
+    found, rest = graph.vertices.select("id", F.col("id").alias("scc_id")).limit(0), graph
+    while rest.edge_count:
+        start = rest.vertices.where(paths_through > 0).select("id", *(label.alias(name) for name in routes))
+        pivots = _spread_smallest(rest, start, routes, max_sweeps)
+        found = found.union(pivots.where(closed).select("id", F.col("upstream").bitwiseAND(_ID_MASK)))
+        senders, receivers = (pivots.where(~closed).withColumnRenamed("id", end) for end in ("src_id", "dst_id"))
+        undecided = lookup(lookup(rest.edges, senders, "src_id"), receivers, ["dst_id", *routes], "left_semi")
+        rest = _graph_of(undecided, paths_through > 0)
+    return graph.vertices.join(found, "id", "left").select("id", F.coalesce("scc_id", "id").alias("scc_id"))
 
 
 def describe_groups(members: DataFrame, group: str, size: str) -> DataFrame:

@@ -7,6 +7,7 @@ the dead ends, so many steps run as one job.
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from muletrace.functions.arithmetic import or_zero, total
 from muletrace.graph.layout import Graph
-from muletrace.graph.relay import Relay, repeat
+from muletrace.graph.relay import Relay, repeated
 from muletrace.operators.joins import lookup
 from muletrace.sources.scratch import materialize, materialize_measured
 
@@ -32,7 +33,7 @@ def pagerank(
     restart_at: Column | None = None,
     damping: float = DAMPING,
     tolerance: float = TOLERANCE,
-    max_sweeps: int | None = None,
+    max_sweeps: float = math.inf,
 ) -> DataFrame:
     """``id`` and ``pagerank`` of the vertices that a walk from the vertices ``restart_at``, by default all, reaches.
 
@@ -73,7 +74,7 @@ def _strides(graph: Graph, hops: DataFrame) -> Graph:
     return replace(graph, edges=strides, vertices=at_most, max_degree=graph.max_degree * _NARROW, **size)
 
 
-def _count_stops(strides: Graph, restarts: DataFrame, negligible: float, max_sweeps: int | None) -> DataFrame:
+def _count_stops(strides: Graph, restarts: DataFrame, negligible: float, max_sweeps: float) -> DataFrame:
     """``id`` and ``visits``: walk until the walkers still ``waiting`` are a ``negligible`` part of each vertex's visits.
 
     A vertex with far fewer than that sits out a sweep, so most of the graph falls silent before the last rings do.
@@ -88,8 +89,8 @@ def _count_stops(strides: Graph, restarts: DataFrame, negligible: float, max_swe
         def step(state: DataFrame) -> DataFrame:
             return relay.send(state).groupBy(receiver).agg(*updated)
 
-        def sweep(state: DataFrame, _: int) -> DataFrame:
-            everyone = repeat(step, state.where(awake), _STEPS_PER_SWEEP).union(state.where(~awake))
+        def sweep(state: DataFrame) -> DataFrame:
+            everyone = repeated(step, _STEPS_PER_SWEEP)(state.where(awake)).union(state.where(~awake))
             return everyone.groupBy("id").agg(total(visits).alias("visits"), total(waiting).alias("waiting"))
 
         start = restarts.select("id", F.lit(0.0).alias("visits"), F.lit(1.0).alias("waiting"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Sequence
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from muletrace.sources.scratch import checkpoint
 SMALLEST_HUB_SETTING = "spark.muletrace.graph.smallestHub"
 _SMALLEST_HUB = 20_000
 
+# The loops size their partitions by the graph, unless this setting gives their number.
+PARTITIONS_SETTING = "spark.muletrace.graph.partitions"
 _LEAST_ARCS_PER_TASK = 40_000
 _MOST_ARCS_PER_TASK = 4_000_000
 
@@ -36,6 +39,8 @@ _LOOP_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+Step = Callable[[DataFrame], DataFrame]
+
 _log = logging.getLogger("muletrace")
 
 
@@ -61,6 +66,7 @@ class Relay:
         """``carry`` names edge columns to keep. ``both_ways`` adds each edge's reverse, with ``forward`` false."""
         arc_count = graph.edge_count * (2 if both_ways else 1) + graph.vertex_count
         tasks = task_count(graph.spark, arc_count, _LEAST_ARCS_PER_TASK, _MOST_ARCS_PER_TASK)
+        tasks = int(graph.spark.conf.get(PARTITIONS_SETTING, str(tasks)))
         self._home = graph.spark
         self._session = side_session(graph.spark, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": tasks})
         self._hubs = self._find_hubs(graph, both_ways, fair_share=arc_count // tasks)
@@ -97,26 +103,26 @@ class Relay:
             state = self._sharded(state, lambda shards: F.explode(F.sequence(F.lit(0), shards - 1)))
         return self._arcs.join(state, self._key)
 
-    def settle(
-        self,
-        state: DataFrame,
-        sweep: Callable[[DataFrame, int], DataFrame],
-        unsettled: Column,
-        max_sweeps: int | None = None,
-    ) -> DataFrame:
-        """Replace ``state`` by ``sweep(state, sweeps_done)`` until no vertex is ``unsettled``.
-
-        A sweep is a chain of several steps. Its result is checkpointed, so losing an executor costs one sweep at
-        most. Beyond ``max_sweeps`` this raises :class:`NotConvergedError`; a partial result is never returned.
+    def advance(self, state: DataFrame, sweep: Step, unsettled: Column, sweeps: float) -> tuple[DataFrame, bool]:
+        """Apply ``sweep`` until no vertex is ``unsettled``, at most ``sweeps`` times; also says whether none is.
+
+        A sweep is a chain of several steps. Its result is checkpointed, so losing an executor costs one sweep at most.
         """
-        for done in count() if max_sweeps is None else range(max_sweeps):
+        done, settled = 0, False
+        while done < sweeps and not settled:
             progress = Observation()
-            state = checkpoint(sweep(state, done).observe(progress, F.count_if(unsettled).alias("unsettled")))
-            remaining = progress.get["unsettled"]
-            _log.debug("sweep %d leaves %d vertices unsettled", done + 1, remaining)
-            if not remaining:
-                return move_to(self._home, state)
-        raise NotConvergedError(f"No fixed point was reached within {max_sweeps} sweeps.")
+            state = checkpoint(sweep(state).observe(progress, F.count_if(unsettled).alias("unsettled")))
+            done, remaining = done + 1, progress.get["unsettled"]
+            settled = remaining == 0
+            _log.debug("sweep %d leaves %d vertices unsettled", done, remaining)
+        return move_to(self._home, state), settled
+
+    def settle(self, state: DataFrame, sweep: Step, unsettled: Column, max_sweeps: float = math.inf) -> DataFrame:
+        """:meth:`advance` to the fixed point. If ``max_sweeps`` do not reach it, this fails rather than return less."""
+        state, settled = self.advance(state, sweep, unsettled, max_sweeps)
+        if not settled:
+            raise NotConvergedError(max_sweeps)
+        return state
 
     def _find_hubs(self, graph: Graph, both_ways: bool, fair_share: int) -> DataFrame | None:
         limit = max(fair_share, int(graph.spark.conf.get(SMALLEST_HUB_SETTING, str(_SMALLEST_HUB))), 1)
@@ -131,8 +137,6 @@ class Relay:
         return counted.withColumn("shard", shard(F.coalesce("shards", F.lit(1)))).drop("shards")
 
 
-def repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:
-    """``step`` applied to ``state`` so many ``times``, as one lazy plan."""
-    for _ in range(times):
-        state = step(state)
-    return state
+def repeated(step: Step, times: int) -> Step:
+    """``step`` applied so many ``times``, as one lazy plan."""
+    return lambda state: reduce(lambda current, _: step(current), range(times), state)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from muletrace.graph.edges import account_edges
 from muletrace.graph.layout import Graph, account_graph
-from muletrace.graph.relay import Relay, is_own, repeat
+from muletrace.graph.relay import Relay, is_own, repeated
 
 _STEPS_PER_SWEEP = 6
 
@@ -20,7 +20,7 @@ def _flood(relay: Relay, start: DataFrame, may_pass: Column, updated: list[Colum
         return relay.send(state).where(speaks).groupBy(receiver).agg(*updated)
 
     start = start.withColumn("changed", F.lit(True))
-    return relay.settle(start, lambda state, _: repeat(step, state, _STEPS_PER_SWEEP), F.col("changed")).drop("changed")
+    return relay.settle(start, repeated(step, _STEPS_PER_SWEEP), F.col("changed")).drop("changed")
 
 
 def laundering_distance(graph: Graph) -> DataFrame:

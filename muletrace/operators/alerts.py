@@ -72,11 +72,11 @@ def sar_candidates(scored: DataFrame, graph_features: DataFrame, silver: DataFra
     networks = graph_features.where(in_small_network()).join(queue, "account_id", "left_semi")
     return (
         with_supporting_ids(queue, attribute_evidence(silver, queue))
-        .join(networks.select("account_id", "scc_id"), "account_id", "left")
+        .join(networks.select("account_id", F.col("scc_id").alias("network_id")), "account_id", "left")
         .select(
             F.format_string(CANDIDATE_ID_FORMAT, "place").alias("candidate_id"),
             "account_id",
-            F.coalesce("scc_id", F.lit(NO_NETWORK)).alias("network_id"),
+            F.coalesce("network_id", F.lit(NO_NETWORK)).alias("network_id"),
             "risk_score",
             (F.col("usd_in") + F.col("usd_out")).alias("total_flow_usd"),
             explanation().alias("explanation"),

@@ -14,7 +14,7 @@ from tests.support import HEADER, RATES, Transfer, pay, write_inputs
 
 _START = datetime(2022, 9, 1)
 _SKIPPED_HOUR = datetime(2022, 10, 2, 2, 30)
-_ODD_ACCOUNTS = [("01", "7"), ("1", "7"), ("1_2", "3"), ("1", "2_3"), ("", ""), ("9", "80001E100"), ("9", " a"), ("9", "Ａ"), ("9", "\U0001d400")]
+_ODD_ACCOUNTS = [("01", "7"), ("1", "7"), ("1_2", "3"), ("1", "2_3"), ("", ""), ("9", "80001E100"), ("9", " a"), ("9", "\uff21"), ("9", "\U0001d400")]
 
 
 def _transfers(draw: random.Random) -> list[Transfer]:
@@ -64,9 +64,9 @@ def _csv(row: Transfer) -> str:
 def _feed_lines(draw: random.Random, transfers: list[Transfer]) -> list[tuple]:
     sound = _csv(Transfer())
     odd_lines = [
-        *("", " ", HEADER, "Timestamp", "," * 10, "," * 11, sound + ",", sound[:30], sound + " ", sound + " "),
+        *("", " ", HEADER, "Timestamp", "," * 10, "," * 11, sound + ",", sound[:30], sound + " ", sound + "\u2028"),
         *(sound.replace("2022/09/01 12:00", time) for time in ("2022/02/30 12:00", "2022/09/01 24:00", "2022/9/1 12:00", "2022/10/02 02:30", "1582/10/10 00:00")),
-        *(sound.replace("10.0", amount, 1) for amount in ("NaN", "1e3", "1.", ".5", "+1", "-007.50", "١")),
+        *(sound.replace("10.0", amount, 1) for amount in ("NaN", "1e3", "1.", ".5", "+1", "-007.50", "\u0661")),
         *(sound[:-1] + label for label in ("2", "01", "yes", "")),
         sound.replace("Wire", '"Wire"'),
         sound.replace("Wire", '"a,b"'),
@@ -81,7 +81,7 @@ def _pattern_lines(draw: random.Random, transfers: list[Transfer]) -> list[tuple
     endings = [" - CYCLE", " - CYCLE : a, b, c, d, e", " - DOUBLE CYCLE", " -  FAN-IN: x", " - cycle", " - STACK 2", " - :", "S", ""]
     lines = [_csv(transfers[0]), end]
     for _ in range(30):
-        lines.append(draw.choice(["", " ", "\t"]) + begin + draw.choice(endings) + draw.choice(["", " "]))
+        lines.append(draw.choice(["", "\u00a0", "\t"]) + begin + draw.choice(endings) + draw.choice(["", "\u2003"]))
         body = [_csv(row) for row in draw.choices(transfers, k=draw.randrange(5))]
         lines += body + body[:1] + draw.sample(["", " \t", "a,b,c,d", ",,,,", " x,7,GHOST,7,GHOST2 "], draw.randrange(3))
         lines += [end, "stray,1,2,3,4", end][: draw.randrange(4)]
@@ -98,8 +98,8 @@ def write_awkward_inputs(folder: Path) -> None:
     deliveries = [
         (1, "a.csv", midnight),
         (2, "a.csv", midnight - timedelta(microseconds=1)),
-        (3, "b c/ü=%.csv", midnight + timedelta(hours=1)),
-        (4, "b c/ü=%.csv", midnight),
+        (3, "b c/\u00fc=%.csv", midnight + timedelta(hours=1)),
+        (4, "b c/\u00fc=%.csv", midnight),
         (5, "A.csv", midnight),
         (6, "A.csv", midnight),
         (7, "", _SKIPPED_HOUR),

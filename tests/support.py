@@ -125,3 +125,17 @@ def final_plan(df: DataFrame) -> str:
     """The physical plan with which ``df`` was really run."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def fail_first(monkeypatch, owner, name: str, times: int = 1, when=lambda *arguments: True) -> None:
+    """Make the first calls of ``owner.name`` for which ``when`` holds fail with a made-up storage error."""
+    original, failures_left = getattr(owner, name), [None] * times
+
+    def flaky(*arguments, **keywords):
+        if failures_left and when(*arguments):
+            failures_left.pop()
+            raise OSError("made-up outage")
+        return original(*arguments, **keywords)
+
+    flaky.__name__ = name
+    monkeypatch.setattr(owner, name, flaky)
