@@ -44,10 +44,13 @@ class SchemeRules:
 def _relayed(transfers: DataFrame, rules: SchemeRules) -> DataFrame:
     """The ``tx_id`` of each relayed transfer. A payment tries the latest receipt in each band, not every receipt."""
     band = F.floor(F.log("amount_usd") / (-math.log1p(-rules.max_fee) / _BANDS))
-    receipts = transfers.withColumns({"account_id": F.col("to_account"), "band": band})
-    payments = transfers.withColumn("account_id", F.col("from_account")).withColumn("band", F.explode(F.sequence(band, band + _BANDS)))
+    key, facts = ["account_id", "band"], ["tx_id", "at", "amount_usd"]
+    receipts = transfers.select("to_account", band, *facts).toDF(*key, *facts)
+    tries = transfers.select("from_account", F.explode(F.sequence(band, band + _BANDS)), *facts).toDF(*key, *facts)
+    # Most bands of an account never see a receipt, and a plain join rules those out more cheaply.
+    payments = materialize(lookup(tries, receipts.select(key).distinct(), key, "left_semi"), "payments")
     return (
-        with_latest_receipt(payments, receipts, ["account_id", "band"], rules.max_hold)
+        with_latest_receipt(payments, receipts, key, rules.max_hold)
         .where(forwards_receipt(1 - rules.max_fee))
         .select(F.explode(F.array("tx_id", "receipt.tx_id")).alias("tx_id"))
         .distinct()

@@ -91,6 +91,7 @@ def suspicious_networks(graph_features: DataFrame, scored: DataFrame) -> DataFra
     """One row per small strong component, riskiest first. Its flow is all that its members pay, also to outsiders."""
     return (
         graph_features.where(in_small_network())
+        .select("account_id", "scc_id", "out_usd")
         .join(scored.select("account_id", "risk_score", "label"), "account_id", "left")
         .groupBy(F.col("scc_id").alias("network_id"))
         .agg(

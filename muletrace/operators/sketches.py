@@ -105,13 +105,12 @@ def heavy_accounts(transfers: DataFrame, min_share: float = 0.001, merge_groups:
             ),
         )
     )
-    merged = partial.agg(
-        F.sum("n_rows").alias("n_rows"),
-        *(F.call_function("approx_top_k_combine", F.col(side), F.lit(tracked)).alias(side) for side in columns),
-    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
     frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(round(2 / min_share) + 1))
     return (
-        merged.unpivot("n_rows", list(columns), "side", "sketch")
+        partial.unpivot("n_rows", list(columns), "side", "sketch")
+        .groupBy("side")
+        .agg(F.sum("n_rows").alias("n_rows"), merged.alias("sketch"))
         .select("side", "n_rows", F.inline(frequent).alias("account_id", "est_rows"))
         .where(F.col("account_id").isNotNull() & (F.col("est_rows") >= F.col("n_rows") * (0.75 * min_share)))
         .drop("n_rows")

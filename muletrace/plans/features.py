@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from muletrace.graph.edges import account_edges
 from muletrace.graph.features import graph_features, most_central, summarize
 from muletrace.graph.layout import account_graph
 from muletrace.operators.behaviour import behaviour_features, population_summary, with_graph_features
+from muletrace.session import run_concurrently
 from muletrace.sources.lake import GRAPH_FEATURES, MODEL_FEATURES, TRANSACTIONS, Lake
+from muletrace.sources.scratch import materialize
 
 
 def build_graph_features(lake: Lake) -> DataFrame:
@@ -25,3 +29,18 @@ def build_model_features(lake: Lake) -> DataFrame:
     features = lake.write(MODEL_FEATURES, with_graph_features(behaviour, lake.read(GRAPH_FEATURES)))
     lake.report("model_population", population_summary(features))
     return features
+
+
+def derive_features(
+    clean_transfers: DataFrame, measures: Sequence[str] = ("pagerank", "scc", "community")
+) -> tuple[DataFrame, DataFrame]:
+    """The model features and the graph features of any transfers, without publishing either.
+
+    Only the graph ``measures`` are computed, by default those that the model takes.
+    """
+    behaviour, graph = run_concurrently(
+        clean_transfers.sparkSession,
+        lambda: materialize(behaviour_features(clean_transfers), "behaviour"),
+        lambda: graph_features(account_graph(account_edges(clean_transfers)), measures),
+    )
+    return with_graph_features(behaviour, graph), graph

@@ -12,14 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muletrace.functions.clock import wall_time
-from muletrace.graph.edges import account_edges
-from muletrace.graph.features import graph_features
-from muletrace.graph.layout import account_graph
 from muletrace.model.experiments import backtest, tune_depth
 from muletrace.model.metrics import average_precision, precision_at_k
 from muletrace.model.risk_model import Boosting, RiskModel
 from muletrace.model.split import class_sizes, is_held_out, stratified_split
-from muletrace.operators.behaviour import behaviour_features, with_graph_features
+from muletrace.plans.features import derive_features
 from muletrace.session import run_concurrently
 from muletrace.sources.lake import MODEL_FEATURES, Lake
 from muletrace.sources.literal import literal_table
@@ -124,9 +121,8 @@ def backtest_out_of_time(
     """
 
     def features_of(period: Column) -> DataFrame:
-        transfers = clean_transfers.where(period)
-        graph = graph_features(account_graph(account_edges(transfers)), ["pagerank", "scc", "community"])
-        return materialize(with_graph_features(behaviour_features(transfers), graph), "features")
+        features, _ = derive_features(clean_transfers.where(period))
+        return materialize(features, "features")
 
     before = F.col("ts") < wall_time(cut)
     earlier, later = run_concurrently(lake.spark, partial(features_of, before), partial(features_of, ~before))

@@ -82,13 +82,13 @@ def signal_precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reason_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert reason as a rule of its own: how many accounts it flags, how many rightly, and what only it finds."""
-    features, _ = upstream.rule_features(upstream.clean_transfers(spark, data_dir))
+    features, _ = upstream.rule_features(upstream.stored_transfers(spark, data_dir))
     return evaluation.reason_precision(features)
 
 
 def typology_reason_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which alert reasons catch which typologies, and where the rules are blind."""
-    features, _ = upstream.rule_features(upstream.clean_transfers(spark, data_dir))
+    features, _ = upstream.rule_features(upstream.stored_transfers(spark, data_dir))
     return evaluation.reason_recall_by_typology(upstream.attempt_members(spark, data_dir), features)
 
 

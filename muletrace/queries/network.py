@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muletrace.graph import components, edges, features, motifs, pagerank, tracing
+from muletrace.graph import components, edges, features, layout, motifs, pagerank, tracing
 from muletrace.operators import alerts
 from muletrace.operators.behaviour import behaviour_features
 from muletrace.plans.features import build_graph_features
@@ -97,8 +97,9 @@ def funds_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money that circulates in, enters and leaves each small cycle-bearing network."""
-    cycles = features.graph_features(upstream.graph(spark, data_dir), ["scc"])
-    return alerts.network_flows(upstream.clean_transfers(spark, data_dir), cycles)
+    transfers = upstream.stored_transfers(spark, data_dir)
+    cycles = features.graph_features(layout.account_graph(edges.account_edges(transfers)), ["scc"])
+    return alerts.network_flows(transfers, cycles)
 
 
 def three_account_cycles(spark: SparkSession, data_dir: str) -> DataFrame:

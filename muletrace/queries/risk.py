@@ -15,8 +15,7 @@ from muletrace.plans import gold, training
 from muletrace.plans.features import build_model_features
 from muletrace.queries import upstream
 from muletrace.queries.upstream import QUICK_BOOSTING
-from muletrace.sources.lake import ACCOUNT_RISK, MODEL_FEATURES, Lake
-from muletrace.sources.scratch import materialize
+from muletrace.sources.lake import MODEL_FEATURES, Lake
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +66,7 @@ def risk_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_time_backtest(spark: SparkSession, data_dir: str, cut: datetime = datetime(2022, 9, 6)) -> DataFrame:
     """The scores of the accounts after ``cut``, from a model that only knows the days before it."""
-    transfers = materialize(upstream.clean_transfers(spark, data_dir), "transfers")
+    transfers = upstream.stored_transfers(spark, data_dir)
     return training.backtest_out_of_time(Lake.scratch(spark), transfers, cut, QUICK_BOOSTING)
 
 
@@ -99,7 +98,7 @@ def queue_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typology_alert_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per typology, how many confirmed attempts the alert queue would bring to an investigator."""
-    scored = upstream.lake_with_scores(spark, data_dir).read(ACCOUNT_RISK)
+    scored = gold.publish_risk_features(upstream.lake_with_model(spark, data_dir))
     return alert_recall_by_typology(upstream.attempt_members(spark, data_dir), scored, riskiest(scored))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,14 @@ from muletrace.plans import incremental, silver
 from muletrace.queries import upstream
 from muletrace.sources.inputs import Inputs
 from muletrace.sources.lake import Lake
+from muletrace.streaming.replay import in_instalments
+
+
+def _catch_up(job: Callable[[Lake, DataFrame, DataFrame], DataFrame], inputs: Inputs) -> DataFrame:
+    """The table that an incremental ``job`` ends up with when it is given all loads, some days at a time."""
+    lake = Lake.scratch(inputs.spark)
+    *_, table = (job(lake, loads, inputs.fx_rates) for loads in in_instalments(inputs.transfers, "ingest_date"))
+    return table
 
 
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +51,7 @@ def silver_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as it results from merging the daily loads in turn, with stable ids and each transfer's load history."""
-    inputs = Inputs(spark, data_dir)
-    return incremental.merge_silver(Lake.scratch(spark), inputs.transfers, inputs.fx_rates)
+    return _catch_up(incremental.merge_silver, Inputs(spark, data_dir))
 
 
 def account_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,5 +76,4 @@ def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behaviour_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The behaviour features as they result from applying the daily loads in turn, with each account's load history."""
-    inputs = Inputs(spark, data_dir)
-    return incremental.upsert_behaviour(Lake.scratch(spark), inputs.transfers, inputs.fx_rates)
+    return _catch_up(incremental.upsert_behaviour, Inputs(spark, data_dir))

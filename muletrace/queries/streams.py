@@ -67,4 +67,4 @@ def stream_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's score by the saved model, renewed whenever the account had a new transfer."""
-    return _replay(RiskScores, upstream.lake_with_model(spark, data_dir), data_dir)
+    return _replay(RiskScores, upstream.lake_with_graph_and_model(spark, data_dir), data_dir)

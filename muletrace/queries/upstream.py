@@ -7,20 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from muletrace.graph.edges import account_edges
-from muletrace.graph.features import graph_features
 from muletrace.graph.layout import Graph, account_graph
 from muletrace.model.risk_model import Boosting
-from muletrace.operators.behaviour import behaviour_features, with_graph_features
 from muletrace.operators.cleaning import clean, clean_and_number
 from muletrace.operators.truth import assign_blocks, attempt_accounts, truth_transfers
-from muletrace.plans.features import build_graph_features, build_model_features
+from muletrace.plans.features import build_graph_features, build_model_features, derive_features
 from muletrace.plans.gold import publish_risk_features
 from muletrace.plans.silver import build_transactions
 from muletrace.plans.training import train
 from muletrace.schemas import CLEAN_COLUMNS
-from muletrace.session import run_concurrently
 from muletrace.sources.inputs import Inputs
-from muletrace.sources.lake import Lake
+from muletrace.sources.lake import MODEL_FEATURES, Lake
 from muletrace.sources.scratch import materialize
 
 # A query trains its own model while the caller waits, so it grows fewer trees than a scheduled run's 400.
@@ -33,6 +30,11 @@ def clean_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(inputs.transfers, inputs.fx_rates)
 
 
+def stored_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean transfers without ids, stored for a query that reads them in several jobs."""
+    return materialize(clean_transfers(spark, data_dir), "transfers")
+
+
 def numbered_transfers(spark: SparkSession, data_dir: str, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """``tx_id`` and the given ``columns`` of the clean transfers."""
     inputs = Inputs(spark, data_dir)
@@ -55,45 +57,49 @@ def attempt_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_features(transfers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The model features that the alert reasons test, and the graph features among them. No PageRank is needed."""
-    behaviour, cycles = run_concurrently(
-        transfers.sparkSession,
-        lambda: materialize(behaviour_features(transfers), "behaviour"),
-        lambda: graph_features(account_graph(account_edges(transfers)), ["scc"]),
-    )
-    return with_graph_features(behaviour, cycles), cycles
+    """The model features and the graph features that the alert reasons test."""
+    return derive_features(transfers, ["scc"])
 
 
 def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake that holds the Silver transfers."""
+    """A scratch lake with the Silver transfers."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     build_transactions(lake, inputs.transfers, inputs.fx_rates)
     return lake
 
 
 def lake_with_graph(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake that also holds the graph features."""
+    """A scratch lake with the Silver transfers and the graph features."""
     lake = lake_with_silver(spark, data_dir)
     build_graph_features(lake)
     return lake
 
 
-def lake_with_features(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake that also holds the model features."""
+def lake_with_graph_and_model(spark: SparkSession, data_dir: str) -> Lake:
+    """A scratch lake with the Silver transfers, both feature tables and a trained model."""
     lake = lake_with_graph(spark, data_dir)
     build_model_features(lake)
-    return lake
-
-
-def lake_with_model(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake that also holds a trained model and its run record."""
-    lake = lake_with_features(spark, data_dir)
     train(lake, QUICK_BOOSTING)
     return lake
 
 
 def lake_with_scores(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake that also holds every account's score."""
-    lake = lake_with_model(spark, data_dir)
+    """A scratch lake with the Silver transfers, both feature tables, a model and every account's score."""
+    lake = lake_with_graph_and_model(spark, data_dir)
     publish_risk_features(lake)
     return lake
+
+
+def lake_with_features(spark: SparkSession, data_dir: str) -> Lake:
+    """A scratch lake with the model features alone, which take neither transfer ids nor weak components."""
+    features, _ = derive_features(stored_transfers(spark, data_dir))
+    lake = Lake.scratch(spark)
+    lake.write(MODEL_FEATURES, features)
+    return lake
+
+
+def lake_with_model(spark: SparkSession, data_dir: str) -> Lake:
+    """A scratch lake with the model features, a trained model and its run record."""
+    lake = lake_with_features(spark, data_dir)
+    train(lake, QUICK_BOOSTING)
+    return lake

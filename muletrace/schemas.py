@@ -1,6 +1,7 @@
 """Declared schemas of the inputs, and the column lists that several jobs share."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -37,27 +38,25 @@ BRONZE_OBJECTS = "bronze_key string, size_bytes bigint, ingestion_timestamp stri
 
 FLAG_COLUMNS = ("is_self_loop", "is_cross_bank", "is_cross_currency", "is_round_amount", "is_sub_threshold")
 
-# A clean transfer. The Silver table puts tx_id in front of these.
-CLEAN_COLUMNS = (
-    "ts",
-    "from_bank",
-    "from_account",
-    "to_bank",
-    "to_account",
-    "amount_paid",
-    "payment_currency",
-    "amount_received",
-    "receiving_currency",
-    "payment_format",
-    "is_laundering",
-    "amount_usd",
-    *FLAG_COLUMNS,
-)
-
-# What cleaning adds to the feed columns.
-DERIVED = ", ".join(
-    ["from_account string", "to_account string", "amount_usd double", *(f"{flag} boolean" for flag in FLAG_COLUMNS)]
+# A clean transfer. The Silver table puts tx_id in front of these columns.
+CLEAN = StructType(
+    [
+        FEED["ts"],
+        FEED["from_bank"],
+        StructField("from_account", StringType()),
+        FEED["to_bank"],
+        StructField("to_account", StringType()),
+        FEED["amount_paid"],
+        FEED["payment_currency"],
+        FEED["amount_received"],
+        FEED["receiving_currency"],
+        FEED["payment_format"],
+        FEED["is_laundering"],
+        StructField("amount_usd", DoubleType()),
+        *(StructField(flag, BooleanType()) for flag in FLAG_COLUMNS),
+    ]
 )
+CLEAN_COLUMNS = tuple(CLEAN.fieldNames())
 
 BEHAVIOUR = (
     "account_id string, n_out bigint, n_in bigint, usd_out double, usd_in double, n_self bigint, usd_self double, "

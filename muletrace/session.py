@@ -20,6 +20,10 @@ RECOMMENDED_SETTINGS = {
     # With thousands of partitions Spark keeps only average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run makes hundreds of small plans, so planning and compiling them has to be cheap.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 from typing import Any, NamedTuple
 
@@ -10,12 +12,11 @@ from pyspark.sql import SparkSession
 
 
 class Entry(NamedTuple):
-    """A file or folder in a listing. ``modified`` is in UTC."""
+    """A file in a listing. ``modified`` is in UTC."""
 
     name: str
     size_bytes: int
     modified: datetime
-    is_file: bool
 
 
 def _locate(spark: SparkSession, path: str):
@@ -35,20 +36,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def list_folder(spark: SparkSession, path: str) -> list[Entry]:
-    """The direct children of a folder; none if it does not exist."""
+def list_files(spark: SparkSession, path: str) -> Iterator[Entry]:
+    """The files directly in the folder at ``path``, or the one file at ``path``."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    return [
-        Entry(
-            status.getPath().getName(),
-            status.getLen(),
-            datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime()),
-            status.isFile(),
-        )
-        for status in file_system.listStatus(location)
-    ]
+    for status in file_system.listStatus(location):
+        if status.isFile():
+            modified = datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
+            yield Entry(status.getPath().getName(), status.getLen(), modified)
+
+
+def names_last_first(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder in descending order; none if it does not exist."""
+    file_system, pattern = _locate(spark, re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", folder) + "/*")
+    return (status.getPath().getName() for status in reversed(file_system.globStatus(pattern)))
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:

@@ -6,12 +6,14 @@ import re
 import tempfile
 import threading
 import uuid
+from datetime import datetime, timezone
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_OWN_FOLDER = f"muletrace-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 _setup_lock = threading.RLock()
 
 
@@ -32,8 +34,8 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in scratch space that nothing has used yet."""
-    return f"{scratch_root(spark)}/muletrace-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    """A path in this process's own folder of scratch space that nothing has used yet."""
+    return f"{scratch_root(spark)}/{_OWN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:

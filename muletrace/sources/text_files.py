@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from muletrace.sources import files
 from muletrace.sources.literal import literal_table
 from muletrace.sources.scratch import materialize
 
-# A delivery folder has one subfolder delivery_id=N per delivery, with its CSV file whole or in parts.
-_DELIVERY_FOLDER_SCHEMA = "line string, delivery_id bigint"
-
 
 def read_lines(spark: SparkSession, path: str, per_file: bool = False) -> DataFrame:
     """``file_path``, ``line_no`` (from 1) and ``line`` of a text file, such as the pattern file.
@@ -46,12 +44,8 @@ def read_drop_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     A file is delivered when it was last modified. Its id follows from its name, time and size, so a file that is
     still there on the next run is recognised, and one that was replaced is a new delivery.
     """
-    listing = [
-        (entry.name, entry.modified, entry.size_bytes)
-        for entry in files.list_folder(spark, path)
-        if entry.is_file and not entry.name.startswith(("_", "."))
-    ]
-    deliveries = literal_table(spark, listing, "file_name string, delivered_at timestamp_ntz, size bigint").select(
+    listing = [entry for entry in files.list_files(spark, path) if not entry.name.startswith(("_", "."))]
+    deliveries = literal_table(spark, listing, "file_name string, size bigint, delivered_at timestamp_ntz").select(
         F.shiftrightunsigned(F.xxhash64("file_name", "delivered_at", "size"), 1).alias("delivery_id"),
         "file_name",
         "delivered_at",
@@ -69,11 +63,18 @@ def export_deliveries(lines: DataFrame, folder: str) -> None:
     ordered.write.mode("append").partitionBy("delivery_id").text(folder)
 
 
+def _delivered_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    # Partition discovery would give the id as well, but not if the folder is still empty.
+    below_marker = F.substring_index("_metadata.file_path", "/delivery_id=", -1)
+    delivery_id = F.substring_index(below_marker, "/", 1).try_cast("long")
+    return reader.text(folder, recursiveFileLookup=True).select(delivery_id, "value").toDF("delivery_id", "line")
+
+
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``line`` and ``delivery_id`` for all files of a delivery folder."""
-    return spark.read.schema(_DELIVERY_FOLDER_SCHEMA).text(folder)
+    """``delivery_id`` and ``line`` from a folder that has each CSV file, whole or in parts, in ``delivery_id=N/``."""
+    return _delivered_lines(spark.read, folder)
 
 
 def watch_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`read_delivery_folder` as a stream that picks up files as they arrive."""
-    return spark.readStream.schema(_DELIVERY_FOLDER_SCHEMA).text(folder)
+    return _delivered_lines(spark.readStream, folder)

@@ -30,10 +30,11 @@ class VersionedTable:
     """Each write adds a folder ``version=N`` with the changed rows only, and then a marker that makes it visible.
 
     A write that stops half way is never seen, and a version that is committed twice is stored once. With a ``key``,
-    a version's rows for a key replace all earlier rows for it; without one, versions simply add up. Every
-    ``compact_every`` versions the table is written out whole, so that a read never merges more than that many.
-    Superseded versions stay in place for readers that still use them; expire them with a storage lifecycle rule.
-    There must be one writer at a time.
+    a version's rows for a key replace all earlier rows for it; without one, versions simply add up.
+
+    With a ``fold`` of 16, every 16th version absorbs the last 16, every 256th the last 256, and so on. So a read merges
+    few folders, and a row is rewritten only a few times in its life. Absorbed versions stay in place for readers that
+    still use them; only those in the last marker's ``live`` list have to be kept. There must be one writer at a time.
     """
 
     lake: Lake
@@ -41,16 +42,19 @@ class VersionedTable:
     schema: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
-    compact_every: int = 32
+    fold: int = 16
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of the table's columns."""
+        return StructType.fromDDL(self.schema).names
 
     def last_commit(self, before: int | None = None) -> Commit:
         """The newest commit, or the newest one below version ``before``."""
-        markers = files.list_folder(self.lake.spark, self._path("_commits"))
-        for version in sorted((int(marker.name.removesuffix(".json")) for marker in markers), reverse=True):
-            if before is None or version < before:
-                content = files.read_json(self.lake.spark, self._marker(version))
-                if content:
-                    return Commit(**content)
+        for marker in files.names_last_first(self.lake.spark, self._path("_commits")):
+            content = files.read_json(self.lake.spark, self._path(f"_commits/{marker}"))
+            if content and (before is None or content["version"] < before):
+                return Commit(**content)
         return _NOTHING_COMMITTED
 
     def read(self, before: int | None = None, keys: DataFrame | None = None, where: Column | None = None) -> DataFrame:
@@ -65,11 +69,11 @@ class VersionedTable:
             rows = rows.where(where)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi")
-        return (self._newest(rows) if len(live) > 1 else rows).select(self._columns)
+        return (self._newest(rows) if len(live) > 1 else rows).select(self.columns)
 
-    def history(self) -> DataFrame:
-        """All rows of the live versions, superseded ones too. This needs no shuffle."""
-        return self._scan(self.last_commit().live).select(self._columns)
+    def largest(self, key_column: str) -> Any:
+        """The largest value of a key column. This reads that column alone, and does not merge versions."""
+        return self._scan(self.last_commit().live).agg(F.max(key_column)).first()[0]
 
     def commit(self, version: int, rows: DataFrame, note: Any = None) -> DataFrame:
         """Store ``rows`` as ``version``, in place of any earlier attempt at it, and return them as stored."""
@@ -85,36 +89,32 @@ class VersionedTable:
         return self._write(self.last_commit().version + 1, rows, [], note)
 
     def _write(self, version: int, rows: DataFrame, live: list[int], note: Any = None) -> DataFrame:
-        spark, marker = self.lake.spark, self._marker(version)
+        spark, marker = self.lake.spark, self._path(f"_commits/{version:012}.json")
         if files.exists(spark, marker):
             files.write_json(spark, marker, None)
-        rows = rows.select(*self._columns, F.lit(version).cast("long").alias("_written_in"))
-        if len(live) >= self.compact_every:
-            rows, live = self._newest(self._scan(live).unionByName(rows)), []
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+        span = 1
+        while (version + 1) % (span * self.fold) == 0:
+            span *= self.fold
+        kept = [earlier for earlier in live if earlier <= version - span]
+
+        rows = rows.select(*self.columns, F.lit(version).cast("long").alias("_written_in"))
+        if absorbed := live[len(kept) :]:
+            rows = self._newest(self._scan(absorbed).unionByName(rows))
         writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*self.partition_by)
         writer.parquet(self._path(f"version={version}"), mode="overwrite")
-        files.write_json(spark, marker, Commit(version, [*live, version], note)._asdict())
-        return self._scan([version]).where(F.col("_written_in") == version).select(self._columns)
-
-    @property
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        files.write_json(spark, marker, Commit(version, [*kept, version], note)._asdict())
+        return self._scan([version]).where(F.col("_written_in") == version).select(self.columns)
 
     def _path(self, child: str) -> str:
         return self.lake.path(f"{self.name}/{child}")
 
-    def _marker(self, version: int) -> str:
-        return self._path(f"_commits/{version}.json")
-
     def _scan(self, versions: list[int]) -> DataFrame:
         schema = f"{self.schema}, _written_in bigint"
         if not versions:
             return literal_table(self.lake.spark, [], schema)
         reader = self.lake.spark.read.schema(schema).option("basePath", self.lake.path(self.name))
         stored = reader.parquet(*(self._path(f"version={version}") for version in versions))
-        return stored.select(*self._columns, "_written_in")
+        return stored.select(*self.columns, "_written_in")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         if not self.key:

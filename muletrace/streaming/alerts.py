@@ -14,7 +14,7 @@ from muletrace.operators.cleaning import enrich
 from muletrace.operators.joins import lookup
 from muletrace.operators.patterns import daily_round_trips, join_days_into_runs, timed_payments
 from muletrace.sources.versioned import VersionedTable
-from muletrace.streaming.job import TransferStreamJob
+from muletrace.streaming.job import TransferStreamJob, first_sightings
 
 _RUN_SCHEMA = "account_id string, first_ts timestamp_ntz, last_ts timestamp_ntz, n_tx bigint, total_usd double"
 
@@ -31,8 +31,7 @@ class VelocityAlerts(TransferStreamJob):
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
         alerts = (
-            self._clean_timely(source)
-            .where(between_two_accounts())
+            self._clean_timely(source, between_two_accounts())
             .groupBy(F.col("from_account").alias("account_id"), F.window("event_time", "1 hour", "15 minutes"))
             .agg(F.count("*").alias("n_out"), total("amount_usd").alias("usd_out"))
             .where(F.col("n_out") > TRANSFERS_PER_HOUR)
@@ -64,8 +63,7 @@ class StructuringRuns(TransferStreamJob):
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
         days = (
-            self._clean_timely(source)
-            .where(between_two_accounts() & F.col("is_sub_threshold"))
+            self._clean_timely(source, between_two_accounts() & F.col("is_sub_threshold"))
             .groupBy(F.col("from_account").alias("account_id"), F.window("event_time", "1 day"))
             .agg(
                 F.min("ts").alias("first_ts"),
@@ -97,6 +95,10 @@ class FanAlerts(TransferStreamJob):
     _SCHEMA = "account_id string, direction string, alerted_on date, counterparties bigint"
     _KEY = ("account_id", "direction")
 
+    @property
+    def _gains(self) -> VersionedTable:
+        return self._table("gains", "account_id string, direction string, load date, count bigint")
+
     @property
     def _counts(self) -> VersionedTable:
         return self._table("counts", self._SCHEMA, *self._KEY)
@@ -106,25 +108,18 @@ class FanAlerts(TransferStreamJob):
         return self._table("alerts", self._SCHEMA, *self._KEY)
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
-        # In a stream the current time is that of the batch, also when the batch is repeated after a stop.
-        new_pairs = (
-            enrich(source, self.fx_rates)
-            .where(between_two_accounts())
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("from_account", "to_account")
-            .agg(F.min("ingest_date").alias("load"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-        )
+        payments = enrich(source, self.fx_rates).where(between_two_accounts())
+        new_pairs = first_sightings(payments, ["from_account", "to_account"], F.min("ingest_date").alias("load"))
         return [self._on_change(new_pairs, self._count_pairs)]
 
     def _count_pairs(self, batch: int, new_pairs: DataFrame) -> None:
         key = list(self._KEY)
         ends = F.stack(F.lit(2), "from_account", F.lit("fan_out"), "to_account", F.lit("fan_in"))
-        gains = new_pairs.select(ends.alias(*key), "load").groupBy(*key, "load").count()
+        gains = self._gains.commit(batch, new_pairs.select(ends.alias(*key), "load").groupBy(*key, "load").count())
         by_end_of_load = or_zero("counterparties") + F.sum("count").over(Window.partitionBy(key).orderBy("load"))
         reached_on = F.min(F.when(F.col("counterparties") >= FAN_COUNTERPARTIES, F.col("load")))
         changed = (
-            gains.join(self._counts.read(before=batch), key, "left")
+            gains.join(self._counts.read(before=batch, keys=gains.select(key)), key, "left")
             .withColumn("counterparties", by_end_of_load)
             .groupBy(key)
             .agg(F.coalesce(F.min("alerted_on"), reached_on).alias("alerted_on"), F.max("counterparties").alias("counterparties"))
@@ -157,7 +152,8 @@ class RoundTrips(TransferStreamJob):
         return self._table("days", schema, "origin", "counterparty", "return_day")
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
-        return [self._on_change(timed_payments(self._clean_timely(source)), self._recount)]
+        payments = timed_payments(self._clean_timely(source, between_two_accounts()))
+        return [self._on_change(payments, self._recount)]
 
     def _recount(self, batch: int, payments: DataFrame) -> None:
         new = self._ticks.commit(batch, payments.groupBy("from_account", "to_account", "at").agg(F.count("*").alias("n_tx")))

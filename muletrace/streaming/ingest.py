@@ -10,7 +10,7 @@ from muletrace.functions.arithmetic import total
 from muletrace.operators.accounts import account_totals
 from muletrace.operators.cleaning import without_rate
 from muletrace.operators.feed import is_skipped, parse_transfers, rejected_lines
-from muletrace.schemas import CLEAN_COLUMNS, DERIVED, FEED, TRANSFERS
+from muletrace.schemas import CLEAN, FEED, TRANSFERS
 from muletrace.sources.versioned import VersionedTable
 from muletrace.streaming.job import StreamJob, TransferStreamJob
 
@@ -63,15 +63,18 @@ class SilverTransactions(TransferStreamJob):
 
     name = "silver_transactions"
 
+    @property
+    def _transactions(self) -> VersionedTable:
+        return self._table("transactions", CLEAN.toDDL())
+
     def start(self, source: DataFrame) -> list[StreamingQuery]:
         return [
-            self._append(self._clean(source).select(*CLEAN_COLUMNS), "transactions"),
+            self._on_change(self._clean(source), self._transactions.commit),
             self._append(without_rate(source, self.fx_rates), "no_rate"),
         ]
 
     def result(self) -> DataFrame:
-        stored = self.lake.spark.read.schema(f"{FEED.toDDL()}, {DERIVED}").parquet(self._path("transactions"))
-        return stored.select(*CLEAN_COLUMNS)
+        return self._transactions.read()
 
     def set_aside(self) -> DataFrame:
         """The raw rows without a rate."""

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -19,16 +19,20 @@ from muletrace.sources.versioned import VersionedTable
 
 _STREAM_SETTINGS = {
     # State that remembers every transfer or account outgrows the heap, so it is kept on disk.
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Results are emitted as they change, so no batch has to run just because the watermark has moved.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Spark forbids aggregating an aggregate's updates, lest a row count twice. first_sightings never updates a row.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 
 def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
-    """A session to read streams with. The number of ``state_partitions`` is fixed for good by a job's first run."""
+    """The session to read a job's source with. A job's first run fixes its number of ``state_partitions`` for good."""
     partitions = state_partitions or spark.sparkContext.defaultParallelism
     return side_session(spark, {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": partitions})
 
@@ -38,10 +42,15 @@ def watch_transfers(session: SparkSession, folder: str, files_per_batch: int | N
     return session.readStream.schema(TRANSFERS).option("maxFilesPerTrigger", files_per_batch or 2**31 - 1).parquet(folder)
 
 
-def _without_repeats(transfers: DataFrame, *also_by: str) -> DataFrame:
-    # The state store compares bytes, and adding zero turns -0.0 into the 0.0 that it equals.
-    amounts = {name: F.col(name) + 0.0 for name in ("amount_paid", "amount_received")}
-    return transfers.withColumns(amounts).select(*also_by, *FEED_COLUMNS).dropDuplicates()
+def first_sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each value of ``keys`` once, in the batch that first has it, with ``aggregates`` over its rows in that batch.
+
+    ``dropDuplicates`` would shuffle all copies of a row to one task, whereas an aggregate merges them before the
+    shuffle. In a stream the current time is that of the batch, so a key is new if it has been seen at one time only.
+    """
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    sightings = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
+    return sightings.agg(is_new.alias("_is_new"), *aggregates).where("_is_new").drop("_is_new")
 
 
 class StreamJob(ABC):
@@ -105,13 +114,18 @@ class TransferStreamJob(StreamJob):
 
     def _clean(self, transfers: DataFrame) -> DataFrame:
         """Every clean transfer once, however late it or a copy of it comes. The state grows with the feed."""
-        return enrich(_without_repeats(transfers), self.fx_rates)
+        return enrich(first_sightings(transfers, FEED_COLUMNS), self.fx_rates)
 
-    def _clean_timely(self, transfers: DataFrame) -> DataFrame:
-        """Every timely clean transfer once, with a watermarked ``event_time``. The state covers a few days.
+    def _clean_timely(self, transfers: DataFrame, where: Column | None = None) -> DataFrame:
+        """Every timely clean transfer that meets ``where`` once, with a watermarked ``event_time``.
 
-        Loads must arrive in the order of their dates. The filter comes first, so a time in the future cannot move the
-        watermark; and a timely row is less than a day and the grace period behind any other, so none is ever dropped.
+        The state covers those transfers of the last few days only. Loads must arrive in the order of their dates. Rows
+        that are not timely are left out first, so a time in the future cannot move the watermark. A timely row is less
+        than a day and the grace period behind any other, so the watermark never drops one.
         """
-        timely = transfers.where(is_timely()).withColumn("event_time", to_instant(F.col("ts")))
-        return enrich(_without_repeats(timely.withWatermark("event_time", f"{GRACE_DAYS + 1} days"), "event_time"), self.fx_rates)
+        timely = transfers.where(is_timely())
+        if where is not None:
+            timely = enrich(timely, self.fx_rates).where(where)
+        timed = timely.withColumn("event_time", to_instant(F.col("ts")))
+        watermarked = timed.withWatermark("event_time", f"{GRACE_DAYS + 1} days")
+        return enrich(first_sightings(watermarked, ["event_time", *FEED_COLUMNS]), self.fx_rates)

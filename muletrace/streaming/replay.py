@@ -23,8 +23,8 @@ _LEAST_ROWS_PER_STATE_STORE = 50_000
 _MOST_ROWS_PER_STATE_STORE = 50_000_000
 
 
-def _instalments(archive: DataFrame, column: str, count: int) -> Iterator[DataFrame]:
-    """``archive`` in up to ``count`` parts of similar size, in the order of ``column``, which no part boundary splits."""
+def in_instalments(archive: DataFrame, column: str, count: int = INSTALMENTS) -> Iterator[DataFrame]:
+    """``archive`` in up to ``count`` parts of similar size, in the order of ``column``. Equal values stay together."""
     position = F.unix_date(column) if dict(archive.dtypes)[column] == "date" else F.col(column)
     shares = [part / count for part in range(1, count)]
     cuts = archive.agg(F.percentile_approx(position, shares)).first()[0] if shares else None
@@ -40,7 +40,7 @@ def replay_loads(job: StreamJob, transfers: DataFrame, instalments: int = INSTAL
     spark = transfers.sparkSession
     partitions = task_count(spark, transfers.count(), _LEAST_ROWS_PER_STATE_STORE, _MOST_ROWS_PER_STATE_STORE)
     session, inbox = stream_session(spark, partitions), scratch_path(spark, "inbox")
-    for loads in _instalments(transfers, "ingest_date", instalments):
+    for loads in in_instalments(transfers, "ingest_date", instalments):
         loads.write.parquet(inbox, mode="append")
         job.run(watch_transfers(session, inbox))
     return job.result()
@@ -51,7 +51,7 @@ def replay_deliveries(job: StreamJob, lines: DataFrame, instalments: int = INSTA
     spark = lines.sparkSession
     session, inbox = stream_session(spark), scratch_path(spark, "inbox")
     files.make_folder(spark, inbox)
-    for deliveries in _instalments(lines, "delivery_id", instalments):
+    for deliveries in in_instalments(lines, "delivery_id", instalments):
         export_deliveries(deliveries, inbox)
         job.run(watch_delivery_folder(session, inbox))
     return job.result()

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from muletrace.model.risk_model import RiskModel
 from muletrace.operators import behaviour
 from muletrace.plans.training import DEFAULT_RUN, load_model
 from muletrace.sources.lake import GRAPH_FEATURES, Lake
@@ -24,10 +21,6 @@ class RiskScores(TransferStreamJob):
         super().__init__(lake, fx_rates, interval)
         self.run_name = run_name
 
-    @cached_property
-    def _model(self) -> RiskModel:
-        return load_model(self.lake, self.run_name)
-
     @property
     def _tallies(self) -> VersionedTable:
         return self._table("tallies", behaviour.TALLY_SCHEMA, *behaviour.TALLY_KEY)
@@ -41,7 +34,7 @@ class RiskScores(TransferStreamJob):
         return self._table("scores", schema, "account_id")
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
-        model, graph_features = self._model, self.lake.read(GRAPH_FEATURES)
+        model, graph_features = load_model(self.lake, self.run_name), self.lake.read(GRAPH_FEATURES)
 
         def rescore(batch: int, changed_tallies: DataFrame) -> None:
             touched = self._tallies.commit(batch, changed_tallies).select("account_id").distinct()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from muletrace.errors import SingleClassError
 from muletrace.model.risk_model import Boosting, RiskModel
 from muletrace.plans import gold, training
+from muletrace.plans.features import build_model_features
 from muletrace.queries import evaluation, evaluation_sql, network_sql, risk, rules_sql, silver_sql, streams, upstream
 from muletrace.schemas import MODEL_FEATURES
 from muletrace.sources import lake as tables
@@ -22,7 +23,9 @@ from tests.support import assert_same_rows, keyed, run_sql, tuples
 
 @pytest.fixture(scope="module")
 def sample_lake(spark, sample_dir):
-    return upstream.lake_with_features(spark, sample_dir)
+    lake = upstream.lake_with_graph(spark, sample_dir)
+    build_model_features(lake)
+    return lake
 
 
 @pytest.fixture(scope="module")
@@ -51,8 +54,8 @@ def attempts(sample_dir):
 @pytest.fixture
 def ask(spark, sample_dir, sample_lake, run, scores, monkeypatch):
     """Runs a query on the shared lake and model, which it would otherwise build again."""
-    for name in ("lake_with_graph", "lake_with_features", "lake_with_model", "lake_with_scores"):
-        monkeypatch.setattr(upstream, name, lambda *_: sample_lake)
+    for content in ("graph", "features", "model", "graph_and_model", "scores"):
+        monkeypatch.setattr(upstream, f"lake_with_{content}", lambda *_: sample_lake)
     monkeypatch.setattr(training, "train", lambda *_: run)
     return lambda query: query(spark, sample_dir)
 
@@ -64,6 +67,11 @@ def test_model_features_hold_the_behaviour_features_and_no_null(sample_lake, sam
     assert all(None not in row and row.graph_isolated == (row.n_in + row.n_out == 0) for row in features.collect())
 
 
+def test_the_short_way_to_the_model_features_gives_the_published_ones(spark, sample_lake, sample_dir):
+    direct = upstream.lake_with_features(spark, sample_dir)
+    assert_same_rows(direct.read(tables.MODEL_FEATURES), sample_lake.read(tables.MODEL_FEATURES))
+
+
 def test_communities_are_settled_and_modular(sample_lake, sample_dir):
     edges = {(src, dst): weight for src, dst, weight, *_ in tuples(run_sql(sample_dir, network_sql.ACCOUNT_EDGES))}
     community = dict(sample_lake.read(tables.GRAPH_FEATURES).select("account_id", "community_id").collect())

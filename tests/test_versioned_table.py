@@ -30,16 +30,17 @@ def test_a_version_with_a_torn_marker_is_not_seen(spark, lake):
     stored.append(table(spark, SCHEMA, ("a", 1)))
     stored.append(table(spark, SCHEMA, ("lost", 2)))
     # A made-up crash: the marker was created, but nothing reached it.
-    Path(lake.path("t/_commits/1.json")).write_text("")
+    max(Path(lake.path("t/_commits")).glob("*.json")).write_text("")
 
     assert tuples(stored.read()) == [("a", 1)]
     stored.append(table(spark, SCHEMA, ("b", 2)))
     assert tuples(stored.read()) == [("a", 1), ("b", 2)]
 
 
-def test_compaction_bounds_the_versions_that_a_read_merges(spark, lake):
-    stored = VersionedTable(lake, "t", SCHEMA, key=("name",), compact_every=2)
-    for n, name in enumerate("abacb"):
+def test_folding_keeps_the_versions_that_a_read_merges_few(spark, lake):
+    stored, live = VersionedTable(lake, "t", SCHEMA, key=("name",), fold=2), []
+    for n, name in enumerate("abacbda"):
         assert tuples(stored.append(table(spark, SCHEMA, (name, n)))) == [(name, n)]
-        assert len(stored.last_commit().live) <= 2
-    assert tuples(stored.read()) == [("a", 2), ("b", 4), ("c", 3)]
+        live.append(stored.last_commit().live)
+    assert live == [[0], [1], [1, 2], [3], [3, 4], [3, 5], [3, 5, 6]]
+    assert tuples(stored.read()) == [("a", 6), ("b", 4), ("c", 3), ("d", 5)]
