@@ -19,7 +19,8 @@ from muletrace.plans import detection, end_to_end, features, gold, ingest, profi
 from muletrace.session import build_session
 from muletrace.sources.inputs import default_fx_rates
 from muletrace.sources.lake import SILVER_GATE, Lake
-from muletrace.sources.text_files import read_drop_folder, read_lines, watch_delivery_folder
+from muletrace.sources.scratch import temporary_scratch
+from muletrace.sources.text_files import read_drop_folder, read_lines, scan_lines, watch_delivery_folder
 from muletrace.streaming.alerts import FanAlerts, RoundTrips, StructuringRuns, VelocityAlerts
 from muletrace.streaming.ingest import AccountTotals, FeedIngest, SilverTransactions
 from muletrace.streaming.job import stream_session, watch_transfers
@@ -71,8 +72,7 @@ def _fx_rates(lake: Lake, options: Options) -> DataFrame:
 
 
 def _transfers(lake: Lake, options: Options) -> DataFrame:
-    _, lines = read_drop_folder(lake.spark, options.feed)
-    return ingest.read_transfers(lake, lines).drop("delivery_id")
+    return ingest.read_transfers(lake, scan_lines(lake.spark, options.feed))
 
 
 def _silver_limits(options: Options) -> SilverLimits:
@@ -198,11 +198,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("muletrace").setLevel(logging.INFO)
-    try:
-        result = options.handler(Lake(spark or build_session(), options.lake), options)
-    except QualityGateError as failure:
-        print(failure, file=sys.stderr)
-        return 1
-    if result is not None:
-        result.show(50, truncate=120)
+    spark = spark or build_session()
+    with temporary_scratch(spark):
+        try:
+            result = options.handler(Lake(spark, options.lake), options)
+        except QualityGateError as failure:
+            print(failure, file=sys.stderr)
+            return 1
+        if result is not None:
+            result.show(50, truncate=120)
     return 0

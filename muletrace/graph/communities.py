@@ -47,7 +47,9 @@ def communities(graph: Graph, max_sweeps: float = 2_500) -> DataFrame:
         (turn + 1).alias("turn"),
         restless.alias("restless"),
     ]
-    start = graph.vertices.select("id", F.col("id").alias("community_id"), F.lit(True).alias("moved"), F.lit(0).alias("turn"))
+    start = graph.vertices.select(
+        "id", F.col("id").alias("community_id"), F.lit(True).alias("moved"), F.lit(0).alias("turn")
+    )
 
     with Relay(graph, carry=["tx_count"], both_ways=True) as relay:
 

@@ -33,7 +33,9 @@ def three_account_cycles(edges: DataFrame) -> DataFrame:
     closing = edges.drop("rises").toDF("next", "last", "second")
     rings = lookup(leaving.join(arriving, "quiet"), closing, ["next", "last"])
 
-    members = F.least(F.array("quiet", "next", "last"), F.array("next", "last", "quiet"), F.array("last", "quiet", "next"))
+    members = F.least(
+        F.array("quiet", "next", "last"), F.array("next", "last", "quiet"), F.array("last", "quiet", "next")
+    )
     hops = [F.col(hop) for hop in ("first", "second", "third")]
     return rings.select(
         *(members[index].alias(f"account_{letter}") for index, letter in enumerate("abc")),

@@ -43,19 +43,18 @@ def pagerank(
     hops = _hops(graph, damping)
     stops = _count_stops(_strides(graph, hops), restarts, tolerance * (1 - damping), max_sweeps)
     passing = lookup(hops.where("to_narrow"), stops.withColumnRenamed("id", "src_id"), "src_id")
-    visits, overall = materialize_measured(
-        stops.union(passing.select("dst_id", F.col("visits") * F.col("share"))).groupBy("id").agg(total("visits").alias("visits")),
-        "visits",
-        visits=total("visits"),
-    )
+    visits = stops.union(passing.select("dst_id", F.col("visits") * F.col("share")))
+    visits = visits.groupBy("id").agg(total("visits").alias("visits"))
+    visits, overall = materialize_measured(visits, "visits", visits=total("visits"))
     return visits.select("id", F.try_divide("visits", F.lit(overall["visits"])).alias("pagerank"))
 
 
 def _hops(graph: Graph, damping: float) -> DataFrame:
     """Each edge with the ``share`` of its sender's walkers that take it, and whether its ends are narrow."""
     narrow = F.col("out_degree") <= _NARROW
-    edges = lookup(graph.edges, graph.vertices.select(F.col("id").alias("src_id"), "out_tx", narrow.alias("from_narrow")), "src_id")
-    edges = lookup(edges, graph.vertices.select(F.col("id").alias("dst_id"), narrow.alias("to_narrow")), "dst_id")
+    senders = graph.vertices.select(F.col("id").alias("src_id"), narrow.alias("from_narrow"), "out_tx")
+    receivers = graph.vertices.select(F.col("id").alias("dst_id"), narrow.alias("to_narrow"))
+    edges = lookup(lookup(graph.edges, senders, "src_id"), receivers, "dst_id")
     share = F.col("tx_count") / F.col("out_tx") * damping
     return materialize(edges.select("src_id", "dst_id", share.alias("share"), "from_narrow", "to_narrow"), "hops")
 
@@ -67,7 +66,8 @@ def _strides(graph: Graph, hops: DataFrame) -> Graph:
     Hops to dead ends drop out altogether.
     """
     onward = hops.where("from_narrow").select("src_id", "dst_id", "share").toDF("dst_id", "beyond", "onward_share")
-    merged = lookup(hops.where("to_narrow"), onward, "dst_id").select("src_id", "beyond", F.col("share") * F.col("onward_share"))
+    merged = lookup(hops.where("to_narrow"), onward, "dst_id")
+    merged = merged.select("src_id", "beyond", F.col("share") * F.col("onward_share"))
     single = hops.where(~F.col("to_narrow")).select("src_id", "dst_id", "share")
     strides, size = materialize_measured(single.union(merged), "strides", edge_count=F.count("*"))
     at_most = graph.vertices.withColumn("out_degree", F.col("out_degree") * _NARROW)
@@ -75,7 +75,7 @@ def _strides(graph: Graph, hops: DataFrame) -> Graph:
 
 
 def _count_stops(strides: Graph, restarts: DataFrame, negligible: float, max_sweeps: float) -> DataFrame:
-    """``id`` and ``visits``: walk until the walkers still ``waiting`` are a ``negligible`` part of each vertex's visits.
+    """``id`` and ``visits``: walk until those still ``waiting`` are a ``negligible`` part of each vertex's visits.
 
     A vertex with far fewer than that sits out a sweep, so most of the graph falls silent before the last rings do.
     """
@@ -94,7 +94,8 @@ def _count_stops(strides: Graph, restarts: DataFrame, negligible: float, max_swe
             return everyone.groupBy("id").agg(total(visits).alias("visits"), total(waiting).alias("waiting"))
 
         start = restarts.select("id", F.lit(0.0).alias("visits"), F.lit(1.0).alias("waiting"))
-        return relay.settle(start, sweep, waiting > visits * negligible, max_sweeps).select("id", (visits + waiting).alias("visits"))
+        settled = relay.settle(start, sweep, waiting > visits * negligible, max_sweeps)
+    return settled.select("id", (visits + waiting).alias("visits"))
 
 
 def laundering_exposure(graph: Graph) -> DataFrame:

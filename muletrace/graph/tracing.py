@@ -24,7 +24,7 @@ def _flood(relay: Relay, start: DataFrame, may_pass: Column, updated: list[Colum
 
 
 def laundering_distance(graph: Graph) -> DataFrame:
-    """For every account, the fewest ``hops`` from an account on a labelled edge, and the smallest ``nearest_source``."""
+    """Every account's fewest ``hops`` from an account on a labelled edge, and its smallest ``nearest_source``."""
     start = graph.vertices.where("on_labelled_edge").select(
         "id", F.lit(0).alias("hops"), F.col("account_id").alias("nearest_source")
     )

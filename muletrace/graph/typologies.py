@@ -58,24 +58,27 @@ def _relayed(transfers: DataFrame, rules: SchemeRules) -> DataFrame:
 
 
 def _between_episodes(transfers: DataFrame, rules: SchemeRules) -> DataFrame:
-    """Add ``src`` and ``dst``, the names of the episodes at the two ends of each transfer."""
-    ends = {"src": ("from_account", "to_account"), "dst": ("to_account", "from_account")}
-    roles = {
-        end: F.concat(F.when(F.col("relayed"), "relay ").otherwise(f"{end} "), account) for end, (account, _) in ends.items()
-    }
-    day = F.col("day")
+    """Add ``src`` and ``dst``, the names of the episodes at the two ends of each transfer.
+
+    An account has separate episodes in each of its roles: relaying money, sending other money, and receiving it.
+    """
+
+    def role(account: str, otherwise: str) -> Column:
+        return F.concat(F.when(F.col("relayed"), "relays ").otherwise(otherwise), account)
+
+    day, roles = F.col("day"), {"src": role("from_account", "sends "), "dst": role("to_account", "gets ")}
     transfers = materialize(transfers.withColumns({**roles, "day": F.unix_date(F.col("ts").cast("date"))}), "transfers")
     # These windows hold one row per calendar day at most.
     episodes = (
-        transfers.select(F.explode(F.array(*ends)).alias("role"), day)
+        transfers.select(F.explode(F.array(*roles)).alias("role"), day)
         .distinct()
         .withColumn("episode", day - F.row_number().over(Window.partitionBy("role").orderBy(day)))
-        .withColumn("is_brief", F.count("*").over(Window.partitionBy("role", "episode")) <= rules.max_episode_days)
+        .withColumn("is_long", F.count("*").over(Window.partitionBy("role", "episode")) > rules.max_episode_days)
     )
-    for end, (_, counterparty) in ends.items():
-        name = F.to_json(F.struct(F.col(end).alias("role"), "episode", F.when(~F.col("is_brief"), F.col(counterparty)).alias("facing")))
+    for end, counterparty in (("src", "to_account"), ("dst", "from_account")):
+        parts = F.array(end, F.col("episode").cast("string"), F.when(F.col("is_long"), F.col(counterparty)))
         transfers = lookup(transfers, episodes.withColumnRenamed("role", end), [end, "day"])
-        transfers = transfers.withColumn(end, name).drop("episode", "is_brief")
+        transfers = transfers.withColumn(end, F.to_json(parts)).drop("episode", "is_long")
     return transfers
 
 
@@ -112,9 +115,8 @@ def find_schemes(silver: DataFrame, rules: SchemeRules = SchemeRules()) -> DataF
     transfers = timed_payments(silver).where(F.col("amount_usd") >= rules.min_usd).select(*columns, "at")
     relayed = _relayed(transfers, rules).withColumn("relayed", F.lit(True))
     transfers = transfers.join(relayed, "tx_id", "left").fillna({"relayed": False})
-    graph = account_graph(
-        _between_episodes(transfers, rules).withColumns({"tx_count": F.lit(1), "total_usd": F.col("amount_usd"), "any_laundering": F.lit(0)})
-    )
+    as_edge = {"tx_count": F.lit(1), "total_usd": F.col("amount_usd"), "any_laundering": F.lit(0)}
+    graph = account_graph(_between_episodes(transfers, rules).withColumns(as_edge))
     grouped = materialize(lookup(graph.edges, weak_components(graph).toDF("src_id", "group"), "src_id"), "groups")
 
     outgoing = F.col("end") == 0
@@ -138,7 +140,8 @@ def find_schemes(silver: DataFrame, rules: SchemeRules = SchemeRules()) -> DataF
 def _overlaps(schemes: DataFrame, truth: DataFrame) -> DataFrame:
     """Per scheme and confirmed attempt, how many of the attempt's distinct transfers the scheme holds."""
     key = ["ts", "src", "dst"]
-    found = schemes.groupBy("ts", F.col("from_account").alias("src"), F.col("to_account").alias("dst"), "scheme_id", "typology").count()
+    found = schemes.withColumnsRenamed({"from_account": "src", "to_account": "dst"})
+    found = found.groupBy(*key, "scheme_id", "typology").count()
     listed = truth.select(*key, "attempt_id", F.col("typology").alias("confirmed_typology")).distinct()
     return (
         lookup(listed, found, key)
@@ -162,7 +165,9 @@ def describe_schemes(schemes: DataFrame, truth: DataFrame) -> DataFrame:
             F.max("ts").alias("last_ts"),
         )
     )
-    closest = first_per_group(_overlaps(schemes, truth), ["scheme_id"], [F.desc("confirmed_transfers"), "attempt_id"], 1)
+    closest = first_per_group(
+        _overlaps(schemes, truth), ["scheme_id"], [F.desc("confirmed_transfers"), "attempt_id"], 1
+    )
     described = sizes.join(closest.drop("place", "typology"), "scheme_id", "left")
     return described.withColumn("confirmed_transfers", or_zero("confirmed_transfers"))
 
@@ -186,7 +191,11 @@ def score_schemes(schemes: DataFrame, truth: DataFrame) -> DataFrame:
         .distinct()
         .join(overlaps.groupBy("attempt_id").agg(named_rightly), "attempt_id", "left")
         .groupBy("typology")
-        .agg(F.count("*").alias("attempts"), F.count("named").alias("attempts_found"), F.count_if("named").alias("attempts_named"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count("named").alias("attempts_found"),
+            F.count_if("named").alias("attempts_named"),
+        )
     )
     shares = {
         "scheme_precision": F.try_divide("schemes_confirmed", "schemes"),

@@ -36,7 +36,11 @@ def average_precision(accounts: DataFrame, signals: Sequence[str] = ("risk_score
     ``auprc`` is the precision at each distinct score, weighted by the positives that have that score. Tied accounts
     enter together. MLlib's ``areaUnderPR`` bins the scores and interpolates, and so gives another number.
     """
-    levels = _by_signal(accounts, signals).groupBy("signal", "score").agg(F.count("*").alias("n"), _positives().alias("hits"))
+    levels = (
+        _by_signal(accounts, signals)
+        .groupBy("signal", "score")
+        .agg(F.count("*").alias("n"), _positives().alias("hits"))
+    )
     ranked = with_running(
         sort_into_slices(levels, ["signal", F.desc("score")]),
         ["signal"],
@@ -62,7 +66,7 @@ def average_precision(accounts: DataFrame, signals: Sequence[str] = ("risk_score
 def precision_at_k(
     accounts: DataFrame, signals: Sequence[str] = ("risk_score",), budgets: Sequence[int] = BUDGETS
 ) -> DataFrame:
-    """Per score column and budget ``k``, precision and recall among the ``k`` highest; ties go to the smaller account."""
+    """Per score column and budget ``k``, precision and recall in the top ``k``. Ties go to the smaller account."""
     leaders = first_per_group(_by_signal(accounts, signals), ["signal"], [F.desc("score"), "account_id"], max(budgets))
     within = F.col("place") <= F.col("k")
     return (

@@ -65,11 +65,15 @@ class RiskModel:
                 f"and {positives} with label 1."
             )
         # Rows are sampled by their place in their partition. Fixing both makes the same accounts give the same trees.
-        tasks = task_count(accounts.sparkSession, negatives + positives, _LEAST_ACCOUNTS_PER_TASK, _MOST_ACCOUNTS_PER_TASK)
+        tasks = task_count(
+            accounts.sparkSession, negatives + positives, _LEAST_ACCOUNTS_PER_TASK, _MOST_ACCOUNTS_PER_TASK
+        )
         examples = (
             accounts.repartition(tasks, "account_id")
             .sortWithinPartitions("account_id")
-            .select("label", class_weight(negatives, positives).alias("weight"), feature_vector(features).alias("features"))
+            .select(
+                "label", class_weight(negatives, positives).alias("weight"), feature_vector(features).alias("features")
+            )
         )
         learner = GBTClassifier(
             weightCol="weight",

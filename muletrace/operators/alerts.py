@@ -34,7 +34,8 @@ def attribute_evidence(silver: DataFrame, alerted: DataFrame) -> DataFrame:
     """
     transfers = silver.select("tx_id", "from_account", "to_account")
     for end in ("from_account", "to_account"):
-        transfers = lookup(transfers, alerted.select("account_id", "account_id").toDF(end, f"alerted_{end}"), end, "left")
+        marks = alerted.select(F.col("account_id").alias(end), F.col("account_id").alias(f"alerted_{end}"))
+        transfers = lookup(transfers, marks, end, "left")
     owner = F.coalesce("alerted_from_account", "alerted_to_account")
     return transfers.where(owner.isNotNull()).select(owner.alias("account_id"), "tx_id")
 
@@ -46,7 +47,8 @@ def with_supporting_ids(alerted: DataFrame, evidence: DataFrame, n: int = EVIDEN
         .groupBy("account_id")
         .agg(F.sort_array(F.collect_list("tx_id")).cast("array<string>").alias("supporting_tx_ids"))
     )
-    return alerted.join(listed, "account_id", "left").withColumn("supporting_tx_ids", F.concat_ws(",", "supporting_tx_ids"))
+    as_text = F.concat_ws(",", "supporting_tx_ids")
+    return alerted.join(listed, "account_id", "left").withColumn("supporting_tx_ids", as_text)
 
 
 def evidence_summary(silver: DataFrame, alerted: DataFrame) -> DataFrame:
@@ -127,5 +129,7 @@ def network_flows(clean_transfers: DataFrame, graph_features: DataFrame) -> Data
         .groupBy("scc_id")
         .agg(*measures, F.min(internal_ts).alias("first_ts"), F.max(internal_ts).alias("last_ts"))
     )
-    networks = members.groupBy("scc_id").agg(F.min("account_id").alias("first_account"), F.count("*").alias("account_count"))
+    networks = members.groupBy("scc_id").agg(
+        F.min("account_id").alias("first_account"), F.count("*").alias("account_count")
+    )
     return networks.join(traffic, "scc_id").drop("scc_id")

@@ -25,7 +25,7 @@ _SMALLEST_MEAN = 1e-12
 
 def _mark_truth(graph_features: DataFrame, members: DataFrame) -> DataFrame:
     named = members.groupBy("account_id").agg(F.bool_or(F.col("typology").contains("CYCLE")).alias("in_cycle_attempt"))
-    return graph_features.join(named, "account_id", "left").withColumn("is_truth", F.col("in_cycle_attempt").isNotNull())
+    return graph_features.join(named, "account_id", "left").withColumn("is_truth", F.isnotnull("in_cycle_attempt"))
 
 
 def _lift(signal: str) -> Column:
@@ -78,7 +78,12 @@ def detection_summary(truth: DataFrame, graph_features: DataFrame) -> DataFrame:
     transfers = truth.agg(F.count("*").alias("truth_transfers"))
     accounts = members.agg(F.count_distinct("account_id").alias("truth_accounts"))
     return side_by_side(by_attempt, by_account, transfers, accounts).select(
-        "attempts", "truth_transfers", "truth_accounts", *by_account.columns, "median_communities", "single_community_share"
+        "attempts",
+        "truth_transfers",
+        "truth_accounts",
+        *by_account.columns,
+        "median_communities",
+        "single_community_share",
     )
 
 
@@ -112,7 +117,9 @@ def match_transfers(truth: DataFrame, silver: DataFrame) -> DataFrame:
     matches = (
         lookup(transfers, truth.select(key).distinct(), key, "left_semi")
         .groupBy(key)
-        .agg(F.count("*").alias("n_matches"), F.count_if(is_labelled()).alias("n_labeled"), F.min("tx_id").alias("tx_id"))
+        .agg(
+            F.count("*").alias("n_matches"), F.count_if(is_labelled()).alias("n_labeled"), F.min("tx_id").alias("tx_id")
+        )
     )
     counts = [or_zero(name).alias(name) for name in ("n_matches", "n_labeled")]
     return lookup(truth, matches, key, "left").select("line_no", "attempt_id", "typology", "ts", *counts, "tx_id")

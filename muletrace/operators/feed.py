@@ -67,4 +67,5 @@ def rejected_lines(lines: DataFrame, *keep: str) -> DataFrame:
         .when(~_fits(DoubleType()), "amount")
         .otherwise("label")
     )
-    return lines.where(~is_skipped() & ~is_valid()).select(*keep, reason.alias("reason"), n_fields.alias("n_fields"), "line")
+    rejected = lines.where(~is_skipped() & ~is_valid())
+    return rejected.select(*keep, reason.alias("reason"), n_fields.alias("n_fields"), "line")

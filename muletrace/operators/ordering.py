@@ -67,11 +67,9 @@ def with_running(
     so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     rows = df.withColumn("_segment", segment)
-    carried = (
-        rows.groupBy(*cell)
-        .agg(*(fold(value).alias(name) for name, (fold, value) in folds.items()))
-        .select(*cell, *(fold(name).over(earlier_segments).alias(f"_carry_{name}") for name, (fold, _) in folds.items()))
-    )
+    summaries = rows.groupBy(*cell).agg(*(fold(value).alias(name) for name, (fold, value) in folds.items()))
+    carries = [fold(name).over(earlier_segments).alias(f"_carry_{name}") for name, (fold, _) in folds.items()]
+    carried = summaries.select(*cell, *carries)
     results = {name: or_zero(F.sum(value).over(so_far)) + or_zero(f"_carry_{name}") for name, value in sums.items()}
     results |= {name: F.greatest(F.max(value).over(so_far), f"_carry_{name}") for name, value in maxima.items()}
     return rows.join(carried, cell).select(*df.columns, *(value.alias(name) for name, value in results.items()))
@@ -88,5 +86,5 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Order, n: int, na
 
 
 def top(df: DataFrame, order: Order, k: int, name: str = "place") -> DataFrame:
-    """The first ``k`` rows overall, numbered in ``name``. Every partition gives its own ``k``; nothing else is sorted."""
+    """The first ``k`` rows overall, numbered in ``name``. The window only ever sees those ``k`` rows."""
     return df.orderBy(*order).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order)))

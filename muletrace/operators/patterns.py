@@ -42,7 +42,9 @@ def structuring_accounts(clean_transfers: DataFrame) -> DataFrame:
     }
     return (
         clean_transfers.where(between_two_accounts())
-        .groupBy(F.col("from_account").alias("account_id"), F.when(sub_threshold, F.col("to_account")).alias("receiver"))
+        .groupBy(
+            F.col("from_account").alias("account_id"), F.when(sub_threshold, F.col("to_account")).alias("receiver")
+        )
         .agg(*(value.alias(name) for name, value in measures.items()))
         .groupBy("account_id")
         .agg(
@@ -60,11 +62,15 @@ def peak_velocity(clean_transfers: DataFrame, period: int = DAY) -> DataFrame:
     ticks = (
         timed_payments(clean_transfers)
         .groupBy(F.col("from_account").alias("account_id"), at)
-        .agg(F.count("*").alias("n_tx"), F.count_if("is_sub_threshold").alias("n_sub"), total("amount_usd").alias("usd"))
+        .agg(
+            F.count("*").alias("n_tx"), F.count_if("is_sub_threshold").alias("n_sub"), total("amount_usd").alias("usd")
+        )
     )
     ticks = materialize(ticks, "ticks")
     changes = ticks.select("account_id", F.stack(F.lit(2), at, n_tx, at + period, -n_tx).alias("moment", "change"))
-    levels = with_running(changes, ["account_id"], _minute_of("moment"), ["moment", "change"], {"level": F.col("change")})
+    levels = with_running(
+        changes, ["account_id"], _minute_of("moment"), ["moment", "change"], {"level": F.col("change")}
+    )
     peak = F.min_by("moment", F.struct(-F.col("level"), "moment"))
     peaks = levels.where(F.col("change") > 0).groupBy("account_id").agg(peak.alias("end"))
     return (
@@ -122,14 +128,18 @@ def daily_round_trips(ticks: DataFrame) -> DataFrame:
 
     ``ticks`` has ``n_tx`` transfers from ``from_account`` to ``to_account`` at ``at``. Days and times are microseconds.
     """
-    at, n_tx, none = F.col("at"), F.col("n_tx"), F.lit(0).cast("long")
-    there, back = ("from_account", "to_account"), ("to_account", "from_account")
-    roles = F.stack(F.lit(3), *there, at + 1, n_tx, none, none, *there, at + DAY + 1, none, n_tx, none, *back, at, none, none, n_tx)
-    pair, counts = ["origin", "counterparty"], ["opened", "expired", "returned"]
+    at, pair, event = F.col("at"), ["origin", "counterparty"], F.col("event")
+    # A transfer can be answered from just after it until a day later, and is itself an answer for the opposite pair.
+    events = F.stack(
+        F.lit(3),
+        *(F.lit("opened"), "from_account", "to_account", at + 1),
+        *(F.lit("expired"), "from_account", "to_account", at + DAY + 1),
+        *(F.lit("returned"), "to_account", "from_account", at),
+    )
     moments = (
-        ticks.select(roles.alias(*pair, "moment", *counts))
+        ticks.select(events.alias("event", *pair, "moment"), "n_tx")
         .groupBy(*pair, "moment")
-        .agg(*(F.sum(name).alias(name) for name in counts))
+        .agg(*(total("n_tx", event == name).alias(name) for name in ("opened", "expired", "returned")))
     )
     moment = F.col("moment")
     running = with_running(

@@ -27,7 +27,9 @@ def value_profile(transfers: DataFrame, columns: Sequence[str] = PROFILED_COLUMN
         F.count("*").alias("n"), F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts")
     )
     items = {"rows": F.lit("all")} | {column: F.col(column).cast("string") for column in columns}
-    entries = F.array(*(F.struct(F.lit(section).alias("section"), item.alias("item")) for section, item in items.items()))
+    entries = F.array(
+        *(F.struct(F.lit(section).alias("section"), item.alias("item")) for section, item in items.items())
+    )
     counted = combinations.select(F.inline(entries), "n", "min_ts", "max_ts")
     even_if_empty = literal_table(transfers.sparkSession, [("rows", "all", 0, None, None)], counted.schema)
     return (

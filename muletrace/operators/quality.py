@@ -143,7 +143,9 @@ def bronze_gate(objects: DataFrame, now: datetime | Column, limits: BronzeLimits
                 "age_seconds": age / SECOND,
             }
         )
-        .withColumns({"dq": F.when(F.col("size_ok") & (state == "fresh"), "pass").otherwise("fail"), "failures": failures})
+        .withColumns(
+            {"dq": F.when(F.col("size_ok") & (state == "fresh"), "pass").otherwise("fail"), "failures": failures}
+        )
         .drop("_age", "ingestion_timestamp")
     )
 

@@ -92,7 +92,7 @@ def quarantine(lake: Lake, lines: DataFrame) -> DataFrame:
     return lake.write(REJECTED_LINES, rejected_lines(lines, *(column for column in lines.columns if column != "line")))
 
 
-def read_transfers(lake: Lake, lines: DataFrame) -> DataFrame:
-    """The typed transfers in ``lines``, with their ``delivery_id``. Bad lines go to the quarantine."""
+def read_transfers(lake: Lake, lines: DataFrame, *keep: str) -> DataFrame:
+    """The typed transfers in ``lines``, after the columns ``keep``. Bad lines go to the quarantine."""
     quarantine(lake, lines)
-    return parse_transfers(lines, "delivery_id")
+    return parse_transfers(lines, *keep)

@@ -76,7 +76,8 @@ def train(lake: Lake, boosting: Boosting = Boosting(), run_name: str = DEFAULT_R
     split = stratified_split(lake.read(MODEL_FEATURES), seed=boosting.seed)
     training = split.where(~is_held_out())
     model = RiskModel.fit(training, boosting)
-    held_out = materialize(model.score(split.where(is_held_out())).select("account_id", "label", "risk_score"), "scores")
+    held_out = model.score(split.where(is_held_out()))
+    held_out = materialize(held_out.select("account_id", "label", "risk_score"), "scores")
 
     _, (negatives, positives), overall, at_budgets = run_concurrently(
         lake.spark,

@@ -52,7 +52,9 @@ def truth_transfer_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detection_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on how well the graph covers, singles out and holds together the confirmed attempts."""
-    return detection.evaluate_detection(upstream.lake_with_graph(spark, data_dir), Inputs(spark, data_dir).pattern_lines)
+    return detection.evaluate_detection(
+        upstream.lake_with_graph(spark, data_dir), Inputs(spark, data_dir).pattern_lines
+    )
 
 
 def signal_lift(spark: SparkSession, data_dir: str) -> DataFrame:

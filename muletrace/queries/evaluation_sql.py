@@ -32,7 +32,8 @@ TRUTH_LABEL_AGREEMENT = f"""
 WITH {CLEAN}, {SIDES}, {EDGES}, {TRUTH},
 named AS (SELECT account_id, count(*) AS n FROM members GROUP BY account_id)
 SELECT account_id, n IS NOT NULL AS is_truth, coalesce(is_laundering_account = 1, false) AS is_labeled,
-    coalesce(n, 0) AS attempts, bank IS NOT NULL AS in_silver, account_id IN (SELECT account_id FROM degrees) AS in_graph
+    coalesce(n, 0) AS attempts, bank IS NOT NULL AS in_silver,
+    account_id IN (SELECT account_id FROM degrees) AS in_graph
 FROM named FULL JOIN accounts USING (account_id) WHERE is_truth OR is_labeled
 """
 
@@ -75,7 +76,9 @@ GROUP BY signal, k
 
 REASON_PRECISION = f"""
 WITH RECURSIVE {REASONS},
-flagged AS (FROM reasons UNION ALL SELECT account_id, label, 'none', 1 FROM behaviour ANTI JOIN reasons USING (account_id))
+flagged AS (
+    FROM reasons UNION ALL SELECT account_id, label, 'none', 1 FROM behaviour ANTI JOIN reasons USING (account_id)
+)
 SELECT reason, count(account_id) AS accounts, count(*) FILTER (label = 1) AS positives,
     count(*) FILTER (label = 1 AND n_reasons = 1) AS sole_positives,
     avg(label) AS rule_precision,

@@ -35,7 +35,7 @@ def feed_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     folder = lake.path("deliveries")
     export_deliveries(Inputs(spark, data_dir).feed_lines, folder)
-    return ingest.read_transfers(lake, read_delivery_folder(spark, folder))
+    return ingest.read_transfers(lake, read_delivery_folder(spark, folder), "delivery_id")
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,9 @@ def bronze_gate(
     return quality.bronze_gate(Inputs(spark, data_dir).bronze_objects, now, limits)
 
 
-def bronze_ingest_run(spark: SparkSession, data_dir: str, limits: quality.BronzeLimits = SMALL_FEED.bronze) -> DataFrame:
+def bronze_ingest_run(
+    spark: SparkSession, data_dir: str, limits: quality.BronzeLimits = SMALL_FEED.bronze
+) -> DataFrame:
     """Land and gate every delivery, and return the recorded outcome of each."""
     inputs = Inputs(spark, data_dir)
     return ingest.ingest(Lake.scratch(spark), inputs.feed_deliveries, inputs.feed_lines, limits)
@@ -69,10 +71,14 @@ def bronze_ingest_run(spark: SparkSession, data_dir: str, limits: quality.Bronze
 def feed_to_silver_run(spark: SparkSession, data_dir: str, settings: end_to_end.RunSettings = SMALL_FEED) -> DataFrame:
     """Take the deliveries through Bronze and both gates, and return the Silver transfers with the verdict."""
     inputs = Inputs(spark, data_dir)
-    return end_to_end.run_to_silver(Lake.scratch(spark), inputs.feed_deliveries, inputs.feed_lines, inputs.fx_rates, settings)
+    return end_to_end.run_to_silver(
+        Lake.scratch(spark), inputs.feed_deliveries, inputs.feed_lines, inputs.fx_rates, settings
+    )
 
 
 def feed_to_gold_run(spark: SparkSession, data_dir: str, settings: end_to_end.RunSettings = SMALL_FEED) -> DataFrame:
     """Take the deliveries all the way to Gold, and return each table's status and control totals."""
     inputs = Inputs(spark, data_dir)
-    return end_to_end.run_to_gold(Lake.scratch(spark), inputs.feed_deliveries, inputs.feed_lines, inputs.fx_rates, settings)
+    return end_to_end.run_to_gold(
+        Lake.scratch(spark), inputs.feed_deliveries, inputs.feed_lines, inputs.fx_rates, settings
+    )

@@ -50,7 +50,8 @@ def training_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def queue_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out precision and recall against the length of the queue, to match it to the investigators' workload."""
-    return metrics.queue_size_curve(training.train(upstream.lake_with_features(spark, data_dir), QUICK_BOOSTING).held_out)
+    run = training.train(upstream.lake_with_features(spark, data_dir), QUICK_BOOSTING)
+    return metrics.queue_size_curve(run.held_out)
 
 
 def graph_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

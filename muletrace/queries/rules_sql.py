@@ -61,7 +61,8 @@ ALERT_EVIDENCE = f"""
 WITH {BEHAVIOUR},
 alerted AS (SELECT account_id FROM behaviour WHERE sub_thr_rate_out > 0.2::DOUBLE),
 evidence AS (
-    SELECT tx_id, CASE WHEN from_account IN (FROM alerted) THEN from_account ELSE to_account END AS account_id FROM clean
+    SELECT tx_id, CASE WHEN from_account IN (FROM alerted) THEN from_account ELSE to_account END AS account_id
+    FROM clean
 )
 SELECT account_id, count(tx_id) AS n_evidence,
     coalesce(array_to_string(list(tx_id ORDER BY tx_id)[:5], ','), '') AS supporting_tx_ids

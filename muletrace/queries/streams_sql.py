@@ -56,7 +56,8 @@ gaps AS (
     SELECT *, ts > lag(ts) OVER (PARTITION BY from_account ORDER BY ts) + INTERVAL 24 HOURS AS after_gap
     FROM payments WHERE is_sub_threshold
 )
-SELECT from_account AS account_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_tx, sum(amount_usd) AS total_usd
+SELECT from_account AS account_id, min(ts) AS first_ts, max(ts) AS last_ts,
+    count(*) AS n_tx, sum(amount_usd) AS total_usd
 FROM (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY from_account ORDER BY ts) AS run FROM gaps)
 GROUP BY from_account, run HAVING count(*) >= 2
 """
@@ -65,7 +66,10 @@ STREAM_FAN_ALERTS = f"""
 WITH {CLEAN},
 pairs AS (SELECT from_account, to_account, min(first_ingest_date) AS since FROM payments GROUP BY ALL)
 SELECT account_id, direction, list(since ORDER BY since)[10] AS alerted_on, count(*) AS counterparties
-FROM (SELECT unnest([from_account, to_account]) AS account_id, unnest(['fan_out', 'fan_in']) AS direction, since FROM pairs)
+FROM (
+    SELECT unnest([from_account, to_account]) AS account_id, unnest(['fan_out', 'fan_in']) AS direction, since
+    FROM pairs
+)
 GROUP BY ALL HAVING count(*) >= 10
 """
 

@@ -162,7 +162,8 @@ enclosed AS (
 ),
 truth AS (
     SELECT line_no, attempt_id, typology, f[2] || '_' || f[3] AS src, f[4] || '_' || f[5] AS dst,
-        CASE WHEN regexp_full_match(f[1], '\d{4}/\d\d/\d\d \d\d:\d\d') THEN try_strptime(f[1], '%Y/%m/%d %H:%M') END AS ts
+        CASE WHEN regexp_full_match(f[1], '\d{4}/\d\d/\d\d \d\d:\d\d')
+            THEN try_strptime(f[1], '%Y/%m/%d %H:%M') END AS ts
     FROM enclosed WHERE len(f) >= 5
 ),
 members AS (SELECT DISTINCT attempt_id, typology, unnest([src, dst]) AS account_id FROM truth)"""
@@ -170,7 +171,8 @@ members AS (SELECT DISTINCT attempt_id, typology, unnest([src, dst]) AS account_
 LINES = r"""
 lines AS (
     SELECT *, string_split(line, ',') AS f,
-        CASE WHEN regexp_full_match(f[1], '\d{4}/\d\d/\d\d \d\d:\d\d') THEN try_strptime(f[1], '%Y/%m/%d %H:%M') END AS ts,
+        CASE WHEN regexp_full_match(f[1], '\d{4}/\d\d/\d\d \d\d:\d\d')
+            THEN try_strptime(f[1], '%Y/%m/%d %H:%M') END AS ts,
         CASE
             WHEN line = '' OR starts_with(line, 'Timestamp,') THEN 'skipped'
             WHEN len(f) <> 11 THEN 'field_count'

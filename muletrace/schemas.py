@@ -90,3 +90,8 @@ GRAPH_FEATURES = (
     "graph_isolated",
 )
 MODEL_FEATURES = BEHAVIOUR_FEATURES + GRAPH_FEATURES
+
+
+def ddl(schema: StructType) -> str:
+    """The column definitions of ``schema``. Unlike ``StructType.toDDL``, this needs no running session."""
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)

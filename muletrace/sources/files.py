@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from typing import Any, NamedTuple
 
@@ -36,6 +38,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a fresh random name in ``parent``, yield that name, and then remove just that folder."""
+    name = f"muletrace-{uuid.uuid4().hex}"
+    file_system, created = _locate(spark, f"{parent}/{name}")
+    file_system.mkdirs(created)
+    try:
+        yield name
+    finally:
+        file_system.delete(created, True)
+
+
 def list_files(spark: SparkSession, path: str) -> Iterator[Entry]:
     """The files directly in the folder at ``path``, or the one file at ``path``."""
     file_system, location = _locate(spark, path)

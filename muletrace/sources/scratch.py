@@ -6,14 +6,18 @@ import re
 import tempfile
 import threading
 import uuid
-from datetime import datetime, timezone
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from muletrace.sources import files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_OWN_FOLDER = f"muletrace-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+# The folder below the root in which new scratch tables go. The last one counts.
+_folders = [f"muletrace-{uuid.uuid4().hex}"]
 _setup_lock = threading.RLock()
 
 
@@ -35,7 +39,21 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in this process's own folder of scratch space that nothing has used yet."""
-    return f"{scratch_root(spark)}/{_OWN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+    return f"{scratch_root(spark)}/{_folders[-1]}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch tables of all threads in a new folder for the length of the block, and then remove that folder.
+
+    DataFrames that were built in the block may read those tables, so write their results to a lake before it ends.
+    """
+    with files.temporary_folder(spark, scratch_root(spark)) as name:
+        _folders.append(name)
+        try:
+            yield
+        finally:
+            _folders.remove(name)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:

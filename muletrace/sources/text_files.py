@@ -34,6 +34,11 @@ def read_lines(spark: SparkSession, path: str, per_file: bool = False) -> DataFr
     return lines.join(shifts, split).select("file_path", (F.col("position") + F.col("shift")).alias("line_no"), "line")
 
 
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path`` and ``line`` of text files. Without line numbers, this is a plain lazy scan."""
+    return spark.read.text(path).select("_metadata.file_path", F.col("value").alias("line"))
+
+
 def _file_name(uri: Column) -> Column:
     return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
 

@@ -122,7 +122,10 @@ class FanAlerts(TransferStreamJob):
             gains.join(self._counts.read(before=batch, keys=gains.select(key)), key, "left")
             .withColumn("counterparties", by_end_of_load)
             .groupBy(key)
-            .agg(F.coalesce(F.min("alerted_on"), reached_on).alias("alerted_on"), F.max("counterparties").alias("counterparties"))
+            .agg(
+                F.coalesce(F.min("alerted_on"), reached_on).alias("alerted_on"),
+                F.max("counterparties").alias("counterparties"),
+            )
         )
         self._alerts.commit(batch, self._counts.commit(batch, changed).where(F.isnotnull("alerted_on")))
 
@@ -156,7 +159,8 @@ class RoundTrips(TransferStreamJob):
         return [self._on_change(payments, self._recount)]
 
     def _recount(self, batch: int, payments: DataFrame) -> None:
-        new = self._ticks.commit(batch, payments.groupBy("from_account", "to_account", "at").agg(F.count("*").alias("n_tx")))
+        ticks = payments.groupBy("from_account", "to_account", "at").agg(F.count("*").alias("n_tx"))
+        new = self._ticks.commit(batch, ticks)
         first_day = new.agg(floor_micros(F.min("at"), DAY)).first()[0]
         if first_day is None:
             return

@@ -10,7 +10,7 @@ from muletrace.functions.arithmetic import total
 from muletrace.operators.accounts import account_totals
 from muletrace.operators.cleaning import without_rate
 from muletrace.operators.feed import is_skipped, parse_transfers, rejected_lines
-from muletrace.schemas import CLEAN, FEED, TRANSFERS
+from muletrace.schemas import CLEAN, FEED, TRANSFERS, ddl
 from muletrace.sources.versioned import VersionedTable
 from muletrace.streaming.job import StreamJob, TransferStreamJob
 
@@ -23,7 +23,7 @@ class FeedIngest(StreamJob):
     @property
     def transfers(self) -> VersionedTable:
         """The valid lines, typed."""
-        return self._table("transfers", f"delivery_id bigint, {FEED.toDDL()}")
+        return self._table("transfers", f"delivery_id bigint, {ddl(FEED)}")
 
     @property
     def quarantine(self) -> VersionedTable:
@@ -40,10 +40,11 @@ class FeedIngest(StreamJob):
     def _sort_lines(self, batch: int, lines: DataFrame) -> None:
         self.transfers.commit(batch, parse_transfers(lines, "delivery_id"))
         self.quarantine.commit(batch, rejected_lines(lines, "delivery_id"))
-        self._skipped.commit(batch, lines.where(is_skipped()).groupBy("delivery_id").agg(F.count("*").alias("n_skipped")))
+        skipped = lines.where(is_skipped()).groupBy("delivery_id").agg(F.count("*").alias("n_skipped"))
+        self._skipped.commit(batch, skipped)
 
     def result(self) -> DataFrame:
-        """Per delivery, what became of its lines according to the stored tables, and the time range of its transfers."""
+        """Per delivery, what the stored tables say became of its lines, and the time range of its transfers."""
         valid = self.transfers.read().select("delivery_id", "ts", F.lit(1).alias("n_valid"))
         rejected = self.quarantine.read().select("delivery_id", F.lit(1).alias("n_rejected"))
         return (
@@ -65,7 +66,7 @@ class SilverTransactions(TransferStreamJob):
 
     @property
     def _transactions(self) -> VersionedTable:
-        return self._table("transactions", CLEAN.toDDL())
+        return self._table("transactions", ddl(CLEAN))
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
         return [

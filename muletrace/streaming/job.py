@@ -39,7 +39,8 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
 
 def watch_transfers(session: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The stream of raw transfers in the Parquet files that arrive in ``folder``."""
-    return session.readStream.schema(TRANSFERS).option("maxFilesPerTrigger", files_per_batch or 2**31 - 1).parquet(folder)
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return session.readStream.schema(TRANSFERS).options(**options).parquet(folder)
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

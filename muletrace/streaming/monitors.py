@@ -30,7 +30,9 @@ class QualityMonitor(TransferStreamJob):
 
     name = "quality_monitor"
 
-    def __init__(self, lake: Lake, fx_rates: DataFrame, interval: str | None = None, limits: SilverLimits = SilverLimits()):
+    def __init__(
+        self, lake: Lake, fx_rates: DataFrame, interval: str | None = None, limits: SilverLimits = SilverLimits()
+    ):
         super().__init__(lake, fx_rates, interval)
         self.limits = limits
 
@@ -53,7 +55,8 @@ class QualityMonitor(TransferStreamJob):
             F.count_if(self.limits.is_bad_amount()).alias("bad_amounts"),
             F.count_if(self.limits.is_bad_time()).alias("bad_times"),
         )
-        passed = (F.col("worst_null_pct") <= self.limits.max_null_pct) & (F.col("bad_amounts") + F.col("bad_times") == 0)
+        few_nulls = F.col("worst_null_pct") <= self.limits.max_null_pct
+        passed = few_nulls & (F.col("bad_amounts") == 0) & (F.col("bad_times") == 0)
         return [self._on_change(loads.withColumn("passed", passed), self._verdicts.commit)]
 
     def result(self) -> DataFrame:

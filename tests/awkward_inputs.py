@@ -14,7 +14,17 @@ from tests.support import HEADER, RATES, Transfer, pay, write_inputs
 
 _START = datetime(2022, 9, 1)
 _SKIPPED_HOUR = datetime(2022, 10, 2, 2, 30)
-_ODD_ACCOUNTS = [("01", "7"), ("1", "7"), ("1_2", "3"), ("1", "2_3"), ("", ""), ("9", "80001E100"), ("9", " a"), ("9", "\uff21"), ("9", "\U0001d400")]
+_ODD_ACCOUNTS = [
+    ("01", "7"),
+    ("1", "7"),
+    ("1_2", "3"),
+    ("1", "2_3"),
+    ("", ""),
+    ("9", "80001E100"),
+    ("9", " a"),
+    ("9", "\uff21"),
+    ("9", "\U0001d400"),
+]
 
 
 def _transfers(draw: random.Random) -> list[Transfer]:
@@ -29,20 +39,26 @@ def _transfers(draw: random.Random) -> list[Transfer]:
     rows = []
     for _ in range(1300):
         ts = _START + timedelta(
-            days=draw.randrange(10), minutes=draw.choice([0, 0, 15, 59, 60, 720, 1439]), microseconds=draw.choice([0, 0, 1, -1])
+            days=draw.randrange(10), minutes=draw.choice([0, 0, 15, 59, 60, 720, 1439]), microseconds=draw.choice(
+                [0, 0, 1, -1]
+            )
         )
         load = ts.date() + timedelta(days=draw.choice([0, 0, 0, 0, 1, 2, 3, -1]))
         if draw.random() < 0.02:
             ts = draw.choice([datetime(1969, 12, 31, 23, 30), datetime(2031, 1, 1), datetime(2022, 12, 31)])
         sender = account()
         receiver = sender if draw.random() < 0.08 else account()
-        amount = draw.choice([8000.0, 8100.0, 9000.0, 9999.99, 10000.0, 7999.99, 0.0, -0.0, -100.0, 150.0, draw.uniform(1, 9000)])
+        amount = draw.choice(
+            [8000.0, 8100.0, 9000.0, 9999.99, 10000.0, 7999.99, 0.0, -0.0, -100.0, 150.0, draw.uniform(1, 9000)]
+        )
         currency = draw.choice(["US Dollar"] * 16 + ["Euro", "Yen", "us dollar", ""])
         fields = (ts, *sender, *receiver, amount, draw.choice([currency] * 4 + [*RATES]), amount, currency)
         label = int(draw.random() < 0.02)
         rows.append(Transfer(*map(maybe, (*fields, draw.choice(["Wire", "wire", "Cash", ""]), label)), load))
 
-    rows += [row._replace(ingest_date=row.ingest_date + timedelta(days=draw.randrange(9))) for row in draw.sample(rows, 150)]
+    rows += [
+        row._replace(ingest_date=row.ingest_date + timedelta(days=draw.randrange(9))) for row in draw.sample(rows, 150)
+    ]
     rows += [row._replace(is_laundering=1) for row in draw.sample(rows, 5)]
     rows += [pay("Z", "Y", zero, ingest_date=date(2022, 9, day)) for zero, day in ((0.0, 1), (-0.0, 2), (-0.0, 12))]
     for size in (2, 3, 7):
@@ -65,25 +81,48 @@ def _feed_lines(draw: random.Random, transfers: list[Transfer]) -> list[tuple]:
     sound = _csv(Transfer())
     odd_lines = [
         *("", " ", HEADER, "Timestamp", "," * 10, "," * 11, sound + ",", sound[:30], sound + " ", sound + "\u2028"),
-        *(sound.replace("2022/09/01 12:00", time) for time in ("2022/02/30 12:00", "2022/09/01 24:00", "2022/9/1 12:00", "2022/10/02 02:30", "1582/10/10 00:00")),
+        *(
+            sound.replace("2022/09/01 12:00", time)
+            for time in (
+                "2022/02/30 12:00",
+                "2022/09/01 24:00",
+                "2022/9/1 12:00",
+                "2022/10/02 02:30",
+                "1582/10/10 00:00",
+            )
+        ),
         *(sound.replace("10.0", amount, 1) for amount in ("NaN", "1e3", "1.", ".5", "+1", "-007.50", "\u0661")),
         *(sound[:-1] + label for label in ("2", "01", "yes", "")),
         sound.replace("Wire", '"Wire"'),
         sound.replace("Wire", '"a,b"'),
     ]
-    files = {delivery: [HEADER, *map(_csv, draw.sample(transfers, 120)), *odd_lines] for delivery in (1, 2, 4, 6, 7, 99)}
+    files = {
+        delivery: [HEADER, *map(_csv, draw.sample(transfers, 120)), *odd_lines] for delivery in (1, 2, 4, 6, 7, 99)
+    }
     files[5] = [HEADER]
     return [(delivery, 3 * index - 5, line) for delivery, lines in files.items() for index, line in enumerate(lines)]
 
 
 def _pattern_lines(draw: random.Random, transfers: list[Transfer]) -> list[tuple]:
     begin, end = "BEGIN LAUNDERING ATTEMPT", "END LAUNDERING ATTEMPT"
-    endings = [" - CYCLE", " - CYCLE : a, b, c, d, e", " - DOUBLE CYCLE", " -  FAN-IN: x", " - cycle", " - STACK 2", " - :", "S", ""]
+    endings = [
+        " - CYCLE",
+        " - CYCLE : a, b, c, d, e",
+        " - DOUBLE CYCLE",
+        " -  FAN-IN: x",
+        " - cycle",
+        " - STACK 2",
+        " - :",
+        "S",
+        "",
+    ]
     lines = [_csv(transfers[0]), end]
     for _ in range(30):
         lines.append(draw.choice(["", "\u00a0", "\t"]) + begin + draw.choice(endings) + draw.choice(["", "\u2003"]))
         body = [_csv(row) for row in draw.choices(transfers, k=draw.randrange(5))]
-        lines += body + body[:1] + draw.sample(["", " \t", "a,b,c,d", ",,,,", " x,7,GHOST,7,GHOST2 "], draw.randrange(3))
+        lines += body + body[:1] + draw.sample(
+            ["", " \t", "a,b,c,d", ",,,,", " x,7,GHOST,7,GHOST2 "], draw.randrange(3)
+        )
         lines += [end, "stray,1,2,3,4", end][: draw.randrange(4)]
     lines += [begin + " - FAN-OUT", _csv(transfers[1])]
     numbered = [(index * 2**40 - 7, line) for index, line in enumerate(lines)]
@@ -106,7 +145,12 @@ def write_awkward_inputs(folder: Path) -> None:
     ]
     stamps = [
         *(None, "", " ", "pending", "2022-09-10T00:00:00", "2022-09-10 00:00:00Z", " 2022-09-10T00:00:00Z"),
-        *("2022-09-09T00:00:00Z", "2022-09-08T23:59:59.999999Z", "2022-09-09T05:30:00+05:30", "2022-09-08T20:00:00-04:00"),
+        *(
+            "2022-09-09T00:00:00Z",
+            "2022-09-08T23:59:59.999999Z",
+            "2022-09-09T05:30:00+05:30",
+            "2022-09-08T20:00:00-04:00",
+        ),
         *("2022-02-30T00:00:00Z", "2022-09-10T24:00:00Z", "2022-09-10T00:00:00.1234567Z", "2022-09-10T00:00:00+05:60"),
         *("2022-09-10T00:00:00Z\n", "2022-10-02T02:30:00.5+00:00", "2022-09-10T00:00:00-23:59"),
     ]

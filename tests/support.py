@@ -55,7 +55,9 @@ class Transfer(NamedTuple):
     ingest_date: date = NOON.date()
 
 
-def pay(sender: str | None, receiver: str | None, usd: float | None = 10.0, ts: datetime | None = NOON, **rest) -> Transfer:
+def pay(
+    sender: str | None, receiver: str | None, usd: float | None = 10.0, ts: datetime | None = NOON, **rest
+) -> Transfer:
     """A transfer within bank 1 that is loaded on its own day."""
     fields = {"ingest_date": (ts or NOON).date(), **rest}
     return Transfer(ts=ts, from_acct=sender, to_acct=receiver, amount_paid=usd, **fields)

@@ -23,7 +23,11 @@ SILVER = "tx_id bigint, from_account string, to_account string"
 
 def accounts(spark, **changes):
     columns = ", ".join(f"{name} {'bigint' if isinstance(value, int) else 'double'}" for name, value in QUIET.items())
-    return table(spark, f"account_id string, {columns}", *((name, *(QUIET | change).values()) for name, change in changes.items()))
+    return table(
+        spark,
+        f"account_id string, {columns}",
+        *((name, *(QUIET | change).values()) for name, change in changes.items()),
+    )
 
 
 def explanations(spark, **changes):
@@ -31,8 +35,18 @@ def explanations(spark, **changes):
 
 
 def test_reasons_come_in_order_and_only_beyond_their_limits(spark):
-    at_limits = dict(sub_thr_rate_out=0.2, out_degree=9, in_degree=9, flow_imbalance=0.1, usd_in=1, out_per_hr=5, cross_ccy_rate=0.3)
-    beyond = dict(scc_size=50, sub_thr_rate_out=0.625, out_degree=1200, in_degree=10, usd_in=1, out_per_hr=5.25, cross_ccy_rate=0.31)
+    at_limits = dict(
+        sub_thr_rate_out=0.2, out_degree=9, in_degree=9, flow_imbalance=0.1, usd_in=1, out_per_hr=5, cross_ccy_rate=0.3
+    )
+    beyond = dict(
+        scc_size=50,
+        sub_thr_rate_out=0.625,
+        out_degree=1200,
+        in_degree=10,
+        usd_in=1,
+        out_per_hr=5.25,
+        cross_ccy_rate=0.31,
+    )
     assert explanations(spark, a=at_limits, b=beyond, c={"scc_size": 51}) == {
         "a": "elevated composite risk across multiple weak signals",
         "b": "member of a 50-account cycle-bearing network; 62% of outgoing payments just under reporting threshold; "
@@ -43,14 +57,18 @@ def test_reasons_come_in_order_and_only_beyond_their_limits(spark):
 
 
 def test_figures_are_formatted_as_python_formats_them(spark):
-    figures = {f"a{n}": {"sub_thr_rate_out": n / 400, "out_per_hr": n / 20 + 1000 * (n % 3) + 1} for n in range(81, 401)}
+    figures = {
+        f"a{n}": {"sub_thr_rate_out": n / 400, "out_per_hr": n / 20 + 1000 * (n % 3) + 1} for n in range(81, 401)
+    }
     for account, text in explanations(spark, **figures).items():
         assert text.startswith(f"{figures[account]['sub_thr_rate_out']:.0%} of")
         assert f"({figures[account]['out_per_hr']:.1f} tx/hr)" in text
 
 
 def test_evidence_goes_to_the_sender_first_and_is_sorted_as_numbers(spark):
-    silver = table(spark, SILVER, *((tx_id, "a", "b") for tx_id in range(8, 14)), (20, None, "c"), (21, "c", "c"), (22, "x", "y"))
+    silver = table(
+        spark, SILVER, *((tx_id, "a", "b") for tx_id in range(8, 14)), (20, None, "c"), (21, "c", "c"), (22, "x", "y")
+    )
     summary = evidence_summary(silver, accounts(spark, a={}, b={}, c={}))
     assert tuples(summary) == [("a", 6, "8,9,10,11,12"), ("b", 0, ""), ("c", 2, "20,21")]
 
@@ -65,12 +83,17 @@ def test_the_queue_breaks_ties_by_account_and_names_only_small_networks(spark):
     )
     queue = sar_candidates(scored, scored, table(spark, SILVER, (1, "d", "b")), k=2)
 
-    assert tuples(queue.drop("explanation")) == [("SAR-00001", "c", 7, 0.9, 5, "", "new", 1), ("SAR-00002", "b", -1, 0.5, 0, "1", "new", 0)]
+    assert tuples(queue.drop("explanation")) == [
+        ("SAR-00001", "c", 7, 0.9, 5, "", "new", 1),
+        ("SAR-00002", "b", -1, 0.5, 0, "1", "new", 0),
+    ]
     assert tuples(suspicious_networks(scored, scored)) == [(7, "a", 2, 7, 0.5, 0.9, 1, "CYCLE-BEARING")]
 
 
 def test_the_rule_ranked_queue_holds_the_accounts_with_most_reasons(spark, sample_dir):
-    ranked = run_sql(sample_dir, f"FROM ({rules_sql.ACCOUNT_EXPLANATIONS}) ORDER BY n_reasons DESC, account_id LIMIT 1000")
+    ranked = run_sql(
+        sample_dir, f"FROM ({rules_sql.ACCOUNT_EXPLANATIONS}) ORDER BY n_reasons DESC, account_id LIMIT 1000"
+    )
     queue = keyed(rules.rule_ranked_alerts(spark, sample_dir), "candidate_id")
     assert {name: (row.account_id, row.risk_score, row.explanation) for name, row in queue.items()} == {
         f"SAR-{place:05}": (row["account_id"], row["n_reasons"] / 7, row["explanation"])

@@ -25,7 +25,9 @@ def test_only_the_payment_currency_needs_a_rate(spark):
         pay("A", "B", payment_currency="Doubloon"),
         pay("A", "B", payment_currency=None),
     )
-    assert tuples(clean(transfers, default_fx_rates(spark)).select("amount_usd", "is_cross_currency")) == [(40000, True)]
+    assert tuples(
+        clean(transfers, default_fx_rates(spark)).select("amount_usd", "is_cross_currency")
+    ) == [(40000, True)]
 
 
 def test_the_same_number_at_two_banks_is_two_accounts(spark, fx_rates):
@@ -35,20 +37,36 @@ def test_the_same_number_at_two_banks_is_two_accounts(spark, fx_rates):
 
 
 def test_ids_follow_time_and_then_the_other_columns_with_nulls_last(spark, fx_rates):
-    in_order = [pay("Z", "A", ts=NOON - timedelta(minutes=1)), pay("A", "B"), pay("A", "B", is_laundering=1), pay(None, "B"), pay("A", "B", ts=None)]
-    silver = clean_and_number(feed(spark, *reversed(in_order), *in_order), fx_rates, ["ts", "from_acct", "is_laundering"])
-    assert tuples(silver) == [(tx_id, row.ts, row.from_acct, row.is_laundering) for tx_id, row in enumerate(in_order, 1)]
+    in_order = [
+        pay("Z", "A", ts=NOON - timedelta(minutes=1)),
+        pay("A", "B"),
+        pay("A", "B", is_laundering=1),
+        pay(None, "B"),
+        pay("A", "B", ts=None),
+    ]
+    silver = clean_and_number(
+        feed(spark, *reversed(in_order), *in_order), fx_rates, ["ts", "from_acct", "is_laundering"]
+    )
+    assert tuples(silver) == [
+        (tx_id, row.ts, row.from_acct, row.is_laundering) for tx_id, row in enumerate(in_order, 1)
+    ]
 
 
 def test_silver_is_replaced_and_reported(spark, lake, fx_rates):
     build_transactions(lake, feed(spark, pay("OLD", "B")), fx_rates)
     lost = pay("A", "C", payment_currency="Doubloon")
-    silver = build_transactions(lake, feed(spark, pay("A", "B"), pay("A", "B"), pay("C", "C", is_laundering=1), lost, lost), fx_rates)
+    silver = build_transactions(
+        lake, feed(spark, pay("A", "B"), pay("A", "B"), pay("C", "C", is_laundering=1), lost, lost), fx_rates
+    )
     build_accounts(lake, silver)
 
     assert tuples(lake.read(TRANSACTIONS).select("from_account")) == [("1_A",), ("1_C",)]
-    assert lake.read_report("silver_rows") == dict(raw_rows=5, kept_rows=2, removed_rows=3, repeated_rows=2, no_rate_rows=1)
-    assert lake.read_report("silver_flags")[0] == dict(flag="is_self_loop", n_true=1, n_false=1, n_null=0, n_true_laundering=1)
+    assert lake.read_report("silver_rows") == dict(
+        raw_rows=5, kept_rows=2, removed_rows=3, repeated_rows=2, no_rate_rows=1
+    )
+    assert lake.read_report("silver_flags")[0] == dict(
+        flag="is_self_loop", n_true=1, n_false=1, n_null=0, n_true_laundering=1
+    )
     assert lake.read_report("silver_accounts") == [dict(accounts=3, positives=1, positive_pct=33.3333)]
 
 

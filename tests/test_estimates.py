@@ -33,9 +33,8 @@ def test_account_degrees(spark, data_dir):
 
 
 def test_a_large_degree_is_estimated_the_same_with_repeats_and_in_any_order(spark):
-    transfers = spark.range(100_000).selectExpr(
-        "'1' AS from_bank", "'hub' AS from_account", "'1' AS to_bank", "'r' || id AS to_account", "false AS is_self_loop"
-    )
+    transfers = spark.sql("SELECT '1', 'hub', '1', 'r' || id, false FROM range(100000)")
+    transfers = transfers.toDF("from_bank", "from_account", "to_bank", "to_account", "is_self_loop")
     found = [
         sketches.estimated_degrees(rows).where("account_id = 'hub'").first().est_out_degree
         for rows in (transfers.coalesce(1), transfers.union(transfers).repartition(5))
@@ -61,7 +60,10 @@ def test_active_accounts(spark, data_dir):
 
 
 def test_amount_quantiles(spark, data_dir):
-    exact = f"WITH {CLEAN} SELECT payment_currency, list(amount_usd ORDER BY amount_usd) FROM clean WHERE amount_usd IS NOT NULL GROUP BY ALL"
+    exact = f"""
+        WITH {CLEAN}
+        SELECT payment_currency, list(amount_usd ORDER BY amount_usd) FROM clean
+        WHERE amount_usd IS NOT NULL GROUP BY ALL"""
     amounts = dict(tuples(run_sql(data_dir, exact)))
     for row in estimates.approx_amount_quantiles(spark, data_dir).collect():
         ordered = amounts.pop(row.payment_currency)
@@ -73,7 +75,9 @@ def test_amount_quantiles(spark, data_dir):
 
 
 def test_heavy_accounts(spark, data_dir):
-    exact = f"SELECT side, account, count(*) FROM (UNPIVOT ({_WITH_KEYS}) ON sender, receiver INTO NAME side VALUE account) GROUP BY ALL"
+    exact = f"""
+        SELECT side, account, count(*)
+        FROM (UNPIVOT ({_WITH_KEYS}) ON sender, receiver INTO NAME side VALUE account) GROUP BY ALL"""
     counts = {(side, account): n for side, account, n in tuples(run_sql(data_dir, exact))}
     [(size,)] = tuples(run_sql(data_dir, "SELECT count(*) FROM transfers"))
     found = {(side, account): n for side, account, n in estimates.approx_heavy_accounts(spark, data_dir).collect()}
@@ -84,5 +88,7 @@ def test_heavy_accounts(spark, data_dir):
 
 def test_heavy_accounts_stand_out_from_more_accounts_than_the_sketch_can_hold(spark):
     sender = "CASE WHEN id % 1000 = 0 THEN 'heavy' WHEN id % 2500 = 1 THEN 'light' WHEN id % 3 > 0 THEN string(id) END"
-    transfers = spark.range(400_000).selectExpr("'1' AS from_bank", f"{sender} AS from_acct", "'1' AS to_bank", "string(id) AS to_acct")
+    transfers = spark.range(400_000).selectExpr(
+        "'1' AS from_bank", f"{sender} AS from_acct", "'1' AS to_bank", "string(id) AS to_acct"
+    )
     assert tuples(sketches.heavy_accounts(transfers)) == [("sender", "1_heavy", pytest.approx(400, abs=100))]

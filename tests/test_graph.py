@@ -68,10 +68,22 @@ def test_all_measures_match_brute_force(tangle_features, tangle):
 
 
 def test_the_summary_counts_the_groups(tangle_features, tangle):
-    weak, strong = ([len(group) for group in find(tangle)] for find in (brute_force.weak_groups, brute_force.strong_groups))
+    weak, strong = (
+        [len(group) for group in find(tangle)] for find in (brute_force.weak_groups, brute_force.strong_groups)
+    )
     found = [len(group) for group in brute_force.groups_of(column(keyed(tangle_features), "community_id"))]
     cyclic = [size for size in strong if size > 1]
-    expected = (sum(weak), len(tangle), len(weak), max(weak), len(cyclic), sum(cyclic), max(strong), len(found), max(found))
+    expected = (
+        sum(weak),
+        len(tangle),
+        len(weak),
+        max(weak),
+        len(cyclic),
+        sum(cyclic),
+        max(strong),
+        len(found),
+        max(found),
+    )
     assert tuples(summarize(tangle_features)) == [expected]
 
 
@@ -130,9 +142,8 @@ def test_three_account_cycles_match_brute_force(spark):
 
 
 def all_pass_through(edges):
-    return degrees(edges).selectExpr(
-        "account_id", "in_degree AS n_in", "out_degree AS n_out", "0d AS flow_imbalance", "1d AS usd_in", "1d AS usd_out"
-    )
+    balanced = {"flow_imbalance": F.lit(0.0), "usd_in": F.lit(1.0), "usd_out": F.lit(1.0)}
+    return degrees(edges).withColumnsRenamed({"in_degree": "n_in", "out_degree": "n_out"}).withColumns(balanced)
 
 
 def test_scatter_gather_pairs_match_brute_force(spark):
@@ -147,7 +158,9 @@ def test_scatter_gather_pairs_match_brute_force(spark):
 
 
 def test_motifs_do_not_expand_two_hubs_with_billions_of_paths(spark):
-    spokes = spark.range(60_000).selectExpr("stack(4, 's' || id, 'h1', 's' || id, 'h2', 'h1', 'r' || id, 'h2', 'r' || id)", "1L", "1d", "0")
+    spokes = spark.range(60_000).selectExpr(
+        "stack(4, 's' || id, 'h1', 's' || id, 'h2', 'h1', 'r' || id, 'h2', 'r' || id)", "1L", "1d", "0"
+    )
     edges = edge_table(spark, {("s7", "third"): 1, ("third", "r9"): 1, ("r1", "s2"): 1}).union(spokes)
 
     assert tuples(scatter_gather_pairs(edges, all_pass_through(edges))) == [("s7", "r9", 3, 3, 3)]

@@ -31,7 +31,9 @@ def fragmented(spark):
 def deliver(spark, *files):
     """The deliveries and lines of files given as (id, name, time, lines)."""
     lines = [(delivery, number, line) for delivery, _, _, content in files for number, line in enumerate(content)]
-    return table(spark, schemas.FEED_DELIVERIES, *(file[:3] for file in files)), table(spark, schemas.FEED_LINES, *lines)
+    return table(
+        spark, schemas.FEED_DELIVERIES, *(file[:3] for file in files)
+    ), table(spark, schemas.FEED_LINES, *lines)
 
 
 def held_lines(bronze):
@@ -65,7 +67,9 @@ def test_a_file_survives_bronze_byte_for_byte(fragmented, lake, tmp_path):
     bronze = Bronze(lake)
 
     bronze.land(*read_drop_folder(fragmented, str(drop)))
-    export_deliveries(table(fragmented, schemas.FEED_LINES, *bronze.lines(bronze.manifest()).collect()), str(tmp_path / "out"))
+    export_deliveries(
+        table(fragmented, schemas.FEED_LINES, *bronze.lines(bronze.manifest()).collect()), str(tmp_path / "out")
+    )
 
     sizes = {key.rpartition("/")[2]: row.size_bytes for key, row in keyed(bronze.manifest(), "bronze_key").items()}
     assert sizes == {"a b+c%20.csv": len(content), "empty.csv": 0}
@@ -97,7 +101,10 @@ def test_ingest_retries_and_records_each_delivery_once(spark, lake, monkeypatch)
     ingest.ingest(lake, *deliver(spark, *files), **settings)
     outcomes = ingest.ingest(lake, *deliver(spark, *files), **settings)
 
-    assert tuples(outcomes.drop("bronze_key")) == [(1, 12, "SUCCESS", None, None), (2, 3, "FAILED", "DQ FAIL: size 3 < 5", 1)]
+    assert tuples(outcomes.drop("bronze_key")) == [
+        (1, 12, "SUCCESS", None, None),
+        (2, 3, "FAILED", "DQ FAIL: size 3 < 5", 1),
+    ]
     assert held_lines(Bronze(lake)) == [("no",)]
 
 
@@ -113,7 +120,9 @@ def test_the_bronze_gate_enforces_size_and_freshness(spark, lake):
     Bronze(lake).land(*deliver(spark, (1, "a", NOON, ["1234"])))
     enforce_bronze_gate(ingest.check_bronze(lake, BronzeLimits(min_bytes=5), now=NOON + timedelta(hours=48)))
     with pytest.raises(QualityGateError, match="^DQ FAIL: size 5 < 6; stale"):
-        enforce_bronze_gate(ingest.check_bronze(lake, BronzeLimits(min_bytes=6), now=NOON + timedelta(hours=48, seconds=1)))
+        enforce_bronze_gate(
+            ingest.check_bronze(lake, BronzeLimits(min_bytes=6), now=NOON + timedelta(hours=48, seconds=1))
+        )
 
 
 def test_the_profile_reports_schema_sample_and_preview(spark, lake):

@@ -8,7 +8,9 @@ from tests.support import assert_same_rows, table, tuples
 
 
 def scored(spark, *rows):
-    return table(spark, "account_id string, risk_score double, label int", *((f"a{n:03}", *row) for n, row in enumerate(rows)))
+    return table(
+        spark, "account_id string, risk_score double, label int", *((f"a{n:03}", *row) for n, row in enumerate(rows))
+    )
 
 
 @pytest.mark.parametrize(
@@ -26,7 +28,9 @@ def test_average_precision(spark, rows, expected):
 
 def test_precision_at_k_breaks_ties_by_account_and_stops_at_the_last(spark):
     accounts = scored(spark, (0.9, 1), (0.8, 0), (0.8, 1), (0.6, 0))
-    assert_same_rows(metrics.precision_at_k(accounts, budgets=(2, 100)).drop("signal"), [(2, 2, 1, 0.5, 0.5), (100, 4, 2, 0.5, 1.0)])
+    assert_same_rows(
+        metrics.precision_at_k(accounts, budgets=(2, 100)).drop("signal"), [(2, 2, 1, 0.5, 0.5), (100, 4, 2, 0.5, 1.0)]
+    )
 
 
 def test_the_queue_size_curve_ends_with_all_accounts(spark):
@@ -49,5 +53,7 @@ def test_the_split_is_exact_and_repeatable(spark):
 
 
 def test_folds_are_even_within_each_class(spark):
-    sizes = Counter(tuples(stratified_folds(scored(spark, *[(0.0, 0)] * 20, *[(0.0, 1)] * 7), 3).select("label", "fold")))
+    sizes = Counter(
+        tuples(stratified_folds(scored(spark, *[(0.0, 0)] * 20, *[(0.0, 1)] * 7), 3).select("label", "fold"))
+    )
     assert sorted(sizes.values()) == [2, 2, 3, 6, 7, 7]

@@ -42,7 +42,11 @@ def test_rules_at_their_limits(spark, changes, expected):
 
 def test_a_missing_column_or_an_empty_table_is_a_failure_and_no_crash(spark):
     assert failed_rules(hundred_rows(spark).drop("ts")) == {("schema", "table"), ("nulls", "ts"), ("ts_range", "ts")}
-    assert failed_rules(table(spark, SCHEMA)) == {("row_count", "table"), ("ts_range", "ts"), *(("nulls", name) for name in SOUND)}
+    assert failed_rules(table(spark, SCHEMA)) == {
+        ("row_count", "table"),
+        ("ts_range", "ts"),
+        *(("nulls", name) for name in SOUND),
+    }
 
 
 def test_enforcing_names_every_failure(spark):

@@ -29,7 +29,9 @@ def results(request, spark):
     with ThreadPoolExecutor(max_workers=4) as pool:
         yield {
             (case["query"], case["inputs"]): pool.submit(
-                lambda query, folder: query(spark, folder).toArrow(), case["query"], request.getfixturevalue(case["inputs"])
+                lambda query, folder: query(spark, folder).toArrow(), case["query"], request.getfixturevalue(
+                    case["inputs"]
+                )
             )
             for case in cases
         }
@@ -43,5 +45,7 @@ def test_query_matches_its_sql(request, results, query, statement, inputs):
     actual = results.pop((query, inputs)).result()
 
     assert expected.num_rows > 0
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert list(zip(actual.schema.names, actual.schema.types)) == list(
+        zip(expected.schema.names, expected.schema.types)
+    )
     assert_same_rows(actual, expected, tolerance=1e-6 if query.__name__ in _FROM_PAGERANK else 1e-9)

@@ -82,7 +82,9 @@ def test_communities_are_settled_and_modular(sample_lake, sample_dir):
 def test_detection_evaluation(ask, sample_lake, sample_dir, attempts):
     graph, summary = keyed(sample_lake.read(tables.GRAPH_FEATURES)), ask(evaluation.detection_evaluation).first()
     named = set().union(*attempts.values())
-    in_cycles = set().union(*(accounts for (_, typology), accounts in attempts.items() if "CYCLE" in typology)) & set(graph)
+    in_cycles = set().union(
+        *(accounts for (_, typology), accounts in attempts.items() if "CYCLE" in typology)
+    ) & set(graph)
     spans = [len({graph[account].community_id for account in accounts & set(graph)}) for accounts in attempts.values()]
 
     assert summary.asDict() == pytest.approx(
@@ -132,13 +134,17 @@ def test_training_needs_both_classes(run):
 
 def test_the_run_record_and_the_gold_row_describe_the_held_out_accounts(ask, run, sample_lake):
     ranked = sorted(run.held_out.collect(), key=lambda row: (-row.risk_score, row.account_id))
-    labels, trained_on = [row.label for row in ranked], Counter(row.label for row in run.split.where("split = 'train'").collect())
+    labels, trained_on = [row.label for row in ranked], Counter(
+        row.label for row in run.split.where("split = 'train'").collect()
+    )
     headline = {
         "auprc": brute_force.average_precision((row.risk_score, row.label) for row in ranked),
         "auprc_baseline": statistics.mean(labels),
         **{f"precision_at_{k}": statistics.mean(labels[:k]) for k in (100, 500, 1000)},
     }
-    settings = dict(trees=upstream.QUICK_BOOSTING.trees, depth=6, learning_rate=0.1, row_sample=0.8, feature_sample=0.8, seed=42)
+    settings = dict(
+        trees=upstream.QUICK_BOOSTING.trees, depth=6, learning_rate=0.1, row_sample=0.8, feature_sample=0.8, seed=42
+    )
     expected = {
         "param": settings | {"positive_weight": trained_on[0] / trained_on[1], "train_rows": trained_on.total()},
         "metric": headline | {f"recall_at_{k}": sum(labels[:k]) / sum(labels) for k in (100, 500, 1000)},
@@ -146,7 +152,9 @@ def test_the_run_record_and_the_gold_row_describe_the_held_out_accounts(ask, run
     }
     training.log_run(sample_lake, "another", metric={"auprc": 0.1})
 
-    rows = [("risk_v1", kind, name, float(value)) for kind, values in expected.items() for name, value in values.items()]
+    rows = [
+        ("risk_v1", kind, name, float(value)) for kind, values in expected.items() for name, value in values.items()
+    ]
     assert_same_rows(ask(risk.training_run_log), rows)
     assert training.run_table(sample_lake).read().count() == 38
     assert_same_rows(ask(risk.model_performance), [(date(2022, 9, 15), "risk_v1", *headline.values(), 1000)])
@@ -164,7 +172,9 @@ def test_feature_importances_are_ranked_and_stored(ask, sample_lake):
 def test_the_queue_and_the_networks_agree(ask, sample_dir, scores, queue):
     alerts = sorted(ask(risk.sar_candidates).collect())
     networks = keyed(ask(risk.suspicious_networks), "first_account")
-    first_account = {account: first for account, first, *_ in tuples(run_sql(sample_dir, network_sql.STRONG_COMPONENTS))}
+    first_account = {
+        account: first for account, first, *_ in tuples(run_sql(sample_dir, network_sql.STRONG_COMPONENTS))
+    }
     reasons = {account: text for account, _, text in tuples(run_sql(sample_dir, rules_sql.ACCOUNT_EXPLANATIONS))}
     flows = run_sql(sample_dir, network_sql.NETWORK_FLOWS).to_pylist()
 
@@ -198,7 +208,9 @@ def test_alert_recall_by_typology(ask, attempts, scores, queue):
     places, expected = {account: place for place, account in enumerate(queue, 1)}, []
     for typology in {typology for _, typology in attempts}:
         own = [accounts for (_, name), accounts in attempts.items() if name == typology]
-        best = [min(places[account] for account in accounts & set(places)) for accounts in own if accounts & set(places)]
+        best = [
+            min(places[account] for account in accounts & set(places)) for accounts in own if accounts & set(places)
+        ]
         scorable = sum(bool(accounts & set(scores)) for accounts in own)
         expected.append((typology, len(own), scorable, len(best), len(best) / len(own), min(best, default=None)))
     assert_same_rows(ask(risk.typology_alert_recall), expected)
@@ -214,7 +226,9 @@ def test_attributions_add_up_to_each_alerts_score(ask, scores, queue):
         contributions = [row.contribution for row in rows]
         assert contributions == sorted(contributions, reverse=True)
         assert 1 / (1 + math.exp(-rows[0].base_log_odds - sum(contributions))) == pytest.approx(rows[0].risk_score)
-        assert {row.feature: row.feature_value for row in rows} == {name: scores[account][name] for name in MODEL_FEATURES}
+        assert {row.feature: row.feature_value for row in rows} == {
+            name: scores[account][name] for name in MODEL_FEATURES
+        }
 
 
 def test_streamed_scores_equal_the_batch_scores(ask, scores):
@@ -236,7 +250,9 @@ def test_tuning_saves_the_depth_with_the_better_folds(ask, sample_lake, run):
 
     assert (worse.is_best, worse.test_auprc, better.is_best) == (False, None, True)
     assert 0.15 < better.min_auprc <= better.mean_auprc <= better.max_auprc
-    assert better.test_auprc == pytest.approx(brute_force.average_precision(held_out.select("risk_score", "label").collect()))
+    assert better.test_auprc == pytest.approx(
+        brute_force.average_precision(held_out.select("risk_score", "label").collect())
+    )
 
 
 def test_a_model_of_earlier_days_finds_later_laundering(ask):

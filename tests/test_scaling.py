@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from muletrace.operators.joins import lookup, with_group_size
 from muletrace.operators.ordering import SLICE, first_per_group, sort_into_slices, with_row_number, with_running
 from muletrace.session import move_to, run_concurrently, side_session
-from muletrace.sources.scratch import materialize, scratch_root
+from muletrace.sources import files
+from muletrace.sources.scratch import materialize, scratch_root, temporary_scratch
 from tests.support import assert_same_rows, final_plan, table
 
 
@@ -34,7 +35,9 @@ def cramped(spark):
 @pytest.fixture
 def skewed(cramped):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return cramped.range(0, 60_000, numPartitions=8).select("id", key.alias("key"), F.md5(F.col("id").cast("string")).alias("text"))
+    return cramped.range(0, 60_000, numPartitions=8).select(
+        "id", key.alias("key"), F.md5(F.col("id").cast("string")).alias("text")
+    )
 
 
 def test_a_hot_key_is_split_between_two_groupings_by_it(skewed):
@@ -65,7 +68,10 @@ def test_a_hot_group_is_cut_before_the_shuffle(skewed):
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
-@given(values=st.lists(st.tuples(st.sampled_from("ab"), st.none() | st.integers(-9, 9)), min_size=12), width=st.integers(1, 7))
+@given(
+    values=st.lists(st.tuples(st.sampled_from("ab"), st.none() | st.integers(-9, 9)), min_size=12),
+    width=st.integers(1, 7),
+)
 def test_running_aggregates_do_not_depend_on_the_segments(spark, values, width):
     rows = table(spark, "place int, key string, value bigint", *((place, *row) for place, row in enumerate(values)))
     value = F.col("value")
@@ -75,7 +81,9 @@ def test_running_aggregates_do_not_depend_on_the_segments(spark, values, width):
     for key in "ab":
         own = [(place, value) for place, (owner, value) in enumerate(values) if owner == key]
         seen = accumulate([] if value is None else [value] for _, value in own)
-        expected += [(place, key, value, sum(so_far), max(so_far, default=None)) for (place, value), so_far in zip(own, seen)]
+        expected += [
+            (place, key, value, sum(so_far), max(so_far, default=None)) for (place, value), so_far in zip(own, seen)
+        ]
     assert_same_rows(actual, expected)
 
 
@@ -91,7 +99,17 @@ def test_a_concurrent_job_passes_its_error_on(spark):
 
 
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
-    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3), "numbers").inputFiles())
+    assert all(
+        spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3), "numbers").inputFiles()
+    )
+
+
+def test_temporary_scratch_removes_its_own_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3), "numbers")
+    with temporary_scratch(spark):
+        [own_file] = materialize(spark.range(3).coalesce(1), "numbers").inputFiles()
+    assert not files.exists(spark, own_file)
+    assert earlier.count() == 3
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

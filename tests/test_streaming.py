@@ -49,6 +49,19 @@ def test_the_oldest_timely_row_survives_the_newest_and_a_false_time(lake, fx_rat
     assert tuples(job.set_aside()) == tuples([false_time, too_late])
 
 
+def test_copies_share_one_state_entry_and_old_entries_are_evicted(lake, fx_rates, inbox):
+    job, operators = HourlyFlags(lake, fx_rates), []
+    for day in (0, 5, 6):
+        queries = job.start(inbox(*[pay("A", "B", ts=NOON + day * DAY)] * 50))
+        for query in queries:
+            query.awaitTermination()
+        operators.append(queries[0].lastProgress["stateOperators"])
+
+    assert [operator["numRowsUpdated"] for operator in operators[0]] == [1, 1]
+    assert [operator["numRowsRemoved"] for operator in operators[2]] == [1, 1]
+    assert tuples(job.result().select("n_tx")) == [(1,)] * 3
+
+
 def test_a_return_may_arrive_before_the_transfer_it_answers(lake, fx_rates, inbox):
     job = RoundTrips(lake, fx_rates)
     job.run(inbox(pay("B", "A", ts=NOON + DAY)))
@@ -69,7 +82,9 @@ def test_a_batch_that_stops_between_two_writes_counts_once(lake, fx_rates, inbox
 
 
 def test_rows_without_a_rate_are_set_aside(lake, fx_rates, inbox):
-    job, unpriced = SilverTransactions(lake, fx_rates), [pay("A", "B", payment_currency=name) for name in ("Doubloon", None)]
+    job, unpriced = SilverTransactions(lake, fx_rates), [
+        pay("A", "B", payment_currency=name) for name in ("Doubloon", None)
+    ]
     job.run(inbox(pay("A", "B"), *unpriced))
     assert (job.result().count(), tuples(job.set_aside())) == (1, tuples(unpriced))
 

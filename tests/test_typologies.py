@@ -29,7 +29,9 @@ def test_each_planted_shape_is_found_and_named(spark, fx_rates):
     odd = [pay("o", "o", 9000.0), pay("o", None, 9000.0), pay("o", "o9", None), pay("o", "o8", 9000.0, None)]
     transfers = feed(spark, *everyday, *small, *odd, *(transfer for shape in planted.values() for transfer in shape))
     confirmed = (4, "FAN-OUT", "1_o", "1_o1", NOON)
-    truth = table(spark, "attempt_id bigint, typology string, src string, dst string, ts timestamp_ntz", confirmed, confirmed)
+    truth = table(
+        spark, "attempt_id bigint, typology string, src string, dst string, ts timestamp_ntz", confirmed, confirmed
+    )
 
     schemes = describe_schemes(find_schemes(clean_and_number(transfers, fx_rates)), truth)
 
