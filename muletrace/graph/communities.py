@@ -51,7 +51,7 @@ def communities(graph: Graph, max_sweeps: float = 2_500) -> DataFrame:
         "id", F.col("id").alias("community_id"), F.lit(True).alias("moved"), F.lit(0).alias("turn")
     )
 
-    with Relay(graph, carry=["tx_count"], both_ways=True) as relay:
+    with Relay.two_way(graph) as relay:
 
         def step(state: DataFrame) -> DataFrame:
             messages = relay.send(state)

@@ -68,7 +68,7 @@ def _spread_smallest(graph: Graph, state: DataFrame, routes: Mapping[str, Column
     state, sweeps_left = state.withColumn("changed", F.lit(True)), max_sweeps
     while True:
         sweeps = min(sweeps_left, _SWEEPS_BEFORE_SHORTCUTS)
-        with Relay(graph, both_ways=True) as relay:
+        with Relay.two_way(graph) as relay:
             state, settled = relay.advance(state, repeated(step, _STEPS_PER_SWEEP), F.col("changed"), sweeps)
         if settled:
             return state.drop("changed")

@@ -16,7 +16,7 @@ from muletrace.sources.scratch import materialize, materialize_measured
 ID_BITS = 56
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Graph:
     """Stored ``edges`` (``src_id``, ``dst_id``, ...) and ``vertices`` (``id``, ``in_degree``, ``out_degree``, ...)."""
 

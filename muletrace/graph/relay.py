@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 import math
+import threading
 from collections.abc import Callable, Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -42,6 +44,8 @@ _LOOP_SETTINGS = {
 Step = Callable[[DataFrame], DataFrame]
 
 _log = logging.getLogger("muletrace")
+_sharing_lock = threading.Lock()
+_two_way_relays: WeakKeyDictionary[Graph, Relay] = WeakKeyDictionary()
 
 
 def is_own() -> Column:
@@ -59,7 +63,7 @@ class Relay:
     A hub is a vertex with more arcs than a task's fair share. Its arcs are split into shards of that size, and its
     state is copied to each shard, which costs a second shuffle of the state. There are fewer hubs than tasks.
 
-    Use a relay as a context manager, so that its cache is released.
+    Use a relay as a context manager, so that its cache is released when its last user has finished.
     """
 
     def __init__(self, graph: Graph, carry: Sequence[str] = (), both_ways: bool = False):
@@ -84,13 +88,29 @@ class Relay:
             arcs = self._sharded(arcs, lambda shards: F.pmod(F.hash("to", *carry), shards))
             self._key.append("shard")
         self._arcs = arcs.repartition(*self._key).sortWithinPartitions(*self._key)
+        self._users = 0
+
+    @classmethod
+    def two_way(cls, graph: Graph) -> Relay:
+        """The graph's one relay in both directions, with any ``tx_count``. Algorithms that run together share it."""
+        with _sharing_lock:
+            if graph not in _two_way_relays:
+                weights = [column for column in graph.edges.columns if column == "tx_count"]
+                _two_way_relays[graph] = cls(graph, weights, both_ways=True)
+            return _two_way_relays[graph]
 
     def __enter__(self) -> Relay:
-        self._arcs.persist()
+        with _sharing_lock:
+            self._users += 1
+            if self._users == 1:
+                self._arcs.persist()
         return self
 
     def __exit__(self, *error) -> None:
-        self._arcs.unpersist()
+        with _sharing_lock:
+            self._users -= 1
+            if self._users == 0:
+                self._arcs.unpersist()
 
     @property
     def has_hubs(self) -> bool:

@@ -86,7 +86,10 @@ class RiskModel:
             seed=boosting.seed,
         )
         enable_checkpoints(accounts.sparkSession)
-        return cls(learner.fit(examples), tuple(features))
+        try:
+            return cls(learner.fit(examples.persist()), tuple(features))
+        finally:
+            examples.unpersist()
 
     def score(self, accounts: DataFrame, name: str = "risk_score") -> DataFrame:
         """Add the probability of label 1. With weighted classes it ranks accounts, but is not calibrated."""

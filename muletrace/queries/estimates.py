@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from muletrace.operators import sketches
-from muletrace.operators.cleaning import enrich
 from muletrace.queries import upstream
 from muletrace.sources.inputs import Inputs
 from muletrace.sources.lake import Lake
@@ -20,8 +19,7 @@ def approx_feed_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_account_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """A screening of all accounts for fan-in and fan-out, by estimated counterparties."""
-    inputs = Inputs(spark, data_dir)
-    return sketches.estimated_degrees(enrich(inputs.transfers, inputs.fx_rates))
+    return sketches.estimated_degrees(upstream.transfers_with_repeats(spark, data_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +34,5 @@ def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_bank_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank's estimated active accounts per day and trailing week, from stored daily sketches."""
-    inputs = Inputs(spark, data_dir)
-    daily = sketches.daily_bank_sketches(enrich(inputs.transfers, inputs.fx_rates))
+    daily = sketches.daily_bank_sketches(upstream.transfers_with_repeats(spark, data_dir))
     return sketches.active_accounts(Lake.scratch(spark).write(BANK_SKETCHES, daily))

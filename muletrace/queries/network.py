@@ -34,13 +34,13 @@ def account_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weak_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of accounts that any chain of transfers links, each named by its smallest account."""
-    graph = upstream.graph(spark, data_dir)
+    graph = upstream.unweighted_graph(spark, data_dir)
     return components.describe_groups(graph.named(components.weak_components(graph)), "wcc_id", "wcc_size")
 
 
 def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups in which money can flow from each account to every other, each named by its smallest account."""
-    graph = upstream.graph(spark, data_dir)
+    graph = upstream.unweighted_graph(spark, data_dir)
     groups = components.describe_groups(graph.named(components.strong_components(graph)), "scc_id", "scc_size")
     return groups.select("*", features.in_cycle_component())
 
@@ -82,7 +82,7 @@ def top_central_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def laundering_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many payments downstream of a known laundering account each account lies, and of which."""
-    return tracing.laundering_distance(upstream.graph(spark, data_dir))
+    return tracing.laundering_distance(upstream.unweighted_graph(spark, data_dir))
 
 
 def laundering_exposure_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def laundering_exposure_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funds_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where laundered money can have gone by transfers that follow each other in time, and how soon."""
-    return tracing.trace_funds(upstream.clean_transfers(spark, data_dir))
+    return tracing.trace_funds(upstream.transfers_with_repeats(spark, data_dir))
 
 
 def network_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from muletrace.graph.edges import account_edges
 from muletrace.graph.layout import Graph, account_graph
 from muletrace.model.risk_model import Boosting
-from muletrace.operators.cleaning import clean, clean_and_number
+from muletrace.operators.cleaning import clean, clean_and_number, enrich
 from muletrace.operators.truth import assign_blocks, attempt_accounts, truth_transfers
 from muletrace.plans.features import build_graph_features, build_model_features, derive_features
 from muletrace.plans.gold import publish_risk_features
@@ -46,6 +46,17 @@ def graph(spark: SparkSession, data_dir: str) -> Graph:
     return account_graph(account_edges(clean_transfers(spark, data_dir)))
 
 
+def transfers_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean transfers without the shuffle that removes repeats, for results that repeats cannot change."""
+    inputs = Inputs(spark, data_dir)
+    return enrich(inputs.transfers, inputs.fx_rates)
+
+
+def unweighted_graph(spark: SparkSession, data_dir: str) -> Graph:
+    """The account graph for questions about who pays whom. Its counts and amounts include repeats."""
+    return account_graph(account_edges(transfers_with_repeats(spark, data_dir)))
+
+
 def truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfers of the pattern file."""
     return truth_transfers(assign_blocks(Inputs(spark, data_dir).pattern_lines))

@@ -119,5 +119,5 @@ class VersionedTable:
     def _newest(self, rows: DataFrame) -> DataFrame:
         if not self.key:
             return rows
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_written_in")))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        is_newest = F.col("_written_in") == F.max("_written_in").over(Window.partitionBy(*self.key))
+        return rows.withColumn("_is_newest", is_newest).where("_is_newest").drop("_is_newest")
