@@ -17,6 +17,7 @@ from muletrace.operators.alerts import QUEUE_SIZE
 from muletrace.operators.quality import BronzeLimits, SilverLimits, enforce_bronze_gate, enforce_silver_gate
 from muletrace.plans import detection, end_to_end, features, gold, ingest, profile, silver, training
 from muletrace.session import build_session
+from muletrace.sources.bronze import Bronze
 from muletrace.sources.inputs import default_fx_rates
 from muletrace.sources.lake import SILVER_GATE, Lake
 from muletrace.sources.scratch import temporary_scratch
@@ -75,6 +76,10 @@ def _transfers(lake: Lake, options: Options) -> DataFrame:
     return ingest.read_transfers(lake, scan_lines(lake.spark, options.feed))
 
 
+def _new_deliveries(lake: Lake, options: Options) -> tuple[DataFrame, DataFrame]:
+    return read_drop_folder(lake.spark, options.feed, Bronze(lake).receipts())
+
+
 def _silver_limits(options: Options) -> SilverLimits:
     return SilverLimits(min_rows=options.min_rows, earliest=options.earliest, latest=options.latest)
 
@@ -87,7 +92,7 @@ def _profile(lake: Lake, options: Options) -> DataFrame:
 
 def _ingest(lake: Lake, options: Options) -> DataFrame:
     """Land new files in Bronze, and record whether each passes the gate."""
-    return ingest.ingest(lake, *read_drop_folder(lake.spark, options.feed), BronzeLimits(options.min_bytes))
+    return ingest.ingest(lake, *_new_deliveries(lake, options), BronzeLimits(options.min_bytes))
 
 
 def _check_bronze(lake: Lake, options: Options) -> DataFrame:
@@ -147,8 +152,7 @@ def _run(lake: Lake, options: Options) -> DataFrame:
         run_date=options.run_date or date.today(),
         queue_size=options.queue_size,
     )
-    deliveries, lines = read_drop_folder(lake.spark, options.feed)
-    totals = end_to_end.run_to_gold(lake, deliveries, lines, _fx_rates(lake, options), settings)
+    totals = end_to_end.run_to_gold(lake, *_new_deliveries(lake, options), _fx_rates(lake, options), settings)
     enforce_silver_gate(lake.read(SILVER_GATE))
     return totals
 

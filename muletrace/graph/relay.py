@@ -31,6 +31,8 @@ _LOOP_SETTINGS = {
     # Fixed partitions keep the state aligned with the cached arcs, and a chain of steps runs as a single job.
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # A sweep ends in a checkpoint, so its shuffle files can go at once and not at the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # These find nothing in a loop, and would take longer to plan than a late step takes to run.
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
     "spark.sql.constraintPropagation.enabled": "false",

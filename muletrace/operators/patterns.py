@@ -93,10 +93,10 @@ def with_latest_receipt(payments: DataFrame, receipts: DataFrame, keys: Sequence
     moments = (
         available.unionByName(payments.select(cell), allowMissingColumns=True)
         .groupBy(cell)
-        .agg(F.max("arrived").alias("arrived"), F.bool_or(F.isnull("arrived")).alias("pays"))
+        .agg(F.max("arrived").alias("arrived"))
     )
     latest = with_running(moments, keys, _minute_of("at"), [at], maxima={"receipt": F.col("arrived")})
-    funded = latest.where(F.col("pays") & (at - F.col("receipt.at") <= max_hold))
+    funded = latest.where(at - F.col("receipt.at") <= max_hold)
     return lookup(payments, funded.select(*cell, "receipt"), cell)
 
 

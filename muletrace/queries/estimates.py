@@ -23,7 +23,7 @@ def approx_account_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of the dollar amounts per currency, to judge the amount limits against real traffic."""
+    """Estimated quantiles of the dollar amounts per currency, to check the amount limits against real traffic."""
     return sketches.amount_quantiles(upstream.clean_transfers(spark, data_dir))
 
 

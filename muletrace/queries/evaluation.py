@@ -40,7 +40,8 @@ def pattern_block_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def truth_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the accounts named in the pattern file and those labelled in the feed agree, and where not."""
-    activity = account_totals(upstream.clean_transfers(spark, data_dir), in_graph=F.bool_or(between_two_accounts()))
+    transfers = upstream.transfers_with_repeats(spark, data_dir)
+    activity = account_totals(transfers, in_graph=F.bool_or(between_two_accounts()))
     return evaluation.label_agreement(upstream.attempt_members(spark, data_dir), activity)
 
 

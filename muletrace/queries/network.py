@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muletrace.graph import components, edges, features, layout, motifs, pagerank, tracing
+from muletrace.graph import communities, components, edges, features, groups, layout, motifs, pagerank, tracing
 from muletrace.operators import alerts
 from muletrace.operators.behaviour import behaviour_features
 from muletrace.plans.features import build_graph_features
@@ -41,8 +41,8 @@ def weak_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups in which money can flow from each account to every other, each named by its smallest account."""
     graph = upstream.unweighted_graph(spark, data_dir)
-    groups = components.describe_groups(graph.named(components.strong_components(graph)), "scc_id", "scc_size")
-    return groups.select("*", features.in_cycle_component())
+    members = components.describe_groups(graph.named(components.strong_components(graph)), "scc_id", "scc_size")
+    return members.select("*", features.in_cycle_component())
 
 
 def weak_components_merge(spark: SparkSession, data_dir: str, last_old_load: date = date(2022, 9, 7)) -> DataFrame:
@@ -65,6 +65,12 @@ def account_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("account_id", "community_id", "community_size")
 
 
+def community_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each community's size, inner traffic, cohesion and labelled accounts, to find close groups inside the core."""
+    graph = upstream.graph(spark, data_dir)
+    return groups.community_profiles(graph, communities.communities(graph))
+
+
 def graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published graph features: degrees, flows, PageRank, components, cycle membership and communities."""
     return build_graph_features(upstream.lake_with_silver(spark, data_dir))

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muletrace.graph import groups
 from muletrace.model import experiments, metrics, split
 from muletrace.operators.alerts import riskiest
 from muletrace.operators.behaviour import behaviour_features
@@ -15,7 +16,7 @@ from muletrace.plans import gold, training
 from muletrace.plans.features import build_model_features
 from muletrace.queries import upstream
 from muletrace.queries.upstream import QUICK_BOOSTING
-from muletrace.sources.lake import MODEL_FEATURES, Lake
+from muletrace.sources.lake import MODEL_FEATURES, TRANSACTIONS, Lake
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +109,9 @@ def alert_score_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = upstream.lake_with_scores(spark, data_dir)
     gold.publish_sar_candidates(lake)
     return gold.explain_alert_scores(lake)
+
+
+def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert queue bundled into cases of accounts that pay each other, so that a scheme is investigated once."""
+    lake = upstream.lake_with_scores(spark, data_dir)
+    return groups.alert_cases(gold.publish_sar_candidates(lake), lake.read(TRANSACTIONS))

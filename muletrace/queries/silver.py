@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muletrace.functions.clock import wall_time
+from muletrace.model.drift import feature_drift
 from muletrace.operators import accounts, behaviour, cleaning
 from muletrace.plans import incremental, silver
 from muletrace.queries import upstream
+from muletrace.schemas import BEHAVIOUR_FEATURES
 from muletrace.sources.inputs import Inputs
 from muletrace.sources.lake import Lake
 from muletrace.streaming.replay import in_instalments
@@ -56,7 +60,7 @@ def silver_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many accounts there are and how many are labelled, in Silver and in the model's population."""
-    transfers = upstream.clean_transfers(spark, data_dir)
+    transfers = upstream.transfers_with_repeats(spark, data_dir)
     in_silver = accounts.prevalence(accounts.account_totals(transfers), "is_laundering_account")
     in_model = behaviour.population_summary(behaviour.behaviour_features(transfers))
     return in_silver.select(F.lit("silver").alias("population"), "*").unionByName(
@@ -77,3 +81,10 @@ def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def behaviour_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The behaviour features as they result from applying the daily loads in turn, with each account's load history."""
     return _catch_up(incremental.upsert_behaviour, Inputs(spark, data_dir))
+
+
+def behaviour_drift(spark: SparkSession, data_dir: str, cut: datetime = datetime(2022, 9, 6)) -> DataFrame:
+    """How far each behaviour feature has shifted since ``cut``, which warns of a stale model before labels can."""
+    transfers, before = upstream.clean_transfers(spark, data_dir), F.col("ts") < wall_time(cut)
+    earlier, later = (behaviour.behaviour_features(transfers.where(period)) for period in (before, ~before))
+    return feature_drift(earlier, later, BEHAVIOUR_FEATURES)

@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 class Entry(NamedTuple):
     """A file in a listing. ``modified`` is in UTC."""
 
+    path: str
     name: str
     size_bytes: int
     modified: datetime
@@ -26,6 +27,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def escape_glob(path: str) -> str:
+    """``path`` as a pattern that matches only itself. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -56,12 +62,12 @@ def list_files(spark: SparkSession, path: str) -> Iterator[Entry]:
     for status in file_system.listStatus(location):
         if status.isFile():
             modified = datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
-            yield Entry(status.getPath().getName(), status.getLen(), modified)
+            yield Entry(status.getPath().toString(), status.getPath().getName(), status.getLen(), modified)
 
 
 def names_last_first(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in a folder in descending order; none if it does not exist."""
-    file_system, pattern = _locate(spark, re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", folder) + "/*")
+    file_system, pattern = _locate(spark, f"{escape_glob(folder)}/*")
     return (status.getPath().getName() for status in reversed(file_system.globStatus(pattern)))
 
 

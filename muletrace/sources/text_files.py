@@ -11,7 +11,7 @@ from muletrace.sources.literal import literal_table
 from muletrace.sources.scratch import materialize
 
 
-def read_lines(spark: SparkSession, path: str, per_file: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str], per_file: bool = False) -> DataFrame:
     """``file_path``, ``line_no`` (from 1) and ``line`` of a text file, such as the pattern file.
 
     The files of a folder are numbered through in the order of their names, or else ``per_file``. A large file is read
@@ -43,19 +43,20 @@ def _file_name(uri: Column) -> Column:
     return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
-def read_drop_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def read_drop_folder(spark: SparkSession, path: str, landed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The deliveries and their lines, for one CSV file or a folder into which such files are dropped.
 
-    A file is delivered when it was last modified. Its id follows from its name, time and size, so a file that is
-    still there on the next run is recognised, and one that was replaced is a new delivery.
+    A file is delivered when it was last modified. Its id follows from its name, time and size, so a file that was
+    replaced is a new delivery. Files whose ``delivery_id`` is in ``landed`` are not read again.
     """
     listing = [entry for entry in files.list_files(spark, path) if not entry.name.startswith(("_", "."))]
-    deliveries = literal_table(spark, listing, "file_name string, size bigint, delivered_at timestamp_ntz").select(
-        F.shiftrightunsigned(F.xxhash64("file_name", "delivered_at", "size"), 1).alias("delivery_id"),
-        "file_name",
-        "delivered_at",
-    )
-    lines = read_lines(spark, path, per_file=True).withColumn("file_name", _file_name(F.col("file_path")))
+    found = literal_table(spark, listing, "path string, file_name string, size bigint, delivered_at timestamp_ntz")
+    found = found.withColumn("delivery_id", F.shiftrightunsigned(F.xxhash64("file_name", "delivered_at", "size"), 1))
+    if landed is not None:
+        found = found.join(landed, "delivery_id", "left_anti")
+    deliveries = found.select("delivery_id", "file_name", "delivered_at")
+    lines = read_lines(spark, [files.escape_glob(row.path) for row in found.collect()], per_file=True)
+    lines = lines.withColumn("file_name", _file_name(F.col("file_path")))
     return deliveries, lines.join(deliveries, "file_name").select("delivery_id", "line_no", "line")
 
 

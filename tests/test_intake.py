@@ -62,7 +62,7 @@ def test_a_file_survives_bronze_byte_for_byte(fragmented, lake, tmp_path):
     content = "".join(f' "{number}", é\t,\n\n' for number in range(150)).encode()
     drop = tmp_path / "drop"
     drop.mkdir()
-    (drop / "a b+c%20.csv").write_bytes(content)
+    (drop / "a [b]+c%20.csv").write_bytes(content)
     (drop / "empty.csv").touch()
     bronze = Bronze(lake)
 
@@ -72,12 +72,24 @@ def test_a_file_survives_bronze_byte_for_byte(fragmented, lake, tmp_path):
     )
 
     sizes = {key.rpartition("/")[2]: row.size_bytes for key, row in keyed(bronze.manifest(), "bronze_key").items()}
-    assert sizes == {"a b+c%20.csv": len(content), "empty.csv": 0}
+    assert sizes == {"a [b]+c%20.csv": len(content), "empty.csv": 0}
     parts = sorted((tmp_path / "out").glob("delivery_id=*/part-*"))
     assert len(parts) > 1
     assert b"".join(part.read_bytes() for part in parts) == content
 
 
+def test_a_file_that_has_landed_is_not_read_again(spark, lake, tmp_path):
+    drop, bronze = tmp_path / "drop", Bronze(lake)
+    drop.mkdir()
+    (drop / "first.csv").write_text("old")
+    bronze.land(*read_drop_folder(spark, str(drop)))
+    assert [tuples(rows) for rows in read_drop_folder(spark, str(drop), bronze.receipts())] == [[], []]
+
+    (drop / "second.csv").write_text("new")
+    deliveries, lines = read_drop_folder(spark, str(drop), bronze.receipts())
+    assert tuples(lines.join(deliveries, "delivery_id", "full").select("file_name", "line")) == [("second.csv", "new")]
+
+
 def test_a_redelivery_replaces_only_its_own_key(spark, lake):
     bronze = Bronze(lake)
     bronze.land(*deliver(spark, (1, "a", NOON, ["old", "older"]), (2, "b", NOON, ["kept"]), (3, "c", NOON, ["gone"])))

@@ -1,8 +1,10 @@
+import math
 from collections import Counter
 
 import pytest
 
 from muletrace.model import metrics
+from muletrace.model.drift import feature_drift
 from muletrace.model.split import stratified_folds, stratified_split
 from tests.support import assert_same_rows, table, tuples
 
@@ -57,3 +59,11 @@ def test_folds_are_even_within_each_class(spark):
         tuples(stratified_folds(scored(spark, *[(0.0, 0)] * 20, *[(0.0, 1)] * 7), 3).select("label", "fold"))
     )
     assert sorted(sizes.values()) == [2, 2, 3, 6, 7, 7]
+
+
+def test_drift_is_zero_within_a_bin_and_finite_for_an_emptied_one(spark):
+    schema = "steady double, moved bigint"
+    earlier = table(spark, schema, (0.0, 1), (-4.0, 1), (4.0, 1))
+    later = table(spark, schema, (-0.0, 8), (-4.5, 8), (4.5, 8))
+    expected = [("steady", 0.0, 0.0, 0.0), ("moved", 1.0, 8.0, 2 * (3.5 - 0.5) / 4 * math.log(3.5 / 0.5))]
+    assert_same_rows(feature_drift(earlier, later, ["steady", "moved"]), expected)
