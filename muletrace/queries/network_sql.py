@@ -2,20 +2,22 @@
 
 from muletrace.queries.upstream_sql import BEHAVIOUR, CLEAN, EDGES, STRONG
 
-# The weak components NAME of the payments that meet a condition, found from every locally smallest account.
+# The weak components NAME of the payments that meet a condition, by passing on the smallest account known.
 _WEAK = """
 {name}_links AS (
     SELECT DISTINCT unnest([from_account, to_account]) AS a, unnest([to_account, from_account]) AS b
     FROM payments WHERE {condition}
 ),
-{name}_reach(root, account_id) AS (
-    SELECT a, a FROM {name}_links GROUP BY a HAVING a < min(b)
-    UNION SELECT root, b FROM {name}_reach JOIN {name}_links ON a = account_id AND b > root
+{name}_smallest(account_id, first_account) USING KEY (account_id) AS (
+    SELECT DISTINCT a, a FROM {name}_links
+    UNION ALL
+    SELECT b, min(offered.first_account)
+    FROM {name}_smallest offered
+    JOIN {name}_links ON a = offered.account_id
+    JOIN recurring.{name}_smallest known ON known.account_id = b AND offered.first_account < known.first_account
+    GROUP BY b
 ),
-{name} AS (
-    SELECT *, count(*) OVER (PARTITION BY first_account) AS wcc_size
-    FROM (SELECT account_id, min(root) AS first_account FROM {name}_reach GROUP BY account_id)
-)"""
+{name} AS (SELECT *, count(*) OVER (PARTITION BY first_account) AS wcc_size FROM {name}_smallest)"""
 
 # Follows an expression "restarts". After 250 hops, less than 1e-17 of the walkers are left.
 WALK = """
