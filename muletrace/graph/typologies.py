@@ -2,8 +2,8 @@
 
 1. A payment is *relayed* if it forwards a recent receipt less a small fee, and so is that receipt. Cycles, stacks,
    walks and the scatter and gather shapes consist of relayed transfers; fans and bipartite layers of the others.
-2. An account's transfers of one kind on consecutive days are an *episode*. A long episode is everyday business, and
-   does not tie its counterparties together.
+2. Time is cut into slots, and an account's transfers of one kind in consecutive slots are an *episode*. A long
+   episode is everyday business, and does not tie its counterparties together.
 3. Episodes that transfers connect are a *scheme*, which is named after the degrees of its accounts.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from muletrace.functions.arithmetic import or_zero
-from muletrace.functions.clock import DAY
+from muletrace.functions.clock import DAY, HOUR
 from muletrace.graph.components import weak_components
 from muletrace.graph.layout import account_graph
 from muletrace.operators.joins import lookup
@@ -30,12 +30,13 @@ _BANDS = 4
 
 @dataclass(frozen=True)
 class SchemeRules:
-    """What counts as a scheme. ``max_hold`` is in microseconds."""
+    """What counts as a scheme. A slot lasts ``max_hold`` microseconds for relayed transfers, else ``burst_slot``."""
 
     min_usd: float = 1_000
     max_fee: float = 0.05
     max_hold: int = DAY
-    max_episode_days: int = 4
+    burst_slot: int = 8 * HOUR
+    max_episode_slots: int = 5
     min_counterparties: int = 3
     # Fans, layers and single relays abound in honest traffic, and only stand out by the size of their payments.
     notable_usd: float = 5_000
@@ -66,24 +67,26 @@ def _between_episodes(transfers: DataFrame, rules: SchemeRules) -> DataFrame:
     def role(account: str, otherwise: str) -> Column:
         return F.concat(F.when(F.col("relayed"), "relays ").otherwise(otherwise), account)
 
-    day, roles = F.col("day"), {"src": role("from_account", "sends "), "dst": role("to_account", "gets ")}
-    transfers = materialize(transfers.withColumns({**roles, "day": F.unix_date(F.col("ts").cast("date"))}), "transfers")
-    # These windows hold one row per calendar day at most.
+    roles = {"src": role("from_account", "sends "), "dst": role("to_account", "gets ")}
+    slot_length = F.when(F.col("relayed"), rules.max_hold).otherwise(rules.burst_slot)
+    transfers = materialize(transfers.withColumns({**roles, "slot": F.floor(F.col("at") / slot_length)}), "transfers")
+    # These windows hold a few rows per calendar day at most.
     episodes = (
-        transfers.select(F.explode(F.array(*roles)).alias("role"), day)
+        transfers.select(F.explode(F.array(*roles)).alias("role"), "slot")
         .distinct()
-        .withColumn("episode", day - F.row_number().over(Window.partitionBy("role").orderBy(day)))
-        .withColumn("is_long", F.count("*").over(Window.partitionBy("role", "episode")) > rules.max_episode_days)
+        .withColumn("episode", F.col("slot") - F.row_number().over(Window.partitionBy("role").orderBy("slot")))
+        .withColumn("is_long", F.count("*").over(Window.partitionBy("role", "episode")) > rules.max_episode_slots)
     )
-    for end, counterparty in (("src", "to_account"), ("dst", "from_account")):
-        parts = F.array(end, F.col("episode").cast("string"), F.when(F.col("is_long"), F.col(counterparty)))
-        transfers = lookup(transfers, episodes.withColumnRenamed("role", end), [end, "day"])
+    for end in roles:
+        # In a long episode, every transfer has an end to itself.
+        parts = F.array(end, F.col("episode").cast("string"), F.when(F.col("is_long"), F.col("tx_id").cast("string")))
+        transfers = lookup(transfers, episodes.withColumnRenamed("role", end), [end, "slot"])
         transfers = transfers.withColumn(end, F.to_json(parts)).drop("episode", "is_long")
     return transfers
 
 
 def _typology(rules: SchemeRules) -> Column:
-    """Aggregate over the episodes of a scheme: its typology, or null if it has none's shape."""
+    """Aggregate over the accounts of a scheme: its typology, or null if it has none's shape."""
     pays, is_paid = F.col("out_degree") > 0, F.col("in_degree") > 0
     sources, sinks, middles = F.count_if(~is_paid), F.count_if(~pays), F.count_if(pays & is_paid)
     widest_out, widest_in, wide = F.max("out_degree"), F.max("in_degree"), rules.min_counterparties
@@ -121,10 +124,10 @@ def find_schemes(silver: DataFrame, rules: SchemeRules = SchemeRules()) -> DataF
 
     outgoing = F.col("end") == 0
     shapes = (
-        grouped.groupBy("group", "relayed", "src_id", "dst_id")
+        grouped.groupBy("group", "relayed", "from_account", "to_account")
         .agg(F.min("tx_id").alias("first_tx"), (F.max("amount_usd") >= rules.notable_usd).alias("notable"))
-        .select("*", F.posexplode(F.array("src_id", "dst_id")).alias("end", "id"))
-        .groupBy("group", "relayed", "id")
+        .select("*", F.posexplode(F.array("from_account", "to_account")).alias("end", "account_id"))
+        .groupBy("group", "relayed", "account_id")
         .agg(
             F.min("first_tx").alias("first_tx"),
             F.count_if(outgoing).alias("out_degree"),

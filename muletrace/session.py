@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,9 +42,12 @@ def side_session(spark: SparkSession, settings: Mapping[str, str | int]) -> Spar
     """A copy of ``spark`` with other SQL settings, so that a job never changes its caller's."""
     side = spark.newSession()
     initial = side.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
-        if initial.get(name) != value:
+    for name, value in spark.conf.getAll.items() - initial.items():
+        # Settings of the whole application cannot be set on a session, and hold for it anyway.
+        with suppress(AnalysisException):
             side.conf.set(name, value)
+    for name, value in settings.items():
+        side.conf.set(name, value)
     return side
 
 

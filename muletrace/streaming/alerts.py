@@ -115,7 +115,7 @@ class FanAlerts(TransferStreamJob):
     def _count_pairs(self, batch: int, new_pairs: DataFrame) -> None:
         key = list(self._KEY)
         ends = F.stack(F.lit(2), "from_account", F.lit("fan_out"), "to_account", F.lit("fan_in"))
-        gains = self._gains.commit(batch, new_pairs.select(ends.alias(*key), "load").groupBy(*key, "load").count())
+        gains = self._gains.replace(new_pairs.select(ends.alias(*key), "load").groupBy(*key, "load").count())
         by_end_of_load = or_zero("counterparties") + F.sum("count").over(Window.partitionBy(key).orderBy("load"))
         reached_on = F.min(F.when(F.col("counterparties") >= FAN_COUNTERPARTIES, F.col("load")))
         changed = (

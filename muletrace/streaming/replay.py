@@ -37,11 +37,11 @@ def in_instalments(archive: DataFrame, column: str, count: int = INSTALMENTS) ->
 
 def replay_loads(job: StreamJob, transfers: DataFrame, instalments: int = INSTALMENTS) -> DataFrame:
     """Feed the loads of ``transfers`` to a new ``job`` in the order of their dates, and return its result."""
-    spark = transfers.sparkSession
-    partitions = task_count(spark, transfers.count(), _LEAST_ROWS_PER_STATE_STORE, _MOST_ROWS_PER_STATE_STORE)
+    spark, rows = transfers.sparkSession, transfers.count()
+    partitions = task_count(spark, rows, _LEAST_ROWS_PER_STATE_STORE, _MOST_ROWS_PER_STATE_STORE)
     session, inbox = stream_session(spark, partitions), scratch_path(spark, "inbox")
     for loads in in_instalments(transfers, "ingest_date", instalments):
-        loads.write.parquet(inbox, mode="append")
+        loads.write.option("maxRecordsPerFile", rows // (partitions * instalments)).parquet(inbox, mode="append")
         job.run(watch_transfers(session, inbox))
     return job.result()
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from muletrace.operators.joins import lookup, with_group_size
 from muletrace.operators.ordering import SLICE, first_per_group, sort_into_slices, with_row_number, with_running
-from muletrace.session import move_to, run_concurrently, side_session
+from muletrace.session import build_session, move_to, run_concurrently, side_session
 from muletrace.sources import files
 from muletrace.sources.scratch import materialize, scratch_root, temporary_scratch
 from tests.support import assert_same_rows, final_plan, table
@@ -93,6 +93,11 @@ def test_a_side_session_inherits_settings_and_leaves_its_parent_alone(spark, cra
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_side_session_passes_over_settings_that_a_later_builder_could_not_apply(spark):
+    assert build_session("again", settings={"spark.executor.cores": 3, **spark.conf.getAll}) is spark
+    assert side_session(spark, {}).range(1).count() == 1
+
+
 def test_a_concurrent_job_passes_its_error_on(spark):
     with pytest.raises(ZeroDivisionError):
         run_concurrently(spark, spark.range(3).count, lambda: 1 / 0)

@@ -24,7 +24,7 @@ def test_each_planted_shape_is_found_and_named(spark, fx_rates):
         "FAN-OUT": [pay("o", f"o{n}", 9000.0) for n in range(4)],
         "FAN-IN": [pay(f"i{n}", "i", 9000.0) for n in range(4)],
     }
-    everyday = [pay("shop", f"supplier{day}", 9000.0, NOON + timedelta(days=day)) for day in range(9)]
+    everyday = [pay("shop", f"supplier{n}", 9000.0, NOON + timedelta(hours=6 * n)) for n in range(12)]
     small = [pay("parent", f"child{n}", 50.0) for n in range(4)]
     odd = [pay("o", "o", 9000.0), pay("o", None, 9000.0), pay("o", "o9", None), pay("o", "o8", 9000.0, None)]
     transfers = feed(spark, *everyday, *small, *odd, *(transfer for shape in planted.values() for transfer in shape))
