@@ -58,6 +58,8 @@ _OPTIONS = {
     "queue-size": {"type": int, "default": QUEUE_SIZE, "help": "the number of alerts"},
     "job": {"required": True, "choices": [FeedIngest.name, *_TRANSFER_STREAMS]},
     "inbox": {"required": True, "help": "the folder to watch"},
+    "state-partitions": {"type": int, "help": "fixed by the job's first run; by default one per core"},
+    "files-per-batch": {"type": int, "help": "the most files to take at once; by default all that have arrived"},
     "interval": {"help": "such as '1 minute'; without it, the job takes what has arrived and ends"},
 }
 _SILVER_GATE_OPTIONS = ("min-rows", "earliest", "latest")
@@ -159,13 +161,12 @@ def _run(lake: Lake, options: Options) -> DataFrame:
 
 def _stream(lake: Lake, options: Options) -> DataFrame:
     """Run a streaming job on a folder of arriving files."""
-    session = stream_session(lake.spark)
+    session = stream_session(lake.spark, options.state_partitions)
     if options.job == FeedIngest.name:
-        job, source = FeedIngest(lake, options.interval), watch_delivery_folder(session, options.inbox)
+        job, watch = FeedIngest(lake, options.interval), watch_delivery_folder
     else:
-        job = _TRANSFER_STREAMS[options.job](lake, _fx_rates(lake, options), options.interval)
-        source = watch_transfers(session, options.inbox)
-    job.run(source)
+        job, watch = _TRANSFER_STREAMS[options.job](lake, _fx_rates(lake, options), options.interval), watch_transfers
+    job.run(watch(session, options.inbox, options.files_per_batch))
     return job.result()
 
 
@@ -181,7 +182,7 @@ _COMMANDS = {
     "features": (_features, ()),
     "train": (_train, ("trees", "run-name")),
     "gold": (_gold, _GOLD_OPTIONS),
-    "stream": (_stream, ("job", "inbox", "rates", "interval")),
+    "stream": (_stream, ("job", "inbox", "rates", "state-partitions", "files-per-batch", "interval")),
 }
 
 

@@ -21,11 +21,12 @@ from muletrace.sources.scratch import checkpoint
 # A vertex with fewer arcs than this setting is never split, whatever its share of the graph.
 SMALLEST_HUB_SETTING = "spark.muletrace.graph.smallestHub"
 _SMALLEST_HUB = 20_000
+_SHARDS_PER_FAIR_SHARE = 8
 
 # The loops size their partitions by the graph, unless this setting gives their number.
 PARTITIONS_SETTING = "spark.muletrace.graph.partitions"
 _LEAST_ARCS_PER_TASK = 40_000
-_MOST_ARCS_PER_TASK = 4_000_000
+_MOST_ARCS_PER_TASK = 16_000_000
 
 _LOOP_SETTINGS = {
     # Fixed partitions keep the state aligned with the cached arcs, and a chain of steps runs as a single job.
@@ -62,7 +63,7 @@ class Relay:
     is already partitioned for the next join, so a step costs one shuffle, with messages combined before it. Every
     vertex also has an arc to itself. A step therefore reads the state only once, and steps can be chained lazily.
 
-    A hub is a vertex with more arcs than a task's fair share. Its arcs are split into shards of that size, and its
+    A hub is a vertex with more arcs than a task's fair share. Its arcs are split into much smaller shards, and its
     state is copied to each shard, which costs a second shuffle of the state. There are fewer hubs than tasks.
 
     Use a relay as a context manager, so that its cache is released when its last user has finished.
@@ -151,7 +152,7 @@ class Relay:
         if graph.max_degree <= limit:
             return None
         arcs = F.col("out_degree") + F.col("in_degree") if both_ways else F.col("out_degree")
-        hubs = graph.vertices.where(arcs > limit).select("id", F.ceil(arcs / limit)).collect()
+        hubs = graph.vertices.where(arcs > limit).select("id", F.ceil(arcs / limit * _SHARDS_PER_FAIR_SHARE)).collect()
         return literal_table(self._session, hubs, "id bigint, shards int") if hubs else None
 
     def _sharded(self, rows: DataFrame, shard: Callable[[Column], Column]) -> DataFrame:

@@ -86,7 +86,7 @@ def _between_episodes(transfers: DataFrame, rules: SchemeRules) -> DataFrame:
 
 
 def _typology(rules: SchemeRules) -> Column:
-    """Aggregate over the accounts of a scheme: its typology, or null if it has none's shape."""
+    """Aggregate over the accounts of a scheme: its typology, or null if no shape fits."""
     pays, is_paid = F.col("out_degree") > 0, F.col("in_degree") > 0
     sources, sinks, middles = F.count_if(~is_paid), F.count_if(~pays), F.count_if(pays & is_paid)
     widest_out, widest_in, wide = F.max("out_degree"), F.max("in_degree"), rules.min_counterparties

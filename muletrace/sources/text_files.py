@@ -81,6 +81,7 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _delivered_lines(spark.read, folder)
 
 
-def watch_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
+def watch_delivery_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """:func:`read_delivery_folder` as a stream that picks up files as they arrive."""
-    return _delivered_lines(spark.readStream, folder)
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return _delivered_lines(spark.readStream.options(**options), folder)

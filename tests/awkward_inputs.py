@@ -1,7 +1,7 @@
 """A small, hostile set of input tables. Everything in it, the corrupted lines included, is made up for the tests.
 
-One account is in a third of all transfers and passes on what it gets. Times cluster on exact multiples of a day apart,
-give or take a microsecond, and some fall in an hour that the tests' time zone skips.
+One account is in about a third of all transfers. Times cluster on exact multiples of a day apart, give or take a
+microsecond, and some fall in an hour that the tests' time zone skips.
 """
 
 from __future__ import annotations
@@ -38,11 +38,8 @@ def _transfers(draw: random.Random) -> list[Transfer]:
 
     rows = []
     for _ in range(1300):
-        ts = _START + timedelta(
-            days=draw.randrange(10), minutes=draw.choice([0, 0, 15, 59, 60, 720, 1439]), microseconds=draw.choice(
-                [0, 0, 1, -1]
-            )
-        )
+        day, minute = draw.randrange(10), draw.choice([0, 0, 15, 59, 60, 720, 1439])
+        ts = _START + timedelta(days=day, minutes=minute, microseconds=draw.choice([0, 0, 1, -1]))
         load = ts.date() + timedelta(days=draw.choice([0, 0, 0, 0, 1, 2, 3, -1]))
         if draw.random() < 0.02:
             ts = draw.choice([datetime(1969, 12, 31, 23, 30), datetime(2031, 1, 1), datetime(2022, 12, 31)])
@@ -120,9 +117,8 @@ def _pattern_lines(draw: random.Random, transfers: list[Transfer]) -> list[tuple
     for _ in range(30):
         lines.append(draw.choice(["", "\u00a0", "\t"]) + begin + draw.choice(endings) + draw.choice(["", "\u2003"]))
         body = [_csv(row) for row in draw.choices(transfers, k=draw.randrange(5))]
-        lines += body + body[:1] + draw.sample(
-            ["", " \t", "a,b,c,d", ",,,,", " x,7,GHOST,7,GHOST2 "], draw.randrange(3)
-        )
+        junk = draw.sample(["", " \t", "a,b,c,d", ",,,,", " x,7,GHOST,7,GHOST2 "], draw.randrange(3))
+        lines += body + body[:1] + junk
         lines += [end, "stray,1,2,3,4", end][: draw.randrange(4)]
     lines += [begin + " - FAN-OUT", _csv(transfers[1])]
     numbered = [(index * 2**40 - 7, line) for index, line in enumerate(lines)]
@@ -130,8 +126,8 @@ def _pattern_lines(draw: random.Random, transfers: list[Transfer]) -> list[tuple
     return numbered
 
 
-def write_awkward_inputs(folder: Path) -> None:
-    draw = random.Random(7)
+def write_awkward_inputs(folder: Path, seed: int = 7) -> None:
+    draw = random.Random(seed)
     transfers = _transfers(draw)
     midnight = datetime(2022, 9, 2)
     deliveries = [

@@ -25,9 +25,8 @@ def test_only_the_payment_currency_needs_a_rate(spark):
         pay("A", "B", payment_currency="Doubloon"),
         pay("A", "B", payment_currency=None),
     )
-    assert tuples(
-        clean(transfers, default_fx_rates(spark)).select("amount_usd", "is_cross_currency")
-    ) == [(40000, True)]
+    converted = clean(transfers, default_fx_rates(spark))
+    assert tuples(converted.select("amount_usd", "is_cross_currency")) == [(40000, True)]
 
 
 def test_the_same_number_at_two_banks_is_two_accounts(spark, fx_rates):

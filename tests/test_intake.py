@@ -31,9 +31,8 @@ def fragmented(spark):
 def deliver(spark, *files):
     """The deliveries and lines of files given as (id, name, time, lines)."""
     lines = [(delivery, number, line) for delivery, _, _, content in files for number, line in enumerate(content)]
-    return table(
-        spark, schemas.FEED_DELIVERIES, *(file[:3] for file in files)
-    ), table(spark, schemas.FEED_LINES, *lines)
+    deliveries = table(spark, schemas.FEED_DELIVERIES, *(file[:3] for file in files))
+    return deliveries, table(spark, schemas.FEED_LINES, *lines)
 
 
 def held_lines(bronze):
