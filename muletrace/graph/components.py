@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from muletrace.errors import NotConvergedError
 from muletrace.graph.layout import ID_BITS, Graph, account_graph
 from muletrace.graph.relay import Relay, is_own, repeated
-from muletrace.operators.joins import lookup
+from muletrace.operators.joins import lookup, with_group_totals
 from muletrace.sources.scratch import materialize
 
 _STEPS_PER_SWEEP = 6
@@ -110,8 +110,7 @@ def strong_components(graph: Graph, max_sweeps: float = math.inf) -> DataFrame:
 
 def describe_groups(members: DataFrame, group: str, size: str) -> DataFrame:
     """Replace each account's ``group`` number by the group's ``first_account`` and its ``size``."""
-    groups = members.groupBy(group).agg(F.min("account_id").alias("first_account"), F.count("*").alias(size))
-    return lookup(members, groups, group).drop(group)
+    return with_group_totals(members, group, first_account=F.min("account_id"), **{size: F.count("*")}).drop(group)
 
 
 def merge_weak_components(stored: DataFrame, new_edges: DataFrame) -> DataFrame:
@@ -131,10 +130,6 @@ def merge_weak_components(stored: DataFrame, new_edges: DataFrame) -> DataFrame:
     accounts = old.join(joined.select(F.col("part").alias("account_id")), "account_id", "full")
     members = lookup(accounts.withColumn("part", F.coalesce("old_first_account", "account_id")), joined, "part", "left")
     members = members.withColumn("first_account", F.coalesce("first_account", "part"))
-    sizes = members.groupBy("first_account").agg(
-        F.count("*").alias("wcc_size"),
-        F.count_if(F.col("account_id") == F.col("old_first_account")).alias("merged_components"),
-    )
-    return lookup(members, sizes, "first_account").select(
-        "account_id", "first_account", "wcc_size", "old_first_account", "merged_components"
-    )
+    old_components = F.count_if(F.col("account_id") == F.col("old_first_account"))
+    sized = with_group_totals(members, "first_account", wcc_size=F.count("*"), merged_components=old_components)
+    return sized.select("account_id", "first_account", "wcc_size", "old_first_account", "merged_components")

@@ -13,7 +13,7 @@ from muletrace.graph.communities import communities
 from muletrace.graph.components import strong_components, weak_components
 from muletrace.graph.layout import Graph
 from muletrace.graph.pagerank import pagerank
-from muletrace.operators.joins import with_group_size
+from muletrace.operators.joins import with_group_totals
 from muletrace.session import run_concurrently
 
 COLUMNS = (
@@ -39,11 +39,12 @@ def in_cycle_component() -> Column:
 
 
 def _cycle_membership(graph: Graph) -> DataFrame:
-    return with_group_size(strong_components(graph), "scc_id", "scc_size").select("*", in_cycle_component())
+    members = with_group_totals(strong_components(graph), "scc_id", scc_size=F.count("*"))
+    return members.select("*", in_cycle_component())
 
 
 def _community_membership(graph: Graph) -> DataFrame:
-    return with_group_size(communities(graph), "community_id", "community_size")
+    return with_group_totals(communities(graph), "community_id", community_size=F.count("*"))
 
 
 MEASURES = {"pagerank": pagerank, "wcc": weak_components, "scc": _cycle_membership, "community": _community_membership}

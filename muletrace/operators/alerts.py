@@ -54,7 +54,7 @@ def with_supporting_ids(alerted: DataFrame, evidence: DataFrame, n: int = EVIDEN
 def evidence_summary(silver: DataFrame, alerted: DataFrame) -> DataFrame:
     """``n_evidence`` and ``supporting_tx_ids`` for a set of ``alerted`` accounts of any size."""
     alerted = materialize(alerted.select("account_id"), "alerted")
-    evidence = attribute_evidence(silver, alerted)
+    evidence = materialize(attribute_evidence(silver, alerted), "evidence")
     counted = alerted.join(evidence.groupBy("account_id").count(), "account_id", "left")
     return with_supporting_ids(counted.select("account_id", or_zero("count").alias("n_evidence")), evidence)
 

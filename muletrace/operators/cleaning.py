@@ -18,6 +18,10 @@ def deduplicate(transfers: DataFrame) -> DataFrame:
     return transfers.select(*FEED_COLUMNS).distinct()
 
 
+def _count_copies(transfers: DataFrame) -> DataFrame:
+    return transfers.groupBy(*FEED_COLUMNS).agg(F.count("*").alias("copies"))
+
+
 def _rates(fx_rates: DataFrame) -> DataFrame:
     return fx_rates.select(F.col("currency").alias("payment_currency"), "to_usd")
 
@@ -55,12 +59,28 @@ def clean_and_number(transfers: DataFrame, fx_rates: DataFrame, columns: Sequenc
     return with_row_number(enrich(deduplicate(transfers), fx_rates), transfer_order(), "tx_id", keep=columns)
 
 
+def clean_and_count(transfers: DataFrame, fx_rates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`clean_and_number`, and one row on what it kept and removed, both from a single read of ``transfers``."""
+    has_rate = F.isnotnull("to_usd")
+    # Transfers without a rate sort last, so they can be counted and then left out without leaving gaps.
+    order = [F.when(has_rate, F.col("ts")).asc_nulls_last(), ~has_rate, *transfer_order()]
+    distinct = enrich(_count_copies(transfers), fx_rates, "left")
+    numbered = with_row_number(distinct, order, "tx_id", keep=[*CLEAN_COLUMNS, "copies", "to_usd"])
+    counts = numbered.agg(
+        total("copies").alias("raw_rows"),
+        F.count_if(has_rate).alias("kept_rows"),
+        (total("copies") - F.count_if(has_rate)).alias("removed_rows"),
+        (total("copies") - F.count("*")).alias("repeated_rows"),
+        F.count_if(~has_rate).alias("no_rate_rows"),
+    )
+    return numbered.where(has_rate).drop("copies", "to_usd"), counts
+
+
 def reconcile(transfers: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Account for every raw row per payment currency: a repeat, lost for lack of a rate, or kept."""
     has_rate = F.col("to_usd").isNotNull()
     return (
-        transfers.groupBy(*FEED_COLUMNS)
-        .agg(F.count("*").alias("copies"))
+        _count_copies(transfers)
         .groupBy("payment_currency")
         .agg(total("copies").alias("raw_rows"), F.count("*").alias("unique"), F.count_if(is_labelled()).alias("bad"))
         .join(_rates(fx_rates), "payment_currency", "left")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from muletrace.sources.scratch import materialize
+
 
 def lookup(facts: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, where one key may be very hot, to ``details``, which has few rows per key.
@@ -23,9 +25,14 @@ def lookup(facts: DataFrame, details: DataFrame, on: str | Sequence[str], how: s
     return joined.drop("_digest")
 
 
-def with_group_size(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the number of rows that share each row's ``key``. A window would send a giant group through one task."""
-    return lookup(df, df.groupBy(key).agg(F.count("*").alias(name)), key)
+def with_group_totals(df: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """Add ``aggregates`` over the rows that share each row's ``key``. A window would give a giant group to one task.
+
+    The totals are stored first. If they are few, Spark then broadcasts them before it has shuffled ``df`` by a key
+    that nearly all rows may share.
+    """
+    totals = df.groupBy(key).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return lookup(df, materialize(totals, "totals"), key)
 
 
 def side_by_side(*summaries: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from muletrace.functions.arithmetic import percent
 from muletrace.sources.literal import literal_table
+from muletrace.sources.scratch import materialize
 
 PROFILED_COLUMNS = ("is_laundering", "receiving_currency", "payment_format")
 
@@ -26,6 +27,7 @@ def value_profile(transfers: DataFrame, columns: Sequence[str] = PROFILED_COLUMN
     combinations = transfers.groupBy(*columns).agg(
         F.count("*").alias("n"), F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts")
     )
+    combinations = materialize(combinations, "combinations")
     items = {"rows": F.lit("all")} | {column: F.col(column).cast("string") for column in columns}
     entries = F.array(
         *(F.struct(F.lit(section).alias("section"), item.alias("item")) for section, item in items.items())
@@ -36,6 +38,6 @@ def value_profile(transfers: DataFrame, columns: Sequence[str] = PROFILED_COLUMN
         counted.union(even_if_empty)
         .groupBy("section", "item")
         .agg(F.sum("n").alias("n"), F.min("min_ts").alias("min_ts"), F.max("max_ts").alias("max_ts"))
-        .withColumn("all_rows", transfers.agg(F.count("*")).scalar())
+        .withColumn("all_rows", combinations.agg(F.sum("n")).scalar())
         .select("section", "item", "n", percent(F.col("n"), F.col("all_rows")).alias("pct"), "min_ts", "max_ts")
     )

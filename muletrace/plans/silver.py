@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from muletrace.operators.accounts import account_totals, prevalence
-from muletrace.operators.cleaning import clean_and_number, deduplicate, flag_counts, without_rate
-from muletrace.operators.joins import side_by_side
+from muletrace.operators.cleaning import clean_and_count, flag_counts
 from muletrace.operators.quality import SilverLimits, enforce_silver_gate, silver_gate
 from muletrace.session import run_concurrently
 from muletrace.sources.lake import ACCOUNTS, SILVER_GATE, TRANSACTIONS, Lake
@@ -15,17 +13,13 @@ from muletrace.sources.lake import ACCOUNTS, SILVER_GATE, TRANSACTIONS, Lake
 
 def build_transactions(lake: Lake, transfers: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Publish the clean transfers, and report what cleaning removed and how often each flag is set."""
-    raw_counts = side_by_side(
-        transfers.agg(F.count("*").alias("raw_rows")),
-        deduplicate(without_rate(transfers, fx_rates)).agg(F.count("*").alias("no_rate_rows")),
+    numbered, counts = clean_and_count(transfers, fx_rates)
+    silver, *_ = run_concurrently(
+        lake.spark,
+        lambda: lake.write(TRANSACTIONS, numbered),
+        lambda: lake.report("silver_rows", counts),
+        lambda: lake.report("silver_flags", flag_counts(numbered)),
     )
-    silver, (raw, no_rate) = run_concurrently(
-        lake.spark, lambda: lake.write(TRANSACTIONS, clean_and_number(transfers, fx_rates)), raw_counts.first
-    )
-    any_flag = lake.report("silver_flags", flag_counts(silver))[0]
-    kept = any_flag["n_true"] + any_flag["n_false"] + any_flag["n_null"]
-    removed = {"removed_rows": raw - kept, "repeated_rows": raw - kept - no_rate, "no_rate_rows": no_rate}
-    lake.report("silver_rows", {"raw_rows": raw, "kept_rows": kept, **removed})
     return silver
 
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muletrace.functions.transfers import between_two_accounts
 from muletrace.graph import communities, components, edges, features, groups, layout, motifs, pagerank, tracing
 from muletrace.operators import alerts
 from muletrace.operators.behaviour import behaviour_features
@@ -115,5 +116,6 @@ def three_account_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scatter_gather_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The senders whose money reaches one receiver through three or more pass-through accounts."""
-    transfers = upstream.clean_transfers(spark, data_dir)
+    # Self-loops play no role, and with the same filter on both uses Spark removes the repeats only once.
+    transfers = upstream.clean_transfers(spark, data_dir).where(between_two_accounts())
     return motifs.scatter_gather_pairs(edges.account_edges(transfers), behaviour_features(transfers))

@@ -31,7 +31,8 @@ def read_lines(spark: SparkSession, path: str | list[str], per_file: bool = Fals
         .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
         .select(*split, (lines_to_split_end - F.col("last_position")).alias("shift"))
     )
-    return lines.join(shifts, split).select("file_path", (F.col("position") + F.col("shift")).alias("line_no"), "line")
+    shifted = lines.join(materialize(shifts, "shifts"), split)
+    return shifted.select("file_path", (F.col("position") + F.col("shift")).alias("line_no"), "line")
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -38,10 +38,14 @@ class FeedIngest(StreamJob):
         return [self._on_change(source, self._sort_lines)]
 
     def _sort_lines(self, batch: int, lines: DataFrame) -> None:
-        self.transfers.commit(batch, parse_transfers(lines, "delivery_id"))
-        self.quarantine.commit(batch, rejected_lines(lines, "delivery_id"))
         skipped = lines.where(is_skipped()).groupBy("delivery_id").agg(F.count("*").alias("n_skipped"))
-        self._skipped.commit(batch, skipped)
+        lines.persist()
+        try:
+            self.transfers.commit(batch, parse_transfers(lines, "delivery_id"))
+            self.quarantine.commit(batch, rejected_lines(lines, "delivery_id"))
+            self._skipped.commit(batch, skipped)
+        finally:
+            lines.unpersist()
 
     def result(self) -> DataFrame:
         """Per delivery, what the stored tables say became of its lines, and the time range of its transfers."""

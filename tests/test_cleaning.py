@@ -60,9 +60,9 @@ def test_silver_is_replaced_and_reported(spark, lake, fx_rates):
     build_accounts(lake, silver)
 
     assert tuples(lake.read(TRANSACTIONS).select("from_account")) == [("1_A",), ("1_C",)]
-    assert lake.read_report("silver_rows") == dict(
-        raw_rows=5, kept_rows=2, removed_rows=3, repeated_rows=2, no_rate_rows=1
-    )
+    assert lake.read_report("silver_rows") == [
+        dict(raw_rows=5, kept_rows=2, removed_rows=3, repeated_rows=2, no_rate_rows=1)
+    ]
     assert lake.read_report("silver_flags")[0] == dict(
         flag="is_self_loop", n_true=1, n_false=1, n_null=0, n_true_laundering=1
     )

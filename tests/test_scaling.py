@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from muletrace.operators.joins import lookup, with_group_size
+from muletrace.operators.joins import lookup
 from muletrace.operators.ordering import SLICE, first_per_group, sort_into_slices, with_row_number, with_running
 from muletrace.session import build_session, move_to, run_concurrently, side_session
 from muletrace.sources import files
@@ -41,7 +41,8 @@ def skewed(cramped):
 
 
 def test_a_hot_key_is_split_between_two_groupings_by_it(skewed):
-    regrouped = with_group_size(skewed, "key", "size").groupBy("key").agg(F.max("size").alias("size"), F.max("text"))
+    sized = lookup(skewed, skewed.groupBy("key").count(), "key")
+    regrouped = sized.groupBy("key").agg(F.max("count").alias("size"), F.max("text"))
     assert "skew=true" in final_plan(regrouped)
     assert regrouped.where("size > 1").select("key", "size").collect() == [(0, 20_000)]
 
