@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -48,10 +49,11 @@ def feature_vector(features: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Fitted trees, and the names of the features that they take."""
+    """Fitted trees, the names of the features that they take, and where the trees were loaded from, if they were."""
 
     trees: GBTClassificationModel
     features: tuple[str, ...]
+    trees_path: str | None = None
 
     @classmethod
     def fit(
@@ -102,15 +104,20 @@ class RiskModel:
         return dict(sorted(shares, key=lambda entry: (-entry[1], entry[0])))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the trees, with the feature names and the importances as JSON beside them."""
-        self.trees.write().session(spark).overwrite().save(f"{folder}/trees")
+        """Store the trees, with the feature names and the importances as JSON beside them.
+
+        The trees get a new subfolder that is named last, so an earlier model stays usable until this one is complete.
+        """
+        subfolder = f"trees-{uuid.uuid4().hex}"
+        self.trees.write().session(spark).save(f"{folder}/{subfolder}")
         files.write_json(spark, f"{folder}/feature_importance.json", self.importances())
-        files.write_json(spark, f"{folder}/features.json", self.features)
+        files.write_json(spark, f"{folder}/model.json", {"trees": subfolder, "features": self.features})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RiskModel:
-        """The model that :meth:`save` stored in ``folder``."""
-        features = files.read_json(spark, f"{folder}/features.json")
-        if features is None:
+        """The model that :meth:`save` last stored in ``folder``."""
+        saved = files.read_json(spark, f"{folder}/model.json")
+        if saved is None:
             raise FileNotFoundError(f"No risk model is stored in {folder}.")
-        return cls(GBTClassificationModel.read().session(spark).load(f"{folder}/trees"), tuple(features))
+        trees_path = f"{folder}/{saved['trees']}"
+        return cls(GBTClassificationModel.read().session(spark).load(trees_path), tuple(saved["features"]), trees_path)

@@ -75,6 +75,8 @@ def sar_candidates(scored: DataFrame, graph_features: DataFrame, silver: DataFra
     return (
         with_supporting_ids(queue, attribute_evidence(silver, queue))
         .join(networks.select("account_id", F.col("scc_id").alias("network_id")), "account_id", "left")
+        .orderBy("place")
+        .limit(k)
         .select(
             F.format_string(CANDIDATE_ID_FORMAT, "place").alias("candidate_id"),
             "account_id",

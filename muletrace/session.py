@@ -18,6 +18,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2.0",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # With thousands of partitions Spark keeps only average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
