@@ -1,12 +1,13 @@
 from datetime import datetime, timedelta
 
+from muletrace.graph.edges import account_edges
 from muletrace.operators.accounts import account_totals
 from muletrace.operators.behaviour import behaviour_features, with_graph_features
 from muletrace.operators.cleaning import clean, clean_and_number
 from muletrace.plans.silver import build_accounts, build_transactions
 from muletrace.sources.inputs import default_fx_rates
 from muletrace.sources.lake import TRANSACTIONS
-from tests.support import NOON, Transfer, feed, keyed, pay, table, tuples
+from tests.support import NOON, Transfer, feed, final_plan, keyed, pay, table, tuples
 
 
 def test_flags_at_their_limits(spark, fx_rates):
@@ -69,6 +70,12 @@ def test_silver_is_replaced_and_reported(spark, lake, fx_rates):
     assert lake.read_report("silver_accounts") == [dict(accounts=3, positives=1, positive_pct=33.3333)]
 
 
+def test_the_graph_reads_only_its_own_rows_and_columns_of_silver(spark, lake, fx_rates):
+    plan = final_plan(account_edges(lake.write(TRANSACTIONS, clean(feed(spark, pay("A", "B")), fx_rates))))
+    assert "PushedFilters: [IsNotNull(is_self_loop), Not(EqualTo(is_self_loop,true))]" in plan
+    assert "payment_format" not in plan
+
+
 def test_velocity_counts_hour_boundaries(spark, fx_rates):
     times = [datetime(2022, 9, 1, *time) for time in ((10, 59), (11, 0), (11, 1), (12, 0), (13, 0), (13, 1))]
     features = keyed(behaviour_features(clean(feed(spark, *(pay("A", "B", ts=ts) for ts in times)), fx_rates)))

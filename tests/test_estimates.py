@@ -8,7 +8,7 @@ from muletrace.operators import sketches
 from muletrace.queries import estimates
 from muletrace.queries.network_sql import ACCOUNT_DEGREES
 from muletrace.queries.upstream_sql import CLEAN, FEED, SIDES
-from tests.support import run_sql, tuples
+from tests.support import feed, pay, run_sql, tuples
 
 _WITH_KEYS = "SELECT *, from_bank || '_' || from_acct AS sender, to_bank || '_' || to_acct AS receiver FROM transfers"
 
@@ -92,3 +92,7 @@ def test_heavy_accounts_stand_out_from_more_accounts_than_the_sketch_can_hold(sp
         "'1' AS from_bank", f"{sender} AS from_acct", "'1' AS to_bank", "string(id) AS to_acct"
     )
     assert tuples(sketches.heavy_accounts(transfers)) == [("sender", "1_heavy", pytest.approx(400, abs=100))]
+
+
+def test_a_side_without_any_account_has_no_heavy_one(spark):
+    assert tuples(sketches.heavy_accounts(feed(spark, pay("A", None)))) == [("sender", "1_A", 1)]

@@ -15,8 +15,9 @@ from muletrace.graph.pagerank import laundering_exposure, pagerank
 from muletrace.graph.relay import PARTITIONS_SETTING, SMALLEST_HUB_SETTING, Relay
 from muletrace.graph.tracing import laundering_distance
 from muletrace.session import side_session
+from muletrace.sources.scratch import checkpoint
 from tests import brute_force
-from tests.support import assert_same_rows, keyed, table, tuples
+from tests.support import assert_same_rows, final_plan, keyed, table, tuples
 
 EDGE_SCHEMA = "src string, dst string, tx_count bigint, total_usd double, any_laundering int"
 
@@ -103,6 +104,28 @@ def test_a_hub_is_sharded_without_changing_any_result(spark):
     assert_right_features(keyed(graph_features(graph)), edges)
 
 
+def test_a_step_costs_one_shuffle(spark, tangle):
+    graph = account_graph(edge_table(spark, tangle))
+    with Relay(graph) as relay:
+        state = checkpoint(relay.send(graph.vertices.select("id")).groupBy(F.col("to").alias("id")).count())
+        for _ in range(3):
+            state = relay.send(state).groupBy(F.col("to").alias("id")).agg(F.sum("count").alias("count"))
+        assert final_plan(state).count("ENSURE_REQUIREMENTS") == 3
+
+
+def test_a_loop_survives_losing_all_shuffle_output_and_caches_after_every_sweep(spark, tangle, monkeypatch):
+    def checkpoint_and_lose(state):
+        saved, environment = checkpoint(state), spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+        return saved
+
+    monkeypatch.setattr("muletrace.graph.relay.checkpoint", checkpoint_and_lose)
+    graph = account_graph(edge_table(spark, tangle))
+    assert brute_force.groups_of(dict(graph.named(weak_components(graph)).collect())) == brute_force.weak_groups(tangle)
+
+
 def test_clashing_vertex_ids_are_told_apart(spark):
     edges = random_edges(3, 40, 50)
     graph = account_graph(edge_table(spark, edges), id_bits=8)
