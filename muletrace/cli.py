@@ -15,7 +15,8 @@ from muletrace.errors import QualityGateError
 from muletrace.model.risk_model import Boosting
 from muletrace.operators.alerts import QUEUE_SIZE
 from muletrace.operators.quality import BronzeLimits, SilverLimits, enforce_bronze_gate, enforce_silver_gate
-from muletrace.plans import detection, end_to_end, features, gold, ingest, profile, silver, training
+from muletrace.plans import detection, end_to_end, features, gold, incremental, ingest, profile, silver, training
+from muletrace.queries.catalogue import all_queries
 from muletrace.session import build_session
 from muletrace.sources.bronze import Bronze
 from muletrace.sources.inputs import default_fx_rates
@@ -56,6 +57,9 @@ _OPTIONS = {
     "run-name": {"default": training.DEFAULT_RUN, "help": "the name of the training run"},
     "run-date": {"type": date.fromisoformat, "help": "the date on the performance row; by default today"},
     "queue-size": {"type": int, "default": QUEUE_SIZE, "help": "the number of alerts"},
+    "loads": {"required": True, "help": "a Parquet table of typed transfers with their ingest_date"},
+    "inputs": {"required": True, "help": "the folder of the input tables"},
+    "name": {"required": True, "choices": list(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     "job": {"required": True, "choices": [FeedIngest.name, *_TRANSFER_STREAMS]},
     "inbox": {"required": True, "help": "the folder to watch"},
     "state-partitions": {"type": int, "help": "fixed by the job's first run; by default one per core"},
@@ -159,6 +163,18 @@ def _run(lake: Lake, options: Options) -> DataFrame:
     return totals
 
 
+def _merge(lake: Lake, options: Options) -> None:
+    """Apply new daily loads to the merged Silver table and to the behaviour features."""
+    transfers, fx_rates = lake.spark.read.schema(schemas.TRANSFERS).parquet(options.loads), _fx_rates(lake, options)
+    incremental.merge_silver(lake, transfers, fx_rates)
+    incremental.upsert_behaviour(lake, transfers, fx_rates)
+
+
+def _query(lake: Lake, options: Options) -> DataFrame:
+    """Run a ready-made query on a folder of input tables, and store its result."""
+    return lake.write(f"queries/{options.name}", all_queries()[options.name](lake.spark, options.inputs))
+
+
 def _stream(lake: Lake, options: Options) -> DataFrame:
     """Run a streaming job on a folder of arriving files."""
     session = stream_session(lake.spark, options.state_partitions)
@@ -182,6 +198,8 @@ _COMMANDS = {
     "features": (_features, ()),
     "train": (_train, ("trees", "run-name")),
     "gold": (_gold, _GOLD_OPTIONS),
+    "merge": (_merge, ("loads", "rates")),
+    "query": (_query, ("name", "inputs")),
     "stream": (_stream, ("job", "inbox", "rates", "state-partitions", "files-per-batch", "interval")),
 }
 

@@ -20,7 +20,7 @@ from muletrace.sources import files
 from muletrace.sources.scratch import enable_checkpoints
 
 _LEAST_ACCOUNTS_PER_TASK = 10_000
-_MOST_ACCOUNTS_PER_TASK = 1_000_000
+_MOST_ACCOUNTS_PER_TASK = 4_000_000
 
 
 @dataclass(frozen=True)

@@ -70,8 +70,10 @@ class Bronze:
             content = self.lake.spark.read.schema(_CONTENT_SCHEMA).parquet(self.lake.path(CONTENT))
         else:
             content = literal_table(self.lake.spark, [], _CONTENT_SCHEMA)
-        lines = content.where(F.col("line").isNotNull()).select("delivery_id", "line_no", "line")
-        return lookup(lines, objects.select("delivery_id"), "delivery_id", "left_semi")
+        # The date rules out what a run that stopped before its receipts has left under another day.
+        key = ["ingest_date", "delivery_id"]
+        lines = lookup(content.where(F.col("line").isNotNull()), objects.select(key), key, "left_semi")
+        return lines.select("delivery_id", "line_no", "line")
 
     def land(self, deliveries: DataFrame, lines: DataFrame) -> None:
         """Land the ``deliveries`` that have no receipt yet, with the same outcome as landing them one by one.

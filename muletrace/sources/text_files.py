@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from muletrace.functions.clock import wall_time
 from muletrace.sources import files
 from muletrace.sources.literal import literal_table
 from muletrace.sources.scratch import materialize
@@ -47,15 +50,15 @@ def _file_name(uri: Column) -> Column:
 def read_drop_folder(spark: SparkSession, path: str, landed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The deliveries and their lines, for one CSV file or a folder into which such files are dropped.
 
-    A file is delivered when it was last modified. Its id follows from its name, time and size, so a file that was
+    The files are delivered now. A file's id follows from its name, modification time and size, so a file that was
     replaced is a new delivery. Files whose ``delivery_id`` is in ``landed`` are not read again.
     """
     listing = [entry for entry in files.list_files(spark, path) if not entry.name.startswith(("_", "."))]
-    found = literal_table(spark, listing, "path string, file_name string, size bigint, delivered_at timestamp_ntz")
-    found = found.withColumn("delivery_id", F.shiftrightunsigned(F.xxhash64("file_name", "delivered_at", "size"), 1))
+    found = literal_table(spark, listing, "path string, file_name string, size bigint, modified timestamp_ntz")
+    found = found.withColumn("delivery_id", F.shiftrightunsigned(F.xxhash64("file_name", "modified", "size"), 1))
     if landed is not None:
         found = found.join(landed, "delivery_id", "left_anti")
-    deliveries = found.select("delivery_id", "file_name", "delivered_at")
+    deliveries = found.select("delivery_id", "file_name", wall_time(datetime.now(timezone.utc)).alias("delivered_at"))
     lines = read_lines(spark, [files.escape_glob(row.path) for row in found.collect()], per_file=True)
     lines = lines.withColumn("file_name", _file_name(F.col("file_path")))
     return deliveries, lines.join(deliveries, "file_name").select("delivery_id", "line_no", "line")

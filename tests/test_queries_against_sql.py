@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from muletrace.queries.catalogue import all_queries
 from tests.support import assert_same_rows, run_sql
 
-_MODULES = ("intake", "silver", "network", "rules", "evaluation", "streams")
 _FROM_PAGERANK = {"account_pagerank", "top_central_accounts", "laundering_exposure_rank", "signal_lift"}
 
 
 def _stated_queries():
-    for name in _MODULES:
-        queries, statements = import_module(f"muletrace.queries.{name}"), import_module(f"muletrace.queries.{name}_sql")
-        for query_name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and hasattr(statements, query_name.upper()):
-                yield pytest.param(query, getattr(statements, query_name.upper()), id=query_name)
+    for name, query in all_queries().items():
+        statements = f"{query.__module__}_sql"
+        if find_spec(statements) and hasattr(import_module(statements), name.upper()):
+            yield pytest.param(query, getattr(import_module(statements), name.upper()), id=name)
 
 
 @pytest.fixture(scope="module")

@@ -1,6 +1,7 @@
 """The building blocks that keep hot keys and long orders out of a single task."""
 
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +13,7 @@ from muletrace.operators.joins import lookup
 from muletrace.operators.ordering import SLICE, first_per_group, sort_into_slices, with_row_number, with_running
 from muletrace.session import build_session, move_to, run_concurrently, side_session
 from muletrace.sources import files
-from muletrace.sources.scratch import materialize, scratch_root, temporary_scratch
+from muletrace.sources.scratch import enable_checkpoints, materialize, scratch_root, temporary_scratch
 from tests.support import assert_same_rows, final_plan, table
 
 
@@ -123,3 +124,10 @@ def test_a_cluster_must_name_a_checkpoint_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_root(session)
+
+
+def test_a_single_machine_falls_back_on_a_temporary_folder():
+    chosen = []
+    context = SimpleNamespace(master="local[8]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    enable_checkpoints(SimpleNamespace(conf={}, sparkContext=context))
+    assert [Path(folder).is_dir() for folder in chosen] == [True]
