@@ -139,6 +139,15 @@ def test_a_long_ring_takes_few_sweeps(spark, find):
     assert labels.drop("id").distinct().count() == 1
 
 
+def test_shortcuts_do_not_join_long_rings_that_are_linked_one_way(spark):
+    two_way = path("t", 90) | {(dst, src): 1 for src, dst in path("t", 90)}
+    links = {("a5", "p0"): 1, ("p5", "b9"): 1, ("b40", "t0"): 1}
+    edges = path("a", 70, closed=True) | path("p", 6) | path("b", 80, closed=True) | two_way | links
+    graph = account_graph(edge_table(spark, edges))
+    found = dict(graph.named(strong_components(graph)).collect())
+    assert brute_force.groups_of(found) == brute_force.strong_groups(edges)
+
+
 @pytest.mark.parametrize("algorithm", [weak_components, strong_components, pagerank, communities])
 def test_an_unconverged_result_is_an_error(spark, algorithm):
     graph = account_graph(edge_table(spark, path("r", 200, closed=True) | random_edges(4, 300, 450)))
