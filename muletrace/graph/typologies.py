@@ -62,6 +62,7 @@ def _between_episodes(transfers: DataFrame, rules: SchemeRules) -> DataFrame:
     """Add ``src`` and ``dst``, the names of the episodes at the two ends of each transfer.
 
     An account has separate episodes in each of its roles: relaying money, sending other money, and receiving it.
+    An end that ties its transfer to no other, because the episode is long or has just that transfer, is null.
     """
 
     def role(account: str, otherwise: str) -> Column:
@@ -71,20 +72,35 @@ def _between_episodes(transfers: DataFrame, rules: SchemeRules) -> DataFrame:
     slot_length = F.when(F.col("relayed"), rules.max_hold).otherwise(rules.burst_slot)
     transfers = materialize(transfers.withColumns({**roles, "slot": F.floor(F.col("at") / slot_length)}), "transfers")
     # These windows hold a few rows per calendar day at most.
+    in_order, in_episode = Window.partitionBy("role").orderBy("slot"), Window.partitionBy("role", "episode")
+    ties = (F.count("*").over(in_episode) <= rules.max_episode_slots) & (F.sum("count").over(in_episode) > 1)
     episodes = (
         transfers.select(F.explode(F.array(*roles)).alias("role"), "slot")
-        .distinct()
-        .withColumn("episode", F.col("slot") - F.row_number().over(Window.partitionBy("role").orderBy("slot")))
-        .withColumn("is_long", F.count("*").over(Window.partitionBy("role", "episode")) > rules.max_episode_slots)
+        .groupBy("role", "slot")
+        .count()
+        .withColumn("episode", F.col("slot") - F.row_number().over(in_order))
+        .withColumn("ties", ties)
+        .where("ties")
+        .select("role", "slot", F.concat_ws(" ", "episode", "role").alias("name"))
     )
+    episodes = materialize(episodes, "episodes")
     for end in roles:
-        # In a long episode, every transfer has an end to itself.
-        parts = F.array(end, F.col("episode").cast("string"), F.when(F.col("is_long"), F.col("tx_id").cast("string")))
-        transfers = lookup(transfers, episodes.withColumnRenamed("role", end), [end, "slot"])
-        transfers = transfers.withColumn(end, F.to_json(parts)).drop("episode", "is_long")
+        transfers = lookup(transfers, episodes.withColumnRenamed("role", end), [end, "slot"], "left")
+        transfers = transfers.drop(end).withColumnRenamed("name", end)
     return transfers
 
 
+def _connected(transfers: DataFrame) -> DataFrame:
+    """The transfers that an episode ties to others, each with the ``group`` of all that are tied together."""
+    episode = F.coalesce("src", "dst")
+    tied = materialize(transfers.where(episode.isNotNull()), "tied")
+    as_edge = {"tx_count": F.lit(1), "total_usd": F.lit(0.0), "any_laundering": F.lit(0)}
+    graph = account_graph(tied.select("src", "dst").dropna().distinct().withColumns(as_edge))
+    components = graph.named(weak_components(graph)).withColumnRenamed("account_id", "episode")
+    located = lookup(tied.withColumn("episode", episode), components, "episode", "left")
+    return materialize(located.withColumn("group", F.coalesce(F.col("wcc_id").cast("string"), "episode")), "groups")
+
+
 def _typology(rules: SchemeRules) -> Column:
     """Aggregate over the accounts of a scheme: its typology, or null if no shape fits."""
     pays, is_paid = F.col("out_degree") > 0, F.col("in_degree") > 0
@@ -118,9 +134,7 @@ def find_schemes(silver: DataFrame, rules: SchemeRules = SchemeRules()) -> DataF
     transfers = timed_payments(silver).where(F.col("amount_usd") >= rules.min_usd).select(*columns, "at")
     relayed = _relayed(transfers, rules).withColumn("relayed", F.lit(True))
     transfers = transfers.join(relayed, "tx_id", "left").fillna({"relayed": False})
-    as_edge = {"tx_count": F.lit(1), "total_usd": F.col("amount_usd"), "any_laundering": F.lit(0)}
-    graph = account_graph(_between_episodes(transfers, rules).withColumns(as_edge))
-    grouped = materialize(lookup(graph.edges, weak_components(graph).toDF("src_id", "group"), "src_id"), "groups")
+    grouped = _connected(_between_episodes(transfers, rules))
 
     outgoing = F.col("end") == 0
     shapes = (
