@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from muletrace.llm.arrays import GOLDEN, find, list_array, owners_of, tally, tally_pieces
+from muletrace.llm.arrays import GOLDEN, find, list_array, owners_of, run_offsets, tally, tally_pieces
 from muletrace.llm.corpus import join_by_id
 from muletrace.llm.crf import ChainModel
 from muletrace.llm.text import Texts, Tokens, batch_pieces, ids_and_texts, pieces, shingle_sets
@@ -27,6 +27,8 @@ VERDICT = "score double, spans array<struct<start int, end int, score double>>"
 # For a word, its first four and first six bytes, and the words before and after it. The word itself is to carry the
 # weight where the data allow; the others help with words that are rare or new.
 _PENALTIES = (0.005, 0.5, 0.1, 2.0, 2.0)
+# A word is a suspect if this share of its documents is toxic, with this log likelihood ratio. It is blamed if it has
+# this share of the evidence of the best suspect in some toxic document.
 _LEAST_PRECISION, _LEAST_EVIDENCE, _LEAST_SHARE_OF_BEST = 0.9, 5.5, 0.2
 _MAX_SUSPECTS = 100_000
 
@@ -59,6 +61,17 @@ def _maxima(values: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
     return maxima
 
 
+def _hit_chances(marginals: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the chances that just one, and that both, of its two likeliest tokens are toxic."""
+    filled, text = np.flatnonzero(np.diff(offsets)), owners_of(offsets)
+    first, second, others = np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1), marginals.copy()
+    first[filled] = np.maximum.reduceat(marginals, offsets[filled])
+    peaks = np.flatnonzero(marginals == first[text])
+    others[peaks[run_offsets(text[peaks])[:-1]]] = 0.0
+    second[filled] = np.maximum.reduceat(others, offsets[filled])
+    return first + second - 2 * first * second, first * second
+
+
 def _sample(rows: DataFrame, lot: Column, max_rows: int, max_bytes: int) -> DataFrame:
     """The first ``rows`` by ``lot``, as far as their number and their ``bytes`` allow."""
     drawn = rows.where(F.col("bytes") <= max_bytes).withColumn("lot", lot).orderBy("lot").limit(max_rows)
@@ -101,7 +114,7 @@ def _suspects(labelled: DataFrame, toxic_share: float) -> pa.Table:
         return F.col(observed) * F.log(F.greatest(observed, F.lit(1)) / (holders * share))
 
     evidence = (surprise("toxic", toxic_share) + surprise("clean", 1 - toxic_share)).alias("evidence")
-    precise = counts.where(F.col("toxic") >= _LEAST_PRECISION * holders).select("word", evidence)
+    precise = counts.where(F.col("toxic") >= max(_LEAST_PRECISION, toxic_share) * holders).select("word", evidence)
     strongest = precise.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "word")
     return strongest.limit(_MAX_SUSPECTS).toArrow().sort_by("word")
 
@@ -114,14 +127,24 @@ def _blame(tokens: Tokens, is_toxic: np.ndarray, suspects: pa.Table) -> np.ndarr
     text = owners_of(tokens.offsets)
     places, is_suspect = find(suspects["word"].to_numpy(), tokens.hashes.view(np.int64))
     accused = np.flatnonzero(is_suspect & is_toxic[text])
-    evidence = suspects["evidence"].to_numpy()[places[accused]]
+    suspect = places[accused]
+    evidence = suspects["evidence"].to_numpy()[suspect]
     is_strong = evidence >= _LEAST_SHARE_OF_BEST * _maxima(evidence, text[accused], len(is_toxic))[text[accused]]
     tags = np.zeros(len(text), bool)
-    tags[accused] = np.isin(places[accused], places[accused[is_strong]])
+    tags[accused[np.isin(suspect, suspect[is_strong])]] = True
     return tags
 
 
-def _verdicts(model: ChainModel, texts: Texts, span_threshold: float) -> pa.StructArray:
+def _lone_weight(has_lone_hit: np.ndarray, is_toxic: np.ndarray, toxic_share: float) -> float:
+    """The smoothed share of toxic texts among those with one toxic token, at the labels' true proportions."""
+    toxic, clean = (
+        share * len(is_toxic) * has_lone_hit[side].sum() / max(side.sum(), 1)
+        for side, share in ((is_toxic, toxic_share), (~is_toxic, 1 - toxic_share))
+    )
+    return float((toxic + 1) / (toxic + clean + 2))
+
+
+def _verdicts(model: ChainModel, lone_weight: float, texts: Texts, span_threshold: float) -> pa.StructArray:
     tokens = _tokens(texts)
     marginals, text = model.marginals(_features(tokens), tokens.offsets), owners_of(tokens.offsets)
     tagged = np.flatnonzero(marginals >= span_threshold)
@@ -132,14 +155,19 @@ def _verdicts(model: ChainModel, texts: Texts, span_threshold: float) -> pa.Stru
     peaks = _maxima(marginals[tagged], np.cumsum(opens) - 1, len(first))
     spans = pa.StructArray.from_arrays([start - origin, end - origin, peaks], ["start", "end", "score"])
     listed = list_array(spans, np.searchsorted(first, tokens.offsets))
-    return pa.StructArray.from_arrays([_maxima(marginals, text, len(texts)), listed], ["score", "spans"])
+    lone, several = _hit_chances(marginals, tokens.offsets)
+    return pa.StructArray.from_arrays([np.clip(lone_weight * lone + several, 0, 1), listed], ["score", "spans"])
 
 
 @dataclass(frozen=True)
 class ToxicityTagger:
-    """A trained tagger. One that has seen no toxic token scores every text about 0."""
+    """A trained tagger. One that has seen no toxic token scores every text about 0.
+
+    ``lone_weight`` is how likely a document is to be toxic if it has a single toxic token.
+    """
 
     model: ChainModel
+    lone_weight: float = 1.0
 
     @classmethod
     def from_spans(
@@ -185,21 +213,23 @@ class ToxicityTagger:
         drawn = join_by_id(texts, toxic.union(clean)).where(F.octet_length("text") == F.col("bytes"))
         sample = drawn.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).toArrow()
         sample = sample.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
-        tokens = _tokens(Texts(sample["text"].combine_chunks()))
-        tags = _blame(tokens, sample["toxic"].to_numpy(), suspects)
-        return cls(ChainModel.fit(_features(tokens), tags, tokens.offsets, _PENALTIES, steps))
+        tokens, is_toxic = _tokens(Texts(sample["text"].combine_chunks())), sample["toxic"].to_numpy()
+        features = _features(tokens)
+        model = ChainModel.fit(features, _blame(tokens, is_toxic, suspects), tokens.offsets, _PENALTIES, steps)
+        lone, _ = _hit_chances(model.marginals(features, tokens.offsets), tokens.offsets)
+        return cls(model, _lone_weight(lone > 0.5, is_toxic, toxic_share))
 
     def verdict(self, text: Column | str, span_threshold: float = 0.3) -> Column:
         """A struct of the ``score`` of the whole of ``text``, and its offending ``spans`` in code points from 0.
 
-        The score is the greatest marginal of a token, so it does not grow with the length of a clean text. A span is a
-        run of tokens whose marginals reach ``span_threshold``. A null text or one without tokens scores 0.
+        The score comes from the two greatest marginals, so it does not grow with the length of a clean text. A span is
+        a run of tokens whose marginals reach ``span_threshold``. A null text or one without tokens scores 0.
         """
-        model = self.model
+        model = self.model, self.lone_weight
 
         @F.arrow_udf(VERDICT)
         def tag(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([_verdicts(model, piece, span_threshold) for _, piece in pieces(texts)])
+            return pa.concat_arrays([_verdicts(*model, piece, span_threshold) for _, piece in pieces(texts)])
 
         return tag(F.coalesce(text, F.lit("")))
 
