@@ -23,10 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muletrace.llm.arrays import offsets_of, owners_of, ranges, run_offsets, sums
-from muletrace.llm.corpus import counted, spread
+from muletrace.llm.corpus import counted, spread, stored
 from muletrace.llm.counts import count_keys, total_per_document
 from muletrace.llm.text import Texts, ids_and_texts
-from muletrace.sources.scratch import materialize
 
 _SPLIT_DEPTH = 2
 _GRAMS_PER_SHARD = 100_000
@@ -146,7 +145,7 @@ class ContextTree:
         """Count every byte of the column ``text`` in its context. Without any rows, each byte will cost 8 bits."""
         if not _SPLIT_DEPTH <= depth <= 6:
             raise ValueError(f"The depth must be from {_SPLIT_DEPTH} to 6 bytes.")
-        return cls(materialize(count_keys(spread(training), partial(_grams, depth)), "grams"), depth)
+        return cls(stored(count_keys(spread(training), partial(_grams, depth)), "grams"), depth)
 
     def _code_table(self, wanted: DataFrame) -> DataFrame:
         """The n-grams ``wanted`` with the ``bits`` that the last byte of each costs."""
@@ -162,7 +161,7 @@ class ContextTree:
         roots = shards.applyInArrow(lambda shard: _subtree_roots(depth, shard), schema)
         top = _weigh_top(roots.groupBy(F.shiftright("name", 8).alias("name")).sum(*_Nodes._fields[1:]).toArrow())
         coded = shards.applyInArrow(lambda shard: _code_lengths(depth, *top, shard), "key long, count long, bits double")
-        return materialize(coded, "code")
+        return stored(coded, "code")
 
     def score(self, docs: DataFrame, head_rows: int = 1_000_000) -> DataFrame:
         """Per row of ``docs``: ``doc_id``, ``n_bytes`` coded, their ``bits``, ``bits_per_byte``, ``log10_probability``.

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muletrace.sources.scratch import materialize_measured
+from muletrace.sources.scratch import materialize, materialize_measured
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -15,6 +15,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 BROADCAST_ROWS = 2_000_000
 
 _SMALL_INPUT_BYTES = 16 << 20
+_INPUT_BYTES_PER_FILE = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -48,20 +49,57 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
+def _input_bytes(df: DataFrame) -> int:
+    """The size of the tables that ``df`` reads. Spark gives a huge number for a source that it cannot measure."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(leaf).stats().sizeInBytes()) for leaf in range(leaves.size()))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal an input of a few megabytes over all cores, since one row group would keep all but one idle."""
-    if int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > _SMALL_INPUT_BYTES:
+    if _input_bytes(df) > _SMALL_INPUT_BYTES:
         return df
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
+def _in_few_files(df: DataFrame) -> DataFrame:
+    """At most one partition per core, or per few megabytes read if that is more, whatever the shuffle partitions."""
+    files = max(df.sparkSession.sparkContext.defaultParallelism, _input_bytes(df) // _INPUT_BYTES_PER_FILE)
+    return df.coalesce(min(files, 2**31 - 1))
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` as a table in shared scratch space, without a crowd of tiny files."""
+    return materialize(_in_few_files(df), purpose)
+
+
+def measured(df: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict]:
+    """:func:`stored`, which also takes the aggregates ``measures`` in the same pass."""
+    return materialize_measured(_in_few_files(df), purpose, **measures)
+
+
 def counted(df: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     """``df`` as a stored table, and its number of rows."""
-    table, measures = materialize_measured(df, purpose, rows=F.count("*"))
+    table, measures = measured(df, purpose, rows=F.count("*"))
     return table, measures["rows"]
 
 
-def join_by_id(docs: DataFrame, narrow: DataFrame, how: str = "inner") -> DataFrame:
-    """Join ``docs`` on ``doc_id`` to a table without texts. That is counted, and broadcast if its rows are few."""
+def id_table(narrow: DataFrame) -> DataFrame:
+    """Store a table of ids and a few numbers. If its rows prove few, joins will broadcast it and not move texts."""
     narrow, rows = counted(narrow, "ids")
-    return docs.join(F.broadcast(narrow) if rows <= BROADCAST_ROWS else narrow, "doc_id", how)
+    return F.broadcast(narrow) if rows <= BROADCAST_ROWS else narrow
+
+
+def join_by_id(docs: DataFrame, narrow: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``docs`` on ``doc_id`` to an :func:`id_table`."""
+    return docs.join(id_table(narrow), "doc_id", how)
+
+
+def lookup_by_hash(facts: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """An inner join on a 64-bit ``key`` that adaptive execution can always split, however hot one key is.
+
+    That takes a partitioning that no neighbouring step shares. The key's last bit gives one at almost no cost.
+    """
+    parity = F.col(key).bitwiseAND(1)
+    joined = facts.withColumn("_parity", parity).join(details.withColumn("_parity", parity), [key, "_parity"])
+    return joined.drop("_parity")

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from muletrace.functions.arithmetic import or_zero
 from muletrace.llm.arrays import GOLDEN, find, list_array, sums, tally
+from muletrace.llm.corpus import lookup_by_hash, stored
 from muletrace.llm.text import Texts, batch_pieces
-from muletrace.operators.joins import lookup
-from muletrace.sources.scratch import materialize
 
 # Gives the keys of some texts end to end, and their offsets.
 KeysOf = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
@@ -97,9 +96,9 @@ def total_per_document(
             yield pa.record_batch({"doc_id": rows["doc_id"], "keys": np.diff(offsets), "rest": rest} | totals)
 
     schema = ", ".join(["doc_id long, keys long, rest array<long>", *(f"{name} double" for name in values)])
-    begun = materialize(docs.mapInArrow(add_up, schema).withColumn("row", F.monotonically_increasing_id()), "totals")
+    begun = stored(docs.mapInArrow(add_up, schema).withColumn("row", F.monotonically_increasing_id()), "totals")
     shared.destroy()
-    rare = lookup(begun.select("row", F.explode("rest").alias("key")), table.select("key", *values), "key")
+    rare = lookup_by_hash(begun.select("row", F.explode("rest").alias("key")), table.select("key", *values), "key")
     rest = rare.groupBy("row").agg(*(F.sum(name).alias(f"rest_{name}") for name in values))
     totals = ((F.col(name) + or_zero(f"rest_{name}")).alias(name) for name in values)
     return begun.drop("rest").join(rest, "row", "left").select("doc_id", "keys", *totals)

@@ -13,10 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from muletrace.llm.corpus import stored
 from muletrace.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from muletrace.operators.joins import lookup
 from muletrace.sources.literal import literal_table
-from muletrace.sources.scratch import materialize
 
 UNRECOGNISED = "Unrecognised"
 
@@ -96,7 +96,7 @@ def _declared(files: DataFrame, templates: Sequence[tuple[str, str]], min_simila
     """Per ``file``, the best match among its notices, as ``own``. A licence outranks a reservation of rights."""
     vocabulary = sorted({token for _, text in templates for token in re.findall(_TOKEN, text.lower())})
     notices = _notices(files, vocabulary).withColumn("notice", F.unhex(F.md5(F.array_join("tokens", " "))))
-    notices = materialize(notices, "notices")
+    notices = stored(notices, "notices")
     distinct = notices.select("notice", "tokens").dropDuplicates(["notice"])
     matches = _best_templates(files.sparkSession, distinct, templates).where(F.col("similarity") >= min_similarity)
     finding = F.struct((F.col("license") != RIGHTS_RESERVED).alias("grants"), "similarity", "license")
@@ -139,7 +139,7 @@ def scan_licenses(
             "is_license_file": F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False)),
         }
     )
-    declared = materialize(lookup(files.drop("text"), _declared(files, templates, min_similarity), "file", "left"), "files")
+    declared = stored(lookup(files.drop("text"), _declared(files, templates, min_similarity), "file", "left"), "files")
     has_own, finding = F.isnotnull("own"), F.coalesce("own", "above.finding")
     return lookup(declared, _inherited(declared), "directory", "left").select(
         "doc_id",

@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from muletrace.llm.corpus import join_by_id
+from muletrace.llm.corpus import join_by_id, measured, stored
 from muletrace.llm.text import word_count
 from muletrace.operators.ordering import POSITION, SLICE, Order, sort_into_slices, with_row_number, with_running
-from muletrace.sources.scratch import materialize, materialize_measured
 
 _CELL_BITS = 14
 
@@ -28,7 +27,7 @@ def document_sizes(docs: DataFrame, size: Column | None = None) -> DataFrame:
     size = word_count("text") if size is None else F.coalesce(size.cast("long"), F.lit(0))
     rows = docs.where(F.isnotnull("doc_id")).select("doc_id", F.struct(size.alias("size"), "source").alias("row"))
     largest = rows.groupBy("doc_id").agg(F.max("row").alias("row"))
-    return materialize(largest.select("doc_id", "row.source", "row.size"), "sizes")
+    return stored(largest.select("doc_id", "row.source", "row.size"), "sizes")
 
 
 def cycling_weights(sizes: DataFrame, period: int = 3) -> DataFrame:
@@ -58,7 +57,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, budget: float | None =
     """
     weights = weights.where(F.col("weight") > 0).groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
     totals = sizes.groupBy("source").agg(F.count("*").alias("documents"), F.sum("size").alias("source_size"))
-    sources, whole = materialize_measured(
+    sources, whole = measured(
         join_on_source(totals, weights, "left").fillna({"weight": 0.0}),
         "sources",
         size=F.sum("source_size"),
@@ -134,7 +133,7 @@ def mix(sizes: DataFrame, targets: DataFrame, block_size: int = 2048, seed: int
     quotas = targets.withColumn("quota", F.round("target").cast("long")).where(F.col("quota") > 0)
     quotas = quotas.withColumn("blocks", F.expr(f"(quota + {block_size - 1}) div {block_size}"))
     shares = _with_earlier_totals(quotas, ["source"], low=F.col("blocks"))
-    shares, whole = materialize_measured(shares, "shares", blocks=F.sum("blocks"))
+    shares, whole = measured(shares, "shares", blocks=F.sum("blocks"))
     pieces = _blocks(sizes.select("doc_id", "source", "size"), shares, block_size, seed)
     scheduled = pieces.join(_schedule(shares, whole["blocks"] or 0), ["low", "block"])
     return scheduled.select("slot", "offset", "source", "doc_id", "size", "epoch", "start", "length")

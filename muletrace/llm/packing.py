@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from muletrace.llm.corpus import measured
 from muletrace.llm.text import word_count, words
-from muletrace.sources.scratch import materialize_measured
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 
@@ -72,7 +72,7 @@ def pack(
         raise ValueError("At least one sequence length is needed, and all must be positive.")
     longest = max(costs)
     size = word_count("text") if size is None else size.cast("long")
-    sizes, whole = materialize_measured(
+    sizes, whole = measured(
         docs.groupBy(F.col("doc_id").cast("long").alias("doc_id"), size.alias("size")).count(),
         "sizes",
         pieces=F.sum(F.col("count") * F.ceil(F.col("size") / longest)),

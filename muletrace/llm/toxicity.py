@@ -17,10 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from muletrace.llm.arrays import GOLDEN, find, list_array, owners_of, run_offsets, tally, tally_pieces
-from muletrace.llm.corpus import join_by_id
+from muletrace.llm.corpus import join_by_id, measured
 from muletrace.llm.crf import ChainModel
 from muletrace.llm.text import Texts, Tokens, batch_pieces, ids_and_texts, pieces, shingle_sets
-from muletrace.sources.scratch import materialize_measured
 
 VERDICT = "score double, spans array<struct<start int, end int, score double>>"
 
@@ -201,7 +200,7 @@ class ToxicityTagger:
         """
         texts = ids_and_texts(docs)
         labels = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna().distinct()
-        originals, seen = materialize_measured(
+        originals, seen = measured(
             _one_per_family(join_by_id(texts, labels)), "originals", rows=F.count("*"), toxic=F.count_if("toxic")
         )
         toxic_share = (seen["toxic"] + 0.5) / (seen["rows"] + 1)

@@ -8,10 +8,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from muletrace.llm.corpus import spread
+from muletrace.llm.corpus import measured, spread
 from muletrace.llm.counts import count_keys, total_per_document
 from muletrace.llm.text import Texts, ids_and_texts
-from muletrace.sources.scratch import materialize_measured
 
 _END = 0
 
@@ -28,7 +27,7 @@ def unigram_scores(docs: DataFrame, training: DataFrame, head_rows: int = 1_000_
     ``n_tokens``, the ``n_known`` of them that training had, all ``train_tokens``, and ``log10_probability``. Unknown
     tokens share one further place in the vocabulary.
     """
-    counts, whole = materialize_measured(
+    counts, whole = measured(
         count_keys(spread(training), _tokens), "unigrams", tokens=F.sum("count"), distinct=F.count("*")
     )
     tokens = whole["tokens"] or 0
