@@ -16,10 +16,9 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
-    "is_prose_element",
+    "element_rank",
     "follows_title",
-    "in_furniture",
-    "in_article",
+    "region",
 )
 
 # Elements by their part in HTML: those within a line, without content, with content that is not read, and so on.
@@ -179,14 +178,21 @@ def page_blocks(html: str) -> list[Block]:
 
 
 def block_features(blocks: list[Block]) -> list[tuple]:
-    """``FEATURES`` for each block. ``in_article`` is -1 outside the article, and 0 on a page that marks none."""
+    """``FEATURES`` for each block.
+
+    ``element_rank`` is 2 for a title, 1 for other headings and paragraphs, and else 0.
+    ``region`` is -2 in furniture, 2 in the article and -1 outside it. On a page that marks no article, it is 1 if the
+    page marks its furniture, and 0 if it marks nothing.
+    """
     edge = Block("", 0, 0.0, "")
-    outside = -1 if any(block.in_article for block in blocks) else 0
+    elsewhere = -1 if any(block.in_article for block in blocks) else int(any(block.in_furniture for block in blocks))
     title = next((number for number, block in enumerate(blocks) if block.element == "h1" and not block.in_furniture), 0)
     return [
         (
             *(block.words, block.link_density, before.words, before.link_density, after.words, after.link_density),
-            *(block.element in _PROSE, number >= title, block.in_furniture, block.in_article or outside),
+            (block.element in _PROSE) + (block.element == "h1"),
+            number >= title,
+            -2 if block.in_furniture else 2 if block.in_article else elsewhere,
         )
         for number, (before, block, after) in enumerate(zip([edge, *blocks], blocks, [*blocks[1:], edge]))
     ]

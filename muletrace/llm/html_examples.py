@@ -6,18 +6,21 @@ and with all, some or none of its regions named in the markup, so the classifier
 
 from __future__ import annotations
 
+import random
 import re
+from itertools import product
 
 from muletrace.llm.html_blocks import Block, block_features
 
 # One entry per block: "+" for content and "-" for boilerplate, the element, its words, and after "/" those in links.
-# "~" is boilerplate that the markup never names, and "!" is such boilerplate inside the article.
+# "~" is boilerplate that the markup never names, and "!" is such boilerplate inside the article. "*" is boilerplate
+# that reads like content, such as comments; it is only used where the markup tells it apart.
 _OUTLINES = {
     "news story": """-div:2/2 -li:1/1 -li:1/1 -li:2/2 -li:1/1 -div:9 +h1:9 +p:42 +p:65/4 +p:18 +h2:4 +p:80/6 +p:7
-        +blockquote:22 +p:51 -h3:2 -li:7/7 -li:9/9 -li:6/6 -div:12/3""",
+        +blockquote:22 +p:51 -h3:2 -li:7/7 -li:9/9 -li:6/6 *h2:2 *p:45 *p:12 *div:70 -div:12/3""",
     "blog post": """-div:24/2 -div:3/3 -li:1/1 -li:1/1 -li:1/1 +h1:6 +p:95 +p:3 +p:38/9 +li:6 +li:11 +li:4 +p:60
-        +pre:14 +p:27/2 !div:4/4 -h3:2 -div:4/2 -div:23 -div:5/2 -div:9 -div:3 -div:8/1""",
-    "short note": "-li:1/1 -li:1/1 -li:1/1 -div:6 +h1:3 +p:12 -div:10",
+        +pre:14 +p:27/2 !div:4/4 -h3:2 -div:4/2 -div:23 -div:5/2 -div:9 -div:3 *p:90 *p:30/1 *div:55 -div:8/1""",
+    "short note": "*p:38/2 *h1:2 -li:1/1 -li:1/1 -li:1/1 -div:6 +h1:3 +p:12 -div:10",
     "one paragraph": "~div:11 -li:2/2 -li:1/1 ~div:5/4 +h1:11 +p:130/3 ~div:7 -li:1/1 -li:2/2 -div:15",
     "manual": """-li:2/2 -li:3/3 -li:2/2 -div:6/5 +h1:2 +p:31/5 +h2:1 +p:9 +pre:3 +td:1 +td:2 +td:8 +td:1 +p:44/12
         +h2:3 +li:14/2 +li:9/3 +p:5 +p:2 !li:3/3 !li:5/5 -div:4/4 -p:13/2""",
@@ -29,30 +32,44 @@ _OUTLINES = {
         ~div:6/6 ~div:9""",
     "untitled letter": "-div:7/7 ~div:3 +p:40 +p:68 +p:15 +p:54 +p:4 -div:5/5 -div:18/4",
     "review with sidebar first": """-p:21/2 -li:1/1 -li:1/1 -h3:2 -li:5/5 -li:8/8 -div:28 -li:4/4 +h1:8 +p:20 +p:75
-        +h3:2 +li:3 +li:5 +p:33 +p:10 ~div:13/13 -div:30/2""",
+        +h3:2 +li:3 +li:5 +p:33 +p:10 ~div:13/13 *div:48 *p:26 -div:30/2""",
+    "story broken by links": """-li:1/1 -li:1/1 +h1:7 +p:2 +p:48 !p:6/6 +p:30 !li:5/5 +div:40 !div:3/3 +p:22 -li:1/1
+        -li:2/2""",
+    "letter under a menu": "-li:2/2 -li:1/1 +p:64",
+    "lead before the title": "-div:6 +p:28 +h1:9 +p:3 +p:77 -div:8/8",
+    "bare text": "+h1:5 +p:60 +p:6 +li:2 +p:34/14 +p:8",
+    "bare paragraph": "+p:24",
+    "essay that ends the page": "-li:1/1 -li:2/2 +p:4 +h1:6 +p:52 +p:6/3 +p:17 +p:140",
 }
-_ENTRY = re.compile(r"([-+~!])(\w+):(\d+)(?:/(\d+))?")
+_ENTRY = re.compile(r"([-+~!*])(\w+):(\d+)(?:/(\d+))?")
 _LENGTH_FACTORS = (0.5, 1.0, 1.5)
 _NAMED_REGIONS = (("furniture", "article"), ("furniture",), ("article",), ())
 
 
+def _rows(entries: list[tuple[str, ...]], factor: float, named: tuple[str, ...]) -> list[tuple[float, ...]]:
+    blocks = [
+        Block(
+            text="",
+            words=max(1, round(int(words) * factor)),
+            link_density=int(linked or 0) / int(words),
+            element=element,
+            in_furniture="furniture" in named and mark in "-*",
+            in_article="article" in named and mark in "+!",
+        )
+        for mark, element, words, linked in entries
+    ]
+    return [tuple(map(float, (*row, entry[0] == "+"))) for row, entry in zip(block_features(blocks), entries)]
+
+
 def labelled_blocks() -> list[tuple[float, ...]]:
-    """Rows of the block features followed by the label, which is 1 for content."""
-    rows = []
-    for entries in map(_ENTRY.findall, _OUTLINES.values()):
-        for factor in _LENGTH_FACTORS:
-            for named in _NAMED_REGIONS:
-                blocks = [
-                    Block(
-                        text="",
-                        words=max(1, round(int(words) * factor)),
-                        link_density=int(linked or 0) / int(words),
-                        element=element,
-                        in_furniture="furniture" in named and mark == "-",
-                        in_article="article" in named and mark in "+!",
-                    )
-                    for mark, element, words, linked in entries
-                ]
-                labelled = zip(block_features(blocks), entries)
-                rows += [tuple(map(float, (*features, entry[0] == "+"))) for features, entry in labelled]
+    """Rows of the block features followed by the label, which is 1 for content.
+
+    Where the article is marked, a block keeps its label whatever its neighbours, so those pages also come shuffled.
+    """
+    rows, order = [], random.Random(0)
+    for outline, factor, named in product(map(_ENTRY.findall, _OUTLINES.values()), _LENGTH_FACTORS, _NAMED_REGIONS):
+        entries = [entry for entry in outline if named or entry[0] != "*"]
+        rows += _rows(entries, factor, named)
+        if "article" in named:
+            rows += _rows(sorted(entries, key=lambda _: order.random()), factor, named)
     return rows
