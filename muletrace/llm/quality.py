@@ -42,10 +42,11 @@ SIGNALS = (
 )
 
 # The model is linear in how far a signal lies beyond each of these many standard deviations of trusted text.
-_KNOTS = np.array([1.0, 2.0, 4.0, 8.0])
+_KNOTS = np.array([2.0, 4.0, 8.0, 16.0])
 _LEAST_DEVIATION = 0.02
-_PENALTY = 1e-4
-_TURNS, _STEPS_PER_TURN = 3, 60
+# Divided by the root of the trusted rows: the fewer they are, the more of the good text looks unusual by chance.
+_PENALTY = 0.01
+_PRIOR_TURNS, _STEPS = 2, 160
 
 
 def _signals(texts: Texts) -> np.ndarray:
@@ -101,13 +102,14 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     """The share of positives among the unlabelled, from the scores of both.
 
     Above a score that only positives reach, it is the ratio of the two tails. The score is chosen where an upper
-    confidence bound on that ratio is least.
+    confidence bound on that ratio is least. The scores were fitted to these very positives, so one more is taken to
+    lie below it; erring on that side keeps good text.
     """
     cuts = np.unique(positive)
     tails = [1 - np.searchsorted(np.sort(scores), cuts) / len(scores) for scores in (positive, unlabelled)]
     margin = sum(math.sqrt(math.log(4 / 0.1) / (2 * len(scores))) for scores in (positive, unlabelled))
     best = np.argmin((tails[1] + margin) / tails[0])
-    return min(1.0, float(tails[1][best] / tails[0][best]))
+    return min(1.0, float(tails[1][best] / tails[0][best]) * (1 + 1 / len(positive)))
 
 
 def risk_gradient(weights: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
@@ -124,15 +126,17 @@ def risk_gradient(weights: np.ndarray, positive: np.ndarray, unlabelled: np.ndar
 def _fit_shard(positive: np.ndarray, unlabelled: np.ndarray, known_prior: float | None) -> tuple[np.ndarray, float]:
     """Weights and prior. The first turn assumes an even mixture, which is enough to rank the texts."""
     positive, unlabelled = positive.astype(np.float32), unlabelled.astype(np.float32)
-    weights, prior = np.zeros(positive.shape[1], np.float32), known_prior or 0.5
-    penalty = np.append(0, np.full(len(weights) - 1, _PENALTY)).astype(np.float32)
-    for turn in range(_TURNS):
-        if turn and not known_prior:
-            prior = estimate_prior(positive @ weights, unlabelled @ weights)
-        weights = minimise(
-            lambda at: risk_gradient(at, positive, unlabelled, prior) + penalty * at, weights, _STEPS_PER_TURN, rate=0.2
-        )
-    return weights, prior
+    start = np.zeros(positive.shape[1], np.float32)
+    penalty = np.append(0, np.full(len(start) - 1, _PENALTY / math.sqrt(len(positive)))).astype(np.float32)
+
+    def fit(prior: float, steps: int) -> np.ndarray:
+        return minimise(lambda at: risk_gradient(at, positive, unlabelled, prior) + penalty * at, start, steps, 0.2)
+
+    prior = known_prior or 0.5
+    for _ in range(0 if known_prior else _PRIOR_TURNS):
+        ranking = fit(prior, _STEPS // 4)
+        prior = estimate_prior(positive @ ranking, unlabelled @ ranking)
+    return fit(prior, _STEPS), prior
 
 
 def _scores(texts: Texts, centre: np.ndarray, deviation: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -172,7 +176,8 @@ class QualityClassifier:
 
         def fit_shard(shard: pa.Table) -> pa.Table:
             weights, found = _fit_shard(_basis(positive, *scale), _basis(_as_matrix(shard), *scale), prior)
-            return pa.table({"place": np.arange(len(weights) + 1), "part": np.append(weights, found) * len(shard) / rows})
+            part = np.append(weights, found) * len(shard) / rows
+            return pa.table({"place": np.arange(len(part)), "part": part})
 
         shards = web.withColumn("shard", F.pmod("lot", F.lit(math.ceil(rows / shard_rows)))).groupBy("shard")
         parts = shards.applyInArrow(fit_shard, "place long, part double").groupBy("place").sum("part")
