@@ -20,6 +20,8 @@ from muletrace.llm.text import word_count, words
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 
+Packing = tuple[list[int], list[int], list[int]]
+
 _LAYOUT = "sequence_id long, capacity long, offset long, doc_id long, copy long, start long, length long"
 
 
@@ -28,21 +30,15 @@ def training_costs(lengths: Sequence[int] = LENGTHS, overhead: float = 64, atten
     return {length: overhead + length + attention * length**2 for length in lengths}
 
 
-def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
-    """The bin and the offset of each item, placed in the order given, and the capacity of each bin.
-
-    An item goes to the open bin, of whatever capacity, that it leaves the least room in. If it fits none, it opens
-    the capacity with the least cost per token that is still there to fill it. In the end each bin shrinks to the
-    cheapest capacity that holds its contents.
-    """
+def _place(lengths: Sequence[int], costs: Mapping[int, float], least_opened: int) -> Packing:
     bins, offsets, contents, by_room = [], [], [], []
-    unplaced = sum(lengths)
+    unplaced, opened = sum(lengths), [(size, cost) for size, cost in costs.items() if size >= least_opened]
     for length in lengths:
         tightest = bisect_left(by_room, (length, 0))
         if tightest < len(by_room):
             room, chosen = by_room.pop(tightest)
         else:
-            _, room = min((cost / min(size, unplaced), size) for size, cost in costs.items() if size >= length)
+            _, room = min((cost / min(size, unplaced), size) for size, cost in opened if size >= length)
             chosen = len(contents)
             contents.append(0)
         bins.append(chosen)
@@ -54,6 +50,20 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[list[i
     return bins, offsets, [min((cost, size) for size, cost in costs.items() if size >= used)[1] for used in contents]
 
 
+def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> Packing:
+    """The bin and the offset of each item, placed in the order given, and the capacity of each bin.
+
+    An item goes to the open bin, of whatever capacity, that it leaves the least room in. If it fits none, it opens
+    the capacity with the least cost per token that is still there to fill it. In the end each bin shrinks to the
+    cheapest capacity that holds its contents.
+
+    Awkward sizes can leave cheap small bins half empty. So this is also tried with the smaller capacities reached only
+    by shrinking, and the cheapest outcome is kept. It never costs more than best fit at the longest length alone.
+    """
+    trials = (_place(lengths, costs, least_opened) for least_opened in sorted(costs))
+    return min(trials, key=lambda packing: sum(costs[capacity] for capacity in packing[2]))
+
+
 def pack(
     docs: DataFrame, costs: Mapping[int, float] | None = None, size: Column | None = None, shard_pieces: int = 20_000
 ) -> DataFrame:
