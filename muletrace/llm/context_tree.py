@@ -160,8 +160,8 @@ class ContextTree:
         schema = "name long, zeros double, ones double, log_weighted double"
         roots = shards.applyInArrow(lambda shard: _subtree_roots(depth, shard), schema)
         top = _weigh_top(roots.groupBy(F.shiftright("name", 8).alias("name")).sum(*_Nodes._fields[1:]).toArrow())
-        coded = shards.applyInArrow(lambda shard: _code_lengths(depth, *top, shard), "key long, count long, bits double")
-        return stored(coded, "code")
+        schema = "key long, count long, bits double"
+        return stored(shards.applyInArrow(lambda shard: _code_lengths(depth, *top, shard), schema), "code")
 
     def score(self, docs: DataFrame, head_rows: int = 1_000_000) -> DataFrame:
         """Per row of ``docs``: ``doc_id``, ``n_bytes`` coded, their ``bits``, ``bits_per_byte``, ``log10_probability``.

@@ -57,7 +57,7 @@ class ChainModel(NamedTuple):
 
     @classmethod
     def fit(
-        cls, features: Sequence[np.ndarray], tags: np.ndarray, offsets: np.ndarray, penalties: Sequence[float], steps: int
+        cls, features: list[np.ndarray], tags: np.ndarray, offsets: np.ndarray, penalties: Sequence[float], steps: int
     ) -> ChainModel:
         """Maximise the likelihood of ``tags``. Each array of ``features`` has a key per token, and its own L2 penalty.
 

@@ -79,11 +79,11 @@ class BlockClassifier:
 
     @classmethod
     def fit(cls, labelled: DataFrame, depth: int = 7, least_blocks: int = 3) -> BlockClassifier:
-        """Learn from blocks with the columns ``FEATURES`` and a ``label``, 1 for content. Rows with nulls are skipped."""
+        """Learn from blocks with ``FEATURES`` and a ``label``, 1 for content. Rows with nulls are skipped."""
         rows = labelled.select(*FEATURES, F.col("label").cast("double")).dropna()
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-        model = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=least_blocks, maxBins=128, seed=0).fit(vectors)
-        return cls(_read_tree(iter(model.toDebugString.splitlines()[1:])))
+        learner = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=least_blocks, maxBins=128, seed=0)
+        return cls(_read_tree(iter(learner.fit(vectors).toDebugString.splitlines()[1:])))
 
     @classmethod
     def built_in(cls, spark: SparkSession) -> BlockClassifier:

@@ -105,9 +105,7 @@ def _declared(files: DataFrame, templates: Sequence[tuple[str, str]], min_simila
 
 def _inherited(files: DataFrame) -> DataFrame:
     """Per ``directory``, the finding of the licence file ``above`` it: in itself, or else in its nearest ancestor."""
-    unrecognised = F.struct(
-        F.lit(False).alias("grants"), F.lit(None).cast("double").alias("similarity"), F.lit(UNRECOGNISED).alias("license")
-    )
+    unrecognised = F.expr(f"struct(false AS grants, double(NULL) AS similarity, '{UNRECOGNISED}' AS license)")
     ruling = F.struct(F.coalesce("own", unrecognised).alias("finding"), "path")
     licensed = files.where("is_license_file").groupBy(F.col("directory").alias("ancestor"))
     ancestors = F.transform("directory", lambda _, depth: F.slice("directory", 1, depth + 1))

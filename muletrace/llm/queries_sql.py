@@ -30,7 +30,8 @@ LEFT JOIN (SELECT one AS doc_id, count(*) AS n_links FROM links GROUP BY one) US
 SOURCE_TARGETS = f"""
 WITH RECURSIVE sizes AS (SELECT doc_id, source, len({_WORDS}) AS size FROM documents),
 sources AS (
-    SELECT source, sum(size)::BIGINT AS source_size, (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1 AS weight
+    SELECT source, sum(size)::BIGINT AS source_size,
+        (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1 AS weight
     FROM sizes GROUP BY source),
 levels(level) AS (
     SELECT sum(source_size) / sum(weight) FROM sources

@@ -187,7 +187,8 @@ class ToxicityTagger:
             edges = np.clip(spans.flatten().field(edge).fill_null(0).to_numpy(), 0, np.diff(bounds)[text])
             return np.searchsorted(np.sort(bounds[text] + edges), token_starts, "right")
 
-        return cls(ChainModel.fit(_features(tokens), passed("start") > passed("end"), tokens.offsets, _PENALTIES, steps))
+        tags = passed("start") > passed("end")
+        return cls(ChainModel.fit(_features(tokens), tags, tokens.offsets, _PENALTIES, steps))
 
     @classmethod
     def from_labels(
