@@ -2,9 +2,12 @@
 
 1. A payment is *relayed* if it forwards a recent receipt less a small fee, and so is that receipt. Cycles, stacks,
    walks and the scatter and gather shapes consist of relayed transfers; fans and bipartite layers of the others.
-2. Time is cut into slots, and an account's transfers of one kind in consecutive slots are an *episode*. A long
-   episode is everyday business, and does not tie its counterparties together.
-3. Episodes that transfers connect are a *scheme*, which is named after the degrees of its accounts.
+2. Time is cut into slots, and an account's transfers of one kind in consecutive slots are an *episode*.
+3. Short episodes that transfers connect are a *scheme*. A long episode would tie a busy account's counterparties into
+   one, so it is cut into overlapping windows, and each window is a scheme of its own.
+4. A scheme is named after the degrees of its accounts.
+
+Every payment with a time and two accounts is searched, whatever its amount. Size, amounts and duration only rank.
 """
 
 from __future__ import annotations
@@ -15,54 +18,80 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from muletrace.functions.arithmetic import or_zero
-from muletrace.functions.clock import DAY, HOUR
+from muletrace.functions.arithmetic import or_zero, total
+from muletrace.functions.clock import DAY, HOUR, epoch_micros, whole_minutes
 from muletrace.graph.components import weak_components
 from muletrace.graph.layout import account_graph
 from muletrace.operators.joins import lookup
-from muletrace.operators.ordering import first_per_group
-from muletrace.operators.patterns import forwards_receipt, timed_payments, with_latest_receipt
+from muletrace.operators.ordering import first_per_group, with_running
+from muletrace.operators.patterns import timed_payments
 from muletrace.sources.scratch import materialize
 
-# The range of receipts that a payment could stem from is cut into this many bands of amounts.
-_BANDS = 4
+_RELAY_CELL = ["account_id", "band", "slot", "bands_up", "slots_back"]
 
 
 @dataclass(frozen=True)
 class SchemeRules:
-    """What counts as a scheme. A slot lasts ``max_hold`` microseconds for relayed transfers, else ``burst_slot``."""
+    """What counts as a scheme. Times are in microseconds.
+
+    A slot lasts ``max_hold`` for relayed transfers, and ``burst_slot`` for others. An episode of more than
+    ``short_slots`` is long. Any stretch of it of up to ``window_slots`` lies whole in one of its windows.
+    """
 
-    min_usd: float = 1_000
     max_fee: float = 0.05
-    max_hold: int = DAY
+    max_hold: int = 2 * DAY
     burst_slot: int = 8 * HOUR
-    max_episode_slots: int = 5
+    short_slots: int = 5
+    window_slots: int = 9
     min_counterparties: int = 3
     # Fans, layers and single relays abound in honest traffic, and only stand out by the size of their payments.
     notable_usd: float = 5_000
 
 
-def _relayed(transfers: DataFrame, rules: SchemeRules) -> DataFrame:
-    """The ``tx_id`` of each relayed transfer. A payment tries the latest receipt in each band, not every receipt."""
-    band = F.floor(F.log("amount_usd") / (-math.log1p(-rules.max_fee) / _BANDS))
-    key, facts = ["account_id", "band"], ["tx_id", "at", "amount_usd"]
-    receipts = transfers.select("to_account", band, *facts).toDF(*key, *facts)
-    tries = transfers.select("from_account", F.explode(F.sequence(band, band + _BANDS)), *facts).toDF(*key, *facts)
-    # Most bands of an account never see a receipt, and a plain join rules those out more cheaply.
-    payments = materialize(lookup(tries, receipts.select(key).distinct(), key, "left_semi"), "payments")
-    return (
-        with_latest_receipt(payments, receipts, key, rules.max_hold)
-        .where(forwards_receipt(1 - rules.max_fee))
-        .select(F.explode(F.array("tx_id", "receipt.tx_id")).alias("tx_id"))
-        .distinct()
+def relayed_transfers(transfers: DataFrame, rules: SchemeRules) -> DataFrame:
+    """The ``tx_id`` of each payment that forwards any receipt within the fee and the hold, and of each such receipt.
+
+    Amounts are cut into bands as wide as the fee, so a payment's receipts lie in two bands and two slots. In each of
+    those four cells, one bound on the time and one on the amount are left to check. With suitable signs, a partner
+    then exists exactly if the running maximum of the other side's ``level`` reaches one's own. No pair is ever listed.
+    """
+    keeps, hold, at, usd = 1 - rules.max_fee, rules.max_hold, F.col("at"), F.col("amount_usd")
+    pays, up, back = F.col("pays"), F.col("bands_up"), F.col("slots_back")
+    ends = F.stack(F.lit(2), "from_account", F.lit(1), "to_account", F.lit(0)).alias("account_id", "pays")
+    entries = (
+        transfers.where(usd > 0)
+        .select("tx_id", at, usd, ends)
+        .withColumn("bands_up", F.explode(F.lit([0, 1])))
+        .withColumn("slots_back", F.explode(F.lit([0, 1])))
+        .withColumns(
+            {
+                "band": F.floor(F.log(usd) / -math.log(keeps)) + pays * up,
+                "slot": F.floor(at / hold) - pays * back,
+                "moment": (1 - 2 * back) * (2 * (at - pays * back * hold) + 1 - pays),
+                "level": F.when(up == 0, usd).when(pays == 1, -usd).otherwise(-usd * keeps),
+            }
+        )
     )
+    # Most cells hold payments or receipts but not both, and a plain join rules those out more cheaply.
+    entries = entries.withColumn("cell", F.xxhash64(*_RELAY_CELL))
+    mixed = entries.groupBy("cell").agg((F.min(pays) < F.max(pays)).alias("is_mixed")).where("is_mixed")
+    entries = materialize(lookup(entries, materialize(mixed, "cells"), "cell", "left_semi"), "entries")
+
+    # Payments look back for a receipt. With all signs turned round, receipts look ahead for a payment.
+    sign = F.col("sign")
+    seeks, moment, level = (pays == 1) == (sign == 1), sign * F.col("moment"), sign * F.col("level")
+    both_ways = entries.withColumn("sign", F.explode(F.lit([1, -1])))
+    offers = {"best_offer": F.when(~seeks, level)}
+    offered = with_running(both_ways, [*_RELAY_CELL, "sign"], F.floor(moment / HOUR), [moment], maxima=offers)
+    return offered.where(seeks & (F.col("best_offer") >= level)).select("tx_id").distinct()
 
 
 def _between_episodes(transfers: DataFrame, rules: SchemeRules) -> DataFrame:
-    """Add ``src`` and ``dst``, the names of the episodes at the two ends of each transfer.
+    """Add the episodes at the two ends of each transfer.
 
     An account has separate episodes in each of its roles: relaying money, sending other money, and receiving it.
-    An end that ties its transfer to no other, because the episode is long or has just that transfer, is null.
+    ``src`` and ``dst`` name an end's episode if that is short and has other transfers too. ``src_windows`` and
+    ``dst_windows`` name the one or two windows that hold the transfer if it is long.
     """
 
     def role(account: str, otherwise: str) -> Column:
@@ -73,32 +102,36 @@ def _between_episodes(transfers: DataFrame, rules: SchemeRules) -> DataFrame:
     transfers = materialize(transfers.withColumns({**roles, "slot": F.floor(F.col("at") / slot_length)}), "transfers")
     # These windows hold a few rows per calendar day at most.
     in_order, in_episode = Window.partitionBy("role").orderBy("slot"), Window.partitionBy("role", "episode")
-    ties = (F.count("*").over(in_episode) <= rules.max_episode_slots) & (F.sum("count").over(in_episode) > 1)
+    length, place = F.count("*").over(in_episode), F.col("slot") - F.min("slot").over(in_episode)
+    name, is_long, stride = F.concat_ws(" ", "episode", "role"), F.col("length") > rules.short_slots, rules.window_slots
+    stretch, last_window = F.floor(F.col("place") / stride), F.greatest(F.ceil(F.col("length") / stride) - 2, F.lit(0))
+    windows = F.sequence(F.greatest(stretch - 1, F.lit(0)), F.least(stretch, last_window))
+    window_names = F.transform(windows, lambda window: F.concat_ws(" ", F.lit("window"), window, name))
     episodes = (
         transfers.select(F.explode(F.array(*roles)).alias("role"), "slot")
         .groupBy("role", "slot")
         .count()
         .withColumn("episode", F.col("slot") - F.row_number().over(in_order))
-        .withColumn("ties", ties)
-        .where("ties")
-        .select("role", "slot", F.concat_ws(" ", "episode", "role").alias("name"))
+        .withColumns({"length": length, "place": place, "transfers": F.sum("count").over(in_episode)})
+        .where(F.col("transfers") > 1)
+        .select("role", "slot", F.when(~is_long, name).alias("name"), F.when(is_long, window_names).alias("windows"))
     )
     episodes = materialize(episodes, "episodes")
     for end in roles:
         transfers = lookup(transfers, episodes.withColumnRenamed("role", end), [end, "slot"], "left")
-        transfers = transfers.drop(end).withColumnRenamed("name", end)
-    return transfers
+        transfers = transfers.drop(end).withColumnsRenamed({"name": end, "windows": f"{end}_windows"})
+    return materialize(transfers, "ends")
 
 
 def _connected(transfers: DataFrame) -> DataFrame:
     """The transfers that an episode ties to others, each with the ``group`` of all that are tied together."""
     episode = F.coalesce("src", "dst")
-    tied = materialize(transfers.where(episode.isNotNull()), "tied")
+    tied = transfers.where(episode.isNotNull())
     as_edge = {"tx_count": F.lit(1), "total_usd": F.lit(0.0), "any_laundering": F.lit(0)}
     graph = account_graph(tied.select("src", "dst").dropna().distinct().withColumns(as_edge))
     components = graph.named(weak_components(graph)).withColumnRenamed("account_id", "episode")
     located = lookup(tied.withColumn("episode", episode), components, "episode", "left")
-    return materialize(located.withColumn("group", F.coalesce(F.col("wcc_id").cast("string"), "episode")), "groups")
+    return located.withColumn("group", F.coalesce(F.col("wcc_id").cast("string"), "episode"))
 
 
 def _typology(rules: SchemeRules) -> Column:
@@ -108,50 +141,47 @@ def _typology(rules: SchemeRules) -> Column:
     widest_out, widest_in, wide = F.max("out_degree"), F.max("in_degree"), rules.min_counterparties
     # The links beyond those of a tree. Each closes a loop, if directions are ignored.
     loops = F.sum("out_degree") - F.count("*") + 1
-    notable = F.sum("notable_links") * 2 > F.sum("out_degree")
     relay_shape = (
         F.when((sources + sinks == 0) & (loops > 1), "DOUBLE CYCLE")
         .when((sources == 0) | (sinks == 0), "CYCLE")
         .when((loops > 0) & (widest_out > 1) & (widest_in > 1), "SCATTER-GATHER")
         .when(F.max(F.least("in_degree", "out_degree")) >= wide, "GATHER-SCATTER")
         .when(middles > 1, "RANDOM")
-        .when(notable & (middles == 1), "STACK")
+        .when(middles == 1, "STACK")
     )
     burst_shape = (
         F.when(loops > 1, "BIPARTITE")
         .when((widest_out >= wide) & (widest_out >= widest_in), "FAN-OUT")
         .when(widest_in >= wide, "FAN-IN")
     )
-    return F.when(F.bool_or("relayed"), relay_shape).when(notable, burst_shape)
+    return F.when(F.bool_or("relayed"), relay_shape).otherwise(burst_shape)
 
 
 def find_schemes(silver: DataFrame, rules: SchemeRules = SchemeRules()) -> DataFrame:
-    """The transfers that belong to a scheme, with its ``typology`` and its ``scheme_id``, the first ``tx_id`` in it.
+    """A row for each transfer and scheme that holds it, with the scheme's ``typology`` and its ``scheme_id``.
 
     The parallel strands of a stack share no account, so each is a scheme of its own.
     """
     columns = ("tx_id", "ts", "from_account", "to_account", "amount_usd")
-    transfers = timed_payments(silver).where(F.col("amount_usd") >= rules.min_usd).select(*columns, "at")
-    relayed = _relayed(transfers, rules).withColumn("relayed", F.lit(True))
-    transfers = transfers.join(relayed, "tx_id", "left").fillna({"relayed": False})
-    grouped = _connected(_between_episodes(transfers, rules))
+    transfers = timed_payments(silver).select(*columns, "at")
+    relayed = relayed_transfers(transfers, rules).withColumn("relayed", F.lit(True))
+    ends = _between_episodes(transfers.join(relayed, "tx_id", "left").fillna({"relayed": False}), rules)
+    windowed = ends.withColumn("group", F.explode(F.flatten(F.array_compact(F.array("src_windows", "dst_windows")))))
+    grouped = _connected(ends).select("group", "relayed", *columns).union(windowed.select("group", "relayed", *columns))
+    grouped = materialize(grouped, "groups")
 
     outgoing = F.col("end") == 0
     shapes = (
-        grouped.groupBy("group", "relayed", "from_account", "to_account")
-        .agg(F.min("tx_id").alias("first_tx"), (F.max("amount_usd") >= rules.notable_usd).alias("notable"))
+        grouped.select("group", "relayed", "from_account", "to_account")
+        .distinct()
         .select("*", F.posexplode(F.array("from_account", "to_account")).alias("end", "account_id"))
         .groupBy("group", "relayed", "account_id")
-        .agg(
-            F.min("first_tx").alias("first_tx"),
-            F.count_if(outgoing).alias("out_degree"),
-            F.count_if(~outgoing).alias("in_degree"),
-            F.count_if(outgoing & F.col("notable")).alias("notable_links"),
-        )
+        .agg(F.count_if(outgoing).alias("out_degree"), F.count_if(~outgoing).alias("in_degree"))
         .groupBy("group")
-        .agg(F.min("first_tx").alias("scheme_id"), _typology(rules).alias("typology"))
+        .agg(_typology(rules).alias("typology"))
     )
-    return lookup(grouped, shapes.where(F.isnotnull("typology")), "group").select("scheme_id", "typology", *columns)
+    scheme_id = F.shiftrightunsigned(F.xxhash64("group"), 1).alias("scheme_id")
+    return lookup(grouped, shapes.where(F.isnotnull("typology")), "group").select(scheme_id, "typology", *columns)
 
 
 def _overlaps(schemes: DataFrame, truth: DataFrame) -> DataFrame:
@@ -167,8 +197,13 @@ def _overlaps(schemes: DataFrame, truth: DataFrame) -> DataFrame:
     )
 
 
-def describe_schemes(schemes: DataFrame, truth: DataFrame) -> DataFrame:
-    """One row per scheme, with the confirmed attempt that lists most of its transfers, if any lists one."""
+def _is_notable(rules: SchemeRules) -> Column:
+    """Aggregate over the transfers of a scheme: whether most of them are large."""
+    return F.count_if(F.col("amount_usd") >= rules.notable_usd) * 2 > F.count("*")
+
+
+def describe_schemes(schemes: DataFrame, truth: DataFrame, rules: SchemeRules = SchemeRules()) -> DataFrame:
+    """One row per scheme, with figures to rank it by, and the confirmed attempt that lists most of its transfers."""
     sent = F.col("end") == 0
     sizes = (
         schemes.select("*", F.posexplode(F.array("from_account", "to_account")).alias("end", "account_id"))
@@ -177,9 +212,12 @@ def describe_schemes(schemes: DataFrame, truth: DataFrame) -> DataFrame:
             F.min("account_id").alias("first_account"),
             F.count_distinct("account_id").alias("accounts"),
             F.count_if(sent).alias("n_transfers"),
-            F.sum(F.when(sent, F.col("amount_usd"))).alias("total_usd"),
+            total("amount_usd", sent).alias("total_usd"),
+            F.min("amount_usd").alias("min_usd"),
+            _is_notable(rules).alias("notable"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
+            whole_minutes(epoch_micros(F.max("ts")) - epoch_micros(F.min("ts"))).alias("duration_minutes"),
         )
     )
     closest = first_per_group(
@@ -189,7 +227,7 @@ def describe_schemes(schemes: DataFrame, truth: DataFrame) -> DataFrame:
     return described.withColumn("confirmed_transfers", or_zero("confirmed_transfers"))
 
 
-def score_schemes(schemes: DataFrame, truth: DataFrame) -> DataFrame:
+def score_schemes(schemes: DataFrame, truth: DataFrame, rules: SchemeRules = SchemeRules()) -> DataFrame:
     """Per typology: the share of its schemes that touch a confirmed attempt, and of its attempts that a scheme touches.
 
     ``attempts_named`` are the attempts that a scheme of the very same typology touches.
@@ -197,11 +235,16 @@ def score_schemes(schemes: DataFrame, truth: DataFrame) -> DataFrame:
     overlaps = _overlaps(schemes, truth)
     named_rightly = F.bool_or(F.col("typology") == F.col("confirmed_typology")).alias("named")
     precision = (
-        schemes.select("scheme_id", "typology")
-        .distinct()
+        schemes.groupBy("scheme_id", "typology")
+        .agg(_is_notable(rules).alias("notable"))
         .join(overlaps.groupBy("scheme_id").agg(named_rightly), "scheme_id", "left")
         .groupBy("typology")
-        .agg(F.count("*").alias("schemes"), F.count("named").alias("schemes_confirmed"))
+        .agg(
+            F.count("*").alias("schemes"),
+            F.count("named").alias("schemes_confirmed"),
+            F.count_if("notable").alias("notable_schemes"),
+            F.count_if(F.col("notable") & F.isnotnull("named")).alias("notable_confirmed"),
+        )
     )
     recall = (
         truth.select("attempt_id", "typology")
@@ -216,6 +259,7 @@ def score_schemes(schemes: DataFrame, truth: DataFrame) -> DataFrame:
     )
     shares = {
         "scheme_precision": F.try_divide("schemes_confirmed", "schemes"),
+        "notable_precision": F.try_divide("notable_confirmed", "notable_schemes"),
         "attempt_recall": F.try_divide("attempts_found", "attempts"),
     }
     return precision.join(recall, "typology", "full").fillna(0).withColumns(shares)

@@ -1,19 +1,20 @@
 """Patterns in an account's payments over time: structuring, bursts, pass-through and round trips.
 
 None of these pairs transfers up. Transfers at the same instant are merged first, and a sliding period is a running
-sum over the moments at which transfers enter and leave it. That sum is cut into minutes, so a clearing account
-with a third of all transfers is spread over the cluster like any other.
+sum over the moments at which transfers enter and leave it. Time is cut into slots as long as the period, and what is
+still open at the end of a slot enters the next one again. So a window holds one account's distinct moments in one
+slot, even for a clearing account with a third of all transfers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from muletrace.functions.arithmetic import total
-from muletrace.functions.clock import DAY, MINUTE, epoch_micros, floor_micros, from_epoch_micros, whole_minutes
+from muletrace.functions.clock import DAY, epoch_micros, floor_micros, from_epoch_micros, whole_minutes
 from muletrace.functions.reasons import is_structuring
 from muletrace.functions.transfers import between_two_accounts
 from muletrace.operators.joins import lookup
@@ -27,8 +28,8 @@ def timed_payments(clean_transfers: DataFrame) -> DataFrame:
     return payments.withColumn("at", epoch_micros(F.col("ts")))
 
 
-def _minute_of(column: str) -> Column:
-    return floor_micros(F.col(column), MINUTE)
+def _so_far_in_slot(keys: Sequence[str], moment: str, period: int) -> WindowSpec:
+    return Window.partitionBy(*keys, floor_micros(F.col(moment), period)).orderBy(moment)
 
 
 def structuring_accounts(clean_transfers: DataFrame) -> DataFrame:
@@ -67,12 +68,11 @@ def peak_velocity(clean_transfers: DataFrame, period: int = DAY) -> DataFrame:
         )
     )
     ticks = materialize(ticks, "ticks")
-    changes = ticks.select("account_id", F.stack(F.lit(2), at, n_tx, at + period, -n_tx).alias("moment", "change"))
-    levels = with_running(
-        changes, ["account_id"], _minute_of("moment"), ["moment", "change"], {"level": F.col("change")}
-    )
-    peak = F.min_by("moment", F.struct(-F.col("level"), "moment"))
-    peaks = levels.where(F.col("change") > 0).groupBy("account_id").agg(peak.alias("end"))
+    events = F.stack(F.lit(3), at, n_tx, floor_micros(at, period) + period, n_tx, at + period, -n_tx)
+    changes = ticks.select("account_id", events.alias("moment", "change"))
+    levels = changes.withColumn("level", F.sum("change").over(_so_far_in_slot(["account_id"], "moment", period)))
+    # The level only ever rises at a transfer, so that is where it first reaches its peak.
+    peaks = levels.groupBy("account_id").agg(F.min_by("moment", F.struct(-F.col("level"), "moment")).alias("end"))
     return (
         lookup(ticks, peaks, "account_id")
         .where((at > F.col("end") - period) & (at <= F.col("end")))
@@ -88,30 +88,26 @@ def with_latest_receipt(payments: DataFrame, receipts: DataFrame, keys: Sequence
     receipts at one instant it is the one with the largest id.
     """
     at, cell = F.col("at"), [*keys, "at"]
-    # Money can be forwarded from one microsecond after it arrives.
-    available = receipts.select(*keys, (at + 1).alias("at"), F.struct(at, "tx_id", "amount_usd").alias("arrived"))
-    moments = (
+    # Money can be forwarded from one microsecond after it arrives, and in the next slot too.
+    moments = F.explode(F.array(at + 1, floor_micros(at + 1, max_hold) + max_hold)).alias("moment")
+    available = receipts.select(*keys, moments, F.struct(at, "tx_id", "amount_usd")).toDF(*cell, "arrived")
+    funded = (
         available.unionByName(payments.select(cell), allowMissingColumns=True)
         .groupBy(cell)
-        .agg(F.max("arrived").alias("arrived"))
+        .agg(F.max("arrived").alias("arrived"), F.bool_or(F.isnull("arrived")).alias("pays"))
+        .withColumn("receipt", F.max("arrived").over(_so_far_in_slot(keys, "at", max_hold)))
+        .where(F.col("pays") & (at - F.col("receipt.at") <= max_hold))
     )
-    latest = with_running(moments, keys, _minute_of("at"), [at], maxima={"receipt": F.col("arrived")})
-    funded = latest.where(at - F.col("receipt.at") <= max_hold)
     return lookup(payments, funded.select(*cell, "receipt"), cell)
 
 
-def forwards_receipt(min_share: float) -> Column:
-    """After :func:`with_latest_receipt`: the payment is from ``min_share`` to all of the receipt."""
-    return F.col("amount_usd").between(F.col("receipt.amount_usd") * min_share, F.col("receipt.amount_usd"))
-
-
 def rapid_pass_through(silver: DataFrame, max_hold: int = DAY, min_share: float = 0.9) -> DataFrame:
     """Payments that forward ``min_share`` to all of the sender's latest receipt within ``max_hold`` microseconds."""
     transfers = timed_payments(silver).where(F.col("amount_usd") > 0)
     payments, receipts = (transfers.withColumnRenamed(end, "account_id") for end in ("from_account", "to_account"))
     return (
         with_latest_receipt(payments, receipts, ["account_id"], max_hold)
-        .where(forwards_receipt(min_share))
+        .where(F.col("amount_usd").between(F.col("receipt.amount_usd") * min_share, F.col("receipt.amount_usd")))
         .select(
             F.col("tx_id").alias("out_tx_id"),
             F.col("receipt.tx_id").alias("in_tx_id"),
@@ -145,7 +141,7 @@ def daily_round_trips(ticks: DataFrame) -> DataFrame:
     running = with_running(
         moments,
         pair,
-        _minute_of("moment"),
+        floor_micros(moment, DAY),
         [moment],
         sums={"open": F.col("opened") - F.col("expired")},
         maxima={"last_sent": F.when(F.col("opened") > 0, moment - 1)},

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from muletrace.functions.transfers import between_two_accounts
 from muletrace.graph import typologies
 from muletrace.graph.features import graph_features
+from muletrace.graph.typologies import SchemeRules
 from muletrace.model import metrics
 from muletrace.operators import evaluation, truth
 from muletrace.operators.accounts import account_totals
@@ -95,20 +96,21 @@ def typology_reason_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.reason_recall_by_typology(upstream.attempt_members(spark, data_dir), features)
 
 
-def _schemes_and_truth(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def _schemes_and_truth(spark: SparkSession, data_dir: str, rules: SchemeRules) -> list[DataFrame]:
     columns = ("ts", "from_account", "to_account", "amount_usd", "is_self_loop")
+    silver = upstream.numbered_transfers(spark, data_dir, columns)
     return run_concurrently(
         spark,
-        lambda: materialize(typologies.find_schemes(upstream.numbered_transfers(spark, data_dir, columns)), "schemes"),
+        lambda: materialize(typologies.find_schemes(silver, rules), "schemes"),
         lambda: materialize(upstream.truth(spark, data_dir), "truth"),
     )
 
 
-def typology_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def typology_detection(spark: SparkSession, data_dir: str, rules: SchemeRules = SchemeRules()) -> DataFrame:
     """The groups of transfers that are shaped like a typology, each with the confirmed attempt that it overlaps."""
-    return typologies.describe_schemes(*_schemes_and_truth(spark, data_dir))
+    return typologies.describe_schemes(*_schemes_and_truth(spark, data_dir, rules), rules)
 
 
-def typology_detection_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def typology_detection_scores(spark: SparkSession, data_dir: str, rules: SchemeRules = SchemeRules()) -> DataFrame:
     """The precision and recall of :func:`typology_detection` for each typology."""
-    return typologies.score_schemes(*_schemes_and_truth(spark, data_dir))
+    return typologies.score_schemes(*_schemes_and_truth(spark, data_dir, rules), rules)

@@ -1,15 +1,17 @@
+import random
 from datetime import timedelta
+from itertools import permutations
 
-from muletrace.graph.typologies import describe_schemes, find_schemes
+from muletrace.graph.typologies import SchemeRules, describe_schemes, find_schemes, relayed_transfers
 from muletrace.operators.cleaning import clean_and_number
 from muletrace.queries.evaluation import typology_detection_scores
-from tests.support import NOON, assert_same_rows, feed, pay, table
+from tests.support import NOON, assert_same_rows, feed, keyed, pay, table
 
 
-def trail(accounts, usd):
-    """Money that moves on every hour, less two percent."""
+def trail(accounts, usd, hours=1):
+    """Money that moves on every few hours, less two percent."""
     hops = enumerate(zip(accounts, accounts[1:]))
-    return [pay(sender, receiver, usd * 0.98**hop, NOON + timedelta(hours=hop)) for hop, (sender, receiver) in hops]
+    return [pay(*ends, usd * 0.98**hop, NOON + timedelta(hours=hours * hop)) for hop, ends in hops]
 
 
 def test_each_planted_shape_is_found_and_named(spark, fx_rates):
@@ -21,12 +23,12 @@ def test_each_planted_shape_is_found_and_named(spark, fx_rates):
         "RANDOM": trail(["w1", "w2", "w3", "w4"], 3000),
         "STACK": trail(["k1", "k2", "k3"], 9000),
         "BIPARTITE": [pay(f"left{left}", f"right{right}", 9000.0) for left in range(2) for right in range(3)],
-        "FAN-OUT": [pay("o", f"o{n}", 9000.0) for n in range(4)],
+        "FAN-OUT": [*(pay("o", f"o{n}", 9000.0) for n in range(4)), pay("o", "o9", None)],
         "FAN-IN": [pay(f"i{n}", "i", 9000.0) for n in range(4)],
     }
     everyday = [pay("shop", f"supplier{n}", 9000.0, NOON + timedelta(hours=6 * n)) for n in range(12)]
     small = [pay("parent", f"child{n}", 50.0) for n in range(4)]
-    odd = [pay("o", "o", 9000.0), pay("o", None, 9000.0), pay("o", "o9", None), pay("o", "o8", 9000.0, None)]
+    odd = [pay("o", "o", 9000.0), pay("o", None, 9000.0), pay("o", "o8", 9000.0, None)]
     transfers = feed(spark, *everyday, *small, *odd, *(transfer for shape in planted.values() for transfer in shape))
     confirmed = (4, "FAN-OUT", "1_o", "1_o1", NOON)
     truth = table(
@@ -36,7 +38,49 @@ def test_each_planted_shape_is_found_and_named(spark, fx_rates):
     schemes = describe_schemes(find_schemes(clean_and_number(transfers, fx_rates)), truth)
 
     expected = [(name, len(shape), *((4, 1) if name == "FAN-OUT" else (None, 0))) for name, shape in planted.items()]
-    assert_same_rows(schemes.select("typology", "n_transfers", "attempt_id", "confirmed_transfers"), expected)
+    found = schemes.select("typology", "n_transfers", "attempt_id", "confirmed_transfers", "notable")
+    ordinary = [("FAN-OUT", len(everyday), None, 0, True), ("FAN-OUT", len(small), None, 0, False)]
+    large = ("CYCLE", "STACK", "BIPARTITE", "FAN-OUT", "FAN-IN")
+    assert_same_rows(found, [*((*row, row[0] in large) for row in expected), *ordinary])
+
+
+def test_no_scheme_escapes_by_being_small_slow_or_long(spark, fx_rates):
+    def fan(sender, count, hours, usd=9000.0):
+        return [pay(sender, f"{sender}-{hours}-{n}", usd, NOON + timedelta(hours=hours * n)) for n in range(count)]
+
+    def ring(name, usd, hours=1):
+        return trail([f"{name}{n % 6}" for n in range(7)], usd, hours)
+
+    rings = [*ring("cheap", 900), *ring("dipping", 1050), *ring("slow", 9000, 25)]
+    fans = [*fan("long", 24, 2), *fan("amid", 12, 0), *fan("amid", 6, 8, 40.0), *fan("endless", 30, 8)]
+    schemes = find_schemes(clean_and_number(feed(spark, *rings, *fans), fx_rates))
+    truth = table(spark, "attempt_id bigint, typology string, src string, dst string, ts timestamp_ntz")
+
+    assert_same_rows(
+        describe_schemes(schemes, truth).select("first_account", "typology", "n_transfers", "duration_minutes"),
+        [
+            ("1_cheap0", "CYCLE", 6, 5 * 60),
+            ("1_dipping0", "CYCLE", 6, 5 * 60),
+            ("1_slow0", "CYCLE", 6, 125 * 60),
+            ("1_long", "FAN-OUT", 24, 46 * 60),
+            ("1_amid", "FAN-OUT", 18, 40 * 60),
+            *(("1_endless", "FAN-OUT", size, (size - 1) * 8 * 60) for size in (18, 18, 12)),
+        ],
+    )
+
+
+def test_relayed_transfers_equal_those_from_trying_every_pair(spark):
+    draw, rules = random.Random(0), SchemeRules(max_hold=10)
+    rows = [(n, *draw.sample("ABC", 2), float(draw.randrange(90, 125)), draw.randrange(-150, 150)) for n in range(400)]
+    transfers = table(spark, "tx_id long, from_account string, to_account string, amount_usd double, at long", *rows)
+    expected = {
+        tx_id
+        for (receipt, _, holder, got, then), (payment, sender, _, paid, now) in permutations(rows, 2)
+        if holder == sender and 0 < now - then <= 10 and got * 0.95 <= paid <= got
+        for tx_id in (receipt, payment)
+    }
+    assert 100 < len(expected) < 350
+    assert keyed(relayed_transfers(transfers, rules), "tx_id").keys() == expected
 
 
 def test_most_confirmed_attempts_of_the_sample_are_found(spark, sample_dir):
