@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from muletrace.errors import NotConvergedError
 from muletrace.functions.arithmetic import total
-from muletrace.graph.layout import Graph
-from muletrace.graph.relay import Relay, is_own, repeated
+from muletrace.graph.layout import Graph, graph_of
+from muletrace.graph.relay import Relay, Step, is_own, repeated
+from muletrace.sources.scratch import materialize, materialize_measured
 
 _STEPS_PER_SWEEP = 4
 
@@ -15,28 +19,27 @@ _STEPS_PER_SWEEP = 4
 _EAGER_STEPS = 16
 
 
-def communities(graph: Graph, max_sweeps: float = 2_500) -> DataFrame:
-    """``id`` and ``community_id`` of every vertex, such that none has more transfers with another community.
+def _sweep(relay: Relay) -> Step:
+    """A few steps in which every ``free`` vertex moves to the community that it has the most transfers with.
 
     All vertices move at once, which left alone makes neighbours swap places for ever. So a vertex that has just
     moved may move again only downhill in an order of the communities that is drawn anew at each step; of two
-    that want to swap, exactly one then does. Sitting out steps breaks any longer cycle. All draws are hashes, so
-    the result depends on the graph alone.
+    that want to swap, exactly one then does. Sitting out steps breaks any longer cycle. All draws are hashes.
     """
     own, community, turn = is_own(), F.col("community_id"), F.col("turn")
     votes = [
         total("tx_count").alias("weight"),
         F.bool_or(own).alias("is_home"),
-        F.bool_or(own & F.col("moved")).alias("moved"),
+        *(F.bool_or(own & F.col(flag)).alias(flag) for flag in ("moved", "free")),
         F.max(turn).alias("turn"),
     ]
     choice = [
         F.max(F.struct("weight", "is_home", community))["community_id"].alias("best"),
         F.max(F.when(F.col("is_home"), community)).alias("community_id"),
-        F.bool_or("moved").alias("moved"),
+        *(F.bool_or(flag).alias(flag) for flag in ("moved", "free")),
         F.max(turn).alias("turn"),
     ]
-    restless = F.col("best") != community
+    restless = F.col("free") & (F.col("best") != community)
     downhill = F.xxhash64(turn, "best") < F.xxhash64(turn, community)
     sits_out = (turn >= _EAGER_STEPS) & (F.pmod(F.hash("to", turn), F.lit(4)) == 0)
     moves = restless & (downhill | ~F.col("moved")) & ~sits_out
@@ -46,19 +49,61 @@ def communities(graph: Graph, max_sweeps: float = 2_500) -> DataFrame:
         moves.alias("moved"),
         (turn + 1).alias("turn"),
         restless.alias("restless"),
+        "free",
     ]
-    start = graph.vertices.select(
-        "id", F.col("id").alias("community_id"), F.lit(True).alias("moved"), F.lit(0).alias("turn")
-    )
 
-    with Relay.two_way(graph) as relay:
+    def step(state: DataFrame) -> DataFrame:
+        messages = relay.send(state)
+        # One shuffle serves both groupings, unless some vertex has too many neighbours to hear in one task.
+        if not relay.has_hubs:
+            messages = messages.repartition("to")
+        return messages.groupBy("to", community).agg(*votes).groupBy("to").agg(*choice).select(updated)
+
+    return repeated(step, _STEPS_PER_SWEEP)
+
+
+def _edges_at(graph: Graph, vertices: DataFrame) -> DataFrame:
+    """The edges with an end among the stored ``vertices``. If those are few, no edge is shuffled."""
+    edges, senders, receivers = graph.edges, vertices.toDF("src_id"), vertices.toDF("dst_id")
+    entering = edges.join(receivers, "dst_id", "left_semi").join(senders, "src_id", "left_anti")
+    return edges.join(senders, "src_id", "left_semi").unionByName(entering).select("src_id", "dst_id", "tx_count")
+
 
-        def step(state: DataFrame) -> DataFrame:
-            messages = relay.send(state)
-            # One shuffle serves both groupings, unless some vertex has too many neighbours to hear in one task.
-            if not relay.has_hubs:
-                messages = messages.repartition("to")
-            return messages.groupBy("to", community).agg(*votes).groupBy("to").agg(*choice).select(updated)
+def _ends(edges: DataFrame) -> DataFrame:
+    return edges.select(F.explode(F.array("src_id", "dst_id")).alias("id")).distinct()
+
+
+def communities(graph: Graph, max_sweeps: float = 2_500, whole_sweeps: int = 8) -> DataFrame:
+    """``id`` and ``community_id`` of every vertex, such that none has more transfers with another community.
+
+    After ``whole_sweeps`` over the whole graph, hardly anything still moves. From then on only a frontier votes: the
+    restless vertices and the neighbours of those that have moved. It settles while all around it stands still, and
+    the neighbours of what it has changed are the next frontier. The result depends on the graph alone.
+    """
+    flags = {"moved": F.lit(True), "free": F.lit(True), "turn": F.lit(0)}
+    start = graph.vertices.select("id", F.col("id").alias("community_id")).withColumns(flags)
+    with Relay.two_way(graph) as relay:
+        state, settled = relay.advance(start, _sweep(relay), F.col("restless"), min(whole_sweeps, max_sweeps))
+    labels = state.select("id", "community_id")
+    if settled:
+        return labels
 
-        sweep = repeated(step, _STEPS_PER_SWEEP)
-        return relay.settle(start, sweep, F.col("restless"), max_sweeps).select("id", community)
+    stirred = _ends(_edges_at(graph, materialize(state.where("restless OR moved").select("id"), "moved")))
+    changes = labels.limit(0).withColumnRenamed("community_id", "new")
+    for sweeps in count(whole_sweeps):
+        current = labels.join(changes, "id", "left").select("id", F.nvl("new", "community_id").alias("community_id"))
+        frontier, size = materialize_measured(stirred, "frontier", vertices=F.count("*"))
+        if not size["vertices"]:
+            return current
+        if sweeps >= max_sweeps:
+            raise NotConvergedError(max_sweeps)
+        region = graph_of(_edges_at(graph, frontier))
+        resumed = {"moved": F.lit(True), "turn": F.lit(sweeps * _STEPS_PER_SWEEP)}
+        before = current.join(region.vertices, "id", "left_semi").withColumns(resumed)
+        before = before.join(frontier.withColumn("free", F.lit(True)), "id", "left")
+        before = materialize(before.fillna({"free": False}), "region")
+        with Relay.two_way(region) as relay:
+            after = relay.settle(before, _sweep(relay), F.col("restless"), max_sweeps - sweeps)
+        moved = materialize(after.select(labels.columns).join(before, labels.columns, "left_anti"), "moved")
+        changes = materialize(changes.join(moved, "id", "left_anti").union(moved), "changes")
+        stirred = _ends(_edges_at(region, moved.select("id"))).join(frontier, "id", "left_anti")

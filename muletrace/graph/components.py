@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muletrace.errors import NotConvergedError
-from muletrace.graph.layout import ID_BITS, Graph, account_graph
+from muletrace.graph.layout import ID_BITS, Graph, account_graph, graph_of
 from muletrace.graph.relay import Relay, is_own, repeated
 from muletrace.operators.joins import lookup, with_group_totals
 from muletrace.sources.scratch import materialize
@@ -23,16 +23,6 @@ _SWEEPS_BEFORE_SHORTCUTS = 4
 _ID_MASK = (1 << ID_BITS) - 1
 
 
-def _graph_of(edges: DataFrame, keep_vertex: Column) -> Graph:
-    edges = materialize(edges.select("src_id", "dst_id"), "edges")
-    vertices = (
-        edges.select(F.posexplode(F.array("src_id", "dst_id")).alias("end", "id"))
-        .groupBy("id")
-        .agg(F.count_if(F.col("end") == 1).alias("in_degree"), F.count_if(F.col("end") == 0).alias("out_degree"))
-    )
-    return Graph.of(edges, vertices.where(keep_vertex))
-
-
 def _with_shortcuts(graph: Graph, state: DataFrame, from_label: str, to_label: str) -> Graph:
     """Add edges along the paths that the labels have travelled. They change nobody's reach, but shorten long chains.
 
@@ -46,7 +36,7 @@ def _with_shortcuts(graph: Graph, state: DataFrame, from_label: str, to_label: s
         .select(F.stack(F.lit(3), above, "id", "id", below, above, below).alias("src_id", "dst_id"))
         .where(F.col("src_id") != F.col("dst_id"))
     )
-    return _graph_of(graph.edges.select("src_id", "dst_id").union(shortcuts.distinct()), F.lit(True))
+    return graph_of(graph.edges.select("src_id", "dst_id").union(shortcuts.distinct()))
 
 
 def _spread_smallest(graph: Graph, state: DataFrame, routes: Mapping[str, Column], max_sweeps: float) -> DataFrame:
@@ -104,7 +94,7 @@ def strong_components(graph: Graph, max_sweeps: float = math.inf) -> DataFrame:
         found = found.union(pivots.where(closed).select("id", F.col("upstream").bitwiseAND(_ID_MASK)))
         senders, receivers = (pivots.where(~closed).withColumnRenamed("id", end) for end in ("src_id", "dst_id"))
         undecided = lookup(lookup(rest.edges, senders, "src_id"), receivers, ["dst_id", *routes], "left_semi")
-        rest = _graph_of(undecided, paths_through > 0)
+        rest = graph_of(undecided.select("src_id", "dst_id"), paths_through > 0)
     return graph.vertices.join(found, "id", "left").select("id", F.coalesce("scc_id", "id").alias("scc_id"))
 
 

@@ -48,6 +48,17 @@ class Graph:
         return self.vertices.select("account_id", "id").join(per_vertex, "id", how).drop("id")
 
 
+def graph_of(edges: DataFrame, keep_vertex: Column | None = None) -> Graph:
+    """Store ``edges`` that already have vertex ids as a graph of their ends, or of those that meet ``keep_vertex``."""
+    edges = materialize(edges, "edges")
+    vertices = (
+        edges.select(F.posexplode(F.array("src_id", "dst_id")).alias("end", "id"))
+        .groupBy("id")
+        .agg(F.count_if(F.col("end") == 1).alias("in_degree"), F.count_if(F.col("end") == 0).alias("out_degree"))
+    )
+    return Graph.of(edges, vertices if keep_vertex is None else vertices.where(keep_vertex))
+
+
 def account_graph(edges: DataFrame, id_bits: int = ID_BITS) -> Graph:
     """Lay out the result of ``account_edges``.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muletrace.functions.arithmetic import total
@@ -12,6 +12,8 @@ from muletrace.operators.joins import lookup
 from muletrace.operators.ordering import first_per_group
 from muletrace.sources.scratch import materialize
 
+_END = ["inbound", "account"]
+
 
 def three_account_cycles(edges: DataFrame) -> DataFrame:
     """Every directed ring of three accounts, once, starting at its smallest account.
@@ -45,48 +47,81 @@ def three_account_cycles(edges: DataFrame) -> DataFrame:
     )
 
 
-def parallel_paths(legs: DataFrame, at_least: int) -> DataFrame:
-    """Two-hop paths ``src``, ``via``, ``dst``, complete for every pair of ends that has ``at_least`` that many.
+def _side(legs: DataFrame, inbound: bool, **columns: str) -> DataFrame:
+    """The legs into middle accounts, or those out of them, with the ``columns`` under new names."""
+    return legs.where(F.col("inbound") == inbound).select(*(F.col(old).alias(new) for new, old in columns.items()))
 
-    ``legs`` has a row for each ``account`` that is ``inbound`` to, or else outbound from, a middle account ``via``,
-    with that middle account's ``busyness`` and a ``payload``. The paths have ``payload_in`` and ``payload_out``.
+
+def _candidate_paths(legs: DataFrame, at_least: int, may_join: Column) -> DataFrame:
+    """``src``, ``dst`` and ``via`` of the possible paths of the ends that meet at a leg that ``may_join``.
 
     Each end sets aside its ``at_least - 1`` busiest middle accounts. Two ends with enough paths must still share one
-    of the others, so only those are joined on (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). The accounts set
-    aside are then looked up for the pairs found, and a clearing account is never expanded into all its paths.
+    of the others, so only those are joined on (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
     """
-    end = ["inbound", "account"]
-    busiest = first_per_group(legs, end, [F.desc("busyness"), "via"], at_least - 1)
-    legs = lookup(legs, busiest.groupBy(end).agg(F.collect_list("via").alias("set_aside")), end)
-    legs = materialize(legs.where(F.size("set_aside") == at_least - 1), "legs")
-
-    def side(inbound: bool, account: str, suffix: str) -> tuple[DataFrame, DataFrame]:
-        rows = legs.where(F.col("inbound") == inbound).withColumnRenamed("account", account)
-        joinable = rows.where(~F.array_contains("set_aside", F.col("via")))
-        return (
-            joinable.select(account, "via", F.col("set_aside").alias(f"set_aside_{suffix}")),
-            rows.select(account, "via", F.col("payload").alias(f"payload_{suffix}")),
-        )
+    busiest = first_per_group(legs, _END, [F.desc("busyness"), "via"], at_least - 1)
+    legs = lookup(legs.where(may_join), busiest.groupBy(_END).agg(F.collect_list("via").alias("aside")), _END)
+    legs = materialize(legs.where((F.size("aside") == at_least - 1) & ~F.array_contains("aside", F.col("via"))), "legs")
+    entering = _side(legs, True, src="account", via="via", aside_in="aside")
+    met = lookup(entering, _side(legs, False, dst="account", via="via", aside_out="aside"), "via")
+    return met.select("src", "dst", F.explode(F.concat(F.array("via"), "aside_in", "aside_out")).alias("via"))
 
-    (joinable_in, all_in), (joinable_out, all_out) = side(True, "src", "in"), side(False, "dst", "out")
-    candidates = (
-        lookup(joinable_in, joinable_out, "via")
-        .where(F.col("src") != F.col("dst"))
-        .select("src", "dst", F.explode(F.concat(F.array("via"), "set_aside_in", "set_aside_out")).alias("via"))
-        .distinct()
-    )
-    return lookup(lookup(candidates, all_in, ["src", "via"]), all_out, ["dst", "via"])
+
+def _real_paths(candidates: DataFrame, legs: DataFrame) -> DataFrame:
+    entering = _side(legs, True, src="account", via="via", payload_in="payload")
+    leaving = _side(legs, False, dst="account", via="via", payload_out="payload")
+    return lookup(lookup(candidates.distinct(), entering, ["src", "via"]), leaving, ["dst", "via"])
+
+
+def _hub_candidates(hub_legs: DataFrame, met: DataFrame, at_least: int) -> DataFrame:
+    """The paths through hubs of the pairs that have ``met`` elsewhere, and of those that share enough hubs.
+
+    Ends with the same hubs are of one kind. Kinds are matched in place of their ends, and only those that share enough
+    hubs are expanded, so every pair that this lists is in the result.
+    """
+    ends = hub_legs.groupBy(_END).agg(F.sort_array(F.collect_list(F.struct("busyness", "via"))).alias("hubs"))
+    ends = materialize(ends.withColumn("kind", F.sha1(F.to_json("hubs"))), "ends")
+    kinds = materialize(ends.select("inbound", "kind", "hubs").distinct(), "kinds")
+    kind_legs = kinds.select("inbound", F.col("kind").alias("account"), F.inline("hubs"), F.lit(0).alias("payload"))
+    kind_paths = _real_paths(_candidate_paths(kind_legs, at_least, F.lit(True)), kind_legs)
+    matched = kind_paths.groupBy(F.col("src").alias("src_kind"), F.col("dst").alias("dst_kind")).count()
+    matched, met = matched.where(F.col("count") >= at_least).drop("count"), met.select("src", "dst").distinct()
+    for inbound, end in ((True, "src"), (False, "dst")):
+        members = _side(ends, inbound, **{end: "account", f"{end}_kind": "kind"})
+        matched, met = lookup(members, matched, f"{end}_kind"), lookup(met, members, end)
+    pairs = matched.unionByName(met)
+    for inbound, end in ((True, "src"), (False, "dst")):
+        hubs = _side(kinds, inbound, **{f"{end}_kind": "kind", f"{end}_hubs": "hubs.via"})
+        pairs = lookup(pairs, hubs, f"{end}_kind")
+    return pairs.select("src", "dst", F.explode(F.array_intersect("src_hubs", "dst_hubs")).alias("via"))
+
+
+def parallel_paths(legs: DataFrame, at_least: int, hub_size: int) -> DataFrame:
+    """Two-hop paths ``src``, ``via``, ``dst``, complete for every pair of different ends with ``at_least`` that many.
+
+    ``legs`` has a row for each ``account`` that is ``inbound`` to, or else outbound from, a middle account ``via``,
+    with a ``payload``. The paths have ``payload_in`` and ``payload_out``. A middle account's ``busyness`` is at least
+    the number of legs on its smaller side, and above ``hub_size`` it is a hub. Only other accounts have their two
+    sides joined, which gives at most ``hub_size`` rows per leg.
+    """
+    is_hub = F.col("busyness") > hub_size
+    candidates = _candidate_paths(legs, at_least, ~is_hub)
+    if not legs.where(is_hub).isEmpty():
+        candidates = materialize(candidates, "candidates")
+        candidates = candidates.union(_hub_candidates(legs.where(is_hub), candidates, at_least))
+    return _real_paths(candidates.where(F.col("src") != F.col("dst")), legs)
 
 
-def scatter_gather_pairs(edges: DataFrame, behaviour: DataFrame, min_intermediaries: int = 3) -> DataFrame:
+def scatter_gather_pairs(
+    edges: DataFrame, behaviour: DataFrame, min_intermediaries: int = 3, hub_size: int = 100
+) -> DataFrame:
     """Senders whose money reaches one receiver through ``min_intermediaries`` (at least 2) pass-through accounts."""
     conduits = behaviour.where(is_pass_through()).select(
-        F.col("account_id").alias("via"), (F.col("n_in").cast("double") * F.col("n_out")).alias("busyness")
+        F.col("account_id").alias("via"), F.least("n_in", "n_out").alias("busyness")
     )
     both_roles = F.stack(F.lit(2), F.lit(True), "src", "dst", F.lit(False), "dst", "src")
     legs = edges.select(both_roles.alias("inbound", "account", "via"), F.col("total_usd").alias("payload"))
     return (
-        parallel_paths(materialize(lookup(legs, conduits, "via"), "legs"), min_intermediaries)
+        parallel_paths(materialize(lookup(legs, conduits, "via"), "legs"), min_intermediaries, hub_size)
         .groupBy("src", "dst")
         .agg(
             F.count("*").alias("intermediaries"),

@@ -2,25 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muletrace.graph.edges import account_edges
-from muletrace.graph.layout import Graph, account_graph
+from muletrace.graph.layout import Graph, account_graph, graph_of
 from muletrace.graph.relay import Relay, is_own, repeated
+from muletrace.operators.joins import lookup
 
 _STEPS_PER_SWEEP = 6
+_SWEEPS_PER_PHASE = 3
+
 
+def _flood(
+    graph: Graph, carry: Sequence[str], start: DataFrame, updated: list[Column], may_pass: Column, may_improve: Column
+) -> DataFrame:
+    """Spread from ``start``. The state holds reached vertices only, and only those that have ``changed`` speak.
 
-def _flood(relay: Relay, start: DataFrame, may_pass: Column, updated: list[Column]) -> DataFrame:
-    """Spread from ``start``. The state holds reached vertices only, and only those that have ``changed`` speak."""
-    speaks, receiver = is_own() | (F.col("changed") & may_pass), F.col("to").alias("id")
+    An arc ``may_pass`` its sender's state on, and ``may_improve`` on its receiver's. Every few sweeps, the vertices
+    that have settled leave the state, and the arcs that can improve nothing leave the graph. So a long chain is
+    followed to its end at its own cost, and not at that of everything reached before.
+    """
+    speaks, receiver, changed = is_own() | (F.col("changed") & may_pass), F.col("to").alias("id"), F.col("changed")
 
     def step(state: DataFrame) -> DataFrame:
         return relay.send(state).where(speaks).groupBy(receiver).agg(*updated)
 
-    start = start.withColumn("changed", F.lit(True))
-    return relay.settle(start, repeated(step, _STEPS_PER_SWEEP), F.col("changed")).drop("changed")
+    frontier, phases = start.withColumn("changed", F.lit(True)), []
+    while True:
+        with Relay(graph, carry) as relay:
+            sweeps = _SWEEPS_PER_PHASE << len(phases)
+            state, settled = relay.advance(frontier, repeated(step, _STEPS_PER_SWEEP), changed, sweeps)
+        if settled and not phases:
+            return state.drop("changed")
+        phases.append(state.withColumn("phase", F.lit(len(phases))))
+        if settled:
+            latest = F.max_by(F.struct(*start.columns), "phase").alias("latest")
+            return reduce(DataFrame.union, phases).groupBy("id").agg(latest).select("latest.*")
+        arcs = lookup(graph.edges, state.withColumnRenamed("id", "dst_id"), "dst_id", "left")
+        graph = graph_of(arcs.where(F.isnull(changed) | may_improve).select("src_id", "dst_id", *carry))
+        frontier = state.where(changed)
 
 
 def laundering_distance(graph: Graph) -> DataFrame:
@@ -34,8 +58,7 @@ def laundering_distance(graph: Graph) -> DataFrame:
         nearest["nearest_source"].alias("nearest_source"),
         (~F.bool_or(is_own())).alias("changed"),
     ]
-    with Relay(graph) as relay:
-        return graph.named(_flood(relay, start, F.lit(True), updated), "left")
+    return graph.named(_flood(graph, [], start, updated, may_pass=F.lit(True), may_improve=F.lit(False)), "left")
 
 
 def trace_funds(clean_transfers: DataFrame) -> DataFrame:
@@ -58,5 +81,5 @@ def trace_funds(clean_transfers: DataFrame) -> DataFrame:
         (unchanged & F.bool_or(own & F.col("is_direct"))).alias("is_direct"),
         (~unchanged).alias("changed"),
     ]
-    with Relay(graph, carry=["ts"]) as relay:
-        return graph.named(_flood(relay, start, F.col("ts") > F.col("reached_at"), updated))
+    ts, reached_at = F.col("ts"), F.col("reached_at")
+    return graph.named(_flood(graph, ["ts"], start, updated, may_pass=ts > reached_at, may_improve=ts < reached_at))

@@ -1,4 +1,5 @@
 import random
+from datetime import timedelta
 from itertools import permutations
 
 import pytest
@@ -7,17 +8,18 @@ from pyspark.sql import functions as F
 from muletrace.errors import NotConvergedError
 from muletrace.graph.communities import communities
 from muletrace.graph.components import strong_components, weak_components
-from muletrace.graph.edges import degrees
+from muletrace.graph.edges import account_edges, degrees
 from muletrace.graph.features import graph_features, summarize
 from muletrace.graph.layout import account_graph
 from muletrace.graph.motifs import scatter_gather_pairs, three_account_cycles
 from muletrace.graph.pagerank import laundering_exposure, pagerank
 from muletrace.graph.relay import PARTITIONS_SETTING, SMALLEST_HUB_SETTING, Relay
-from muletrace.graph.tracing import laundering_distance
+from muletrace.graph.tracing import laundering_distance, trace_funds
+from muletrace.operators.cleaning import clean
 from muletrace.session import side_session
 from muletrace.sources.scratch import checkpoint
 from tests import brute_force
-from tests.support import assert_same_rows, final_plan, keyed, table, tuples
+from tests.support import NOON, assert_same_rows, feed, final_plan, keyed, pay, table, tuples
 
 EDGE_SCHEMA = "src string, dst string, tx_count bigint, total_usd double, any_laundering int"
 
@@ -155,6 +157,42 @@ def test_an_unconverged_result_is_an_error(spark, algorithm):
         algorithm(graph, max_sweeps=1)
 
 
+@pytest.fixture
+def relayed_edges(monkeypatch):
+    """The number of edges of each graph that a loop is set up for."""
+    sizes, set_up = [], Relay.__init__
+
+    def record(relay, graph, *arguments, **keywords):
+        sizes.append(graph.edge_count)
+        set_up(relay, graph, *arguments, **keywords)
+
+    monkeypatch.setattr(Relay, "__init__", record)
+    return sizes
+
+
+def test_late_votes_are_cast_by_the_frontier_alone(spark, relayed_edges):
+    slow = {(f"s{n}", f"s{n + 1}"): 20 - n for n in range(7)}
+    edges = slow | {(f"hub{n // 20}", f"leaf{n}"): 1 + 100 * (n % 20 == 0) for n in range(400)}
+    graph = account_graph(edge_table(spark, edges))
+    found = dict(graph.named(communities(graph, whole_sweeps=1)).collect())
+
+    assert found.keys() == set(brute_force.accounts_of(edges)) and brute_force.restless_accounts(edges, found) == []
+    assert relayed_edges[0] == len(edges) > 4 * max(relayed_edges[1:])
+
+
+def test_a_long_chain_is_followed_without_what_was_reached_before(spark, fx_rates, relayed_edges):
+    minute = timedelta(minutes=1)
+    chain = [pay(f"c{n}", f"c{n + 1}", ts=NOON + n * minute, is_laundering=int(n == 0)) for n in range(24)]
+    near = [pay("c1", f"near{n}", ts=NOON + 99 * minute) for n in range(200)]
+    transfers = clean(feed(spark, *chain, *near, pay("c24", "near0", ts=NOON + 30 * minute)), fx_rates)
+
+    reached = {f"1_{hop.to_acct}": hop.ts for hop in chain + near} | {"1_near0": NOON + 30 * minute}
+    assert_same_rows(trace_funds(transfers), [(account, ts, account == "1_c1") for account, ts in reached.items()])
+    hops = keyed(laundering_distance(account_graph(account_edges(transfers))))
+    assert [hops[f"1_c{n}"].hops for n in range(1, 25)] == list(range(24)) and hops["1_near0"].hops == 1
+    assert relayed_edges == [225, 6, 225, 5]
+
+
 def test_a_single_unlabelled_edge(spark):
     edges = edge_table(spark, {("A", "B"): 500})
     graph = account_graph(edges)
@@ -178,7 +216,8 @@ def all_pass_through(edges):
     return degrees(edges).withColumnsRenamed({"in_degree": "n_in", "out_degree": "n_out"}).withColumns(balanced)
 
 
-def test_scatter_gather_pairs_match_brute_force(spark):
+@pytest.mark.parametrize("hub_size", [100, 5])
+def test_scatter_gather_pairs_match_brute_force(spark, hub_size):
     edges = random_edges(6, 25, 220)
     accounts, expected = brute_force.accounts_of(edges), []
     for src, dst in permutations(accounts, 2):
@@ -186,7 +225,7 @@ def test_scatter_gather_pairs_match_brute_force(spark):
         if len(paths) >= 3:
             expected.append((src, dst, len(paths), *(float(sum(side)) for side in zip(*paths))))
     stored = edge_table(spark, edges)
-    assert_same_rows(scatter_gather_pairs(stored, all_pass_through(stored)), expected)
+    assert_same_rows(scatter_gather_pairs(stored, all_pass_through(stored), hub_size=hub_size), expected)
 
 
 def test_motifs_do_not_expand_two_hubs_with_billions_of_paths(spark):
@@ -197,3 +236,13 @@ def test_motifs_do_not_expand_two_hubs_with_billions_of_paths(spark):
 
     assert tuples(scatter_gather_pairs(edges, all_pass_through(edges))) == [("s7", "r9", 3, 3, 3)]
     assert [row[:3] for row in tuples(three_account_cycles(edges))] == [("h1", "r1", "s2"), ("h2", "r1", "s2")]
+
+
+def test_ends_that_meet_at_their_third_hub_are_not_paired(spark):
+    paying = [f"'s' || id, 'h{hub}'" for hub in (1, 2, 3)] + [f"'h{hub}', 'r' || id" for hub in (3, 4, 5)]
+    busier = [f"'h{hub}', 'x' || id" for hub in (1, 2)] + [f"'y' || id, 'h{hub}'" for hub in (4, 5)]
+    spokes = spark.range(60_000).selectExpr(f"stack(10, {', '.join(paying + busier)})", "1L", "1d", "0")
+    extra = {edge: 1 for hub in (1, 2, 4, 5) for edge in ((f"a{hub}", f"h{hub}"), (f"h{hub}", f"b{hub}"))}
+    quiet = {edge: 1 for via in ("q1", "q2") for edge in (("s7", via), (via, "r9"))}
+    edges = edge_table(spark, extra | quiet).union(spokes)
+    assert tuples(scatter_gather_pairs(edges, all_pass_through(edges))) == [("s7", "r9", 3, 3, 3)]
