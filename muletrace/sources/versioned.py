@@ -13,6 +13,10 @@ from muletrace.sources import files
 from muletrace.sources.lake import Lake
 from muletrace.sources.literal import literal_table
 
+# The number of buckets of a new table. By default there is one for every 16 shuffle partitions.
+BUCKETS_SETTING = "spark.muletrace.table.buckets"
+_PARTITIONS_PER_BUCKET = 16
+
 
 class Commit(NamedTuple):
     """A finished write: its number, the versions that make up the table since, and the writer's own note."""
@@ -20,6 +24,7 @@ class Commit(NamedTuple):
     version: int
     live: list[int]
     note: Any
+    buckets: int = 1
 
 
 _NOTHING_COMMITTED = Commit(-1, [], None)
@@ -35,6 +40,9 @@ class VersionedTable:
     With a ``fold`` of 16, every 16th version absorbs the last 16, every 256th the last 256, and so on. So a read merges
     few folders, and a row is rewritten only a few times in its life. Absorbed versions stay in place for readers that
     still use them; only those in the last marker's ``live`` list have to be kept. There must be one writer at a time.
+
+    With ``bucket_by``, a key column, each version is divided by that column's hash and sorted by it. Reading a few keys
+    then opens only their buckets. The first commit fixes the number of buckets.
     """
 
     lake: Lake
@@ -43,6 +51,7 @@ class VersionedTable:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     fold: int = 16
+    bucket_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -51,9 +60,9 @@ class VersionedTable:
 
     def last_commit(self, before: int | None = None) -> Commit:
         """The newest commit, or the newest one below version ``before``."""
-        for marker in files.names_last_first(self.lake.spark, self._path("_commits")):
-            content = files.read_json(self.lake.spark, self._path(f"_commits/{marker}"))
-            if content and (before is None or content["version"] < before):
+        newest = self._last_started() if before is None else min(self._last_started(), before - 1)
+        for version in range(newest, -1, -1):
+            if content := files.read_json(self.lake.spark, self._marker(version)):
                 return Commit(**content)
         return _NOTHING_COMMITTED
 
@@ -63,57 +72,84 @@ class VersionedTable:
         ``keys`` (values of some key columns) and ``where`` (on columns that no upsert changes) narrow the rows before
         the versions are merged.
         """
-        live = self.last_commit(before).live
-        rows = self._scan(live)
+        last = self.last_commit(before)
+        rows = self._scan(last.live, last.buckets, keys)
         if where is not None:
             rows = rows.where(where)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi")
-        return (self._newest(rows) if len(live) > 1 else rows).select(self.columns)
+        return (self._newest(rows) if len(last.live) > 1 else rows).select(self.columns)
 
     def largest(self, key_column: str) -> Any:
         """The largest value of a key column. This reads that column alone, and does not merge versions."""
-        return self._scan(self.last_commit().live).agg(F.max(key_column)).first()[0]
+        last = self.last_commit()
+        return self._scan(last.live, last.buckets).agg(F.max(key_column)).first()[0]
 
     def commit(self, version: int, rows: DataFrame, note: Any = None) -> DataFrame:
         """Store ``rows`` as ``version``, in place of any earlier attempt at it, and return them as stored."""
-        return self._write(version, rows, self.last_commit(before=version).live, note)
+        return self._write(version, rows, self.last_commit(before=version), note)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Commit ``rows`` as the next version."""
         last = self.last_commit()
-        return self._write(last.version + 1, rows, last.live)
+        return self._write(last.version + 1, rows, last)
 
     def replace(self, rows: DataFrame, note: Any = None) -> DataFrame:
         """Commit ``rows`` as the next version and the table's whole content. They may derive from the table."""
-        return self._write(self.last_commit().version + 1, rows, [], note)
+        return self._write(self.last_commit().version + 1, rows, _NOTHING_COMMITTED, note)
 
-    def _write(self, version: int, rows: DataFrame, live: list[int], note: Any = None) -> DataFrame:
-        spark, marker = self.lake.spark, self._path(f"_commits/{version:012}.json")
+    def _write(self, version: int, rows: DataFrame, base: Commit, note: Any = None) -> DataFrame:
+        spark, marker = self.lake.spark, self._marker(version)
         if files.exists(spark, marker):
             files.write_json(spark, marker, None)
+        files.write_json(spark, self._path("_last_started.json"), {"version": max(version, self._last_started())})
         span = 1
         while (version + 1) % (span * self.fold) == 0:
             span *= self.fold
-        kept = [earlier for earlier in live if earlier <= version - span]
+        kept = [earlier for earlier in base.live if earlier <= version - span]
+        buckets = base.buckets if base.live else self._new_bucket_count()
 
         rows = rows.select(*self.columns, F.lit(version).cast("long").alias("_written_in"))
-        if absorbed := live[len(kept) :]:
-            rows = self._newest(self._scan(absorbed).unionByName(rows))
-        writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*self.partition_by)
+        if absorbed := base.live[len(kept) :]:
+            rows = self._newest(self._scan(absorbed, buckets).unionByName(rows))
+        folders = self.partition_by
+        if buckets > 1:
+            folders = (*folders, "_bucket")
+            dealt = rows.withColumn("_bucket", self._bucket(buckets)).repartition("_bucket")
+            rows = dealt.sortWithinPartitions(*folders, self.bucket_by)
+        writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*folders)
         writer.parquet(self._path(f"version={version}"), mode="overwrite")
-        files.write_json(spark, marker, Commit(version, [*kept, version], note)._asdict())
-        return self._scan([version]).where(F.col("_written_in") == version).select(self.columns)
+        files.write_json(spark, marker, Commit(version, [*kept, version], note, buckets)._asdict())
+        return self._scan([version], buckets).where(F.col("_written_in") == version).select(self.columns)
 
     def _path(self, child: str) -> str:
         return self.lake.path(f"{self.name}/{child}")
 
-    def _scan(self, versions: list[int]) -> DataFrame:
+    def _marker(self, version: int) -> str:
+        return self._path(f"_commits/{version:012}.json")
+
+    def _last_started(self) -> int:
+        """The highest version ever begun. The markers are listed only if the pointer to it is missing or torn."""
+        if pointer := files.read_json(self.lake.spark, self._path("_last_started.json")):
+            return pointer["version"]
+        return int(next(files.names_last_first(self.lake.spark, self._path("_commits")), "-1").removesuffix(".json"))
+
+    def _new_bucket_count(self) -> int:
+        settings = self.lake.spark.conf
+        by_default = int(settings.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_BUCKET
+        return max(1, int(settings.get(BUCKETS_SETTING, str(by_default)))) if self.bucket_by else 1
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(buckets)).cast("int")
+
+    def _scan(self, versions: list[int], buckets: int, keys: DataFrame | None = None) -> DataFrame:
         schema = f"{self.schema}, _written_in bigint"
         if not versions:
             return literal_table(self.lake.spark, [], schema)
-        reader = self.lake.spark.read.schema(schema).option("basePath", self.lake.path(self.name))
+        reader = self.lake.spark.read.schema(f"{schema}, _bucket int").option("basePath", self.lake.path(self.name))
         stored = reader.parquet(*(self._path(f"version={version}") for version in versions))
+        if buckets > 1 and keys is not None and self.bucket_by in keys.columns:
+            stored = stored.where(F.col("_bucket").isin(keys.agg(F.collect_set(self._bucket(buckets))).first()[0]))
         return stored.select(*self.columns, "_written_in")
 
     def _newest(self, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 from pathlib import Path
 
-from muletrace.sources.versioned import VersionedTable
+from muletrace.session import side_session
+from muletrace.sources import files
+from muletrace.sources.lake import Lake
+from muletrace.sources.versioned import BUCKETS_SETTING, VersionedTable
 from tests.support import table, tuples
 
 SCHEMA = "name string, n int"
@@ -44,3 +47,22 @@ def test_folding_keeps_the_versions_that_a_read_merges_few(spark, lake):
         live.append(stored.last_commit().live)
     assert live == [[0], [1], [1, 2], [3], [3, 4], [3, 5], [3, 5, 6]]
     assert tuples(stored.read()) == [("a", 6), ("b", 4), ("c", 3), ("d", 5)]
+
+
+def test_reading_one_key_opens_one_bucket_and_lists_no_history(spark, lake, monkeypatch):
+    bucketed = Lake(side_session(spark, {BUCKETS_SETTING: 5}), lake.root)
+    layout = {"key": ("name",), "bucket_by": "name", "fold": 2}
+    VersionedTable(bucketed, "t", SCHEMA, **layout).append(table(spark, SCHEMA, *((f"k{n}", n) for n in range(50))))
+    stored = VersionedTable(lake, "t", SCHEMA, **layout)
+    for row in (("k8", -8), ("k7", -7)):
+        stored.append(table(spark, SCHEMA, row))
+    assert stored.read().count() == 50
+
+    # A made-up disaster in every other bucket, which a read of that bucket would trip over.
+    [own] = Path(lake.path("t/version=2")).glob("_bucket=*")
+    others = [part for part in Path(lake.path("t/version=1")).glob("*/*.parquet") if part.parent.name != own.name]
+    for part in others:
+        part.write_text("ruined")
+    monkeypatch.delattr(files, "names_last_first")
+    assert len(others) == 4
+    assert tuples(stored.read(keys=table(spark, "name string", ["k7"]))) == [("k7", -7)]
