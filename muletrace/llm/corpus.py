@@ -84,6 +84,12 @@ def counted(df: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     return table, measures["rows"]
 
 
+def drawn(df: DataFrame, most_rows: int) -> DataFrame:
+    """At most ``most_rows`` rows, chosen by their hash ``lot``. They are thinned first, so that few are ever sorted."""
+    one_in = max(1, df.count() // (2 * most_rows + 100))
+    return df.where(F.pmod("lot", F.lit(one_in)) == 0).orderBy("lot").limit(most_rows)
+
+
 def id_table(narrow: DataFrame) -> DataFrame:
     """Store a table of ids and a few numbers. If its rows prove few, joins will broadcast it and not move texts."""
     narrow, rows = counted(narrow, "ids")

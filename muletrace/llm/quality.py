@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muletrace.llm.arrays import flattened, list_array, sigmoid, sums, tally_pieces
-from muletrace.llm.corpus import counted, spread
+from muletrace.llm.corpus import counted, drawn, spread, stored
 from muletrace.llm.descent import minimise
 from muletrace.llm.text import Texts, batch_pieces, pieces, shingle_sets
 
@@ -167,7 +167,7 @@ class QualityClassifier:
         Both have ``doc_id`` and ``text``. The ``prior`` is estimated unless it is given. Texts without words teach
         nothing. If either side has no others, the classifier is undecided, and scores every text with words 0.5.
         """
-        positive = _as_matrix(_signal_table(trusted).orderBy("lot").limit(max_trusted).toArrow())
+        positive = _as_matrix(drawn(stored(_signal_table(trusted), "trusted"), max_trusted).toArrow())
         web, rows = counted(_signal_table(spread(unlabelled)), "signals")
         if not (len(positive) and rows):
             size = len(SIGNALS)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from muletrace.llm.arrays import GOLDEN, find, list_array, owners_of, run_offsets, tally, tally_pieces
-from muletrace.llm.corpus import join_by_id, measured
+from muletrace.llm.corpus import drawn, join_by_id, measured
 from muletrace.llm.crf import ChainModel
 from muletrace.llm.text import Texts, Tokens, batch_pieces, ids_and_texts, pieces, shingle_sets
 
@@ -73,9 +73,9 @@ def _hit_chances(marginals: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
 
 def _sample(rows: DataFrame, lot: Column, max_rows: int, max_bytes: int) -> DataFrame:
     """The first ``rows`` by ``lot``, as far as their number and their ``bytes`` allow."""
-    drawn = rows.where(F.col("bytes") <= max_bytes).withColumn("lot", lot).orderBy("lot").limit(max_rows)
+    first = drawn(rows.where(F.col("bytes") <= max_bytes).withColumn("lot", lot), max_rows)
     so_far = Window.orderBy("lot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return drawn.withColumn("total", F.sum("bytes").over(so_far)).where(F.col("total") <= max_bytes)
+    return first.withColumn("total", F.sum("bytes").over(so_far)).where(F.col("total") <= max_bytes)
 
 
 def _one_per_family(labelled: DataFrame) -> DataFrame:
@@ -210,8 +210,8 @@ class ToxicityTagger:
             _sample(originals.where(F.col("toxic") == label), F.xxhash64("doc_id"), max_documents // 2, max_bytes // 2)
             for label in (True, False)
         )
-        drawn = join_by_id(texts, toxic.union(clean)).where(F.octet_length("text") == F.col("bytes"))
-        sample = drawn.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).toArrow()
+        chosen = join_by_id(texts, toxic.union(clean)).where(F.octet_length("text") == F.col("bytes"))
+        sample = chosen.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).toArrow()
         sample = sample.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
         tokens, is_toxic = _tokens(Texts(sample["text"].combine_chunks())), sample["toxic"].to_numpy()
         features = _features(tokens)
