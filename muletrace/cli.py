@@ -9,18 +9,21 @@ from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from muletrace import schemas
 from muletrace.errors import QualityGateError
 from muletrace.model.risk_model import Boosting
 from muletrace.operators.alerts import QUEUE_SIZE
+from muletrace.operators.headed_csv import TIME_FORMATS
 from muletrace.operators.quality import BronzeLimits, SilverLimits, enforce_bronze_gate, enforce_silver_gate
-from muletrace.plans import detection, end_to_end, features, gold, incremental, ingest, profile, silver, training
+from muletrace.plans import daily, detection, end_to_end, features, gold, incremental, ingest, profile, silver, training
 from muletrace.queries.catalogue import all_queries
 from muletrace.session import build_session
 from muletrace.sources.bronze import Bronze
 from muletrace.sources.inputs import default_fx_rates
 from muletrace.sources.lake import SILVER_GATE, Lake
+from muletrace.sources.literal import literal_table
 from muletrace.sources.scratch import temporary_scratch
 from muletrace.sources.text_files import read_drop_folder, read_lines, scan_lines, watch_delivery_folder
 from muletrace.streaming.alerts import FanAlerts, RoundTrips, StructuringRuns, VelocityAlerts
@@ -58,11 +61,14 @@ _OPTIONS = {
     "run-date": {"type": date.fromisoformat, "help": "the date on the performance row; by default today"},
     "queue-size": {"type": int, "default": QUEUE_SIZE, "help": "the number of alerts"},
     "loads": {"required": True, "help": "a Parquet table of typed transfers with their ingest_date"},
+    "new-loads": {"help": "a Parquet table of typed transfers to merge first; by default none"},
+    "day": {"type": date.fromisoformat, "help": "the day whose files are meant; by default the last with any"},
+    "time-formats": {"nargs": "+", "default": TIME_FORMATS, "help": "such as 'dd.MM.yyyy HH:mm'"},
     "inputs": {"required": True, "help": "the folder of the input tables"},
     "name": {"required": True, "choices": list(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     "job": {"required": True, "choices": [FeedIngest.name, *_TRANSFER_STREAMS]},
     "inbox": {"required": True, "help": "the folder to watch"},
-    "state-partitions": {"type": int, "help": "fixed by the job's first run; by default one per core"},
+    "state-partitions": {"type": int, "help": "fixed by the job's first run; by default the shuffle partitions"},
     "files-per-batch": {"type": int, "help": "the most files to take at once; by default all that have arrived"},
     "interval": {"help": "such as '1 minute'; without it, the job takes what has arrived and ends"},
 }
@@ -90,6 +96,10 @@ def _silver_limits(options: Options) -> SilverLimits:
     return SilverLimits(min_rows=options.min_rows, earliest=options.earliest, latest=options.latest)
 
 
+def _first_alerts(queue: DataFrame) -> DataFrame:
+    return queue.select("candidate_id", "account_id", "risk_score", "explanation").orderBy("candidate_id").limit(5)
+
+
 def _profile(lake: Lake, options: Options) -> DataFrame:
     """Describe a feed and its pattern file before anything is cleaned."""
     found = profile.profile_feed(lake, _transfers(lake, options), read_lines(lake.spark, options.patterns))
@@ -97,14 +107,41 @@ def _profile(lake: Lake, options: Options) -> DataFrame:
 
 
 def _ingest(lake: Lake, options: Options) -> DataFrame:
-    """Land new files in Bronze, and record whether each passes the gate."""
-    return ingest.ingest(lake, *_new_deliveries(lake, options), BronzeLimits(options.min_bytes))
+    """Land new files in Bronze, record whether each passes the gate, and fail if one of them does not."""
+    (deliveries, lines), limits = _new_deliveries(lake, options), BronzeLimits(options.min_bytes)
+    outcomes = ingest.ingest(lake, deliveries, lines, limits)
+    ingest.require_sound_deliveries(lake, deliveries, limits)
+    return outcomes.join(deliveries, "delivery_id", "left_semi")
+
+
+def _import(lake: Lake, options: Options) -> DataFrame:
+    """Read CSV files with differing headers, quotes and time formats into one typed table."""
+    return lake.write("imported/transfers", ingest.import_folder(lake, options.feed, options.time_formats))
+
+
+def _daily(lake: Lake, options: Options) -> DataFrame:
+    """Land today's files, merge the sound ones into Silver, and fail if one is not sound."""
+    deliveries, lines = _new_deliveries(lake, options)
+    now, limits = datetime.now(timezone.utc), BronzeLimits(options.min_bytes, options.max_age_hours)
+    day = deliveries.agg(F.max("delivered_at").cast("date")).first()[0] or now.date()
+    daily.load_day(lake, day, deliveries, lines, _fx_rates(lake, options), limits, now)
+    return daily.daily_runs(lake).read(where=F.col("run_date") == day)
+
+
+def _refresh(lake: Lake, options: Options) -> DataFrame:
+    """Issue a fresh alert queue from the merged Silver table, if that has changed."""
+    loads = literal_table(lake.spark, [], schemas.TRANSFERS)
+    if options.new_loads:
+        loads = lake.spark.read.schema(schemas.TRANSFERS).parquet(options.new_loads)
+    model = Boosting(trees=options.trees), options.run_name
+    return _first_alerts(daily.refresh_alerts(lake, loads, _fx_rates(lake, options), *model, options.queue_size))
 
 
 def _check_bronze(lake: Lake, options: Options) -> DataFrame:
-    """Fail if a file in Bronze is too small or too old."""
+    """Fail if a file of one day in Bronze is too small or too old."""
     limits = BronzeLimits(options.min_bytes, options.max_age_hours)
-    report = ingest.check_bronze(lake, limits, datetime.now(timezone.utc))
+    day = options.day or Bronze(lake).receipts().agg(F.max("ingest_date")).first()[0]
+    report = ingest.check_bronze(lake, limits, datetime.now(timezone.utc), day)
     enforce_bronze_gate(report)
     return report
 
@@ -139,13 +176,22 @@ def _train(lake: Lake, options: Options) -> DataFrame:
     return training.rank_features(lake, training.train(lake, Boosting(trees=options.trees), options.run_name).model)
 
 
+def _runs(lake: Lake, options: Options) -> DataFrame:
+    """List the training runs of a name."""
+    return training.list_runs(lake, options.run_name).orderBy(F.desc("run_no"))
+
+
+def _curve(lake: Lake, options: Options) -> DataFrame:
+    """Measure the latest model after each of its trees, and show the best numbers of trees."""
+    return training.trace_tree_counts(lake, options.run_name).orderBy(F.desc("auprc"), "trees").limit(10)
+
+
 def _gold(lake: Lake, options: Options) -> DataFrame:
     """Score all accounts, and publish the four Gold tables."""
     gold.publish_risk_features(lake, options.run_name)
     gold.publish_networks(lake)
     gold.publish_performance(lake, options.run_date or date.today(), options.run_name, options.queue_size)
-    queue = gold.publish_sar_candidates(lake, options.queue_size)
-    return queue.select("candidate_id", "account_id", "risk_score", "explanation").orderBy("candidate_id").limit(5)
+    return _first_alerts(gold.publish_sar_candidates(lake, options.queue_size))
 
 
 def _run(lake: Lake, options: Options) -> DataFrame:
@@ -190,14 +236,19 @@ _COMMANDS = {
     "run": (_run, ("feed", "rates", "min-bytes", *_SILVER_GATE_OPTIONS, "trees", *_GOLD_OPTIONS)),
     "profile": (_profile, ("feed", "patterns")),
     "ingest": (_ingest, ("feed", "min-bytes")),
-    "check-bronze": (_check_bronze, ("min-bytes", "max-age-hours")),
+    "import": (_import, ("feed", "time-formats")),
+    "check-bronze": (_check_bronze, ("min-bytes", "max-age-hours", "day")),
     "silver": (_silver, ("feed", "rates")),
     "check-silver": (_check_silver, _SILVER_GATE_OPTIONS),
     "graph": (_graph, ()),
     "evaluate": (_evaluate, ("patterns",)),
     "features": (_features, ()),
     "train": (_train, ("trees", "run-name")),
+    "runs": (_runs, ("run-name",)),
+    "curve": (_curve, ("run-name",)),
     "gold": (_gold, _GOLD_OPTIONS),
+    "daily": (_daily, ("feed", "rates", "min-bytes", "max-age-hours")),
+    "refresh": (_refresh, ("new-loads", "rates", "trees", "run-name", "queue-size")),
     "merge": (_merge, ("loads", "rates")),
     "query": (_query, ("name", "inputs")),
     "stream": (_stream, ("job", "inbox", "rates", "state-partitions", "files-per-batch", "interval")),

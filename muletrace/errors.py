@@ -19,3 +19,7 @@ class NotConvergedError(RuntimeError):
 
 class SingleClassError(ValueError):
     """A model was to be trained on accounts that all have the same label."""
+
+
+class LoadChangedError(ValueError):
+    """A daily load that has already been applied was offered again with other rows."""

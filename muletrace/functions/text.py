@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from muletrace.functions.clock import HOUR, MINUTE, epoch_micros
 # Times in delivered files and in the pattern file are written yyyy/MM/dd HH:mm.
 FEED_TIME = r"(?!0000)[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}"
 
+BYTE_ORDER_MARK = "\ufeff"
+
+_TIME_FIELDS = ("yyyy", "MM", "dd", "HH", "mm", "ss")
 _ISO_LOCAL_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 _ISO_OFFSET = r"(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])"
 _WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
@@ -25,6 +30,11 @@ def strip(text: Column) -> Column:
     return F.regexp_replace(text, rf"\A{_WHITE_SPACE}++|(?<!{_WHITE_SPACE}){_WHITE_SPACE}++\z", "")
 
 
+def without_prefix(text: Column, prefix: str) -> Column:
+    """``text`` less one leading ``prefix``, if it has that."""
+    return F.when(text.startswith(prefix), F.substr(text, F.lit(len(prefix) + 1))).otherwise(text)
+
+
 def field_count(line: Column) -> Column:
     """The number of comma-separated fields."""
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","), F.lit(""))) + 1
@@ -35,6 +45,21 @@ def feed_time(text: Column) -> Column:
     return F.when(matches(text, FEED_TIME), F.replace(text, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz"))
 
 
+def formatted_time(text: Column, time_format: str) -> Column:
+    """The zone-less timestamp of a real time written exactly in ``time_format``.
+
+    That has ``yyyy``, ``MM`` and ``dd``, and may have ``HH``, ``mm`` and ``ss``. All else in it stands for itself.
+    """
+    parts = re.split(f"({'|'.join(_TIME_FIELDS)})", time_format)
+    fields = parts[1::2]
+    if len(set(fields)) < len(fields) or not set(_TIME_FIELDS[:3]) <= set(fields):
+        raise ValueError(f"A time format needs yyyy, MM and dd, and no field twice: {time_format!r}")
+    pattern = "".join(f"(?<{part}>[0-9]{{{len(part)}}})" if part in fields else re.escape(part) for part in parts)
+    in_iso = "{}-{}-{} {}:{}:{}".format(*(f"${{{field}}}" if field in fields else "00" for field in _TIME_FIELDS))
+    time = F.when(matches(text, pattern), F.regexp_replace(text, pattern, in_iso).try_cast("timestamp_ntz"))
+    return F.when(F.year(time) > 0, time)
+
+
 def iso_instant_micros(text: Column) -> Column:
     """Microseconds since 1970 of a real ISO 8601 time that ends in ``Z`` or an offset such as ``+05:30``."""
     local = F.regexp_extract(text, _ISO_LOCAL_TIME, 0).try_cast("timestamp_ntz")

@@ -36,11 +36,12 @@ def average_precision(accounts: DataFrame, signals: Sequence[str] = ("risk_score
     ``auprc`` is the precision at each distinct score, weighted by the positives that have that score. Tied accounts
     enter together. MLlib's ``areaUnderPR`` bins the scores and interpolates, and so gives another number.
     """
-    levels = (
-        _by_signal(accounts, signals)
-        .groupBy("signal", "score")
-        .agg(F.count("*").alias("n"), _positives().alias("hits"))
-    )
+    return average_precision_by_signal(_by_signal(accounts, signals), signals)
+
+
+def average_precision_by_signal(scores: DataFrame, signals: Sequence[str]) -> DataFrame:
+    """:func:`average_precision` for rows of ``signal``, ``score`` and ``label``, with a row for each of ``signals``."""
+    levels = scores.groupBy("signal", "score").agg(F.count("*").alias("n"), _positives().alias("hits"))
     ranked = with_running(
         sort_into_slices(levels, ["signal", F.desc("score")]),
         ["signal"],

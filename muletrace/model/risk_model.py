@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,19 +10,21 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from muletrace.errors import SingleClassError
 from muletrace.model.split import SEED, class_sizes, class_weight
 from muletrace.schemas import MODEL_FEATURES
-from muletrace.session import task_count
 from muletrace.sources import files
 from muletrace.sources.scratch import enable_checkpoints
 
-_LEAST_ACCOUNTS_PER_TASK = 10_000
+_LEAST_ACCOUNTS_PER_TASK = 5_000
 _MOST_ACCOUNTS_PER_TASK = 4_000_000
 
+# MLlib's boosted trees add up to half the log-odds.
+_LOG_ODDS_PER_MARGIN = 2
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -33,7 +36,7 @@ class Boosting:
     row_sample: float = 0.8
     feature_sample: float = 0.8
     seed: int = SEED
-    bins: int = 64
+    bins: int = 256
 
 
 def feature_vector(features: Sequence[str]) -> Column:
@@ -66,10 +69,10 @@ class RiskModel:
                 f"Training needs both classes, but there are {negatives} accounts with label 0 "
                 f"and {positives} with label 1."
             )
-        # Rows are sampled by their place in their partition. Fixing both makes the same accounts give the same trees.
-        tasks = task_count(
-            accounts.sparkSession, negatives + positives, _LEAST_ACCOUNTS_PER_TASK, _MOST_ACCOUNTS_PER_TASK
-        )
+        # Rows are sampled by their place in their partition. Both follow from the accounts alone, so the same accounts
+        # give the same trees on any cluster.
+        rows = negatives + positives
+        tasks = math.ceil(max(math.sqrt(rows / _LEAST_ACCOUNTS_PER_TASK), rows / _MOST_ACCOUNTS_PER_TASK))
         examples = (
             accounts.repartition(tasks, "account_id")
             .sortWithinPartitions("account_id")
@@ -98,6 +101,19 @@ class RiskModel:
         scored = self.trees.transform(accounts.withColumn("features", feature_vector(self.features)))
         return scored.select(*accounts.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
+    def with_leaves(self, accounts: DataFrame) -> DataFrame:
+        """A row for each account and ``tree``, with the ``leaf`` that it reaches. Leaves count from the left."""
+        vectors = accounts.withColumn("features", feature_vector(self.features))
+        routed = self.trees.transform(vectors, {self.trees.leafCol: "leaves"})
+        return routed.select(*accounts.columns, F.posexplode(vector_to_array(F.col("leaves"))).alias("tree", "leaf"))
+
+    def nodes(self, spark: SparkSession) -> list[tuple[float, dict[int, Row]]]:
+        """For each tree of a loaded model: what turns its predictions into log-odds, and its nodes by id."""
+        trees = [(_LOG_ODDS_PER_MARGIN * weight, {}) for weight in self.trees.treeWeights]
+        for tree, node in spark.read.parquet(f"{self.trees_path}/data").collect():
+            trees[tree][1][node.id] = node
+        return trees
+
     def importances(self) -> dict[str, float]:
         """Each feature's share of the gain of all splits, largest first, and by name among equals."""
         shares = zip(self.features, self.trees.featureImportances.toArray().tolist(), strict=True)

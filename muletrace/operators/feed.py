@@ -17,7 +17,7 @@ from muletrace.schemas import FEED
 HEADER_START = "Timestamp,"
 
 # How a field of each type is written. Any field may also be empty, which means null.
-_FIELD_PATTERNS = {
+FIELD_PATTERNS = {
     TimestampNTZType(): FEED_TIME,
     StringType(): r"[^,]++",
     DoubleType(): r"-?[0-9]++(?:\.[0-9]++)?",
@@ -27,7 +27,7 @@ _FIELD_PATTERNS = {
 
 def _fits(*types) -> Column:
     """Whether the line has the feed's number of fields, and those of the given types are well formed."""
-    fields = (_FIELD_PATTERNS[field.dataType if field.dataType in types else StringType()] for field in FEED)
+    fields = (FIELD_PATTERNS[field.dataType if field.dataType in types else StringType()] for field in FEED)
     return matches(F.col("line"), ",".join(f"(?:{pattern})?" for pattern in fields))
 
 

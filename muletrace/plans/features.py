@@ -15,17 +15,18 @@ from muletrace.sources.lake import GRAPH_FEATURES, MODEL_FEATURES, TRANSACTIONS,
 from muletrace.sources.scratch import materialize
 
 
-def build_graph_features(lake: Lake) -> DataFrame:
-    """Publish the graph features of the stored transfers, and report the graph's shape and its central accounts."""
-    features = lake.write(GRAPH_FEATURES, graph_features(account_graph(account_edges(lake.read(TRANSACTIONS)))))
+def build_graph_features(lake: Lake, silver: DataFrame | None = None) -> DataFrame:
+    """Publish the graph features of ``silver``, by default the rebuilt table, and report on the graph."""
+    edges = account_edges(lake.read(TRANSACTIONS) if silver is None else silver)
+    features = lake.write(GRAPH_FEATURES, graph_features(account_graph(edges)))
     lake.report("graph_summary", summarize(features))
     lake.report("most_central_accounts", most_central(features))
     return features
 
 
-def build_model_features(lake: Lake) -> DataFrame:
-    """Publish the model's account table from the stored transfers and graph features, and report its population."""
-    behaviour = behaviour_features(lake.read(TRANSACTIONS))
+def build_model_features(lake: Lake, silver: DataFrame | None = None) -> DataFrame:
+    """Publish the model's account table from ``silver`` and the stored graph features, and report its population."""
+    behaviour = behaviour_features(lake.read(TRANSACTIONS) if silver is None else silver)
     features = lake.write(MODEL_FEATURES, with_graph_features(behaviour, lake.read(GRAPH_FEATURES)))
     lake.report("model_population", population_summary(features))
     return features

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from muletrace.errors import QualityGateError
 from muletrace.operators.feed import parse_transfers, rejected_lines
-from muletrace.operators.quality import BronzeLimits, bronze_gate
+from muletrace.operators.headed_csv import TIME_FORMATS, read_by_header
+from muletrace.operators.quality import BronzeLimits, bronze_gate, enforce_bronze_gate
 from muletrace.sources.bronze import Bronze, replaced_delivery
-from muletrace.sources.lake import BRONZE_GATE, REJECTED_LINES, Lake
+from muletrace.sources.lake import BRONZE_GATE, REJECTED_IMPORTS, REJECTED_LINES, Lake
+from muletrace.sources.scratch import materialize
+from muletrace.sources.text_files import read_lines
 from muletrace.sources.versioned import VersionedTable
 
 _OUTCOME_SCHEMA = (
@@ -82,9 +85,20 @@ def ingest(
     return outcomes.read()
 
 
-def check_bronze(lake: Lake, limits: BronzeLimits = BronzeLimits(), now: datetime | None = None) -> DataFrame:
-    """Store and return the gate's report on all that Bronze holds. Without ``now``, a file is judged as it landed."""
-    return lake.write(BRONZE_GATE, bronze_gate(Bronze(lake).manifest(), now or F.col("ingestion_timestamp"), limits))
+def require_sound_deliveries(lake: Lake, deliveries: DataFrame, limits: BronzeLimits = BronzeLimits()) -> None:
+    """Raise ``QualityGateError`` if one of these landed ``deliveries`` fails the gate. No other file matters."""
+    receipts = Bronze(lake).receipts().join(deliveries, "delivery_id", "left_semi")
+    enforce_bronze_gate(bronze_gate(receipts, F.col("ingestion_timestamp"), limits))
+
+
+def check_bronze(
+    lake: Lake, limits: BronzeLimits = BronzeLimits(), now: datetime | None = None, day: date | None = None
+) -> DataFrame:
+    """Store and return the gate's report on what Bronze holds for ``day``, or for all days.
+
+    Without ``now``, a file is judged as it landed.
+    """
+    return lake.write(BRONZE_GATE, bronze_gate(Bronze(lake).manifest(day), now or F.col("ingestion_timestamp"), limits))
 
 
 def quarantine(lake: Lake, lines: DataFrame) -> DataFrame:
@@ -96,3 +110,20 @@ def read_transfers(lake: Lake, lines: DataFrame, *keep: str) -> DataFrame:
     """The typed transfers in ``lines``, after the columns ``keep``. Bad lines go to the quarantine."""
     quarantine(lake, lines)
     return parse_transfers(lines, *keep)
+
+
+def import_by_header(
+    lake: Lake, lines: DataFrame, time_formats: Sequence[str] = TIME_FORMATS, file: str = "delivery_id"
+) -> DataFrame:
+    """The typed transfers in the numbered ``lines`` of files with differing headers, each with its place.
+
+    Bad lines, and all lines of a file whose header lacks a column, go to the quarantine and stop nothing.
+    """
+    judged = materialize(read_by_header(lines, file, time_formats), "imported")
+    lake.write(REJECTED_IMPORTS, judged.where(F.isnotnull("reason")).select(file, "line_no", "reason", "line"))
+    return judged.where(F.isnull("reason")).drop("reason", "line")
+
+
+def import_folder(lake: Lake, folder: str, time_formats: Sequence[str] = TIME_FORMATS) -> DataFrame:
+    """:func:`import_by_header` for a folder of CSV files, which are told apart by ``file_path``."""
+    return import_by_header(lake, read_lines(lake.spark, folder, per_file=True), time_formats, "file_path")

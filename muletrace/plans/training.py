@@ -1,11 +1,14 @@
-"""Training runs: each has a name, a saved model, and rows in a run table that keeps all runs."""
+"""Training runs. Every training is a new run with a name and a number, and never hides an earlier one.
+
+A run has rows in the run table, and a folder with its model and its held-out accounts.
+"""
 
 from __future__ import annotations
 
 import re
 from dataclasses import asdict
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +19,10 @@ from muletrace.model.experiments import backtest, tune_depth
 from muletrace.model.metrics import average_precision, precision_at_k
 from muletrace.model.risk_model import Boosting, RiskModel
 from muletrace.model.split import class_sizes, is_held_out, stratified_split
+from muletrace.model.staging import precision_by_tree_count
 from muletrace.plans.features import derive_features
 from muletrace.session import run_concurrently
+from muletrace.sources import files
 from muletrace.sources.lake import MODEL_FEATURES, Lake
 from muletrace.sources.literal import literal_table
 from muletrace.sources.scratch import materialize
@@ -25,6 +30,7 @@ from muletrace.sources.versioned import VersionedTable
 
 DEFAULT_RUN = "risk_v1"
 
+_HELD_OUT = "held_out"
 _LOGGED_SETTINGS = ("trees", "depth", "learning_rate", "row_sample", "feature_sample", "seed")
 
 
@@ -36,48 +42,100 @@ class TrainingRun(NamedTuple):
     held_out: DataFrame
 
 
-def model_folder(lake: Lake, run_name: str = DEFAULT_RUN) -> str:
-    """Where the model of a run is saved."""
+def _runs_folder(lake: Lake, run_name: str) -> str:
     if not re.fullmatch(r"\w[\w.-]*", run_name):
         raise ValueError(f"A run name may only have letters, digits, '_', '.' and '-': {run_name!r}")
     return lake.path(f"models/{run_name}")
 
 
-def load_model(lake: Lake, run_name: str = DEFAULT_RUN) -> RiskModel:
-    """The saved model of a run."""
-    return RiskModel.load(lake.spark, model_folder(lake, run_name))
+def latest_run(lake: Lake, run_name: str = DEFAULT_RUN) -> int:
+    """The number of the last finished run of a name, counted from 1; 0 if there is none."""
+    pointer = files.read_json(lake.spark, f"{_runs_folder(lake, run_name)}/latest.json")
+    if pointer or not lake.has(f"models/{run_name}"):
+        return pointer["run_no"] if pointer else 0
+    return run_table(lake).read(where=F.col("run_name") == run_name).agg(F.max("run_no")).first()[0] or 0
+
+
+def model_folder(lake: Lake, run_name: str = DEFAULT_RUN, run_no: int | None = None) -> str:
+    """Where a run, by default the latest of its name, keeps its model."""
+    return f"{_runs_folder(lake, run_name)}/run-{run_no or latest_run(lake, run_name)}"
+
+
+def load_model(lake: Lake, run_name: str = DEFAULT_RUN, run_no: int | None = None) -> RiskModel:
+    """The saved model of a run, by default the latest of its name."""
+    return RiskModel.load(lake.spark, model_folder(lake, run_name, run_no))
 
 
 def run_table(lake: Lake) -> VersionedTable:
-    """The parameters, metrics and importances of all runs. Logging a name again supersedes only that name's rows."""
-    schema = "run_name string, kind string, name string, value double"
-    return VersionedTable(lake, "training/runs", schema, key=("run_name",))
+    """The parameters, metrics and importances of all runs."""
+    schema = "run_name string, run_no int, kind string, name string, value double"
+    return VersionedTable(lake, "training/runs", schema, key=("run_name", "run_no"))
 
 
-def run_record(lake: Lake, run_name: str = DEFAULT_RUN) -> DataFrame:
-    """One run's rows of the run table."""
-    return run_table(lake).read(where=F.col("run_name") == run_name)
+def run_record(lake: Lake, run_name: str = DEFAULT_RUN, run_no: int | None = None) -> DataFrame:
+    """One run's rows of the run table, by default those of the latest of its name."""
+    chosen = (F.col("run_name") == run_name) & (F.col("run_no") == (run_no or latest_run(lake, run_name)))
+    return run_table(lake).read(where=chosen).drop("run_no")
 
 
-def log_run(lake: Lake, run_name: str, **values_by_kind: dict[str, float | None]) -> None:
-    """Add a run to the run table; each keyword names a kind of value."""
+def log_run(lake: Lake, run_name: str, run_no: int, **values_by_kind: dict[str, float | None]) -> None:
+    """Add a run to the run table and make it the latest of its name. Each keyword names a kind of value."""
     rows = [
-        (run_name, kind, name, None if value is None else float(value))
+        (run_name, run_no, kind, name, None if value is None else float(value))
         for kind, values in values_by_kind.items()
         for name, value in values.items()
     ]
     table = run_table(lake)
     table.append(literal_table(lake.spark, rows, table.schema))
+    files.write_json(lake.spark, f"{_runs_folder(lake, run_name)}/latest.json", {"run_no": run_no})
+
+
+def list_runs(lake: Lake, run_name: str = DEFAULT_RUN) -> DataFrame:
+    """One row for each run of a name, with its main figures as they were recorded."""
+
+    def recorded(name: str) -> Column:
+        return F.max(F.when((F.col("kind") != "importance") & (F.col("name") == name), F.col("value")))
+
+    is_latest = (F.col("run_no") == latest_run(lake, run_name)).alias("is_latest")
+    runs = run_table(lake).read(where=F.col("run_name") == run_name).groupBy("run_name", "run_no", is_latest)
+    return runs.agg(
+        recorded("trees").cast("int").alias("trees"),
+        recorded("train_rows").cast("long").alias("train_accounts"),
+        recorded("positive_weight").alias("positive_weight"),
+        recorded("auprc").alias("auprc"),
+    )
+
+
+def audit_runs(lake: Lake, run_name: str = DEFAULT_RUN) -> DataFrame:
+    """:func:`list_runs`, with each run's ``reloaded_auprc``: that of its stored model on its stored test accounts."""
+
+    def measure(run_no: int) -> DataFrame:
+        held_out = Lake(lake.spark, model_folder(lake, run_name, run_no)).read(_HELD_OUT)
+        measured = average_precision(load_model(lake, run_name, run_no).score(held_out))
+        return measured.select(F.lit(run_no), "accounts", "positives", "auprc")
+
+    none = literal_table(lake.spark, [], "run_no int, test_accounts long, test_positives long, reloaded_auprc double")
+    measured = reduce(DataFrame.union, map(measure, range(1, latest_run(lake, run_name) + 1)), none)
+    sizes = ("train_accounts", "test_accounts", "test_positives", "positive_weight")
+    runs = list_runs(lake, run_name).join(measured, "run_no")
+    return runs.select("run_name", "run_no", "is_latest", "trees", *sizes, "auprc", "reloaded_auprc")
+
+
+def trace_tree_counts(lake: Lake, run_name: str = DEFAULT_RUN, run_no: int | None = None) -> DataFrame:
+    """Store with a run, and return, its held-out average precision after every tree."""
+    run = Lake(lake.spark, model_folder(lake, run_name, run_no))
+    return run.write("tree_curve", precision_by_tree_count(RiskModel.load(lake.spark, run.root), run.read(_HELD_OUT)))
 
 
 def train(lake: Lake, boosting: Boosting = Boosting(), run_name: str = DEFAULT_RUN) -> TrainingRun:
     """Fit the model on four fifths of the stored accounts, measure it on the rest, save it and log the run."""
-    folder = model_folder(lake, run_name)
+    run_no = latest_run(lake, run_name) + 1
+    folder = model_folder(lake, run_name, run_no)
     split = stratified_split(lake.read(MODEL_FEATURES), seed=boosting.seed)
     training = split.where(~is_held_out())
     model = RiskModel.fit(training, boosting)
-    held_out = model.score(split.where(is_held_out()))
-    held_out = materialize(held_out.select("account_id", "label", "risk_score"), "scores")
+    held_out = Lake(lake.spark, folder).write(_HELD_OUT, model.score(split.where(is_held_out()), "recorded_score"))
+    held_out = held_out.select("account_id", "label", F.col("recorded_score").alias("risk_score"))
 
     _, (negatives, positives), overall, at_budgets = run_concurrently(
         lake.spark,
@@ -91,7 +149,7 @@ def train(lake: Lake, boosting: Boosting = Boosting(), run_name: str = DEFAULT_R
     for row in sorted(at_budgets):
         metrics |= {f"precision_at_{row.k}": row.precision_at_k, f"recall_at_{row.k}": row.recall_at_k}
     settings = {name: asdict(boosting)[name] for name in _LOGGED_SETTINGS}
-    log_run(lake, run_name, param=settings | sizes, metric=metrics, importance=model.importances())
+    log_run(lake, run_name, run_no, param=settings | sizes, metric=metrics, importance=model.importances())
     held_out_sizes = {"test_rows": overall.accounts, "test_positives": overall.positives}
     lake.report(f"training_{run_name}", {**sizes, "train_positives": positives, **held_out_sizes, **metrics})
     return TrainingRun(model, split, held_out)
@@ -107,8 +165,10 @@ def rank_features(lake: Lake, model: RiskModel, shown: int = 10) -> DataFrame:
 
 def tune(lake: Lake, boosting: Boosting = Boosting(), run_name: str = "risk_tuned") -> DataFrame:
     """Cross-validate the tree depth on the stored accounts, and save the refitted winner under ``run_name``."""
+    run_no = latest_run(lake, run_name) + 1
     outcome, winner = tune_depth(stratified_split(lake.read(MODEL_FEATURES), seed=boosting.seed), boosting)
-    winner.save(lake.spark, model_folder(lake, run_name))
+    winner.save(lake.spark, model_folder(lake, run_name, run_no))
+    log_run(lake, run_name, run_no, importance=winner.importances())
     lake.report(f"tuning_{run_name}", outcome)
     return outcome
 

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import suppress
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from muletrace.errors import QualityGateError
+from muletrace.model.risk_model import Boosting
 from muletrace.operators import quality
-from muletrace.plans import end_to_end, ingest
+from muletrace.operators.headed_csv import TIME_FORMATS
+from muletrace.plans import daily, end_to_end, ingest
 from muletrace.plans.profile import profile_feed
-from muletrace.queries.upstream import QUICK_BOOSTING
+from muletrace.queries.upstream import QUICK_TREES
 from muletrace.sources.bronze import Bronze
 from muletrace.sources.inputs import Inputs
 from muletrace.sources.lake import Lake
@@ -19,7 +26,7 @@ from muletrace.sources.text_files import export_deliveries, read_delivery_folder
 SMALL_FEED = end_to_end.RunSettings(
     bronze=quality.BronzeLimits(min_bytes=500),
     silver=quality.SilverLimits(min_rows=100),
-    boosting=QUICK_BOOSTING,
+    boosting=Boosting(QUICK_TREES),
     run_date=date(2022, 9, 15),
 )
 
@@ -38,6 +45,11 @@ def feed_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_transfers(lake, read_delivery_folder(spark, folder), "delivery_id")
 
 
+def feed_import_by_header(spark: SparkSession, data_dir: str, time_formats: Sequence[str] = TIME_FORMATS) -> DataFrame:
+    """Read deliveries of any column order, with quotes and in any of ``time_formats``, into one typed feed."""
+    return ingest.import_by_header(Lake.scratch(spark), Inputs(spark, data_dir).feed_lines, time_formats)
+
+
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines that cannot be read, with their place and the reason, for the sender to repair."""
     return ingest.quarantine(Lake.scratch(spark), Inputs(spark, data_dir).feed_lines)
@@ -68,6 +80,16 @@ def bronze_ingest_run(
     return ingest.ingest(Lake.scratch(spark), inputs.feed_deliveries, inputs.feed_lines, limits)
 
 
+def daily_feed_load(spark: SparkSession, data_dir: str, limits: quality.BronzeLimits = SMALL_FEED.bronze) -> DataFrame:
+    """Run the daily intake for each day with deliveries, in turn on one lake, and return the record of every run."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    for day in sorted(inputs.feed_deliveries.agg(F.collect_set(F.col("delivered_at").cast("date"))).first()[0]):
+        # A failed day has its exit status in the record, and holds up no later one.
+        with suppress(QualityGateError):
+            daily.load_day(lake, day, inputs.feed_deliveries, inputs.feed_lines, inputs.fx_rates, limits)
+    return daily.daily_runs(lake).read()
+
+
 def feed_to_silver_run(spark: SparkSession, data_dir: str, settings: end_to_end.RunSettings = SMALL_FEED) -> DataFrame:
     """Take the deliveries through Bronze and both gates, and return the Silver transfers with the verdict."""
     inputs = Inputs(spark, data_dir)
@@ -76,8 +98,11 @@ def feed_to_silver_run(spark: SparkSession, data_dir: str, settings: end_to_end.
     )
 
 
-def feed_to_gold_run(spark: SparkSession, data_dir: str, settings: end_to_end.RunSettings = SMALL_FEED) -> DataFrame:
+def feed_to_gold_run(
+    spark: SparkSession, data_dir: str, settings: end_to_end.RunSettings = SMALL_FEED, trees: int | None = None
+) -> DataFrame:
     """Take the deliveries all the way to Gold, and return each table's status and control totals."""
+    settings = replace(settings, boosting=replace(settings.boosting, trees=trees or settings.boosting.trees))
     inputs = Inputs(spark, data_dir)
     return end_to_end.run_to_gold(
         Lake.scratch(spark), inputs.feed_deliveries, inputs.feed_lines, inputs.fx_rates, settings

@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from muletrace.graph import groups
 from muletrace.model import experiments, metrics, split
+from muletrace.model.risk_model import Boosting
 from muletrace.operators.alerts import riskiest
 from muletrace.operators.behaviour import behaviour_features
+from muletrace.operators.cleaning import clean
 from muletrace.operators.evaluation import alert_recall_by_typology
-from muletrace.plans import gold, training
-from muletrace.plans.features import build_model_features
+from muletrace.plans import daily, gold, training
+from muletrace.plans.features import build_model_features, derive_features
 from muletrace.queries import upstream
-from muletrace.queries.upstream import QUICK_BOOSTING
+from muletrace.queries.upstream import QUICK_TREES
+from muletrace.sources.inputs import Inputs
 from muletrace.sources.lake import MODEL_FEATURES, TRANSACTIONS, Lake
+from muletrace.sources.scratch import materialize
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,88 +34,119 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.stratified_split(accounts.select("account_id", "label"))
 
 
-def risk_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_model_training(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
     """Train and save the model; returns every account's split, with a score for the held-out ones."""
-    run = training.train(upstream.lake_with_features(spark, data_dir), QUICK_BOOSTING)
+    run = training.train(upstream.lake_with_features(spark, data_dir), Boosting(trees))
     trained_on = run.split.where(~split.is_held_out()).select("account_id", "label", "split")
     accounts = trained_on.unionByName(run.held_out.withColumn("split", F.lit("test")), allowMissingColumns=True)
-    return accounts.withColumn("trees", F.lit(QUICK_BOOSTING.trees))
+    return accounts.withColumn("trees", F.lit(trees))
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
     """The 21 features, ranked by their share of the model's gain."""
     lake = upstream.lake_with_features(spark, data_dir)
-    return training.rank_features(lake, training.train(lake, QUICK_BOOSTING).model)
+    return training.rank_features(lake, training.train(lake, Boosting(trees)).model)
 
 
-def training_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_run_log(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
     """The parameters, metrics and importances that a training run leaves in the run table."""
-    return training.run_record(upstream.lake_with_model(spark, data_dir))
+    return training.run_record(upstream.lake_with_model(spark, data_dir, trees))
 
 
-def queue_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def queue_size_curve(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
     """Held-out precision and recall against the length of the queue, to match it to the investigators' workload."""
-    run = training.train(upstream.lake_with_features(spark, data_dir), QUICK_BOOSTING)
+    run = training.train(upstream.lake_with_features(spark, data_dir), Boosting(trees))
     return metrics.queue_size_curve(run.held_out)
 
 
-def graph_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_feature_ablation(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
     """Whether the costly graph features pay off: the model with them, without them, and with nothing else."""
     accounts = upstream.lake_with_features(spark, data_dir).read(MODEL_FEATURES)
-    return experiments.ablate(split.stratified_split(accounts), QUICK_BOOSTING)
+    return experiments.ablate(split.stratified_split(accounts), Boosting(trees))
 
 
-def risk_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_model_tuning(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
     """The cross-validated average precision of each tree depth, and the held-out figure of the best."""
-    return training.tune(upstream.lake_with_features(spark, data_dir), QUICK_BOOSTING)
+    return training.tune(upstream.lake_with_features(spark, data_dir), Boosting(trees))
 
 
-def out_of_time_backtest(spark: SparkSession, data_dir: str, cut: datetime = datetime(2022, 9, 6)) -> DataFrame:
+def out_of_time_backtest(
+    spark: SparkSession, data_dir: str, cut: datetime = datetime(2022, 9, 6), trees: int = QUICK_TREES
+) -> DataFrame:
     """The scores of the accounts after ``cut``, from a model that only knows the days before it."""
     transfers = upstream.stored_transfers(spark, data_dir)
-    return training.backtest_out_of_time(Lake.scratch(spark), transfers, cut, QUICK_BOOSTING)
+    return training.backtest_out_of_time(Lake.scratch(spark), transfers, cut, Boosting(trees))
 
 
-def account_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_risk_features(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
     """The Gold table of every account's features and risk score."""
-    return gold.publish_risk_features(upstream.lake_with_model(spark, data_dir))
+    return gold.publish_risk_features(upstream.lake_with_model(spark, data_dir, trees))
 
 
-def suspicious_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspicious_networks(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
     """The Gold table of small cycle-bearing networks with their flow and risk."""
-    return gold.publish_networks(upstream.lake_with_scores(spark, data_dir))
+    return gold.publish_networks(upstream.lake_with_scores(spark, data_dir, trees))
 
 
-def sar_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def sar_candidates(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
     """The Gold alert queue: the 1,000 riskiest accounts with reasons, supporting transfers and their network."""
-    return gold.publish_sar_candidates(upstream.lake_with_scores(spark, data_dir))
+    return gold.publish_sar_candidates(upstream.lake_with_scores(spark, data_dir, trees))
 
 
-def model_performance(spark: SparkSession, data_dir: str, run_date: date = date(2022, 9, 15)) -> DataFrame:
+def model_performance(
+    spark: SparkSession, data_dir: str, run_date: date = date(2022, 9, 15), trees: int = QUICK_TREES
+) -> DataFrame:
     """The Gold row of headline metrics, measured on the held-out accounts."""
-    return gold.publish_performance(upstream.lake_with_model(spark, data_dir), run_date)
+    return gold.publish_performance(upstream.lake_with_model(spark, data_dir, trees), run_date)
 
 
-def queue_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+def queue_precision(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
     """The alert queue's precision, apart for the accounts that the model was trained on and those held out."""
-    run = training.train(upstream.lake_with_features(spark, data_dir), QUICK_BOOSTING)
+    run = training.train(upstream.lake_with_features(spark, data_dir), Boosting(trees))
     return metrics.queue_precision(run.split, riskiest(run.model.score(run.split)))
 
 
-def typology_alert_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+def typology_alert_recall(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
     """Per typology, how many confirmed attempts the alert queue would bring to an investigator."""
-    scored = gold.publish_risk_features(upstream.lake_with_model(spark, data_dir))
+    scored = gold.publish_risk_features(upstream.lake_with_model(spark, data_dir, trees))
     return alert_recall_by_typology(upstream.attempt_members(spark, data_dir), scored, riskiest(scored))
 
 
-def alert_score_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_score_attribution(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
     """For each alert and feature, what the feature added to the model's log-odds, beside the rule-based explanation."""
-    lake = upstream.lake_with_scores(spark, data_dir)
+    lake = upstream.lake_with_scores(spark, data_dir, trees)
     gold.publish_sar_candidates(lake)
     return gold.explain_alert_scores(lake)
 
 
-def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_cases(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
     """The alert queue bundled into cases of accounts that pay each other, so that a scheme is investigated once."""
-    lake = upstream.lake_with_scores(spark, data_dir)
+    lake = upstream.lake_with_scores(spark, data_dir, trees)
     return groups.alert_cases(gold.publish_sar_candidates(lake), lake.read(TRANSACTIONS))
+
+
+def boosting_round_curve(spark: SparkSession, data_dir: str, trees: int = Boosting.trees) -> DataFrame:
+    """The held-out average precision of a full-size model after each of its trees, for choosing their number."""
+    return training.trace_tree_counts(upstream.lake_with_model(spark, data_dir, trees))
+
+
+def model_retraining_history(
+    spark: SparkSession, data_dir: str, cut: date = date(2022, 9, 7), trees: int = QUICK_TREES
+) -> DataFrame:
+    """Train under one name on the loads up to ``cut`` and then on all, and audit both runs from what they stored."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    for loads in (inputs.transfers.where(F.col("ingest_date") <= cut), inputs.transfers):
+        features, _ = derive_features(materialize(clean(loads, inputs.fx_rates), "transfers"))
+        lake.write(MODEL_FEATURES, features)
+        training.train(lake, Boosting(trees))
+    return training.audit_runs(lake)
+
+
+def alert_queue_refresh(
+    spark: SparkSession, data_dir: str, cut: date = date(2022, 9, 7), trees: int = QUICK_TREES
+) -> DataFrame:
+    """The queue as issued after the loads up to ``cut``, and again, by the same model, after all loads."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    for run_no, loads in enumerate((inputs.transfers.where(F.col("ingest_date") <= cut), inputs.transfers), start=1):
+        daily.refresh_alerts(lake, loads, inputs.fx_rates, Boosting(trees), run_no=run_no)
+    return daily.issued_alerts(lake).read()

@@ -16,13 +16,13 @@ from muletrace.queries import upstream
 from muletrace.schemas import BEHAVIOUR_FEATURES
 from muletrace.sources.inputs import Inputs
 from muletrace.sources.lake import Lake
-from muletrace.streaming.replay import in_instalments
+from muletrace.streaming.replay import in_batches
 
 
-def _catch_up(job: Callable[[Lake, DataFrame, DataFrame], DataFrame], inputs: Inputs) -> DataFrame:
-    """The table that an incremental ``job`` ends up with when it is given all loads, some days at a time."""
+def _catch_up(job: Callable[[Lake, DataFrame, DataFrame], DataFrame], inputs: Inputs, batches: int | None) -> DataFrame:
+    """The table that an incremental ``job`` ends up with when it is given all loads, singly or in ``batches``."""
     lake = Lake.scratch(inputs.spark)
-    *_, table = (job(lake, loads, inputs.fx_rates) for loads in in_instalments(inputs.transfers, "ingest_date"))
+    *_, table = (job(lake, loads, inputs.fx_rates) for loads in in_batches(inputs.transfers, batches))
     return table
 
 
@@ -53,9 +53,9 @@ def silver_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.flag_counts(upstream.clean_transfers(spark, data_dir))
 
 
-def silver_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_daily_merge(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
     """Silver as it results from merging the daily loads in turn, with stable ids and each transfer's load history."""
-    return _catch_up(incremental.merge_silver, Inputs(spark, data_dir))
+    return _catch_up(incremental.merge_silver, Inputs(spark, data_dir), batches)
 
 
 def account_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +78,9 @@ def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.behaviour_features(upstream.clean_transfers(spark, data_dir))
 
 
-def behaviour_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def behaviour_daily_upsert(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
     """The behaviour features as they result from applying the daily loads in turn, with each account's load history."""
-    return _catch_up(incremental.upsert_behaviour, Inputs(spark, data_dir))
+    return _catch_up(incremental.upsert_behaviour, Inputs(spark, data_dir), batches)
 
 
 def behaviour_drift(spark: SparkSession, data_dir: str, cut: datetime = datetime(2022, 9, 6)) -> DataFrame:

@@ -20,8 +20,8 @@ from muletrace.sources.inputs import Inputs
 from muletrace.sources.lake import MODEL_FEATURES, Lake
 from muletrace.sources.scratch import materialize
 
-# A query trains its own model while the caller waits, so it grows fewer trees than a scheduled run's 400.
-QUICK_BOOSTING = Boosting(trees=10)
+# A query trains its own model while the caller waits, so by default it grows fewer than a scheduled run's 400 trees.
+QUICK_TREES = 10
 
 
 def clean_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,17 +86,17 @@ def lake_with_graph(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def lake_with_graph_and_model(spark: SparkSession, data_dir: str) -> Lake:
+def lake_with_graph_and_model(spark: SparkSession, data_dir: str, trees: int) -> Lake:
     """A scratch lake with the Silver transfers, both feature tables and a trained model."""
     lake = lake_with_graph(spark, data_dir)
     build_model_features(lake)
-    train(lake, QUICK_BOOSTING)
+    train(lake, Boosting(trees))
     return lake
 
 
-def lake_with_scores(spark: SparkSession, data_dir: str) -> Lake:
+def lake_with_scores(spark: SparkSession, data_dir: str, trees: int) -> Lake:
     """A scratch lake with the Silver transfers, both feature tables, a model and every account's score."""
-    lake = lake_with_graph_and_model(spark, data_dir)
+    lake = lake_with_graph_and_model(spark, data_dir, trees)
     publish_risk_features(lake)
     return lake
 
@@ -109,8 +109,8 @@ def lake_with_features(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def lake_with_model(spark: SparkSession, data_dir: str) -> Lake:
+def lake_with_model(spark: SparkSession, data_dir: str, trees: int) -> Lake:
     """A scratch lake with the model features, a trained model and its run record."""
     lake = lake_with_features(spark, data_dir)
-    train(lake, QUICK_BOOSTING)
+    train(lake, Boosting(trees))
     return lake

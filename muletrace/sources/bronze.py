@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from muletrace.functions.arithmetic import or_zero
+from muletrace.functions.text import matches
 from muletrace.operators.joins import lookup
 from muletrace.operators.ordering import first_per_group
 from muletrace.sources.lake import Lake
@@ -33,11 +35,21 @@ def bronze_key() -> Column:
     return F.concat(F.lit("raw_tx/ingest_date="), day, F.lit("/"), "file_name")
 
 
+def _folder_name() -> Column:
+    """A name that is short and needs no escaping on any file system. No plain name is as long as a digest."""
+    name = F.col("file_name")
+    return F.when(matches(name, "[A-Za-z0-9][A-Za-z0-9._-]{0,62}"), name).otherwise(F.sha2(name, 256))
+
+
 def replaced_delivery() -> Column:
     """Over receipts: the delivery that held the key just before this one."""
     return F.lag("delivery_id").over(Window.partitionBy("bronze_key").orderBy(*_LANDING_ORDER))
 
 
+def _on(day: date | None) -> Column:
+    return F.lit(True) if day is None else F.col("ingest_date") == day
+
+
 def _holders(receipts: DataFrame) -> DataFrame:
     return first_per_group(receipts, ["bronze_key"], [F.desc(column) for column in _LANDING_ORDER], 1).drop("place")
 
@@ -46,8 +58,9 @@ def _holders(receipts: DataFrame) -> DataFrame:
 class Bronze:
     """The landing zone of a lake.
 
-    A key's lines lie in ``raw_tx/ingest_date=DATE/file=NAME/`` with their numbers and their ingestion stamp. A large
-    file is spread over many parts, so it is written and read in parallel.
+    A key's lines lie in ``raw_tx/ingest_date=DATE/file=NAME/`` with their numbers and their ingestion stamp. A long or
+    unusual name is replaced there by its digest; the receipt has it in full. A large file is spread over many parts,
+    so it is written and read in parallel.
     """
 
     lake: Lake
@@ -60,19 +73,19 @@ class Bronze:
         """One row for every delivery ever landed, also if it has been replaced since."""
         return self._receipts.read()
 
-    def manifest(self) -> DataFrame:
-        """The receipt of the delivery that now holds each key: its size and stamp, without reading any content."""
-        return _holders(self.receipts())
+    def manifest(self, day: date | None = None) -> DataFrame:
+        """The receipt of the delivery that now holds each key, of all days or one. No content is read."""
+        return _holders(self.receipts().where(_on(day)))
 
-    def lines(self, objects: DataFrame) -> DataFrame:
-        """``delivery_id``, ``line_no`` and ``line`` of the given rows of the manifest."""
+    def lines(self, objects: DataFrame, day: date | None = None) -> DataFrame:
+        """``delivery_id``, ``line_no`` and ``line`` of the given rows of the manifest, of all days or one."""
         if self.lake.has(CONTENT):
             content = self.lake.spark.read.schema(_CONTENT_SCHEMA).parquet(self.lake.path(CONTENT))
         else:
             content = literal_table(self.lake.spark, [], _CONTENT_SCHEMA)
         # The date rules out what a run that stopped before its receipts has left under another day.
         key = ["ingest_date", "delivery_id"]
-        lines = lookup(content.where(F.col("line").isNotNull()), objects.select(key), key, "left_semi")
+        lines = lookup(content.where(F.col("line").isNotNull() & _on(day)), objects.select(key), key, "left_semi")
         return lines.select("delivery_id", "line_no", "line")
 
     def land(self, deliveries: DataFrame, lines: DataFrame) -> None:
@@ -101,7 +114,7 @@ class Bronze:
             "delivery_id",
             F.col("delivered_at").cast("date").alias("ingest_date"),
             F.col("delivered_at").alias("ingestion_timestamp"),
-            F.url_encode("file_name").alias("file"),
+            _folder_name().alias("file"),
         )
         successor = F.lead("delivery_id").over(Window.partitionBy("bronze_key").orderBy(*_LANDING_ORDER))
         everything = pending.unionByName(landed, allowMissingColumns=True)

@@ -23,6 +23,7 @@ PERFORMANCE = "gold/model_performance"
 BRONZE_GATE = "quality/bronze_gate"
 SILVER_GATE = "quality/silver_gate"
 REJECTED_LINES = "quarantine/feed_lines"
+REJECTED_IMPORTS = "quarantine/imported_lines"
 SHORT_PATTERN_LINES = "quarantine/pattern_lines"
 
 _log = logging.getLogger("muletrace")

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from muletrace.functions.clock import wall_time
+from muletrace.functions.text import BYTE_ORDER_MARK, without_prefix
 from muletrace.sources import files
 from muletrace.sources.literal import literal_table
 from muletrace.sources.scratch import materialize
 
+# Spark's text source drops a byte-order mark at the start of a file. An exported line that begins with one, or with
+# the guard itself, is therefore put behind a guard: a code point that Unicode reserves for such internal uses.
+_GUARD = "\ufdd0"
+
 
 def read_lines(spark: SparkSession, path: str | list[str], per_file: bool = False) -> DataFrame:
     """``file_path``, ``line_no`` (from 1) and ``line`` of a text file, such as the pattern file.
@@ -67,9 +72,12 @@ def read_drop_folder(spark: SparkSession, path: str, landed: DataFrame | None =
 def export_deliveries(lines: DataFrame, folder: str) -> None:
     """Add archived deliveries to a delivery folder. A delivery's parts, in name order, make up its file exactly.
 
-    Sorting spreads a large delivery over many tasks, where a single file would have to be written by one.
+    Sorting spreads a large delivery over many tasks, where a single file would have to be written by one. The one
+    change is a guard before a leading byte-order mark, which the readers of such folders take off again.
     """
-    ordered = lines.orderBy("delivery_id", "line_no").select("delivery_id", "line")
+    line = F.col("line")
+    guarded = F.when(line.startswith(BYTE_ORDER_MARK) | line.startswith(_GUARD), F.concat(F.lit(_GUARD), line))
+    ordered = lines.orderBy("delivery_id", "line_no").select("delivery_id", guarded.otherwise(line).alias("line"))
     ordered.write.mode("append").partitionBy("delivery_id").text(folder)
 
 
@@ -77,7 +85,8 @@ def _delivered_lines(reader: DataFrameReader | DataStreamReader, folder: str) ->
     # Partition discovery would give the id as well, but not if the folder is still empty.
     below_marker = F.substring_index("_metadata.file_path", "/delivery_id=", -1)
     delivery_id = F.substring_index(below_marker, "/", 1).try_cast("long")
-    return reader.text(folder, recursiveFileLookup=True).select(delivery_id, "value").toDF("delivery_id", "line")
+    line = without_prefix(F.col("value"), _GUARD)
+    return reader.text(folder, recursiveFileLookup=True).select(delivery_id, line).toDF("delivery_id", "line")
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:

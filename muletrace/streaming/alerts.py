@@ -55,7 +55,7 @@ class StructuringRuns(TransferStreamJob):
 
     @property
     def _days(self) -> VersionedTable:
-        return self._table("days", f"{_RUN_SCHEMA}, day timestamp_ntz", "account_id", "day")
+        return self._table("days", f"{_RUN_SCHEMA}, day timestamp_ntz", "account_id", "day", bucket_by="account_id")
 
     @property
     def _alerts(self) -> VersionedTable:
@@ -101,7 +101,7 @@ class FanAlerts(TransferStreamJob):
 
     @property
     def _counts(self) -> VersionedTable:
-        return self._table("counts", self._SCHEMA, *self._KEY)
+        return self._table("counts", self._SCHEMA, *self._KEY, bucket_by="account_id")
 
     @property
     def _alerts(self) -> VersionedTable:
@@ -144,7 +144,8 @@ class RoundTrips(TransferStreamJob):
 
     @property
     def _ticks(self) -> VersionedTable:
-        return self._table("ticks", "from_account string, to_account string, at bigint, n_tx bigint")
+        schema = "from_account string, to_account string, at bigint, n_tx bigint, day bigint"
+        return self._table("ticks", schema, partition_by=("day",))
 
     @property
     def _days(self) -> VersionedTable:
@@ -160,12 +161,12 @@ class RoundTrips(TransferStreamJob):
 
     def _recount(self, batch: int, payments: DataFrame) -> None:
         ticks = payments.groupBy("from_account", "to_account", "at").agg(F.count("*").alias("n_tx"))
-        new = self._ticks.commit(batch, ticks)
+        new = self._ticks.commit(batch, ticks.withColumn("day", floor_micros(F.col("at"), DAY)))
         first_day = new.agg(floor_micros(F.min("at"), DAY)).first()[0]
         if first_day is None:
             return
         pair = {"low": F.least("from_account", "to_account"), "high": F.greatest("from_account", "to_account")}
-        recent = self._ticks.read(where=F.col("at") >= first_day - DAY).withColumns(pair)
+        recent = self._ticks.read(where=F.col("day") >= first_day - DAY).withColumns(pair)
         ascending = F.col("from_account") < F.col("to_account")
         mutual = (
             recent.withColumn("is_new", F.lit(False))

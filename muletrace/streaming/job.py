@@ -32,8 +32,11 @@ _STREAM_SETTINGS = {
 
 
 def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
-    """The session to read a job's source with. A job's first run fixes its number of ``state_partitions`` for good."""
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    """The session to read a job's source with. A job's first run fixes its number of ``state_partitions`` for good.
+
+    That is by default ``spark.sql.shuffle.partitions``, not the number of cores, which may be tiny at the first start.
+    """
+    partitions = state_partitions or spark.conf.get("spark.sql.shuffle.partitions")
     return side_session(spark, {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": partitions})
 
 
@@ -89,8 +92,8 @@ class StreamJob(ABC):
     def _path(self, output: str) -> str:
         return self.lake.path(f"streams/{self.name}/{output}")
 
-    def _table(self, output: str, schema: str, *key: str) -> VersionedTable:
-        return VersionedTable(self.lake, f"streams/{self.name}/{output}", schema, key)
+    def _table(self, output: str, schema: str, *key: str, **layout: object) -> VersionedTable:
+        return VersionedTable(self.lake, f"streams/{self.name}/{output}", schema, key, **layout)
 
     def _writer(self, rows: DataFrame, output: str) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

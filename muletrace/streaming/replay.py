@@ -1,57 +1,63 @@
 """Backfilling a streaming job from an archive, as if the archived data were arriving now.
 
-The archive is handed over in a few instalments. The job runs to its end after each and is started again from its saved
-progress for the next, as it would be on a schedule.
+The archive is handed over load by load, or in a given number of larger batches. The job runs to its end after each and
+is started again from its saved progress for the next, as it would be on a schedule.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from muletrace.operators.joins import lookup
 from muletrace.session import task_count
 from muletrace.sources import files
 from muletrace.sources.scratch import scratch_path
 from muletrace.sources.text_files import export_deliveries, watch_delivery_folder
 from muletrace.streaming.job import StreamJob, stream_session, watch_transfers
 
-INSTALMENTS = 2
-
 _LEAST_ROWS_PER_STATE_STORE = 50_000
 _MOST_ROWS_PER_STATE_STORE = 50_000_000
 
 
-def in_instalments(archive: DataFrame, column: str, count: int = INSTALMENTS) -> Iterator[DataFrame]:
-    """``archive`` in up to ``count`` parts of similar size, in the order of ``column``. Equal values stay together."""
-    position = F.unix_date(column) if dict(archive.dtypes)[column] == "date" else F.col(column)
-    shares = [part / count for part in range(1, count)]
-    cuts = archive.agg(F.percentile_approx(position, shares)).first()[0] if shares else None
-    rest = archive
-    for cut in sorted(set(cuts or [])):
-        yield rest.where(position <= cut)
-        rest = archive.where(position > cut)
-    yield rest
+def in_batches(archive: DataFrame, batches: int | None = None) -> Iterator[DataFrame]:
+    """``archive`` in the order of ``ingest_date``: one load at a time, or whole loads in up to ``batches`` parts."""
+    if batches is not None and batches < 1:
+        raise ValueError("There must be at least one batch.")
+    # The dates are bounded by the calendar.
+    loads = sorted(archive.agg(F.collect_set("ingest_date")).first()[0])
+    count = min(batches or len(loads), len(loads))
+    if not count:
+        yield archive
+    for part in range(count):
+        first, last = loads[part * len(loads) // count], loads[(part + 1) * len(loads) // count - 1]
+        yield archive.where(F.col("ingest_date").between(first, last))
 
 
-def replay_loads(job: StreamJob, transfers: DataFrame, instalments: int = INSTALMENTS) -> DataFrame:
+def replay_loads(job: StreamJob, transfers: DataFrame, batches: int | None = None) -> DataFrame:
     """Feed the loads of ``transfers`` to a new ``job`` in the order of their dates, and return its result."""
     spark, rows = transfers.sparkSession, transfers.count()
     partitions = task_count(spark, rows, _LEAST_ROWS_PER_STATE_STORE, _MOST_ROWS_PER_STATE_STORE)
     session, inbox = stream_session(spark, partitions), scratch_path(spark, "inbox")
-    for loads in in_instalments(transfers, "ingest_date", instalments):
-        loads.write.option("maxRecordsPerFile", rows // (partitions * instalments)).parquet(inbox, mode="append")
+    for loads in in_batches(transfers, batches):
+        loads.write.option("maxRecordsPerFile", rows // (2 * partitions)).parquet(inbox, mode="append")
         job.run(watch_transfers(session, inbox))
     return job.result()
 
 
-def replay_deliveries(job: StreamJob, lines: DataFrame, instalments: int = INSTALMENTS) -> DataFrame:
-    """Feed archived deliveries to a new ``job`` as CSV files, and return its result."""
+def replay_deliveries(job: StreamJob, deliveries: DataFrame, lines: DataFrame, batches: int | None = None) -> DataFrame:
+    """Feed archived deliveries to a new ``job`` as CSV files, day by day, and return its result.
+
+    Lines of a delivery that is not listed come first.
+    """
     spark = lines.sparkSession
     session, inbox = stream_session(spark), scratch_path(spark, "inbox")
     files.make_folder(spark, inbox)
-    for deliveries in in_instalments(lines, "delivery_id", instalments):
-        export_deliveries(deliveries, inbox)
+    day = F.coalesce(F.col("delivered_at").cast("date"), F.lit(date(1970, 1, 1)))
+    for arrived in in_batches(lookup(lines, deliveries, "delivery_id", "left").withColumn("ingest_date", day), batches):
+        export_deliveries(arrived, inbox)
         job.run(watch_delivery_folder(session, inbox))
     return job.result()

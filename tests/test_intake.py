@@ -1,22 +1,24 @@
 """Text files, Bronze and the ingest flow. All file contents are made up for the tests."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from muletrace import schemas
+from muletrace.cli import main
 from muletrace.errors import QualityGateError
 from muletrace.operators.quality import BronzeLimits, enforce_bronze_gate
 from muletrace.plans import ingest
 from muletrace.plans.detection import load_truth
 from muletrace.plans.profile import profile_feed
+from muletrace.queries import intake, streams
 from muletrace.session import side_session
 from muletrace.sources.bronze import CONTENT, Bronze
-from muletrace.sources.lake import SHORT_PATTERN_LINES
+from muletrace.sources.lake import REJECTED_IMPORTS, SHORT_PATTERN_LINES
 from muletrace.sources.text_files import export_deliveries, read_drop_folder, read_lines
 from muletrace.sources.versioned import VersionedTable
-from tests.support import NOON, assert_same_rows, fail_first, feed, keyed, pay, table, tuples
+from tests.support import HEADER, NOON, assert_same_rows, fail_first, feed, keyed, pay, table, tuples, write_inputs
 
 LATER = NOON + timedelta(hours=1)
 
@@ -102,6 +104,68 @@ def test_a_redelivery_replaces_only_its_own_key(spark, lake):
     assert untouched and all(path.exists() for path in untouched)
 
 
+def test_a_long_name_in_any_script_lands_and_can_be_replaced(spark, lake):
+    bronze, name = Bronze(lake), "выписка/по переводам=" * 6 + ".csv"
+    bronze.land(*deliver(spark, (1, name, NOON, ["old"]), (2, name + "x", NOON, ["kept"]), (3, "", NOON, ["unnamed"])))
+    bronze.land(*deliver(spark, (4, name, LATER, ["new"])))
+
+    assert tuples(bronze.lines(bronze.receipts()).select("line")) == [("kept",), ("new",), ("unnamed",)]
+    assert keyed(bronze.manifest(), "delivery_id")[4].bronze_key == f"raw_tx/ingest_date=2022-09-01/{name}"
+
+
+def test_a_line_with_a_byte_order_mark_is_counted_once(spark, tmp_path):
+    valid = "2022/09/01 10:00,1,A,1,B,1,Euro,1,Euro,Wire,0"
+    lines = [(1, 1, "\ufeff" + valid), (1, 2, valid), (2, 1, "\ufeff" + HEADER), (2, 2, "\ufdd0" + valid), (2, 3, "")]
+    folder = write_inputs(tmp_path, feed_lines=lines)
+
+    assert tuples(intake.feed_csv_read(spark, folder).select("delivery_id")) == [(1,)]
+    assert tuples(intake.feed_rejects(spark, folder).select("delivery_id", "line_no")) == [(1, 1), (2, 1), (2, 2)]
+    assert [row[:4] for row in tuples(streams.stream_feed_ingest(spark, folder))] == [(1, 1, 1, 0), (2, 0, 2, 1)]
+
+
+def test_files_of_differing_layouts_are_imported_by_their_headers(lake, tmp_path):
+    plain, backwards = ",01,A,2,B,1.5,Euro,-2,Yen,Wire,1", ",".join(reversed(HEADER.split(",")))
+    bad = {
+        "timestamp": ["2022-02-30 10:00" + plain, "2022/09/01T10:00" + plain, " 2022-09-01 10:00" + plain],
+        "quoting": ['"' + plain, plain.replace("Wire", 'Wi"re'), plain.replace("Wire", '"Wi"re')],
+        "field_count": [plain + ","],
+        "amount": [plain.replace("1.5", "1e5")],
+        "label": [plain + "1"],
+    }
+    files = {
+        "a.csv": ["", "\ufeff" + HEADER, "2022/09/01 10:00" + plain, HEADER, "", *sum(bad.values(), [])],
+        "b.csv": [f'"Note, free",{backwards}', 'x,"0"," a ""b"", c",Yen,"",Euro,3,S,2,R,1,2022-09-01T10:00:59'],
+        "c.csv": [HEADER.replace("To Bank,Account", "To Bank,Payee"), plain],
+    }
+    (tmp_path / "drop").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "drop" / name).write_text("\n".join(lines))
+
+    assert tuples(ingest.import_folder(lake, str(tmp_path / "drop")).drop("file_path")) == [
+        (2, datetime(2022, 9, 1, 10, 0, 59), "1", "S", "2", "R", 3, "Euro", None, "Yen", ' a "b", c', 0),
+        (3, datetime(2022, 9, 1, 10), "01", "A", "2", "B", 1.5, "Euro", -2, "Yen", "Wire", 1),
+    ]
+    rejected = [("header", plain), *((reason, line) for reason, lines in bad.items() for line in lines)]
+    assert_same_rows(lake.read(REJECTED_IMPORTS).select("reason", "line"), rejected)
+
+
+def test_other_time_formats_can_be_named(spark, lake):
+    _, lines = deliver(spark, (1, "a", NOON, [HEADER, "01.09.2022,,,,,,,,,,", "01x09x2022,,,,,,,,,,"]))
+    assert tuples(ingest.import_by_header(lake, lines, ["dd.MM.yyyy"]).select("ts")) == [(datetime(2022, 9, 1),)]
+
+
+def test_commands_fail_on_the_files_just_landed_and_on_no_others(spark, lake, tmp_path):
+    Bronze(lake).land(*deliver(spark, (1, "old and small", NOON, ["x"])))
+    (tmp_path / "sound.csv").write_text("long enough")
+    (tmp_path / "small.csv").write_text("x")
+
+    def status(command):
+        return main([*command.split(), "--min-bytes", "5", "--lake", lake.root], spark)
+
+    assert [status(f"ingest --feed {tmp_path}/sound.csv"), status("check-bronze")] == [0, 0]
+    assert [status(f"ingest --feed {tmp_path}/small.csv"), status("check-bronze --day 2022-09-01")] == [1, 1]
+
+
 def test_ingest_retries_and_records_each_delivery_once(spark, lake, monkeypatch):
     files = [(1, "a", NOON, ["long enough"]), (2, "a", LATER, ["no"])]
     settings = {"limits": BronzeLimits(min_bytes=5), "retries": ingest.Retries(first_pause_seconds=0)}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from inspect import signature
 
 import pytest
 
@@ -13,35 +14,43 @@ from tests.support import assert_same_rows, run_sql
 
 _FROM_PAGERANK = {"account_pagerank", "top_central_accounts", "laundering_exposure_rank", "signal_lift"}
 
+# A query that replays its input must give the same rows in two batches, in one, and load by load.
+_REPLAYS = [("sample_dir", (2,)), ("awkward_dir", (1,)), ("awkward_dir", (None,))]
+
 
 def _stated_queries():
     for name, query in all_queries().items():
         statements = f"{query.__module__}_sql"
         if find_spec(statements) and hasattr(import_module(statements), name.upper()):
-            yield pytest.param(query, getattr(import_module(statements), name.upper()), id=name)
+            statement = getattr(import_module(statements), name.upper())
+            runs = _REPLAYS if "batches" in signature(query).parameters else [("sample_dir", ()), ("awkward_dir", ())]
+            for inputs, arguments in runs:
+                label = "-".join(map(str, (name, inputs, *arguments)))
+                yield pytest.param(query, statement, inputs, arguments, id=label)
 
 
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The selected queries' results. They are mostly planning at this size, so a few run side by side."""
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(query, folder, arguments):
+        return query(spark, folder, *arguments).toArrow()
+
     with ThreadPoolExecutor(max_workers=4) as pool:
         yield {
-            (case["query"], case["inputs"]): pool.submit(
-                lambda query, folder: query(spark, folder).toArrow(), case["query"], request.getfixturevalue(
-                    case["inputs"]
-                )
+            (case["query"], case["inputs"], case["arguments"]): pool.submit(
+                run, case["query"], request.getfixturevalue(case["inputs"]), case["arguments"]
             )
             for case in cases
         }
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("inputs", ["sample_dir", "awkward_dir"])
-@pytest.mark.parametrize(("query", "statement"), list(_stated_queries()))
-def test_query_matches_its_sql(request, results, query, statement, inputs):
+@pytest.mark.parametrize(("query", "statement", "inputs", "arguments"), list(_stated_queries()))
+def test_query_matches_its_sql(request, results, query, statement, inputs, arguments):
     expected = run_sql(request.getfixturevalue(inputs), statement)
-    actual = results.pop((query, inputs)).result()
+    actual = results.pop((query, inputs, arguments)).result()
 
     assert expected.num_rows > 0
     assert list(zip(actual.schema.names, actual.schema.types)) == list(

@@ -8,6 +8,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from muletrace.errors import SingleClassError
@@ -30,7 +31,7 @@ def sample_lake(spark, sample_dir):
 
 @pytest.fixture(scope="module")
 def run(sample_lake):
-    return training.train(sample_lake, upstream.QUICK_BOOSTING)
+    return training.train(sample_lake, Boosting(upstream.QUICK_TREES))
 
 
 @pytest.fixture(scope="module")
@@ -123,10 +124,34 @@ def test_the_model_beats_the_base_rate_on_held_out_accounts(ask, scores):
 
 
 def test_training_is_repeatable_in_any_row_order(run):
-    again = RiskModel.fit(run.split.where("split = 'train'").repartition(7), upstream.QUICK_BOOSTING)
+    again = RiskModel.fit(run.split.where("split = 'train'").repartition(7), Boosting(upstream.QUICK_TREES))
     assert again.importances() == pytest.approx(run.model.importances())
 
 
+def test_scores_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    draws = {name: F.pmod(F.xxhash64("id", F.lit(name)), F.lit(1000)) for name in ("x", "y", "noise")}
+    label = (F.col("x") + F.col("y") + F.col("noise") > 2200).cast("int")
+    accounts = spark.range(45_000).withColumns(draws).withColumns({"account_id": F.hex("id"), "label": label})
+
+    def scores_on(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = RiskModel.fit(accounts.repartition(cores), Boosting(trees=2), ["x", "y"])
+        return model.score(accounts.where("id < 500")).select("id", "risk_score")
+
+    assert_same_rows(scores_on(2), scores_on(8))
+
+
+def test_the_tree_curve_equals_the_precision_of_shorter_models(sample_lake, run):
+    curve, held_out = keyed(training.trace_tree_counts(sample_lake), "trees"), run.split.where("split = 'test'")
+    shorter = RiskModel.fit(run.split.where("split = 'train'"), Boosting(trees=2))
+
+    assert sorted(curve) == list(range(1, 11))
+    for trees, model in ((2, shorter), (10, run.model)):
+        scores = model.score(held_out).select("risk_score", "label").collect()
+        assert curve[trees].auprc == pytest.approx(brute_force.average_precision(scores), abs=1e-9)
+    assert [row for row in curve.values() if row.is_best] == [max(curve.values(), key=lambda row: row.auprc)]
+
+
 def test_training_needs_both_classes(run):
     with pytest.raises(SingleClassError, match="0 with label 1"):
         RiskModel.fit(run.split.where("label = 0"))
@@ -143,14 +168,14 @@ def test_the_run_record_and_the_gold_row_describe_the_held_out_accounts(ask, run
         **{f"precision_at_{k}": statistics.mean(labels[:k]) for k in (100, 500, 1000)},
     }
     settings = dict(
-        trees=upstream.QUICK_BOOSTING.trees, depth=6, learning_rate=0.1, row_sample=0.8, feature_sample=0.8, seed=42
+        trees=upstream.QUICK_TREES, depth=6, learning_rate=0.1, row_sample=0.8, feature_sample=0.8, seed=42
     )
     expected = {
         "param": settings | {"positive_weight": trained_on[0] / trained_on[1], "train_rows": trained_on.total()},
         "metric": headline | {f"recall_at_{k}": sum(labels[:k]) / sum(labels) for k in (100, 500, 1000)},
         "importance": run.model.importances(),
     }
-    training.log_run(sample_lake, "another", metric={"auprc": 0.1})
+    training.log_run(sample_lake, "another", 1, metric={"auprc": 0.1})
 
     rows = [
         ("risk_v1", kind, name, float(value)) for kind, values in expected.items() for name, value in values.items()

@@ -7,9 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from muletrace.sources.versioned import VersionedTable
 from muletrace.streaming.alerts import FanAlerts, RoundTrips, StructuringRuns
-from muletrace.streaming.ingest import SilverTransactions
+from muletrace.streaming.ingest import AccountTotals, SilverTransactions
 from muletrace.streaming.job import stream_session, watch_transfers
 from muletrace.streaming.monitors import HourlyFlags, QualityMonitor
+from muletrace.streaming.replay import replay_loads
 from tests.support import NOON, fail_first, feed, pay, tuples
 
 DAY = timedelta(days=1)
@@ -100,3 +101,13 @@ def test_a_running_monitor_revises_its_verdict_and_outlives_a_bad_load(lake, fx_
         assert tuples(job.result().select("n_rows", "passed")) == [(20, True)]
     finally:
         query.stop()
+
+
+def test_totals_stay_right_when_the_sixteenth_batch_folds_the_table(spark, lake, fx_rates):
+    days = [NOON + day * DAY for day in range(17)]
+    resent = (pay("A", "R0", ingest_date=day.date()) for day in days)
+    transfers = feed(spark, *(pay("A", f"R{n}", ts=day) for n, day in enumerate(days)), *resent).coalesce(1)
+    totals = replay_loads(AccountTotals(lake, fx_rates), transfers).select("account_id", "out_tx", "in_tx")
+
+    assert tuples(totals) == tuples([("1_A", 17, 0), *((f"1_R{n}", 0, 1) for n in range(17))])
+    assert VersionedTable(lake, "streams/account_totals/accounts", "").last_commit().live == [15, 16]
