@@ -2,42 +2,38 @@
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from muletrace.llm.corpus import measured
 from muletrace.operators.joins import lookup
-from muletrace.sources.scratch import materialize
-
-
-def _arcs(links: DataFrame) -> DataFrame:
-    return links.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "neighbour"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node around it."""
-    smallest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest")).toDF("low", "smallest")
-    return lookup(links, smallest, "low", "left").select("high", F.coalesce("smallest", "low").alias("low")).distinct()
+    smallest = links.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
+    moved = F.isnotnull("smallest").alias("moved")
+    return lookup(links, smallest, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"), moved)
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    around = lookup(links, links.groupBy("high").agg(F.min("low").alias("smallest")), "high")
-    moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return around.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other neighbour."""
-    is_tangled = (F.min("neighbour") < F.col("node")) & (F.count("*") > 1)
-    return not _arcs(links).groupBy("node").agg(is_tangled.alias("tangled")).where("tangled").count()
+    smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
+    others = lookup(links, smallest, "high").where(F.col("low") != F.col("smallest"))
+    kept = smallest.select("high", F.col("smallest").alias("low"), F.lit(False).alias("moved"))
+    return kept.union(others.select("low", "smallest", F.lit(True)))
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """For ``links`` from a ``high`` id to a ``low`` one, each ``high`` id with the lowest id that it is connected to.
 
-    The number of links never grows, and even a chain of n nodes takes only about log n steps.
+    The links are stars once neither kind of step moves any. Their number never grows, and even a chain of n nodes
+    takes only about log n steps.
     """
-    links = materialize(links.select("high", "low").distinct(), "links")
-    while not _are_stars(links):
-        links = materialize(_large_star(materialize(_small_star(links), "links")), "links")
-    return links
+    steps, quiet_steps = cycle([_large_star, _small_star]), 0
+    while quiet_steps < 2:
+        links, step = measured(next(steps)(links.select("high", "low")), "links", moved=F.count_if("moved"))
+        quiet_steps = 0 if step["moved"] else quiet_steps + 1
+    return links.drop("moved")

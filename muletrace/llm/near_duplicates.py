@@ -23,13 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from muletrace.llm.arrays import find, flattened, list_array, offsets_of, sums
+from muletrace.functions.arithmetic import or_zero
+from muletrace.llm.arrays import find, flattened, list_array, owners_of, sums
 from muletrace.llm.components import smallest_reachable
-from muletrace.llm.corpus import join_by_id, spread
+from muletrace.llm.corpus import id_table, join_by_id, lookup_by_hash, measured, spread, stored
 from muletrace.llm.divide_skip import InvertedLists
 from muletrace.llm.text import batch_pieces, ids_and_texts, shingle_sets
 from muletrace.operators.joins import lookup
-from muletrace.sources.scratch import materialize, materialize_measured
 
 # How many times the share of shingles that a set may lack is counted in step 2. It affects only the cost.
 _SCREEN_FACTOR = 1.75
@@ -37,18 +37,16 @@ _SCREEN_FACTOR = 1.75
 _LEAST_WEIGHT = 1000
 
 
-def _sets(texts: DataFrame, width: int, share: float) -> DataFrame:
-    """Each row's ``doc_id``, its set's ``size`` and ``digest``, and its ``shingles`` in a ``share`` of the hashes."""
+def _sets(texts: DataFrame, width: int, with_shingles: bool) -> DataFrame:
+    """Each row's ``doc_id``, its set's ``size`` and ``digest``, and, if asked for, its ``shingles``."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, piece in batch_pieces(batches):
             shingles, offsets = shingle_sets(piece.words, width)
-            chosen = (shingles & 0xFFFF) < share * 0x10000
-            listed = list_array(shingles[chosen], offsets_of(sums(chosen, offsets)))
             summary = {"doc_id": rows["doc_id"], "size": np.diff(offsets), "digest": sums(shingles, offsets)}
-            yield pa.record_batch(summary | {"shingles": listed})
+            yield pa.record_batch(summary | ({"shingles": list_array(shingles, offsets)} if with_shingles else {}))
 
-    return texts.mapInArrow(shingle, "doc_id long, size long, digest long, shingles array<long>")
+    return texts.mapInArrow(shingle, "doc_id long, size long, digest long" + ", shingles array<long>" * with_shingles)
 
 
 def _may_lack(threshold: Fraction) -> Column:
@@ -56,26 +54,39 @@ def _may_lack(threshold: Fraction) -> Column:
     return F.expr(f"size * {threshold.denominator - threshold.numerator} div {threshold.denominator}")
 
 
-def _unsettled(texts: DataFrame, classes: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """The classes that are not proven to stand alone."""
-    screened = _sets(texts, width, float(1 - threshold) * _SCREEN_FACTOR)
+def _unsettled(texts: DataFrame, classes: DataFrame, width: int, threshold: Fraction, shingles: int) -> DataFrame:
+    """The classes that are not proven to stand alone.
+
+    Hashes are cut to a few bits more than the corpus's ``shingles`` need. A clash can only leave a class unproven.
+    """
+    spare_bits, share = max(0, 64 - shingles.bit_length() - 5), float(1 - threshold) * _SCREEN_FACTOR
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, piece in batch_pieces(batches):
+            hashes, offsets = shingle_sets(piece.words, width)
+            chosen = np.flatnonzero((hashes & 0xFFFF) < share * 0x10000)
+            keys, first, holders = np.unique(hashes[chosen] >> spare_bits, return_index=True, return_counts=True)
+            holder = rows["doc_id"].take(owners_of(offsets)[chosen[first]])
+            yield pa.record_batch({"key": keys, "holders": holders, "doc_id": holder})
+
     unshared = (
-        screened.select("digest", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("digest").alias("digest"), F.max("digest").alias("other"))
-        .where(F.col("digest") == F.col("other"))
-        .groupBy("digest")
+        texts.mapInArrow(screen, "key long, holders long, doc_id long")
+        .groupBy("key")
+        .agg(F.min("doc_id").alias("doc_id"), F.sum("holders").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy("doc_id")
         .agg(F.count("*").alias("unshared"))
     )
-    could_link = (F.col("size") > 0) & (F.coalesce("unshared", F.lit(0)) <= _may_lack(threshold))
-    return classes.join(unshared, "digest", "left").where(could_link).drop("unshared")
+    # Under an id with several rows, the unshared shingles may be those of a row that does not count.
+    could_link = (or_zero("unshared") <= _may_lack(threshold)) | (F.col("rows") > 1)
+    return classes.join(unshared, "doc_id", "left").where((F.col("size") > 0) & could_link)
 
 
 def _cells(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Per ``doc_id``, the ascending ``cells`` of its shortest lists. Lists that hold nobody else lead nowhere."""
     postings = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min("doc_id").alias("cell"))
-    shared = lookup(postings, lists.where(F.col("length") > 1), "shingle")
+    shared = lookup_by_hash(postings, lists.where(F.col("length") > 1), "shingle")
     kinds = shared.groupBy("doc_id", "size", "length", "cell").count()
     from_longest = Window.partitionBy("doc_id").orderBy(F.desc("length"), F.desc("cell"))
     shorter_lists = F.col("size") - F.sum("count").over(from_longest)
@@ -84,14 +95,14 @@ def _cells(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _tiles(routes: DataFrame, tile_shingles: int) -> DataFrame:
-    """Per ``doc_id``, its ``tiles``. A large cell is dealt into parts, and each pair of parts is one tile."""
+    """Each visit of a ``doc_id`` to a ``cell``. A large cell is dealt into ``parts``, and a pair of parts is a tile."""
     visits = routes.select("doc_id", "size", "cells", F.posexplode("cells").alias("place", "cell"))
     weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
     parts = F.least(F.ceil(weight * 2 / tile_shingles), F.count("*"))
     cells = visits.groupBy("cell").agg(parts.alias("parts"), F.count("*").alias("members")).where("members > 1")
-    part = F.pmod(F.xxhash64("doc_id"), "parts")
-    visit = F.struct("cell", "parts", part.alias("part"), F.slice("cells", 1, F.col("place")).alias("earlier_cells"))
-    return lookup(visits, cells, "cell").groupBy("doc_id").agg(F.collect_list(visit).alias("tiles"))
+    part, earlier = F.pmod(F.xxhash64("doc_id"), "parts"), F.slice("cells", 1, F.col("place"))
+    sized = lookup(visits, cells, "cell")
+    return sized.select("doc_id", "cell", "parts", part.alias("part"), earlier.alias("earlier_cells"))
 
 
 def _search_tile(threshold: Fraction, tile: pa.Table) -> pa.Table:
@@ -118,10 +129,10 @@ def _search_tile(threshold: Fraction, tile: pa.Table) -> pa.Table:
 
 
 def _search(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
-    tiles = _tiles(materialize(_cells(sets, threshold), "cells"), tile_shingles)
+    tiles = stored(_tiles(stored(_cells(sets, threshold), "cells"), tile_shingles), "tiles")
     return (
-        sets.join(tiles, "doc_id")
-        .select("doc_id", "size", "copies", "shingles", F.inline("tiles"))
+        sets.select("doc_id", "size", "copies", "shingles")
+        .join(tiles, "doc_id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumns({"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")})
         .groupBy("cell", "low_part", "high_part")
@@ -145,30 +156,32 @@ def jaccard_components(
     threshold = Fraction(threshold).limit_denominator(10_000)
     texts = ids_and_texts(spread(docs)).where(F.isnotnull("doc_id"))
     largest = F.max(F.struct("size", "digest"))
-    members = _sets(texts, width, 0).groupBy("doc_id").agg(largest.alias("set"), F.count("*").alias("rows"))
-    members, seen = materialize_measured(members.select("doc_id", "set.*", "rows"), "members", rows=F.max("rows"))
-    classes = members.groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    classes = materialize(classes, "classes")
-
-    unsettled = materialize(_unsettled(texts, classes, width, threshold), "unsettled")
-    sets = _sets(join_by_id(texts, unsettled.select("doc_id"), "left_semi"), width, 1)
-    sets = join_by_id(sets, unsettled.select("doc_id", "copies", F.col("digest").alias("wanted")))
+    members = _sets(texts, width, with_shingles=False)
+    members = members.groupBy("doc_id").agg(largest.alias("set"), F.count("*").alias("rows"))
+    members = members.select("doc_id", "set.*", "rows")
+    members, seen = measured(members, "members", rows=F.max("rows"), shingles=F.sum("size"))
+    classes = members.groupBy("digest", "size").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("rows").alias("rows")
+    )
+    classes = stored(classes, "classes")
+
+    unsettled = _unsettled(texts, classes, width, threshold, seen["shingles"] or 0)
+    unsettled = id_table(unsettled.select("doc_id", "copies", F.col("digest").alias("wanted")))
+    sets = _sets(texts.join(unsettled, "doc_id", "left_semi"), width, with_shingles=True).join(unsettled, "doc_id")
     if seen["rows"] != 1:
         sets = sets.where(F.col("digest") == F.col("wanted")).dropDuplicates(["doc_id"])
-    found = materialize(_search(materialize(sets, "sets"), threshold, tile_shingles), "found")
+    found = stored(_search(stored(sets, "sets"), threshold, tile_shingles), "found")
 
     forest = found.select(F.col("class_id").alias("high"), F.col("root").alias("low")).where("high > low")
-    outcomes = (
-        classes.withColumnRenamed("doc_id", "class_id")
-        .join(found.groupBy("class_id").agg(F.sum("links").alias("links")), "class_id", "left")
-        .join(smallest_reachable(forest).toDF("class_id", "root"), "class_id", "left")
-    )
-    has_words = F.col("size") > 0
-    return lookup(members, outcomes, ["digest", "size"]).select(
+    linked = found.groupBy("class_id").agg(F.sum("links").alias("links"))
+    linked = id_table(linked.join(smallest_reachable(forest).toDF("class_id", "root"), "class_id", "left"))
+    outcomes = classes.withColumnRenamed("doc_id", "class_id").join(linked, "class_id", "left")
+    outcomes = id_table(outcomes.where((F.col("size") > 0) & ((F.col("copies") > 1) | F.isnotnull("links"))))
+    return members.join(outcomes, ["digest", "size"], "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        F.when(has_words, F.coalesce("root", "class_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        F.when(has_words, F.col("copies") - 1 + F.coalesce("links", F.lit(0))).otherwise(0).alias("n_links"),
+        F.coalesce("root", "class_id", "doc_id").alias("component_id"),
+        (or_zero(F.col("copies") - 1) + or_zero("links")).alias("n_links"),
     )
 
 
