@@ -3,9 +3,11 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models
 
 from muletrace.llm import queries
 from muletrace.llm.packing import best_fit, pack, packed_sequences
+from muletrace.llm.tokens import token_count
 from tests.llm.support import ODD_TEXTS, documents, prose, words_of
 from tests.support import tuples
 
@@ -60,6 +62,14 @@ def test_sizes_can_come_from_any_tokenizer(spark):
     assert tuples(layout.select("doc_id", "start", "length")) == [(1, 0, 64), (1, 64, 36)]
 
 
+def test_token_counts_cover_the_whole_text(spark, tmp_path):
+    tokenizer = Tokenizer(models.BPE({"a": 0, "b": 1, "ab": 2}, [("a", "b")]))
+    tokenizer.enable_truncation(8)
+    tokenizer.save(str(tmp_path / "made-up.json"))
+    sizes = documents(spark, enumerate(["aba" * 50, "", None])).select(token_count("text", f"{tmp_path}/made-up.json"))
+    assert [row[0] for row in sizes.collect()] == [100, 0, 0]
+
+
 def test_no_documents_give_no_sequences_and_no_lengths_are_refused(spark):
     assert pack(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError):
