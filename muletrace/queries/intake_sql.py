@@ -86,3 +86,22 @@ raw AS (SELECT * FROM parsed JOIN manifest USING (delivery_id) WHERE size_bytes
 {CLEAN_FROM_RAW}, {GATE.format(min_rows=100)}
 SELECT tx_id, {CLEAN_COLUMNS}, (SELECT bool_and(passed) FROM gate) AS gate_passed FROM clean
 """
+
+DAILY_FEED_LOAD = f"""
+WITH {_RECEIPTS}, {LINES},
+sound AS (SELECT delivery_id, ingest_date FROM manifest WHERE size_bytes >= 500),
+raw AS (SELECT * FROM parsed JOIN sound USING (delivery_id)),
+{CLEAN_FROM_RAW},
+days AS (
+    SELECT ingest_date AS run_date, count(*) AS n_files, count(*) FILTER (size_bytes < 500) AS failed_files
+    FROM manifest GROUP BY ALL
+),
+verdicts AS (SELECT ingest_date, verdict FROM lines JOIN sound USING (delivery_id) WHERE verdict <> 'skipped')
+SELECT *, (failed_files > 0)::INTEGER AS exit_status,
+    (SELECT count(*) FROM verdicts WHERE ingest_date = run_date AND verdict = 'valid') AS valid_rows,
+    (SELECT count(*) FROM verdicts WHERE ingest_date = run_date AND verdict <> 'valid') AS rejected_rows,
+    (SELECT count(*) FROM clean WHERE first_ingest_date = run_date) AS new_transfers,
+    (SELECT coalesce(sum(amount_usd), 0) FROM clean WHERE first_ingest_date = run_date) AS new_usd,
+    (SELECT count(*) FROM clean WHERE first_ingest_date <= run_date) AS silver_rows
+FROM days
+"""

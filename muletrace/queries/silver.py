@@ -13,6 +13,7 @@ from muletrace.model.drift import feature_drift
 from muletrace.operators import accounts, behaviour, cleaning
 from muletrace.plans import incremental, silver
 from muletrace.queries import upstream
+from muletrace.queries.upstream import QUICK_BATCHES
 from muletrace.schemas import BEHAVIOUR_FEATURES
 from muletrace.sources.inputs import Inputs
 from muletrace.sources.lake import Lake
@@ -53,7 +54,7 @@ def silver_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.flag_counts(upstream.clean_transfers(spark, data_dir))
 
 
-def silver_daily_merge(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
+def silver_daily_merge(spark: SparkSession, data_dir: str, batches: int | None = QUICK_BATCHES) -> DataFrame:
     """Silver as it results from merging the daily loads in turn, with stable ids and each transfer's load history."""
     return _catch_up(incremental.merge_silver, Inputs(spark, data_dir), batches)
 
@@ -78,7 +79,7 @@ def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.behaviour_features(upstream.clean_transfers(spark, data_dir))
 
 
-def behaviour_daily_upsert(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
+def behaviour_daily_upsert(spark: SparkSession, data_dir: str, batches: int | None = QUICK_BATCHES) -> DataFrame:
     """The behaviour features as they result from applying the daily loads in turn, with each account's load history."""
     return _catch_up(incremental.upsert_behaviour, Inputs(spark, data_dir), batches)
 

@@ -1,6 +1,6 @@
 """Queries that replay the input through a streaming job, and return the table that the job ends up with.
 
-Each daily load is a batch of its own, unless a smaller number of ``batches`` is asked for. The result is the same.
+The daily loads arrive in so many ``batches``, or one by one if that is ``None``. The result is the same.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from muletrace.queries import upstream
+from muletrace.queries.upstream import QUICK_BATCHES, QUICK_TREES
 from muletrace.sources.inputs import Inputs
 from muletrace.sources.lake import Lake
 from muletrace.streaming.alerts import FanAlerts, RoundTrips, StructuringRuns, VelocityAlerts
@@ -23,54 +24,54 @@ def _replay(job: type[TransferStreamJob], lake: Lake, data_dir: str, batches: in
     return replay_loads(job(lake, inputs.fx_rates), inputs.transfers, batches)
 
 
-def stream_feed_ingest(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
+def stream_feed_ingest(spark: SparkSession, data_dir: str, batches: int | None = QUICK_BATCHES) -> DataFrame:
     """Per delivery, the lines that were appended as transfers, quarantined and skipped as its file arrived."""
     inputs = Inputs(spark, data_dir)
     return replay_deliveries(FeedIngest(Lake.scratch(spark)), inputs.feed_deliveries, inputs.feed_lines, batches)
 
 
-def stream_silver_transactions(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
+def stream_silver_transactions(spark: SparkSession, data_dir: str, batches: int | None = QUICK_BATCHES) -> DataFrame:
     """The clean transfers, with repeats removed across batches."""
     return _replay(SilverTransactions, Lake.scratch(spark), data_dir, batches)
 
 
-def stream_account_totals(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
+def stream_account_totals(spark: SparkSession, data_dir: str, batches: int | None = QUICK_BATCHES) -> DataFrame:
     """The Silver account table, kept current by upserts, with each account's latest activity."""
     return _replay(AccountTotals, Lake.scratch(spark), data_dir, batches)
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str, batches: int | None = QUICK_BATCHES) -> DataFrame:
     """The verdict on each daily load by the null, amount and time rules."""
     return _replay(QualityMonitor, Lake.scratch(spark), data_dir, batches)
 
 
-def stream_hourly_flags(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
+def stream_hourly_flags(spark: SparkSession, data_dir: str, batches: int | None = QUICK_BATCHES) -> DataFrame:
     """The volume and flag counts of timely transfers for each clock hour."""
     return _replay(HourlyFlags, Lake.scratch(spark), data_dir, batches)
 
 
-def stream_velocity_alerts(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
+def stream_velocity_alerts(spark: SparkSession, data_dir: str, batches: int | None = QUICK_BATCHES) -> DataFrame:
     """The sliding hours in which an account sent more than five transfers."""
     return _replay(VelocityAlerts, Lake.scratch(spark), data_dir, batches)
 
 
-def stream_structuring_runs(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
+def stream_structuring_runs(spark: SparkSession, data_dir: str, batches: int | None = QUICK_BATCHES) -> DataFrame:
     """The runs of payments just under the reporting threshold."""
     return _replay(StructuringRuns, Lake.scratch(spark), data_dir, batches)
 
 
-def stream_fan_alerts(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
+def stream_fan_alerts(spark: SparkSession, data_dir: str, batches: int | None = QUICK_BATCHES) -> DataFrame:
     """The accounts that reached ten distinct receivers or senders, and the load with which they did."""
     return _replay(FanAlerts, Lake.scratch(spark), data_dir, batches)
 
 
-def stream_round_trips(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
+def stream_round_trips(spark: SparkSession, data_dir: str, batches: int | None = QUICK_BATCHES) -> DataFrame:
     """The pairs of accounts between which money went back within a day."""
     return _replay(RoundTrips, Lake.scratch(spark), data_dir, batches)
 
 
 def stream_risk_scores(
-    spark: SparkSession, data_dir: str, batches: int | None = None, trees: int = upstream.QUICK_TREES
+    spark: SparkSession, data_dir: str, batches: int | None = QUICK_BATCHES, trees: int = QUICK_TREES
 ) -> DataFrame:
     """Every account's score by the saved model, renewed whenever the account had a new transfer."""
     return _replay(RiskScores, upstream.lake_with_graph_and_model(spark, data_dir, trees), data_dir, batches)

@@ -23,6 +23,9 @@ from muletrace.sources.scratch import materialize
 # A query trains its own model while the caller waits, so by default it grows fewer than a scheduled run's 400 trees.
 QUICK_TREES = 10
 
+# Likewise, a replay by default restarts its job once, and not after every load. The rows are the same either way.
+QUICK_BATCHES = 2
+
 
 def clean_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean transfers without ids, as a lazy plan."""

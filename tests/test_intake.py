@@ -13,12 +13,25 @@ from muletrace.plans import ingest
 from muletrace.plans.detection import load_truth
 from muletrace.plans.profile import profile_feed
 from muletrace.queries import intake, streams
+from muletrace.queries.upstream_sql import LINES
 from muletrace.session import side_session
 from muletrace.sources.bronze import CONTENT, Bronze
 from muletrace.sources.lake import REJECTED_IMPORTS, SHORT_PATTERN_LINES
 from muletrace.sources.text_files import export_deliveries, read_drop_folder, read_lines
 from muletrace.sources.versioned import VersionedTable
-from tests.support import HEADER, NOON, assert_same_rows, fail_first, feed, keyed, pay, table, tuples, write_inputs
+from tests.support import (
+    HEADER,
+    NOON,
+    assert_same_rows,
+    fail_first,
+    feed,
+    keyed,
+    pay,
+    run_sql,
+    table,
+    tuples,
+    write_inputs,
+)
 
 LATER = NOON + timedelta(hours=1)
 
@@ -149,6 +162,16 @@ def test_files_of_differing_layouts_are_imported_by_their_headers(lake, tmp_path
     assert_same_rows(lake.read(REJECTED_IMPORTS).select("reason", "line"), rejected)
 
 
+def test_importing_by_header_agrees_with_the_strict_reader_on_files_that_have_its_header(spark, sample_dir):
+    with_header = f"""
+        WITH {LINES} SELECT * FROM parsed WHERE delivery_id IN (
+            SELECT delivery_id FROM feed_lines WHERE line <> '' GROUP BY ALL HAVING min_by(line, line_no) = '{HEADER}')
+    """
+    imported = intake.feed_import_by_header(spark, sample_dir, ["yyyy/MM/dd HH:mm"]).drop("line_no").toArrow()
+    assert imported.num_rows > 0
+    assert_same_rows(imported, run_sql(sample_dir, with_header))
+
+
 def test_other_time_formats_can_be_named(spark, lake):
     _, lines = deliver(spark, (1, "a", NOON, [HEADER, "01.09.2022,,,,,,,,,,", "01x09x2022,,,,,,,,,,"]))
     assert tuples(ingest.import_by_header(lake, lines, ["dd.MM.yyyy"]).select("ts")) == [(datetime(2022, 9, 1),)]

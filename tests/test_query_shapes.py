@@ -26,11 +26,6 @@ _FEATURES = f"""{schemas.BEHAVIOUR}, in_degree bigint, out_degree bigint, pagera
 # Per query, how many leading columns are its key, and its columns. Without a key there is one row.
 SHAPES = {
     "feed_import_by_header": (2, f"delivery_id bigint, line_no bigint, {schemas.ddl(schemas.FEED)}"),
-    "daily_feed_load": (
-        1,
-        """run_date date, n_files bigint, failed_files bigint, exit_status int, valid_rows bigint, rejected_rows bigint,
-        new_transfers bigint, new_usd double, silver_rows bigint""",
-    ),
     "feed_to_gold_run": (1, "table_name string, status string, n_rows bigint, control_usd double"),
     "behaviour_drift": (1, "feature string, earlier_mean double, later_mean double, psi double"),
     "account_communities": (1, "account_id string, community_id bigint, community_size bigint"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from muletrace.operators.joins import lookup
 from muletrace.operators.ordering import SLICE, first_per_group, sort_into_slices, with_row_number, with_running
+from muletrace.operators.patterns import with_latest_receipt
 from muletrace.session import build_session, move_to, run_concurrently, side_session
 from muletrace.sources import files
 from muletrace.sources.scratch import enable_checkpoints, materialize, scratch_root, temporary_scratch
@@ -65,6 +66,12 @@ def test_row_numbers_run_through_all_slices(skewed):
     assert numbered == sorted(numbered, key=lambda row: (row.key, -row.id))
 
 
+def test_the_as_of_join_takes_four_shuffles_and_one_window(skewed):
+    transfers = skewed.selectExpr("key", "id AS at", "id AS tx_id", "1d AS amount_usd")
+    plan = final_plan(with_latest_receipt(transfers, transfers, ["key"], max_hold=5))
+    assert (plan.count("Exchange hashpartitioning"), plan.count("Window [")) == (4, 1)
+
+
 def test_a_hot_group_is_cut_before_the_shuffle(skewed):
     assert "5, Partial" in final_plan(first_per_group(skewed, ["key"], ["id"], 5))
 
