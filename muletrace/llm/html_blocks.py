@@ -48,6 +48,7 @@ _MARKUP = re.compile(
     r"""|<(/?)([a-z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*)>?""",
     re.IGNORECASE | re.DOTALL,
 )
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?<![\w-])hidden(?![\w-])|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 
@@ -71,15 +72,17 @@ class _Element(NamedTuple):
 
 
 def _role(element: _Element) -> str | None:
-    """What an element calls itself: ``header``, other ``furniture``, ``article`` or nothing."""
+    """What an element calls itself: ``header``, other ``furniture``, ``article``, other ``main`` part, or nothing."""
     if element.tag in ("html", "body") or not (element.attributes or element.tag in _FURNITURE):
-        return "article" if element.tag in ("article", "main") else None
+        return element.tag if element.tag in ("article", "main") else None
     naming = _LAYOUT_NAMES.sub("", " ".join(_NAMING.findall(element.attributes)))
     names = {name.lower() for name in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", naming)} | {element.tag}
     furniture = set(filter(_FURNITURE_NAMES.fullmatch, names)) | ({element.tag} & _FURNITURE)
     if furniture - {"header"} or _HIDDEN.search(re.sub(r"overflow[\w-]*\s*:\s*\w+", "", element.attributes)):
         return "furniture"
-    return "header" if furniture else "article" if any(map(_ARTICLE_NAMES.fullmatch, names)) else None
+    if furniture or element.tag == "article":
+        return "header" if furniture else "article"
+    return "main" if any(map(_ARTICLE_NAMES.fullmatch, names)) else None
 
 
 class _Reader:
@@ -94,7 +97,7 @@ class _Reader:
         self._linked_words, self._in_link, self._after_break = 0, False, False
 
     def text(self, raw: str) -> None:
-        self._parts.append(decoded := unescape(raw))
+        self._parts.append(decoded := unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)))
         self._after_break = self._after_break and decoded.isspace()
         if self._in_link:
             self._linked_words += len(decoded.split())
@@ -143,19 +146,31 @@ def _covered(size: int, spans: list[tuple[int, int]]) -> list[bool]:
 
 
 def _mark_regions(blocks: list[Block], regions: list[tuple[str, int, int]]) -> None:
-    """Tell blocks where they are. Whatever holds a title, paragraphs and most words is a wrapper, not furniture."""
+    """Tell blocks where they are. Whatever holds a title, paragraphs and most words is a wrapper, not furniture.
+
+    Within the main part of a page, ``article`` elements take precedence if they hold its title or half its words.
+    """
     words, titles, paragraphs = (
         list(accumulate(map(measure, blocks), initial=0))
         for measure in (lambda b: b.words, lambda b: b.element == "h1", lambda b: b.element == "p")
     )
-    spans: dict[str, list[tuple[int, int]]] = {"article": [], "header": [], "furniture": []}
+    spans: dict[str, list[tuple[int, int]]] = {"article": [], "main": [], "header": [], "furniture": []}
     for role, first, end in regions:
         is_whole = titles[end] > titles[first] and paragraphs[end] > paragraphs[first]
-        if role == "article" or not (is_whole and 2 * (words[end] - words[first]) > words[-1]):
+        if role in ("article", "main") or not (is_whole and 2 * (words[end] - words[first]) > words[-1]):
             spans[role].append((first, end))
-    for block, article, header, furniture in zip(blocks, *(_covered(len(blocks), found) for found in spans.values())):
-        block.in_furniture = furniture or header and not (article and block.element in _HEADINGS)
-        block.in_article = article and not block.in_furniture
+    inner, outer = [], []
+    for block, article, main, header, other in zip(blocks, *(_covered(len(blocks), found) for found in spans.values())):
+        block.in_furniture = other or header and not ((article or main) and block.element in _HEADINGS)
+        if (article or main) and not block.in_furniture:
+            (inner if article else outer).append(block)
+    has_title = any(block.element == "h1" for block in inner)
+    stands_alone = has_title or sum(block.words for block in inner) >= sum(block.words for block in outer)
+    marked = inner if stands_alone else inner + outer
+    if marked and not any(block.element == "h1" for block in marked):
+        marked += [block for block in blocks if block.element == "h1" and not block.in_furniture][-1:]
+    for block in marked:
+        block.in_article = True
 
 
 def page_blocks(html: str) -> list[Block]:

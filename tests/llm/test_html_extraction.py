@@ -25,6 +25,7 @@ NAMED_LAYOUTS = [
     """<form id="page"><div role="navigation">{menu}</div><div>{article}</div><div hidden>{long}</div>
     <div class="sidebar">{long}</div></form>""",
     """<div>{menu}</div><div><p>{long}</p></div><ARTICLE>{article}<ul>{menu}</ul></ARTICLE><div><p>{long}</p></div>""",
+    """<div id="content"><div>{short}</div><article>{article}</article><div><p>{long}</p></div></div>""",
 ]
 PLAIN_LAYOUTS = [
     "<div>{menu}</div><div>{short}</div><div>{article}</div><div>{menu}</div><div>{short}</div>",
@@ -51,6 +52,7 @@ def classifier(spark):
         ("<p>a &amp;lt;\n\t b&#233;&nbsp;<b>c</b>d<p>1 < 2 &lt;p&gt;", ["a &lt; bé cd", "1 < 2 <p>"]),
         ("<title>t</title><script>x='</p>'</script><!-- <p>no</p> --><STYLE>p{}</STYLE>yes", ["yes"]),
         ("<div title='a > b'>one<br>line<br> <br>two</span></div></div>end<script>x", ["one line", "two", "end"]),
+        pytest.param("&#" + "9" * 5000 + "; &#xD800;", ["\ufffd \ufffd"], id="impossible references"),
         ("<p>icon<svg/> stays<img alt=x></p><p>cut <a href='", ["icon stays", "cut"]),
     ],
 )
@@ -86,6 +88,11 @@ def test_hostile_pages_take_linear_time(unit):
     assert time.process_time() - started < 10
 
 
+def test_a_title_above_the_marked_body_belongs_to_the_article(classifier):
+    html = "<div>Site name</div><h1>The title</h1><div class='post-body'><p>Some text.</p></div><div>Small print</div>"
+    assert extract(classifier.tree, html) == "The title\nSome text."
+
+
 def test_odd_pages_have_a_text(spark, classifier):
     long = prose(random.Random(18), 300_000)
     htmls = [*ODD_TEXTS[:3], "<nav>menu only</nav>", *[f"<article><p>{long}</article>"] * 2]
