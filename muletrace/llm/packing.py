@@ -86,11 +86,15 @@ def pack(
         docs.groupBy(F.col("doc_id").cast("long").alias("doc_id"), size.alias("size")).count(),
         "sizes",
         pieces=F.sum(F.col("count") * F.ceil(F.col("size") / longest)),
+        most_copies=F.max("count"),
     )
     shards = max(1, math.ceil((whole["pieces"] or 0) / shard_pieces))
+    last = F.col("count") - 1
+    runs = sizes.where("size > 0").withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(shard_pieces))))
+    if (whole["most_copies"] or 0) > shard_pieces:
+        runs = runs.repartition("doc_id", "size", "first")
     pieces = (
-        sizes.where(F.col("size") > 0)
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+        runs.withColumn("copy", F.explode(F.sequence("first", F.least(F.col("first") + shard_pieces - 1, last))))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(longest))))
         .select("doc_id", "copy", "start", F.least(F.col("size") - F.col("start"), F.lit(longest)).alias("length"))
         .withColumn("shard", F.pmod(F.xxhash64("doc_id", "copy", "start", "length"), F.lit(shards)))

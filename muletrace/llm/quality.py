@@ -164,11 +164,12 @@ class QualityClassifier:
     ) -> QualityClassifier:
         """Learn from a sample of at most ``max_trusted`` rows of ``trusted``, and from all of ``unlabelled``.
 
-        Both have ``doc_id`` and ``text``. The ``prior`` is estimated unless it is given. Texts without words teach
-        nothing. If either side has no others, the classifier is undecided, and scores every text with words 0.5.
+        Both have ``doc_id`` and ``text``. The ``prior`` is estimated unless it is given. A repeated unlabelled row
+        counts once, and texts without words teach nothing. If either side has no others, the classifier is undecided,
+        and scores every text with words 0.5.
         """
         positive = _as_matrix(drawn(stored(_signal_table(trusted), "trusted"), max_trusted).toArrow())
-        web, rows = counted(_signal_table(spread(unlabelled)), "signals")
+        web, rows = counted(_signal_table(spread(unlabelled)).distinct(), "signals")
         if not (len(positive) and rows):
             size = len(SIGNALS)
             return cls(np.zeros(size), np.ones(size), np.zeros(1 + 2 * size * len(_KNOTS)), 0.5)

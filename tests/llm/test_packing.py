@@ -46,6 +46,11 @@ def test_every_word_is_placed_once_and_nothing_overflows(spark, rows):
     assert tuples(layout) == tuples(pack(documents(spark, reversed(rows)).repartition(7), COSTS, shard_pieces=200))
 
 
+def test_more_copies_than_a_shard_holds_are_numbered_without_gaps(spark):
+    layout = pack(documents(spark, [(None, "a b")] * 25), COSTS, shard_pieces=10)
+    assert sorted(piece.copy for piece in layout.collect()) == list(range(25))
+
+
 def test_the_texts_can_be_restored_from_their_sequences(spark, rows):
     docs = documents(spark, rows)
     layout = pack(docs, COSTS)
