@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muletrace.functions.arithmetic import total
 from muletrace.sources.scratch import materialize, materialize_measured
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -91,9 +92,13 @@ def drawn(df: DataFrame, most_rows: int) -> DataFrame:
 
 
 def id_table(narrow: DataFrame) -> DataFrame:
-    """Store a table of ids and a few numbers. If its rows prove few, joins will broadcast it and not move texts."""
-    narrow, rows = counted(narrow, "ids")
-    return F.broadcast(narrow) if rows <= BROADCAST_ROWS else narrow
+    """Store a table of ids and a few numbers. If its rows prove few, joins will broadcast it and not move texts.
+
+    Each element of a list counts as a further row.
+    """
+    elements = (F.size(name) for name, kind in narrow.dtypes if kind.startswith("array"))
+    narrow, size = measured(narrow, "ids", rows=total(sum(elements, F.lit(1))))
+    return F.broadcast(narrow) if size["rows"] <= BROADCAST_ROWS else narrow
 
 
 def join_by_id(docs: DataFrame, narrow: DataFrame, how: str = "inner") -> DataFrame:

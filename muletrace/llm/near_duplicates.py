@@ -129,7 +129,7 @@ def _search_tile(threshold: Fraction, tile: pa.Table) -> pa.Table:
 
 
 def _search(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
-    tiles = stored(_tiles(stored(_cells(sets, threshold), "cells"), tile_shingles), "tiles")
+    tiles = id_table(_tiles(stored(_cells(sets, threshold), "cells"), tile_shingles))
     return (
         sets.select("doc_id", "size", "copies", "shingles")
         .join(tiles, "doc_id")
