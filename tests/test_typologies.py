@@ -4,7 +4,7 @@ from itertools import permutations
 
 from muletrace.graph.typologies import SchemeRules, describe_schemes, find_schemes, relayed_transfers
 from muletrace.operators.cleaning import clean_and_number
-from muletrace.queries.evaluation import typology_detection_scores
+from muletrace.queries.evaluation import typology_detection, typology_detection_scores
 from tests.support import NOON, assert_same_rows, feed, keyed, pay, table
 
 
@@ -86,5 +86,15 @@ def test_relayed_transfers_equal_those_from_trying_every_pair(spark):
 def test_most_confirmed_attempts_of_the_sample_are_found(spark, sample_dir):
     scores = typology_detection_scores(spark, sample_dir).collect()
     attempts = sum(row.attempts for row in scores)
-    assert sum(row.attempts_found for row in scores) > 0.6 * attempts
-    assert sum(row.attempts_named for row in scores) > 0.4 * attempts
+    assert sum(row.attempts_found for row in scores) > 0.9 * attempts
+    assert sum(row.attempts_named for row in scores) > 0.6 * attempts
+
+
+def test_the_largest_notable_schemes_of_each_typology_are_often_confirmed(spark, large_sample_dir):
+    least = {"FAN-IN": 0.25, "FAN-OUT": 0.35, "GATHER-SCATTER": 0.5, "STACK": 0.6, "RANDOM": 0.6}
+    least |= dict.fromkeys(["BIPARTITE", "CYCLE", "DOUBLE CYCLE", "SCATTER-GATHER"], 0.9)
+    schemes = typology_detection(spark, large_sample_dir).collect()
+    schemes.sort(key=lambda scheme: (scheme.notable * scheme.n_transfers, scheme.total_usd), reverse=True)
+    for typology, precision in least.items():
+        confirmed = [scheme.confirmed_transfers > 0 for scheme in schemes if scheme.typology == typology][:20]
+        assert sum(confirmed) >= precision * len(confirmed) > 0
