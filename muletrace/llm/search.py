@@ -1,31 +1,61 @@
 """Exact top-k BM25 search over a sharded inverted index.
 
 Shards are built where the documents are read, so postings are never shuffled. Every shard is searched with the
-document count, mean length and term frequencies of the whole corpus. Its scores are therefore final, and the best k
-of the shards' best k are the exact result.
+document count, mean length and term frequencies of the whole corpus, so its scores are final. A task takes a batch of
+queries through a run of shards and carries their thresholds along. The best k of the tasks' best k are exact.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muletrace.functions.arithmetic import or_zero
-from muletrace.llm.arrays import list_array, run_offsets, tally_pieces
-from muletrace.llm.corpus import spread
+from muletrace.llm.arrays import tally_pieces
+from muletrace.llm.corpus import measured, spread
 from muletrace.llm.text import batch_pieces, ids_and_texts
-from muletrace.llm.wand import BLOCK_ROWS, Bm25, Shard, search_shard
-from muletrace.sources.scratch import materialize, materialize_measured
-
-_SHARDS = "documents long, words long, terms array<long>, frequencies array<long>, postings binary"
-_HITS = "shard long, batch long, place long, query_id long, hits array<struct<cost double, doc_id long>>"
-_BYTES_PER_POSTING = 8
-_MERGE_FAN_IN = 1000
+from muletrace.llm.wand import Bm25, QueryBatch, Shard
+from muletrace.operators.ordering import first_per_group
+from muletrace.sources.scratch import materialize, scratch_path
+
+_HITS = "batch long, place long, query_id long, doc_id long, score double"
+_TEXT_BYTES_PER_POSTING = 8
+_MOST_SHARDS_PER_TASK = 200
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# One row per page and row group, and no further copy of it for a codec, a dictionary or statistics.
+_LARGE_ROWS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.block.size": str(1 << 20),
+}
+
+
+@contextmanager
+def _one_pair_at_a_time(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from gathering rows of many megabytes into one batch, which both sides would buffer several times."""
+    before = spark.conf.get(_ARROW_BATCH_SETTING)
+    spark.conf.set(_ARROW_BATCH_SETTING, "4m")
+    try:
+        yield
+    finally:
+        spark.conf.set(_ARROW_BATCH_SETTING, before)
+
+
+def _store_large_rows(df: DataFrame, purpose: str) -> DataFrame:
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.options(**_LARGE_ROWS).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _shards(texts: DataFrame, postings: int) -> DataFrame:
@@ -33,23 +63,15 @@ def _shards(texts: DataFrame, postings: int) -> DataFrame:
 
     def finish(held: list[tuple]) -> pa.RecordBatch:
         shard = Shard.of(*map(np.concatenate, zip(*held)))
-        whole = np.array([0, len(shard.vocabulary)])
-        return pa.record_batch(
-            {
-                "documents": [len(shard.ids)],
-                "words": [int(shard.text_lengths.sum())],
-                "terms": list_array(shard.vocabulary, whole),
-                "frequencies": list_array(shard.frequencies(), whole),
-                "postings": [shard.to_bytes()],
-            }
-        )
+        sizes = {"documents": [len(shard.ids)], "words": [int(shard.text_lengths.sum())]}
+        return pa.record_batch(sizes | {"postings": [shard.to_bytes()]})
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for rows, piece in batch_pieces(batches):
             hashes, counts, offsets = tally_pieces(piece.words.hashes.view(np.int64), piece.words.offsets)
             sizes = np.diff(offsets)
-            held.append((rows["doc_id"].to_numpy()[sizes > 0], hashes, counts, sizes[sizes > 0]))
+            held.append((rows["doc_id"].to_numpy()[sizes > 0], hashes, counts.astype(np.int32), sizes[sizes > 0]))
             size += len(hashes)
             if size >= postings:
                 yield finish(held)
@@ -57,7 +79,32 @@ def _shards(texts: DataFrame, postings: int) -> DataFrame:
         if size:
             yield finish(held)
 
-    return texts.mapInArrow(build, _SHARDS).withColumn("shard", F.monotonically_increasing_id())
+    shards = texts.mapInArrow(build, "documents long, words long, postings binary")
+    return shards.withColumn("shard", F.monotonically_increasing_id())
+
+
+def _vocabularies(shards: DataFrame) -> DataFrame:
+    """Each ``term`` of each ``shard``, with the number of its texts that hold it."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            shard = Shard.from_bytes(row["postings"].as_py())
+            name = pa.repeat(row["shard"], len(shard.vocabulary))
+            yield pa.record_batch({"shard": name, "term": shard.vocabulary, "frequency": shard.frequencies()})
+
+    return shards.select("shard", "postings").mapInArrow(unpack, "shard long, term long, frequency long")
+
+
+def _search_pairs(bm25: Bm25, k: int, pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches: dict[int, QueryBatch] = {}
+    for pair in (row for rows in pairs for row in rows.to_struct_array()):
+        if (name := pair["batch"].as_py()) not in batches:
+            asked = Shard.from_bytes(pair["queries"].as_py())
+            batches[name] = QueryBatch(asked, pair["frequencies"].values.to_numpy(), bm25, k)
+        batches[name].search(Shard.from_bytes(pair["postings"].as_py()))
+    for name, batch in batches.items():
+        hits = batch.hits()
+        yield pa.record_batch({"batch": np.full(len(hits["place"]), name)} | hits)
 
 
 @dataclass(frozen=True)
@@ -67,30 +114,25 @@ class SearchIndex:
     shards: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, shard_postings: int = 1_500_000) -> SearchIndex:
+    def build(cls, docs: DataFrame, shard_postings: int = 900_000) -> SearchIndex:
         """Index every row of ``docs`` that has a ``doc_id`` and a word. A repeated row is a further document."""
         texts = ids_and_texts(spread(docs)).where(F.isnotnull("doc_id"))
-        return cls(materialize(_shards(texts, shard_postings), "index"))
+        return cls(_store_large_rows(_shards(texts, shard_postings), "index"))
 
     def _batches(self, queries: DataFrame, postings: int) -> DataFrame:
         """The queries in batches of bounded size, each with the corpus-wide ``frequencies`` of its terms."""
-        texts, whole = materialize_measured(
-            ids_and_texts(queries).where(F.isnotnull("doc_id")), "queries", size=F.sum(F.octet_length("text"))
-        )
-        tasks = (whole["size"] or 0) // (postings * _BYTES_PER_POSTING) + 1
-        batches = materialize(_shards(texts.coalesce(tasks), postings), "batches")
-        frequencies = (
-            self.shards.select(F.inline(F.arrays_zip("terms", "frequencies")))
-            .groupBy(F.col("terms").alias("term"))
-            .agg(F.sum("frequencies").alias("frequency"))
-        )
+        texts = ids_and_texts(queries).where(F.isnotnull("doc_id"))
+        texts, whole = measured(texts, "queries", size=F.sum(F.octet_length("text")))
+        tasks = (whole["size"] or 0) // (postings * _TEXT_BYTES_PER_POSTING) + 1
+        batches = _store_large_rows(_shards(texts.coalesce(tasks), postings), "batches")
+        in_corpus = _vocabularies(self.shards).groupBy("term").agg(F.sum("frequency").alias("frequency"))
         by_term = F.sort_array(F.collect_list(F.struct("term", or_zero("frequency").alias("frequency"))))
-        known = batches.select("shard", F.explode("terms").alias("term")).join(frequencies, "term", "left")
-        known = batches.drop("frequencies").join(known.groupBy("shard").agg(by_term["frequency"].alias("df")), "shard")
-        return materialize(known.select(F.col("shard").alias("batch"), F.col("postings").alias("queries"), "df"), "asked")
+        asked = _vocabularies(batches).drop("frequency").join(in_corpus, "term", "left")
+        batches = batches.join(asked.groupBy("shard").agg(by_term["frequency"].alias("frequencies")), "shard")
+        return _store_large_rows(batches.selectExpr("shard AS batch", "postings AS queries", "frequencies"), "asked")
 
     def search(
-        self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, batch_postings: int = 1_000_000
+        self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, batch_postings: int = 1_200_000
     ) -> DataFrame:
         """The ``k`` best documents for each row of ``queries``, whose ``doc_id`` becomes the ``query_id``.
 
@@ -100,27 +142,15 @@ class SearchIndex:
         """
         if k < 1:
             raise ValueError("At least one hit must be asked for.")
+        spark = queries.sparkSession
         shards, documents, words = self.shards.agg(F.count("*"), F.sum("documents"), F.sum("words")).first()
         bm25 = Bm25(documents or 0, words / documents if documents else 1.0, k1, b)
-
-        def search_pairs(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for pair in (row for batch in pairs for row in batch.to_struct_array()):
-                shard, asked = (Shard.from_bytes(pair[name].as_py()) for name in ("postings", "queries"))
-                for number, hits in enumerate(search_shard(shard, asked, pair["df"].values.to_numpy(), bm25, k)):
-                    offsets = run_offsets(hits.queries)
-                    places = hits.queries[offsets[:-1]] + number * BLOCK_ROWS
-                    listed = list_array(pa.StructArray.from_arrays([-hits.scores, hits.ids], ["cost", "doc_id"]), offsets)
-                    origin = {name: pa.repeat(pair[name], len(places)) for name in ("shard", "batch")}
-                    yield pa.record_batch(origin | {"place": places, "query_id": asked.ids[places], "hits": listed})
-
-        # Every batch of queries has to visit every shard. Tasks read both from storage, so neither is shuffled or
-        # broadcast, and a task holds one pair of bounded blocks at a time.
-        batches = self._batches(queries, batch_postings).hint("shuffle_replicate_nl")
-        found = self.shards.select("shard", "postings").crossJoin(batches).mapInArrow(search_pairs, _HITS)
-
-        best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits")
-        while (shards := shards // _MERGE_FAN_IN) > 1:
-            group = F.pmod(F.xxhash64("shard"), F.lit(shards)).alias("shard")
-            found = found.groupBy("batch", "place", "query_id", group).agg(best)
-        merged = found.groupBy("batch", "place", "query_id").agg(best).select("query_id", F.posexplode("hits"))
-        return merged.select("query_id", (F.col("pos") + 1).alias("rank"), "col.doc_id", (-F.col("col.cost")).alias("score"))
+        runs = max(spark.sparkContext.defaultParallelism, math.ceil(shards / _MOST_SHARDS_PER_TASK))
+        with _one_pair_at_a_time(spark):
+            # Every batch of queries has to visit every shard. Tasks read both from storage, so neither is shuffled or
+            # broadcast, and a row is one pair of bounded blocks.
+            batches = self._batches(queries, batch_postings).hint("shuffle_replicate_nl")
+            pairs = self.shards.select("postings").coalesce(runs).crossJoin(batches)
+            found = materialize(pairs.mapInArrow(partial(_search_pairs, bm25, k), _HITS), "hits")
+        best = first_per_group(found, ["batch", "place"], [F.desc("score"), "doc_id"], k, "rank")
+        return best.select("query_id", "rank", "doc_id", "score")

@@ -8,27 +8,32 @@ query goes through the blocks in order, with the score of its k-th best hit so f
    the crowded lists, reaches the threshold. That is the weighted AND.
 3. The crowded lists are read at the pivots alone, which gives their full scores and raises the threshold.
 
-The published method moves one cursor at a time. Here each step is taken for a block of queries at once, in NumPy.
+The published method moves one cursor at a time. Here each step is taken for a block of queries at once, in NumPy, so
+step 3 scores the queries that have any pivot against the documents that are a pivot for any of them.
 """
 
 from __future__ import annotations
 
 import io
 from collections.abc import Iterator
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from muletrace.llm.arrays import find, offsets_of, owners_of, ranges, run_offsets
+from muletrace.llm.arrays import find, offsets_of, ranges, run_offsets
 
 BLOCK_ROWS = 512
 
 # Term scores are whole multiples of this, so that sums are exact in any order and equal documents tie in every shard.
 _RESOLUTION = 2.0**-30
 # A list is crowded in a block if it joins at least this share of all pairs of a query and a document.
-_CROWDED_PAIRS = 0.006
-_CROWDED_DOCUMENTS = 1 / 32
+_CROWDED_PAIRS = 0.004
+_MOST_CROWDED_LISTS = 1500
+# Pivots are first scored in single precision. Over that many lists, twice its error is well within this margin.
+_ROUGH_MARGIN = 0.999
+_POSTINGS_PER_STEP = 60_000
+_PAIRS_PER_STEP = 128
 
 
 class Bm25(NamedTuple):
@@ -61,6 +66,20 @@ class Block(NamedTuple):
     counts: np.ndarray
 
 
+def _number_terms(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``hashes`` in ascending order, and the place of each among them."""
+    order, terms = np.argsort(hashes), np.empty(len(hashes), np.int32)
+    offsets = run_offsets(hashes[order])
+    terms[order] = np.arange(len(offsets) - 1, dtype=np.int32).repeat(np.diff(offsets))
+    return hashes[order[offsets[:-1]]], terms
+
+
+def _dominant_terms(terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each text, the term that is most frequent both in it and among the texts."""
+    prominence = np.minimum(counts * np.bincount(terms)[terms], 1 << 30) << 32 | terms
+    return np.maximum.reduceat(prominence, offsets_of(sizes)[:-1]) & 0xFFFFFFFF
+
+
 class Shard(NamedTuple):
     """The inverted index of some texts. Terms are numbered by their place in the ascending ``vocabulary``."""
 
@@ -75,26 +94,21 @@ class Shard(NamedTuple):
 
     @classmethod
     def of(cls, ids: np.ndarray, hashes: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> Shard:
-        """Index texts that have ``sizes`` distinct terms each, at least one, with these ``hashes`` and ``counts``.
-
-        Texts are ordered by their dominant term and then by length. Blocks then tend to hold one language and one
-        length, which tightens their maxima.
-        """
-        encoded = pa.array(hashes).dictionary_encode()
-        vocabulary, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-        terms, starts = ranks[encoded.indices.to_numpy()], offsets_of(sizes)[:-1]
-        lengths = np.add.reduceat(counts, starts)
-        prominence = np.minimum(counts * np.bincount(terms)[terms], 1 << 30) << 32 | terms
-        order = np.lexsort((ids, lengths, np.maximum.reduceat(prominence, starts) & 0xFFFFFFFF))
-        block, row = np.divmod(np.argsort(order), BLOCK_ROWS)
-        keys = np.repeat(block * len(vocabulary) * BLOCK_ROWS + row, sizes) + terms * BLOCK_ROWS
-        by_list = np.argsort(keys)
-        lists, rows = np.divmod(keys[by_list], BLOCK_ROWS)
-        offsets = run_offsets(lists)
-        list_blocks, list_terms = np.divmod(lists[offsets[:-1]], len(vocabulary))
-        small = (list_terms, np.diff(offsets), rows, counts[by_list])
-        narrowed = (values.astype(np.min_scalar_type(values.max())) for values in small)
-        return cls(ids[order], lengths[order], vocabulary, np.bincount(list_blocks), *narrowed)
+        """Index texts that have ``sizes`` distinct terms each, at least one, with these ``hashes`` and ``counts``."""
+        vocabulary, terms = _number_terms(hashes)
+        lengths = np.add.reduceat(counts, offsets_of(sizes)[:-1], dtype=np.int64)
+        # Blocks then tend to hold one language and one length, which tightens their maxima.
+        order = np.lexsort((ids, lengths, _dominant_terms(terms, counts, sizes)))
+        starts = offsets_of(sizes)
+        blocks = []
+        for members in np.split(order, range(BLOCK_ROWS, len(order), BLOCK_ROWS)):
+            postings = ranges(starts[members], sizes[members])
+            by_term = np.argsort(terms[postings], kind="stable")
+            postings, rows = postings[by_term], np.arange(len(members), dtype=np.uint16).repeat(sizes[members])[by_term]
+            offsets = run_offsets(terms[postings])
+            lists = terms[postings[offsets[:-1]]], np.diff(offsets).astype(np.uint16)
+            blocks.append(([len(offsets) - 1], *lists, rows, counts[postings].astype(np.min_scalar_type(counts.max()))))
+        return cls(ids[order], lengths[order], vocabulary, *map(np.concatenate, zip(*blocks)))
 
     def to_bytes(self) -> bytes:
         """The shard as one value of a binary column."""
@@ -119,7 +133,7 @@ class Shard(NamedTuple):
         for number, (low, high) in enumerate(zip(bounds, bounds[1:])):
             first, postings = number * BLOCK_ROWS, slice(starts[low], starts[high])
             lists = self.list_terms[low:high], starts[low:high] - starts[low], self.list_lengths[low:high]
-            widened = (values.astype(np.int64) for values in (*lists, self.rows[postings]))
+            widened = (values.astype(np.int32) for values in (*lists, self.rows[postings]))
             yield Block(first, min(BLOCK_ROWS, len(self.ids) - first), *widened, self.counts[postings])
 
 
@@ -131,15 +145,18 @@ class TopHits:
         self.queries, self.ids, self.scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         self.pairs_scored = 0
 
-    def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        """Take in the full ``scores`` of ``queries`` by documents, and raise the thresholds."""
-        self.pairs_scored += scores.size
-        reaching = scores >= self.thresholds[queries, None]
+    def contenders(self, queries: np.ndarray, rough: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and columns of the ``rough`` scores of ``queries`` by documents that may be among the best."""
+        self.pairs_scored += rough.size
+        reaching = rough >= (self.thresholds[queries, None] * _ROUGH_MARGIN).astype(np.float32)
         if np.count_nonzero(reaching) > 2 * self.k * len(queries):
-            reaching &= scores >= np.partition(scores, -self.k, axis=1)[:, -self.k, None]
-        row, column = np.divmod(np.flatnonzero(reaching), len(ids))
-        queries, ids = np.append(self.queries, queries[row]), np.append(self.ids, ids[column])
-        scores = np.append(self.scores, scores[row, column])
+            reaching &= rough >= np.partition(rough, -self.k, axis=1)[:, -self.k, None] * _ROUGH_MARGIN
+        return np.divmod(np.flatnonzero(reaching), rough.shape[1])
+
+    def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in hits with their exact ``scores``, and raise the thresholds."""
+        queries, ids = np.append(self.queries, queries), np.append(self.ids, ids)
+        scores = np.append(self.scores, scores)
         order = np.lexsort((ids, -scores, queries))
         ranks = ranges(1, np.bincount(queries))
         kept, last = order[ranks <= self.k], order[ranks == self.k]
@@ -147,13 +164,13 @@ class TopHits:
         self.thresholds[queries[last]] = scores[last]
 
 
-def _as_matrix(block: Block, lists: np.ndarray, values: np.ndarray | None, rows: np.ndarray) -> np.ndarray:
-    """The ``values`` of the postings of ``lists``, or ones, at the given ``rows`` of the block."""
+def _as_matrix(block: Block, lists: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+    """The block's rows by ``lists``, with the ``values`` of the postings, or with ones."""
     postings = ranges(block.starts[lists], block.lengths[lists])
-    matrix = np.zeros((len(lists), block.size))
-    cells = np.repeat(np.arange(len(lists)) * block.size, block.lengths[lists]) + block.rows[postings]
+    matrix = np.zeros((block.size, len(lists)), np.float32 if values is None else values.dtype)
+    cells = np.repeat(np.arange(len(lists)), block.lengths[lists]) + block.rows[postings] * len(lists)
     matrix.reshape(-1)[cells] = 1 if values is None else values[postings]
-    return matrix if len(rows) == block.size else matrix.take(rows, axis=1)
+    return matrix
 
 
 class _ScoredBlock:
@@ -168,8 +185,10 @@ class _ScoredBlock:
         block, lists = self.block, self.list_of[queries.terms]
         asked = np.flatnonzero(lists >= 0)
         lists, askers = lists[asked], queries.lengths[asked]
-        share = block.lengths[lists] / block.size
-        crowded = (share >= _CROWDED_DOCUMENTS) & (share * askers >= _CROWDED_PAIRS * queries.size)
+        pairs = block.lengths[lists] * askers
+        crowded = (pairs >= _CROWDED_PAIRS * queries.size * block.size) & (block.lengths[lists] * 32 >= block.size)
+        if np.count_nonzero(crowded) > _MOST_CROWDED_LISTS:
+            crowded &= pairs > np.sort(pairs[crowded])[-_MOST_CROWDED_LISTS - 1]
 
         def terms_of(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             query = queries.rows[ranges(queries.starts[asked[chosen]], askers[chosen])]
@@ -186,34 +205,55 @@ class _ScoredBlock:
         partial = self._walk((np.cumsum(enters) - 1)[query[walked]], of_list[walked], len(live))
         is_pivot = partial >= (hits.thresholds - crowded_bounds)[live, None]
         asking, pivots = np.flatnonzero(is_pivot.any(axis=1)), np.flatnonzero(is_pivot.any(axis=0))
-        if len(pivots):
-            holds = _as_matrix(queries, asked[crowded], None, live[asking])
-            full = holds.T @ _as_matrix(block, lists[crowded], self.scores, pivots)
-            full += partial if full.shape == partial.shape else partial[asking].take(pivots, axis=1)
-            hits.offer(live[asking], self.ids[pivots], full)
+        if not len(pivots):
+            return
+
+        holds, gains = _as_matrix(queries, asked[crowded]), _as_matrix(block, lists[crowded], self.scores)
+        rough = holds[live[asking]] @ gains.astype(np.float32)[pivots].T
+        walked = partial.astype(np.float32)[asking]
+        rough += walked if len(pivots) == block.size else walked.take(pivots, axis=1)
+        rows, columns = hits.contenders(live[asking], rough)
+        rows, documents = asking[rows], pivots[columns]
+        scores = partial[rows, documents]
+        for step in np.split(np.arange(len(rows)), range(_PAIRS_PER_STEP, len(rows), _PAIRS_PER_STEP)):
+            scores[step] += np.einsum("ij,ij->i", holds[live[rows[step]]], gains[documents[step]])
+        hits.offer(live[rows], self.ids[documents], scores)
 
     def _walk(self, queries: np.ndarray, lists: np.ndarray, query_count: int) -> np.ndarray:
         """Queries by documents: the sum of the scores on each query's ``lists``."""
         block, lengths = self.block, self.block.lengths[lists]
-        postings = ranges(block.starts[lists], lengths)
-        cells = np.repeat(queries * block.size, lengths) + block.rows[postings]
-        return np.bincount(cells, self.scores[postings], query_count * block.size).reshape(query_count, block.size)
-
-
-def search_shard(shard: Shard, queries: Shard, frequencies: np.ndarray, bm25: Bm25, k: int) -> list[TopHits]:
-    """The top hits in ``shard`` of each block of ``queries``, whose terms have these corpus-wide ``frequencies``."""
-    query_terms, is_asked = find(queries.vocabulary, shard.vocabulary)
-    idf = bm25.idf(frequencies)[query_terms]
-    query_blocks = list(queries.blocks())
-    hits = [TopHits(block.size, k) for block in query_blocks]
-    for block in shard.blocks():
-        rows = slice(block.first, block.first + block.size)
-        asked = np.flatnonzero(is_asked[block.terms])
-        list_of = np.full(len(queries.vocabulary), -1)
-        list_of[query_terms[block.terms[asked]]] = asked
-        weights = np.repeat(idf[block.terms], block.lengths)
-        scores = bm25.scores(weights, block.counts.astype(np.float64), shard.text_lengths[rows][block.rows])
-        scored = _ScoredBlock(block, shard.ids[rows], scores, list_of)
-        for query_block, block_hits in zip(query_blocks, hits):
-            scored.search(query_block, block_hits)
-    return hits
+        scores = np.zeros(query_count * block.size)
+        for step in starmap(slice, pairwise(run_offsets(np.cumsum(lengths) // _POSTINGS_PER_STEP))):
+            postings = ranges(block.starts[lists[step]], lengths[step])
+            cells = np.repeat(queries[step] * block.size, lengths[step]) + block.rows[postings]
+            np.add.at(scores, cells, self.scores[postings])
+        return scores.reshape(query_count, block.size)
+
+
+class QueryBatch:
+    """Queries, indexed like documents, on their way through shards. ``frequencies`` are those of their terms."""
+
+    def __init__(self, queries: Shard, frequencies: np.ndarray, bm25: Bm25, k: int):
+        self._queries, self._idf, self._bm25 = queries, bm25.idf(frequencies), bm25
+        self.tops = [TopHits(block.size, k) for block in queries.blocks()]
+
+    def search(self, shard: Shard) -> None:
+        """Let the documents of one more shard compete with the hits so far."""
+        query_terms, is_asked = find(self._queries.vocabulary, shard.vocabulary)
+        query_blocks = list(self._queries.blocks())
+        for block in shard.blocks():
+            rows, terms = slice(block.first, block.first + block.size), query_terms[block.terms]
+            asked = np.flatnonzero(is_asked[block.terms])
+            list_of = np.full(len(self._idf), -1)
+            list_of[terms[asked]] = asked
+            idf, lengths = np.repeat(self._idf[terms], block.lengths), shard.text_lengths[rows][block.rows]
+            scores = self._bm25.scores(idf, block.counts.astype(np.float64), lengths)
+            scored = _ScoredBlock(block, shard.ids[rows], scores, list_of)
+            for query_block, top in zip(query_blocks, self.tops):
+                scored.search(query_block, top)
+
+    def hits(self) -> dict[str, np.ndarray]:
+        """Columns of the hits so far: the query's ``place`` in the batch, ``query_id``, ``doc_id`` and ``score``."""
+        parts = ((top.queries + number * BLOCK_ROWS, top.ids, top.scores) for number, top in enumerate(self.tops))
+        places, ids, scores = map(np.concatenate, zip(*parts))
+        return {"place": places, "query_id": self._queries.ids[places], "doc_id": ids, "score": scores}
