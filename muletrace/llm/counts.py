@@ -6,6 +6,7 @@ Keys are 64-bit integers that a function draws from texts, such as hashes of wor
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -68,21 +69,30 @@ class KeyIndex:
         return places
 
 
+def _head(table: DataFrame, most_rows: int) -> DataFrame:
+    """The most frequent keys, ``most_rows`` at most, cut by a histogram of counts and not by a sort.
+
+    A key that occurs only once is cheaper to join than to send to every executor.
+    """
+    level = F.floor(4 * F.log2("count"))
+    histogram = sorted(table.where(F.col("count") > 1).groupBy(level).count().collect(), reverse=True)
+    fitting = [row[0] for row, rows in zip(histogram, accumulate(row[1] for row in histogram)) if rows <= most_rows]
+    return table.where(level.isin(fitting))
+
+
 def total_per_document(
     docs: DataFrame, keys_of: KeysOf, table: DataFrame, values: Sequence[str], head_rows: int
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, its number of ``keys``, and the sum of each of ``values`` over those keys.
 
-    ``table`` has one row per ``key``, with its ``count``. A key that it lacks adds nothing. The ``head_rows`` most
-    frequent keys are broadcast, which bounds the broadcast and takes every hot key out of the shuffle. All others are
-    joined, so ``head_rows`` changes the cost and not the result.
+    ``table`` has one row per ``key``, with its ``count``. A key that it lacks adds nothing. Up to ``head_rows`` of the
+    most frequent keys are broadcast, which takes every hot key out of the shuffle. All others are joined,
+    so ``head_rows`` changes the cost and not the result.
     """
-    head = table.orderBy(F.desc("count"), "key").limit(head_rows).select("key", *values).toArrow()
-    by_key = np.argsort(head["key"].to_numpy())
-    columns = {name: np.append(head[name].to_numpy()[by_key], 0.0) for name in values}
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (head["key"].to_numpy()[by_key], np.argsort(by_key)[::-1].astype(np.int32), columns)
-    )
+    head = _head(table, head_rows).select("key", "count", *values).toArrow().sort_by("key")
+    columns = {name: np.append(head[name].to_numpy(), 0.0) for name in values}
+    by_count = np.argsort(head["count"].to_numpy()).astype(np.int32)
+    shared = docs.sparkSession.sparkContext.broadcast((head["key"].to_numpy(), by_count, columns))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head_keys, rarest_first, head_values = shared.value
