@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import cached_property
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,12 @@ def word_count(text: Column | str) -> Column:
     return F.size(words(text)).cast("long")
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """``text`` with A to Z in lower case. Spark's own function is much quicker, but would change other letters too."""
+    has_other_letters = F.octet_length(text) > F.length(text)
+    return F.when(has_other_letters, F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(text))
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, in the types that tasks expect."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
