@@ -10,7 +10,9 @@ from muletrace.llm import mixing, packing
 from muletrace.llm.context_tree import ContextTree
 from muletrace.llm.corpus import Corpus, in_fold, join_by_id, spread
 from muletrace.llm.html_extraction import BlockClassifier
+from muletrace.llm.minhash import minhash_components
 from muletrace.llm.near_duplicates import jaccard_components
+from muletrace.llm.odd_sketches import Sketcher
 from muletrace.llm.quality import QualityClassifier
 from muletrace.llm.search import SearchIndex
 from muletrace.llm.toxicity import ToxicityTagger
@@ -48,6 +50,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, width: int = 4, th
     return jaccard_components(Corpus(spark, data_dir).documents, width, threshold)
 
 
+def minhash_groups(spark: SparkSession, data_dir: str, width: int = 4, threshold: float = 0.8) -> DataFrame:
+    """Each document's group of near copies by MinHash, and whether it is the one of its group that is kept."""
+    return minhash_components(Corpus(spark, data_dir).documents, width, Sketcher(threshold))
+
+
 def sequence_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the words of each document go in training sequences of 512 to 8,192 words."""
     return packing.pack(Corpus(spark, data_dir).documents)

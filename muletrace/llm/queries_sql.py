@@ -3,7 +3,7 @@
 _WORDS = r"""regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+')"""
 
-NEAR_DUPLICATE_GROUPS = f"""
+_LINKED_SETS = f"""
 WITH RECURSIVE worded AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id,
@@ -15,15 +15,22 @@ common AS (
     FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id GROUP BY ALL),
 links AS (
     SELECT one, other FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
-    WHERE 100 * shared >= 85 * (a.size + b.size - shared)),
+    WHERE 100 * shared >= {{percent}} * (a.size + b.size - shared)),
 reach(doc_id, reached) AS (
     SELECT doc_id, doc_id FROM documents
     UNION
-    SELECT doc_id, other FROM reach JOIN links ON one = reached)
-SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, coalesce(n_links, 0) AS n_links
-FROM (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id)
-LEFT JOIN sizes USING (doc_id)
-LEFT JOIN (SELECT one AS doc_id, count(*) AS n_links FROM links GROUP BY one) USING (doc_id)
+    SELECT doc_id, other FROM reach JOIN links ON one = reached),
+grouped AS (
+    SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id
+    FROM (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id) LEFT JOIN sizes USING (doc_id))"""
+
+NEAR_DUPLICATE_GROUPS = f"""{_LINKED_SETS.format(percent=85)}
+SELECT doc_id, n_shingles, component_id, coalesce(n_links, 0) AS n_links
+FROM grouped LEFT JOIN (SELECT one AS doc_id, count(*) AS n_links FROM links GROUP BY one) USING (doc_id)
+"""
+
+MINHASH_GROUPS = f"""{_LINKED_SETS.format(percent=80)}
+SELECT doc_id, n_shingles, component_id, doc_id = component_id AS kept FROM grouped
 """
 
 # Each round fixes the sources that are over their limit, and shares what is left among the others.

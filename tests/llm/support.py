@@ -54,3 +54,15 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
         return connection.sql(statement).to_arrow_table()
+
+
+def tile_rows(monkeypatch, operator) -> list[int]:
+    """A list that gets the number of rows that the module ``operator`` sends to tiles, for each of its searches."""
+    search_tiles, sent = operator.search_tiles, []
+
+    def counting(members, *arguments):
+        sent.append(members.agg(F.sum("parts")).first()[0] or 0)
+        return search_tiles(members, *arguments)
+
+    monkeypatch.setattr(operator, "search_tiles", counting)
+    return sent
