@@ -1,4 +1,4 @@
-"""A Parquet table that takes appends and upserts exactly once, for the incremental and streaming jobs."""
+"""A Parquet table that takes appends, upserts and removals exactly once, for the incremental and streaming jobs."""
 
 from __future__ import annotations
 
@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from muletrace.sources import files
+from muletrace.sources.keyed import KeyedScan, ReadCost, write_by_key
 from muletrace.sources.lake import Lake
 from muletrace.sources.literal import literal_table
 
-# The number of buckets of a new table. By default there is one for every 16 shuffle partitions.
-BUCKETS_SETTING = "spark.muletrace.table.buckets"
-_PARTITIONS_PER_BUCKET = 16
-
 
 class Commit(NamedTuple):
     """A finished write: its number, the versions that make up the table since, and the writer's own note."""
@@ -24,7 +21,6 @@ class Commit(NamedTuple):
     version: int
     live: list[int]
     note: Any
-    buckets: int = 1
 
 
 _NOTHING_COMMITTED = Commit(-1, [], None)
@@ -41,8 +37,8 @@ class VersionedTable:
     few folders, and a row is rewritten only a few times in its life. Absorbed versions stay in place for readers that
     still use them; only those in the last marker's ``live`` list have to be kept. There must be one writer at a time.
 
-    With ``bucket_by``, a key column, each version is divided by that column's hash and sorted by it. Reading a few keys
-    then opens only their buckets. The first commit fixes the number of buckets.
+    With ``cluster_by``, a key column, each version is laid out by :mod:`muletrace.sources.keyed` and not partitioned.
+    Reading some keys then costs about what those keys hold.
     """
 
     lake: Lake
@@ -51,7 +47,7 @@ class VersionedTable:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     fold: int = 16
-    bucket_by: str | None = None
+    cluster_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -72,22 +68,28 @@ class VersionedTable:
         ``keys`` (values of some key columns) and ``where`` (on columns that no upsert changes) narrow the rows before
         the versions are merged.
         """
-        last = self.last_commit(before)
-        rows = self._scan(last.live, last.buckets, keys)
-        if where is not None:
-            rows = rows.where(where)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        return (self._newest(rows) if len(last.live) > 1 else rows).select(self.columns)
-
-    def largest(self, key_column: str) -> Any:
-        """The largest value of a key column. This reads that column alone, and does not merge versions."""
-        last = self.last_commit()
-        return self._scan(last.live, last.buckets).agg(F.max(key_column)).first()[0]
-
-    def commit(self, version: int, rows: DataFrame, note: Any = None) -> DataFrame:
-        """Store ``rows`` as ``version``, in place of any earlier attempt at it, and return them as stored."""
-        return self._write(version, rows, self.last_commit(before=version), note)
+        live = self.last_commit(before).live
+        is_keyed = live and keys is not None and self.cluster_by in keys.columns
+        rows = self._keyed_scan(live, keys).rows() if is_keyed else self._scan(live)
+        return self._current(rows if where is None else rows.where(where), live, keys)
+
+    def fetch(self, keys: DataFrame) -> tuple[DataFrame, ReadCost]:
+        """The current rows for some values of the column ``cluster_by``, and how much is read to get them."""
+        live = self.last_commit().live
+        scan = self._keyed_scan(live, keys)
+        return self._current(scan.rows(), live, keys), scan.cost()
+
+    def changes(self, after: int) -> DataFrame:
+        """The current rows that were written later than version ``after``."""
+        live = [version for version in self.last_commit().live if version > after]
+        return self._current(self._scan(live).where(F.col("_written_in") > after), live)
+
+    def commit(self, version: int, rows: DataFrame, note: Any = None, removed: DataFrame | None = None) -> DataFrame:
+        """Store ``rows`` as ``version``, in place of any earlier attempt at it, and return them as stored.
+
+        The keys of the stored rows ``removed`` leave the table, unless ``rows`` has them.
+        """
+        return self._write(version, rows, self.last_commit(before=version), note, removed)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Commit ``rows`` as the next version."""
@@ -98,7 +100,9 @@ class VersionedTable:
         """Commit ``rows`` as the next version and the table's whole content. They may derive from the table."""
         return self._write(self.last_commit().version + 1, rows, _NOTHING_COMMITTED, note)
 
-    def _write(self, version: int, rows: DataFrame, base: Commit, note: Any = None) -> DataFrame:
+    def _write(
+        self, version: int, rows: DataFrame, base: Commit, note: Any = None, removed: DataFrame | None = None
+    ) -> DataFrame:
         spark, marker = self.lake.spark, self._marker(version)
         if files.exists(spark, marker):
             files.write_json(spark, marker, None)
@@ -107,24 +111,30 @@ class VersionedTable:
         while (version + 1) % (span * self.fold) == 0:
             span *= self.fold
         kept = [earlier for earlier in base.live if earlier <= version - span]
-        buckets = base.buckets if base.live else self._new_bucket_count()
 
-        rows = rows.select(*self.columns, F.lit(version).cast("long").alias("_written_in"))
+        def marked(changed: DataFrame, is_removed: bool) -> DataFrame:
+            marks = {"_written_in": F.lit(version).cast("long"), "_is_removed": F.lit(is_removed)}
+            return changed.select(self.columns).withColumns(marks)
+
+        rows = marked(rows, False) if removed is None else marked(rows, False).union(marked(removed, True))
         if absorbed := base.live[len(kept) :]:
-            rows = self._newest(self._scan(absorbed, buckets).unionByName(rows))
-        folders = self.partition_by
-        if buckets > 1:
-            folders = (*folders, "_bucket")
-            dealt = rows.withColumn("_bucket", self._bucket(buckets)).repartition("_bucket")
-            rows = dealt.sortWithinPartitions(*folders, self.bucket_by)
-        writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*folders)
-        writer.parquet(self._path(f"version={version}"), mode="overwrite")
-        files.write_json(spark, marker, Commit(version, [*kept, version], note, buckets)._asdict())
-        return self._scan([version], buckets).where(F.col("_written_in") == version).select(self.columns)
+            rows = self._newest(self._scan(absorbed).unionByName(rows))
+        if not kept:
+            rows = rows.where(~F.col("_is_removed"))
+        if self.cluster_by:
+            write_by_key(rows, self._folder(version), self.cluster_by, self.key)
+        else:
+            writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*self.partition_by)
+            writer.parquet(self._folder(version), mode="overwrite")
+        files.write_json(spark, marker, Commit(version, [*kept, version], note)._asdict())
+        return self._current(self._scan([version]).where(F.col("_written_in") == version), [version])
 
     def _path(self, child: str) -> str:
         return self.lake.path(f"{self.name}/{child}")
 
+    def _folder(self, version: int) -> str:
+        return self._path(f"version={version}")
+
     def _marker(self, version: int) -> str:
         return self._path(f"_commits/{version:012}.json")
 
@@ -134,23 +144,25 @@ class VersionedTable:
             return pointer["version"]
         return int(next(files.names_last_first(self.lake.spark, self._path("_commits")), "-1").removesuffix(".json"))
 
-    def _new_bucket_count(self) -> int:
-        settings = self.lake.spark.conf
-        by_default = int(settings.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_BUCKET
-        return max(1, int(settings.get(BUCKETS_SETTING, str(by_default)))) if self.bucket_by else 1
-
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(self.bucket_by), F.lit(buckets)).cast("int")
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, _written_in bigint, _is_removed boolean"
 
-    def _scan(self, versions: list[int], buckets: int, keys: DataFrame | None = None) -> DataFrame:
-        schema = f"{self.schema}, _written_in bigint"
+    def _scan(self, versions: list[int]) -> DataFrame:
         if not versions:
-            return literal_table(self.lake.spark, [], schema)
-        reader = self.lake.spark.read.schema(f"{schema}, _bucket int").option("basePath", self.lake.path(self.name))
-        stored = reader.parquet(*(self._path(f"version={version}") for version in versions))
-        if buckets > 1 and keys is not None and self.bucket_by in keys.columns:
-            stored = stored.where(F.col("_bucket").isin(keys.agg(F.collect_set(self._bucket(buckets))).first()[0]))
-        return stored.select(*self.columns, "_written_in")
+            return literal_table(self.lake.spark, [], self._stored_schema)
+        reader = self.lake.spark.read.schema(self._stored_schema).option("basePath", self.lake.path(self.name))
+        return reader.parquet(*map(self._folder, versions)).select(*self.columns, "_written_in", "_is_removed")
+
+    def _keyed_scan(self, versions: list[int], keys: DataFrame) -> KeyedScan:
+        values = keys.select(F.col(self.cluster_by).cast(StructType.fromDDL(self.schema)[self.cluster_by].dataType))
+        return KeyedScan(self.lake.spark, list(map(self._folder, versions)), self._stored_schema, values)
+
+    def _current(self, rows: DataFrame, versions: list[int], keys: DataFrame | None = None) -> DataFrame:
+        """Of stored ``rows`` from these ``versions``, those of the ``keys`` that are neither replaced nor removed."""
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        return (self._newest(rows) if len(versions) > 1 else rows).where(~F.col("_is_removed")).select(self.columns)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         if not self.key:

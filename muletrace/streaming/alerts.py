@@ -55,7 +55,7 @@ class StructuringRuns(TransferStreamJob):
 
     @property
     def _days(self) -> VersionedTable:
-        return self._table("days", f"{_RUN_SCHEMA}, day timestamp_ntz", "account_id", "day", bucket_by="account_id")
+        return self._table("days", f"{_RUN_SCHEMA}, day timestamp_ntz", "account_id", "day", cluster_by="account_id")
 
     @property
     def _alerts(self) -> VersionedTable:
@@ -101,7 +101,7 @@ class FanAlerts(TransferStreamJob):
 
     @property
     def _counts(self) -> VersionedTable:
-        return self._table("counts", self._SCHEMA, *self._KEY, bucket_by="account_id")
+        return self._table("counts", self._SCHEMA, *self._KEY, cluster_by="account_id")
 
     @property
     def _alerts(self) -> VersionedTable:

@@ -23,7 +23,7 @@ class RiskScores(TransferStreamJob):
 
     @property
     def _tallies(self) -> VersionedTable:
-        return self._table("tallies", behaviour.TALLY_SCHEMA, *behaviour.TALLY_KEY, bucket_by="account_id")
+        return self._table("tallies", behaviour.TALLY_SCHEMA, *behaviour.TALLY_KEY, cluster_by="account_id")
 
     @property
     def _scores(self) -> VersionedTable:

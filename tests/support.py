@@ -129,6 +129,22 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scanned_rows(df: DataFrame) -> int:
+    """How many rows Spark really decodes from files when it runs ``df``."""
+
+    def below(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        if step.nodeName().startswith("Scan parquet"):
+            return step.metrics().apply("numOutputRows").value()
+        return sum(below(step.children().apply(child)) for child in range(step.children().size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 def fail_first(monkeypatch, owner, name: str, times: int = 1, when=lambda *arguments: True) -> None:
     """Make the first calls of ``owner.name`` for which ``when`` holds fail with a made-up storage error."""
     original, failures_left = getattr(owner, name), [None] * times

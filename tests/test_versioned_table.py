@@ -1,9 +1,12 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from muletrace.session import side_session
 from muletrace.sources import files
+from muletrace.sources.keyed import ROWS_PER_FILE_SETTING
 from muletrace.sources.lake import Lake
-from muletrace.sources.versioned import BUCKETS_SETTING, VersionedTable
+from muletrace.sources.versioned import VersionedTable
 from tests.support import table, tuples
 
 SCHEMA = "name string, n int"
@@ -49,20 +52,29 @@ def test_folding_keeps_the_versions_that_a_read_merges_few(spark, lake):
     assert tuples(stored.read()) == [("a", 6), ("b", 4), ("c", 3), ("d", 5)]
 
 
-def test_reading_one_key_opens_one_bucket_and_lists_no_history(spark, lake, monkeypatch):
-    bucketed = Lake(side_session(spark, {BUCKETS_SETTING: 5}), lake.root)
-    layout = {"key": ("name",), "bucket_by": "name", "fold": 2}
-    VersionedTable(bucketed, "t", SCHEMA, **layout).append(table(spark, SCHEMA, *((f"k{n}", n) for n in range(50))))
-    stored = VersionedTable(lake, "t", SCHEMA, **layout)
+def test_a_removed_key_stays_away_until_it_is_written_again(spark, lake):
+    stored, seen = VersionedTable(lake, "t", SCHEMA, key=("name",), fold=2), []
+    first = [("a", 0), ("b", 0)]
+    steps = [(first, []), ([("c", 1)], []), ([("b", 2)], first), ([], []), ([("a", 4)], [])]
+    for version, (rows, removed) in enumerate(steps):
+        stored.commit(version, table(spark, SCHEMA, *rows), removed=table(spark, SCHEMA, *removed))
+        seen.append("".join(f"{name}{n}" for name, n in tuples(stored.read())))
+    assert seen == ["a0b0", "a0b0c1", "b2c1", "b2c1", "a4b2c1"]
+
+
+def test_reading_one_key_opens_only_its_files_and_lists_no_history(spark, lake, monkeypatch):
+    session = side_session(spark, {ROWS_PER_FILE_SETTING: 10})
+    stored = VersionedTable(Lake(session, lake.root), "t", SCHEMA, key=("name",), cluster_by="name", fold=2)
+    stored.append(table(session, SCHEMA, *((f"k{n}", n) for n in range(50))))
     for row in (("k8", -8), ("k7", -7)):
-        stored.append(table(spark, SCHEMA, row))
+        stored.append(table(session, SCHEMA, row))
     assert stored.read().count() == 50
 
-    # A made-up disaster in every other bucket, which a read of that bucket would trip over.
-    [own] = Path(lake.path("t/version=2")).glob("_bucket=*")
-    others = [part for part in Path(lake.path("t/version=1")).glob("*/*.parquet") if part.parent.name != own.name]
+    # A made-up disaster in every other file, which a read of that file would trip over.
+    parts = Path(lake.path("t/version=1")).glob("*.parquet")
+    others = [part for part in parts if "k7" not in pq.ParquetFile(part).read()["name"].to_pylist()]
     for part in others:
         part.write_text("ruined")
     monkeypatch.delattr(files, "names_last_first")
     assert len(others) == 4
-    assert tuples(stored.read(keys=table(spark, "name string", ["k7"]))) == [("k7", -7)]
+    assert tuples(stored.read(keys=table(session, "name string", ["k7"]))) == [("k7", -7)]
