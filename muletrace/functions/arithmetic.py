@@ -17,6 +17,12 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def checksum(*columns: str) -> Column:
+    """Aggregate: the sum of the rows' hashes. It ignores their order, counts repeats, and adds up over parts."""
+    # The hash passes over a null, which would let a value move to an empty neighbouring column unnoticed.
+    return total(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20,0)"))
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` for counts, half up to four decimals and null for an empty whole.
 

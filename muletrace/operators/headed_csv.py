@@ -55,6 +55,21 @@ def _fields(line: Column) -> Column:
     )
 
 
+def file_headers(lines: DataFrame, file: str) -> DataFrame:
+    """Per file, its ``header`` and the ``names`` in that, which are null if it is not properly quoted."""
+    firsts = lines.where(F.col("line") != "").groupBy(file).agg(F.min("line_no").alias("line_no"))
+    header = without_prefix(F.col("line"), BYTE_ORDER_MARK)
+    headers = lines.join(materialize(firsts, "headers"), [file, "line_no"]).select(file, header.alias("header"))
+    return materialize(headers.distinct().withColumn("names", _fields(F.col("header"))), "layouts")
+
+
+def body_lines(lines: DataFrame, headers: DataFrame, file: str) -> DataFrame:
+    """Every line but empty ones and copies of its ``header``, with its ``fields`` and its file's row of ``headers``."""
+    body = lookup(lines.where(F.col("line") != ""), headers, file)
+    body = body.where(without_prefix(F.col("line"), BYTE_ORDER_MARK) != F.col("header"))
+    return body.withColumn("fields", _fields(F.col("line")))
+
+
 def _layouts(lines: DataFrame, file: str) -> DataFrame:
     """Per file, its ``header``, that line's ``width`` in fields, and the ``places`` of the feed columns in it."""
 
@@ -63,11 +78,8 @@ def _layouts(lines: DataFrame, file: str) -> DataFrame:
         found = F.array_compact(F.transform("names", lambda field, index: F.when(field == name, index)))
         return F.get(found, HEADER_NAMES[:column].count(name))
 
-    firsts = materialize(lines.groupBy(file).agg(F.min("line_no").alias("line_no")), "headers")
-    header = without_prefix(F.col("line"), BYTE_ORDER_MARK)
-    headers = lines.join(firsts, [file, "line_no"]).select(file, header.alias("header"), _fields(header).alias("names"))
     places = F.array(*map(place, range(len(FEED)))).alias("places")
-    return materialize(headers.select(file, "header", F.size("names").alias("width"), places).distinct(), "layouts")
+    return file_headers(lines, file).select(file, "header", F.size("names").alias("width"), places)
 
 
 def read_by_header(lines: DataFrame, file: str, time_formats: Sequence[str] = TIME_FORMATS) -> DataFrame:
@@ -76,10 +88,7 @@ def read_by_header(lines: DataFrame, file: str, time_formats: Sequence[str] = TI
     ``lines`` has the column named by ``file``, ``line_no`` and ``line``. A bad line keeps its raw ``line``, and has the
     first ``reason`` of ``header``, ``quoting``, ``field_count``, ``timestamp``, ``amount`` and ``label``.
     """
-    lines = lines.where(F.col("line") != "")
-    body = lookup(lines, _layouts(lines, file), file)
-    body = body.where(without_prefix(F.col("line"), BYTE_ORDER_MARK) != F.col("header"))
-    split = body.withColumn("fields", _fields(F.col("line")))
+    split = body_lines(lines, _layouts(lines, file), file)
     texts = [F.nullif(F.get("fields", F.get("places", column)), F.lit("")) for column in range(len(FEED))]
 
     def typed(text: Column, kind: object) -> Column:

@@ -150,6 +150,19 @@ def bronze_gate(objects: DataFrame, now: datetime | Column, limits: BronzeLimits
     )
 
 
+def storage_gate(inventory: DataFrame, now: datetime | Column, limits: BronzeLimits = BronzeLimits()) -> DataFrame:
+    """:func:`bronze_gate` on the ``stored_bytes`` of an inventory. A file whose ``state`` is not intact fails too."""
+    fault = F.nullif("state", F.lit("intact"))
+    report = bronze_gate(inventory.withColumn("size_bytes", F.col("stored_bytes")), now, limits).drop("size_bytes")
+    return report.withColumns(
+        {
+            "size_ok": F.coalesce("size_ok", F.lit(False)),
+            "dq": F.when(fault.isNull(), F.col("dq")).otherwise("fail"),
+            "failures": F.concat_ws("; ", F.concat(fault, F.lit(" file")), F.nullif("failures", F.lit(""))),
+        }
+    )
+
+
 def enforce_bronze_gate(report: DataFrame) -> None:
     """Raise :class:`QualityGateError` with the failures of the objects in ``report``, if any failed."""
     failed = report.where(F.col("dq") == "fail")

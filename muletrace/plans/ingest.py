@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from muletrace.errors import QualityGateError
 from muletrace.operators.feed import parse_transfers, rejected_lines
 from muletrace.operators.headed_csv import TIME_FORMATS, read_by_header
-from muletrace.operators.quality import BronzeLimits, bronze_gate, enforce_bronze_gate
+from muletrace.operators.inference import infer_columns
+from muletrace.operators.quality import BronzeLimits, bronze_gate, enforce_bronze_gate, storage_gate
 from muletrace.sources.bronze import Bronze, replaced_delivery
-from muletrace.sources.lake import BRONZE_GATE, REJECTED_IMPORTS, REJECTED_LINES, Lake
+from muletrace.sources.lake import BRONZE_AUDIT, BRONZE_GATE, INFERRED_COLUMNS, REJECTED_IMPORTS, REJECTED_LINES, Lake
 from muletrace.sources.scratch import materialize
 from muletrace.sources.text_files import read_lines
 from muletrace.sources.versioned import VersionedTable
@@ -96,9 +97,33 @@ def check_bronze(
 ) -> DataFrame:
     """Store and return the gate's report on what Bronze holds for ``day``, or for all days.
 
-    Without ``now``, a file is judged as it landed.
+    Without ``now``, a file is judged as it landed. Storage is listed but not read, and a file that has been lost or
+    altered there fails.
     """
-    return lake.write(BRONZE_GATE, bronze_gate(Bronze(lake).manifest(day), now or F.col("ingestion_timestamp"), limits))
+    landed = Bronze(lake).inventory(day).where(F.isnotnull("delivery_id"))
+    return lake.write(BRONZE_GATE, storage_gate(landed, now or F.col("ingestion_timestamp"), limits))
+
+
+def audit_storage(
+    lake: Lake, now: datetime, limits: BronzeLimits = BronzeLimits(), day: date | None = None
+) -> DataFrame:
+    """Read all that Bronze holds for ``day``, or for all days, and store and return the verdict on every key.
+
+    Unlike :func:`check_bronze`, this measures each file's content, and also lists the files that have no receipt. It
+    changes no file and no receipt, and returns its report whether or not files fail.
+    """
+    verdicts = storage_gate(Bronze(lake).inventory(day, read_content=True), now, limits)
+    found = ("receipt_bytes", "stored_bytes", "state", "size_ok", "stamp_state", "dq", "failures")
+    return lake.write(BRONZE_AUDIT, verdicts.select("bronze_key", *found))
+
+
+def require_sound_storage(
+    lake: Lake, now: datetime, limits: BronzeLimits = BronzeLimits(), day: date | None = None
+) -> DataFrame:
+    """:func:`audit_storage`, which then raises ``QualityGateError`` if any file failed."""
+    report = audit_storage(lake, now, limits, day)
+    enforce_bronze_gate(report)
+    return report
 
 
 def quarantine(lake: Lake, lines: DataFrame) -> DataFrame:
@@ -127,3 +152,9 @@ def import_by_header(
 def import_folder(lake: Lake, folder: str, time_formats: Sequence[str] = TIME_FORMATS) -> DataFrame:
     """:func:`import_by_header` for a folder of CSV files, which are told apart by ``file_path``."""
     return import_by_header(lake, read_lines(lake.spark, folder, per_file=True), time_formats, "file_path")
+
+
+def infer_folder(lake: Lake, folder: str, share: float = 0.95, time_formats: Sequence[str] = TIME_FORMATS) -> DataFrame:
+    """Store and return the inferred columns of each CSV file in a folder, whatever their headers."""
+    lines = read_lines(lake.spark, folder, per_file=True)
+    return lake.write(INFERRED_COLUMNS, infer_columns(lines, "file_path", share, time_formats))

@@ -8,11 +8,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from muletrace.functions.arithmetic import or_zero
+from muletrace.functions.arithmetic import checksum, or_zero, total
 from muletrace.functions.text import matches
 from muletrace.operators.joins import lookup
 from muletrace.operators.ordering import first_per_group
 from muletrace.sources.lake import Lake
+from muletrace.sources.listing import decoded, list_objects
 from muletrace.sources.literal import literal_table
 from muletrace.sources.scratch import materialize_measured
 from muletrace.sources.versioned import VersionedTable
@@ -20,19 +21,20 @@ from muletrace.sources.versioned import VersionedTable
 CONTENT = "bronze/raw_tx"
 
 _CONTENT_SCHEMA = (
-    "delivery_id bigint, ingestion_timestamp timestamp_ntz, line_no bigint, line string, ingest_date date, file string"
+    "bronze_key string, delivery_id bigint, ingestion_timestamp timestamp_ntz, line_no bigint, line string"
 )
 _RECEIPT_SCHEMA = (
     "bronze_key string, delivery_id bigint, ingest_date date, ingestion_timestamp timestamp_ntz, "
-    "n_lines bigint, size_bytes bigint, status string"
+    "n_lines bigint, size_bytes bigint, status string, checksum decimal(30,0), file string, object_bytes bigint"
 )
+# Below the date comes either the folder of a landed file with one of its parts, or a plain file.
+_PLACE = r"(?s).*/raw_tx/(ingest_date=([^/]*)/(?:file=([^/]+)/[^/]+|.+)|.+)"
 _LANDING_ORDER = ("ingestion_timestamp", "delivery_id")
 
 
 def bronze_key() -> Column:
     """The key under which a delivery lands. Two deliveries of one name on one day share it."""
-    day = F.col("delivered_at").cast("date").cast("string")
-    return F.concat(F.lit("raw_tx/ingest_date="), day, F.lit("/"), "file_name")
+    return _key(F.col("delivered_at").cast("date"), F.col("file_name"))
 
 
 def _folder_name() -> Column:
@@ -50,6 +52,30 @@ def _on(day: date | None) -> Column:
     return F.lit(True) if day is None else F.col("ingest_date") == day
 
 
+def _content_folder(day: date | None) -> str:
+    return CONTENT if day is None else f"{CONTENT}/ingest_date={day}"
+
+
+def _size() -> Column:
+    """Aggregate: the bytes of the file that the lines make up, each with its line feed."""
+    return total(F.octet_length("line").cast("long") + 1)
+
+
+def _placed(stored: DataFrame, uri: str) -> DataFrame:
+    """Add the ``folder`` of the object at ``uri`` if it is a part of a landed file, or else its ``plain_key``."""
+    below, day, file = (F.regexp_extract(decoded(F.col(uri)), _PLACE, group) for group in (1, 2, 3))
+    return stored.withColumns(
+        {
+            "folder": F.when(file != "", _key(day, file)),
+            "plain_key": F.when(file == "", F.concat(F.lit("raw_tx/"), below)),
+        }
+    )
+
+
+def _key(day: Column, file: Column) -> Column:
+    return F.concat(F.lit("raw_tx/ingest_date="), day.cast("string"), F.lit("/"), file)
+
+
 def _holders(receipts: DataFrame) -> DataFrame:
     return first_per_group(receipts, ["bronze_key"], [F.desc(column) for column in _LANDING_ORDER], 1).drop("place")
 
@@ -66,26 +92,67 @@ class Bronze:
     lake: Lake
 
     @property
-    def _receipts(self) -> VersionedTable:
+    def receipt_table(self) -> VersionedTable:
+        """Where the receipts are kept."""
         return VersionedTable(self.lake, "bronze/receipts", _RECEIPT_SCHEMA)
 
     def receipts(self) -> DataFrame:
-        """One row for every delivery ever landed, also if it has been replaced since."""
-        return self._receipts.read()
+        """One row for every delivery ever landed, also if it has been replaced since.
+
+        Beside the file's size, it has a ``checksum`` of its lines and the ``object_bytes`` that it took in storage.
+        """
+        return self.receipt_table.read()
 
     def manifest(self, day: date | None = None) -> DataFrame:
         """The receipt of the delivery that now holds each key, of all days or one. No content is read."""
-        return _holders(self.receipts().where(_on(day)))
+        return _holders(self.receipts().where(_on(day))).drop("checksum", "file", "object_bytes")
+
+    def inventory(self, day: date | None = None, read_content: bool = False) -> DataFrame:
+        """Storage held against the manifest: one row for each key in either, of all days or one.
+
+        ``state`` is ``lost`` without a file, ``unregistered`` without a receipt, ``changed`` if the file is not what
+        was landed, and otherwise ``intact``. ``receipt_bytes`` is the recorded size and ``stored_bytes`` the present
+        one. A plain file that someone else has put under a date is listed with its length.
+
+        By default storage is only listed. A file whose parts take as many bytes as at its landing then counts as
+        intact, and the size of any other is unknown. With ``read_content``, sizes and checksums are taken from the
+        lines themselves, and a part that cannot be read holds none.
+        """
+        receipts = _holders(self.receipts().where(_on(day))).withColumnRenamed("size_bytes", "receipt_bytes")
+        receipts, objects = receipts.withColumn("folder", _key(F.col("ingest_date"), F.col("file"))), self._objects(day)
+        held = receipts.join(objects.where(F.isnotnull("folder")).drop("plain_key"), "folder", "full")
+        if read_content:
+            held = held.join(self._measured_content(day), "folder", "left").withColumns(
+                {
+                    "bronze_key": F.coalesce("bronze_key", "own_key"),
+                    "ingestion_timestamp": F.coalesce("own_stamp", "ingestion_timestamp"),
+                }
+            )
+            size = or_zero("own_bytes")
+            is_same = (size == F.col("receipt_bytes")) & (or_zero("own_checksum") == F.col("checksum"))
+        else:
+            is_same = F.col("listed_bytes") == F.col("object_bytes")
+            size = F.when(is_same, F.col("receipt_bytes"))
+
+        plain = objects.where(F.isnull("folder")).select("plain_key", "listed_bytes").toDF("bronze_key", "plain_bytes")
+        held = held.withColumn("bronze_key", F.coalesce("bronze_key", "folder")).join(plain, "bronze_key", "full")
+        has_parts = F.isnotnull("listed_bytes")
+        state = (
+            F.when(~has_parts & F.isnull("plain_bytes"), "lost")
+            .when(F.isnull("delivery_id"), "unregistered")
+            .when(has_parts & is_same, "intact")
+            .otherwise("changed")
+        )
+        stored_bytes = F.when(has_parts, size).otherwise(F.col("plain_bytes"))
+        recorded = ("bronze_key", "delivery_id", "ingest_date", "ingestion_timestamp", "checksum", "receipt_bytes")
+        return held.select(*recorded, stored_bytes.alias("stored_bytes"), state.alias("state"))
 
     def lines(self, objects: DataFrame, day: date | None = None) -> DataFrame:
         """``delivery_id``, ``line_no`` and ``line`` of the given rows of the manifest, of all days or one."""
-        if self.lake.has(CONTENT):
-            content = self.lake.spark.read.schema(_CONTENT_SCHEMA).parquet(self.lake.path(CONTENT))
-        else:
-            content = literal_table(self.lake.spark, [], _CONTENT_SCHEMA)
+        content = self._content(day).withColumn("ingest_date", F.col("ingestion_timestamp").cast("date"))
         # The date rules out what a run that stopped before its receipts has left under another day.
         key = ["ingest_date", "delivery_id"]
-        lines = lookup(content.where(F.col("line").isNotNull() & _on(day)), objects.select(key), key, "left_semi")
+        lines = lookup(content.where(F.isnotnull("line")), objects.select(key), key, "left_semi")
         return lines.select("delivery_id", "line_no", "line")
 
     def land(self, deliveries: DataFrame, lines: DataFrame) -> None:
@@ -93,18 +160,49 @@ class Bronze:
 
         Receipts are committed after the content, so a run that stops in between is simply repeated.
         """
-        pending, found = materialize_measured(self._pending(deliveries), "deliveries", deliveries=F.count("*"))
-        if not found["deliveries"]:
+        days = {"first_day": F.min("ingest_date").cast("string"), "last_day": F.max("ingest_date").cast("string")}
+        pending, found = materialize_measured(self._pending(deliveries), "deliveries", **days)
+        if not found["first_day"]:
             return
         self._write_content(pending.where("holds_key"), lines)
-        sizes = lines.groupBy("delivery_id").agg(
-            F.count("*").alias("n_lines"), F.sum(F.octet_length("line").cast("long") + 1).alias("size_bytes")
+        measures = {"n_lines": F.count("*"), "size_bytes": _size(), "checksum": checksum("line_no", "line")}
+        sizes = lines.groupBy("delivery_id").agg(*(value.alias(name) for name, value in measures.items()))
+        is_one_day = found["first_day"] == found["last_day"]
+        written = self._objects(date.fromisoformat(found["first_day"]) if is_one_day else None)
+        self.receipt_table.append(
+            pending.join(sizes, "delivery_id", "left")
+            .join(written, F.col("holds_key") & (_key(F.col("ingest_date"), F.col("file")) == F.col("folder")), "left")
+            .withColumns({name: or_zero(name) for name in measures})
+            .withColumns({"object_bytes": F.col("listed_bytes"), "status": F.lit("ok")})
         )
-        self._receipts.append(
-            pending.join(sizes, "delivery_id", "left").withColumns(
-                {"n_lines": or_zero("n_lines"), "size_bytes": or_zero("size_bytes"), "status": F.lit("ok")}
-            )
+
+    def _content(self, day: date | None, **options: bool) -> DataFrame:
+        if not self.lake.has(_content_folder(day)):
+            return literal_table(self.lake.spark, [], f"{_CONTENT_SCHEMA}, uri string")
+        reader = self.lake.spark.read.schema(_CONTENT_SCHEMA).options(pathGlobFilter="part-*.parquet", **options)
+        parts = reader.parquet(self.lake.path(_content_folder(day)), recursiveFileLookup=True)
+        return parts.withColumn("uri", F.col("_metadata.file_path"))
+
+    def _objects(self, day: date | None) -> DataFrame:
+        """The ``listed_bytes`` of each landed file's ``folder``, and of each ``plain_key``."""
+        if self.lake.has(_content_folder(day)):
+            listed = list_objects(self.lake.spark, self.lake.path(_content_folder(day)), recursive=True)
+        else:
+            listed = literal_table(self.lake.spark, [], "uri string, length bigint")
+        return _placed(listed, "uri").groupBy("folder", "plain_key").agg(F.sum("length").alias("listed_bytes"))
+
+    def _measured_content(self, day: date | None) -> DataFrame:
+        """Per ``folder``, the key, stamp, size and checksum that its parts give themselves."""
+        is_line = F.isnotnull("line")
+        parts = self._content(day, ignoreCorruptFiles=True, ignoreMissingFiles=True).groupBy("uri", is_line).agg(
+            F.min("bronze_key").alias("key"),
+            F.min("ingestion_timestamp").alias("stamp"),
+            _size().alias("bytes"),
+            F.when(is_line, checksum("line_no", "line")).alias("checksum"),
         )
+        folds = {"key": F.min, "stamp": F.min, "bytes": F.sum, "checksum": F.sum}
+        folders = _placed(parts, "uri").groupBy("folder")
+        return folders.agg(*(fold(name).alias(f"own_{name}") for name, fold in folds.items()))
 
     def _pending(self, deliveries: DataFrame) -> DataFrame:
         """The deliveries without a receipt; ``holds_key`` marks those that no later delivery replaces."""
@@ -122,7 +220,7 @@ class Bronze:
 
     def _write_content(self, holders: DataFrame, lines: DataFrame) -> None:
         # Every file gets a row with its stamp and no line, so that an empty file also replaces its predecessor.
-        stamps = holders.select("delivery_id", "ingestion_timestamp", "ingest_date", "file")
+        stamps = holders.select("bronze_key", "delivery_id", "ingestion_timestamp", "ingest_date", "file")
         content = lookup(lines.select("delivery_id", "line_no", "line"), stamps, "delivery_id")
         (
             content.unionByName(stamps, allowMissingColumns=True)

@@ -1,4 +1,4 @@
-"""Small control files (markers, reports) and listings on any file system that Spark can write to."""
+"""Small control files (markers, reports) and folders on any file system that Spark can write to."""
 
 from __future__ import annotations
 
@@ -7,19 +7,9 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import datetime, timedelta
-from typing import Any, NamedTuple
+from typing import Any
 
-from pyspark.sql import SparkSession
-
-
-class Entry(NamedTuple):
-    """A file in a listing. ``modified`` is in UTC."""
-
-    path: str
-    name: str
-    size_bytes: int
-    modified: datetime
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -56,13 +46,28 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(created, True)
 
 
-def list_files(spark: SparkSession, path: str) -> Iterator[Entry]:
-    """The files directly in the folder at ``path``, or the one file at ``path``."""
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Give the file or folder at ``path`` the name ``destination``, which must be free."""
+    (file_system, source), (_, target) = _locate(spark, path), _locate(spark, destination)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target):
+        raise FileExistsError(destination)
+    if not file_system.rename(source, target):
+        raise OSError(f"{path} could not be moved to {destination}.")
+
+
+def modified_millis(spark: SparkSession, path: str) -> int:
+    """When the file at ``path`` was last written, in milliseconds since 1970."""
     file_system, location = _locate(spark, path)
-    for status in file_system.listStatus(location):
-        if status.isFile():
-            modified = datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
-            yield Entry(status.getPath().toString(), status.getPath().getName(), status.getLen(), modified)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
+def input_uris(df: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for ``df``. The names do not pass through Python."""
+    spark, jvm = df.sparkSession, df.sparkSession._jvm
+    uris = jvm.scala.Predef.genericWrapArray(df._jdf.inputFiles()).toSeq()
+    table = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).toDF("uri")
 
 
 def names_last_first(spark: SparkSession, folder: str) -> Iterator[str]:
@@ -81,6 +86,17 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.close()
 
 
+def publish_json(spark: SparkSession, path: str, content: Any) -> bool:
+    """Let a document appear whole at ``path``, unless there is one already. Returns whether it did."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_json(spark, draft, content)
+    try:
+        move(spark, draft, path)
+    except FileExistsError:
+        return False
+    return True
+
+
 def read_json(spark: SparkSession, path: str) -> Any | None:
     """The document at ``path``, or ``None`` if it is absent or its writer stopped half way."""
     file_system, location = _locate(spark, path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from dataclasses import dataclass
 from typing import Any
 
@@ -21,6 +22,8 @@ NETWORKS = "gold/suspicious_networks"
 SAR_CANDIDATES = "gold/sar_candidates"
 PERFORMANCE = "gold/model_performance"
 BRONZE_GATE = "quality/bronze_gate"
+BRONZE_AUDIT = "quality/bronze_audit"
+INFERRED_COLUMNS = "quality/inferred_columns"
 SILVER_GATE = "quality/silver_gate"
 REJECTED_LINES = "quarantine/feed_lines"
 REJECTED_IMPORTS = "quarantine/imported_lines"
@@ -31,10 +34,14 @@ _log = logging.getLogger("muletrace")
 
 @dataclass(frozen=True)
 class Lake:
-    """A root folder on any file system that Spark can write to. Tables are named by their path below it."""
+    """A root folder on any file system that Spark can write to. Tables are named by their path below it.
+
+    ``mounts`` pairs top folders with other folders of the lake that stand in for them, such as that of one release.
+    """
 
     spark: SparkSession
     root: str
+    mounts: tuple[tuple[str, str], ...] = ()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -43,7 +50,8 @@ class Lake:
 
     def path(self, name: str) -> str:
         """Where ``name`` is stored."""
-        return f"{self.root.rstrip('/')}/{name}"
+        top, slash, below = name.partition("/")
+        return f"{self.root.rstrip('/')}/{dict(self.mounts).get(top, top)}{slash}{below}"
 
     def has(self, name: str) -> bool:
         """Whether anything is stored under ``name``."""
@@ -51,13 +59,27 @@ class Lake:
 
     def read(self, table: str) -> DataFrame:
         """A stored Parquet table."""
-        return self.spark.read.parquet(self.path(table))
+        successor = None if self.has(table) else files.read_json(self.spark, self._successor_note(table))
+        return self.spark.read.parquet(self.path(successor or table))
 
     def write(self, table: str, df: DataFrame) -> DataFrame:
-        """Store ``df`` as Snappy Parquet in place of the table's last version, and return the stored table."""
-        df.write.parquet(self.path(table), mode="overwrite", compression="snappy")
+        """Store ``df`` as Snappy Parquet in place of the table's last version, and return the stored table.
+
+        A replacement is written aside and takes the table's name only when it is complete, so a failed write costs
+        nothing and ``df`` may read the table. The last version is kept below ``_replaced/``.
+        """
+        target = f"_staging/{uuid.uuid4().hex}" if self.has(table) else table
+        df.write.parquet(self.path(target), compression="snappy")
+        if target != table:
+            # Should the job stop between the two moves, this note leads readers to the new version.
+            files.write_json(self.spark, self._successor_note(table), target)
+            files.move(self.spark, self.path(table), self.path(f"_replaced/{table}/{uuid.uuid4().hex}"))
+            files.move(self.spark, self.path(target), self.path(table))
         return self.spark.read.schema(df.schema).parquet(self.path(table))
 
+    def _successor_note(self, table: str) -> str:
+        return self.path(f"_stages/successors/{table}.json")
+
     def report(self, name: str, content: Any) -> Any:
         """Log a summary and keep it as ``reports/NAME.json``. A DataFrame must have a fixed, small number of rows."""
         if isinstance(content, DataFrame):

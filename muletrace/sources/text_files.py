@@ -11,22 +11,24 @@ from pyspark.sql.streaming import DataStreamReader
 from muletrace.functions.clock import wall_time
 from muletrace.functions.text import BYTE_ORDER_MARK, without_prefix
 from muletrace.sources import files
+from muletrace.sources.listing import decoded, file_name, list_objects
 from muletrace.sources.literal import literal_table
-from muletrace.sources.scratch import materialize
+from muletrace.sources.scratch import materialize, materialize_measured
 
 # Spark's text source drops a byte-order mark at the start of a file. An exported line that begins with one, or with
 # the guard itself, is therefore put behind a guard: a code point that Unicode reserves for such internal uses.
 _GUARD = "\ufdd0"
 
 
-def read_lines(spark: SparkSession, path: str | list[str], per_file: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, per_file: bool = False, only: Column | None = None) -> DataFrame:
     """``file_path``, ``line_no`` (from 1) and ``line`` of a text file, such as the pattern file.
 
     The files of a folder are numbered through in the order of their names, or else ``per_file``. A large file is read
     in many splits at once. Each split numbers its own lines, and is then shifted by the line counts of those before it.
+    Files whose ``_metadata`` does not meet the condition ``only`` are not opened.
     """
     split = ["file_path", "split_start"]
-    scanned = spark.read.text(path).select(
+    scanned = spark.read.text(path).where(F.lit(True) if only is None else only).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),
@@ -48,24 +50,31 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select("_metadata.file_path", F.col("value").alias("line"))
 
 
-def _file_name(uri: Column) -> Column:
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+def _dropped_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name``, ``length`` and the time ``modified``, in milliseconds, of each file in a drop folder."""
+    listed = materialize(list_objects(spark, path).withColumn("modified", F.unix_millis("modified")), "listing")
+    # The listing has no time for an empty file. Those are mishaps, and few enough to be asked for one by one.
+    undated = listed.where(F.isnull("modified")).select("uri", decoded(F.col("uri"))).collect()
+    dated = literal_table(spark, [(uri, 0, files.modified_millis(spark, at)) for uri, at in undated], listed.schema)
+    return listed.dropna().union(dated).select(file_name("uri").alias("file_name"), "length", "modified")
 
 
 def read_drop_folder(spark: SparkSession, path: str, landed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The deliveries and their lines, for one CSV file or a folder into which such files are dropped.
 
     The files are delivered now. A file's id follows from its name, modification time and size, so a file that was
-    replaced is a new delivery. Files whose ``delivery_id`` is in ``landed`` are not read again.
+    replaced is a new delivery. Files whose ``delivery_id`` is in ``landed`` are left out, and are not even opened if
+    they are older than all new ones.
     """
-    listing = [entry for entry in files.list_files(spark, path) if not entry.name.startswith(("_", "."))]
-    found = literal_table(spark, listing, "path string, file_name string, size bigint, modified timestamp_ntz")
-    found = found.withColumn("delivery_id", F.shiftrightunsigned(F.xxhash64("file_name", "modified", "size"), 1))
+    delivery_id = F.shiftrightunsigned(F.xxhash64("file_name", "modified", "length"), 1)
+    found = _dropped_files(spark, path).withColumn("delivery_id", delivery_id)
     if landed is not None:
         found = found.join(landed, "delivery_id", "left_anti")
+    found, times = materialize_measured(found, "deliveries", earliest=F.min("modified"))
     deliveries = found.select("delivery_id", "file_name", wall_time(datetime.now(timezone.utc)).alias("delivered_at"))
-    lines = read_lines(spark, [files.escape_glob(row.path) for row in found.collect()], per_file=True)
-    lines = lines.withColumn("file_name", _file_name(F.col("file_path")))
+    is_recent = F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(times["earliest"]).cast("long"))
+    lines = read_lines(spark, files.escape_glob(path), per_file=True, only=is_recent)
+    lines = lines.withColumn("file_name", file_name("file_path"))
     return deliveries, lines.join(deliveries, "file_name").select("delivery_id", "line_no", "line")
 
 
