@@ -22,4 +22,8 @@ class SingleClassError(ValueError):
 
 
 class LoadChangedError(ValueError):
-    """A daily load that has already been applied was offered again with other rows."""
+    """A daily load that has already been applied was offered again with other rows, and is not to be corrected."""
+
+
+class ReleaseError(RuntimeError):
+    """A release does not exist, or could not be completed. The last finished one is still current."""
