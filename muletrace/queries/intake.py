@@ -14,7 +14,9 @@ from muletrace.errors import QualityGateError
 from muletrace.model.risk_model import Boosting
 from muletrace.operators import quality
 from muletrace.operators.headed_csv import TIME_FORMATS
-from muletrace.plans import daily, end_to_end, ingest
+from muletrace.operators.inference import infer_columns
+from muletrace.plans import corrections, daily, end_to_end, ingest
+from muletrace.plans.incremental import issued_transfers
 from muletrace.plans.profile import profile_feed
 from muletrace.queries.upstream import QUICK_TREES
 from muletrace.sources.bronze import Bronze
@@ -50,6 +52,11 @@ def feed_import_by_header(spark: SparkSession, data_dir: str, time_formats: Sequ
     return ingest.import_by_header(Lake.scratch(spark), Inputs(spark, data_dir).feed_lines, time_formats)
 
 
+def feed_schema_inference(spark: SparkSession, data_dir: str, share: float = 0.95) -> DataFrame:
+    """The name and type of each column of each delivery, as its values suggest, and how many values misfit."""
+    return infer_columns(Inputs(spark, data_dir).feed_lines, "delivery_id", share)
+
+
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines that cannot be read, with their place and the reason, for the sender to repair."""
     return ingest.quarantine(Lake.scratch(spark), Inputs(spark, data_dir).feed_lines)
@@ -90,6 +97,19 @@ def daily_feed_load(spark: SparkSession, data_dir: str, limits: quality.BronzeLi
     return daily.daily_runs(lake).read()
 
 
+def feed_correction_merge(
+    spark: SparkSession, data_dir: str, limits: quality.BronzeLimits = SMALL_FEED.bronze
+) -> DataFrame:
+    """Apply the deliveries one by one to one lake, and return every id issued with who added and who withdrew it."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    tables = inputs.feed_deliveries, inputs.feed_lines, inputs.fx_rates
+    for delivery in inputs.feed_deliveries.orderBy("delivered_at", "delivery_id").select("delivery_id").collect():
+        # A file that fails the gate has still replaced its predecessor, and holds up no later one.
+        with suppress(QualityGateError):
+            corrections.apply_delivery(lake, delivery.delivery_id, *tables, limits)
+    return issued_transfers(lake).drop("is_withdrawn")
+
+
 def feed_to_silver_run(spark: SparkSession, data_dir: str, settings: end_to_end.RunSettings = SMALL_FEED) -> DataFrame:
     """Take the deliveries through Bronze and both gates, and return the Silver transfers with the verdict."""
     inputs = Inputs(spark, data_dir)

@@ -1,7 +1,7 @@
 """The results of the intake queries, stated in SQL for DuckDB."""
 
 from muletrace.queries.silver_sql import GATE
-from muletrace.queries.upstream_sql import CLEAN_COLUMNS, CLEAN_FROM_RAW, LINES
+from muletrace.queries.upstream_sql import CLEAN_COLUMNS, CLEAN_FROM_RAW, FEED, LINES
 
 _RECEIPTS = """
 receipts AS (
@@ -105,3 +105,67 @@ SELECT *, (failed_files > 0)::INTEGER AS exit_status,
     (SELECT count(*) FROM clean WHERE first_ingest_date <= run_date) AS silver_rows
 FROM days
 """
+
+# A sound file supplies its transfers from its own run until that of the next delivery to its key.
+FEED_CORRECTION_MERGE = f"""
+WITH {_RECEIPTS}, {LINES},
+runs AS (SELECT *, row_number() OVER (ORDER BY ingestion_timestamp, delivery_id) AS run FROM receipts),
+spans AS (SELECT *, lead(run) OVER (PARTITION BY bronze_key ORDER BY run) AS ended FROM runs),
+raw AS (SELECT * FROM parsed JOIN spans USING (delivery_id) WHERE size_bytes >= 500),
+{CLEAN_FROM_RAW},
+lives AS (
+    SELECT struct_pack({FEED}) AS transfer, min(run) AS first_run,
+        CASE WHEN count(ended) = count(*) THEN max(ended) END AS last_run
+    FROM raw GROUP BY {FEED}
+)
+SELECT row_number() OVER (ORDER BY first_run, clean.tx_id) AS tx_id, {CLEAN_COLUMNS},
+    (SELECT delivery_id FROM runs WHERE run = first_run) AS added_by,
+    (SELECT delivery_id FROM runs WHERE run = last_run) AS withdrawn_by
+FROM clean JOIN lives ON transfer IS NOT DISTINCT FROM struct_pack({FEED})
+"""
+
+FEED_SCHEMA_INFERENCE = r"""
+WITH filled AS (
+    SELECT *, regexp_replace(line, '^\x{FEFF}', '') AS bare,
+        first(bare) OVER by_line AS header, row_number() OVER by_line = 1 AS is_header
+    FROM feed_lines WHERE line <> '' WINDOW by_line AS (PARTITION BY delivery_id ORDER BY line_no)
+),
+split AS (
+    SELECT delivery_id, is_header, ',' || if(is_header, bare, line) AS text,
+        [nullif(if(field ^@ '"', replace(field[2:-2], '""', '"'), field), '')
+            FOR field IN regexp_extract_all(text, ',("(?:[^"]|"")*"|[^,"]*)', 1)] AS fields
+    FROM filled WHERE (is_header OR bare <> header) AND regexp_full_match(text, '(,("([^"]|"")*"|[^,"]*))*')
+),
+cells AS (
+    SELECT delivery_id, is_header, len(fields) AS width, generate_subscripts(fields, 1) AS position,
+        unnest(fields) AS value
+    FROM split
+),
+names AS (
+    SELECT delivery_id, width, position,
+        row_number() OVER (PARTITION BY delivery_id, value ORDER BY position) - 1 AS repeat,
+        value || if(repeat > 0, '_' || repeat, '') AS column_name
+    FROM cells WHERE is_header
+),
+counted AS (
+    SELECT delivery_id, position, column_name, count(value) AS n_values, count(is_header) - count(value) AS n_nulls,
+        coalesce(bool_or(regexp_full_match(value, '0\d+')), true) AS is_text,
+        [
+            count(*) FILTER (regexp_full_match(value, '[Tt][Rr][Uu][Ee]|[Ff][Aa][Ll][Ss][Ee]')),
+            count(*) FILTER (regexp_full_match(value, '-?\d{1,18}')),
+            count(*) FILTER (regexp_full_match(value, '-?\d+(\.\d+)?')),
+            count(*) FILTER (regexp_full_match(value, '\d{4}-\d\d-\d\d') AND year(try_cast(value AS DATE)) > 0),
+            count(*) FILTER (
+                regexp_full_match(value, '\d{4}(/\d\d/\d\d |-\d\d-\d\d[ T])([01]\d|2[0-3]):\d\d(:\d\d)?')
+                AND year(try_cast(replace(value, '/', '-') AS TIMESTAMP)) > 0),
+            count(value)
+        ] AS fits
+    FROM names LEFT JOIN (FROM cells WHERE NOT is_header) USING (delivery_id, width, position)
+    GROUP BY delivery_id, position, column_name
+),
+chosen AS (SELECT *, if(is_text, 6, list_position([100 * n >= 95 * n_values FOR n IN fits], true)) AS kind FROM counted)
+SELECT delivery_id, position::INTEGER AS position, column_name,
+    ['boolean', 'bigint', 'double', 'date', 'timestamp_ntz', 'string'][kind] AS inferred_type,
+    n_values, n_nulls, n_values - fits[kind] AS n_misfits
+FROM chosen
+"""

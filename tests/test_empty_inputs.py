@@ -17,6 +17,8 @@ def empty_dir(tmp_path_factory):
         (intake.feed_profile, [("rows", "all", 0, None, None, None)]),
         (intake.feed_csv_read, []),
         (intake.feed_to_silver_run, []),
+        (intake.feed_correction_merge, []),
+        (intake.feed_schema_inference, []),
         (silver.account_prevalence, [("model", 0, 0, None, 0), ("silver", 0, 0, None, None)]),
         (silver.silver_daily_merge, []),
         (network.graph_summary, [(0,) * 9]),
