@@ -17,12 +17,24 @@ from muletrace.model.risk_model import Boosting
 from muletrace.operators.alerts import QUEUE_SIZE
 from muletrace.operators.headed_csv import TIME_FORMATS
 from muletrace.operators.quality import BronzeLimits, SilverLimits, enforce_bronze_gate, enforce_silver_gate
-from muletrace.plans import daily, detection, end_to_end, features, gold, incremental, ingest, profile, silver, training
+from muletrace.plans import (
+    daily,
+    detection,
+    end_to_end,
+    features,
+    gold,
+    history,
+    incremental,
+    ingest,
+    profile,
+    silver,
+    training,
+)
 from muletrace.queries.catalogue import all_queries
 from muletrace.session import build_session
 from muletrace.sources.bronze import Bronze
 from muletrace.sources.inputs import default_fx_rates
-from muletrace.sources.lake import SILVER_GATE, Lake
+from muletrace.sources.lake import SAR_CANDIDATES, SILVER_GATE, TRANSACTIONS, Lake
 from muletrace.sources.literal import literal_table
 from muletrace.sources.scratch import temporary_scratch
 from muletrace.sources.text_files import read_drop_folder, read_lines, scan_lines, watch_delivery_folder
@@ -62,6 +74,11 @@ _OPTIONS = {
     "queue-size": {"type": int, "default": QUEUE_SIZE, "help": "the number of alerts"},
     "loads": {"required": True, "help": "a Parquet table of typed transfers with their ingest_date"},
     "new-loads": {"help": "a Parquet table of typed transfers to merge first; by default none"},
+    "corrections": {"action": "store_true", "help": "let a load that has changed replace the one merged earlier"},
+    "share": {"type": float, "default": 0.95, "help": "the share of a column's values that must fit its type"},
+    "release": {"type": int, "required": True, "help": "the number of a Gold release"},
+    "accounts": {"nargs": "+", "help": "account ids; by default those of the current alert queue"},
+    "only-day": {"type": date.fromisoformat, "help": "the day whose files are meant; by default all days"},
     "day": {"type": date.fromisoformat, "help": "the day whose files are meant; by default the last with any"},
     "time-formats": {"nargs": "+", "default": TIME_FORMATS, "help": "such as 'dd.MM.yyyy HH:mm'"},
     "inputs": {"required": True, "help": "the folder of the input tables"},
@@ -120,7 +137,7 @@ def _import(lake: Lake, options: Options) -> DataFrame:
 
 
 def _daily(lake: Lake, options: Options) -> DataFrame:
-    """Land today's files, merge the sound ones into Silver, and fail if one is not sound."""
+    """Land today's new and corrected files, let Silver follow the sound ones, and fail if one is not sound."""
     deliveries, lines = _new_deliveries(lake, options)
     now, limits = datetime.now(timezone.utc), BronzeLimits(options.min_bytes, options.max_age_hours)
     day = deliveries.agg(F.max("delivered_at").cast("date")).first()[0] or now.date()
@@ -134,11 +151,12 @@ def _refresh(lake: Lake, options: Options) -> DataFrame:
     if options.new_loads:
         loads = lake.spark.read.schema(schemas.TRANSFERS).parquet(options.new_loads)
     model = Boosting(trees=options.trees), options.run_name
-    return _first_alerts(daily.refresh_alerts(lake, loads, _fx_rates(lake, options), *model, options.queue_size))
+    settings = {"queue_size": options.queue_size, "corrections": options.corrections}
+    return _first_alerts(daily.refresh_alerts(lake, loads, _fx_rates(lake, options), *model, **settings))
 
 
 def _check_bronze(lake: Lake, options: Options) -> DataFrame:
-    """Fail if a file of one day in Bronze is too small or too old."""
+    """Fail if a file of one day in Bronze is too small, too old, or no longer in storage."""
     limits = BronzeLimits(options.min_bytes, options.max_age_hours)
     day = options.day or Bronze(lake).receipts().agg(F.max("ingest_date")).first()[0]
     report = ingest.check_bronze(lake, limits, datetime.now(timezone.utc), day)
@@ -146,6 +164,17 @@ def _check_bronze(lake: Lake, options: Options) -> DataFrame:
     return report
 
 
+def _audit(lake: Lake, options: Options) -> DataFrame:
+    """Read what Bronze holds, and fail if a file is lost, altered, unregistered, too small or too old."""
+    limits = BronzeLimits(options.min_bytes, options.max_age_hours)
+    return ingest.require_sound_storage(lake, datetime.now(timezone.utc), limits, options.only_day)
+
+
+def _infer(lake: Lake, options: Options) -> DataFrame:
+    """Find the column names and types of CSV files with an unknown layout."""
+    return ingest.infer_folder(lake, options.feed, options.share, options.time_formats).orderBy("file_path", "position")
+
+
 def _silver(lake: Lake, options: Options) -> None:
     """Clean a feed into the two Silver tables."""
     silver.build_accounts(lake, silver.build_transactions(lake, _transfers(lake, options), _fx_rates(lake, options)))
@@ -187,11 +216,33 @@ def _curve(lake: Lake, options: Options) -> DataFrame:
 
 
 def _gold(lake: Lake, options: Options) -> DataFrame:
-    """Score all accounts, and publish the four Gold tables."""
-    gold.publish_risk_features(lake, options.run_name)
-    gold.publish_networks(lake)
-    gold.publish_performance(lake, options.run_date or date.today(), options.run_name, options.queue_size)
-    return _first_alerts(gold.publish_sar_candidates(lake, options.queue_size))
+    """Score all accounts, and publish the four Gold tables as one release."""
+    release = gold.publish_release(lake, options.run_date or date.today(), options.run_name, options.queue_size)
+    return _first_alerts(release.lake.read(SAR_CANDIDATES))
+
+
+def _releases(lake: Lake, _: Options) -> DataFrame:
+    """List the Gold releases, newest first, with the path of each table."""
+    return gold.releases(lake).history()
+
+
+def _restore(lake: Lake, options: Options) -> None:
+    """Make the tables of an earlier Gold release current again."""
+    gold.releases(lake).restore(options.release)
+
+
+def _index(lake: Lake, _: Options) -> None:
+    """Store every account's transfers for lookup, from merged Silver if there is one."""
+    if incremental.merged_silver(lake).last_commit().live:
+        history.follow_merged_silver(lake)
+    else:
+        history.store_histories(lake, lake.read(TRANSACTIONS))
+
+
+def _history(lake: Lake, options: Options) -> DataFrame:
+    """Fetch and store all transfers of some accounts, and report how much was read for that."""
+    accounts = options.accounts or gold.current_release(lake).lake.read(SAR_CANDIDATES)
+    return lake.write("queries/account_history", history.fetch_histories(lake, accounts).transfers)
 
 
 def _run(lake: Lake, options: Options) -> DataFrame:
@@ -212,8 +263,8 @@ def _run(lake: Lake, options: Options) -> DataFrame:
 def _merge(lake: Lake, options: Options) -> None:
     """Apply new daily loads to the merged Silver table and to the behaviour features."""
     transfers, fx_rates = lake.spark.read.schema(schemas.TRANSFERS).parquet(options.loads), _fx_rates(lake, options)
-    incremental.merge_silver(lake, transfers, fx_rates)
-    incremental.upsert_behaviour(lake, transfers, fx_rates)
+    incremental.merge_silver(lake, transfers, fx_rates, options.corrections)
+    incremental.upsert_behaviour(lake, transfers, fx_rates, options.corrections)
 
 
 def _query(lake: Lake, options: Options) -> DataFrame:
@@ -238,6 +289,8 @@ _COMMANDS = {
     "ingest": (_ingest, ("feed", "min-bytes")),
     "import": (_import, ("feed", "time-formats")),
     "check-bronze": (_check_bronze, ("min-bytes", "max-age-hours", "day")),
+    "audit": (_audit, ("min-bytes", "max-age-hours", "only-day")),
+    "infer": (_infer, ("feed", "share", "time-formats")),
     "silver": (_silver, ("feed", "rates")),
     "check-silver": (_check_silver, _SILVER_GATE_OPTIONS),
     "graph": (_graph, ()),
@@ -247,9 +300,13 @@ _COMMANDS = {
     "runs": (_runs, ("run-name",)),
     "curve": (_curve, ("run-name",)),
     "gold": (_gold, _GOLD_OPTIONS),
+    "releases": (_releases, ()),
+    "restore": (_restore, ("release",)),
+    "index": (_index, ()),
+    "history": (_history, ("accounts",)),
     "daily": (_daily, ("feed", "rates", "min-bytes", "max-age-hours")),
-    "refresh": (_refresh, ("new-loads", "rates", "trees", "run-name", "queue-size")),
-    "merge": (_merge, ("loads", "rates")),
+    "refresh": (_refresh, ("new-loads", "corrections", "rates", "trees", "run-name", "queue-size")),
+    "merge": (_merge, ("loads", "corrections", "rates")),
     "query": (_query, ("name", "inputs")),
     "stream": (_stream, ("job", "inbox", "rates", "state-partitions", "files-per-batch", "interval")),
 }

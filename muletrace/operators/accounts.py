@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from muletrace.functions.arithmetic import or_zero, percent, total
 from muletrace.functions.transfers import between_two_accounts, is_labelled
 
+STATEMENT_SCHEMA = (
+    "account_id string, tx_id bigint, ts timestamp_ntz, direction string, counterparty string, amount_usd double, "
+    "payment_format string"
+)
+
 
 def sides(transfers: DataFrame) -> DataFrame:
     """Each transfer once per known end, with that end's ``account_id``, ``bank`` and whether it ``sent``.
@@ -77,3 +82,16 @@ def bank_corridors(clean_transfers: DataFrame) -> DataFrame:
             *(F.sum(name).alias(name) for name in measures),
         )
     )
+
+
+def statement_lines(silver: DataFrame) -> DataFrame:
+    """Each transfer as each of its known accounts sees it: going ``out``, coming ``in``, or once to ``self``."""
+
+    def side(account: str, direction: str, counterparty: str) -> Column:
+        fields = {"account_id": F.col(account), "direction": F.lit(direction), "counterparty": F.col(counterparty)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    both = F.array(side("from_account", "out", "to_account"), side("to_account", "in", "from_account"))
+    sides = F.when(F.col("is_self_loop"), F.array(side("from_account", "self", "to_account"))).otherwise(both)
+    lines = silver.select("tx_id", "ts", "amount_usd", "payment_format", F.inline(sides))
+    return lines.where(F.isnotnull("account_id"))

@@ -46,6 +46,11 @@ SHAPES = {
         cyclic_accounts bigint, largest_scc bigint, communities bigint, largest_community bigint""",
     ),
     "rule_ranked_alerts": (1, _ALERT),
+    "alert_drill_through": (
+        3,
+        """candidate_id string, account_id string, tx_id bigint, ts timestamp_ntz, direction string,
+        counterparty string, amount_usd double, payment_format string""",
+    ),
     "detection_evaluation": (
         0,
         """attempts bigint, truth_transfers bigint, truth_accounts bigint, covered_accounts bigint,
