@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from dataclasses import dataclass, field
 from html import unescape
 from itertools import accumulate
 from typing import NamedTuple
 
-FEATURES = (
+from muletrace.llm.html_names import Role, attributes_of, name_words, role_of
+
+TEXT_FEATURES = (
     "words",
     "link_density",
     "previous_words",
@@ -17,31 +19,24 @@ FEATURES = (
     "next_words",
     "next_link_density",
     "element_rank",
+    "ends_sentence",
     "follows_title",
-    "region",
 )
+REGION_HINTS = ("in_article", "in_furniture", "page_marks_furniture")
+FEATURES = TEXT_FEATURES + REGION_HINTS
 
-# Elements by their part in HTML: those within a line, without content, with content that is not read, and so on.
-_INLINE = set(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q ruby s samp small "
-    "source span strike strong sub sup time tt u var wbr".split()
-)
-_VOID = set("area base col embed hr input link meta param track".split())
-_UNREAD = "script|style|title|noscript|template|textarea|select|button|svg|iframe|object|video|audio|canvas"
+# Elements by their part in HTML: those that start a new line, those without content, and those whose content is not
+# read. A browser keeps every element that it does not know within the line.
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | {"p", "blockquote", "pre"}
-_SELF_ENDING = set("p li dt dd td th tr".split())
-_FURNITURE = set("nav aside header footer form menu dialog".split())
-
-# Words in a class, id or role by which sites commonly name their furniture and their article.
-_FURNITURE_NAMES = re.compile(
-    r"ads?|adsense|adv|advert\w*|banner|breadcrumbs?|comments?|commentlist|complementary|consent|contentinfo|cookies?|"
-    r"dialog|disqus|discussion|foot|footer|gdpr|header|masthead|menu\w*|modal|nav|navbar|navigation|newsletter|notice|"
-    r"pagination|popup|promo\w*|related|repl(y|ies)|respond|search|share|sharing|side|sidebar|social|sponsor\w*|"
-    r"subscribe|toolbar|topbar|widgets?"
+_BLOCK_LEVEL = _HEADINGS | set(
+    "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
+    "footer form head header hgroup hr html legend li main menu nav ol p pre search section summary table tbody td "
+    "tfoot th thead tr ul".split()
 )
-_ARTICLE_NAMES = re.compile(r"article\w*|content|entry|main|post|story")
-_LAYOUT_NAMES = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
+_VOID = set("area base col embed hr img input link meta param source track wbr".split())
+_UNREAD = "script|style|title|noscript|template|textarea|select|button|svg|iframe|object|video|audio|canvas|annotation"
+_SELF_ENDING = set("p li dt dd td th tr".split())
+_RANKS = {"li": 1} | dict.fromkeys(("p", "blockquote", "pre"), 2) | dict.fromkeys(_HEADINGS, 3) | {"h1": 4}
 
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_UNREAD})(?=[\s/>])(?:[^<>]*/>|.*?(?:</\1\s*>|\Z))|<[!?][^>]*>?"
@@ -49,93 +44,129 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?<![\w-])hidden(?![\w-])|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+_SENTENCE_ENDS = tuple(".!?:;…。")
 
 
 @dataclass(slots=True)
 class Block:
-    """The text between two block-level tags, the element that it stands in, and what its surroundings are called."""
+    """The text between two block-level tags, the element that it stands in, and what its surroundings are called.
+
+    ``in_furniture`` is 2 where the markup clearly says so, 1 where a name only hints at it, and otherwise 0.
+    """
 
     text: str
     words: int
     link_density: float
     element: str
-    in_furniture: bool = False
+    in_furniture: int = 0
     in_article: bool = False
 
 
+@dataclass(slots=True)
+class _Line:
+    parts: list[str] = field(default_factory=list)
+    linked_words: int = 0
+
+
 class _Element(NamedTuple):
+    """An open element, the block-level one that it is or stands in, and the line that it has ``interrupted``."""
+
     tag: str
     attributes: str
+    role: Role | None
+    container: str
     first_block: int
-
-
-def _role(element: _Element) -> str | None:
-    """What an element calls itself: ``header``, other ``furniture``, ``article``, other ``main`` part, or nothing."""
-    if element.tag in ("html", "body") or not (element.attributes or element.tag in _FURNITURE):
-        return element.tag if element.tag in ("article", "main") else None
-    naming = _LAYOUT_NAMES.sub("", " ".join(_NAMING.findall(element.attributes)))
-    names = {name.lower() for name in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", naming)} | {element.tag}
-    furniture = set(filter(_FURNITURE_NAMES.fullmatch, names)) | ({element.tag} & _FURNITURE)
-    if furniture - {"header"} or _HIDDEN.search(re.sub(r"overflow[\w-]*\s*:\s*\w+", "", element.attributes)):
-        return "furniture"
-    if furniture or element.tag == "article":
-        return "header" if furniture else "article"
-    return "main" if any(map(_ARTICLE_NAMES.fullmatch, names)) else None
+    interrupted: _Line | None
 
 
 class _Reader:
-    """Gathers blocks from text and tags. Like a browser, it closes what was left open and ignores stray end tags."""
+    """Gathers blocks from text and tags. Like a browser, it closes what was left open and ignores stray end tags.
+
+    Furniture within a line, such as an advert in a ``span``, becomes a block of its own and leaves the line whole.
+    """
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self.regions: list[tuple[str, int, int]] = []
+        self.regions: dict[Role, list[tuple[int, int]]] = defaultdict(list)
         self._open: list[_Element] = []
         self._open_tags: Counter[str] = Counter()
-        self._parts: list[str] = []
-        self._linked_words, self._in_link, self._after_break = 0, False, False
+        self._roles: dict[tuple[str, str], Role | None] = {}
+        self._line, self._in_link, self._after_break = _Line(), False, False
 
     def text(self, raw: str) -> None:
-        self._parts.append(decoded := unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)))
+        self._line.parts.append(decoded := unescape(_OVERLONG_REFERENCE.sub("�", raw)))
         self._after_break = self._after_break and decoded.isspace()
         if self._in_link:
-            self._linked_words += len(decoded.split())
+            self._line.linked_words += len(decoded.split())
 
     def tag(self, tag: str, attributes: str, is_end: bool) -> None:
-        if tag == "a":
-            self._in_link = not is_end and "href" in attributes.lower()
-        elif tag == "br" and not self._after_break:
-            self._parts.append(" ")
+        if tag == "br" and not self._after_break:
+            self._line.parts.append(" ")
             self._after_break = True
-        elif tag not in _INLINE:
+        elif tag in _BLOCK_LEVEL or tag == "br":
             self._end_block()
-            if self._open_tags[tag] and (is_end or tag in _SELF_ENDING and self._open[-1].tag == tag):
-                self._close(tag)
-            if not is_end and tag not in _VOID:
-                self._open.append(_Element(tag, attributes, len(self.blocks)))
-                self._open_tags[tag] += 1
+        if self._open_tags[tag] and (is_end or tag in _SELF_ENDING and self._container == tag):
+            self._close(tag)
+        if not is_end and tag not in _VOID and tag != "br":
+            self._start(tag, attributes)
+        if tag == "a":
+            self._in_link = not is_end and "href" in attributes_of(attributes)
 
     def finish(self) -> None:
-        self._end_block()
         self._close(None)
+        self._end_block()
+
+    @property
+    def _container(self) -> str:
+        return self._open[-1].container if self._open else ""
+
+    def _start(self, tag: str, attributes: str) -> None:
+        if (tag, attributes) not in self._roles:
+            self._roles[tag, attributes] = role_of(tag, attributes)
+        role, container, interrupted = self._roles[tag, attributes], tag, None
+        if tag not in _BLOCK_LEVEL:
+            # In a listing, a name such as "comment" is about the code.
+            if self._open_tags["pre"] or self._open_tags["code"] or role is Role.DOUBTFUL:
+                role = None
+            if not (role or self._open_tags[tag] or tag == "code"):
+                return
+            container = self._container
+            if role is Role.FURNITURE:
+                interrupted, self._line = self._line, _Line()
+        self._open.append(_Element(tag, attributes, role, container, len(self.blocks), interrupted))
+        self._open_tags[tag] += 1
 
     def _end_block(self) -> None:
-        if words := "".join(self._parts).split():
-            density = min(1.0, self._linked_words / len(words))
-            self.blocks.append(Block(" ".join(words), len(words), density, self._open[-1].tag if self._open else ""))
-            self._in_link = False
-        self._parts, self._linked_words, self._after_break = [], 0, False
+        if self._line.parts:
+            if words := "".join(self._line.parts).split():
+                density = min(1.0, self._line.linked_words / len(words))
+                self.blocks.append(Block(" ".join(words), len(words), density, self._container))
+                self._in_link = False
+            self._line, self._after_break = _Line(), False
 
     def _close(self, tag: str | None) -> None:
         while self._open:
-            element = self._open.pop()
-            self._open_tags[element.tag] -= 1
-            if element.first_block < len(self.blocks) and (role := _role(element)):
-                self.regions.append((role, element.first_block, len(self.blocks)))
+            element = self._open[-1]
+            if element.interrupted or element.tag in _BLOCK_LEVEL:
+                self._end_block()
+                self._line = element.interrupted or self._line
+            self._open_tags[self._open.pop().tag] -= 1
+            if element.role and element.first_block < len(self.blocks):
+                role = Role.DOUBTFUL if self._is_anchor(element) else element.role
+                self.regions[role].append((element.first_block, len(self.blocks)))
             if element.tag == tag:
                 return
 
+    def _is_anchor(self, element: _Element) -> bool:
+        """Whether only its id makes an element furniture, and that id just repeats its heading, as in a manual."""
+        heading = self.blocks[element.first_block]
+        if element.role not in (Role.FURNITURE, Role.HEADER) or heading.element not in _HEADINGS:
+            return False
+        attributes = attributes_of(element.attributes)
+        words = name_words(attributes.pop("id", ""))
+        others = " ".join(f'{name}="{value}"' for name, value in attributes.items())
+        return words == name_words(heading.text) and "comments" not in words and not role_of(element.tag, others)
+
 
 def _covered(size: int, spans: list[tuple[int, int]]) -> list[bool]:
     steps = [0] * (size + 1)
@@ -145,7 +176,7 @@ def _covered(size: int, spans: list[tuple[int, int]]) -> list[bool]:
     return [depth > 0 for depth in accumulate(steps[:-1])]
 
 
-def _mark_regions(blocks: list[Block], regions: list[tuple[str, int, int]]) -> None:
+def _mark_regions(blocks: list[Block], regions: dict[Role, list[tuple[int, int]]]) -> None:
     """Tell blocks where they are. Whatever holds a title, paragraphs and most words is a wrapper, not furniture.
 
     Within the main part of a page, ``article`` elements take precedence if they hold its title or half its words.
@@ -154,25 +185,33 @@ def _mark_regions(blocks: list[Block], regions: list[tuple[str, int, int]]) -> N
         list(accumulate(map(measure, blocks), initial=0))
         for measure in (lambda b: b.words, lambda b: b.element == "h1", lambda b: b.element == "p")
     )
-    spans: dict[str, list[tuple[int, int]]] = {"article": [], "main": [], "header": [], "furniture": []}
-    for role, first, end in regions:
+
+    def is_wrapper(first: int, end: int) -> bool:
         is_whole = titles[end] > titles[first] and paragraphs[end] > paragraphs[first]
-        if role in ("article", "main") or not (is_whole and 2 * (words[end] - words[first]) > words[-1]):
-            spans[role].append((first, end))
+        return is_whole and 2 * (words[end] - words[first]) > words[-1]
+
+    around = (Role.HEADER, Role.FURNITURE, Role.DOUBTFUL)
+    spans = [regions[Role.ARTICLE], regions[Role.MAIN]]
+    spans += ([span for span in regions[role] if not is_wrapper(*span)] for role in around)
     inner, outer = [], []
-    for block, article, main, header, other in zip(blocks, *(_covered(len(blocks), found) for found in spans.values())):
-        block.in_furniture = other or header and not ((article or main) and block.element in _HEADINGS)
-        if (article or main) and not block.in_furniture:
+    for block, article, main, header, furniture, doubtful in zip(blocks, *(_covered(len(blocks), s) for s in spans)):
+        is_furniture = furniture or header and not ((article or main) and block.element in _HEADINGS)
+        block.in_furniture = 2 if is_furniture else int(doubtful)
+        if (article or main) and not is_furniture:
             (inner if article else outer).append(block)
     has_title = any(block.element == "h1" for block in inner)
     stands_alone = has_title or sum(block.words for block in inner) >= sum(block.words for block in outer)
     marked = inner if stands_alone else inner + outer
     if marked and not any(block.element == "h1" for block in marked):
-        marked += [block for block in blocks if block.element == "h1" and not block.in_furniture][-1:]
+        marked += [block for block in blocks if _may_be_title(block)][-1:]
     for block in marked:
         block.in_article = True
 
 
+def _may_be_title(block: Block) -> bool:
+    return block.element == "h1" and block.in_furniture < 2
+
+
 def page_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, with references decoded and white space collapsed. Any text is accepted.
 
@@ -195,19 +234,17 @@ def page_blocks(html: str) -> list[Block]:
 def block_features(blocks: list[Block]) -> list[tuple]:
     """``FEATURES`` for each block.
 
-    ``element_rank`` is 2 for a title, 1 for other headings and paragraphs, and else 0.
-    ``region`` is -2 in furniture, 2 in the article and -1 outside it. On a page that marks no article, it is 1 if the
-    page marks its furniture, and 0 if it marks nothing.
+    ``element_rank`` is 4 for a title, 3 for other headings, 2 for paragraphs, 1 for list items, and else 0.
+    ``in_article`` is 1 or -1, or 0 on a page that marks no article.
     """
-    edge = Block("", 0, 0.0, "")
-    elsewhere = -1 if any(block.in_article for block in blocks) else int(any(block.in_furniture for block in blocks))
-    title = next((number for number, block in enumerate(blocks) if block.element == "h1" and not block.in_furniture), 0)
+    edge, outside = Block("", 0, 0.0, ""), -any(block.in_article for block in blocks)
+    marks_furniture = any(block.in_furniture == 2 for block in blocks)
+    title = next((number for number, block in enumerate(blocks) if _may_be_title(block)), 0)
     return [
         (
             *(block.words, block.link_density, before.words, before.link_density, after.words, after.link_density),
-            (block.element in _PROSE) + (block.element == "h1"),
-            number >= title,
-            -2 if block.in_furniture else 2 if block.in_article else elsewhere,
+            *(_RANKS.get(block.element, 0), block.text.endswith(_SENTENCE_ENDS), number >= title),
+            *(1 if block.in_article else outside, block.in_furniture, marks_furniture),
         )
         for number, (before, block, after) in enumerate(zip([edge, *blocks], blocks, [*blocks[1:], edge]))
     ]

@@ -1,75 +1,108 @@
 """The small labelled table that the built-in block classifier learns from.
 
-It is made from outlines of typical pages, written and labelled by hand. Each outline is used at several text lengths,
-and with all, some or none of its regions named in the markup, so the classifier cannot rely on names alone.
+It comes from fragments of typical markup, written and labelled by hand, which are put together into pages and read by
+the same parser as any other page. Pages name all, some or none of their regions, and some names mislead, so the
+classifier cannot rely on names alone.
 """
 
 from __future__ import annotations
 
 import random
 import re
-from itertools import product
 
-from muletrace.llm.html_blocks import Block, block_features
+from muletrace.llm.html_blocks import block_features, page_blocks
 
-# One entry per block: "+" for content and "-" for boilerplate, the element, its words, and after "/" those in links.
-# "~" is boilerplate that the markup never names, and "!" is such boilerplate inside the article. "*" is boilerplate
-# that reads like content, such as comments; it is only used where the markup tells it apart.
-_OUTLINES = {
-    "news story": """-div:2/2 -li:1/1 -li:1/1 -li:2/2 -li:1/1 -div:9 +h1:9 +p:42 +p:65/4 +p:18 +h2:4 +p:80/6 +p:7
-        +blockquote:22 +p:51 -h3:2 -li:7/7 -li:9/9 -li:6/6 *h2:2 *p:45 *p:12 *div:70 -div:12/3""",
-    "blog post": """-div:24/2 -div:3/3 -li:1/1 -li:1/1 -li:1/1 +h1:6 +p:95 +p:3 +p:38/9 +li:6 +li:11 +li:4 +p:60
-        +pre:14 +p:27/2 !div:4/4 -h3:2 -div:4/2 -div:23 -div:5/2 -div:9 -div:3 *p:90 *p:30/1 *div:55 -div:8/1""",
-    "short note": "*p:38/2 *h1:2 -li:1/1 -li:1/1 -li:1/1 -div:6 +h1:3 +p:12 -div:10",
-    "one paragraph": "~div:11 -li:2/2 -li:1/1 ~div:5/4 +h1:11 +p:130/3 ~div:7 -li:1/1 -li:2/2 -div:15",
-    "manual": """-li:2/2 -li:3/3 -li:2/2 -div:6/5 +h1:2 +p:31/5 +h2:1 +p:9 +pre:3 +td:1 +td:2 +td:8 +td:1 +p:44/12
-        +h2:3 +li:14/2 +li:9/3 +p:5 +p:2 !li:3/3 !li:5/5 -div:4/4 -p:13/2""",
-    "interview": """-div:35/3 -div:8/8 +h1:12 +p:26 +p:8 +p:110 +p:5 +p:1 +p:13 +p:72/2 -div:1 -div:7/7 +p:49 +p:16/7
-        !p:9/8 -div:16 -div:2 -li:1/1 -li:1/1 -p:6""",
-    "reference entry": """-div:1/1 ~div:14/1 +h1:1 +p:58/17 +p:90/21 +h2:1 +p:33/12 +h2:2 +p:11/5 +p:24/10 !li:2/2
-        !li:4/4 ~div:19/2 -li:2/2 -li:1/1""",
-    "text without paragraphs": """-td:1/1 -td:2/2 -td:1/1 ~td:4 +h1:7 +div:85 +div:47/3 +div:19 +div:120 +div:36
-        ~div:6/6 ~div:9""",
-    "untitled letter": "-div:7/7 ~div:3 +p:40 +p:68 +p:15 +p:54 +p:4 -div:5/5 -div:18/4",
-    "review with sidebar first": """-p:21/2 -li:1/1 -li:1/1 -h3:2 -li:5/5 -li:8/8 -div:28 -li:4/4 +h1:8 +p:20 +p:75
-        +h3:2 +li:3 +li:5 +p:33 +p:10 ~div:13/13 *div:48 *p:26 -div:30/2""",
-    "story broken by links": """-li:1/1 -li:1/1 +h1:7 +p:2 +p:48 !p:6/6 +p:30 !li:5/5 +div:40 !div:3/3 +p:22 -li:1/1
-        -li:2/2""",
-    "letter under a menu": "-li:2/2 -li:1/1 +p:64",
-    "lead before the title": "-div:6 +p:28 +h1:9 +p:3 +p:77 -div:8/8",
-    "bare text": "+h1:5 +p:60 +p:6 +li:2 +p:34/14 +p:8",
-    "bare paragraph": "+p:24",
-    "essay that ends the page": "-li:1/1 -li:2/2 +p:4 +h1:6 +p:52 +p:6/3 +p:17 +p:140",
-}
-_ENTRY = re.compile(r"([-+~!*])(\w+):(\d+)(?:/(\d+))?")
-_LENGTH_FACTORS = (0.5, 1.0, 1.5)
-_NAMED_REGIONS = (("furniture", "article"), ("furniture",), ("article",), ())
+# In a fragment, {+40} stands for about 40 words of content and {-40} for as many of boilerplate. [...] is a link.
+_TITLES = ("<h1>{+8}</h1>",) * 5 + ("<h1>{+3}.</h1>", "<h1>[{+7}]</h1>", "<header><h1>{+9}</h1></header>", "")
+_PARAGRAPHS = (
+    "<p>{+70}.</p>",
+    "<p>{+35}.</p><p>{+3}.</p>",
+    "<p>{+150}.</p>",
+    "<p>{+12}.</p>",
+    "<p>{+6}</p>",
+    "<p>{+30} [{+3}] {+20}.</p>",
+    "<p>{+9} [{+2}] {+4} [{+3}] {+8}</p>",
+    "<h2>{+4}</h2><p>{+50}.</p>",
+    "<blockquote>{+25}.</blockquote>",
+    "<pre>{+14}</pre>",
+    "<p>{+8}:</p><ul><li>{+6}<li>{+11}.<li>{+4} [{+2}] {+5}</ul>",
+    "<div>{+80}.</div>",
+)
+# Content that only a marked article can vouch for.
+_UNLIKELY_CONTENT = (
+    "<h2>[{+4}]</h2><p>{+40}.</p>",
+    "<h3>[{+2}]</h3><p>{+5}.</p>",
+    "<p>{+1} [{+6}].</p>",
+    "<p>[{+5}] {+1}</p>",
+    "<p>[{+8}].</p>",
+    "<p>[{+4}]</p>",
+    "<ol><li>[{+5}] {+4}.<li>[{+3}] {+6}<li>{+2} [{+6}].</ol>",
+    "<table><tr><th>{+1}<th>{+2}<tr><td>{+1}<td>{+7}<tr><td>[{+2}]<td>{+1}</table>",
+    "<figure><figcaption>{+9}</figcaption></figure>",
+    "<dl><dt>{+1}<dd>{+15}.</dl><div>{+3}</div>",
+)
+# Sections whose topic sounds like furniture.
+_MISLEADING_CONTENT = (
+    "<section id='search-strategy'><h2>{+2}</h2><p>{+60}.</p><p>{+20} [{+2}].</p></section>",
+    "<div id='social'><h3>{+1}</h3><p>{+8}.</p><ul><li>{+3}<li>{+9}.</ul></div>",
+    "<section class='market-share'><p>{+45}.</p><table><tr><td>{+1}<td>{+2}</table></section>",
+    "<h2 id='foot-care'>[{+2}]</h2><p id='reply'>{+4}</p>",
+    "<div id='cookie-dough'><p>{+2} [{+4}].</p><pre>{+10}</pre>{+20}.</div>",
+)
+# Each kind of boilerplate: the ways in which a page may name it, and what it holds.
+_MENU = (
+    ("nav", "div role=navigation", "div id=main-menu", "div class=breadcrumbs", "header"),
+    ("<li>[{-1}]<li>[{-2}]<li>[{-1}]<li>[{-1}]", "[{-1}] [{-2}] [{-1}] [{-1}]", "<p>[{-1}] {-1} [{-2}] [{-2}]</p>"),
+)
+_SMALL_PRINT = (
+    ("footer", "div class=site-footer", "div class=ad", "header", "div id=top-banner"),
+    ("{-9}", "{-12}.", "{-3}", "{-7} [{-2}]", "<div>{-5}</div>[{-1}] [{-2}]"),
+)
+_TEASERS = (
+    ("aside", "div class=related-posts", "div id=related", "div class=more-on-social", "div class=share"),
+    ("<ul><li>[{-7}]<li>[{-9}]<li>[{-5}]</ul>", "<ul><li>[{-1}]<li>[{-2}?]<li>[{-1}]<li>[{-3}!]</ul>"),
+)
+_SIGNPOST = (("div id=related", "aside"), ("<h3>{-2}</h3><li>[{-6}]<li>[{-8}].<li>[{-6}]",))
+# Boilerplate that reads like content. It is only used where the markup tells it apart.
+_CHATTER = (
+    ("section id=comments", "div class=cookie-notice", "aside", "form", "div hidden", "div class='adSlot wide'"),
+    ("<h2>{-2}</h2><p>{-45}.<p>{-10}.", "<p>{-35} [{-2}].</p>", "<div>[{-2}] {-3}</div>{-70}.", "<h1>{-2}</h1>"),
+)
+_INLINE_ADVERTS = ("<p>{+20} <span class=ad>{-5}</span> {+9}.</p>", "<ins class=advert>{-12}.</ins>")
+_ARTICLE_TAGS = ("article", "article", "main", "div class=post-content")
 
+_PAGES = 400
 
-def _rows(entries: list[tuple[str, ...]], factor: float, named: tuple[str, ...]) -> list[tuple[float, ...]]:
-    blocks = [
-        Block(
-            text="",
-            words=max(1, round(int(words) * factor)),
-            link_density=int(linked or 0) / int(words),
-            element=element,
-            in_furniture="furniture" in named and mark in "-*",
-            in_article="article" in named and mark in "+!",
-        )
-        for mark, element, words, linked in entries
-    ]
-    return [tuple(map(float, (*row, entry[0] == "+"))) for row, entry in zip(block_features(blocks), entries)]
+
+def _within(opening: str, content: str) -> str:
+    return f"<{opening}>{content}</{opening.split()[0]}>"
+
+
+def _outline(draw: random.Random, names_article: bool, names_furniture: bool) -> str:
+    def boilerplate(kinds: list[tuple], count: int) -> list[str]:
+        chosen = draw.choices(kinds, k=count)
+        return [_within(draw.choice(names) if names_furniture else "div", draw.choice(held)) for names, held in chosen]
+
+    body = draw.choices(_PARAGRAPHS, k=draw.choice([1, 2, 5, 8])) + draw.sample(_MISLEADING_CONTENT, draw.randrange(2))
+    body += boilerplate([_TEASERS, *[_CHATTER, _SMALL_PRINT] * names_furniture], draw.randrange(2))
+    body += draw.sample(_UNLIKELY_CONTENT, draw.randrange(4) * names_article)
+    body += draw.sample(_INLINE_ADVERTS, draw.randrange(2) * names_furniture)
+    draw.shuffle(body)
+    body.insert(names_article and draw.random() < 0.2, draw.choice(_TITLES))
+    article = _within(draw.choice(_ARTICLE_TAGS) if names_article else "div", "".join(body))
+    around = [_MENU, _SMALL_PRINT, _SMALL_PRINT, _SIGNPOST, *[_CHATTER] * (names_article + names_furniture)]
+    return "".join([*boilerplate(around, draw.randrange(4)), article, *boilerplate(around, draw.randrange(4))])
 
 
 def labelled_blocks() -> list[tuple[float, ...]]:
-    """Rows of the block features followed by the label, which is 1 for content.
+    """Rows of the block features followed by the label, which is 1 for content. They are the same every time."""
+    rows, draw = [], random.Random(0)
+
+    def words(placeholder: re.Match) -> str:
+        return " ".join(placeholder[1] * max(1, round(int(placeholder[2]) * draw.uniform(0.4, 1.6))))
 
-    Where the article is marked, a block keeps its label whatever its neighbours, so those pages also come shuffled.
-    """
-    rows, order = [], random.Random(0)
-    for outline, factor, named in product(map(_ENTRY.findall, _OUTLINES.values()), _LENGTH_FACTORS, _NAMED_REGIONS):
-        entries = [entry for entry in outline if named or entry[0] != "*"]
-        rows += _rows(entries, factor, named)
-        if "article" in named:
-            rows += _rows(sorted(entries, key=lambda _: order.random()), factor, named)
+    for number in range(_PAGES):
+        outline = _outline(draw, names_article=number % 2 == 0, names_furniture=number % 4 < 2)
+        blocks = page_blocks(re.sub(r"{([-+])(\d+)}", words, outline).replace("[", "<a href=#>").replace("]", "</a>"))
+        rows += (tuple(map(float, (*row, block.text[0] == "+"))) for row, block in zip(block_features(blocks), blocks))
     return rows

@@ -1,14 +1,15 @@
 """The main text of web pages, by a decision tree over shallow features of text blocks.
 
 The features are those of Kohlschütter, Fankhauser and Nejdl (2010), the word count and link density of a block and
-its neighbours, together with what the markup calls the block's surroundings. MLlib fits the tree. Extraction is one
-map over the pages: a block's neighbours are in the same row, so nothing is shuffled.
+its neighbours. What the markup calls the block's surroundings is further evidence, which the tree weighs against
+those, and can do without. MLlib fits the tree. Extraction is one map over the pages: a block's neighbours are in the
+same row, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -34,14 +35,14 @@ class Split(NamedTuple):
     above: Split | bool
 
 
-def _read_tree(lines: Iterator[str]) -> Split | bool:
+def _read_tree(lines: Iterator[str], features: Sequence[str]) -> Split | bool:
     """The next subtree of MLlib's description of a tree, which is its only public form in Python."""
     line = next(lines)
     if not (test := re.search(r"feature (\d+) <= (\S+)\)", line)):
         return line.endswith("1.0")
-    at_most = _read_tree(lines)
+    at_most = _read_tree(lines, features)
     next(lines)
-    return Split(int(test[1]), float(test[2]), at_most, _read_tree(lines))
+    return Split(FEATURES.index(features[int(test[1])]), float(test[2]), at_most, _read_tree(lines, features))
 
 
 def _is_content(node: Split | bool, features: tuple) -> bool:
@@ -78,17 +79,23 @@ class BlockClassifier:
     tree: Split | bool
 
     @classmethod
-    def fit(cls, labelled: DataFrame, depth: int = 7, least_blocks: int = 3) -> BlockClassifier:
-        """Learn from blocks with ``FEATURES`` and a ``label``, 1 for content. Rows with nulls are skipped."""
-        rows = labelled.select(*FEATURES, F.col("label").cast("double")).dropna()
-        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-        learner = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=least_blocks, maxBins=128, seed=0)
-        return cls(_read_tree(iter(learner.fit(vectors).toDebugString.splitlines()[1:])))
+    def fit(cls, labelled: DataFrame, features: Sequence[str] = FEATURES, depth: int = 12) -> BlockClassifier:
+        """Learn from blocks with ``features``, by default all, and a ``label``, 1 for content.
+
+        Rows with nulls are skipped. Without any others nothing is known to be boilerplate, and every block is kept.
+        """
+        rows = labelled.select(*features, F.col("label").cast("double")).dropna()
+        if rows.isEmpty():
+            return cls(True)
+        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+        learner = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=2, maxBins=128, impurity="entropy", seed=0)
+        return cls(_read_tree(iter(learner.fit(vectors).toDebugString.splitlines()[1:]), features))
 
     @classmethod
-    def built_in(cls, spark: SparkSession) -> BlockClassifier:
+    def built_in(cls, spark: SparkSession, features: Sequence[str] = FEATURES) -> BlockClassifier:
         """The tree that the library's own labelled table gives."""
-        return cls.fit(literal_table(spark, labelled_blocks(), f"{_FEATURE_COLUMNS}, label double").coalesce(1))
+        labelled = literal_table(spark, labelled_blocks(), f"{_FEATURE_COLUMNS}, label double")
+        return cls.fit(labelled.coalesce(1), features)
 
     def main_text(self, html: Column | str) -> Column:
         """:func:`extract` as a column. It is empty, never null, for a null page or one without content."""

@@ -1,6 +1,7 @@
 import random
 import re
 import time
+from collections import Counter
 from html import unescape
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from muletrace.llm import queries
 from muletrace.llm.corpus import Corpus
-from muletrace.llm.html_blocks import block_features, page_blocks
+from muletrace.llm.html_blocks import TEXT_FEATURES, block_features, page_blocks
 from muletrace.llm.html_extraction import BlockClassifier, describe_blocks, extract
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
 from tests.support import table
@@ -93,6 +94,43 @@ def test_a_title_above_the_marked_body_belongs_to_the_article(classifier):
     assert extract(classifier.tree, html) == "The title\nSome text."
 
 
+ARTICLE_PARTS = [
+    *(
+        (f'<section id="{name}"><h2>{heading}</h2><p>It is kept.</p></section>', f"{heading}\nIt is kept.")
+        for name, heading in {
+            "discussion": "Discussion",
+            "related-work": "2 Related work",
+            "side-effects": "Side effects",
+            "binary-search": "How to halve",
+            "cookies": "Cookies",
+        }.items()
+    ),
+    ('<p title="the hidden cost" data-id="ad" style="overflow: hidden">It is shown.</p>', "It is shown."),
+    ('<h2><a href="#m">Our method</a></h2>', "Our method"),
+    ('<p>See <a href="/r">the full annual report</a>.</p>', "See the full annual report."),
+    ('<p>One <ins class="advert">Buy now</ins>whole <span class="ad">Sale</span> line.</p>', "One whole line."),
+    ("<p>No <span hidden>secret <span>nested</span> words</span>gap.</p>", "No gap."),
+    ("<p>Let <math><mi>x</mi></math> be <label>a</label> <my-term>number</my-term>.</p>", "Let x be a number."),
+    ('<pre><code>x = 1 <span class="comment"># why</span></code></pre>', "x = 1 # why"),
+    ("<ad-slot><div>Cheap flights to everywhere.</div></ad-slot><p>On.</p>", "On."),
+    ('<section id="comments"><h2>Comments</h2><p>What a fine piece this is.</p></section><p>On.</p>', "On."),
+    ('<div id="related"><li><a href=a>One more story</a><li><a href=b>And another story</a></div><p>On.</p>', "On."),
+]
+
+
+@pytest.mark.parametrize("markup, text", ARTICLE_PARTS)
+def test_an_article_loses_its_furniture_and_nothing_else(classifier, markup, text):
+    for words in (4, 30, 120):
+        around = prose(random.Random(words), words)
+        html = f"<article><h1>The title</h1><p>{around}</p>{markup}<p>{around}</p></article>"
+        assert extract(classifier.tree, html) == f"The title\n{around}\n{text}\n{around}"
+
+
+def test_a_tree_that_has_seen_no_labels_keeps_everything(spark):
+    none = describe_blocks(table(spark, "page_id long, html string")).withColumn("label", F.lit(1))
+    assert extract(BlockClassifier.fit(none).tree, "<nav>menu</nav><p>text") == "menu\ntext"
+
+
 def test_odd_pages_have_a_text(spark, classifier):
     long = prose(random.Random(18), 300_000)
     htmls = [*ODD_TEXTS[:3], "<nav>menu only</nav>", *[f"<article><p>{long}</article>"] * 2]
@@ -109,9 +147,21 @@ def test_a_tree_follows_the_labels_that_it_is_given(spark):
     assert extract(links_only.tree, "<p>plain words</p><p><a href=x>a link</a></p>") == "a link"
 
 
-def test_the_query_returns_each_article_element(spark, sample_dir):
-    found = {row.page_id: row for row in queries.main_texts(spark, sample_dir).collect()}
-    for page_id, url, html in Corpus(spark, sample_dir).pages.collect():
-        parts = re.split("<[^>]+>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
-        text = "\n".join(" ".join(unescape(part).split()) for part in parts if part.strip())
+def article_lines(html: str) -> list[str]:
+    parts = re.split("<[^>]+>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
+    return [" ".join(unescape(part).split()) for part in parts if part.strip()]
+
+
+def test_the_query_returns_each_article_element(spark, large_sample_dir):
+    found = {row.page_id: row for row in queries.main_texts(spark, large_sample_dir).collect()}
+    for page_id, url, html in Corpus(spark, large_sample_dir).pages.collect():
+        text = "\n".join(article_lines(html))
         assert found[page_id] == (page_id, url, text, len(text))
+
+
+def test_the_tree_finds_the_articles_without_any_region_hints(spark, sample_dir):
+    tree, right, found, wanted = BlockClassifier.built_in(spark, TEXT_FEATURES).tree, 0, 0, 0
+    for (html,) in Corpus(spark, sample_dir).pages.select("html").collect():
+        lines, article = Counter(extract(tree, html).split("\n")), Counter(article_lines(html))
+        right, found, wanted = right + (lines & article).total(), found + lines.total(), wanted + article.total()
+    assert right >= 0.95 * found and right >= 0.95 * wanted
