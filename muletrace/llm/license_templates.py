@@ -2,24 +2,76 @@
 
 from __future__ import annotations
 
-# The names by which one-line notices call each licence.
+# The GNU licences and the elements of the Creative Commons licences, by their SPDX abbreviations.
+_GNU_KINDS = {
+    "GPL-1.0": ("General", "1"),
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+    "AGPL-3.0": ("Affero General", "3"),
+}
+_COMMONS_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+
+# The names by which titles and one-line notices call each licence.
 _NAMES = {
-    "MIT": ["the MIT License"],
-    "ISC": ["the ISC License"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "Apache-2.0": ["the Apache License, Version 2.0"],
-    "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
-    "CC0-1.0": ["CC0 1.0 Universal"],
-    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"],
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "Zlib": ["zlib License"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
+    "Apache-1.1": ["Apache Software License, Version 1.1"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "BUSL-1.1": ["Business Source License 1.1"],
+    "CDDL-1.0": ["Common Development and Distribution License, Version 1.0"],
+    "Elastic-2.0": ["Elastic License 2.0"],
+    "EPL-1.0": ["Eclipse Public License, Version 1.0"],
+    "EPL-2.0": ["Eclipse Public License, Version 2.0"],
+    "EUPL-1.2": ["European Union Public Licence, Version 1.2"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0"],
+    "SSPL-1.0": ["Server Side Public License, Version 1"],
+    **{spdx: [f"GNU {kind} Public License, version {version}"] for spdx, (kind, version) in _GNU_KINDS.items()},
+    "CC0-1.0": ["CC0 1.0 Universal", "Creative Commons CC0 1.0 Universal"],
+    **{
+        f"CC-{elements}-{version}": [
+            f"CC {elements} {version}",
+            f"Creative Commons {'-'.join(map(_COMMONS_ELEMENTS.get, elements.split('-')))} {version} {reach}",
+        ]
+        for elements in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+        for version, reach in (("3.0", "Unported"), ("4.0", "International"))
+    },
 }
-_OPENINGS = ("Licensed under", "Released under", "Distributed under the terms of", "This work is licensed under")
+_OPENINGS = ("", "Licensed under", "Released under", "Distributed under the terms of", "This work is licensed under")
+
+# Words that name a family of licences. A notice must have those of a template to match it.
+FAMILY_WORDS = (
+    "mit isc zlib bsd apache artistic boost business development elastic eclipse european gnu general mozilla server "
+    "cc0 cc attribution"
+).split()
+
+# What makes a licence another one however few words it takes, as patterns over lower-case words: a version, a variant,
+# a further condition, or a denial. A notice must have exactly those of a template to match it.
+BEFORE_A_VERSION = r"v|(?:version|v|licen[sc]e|apache|cc0|by|nc|nd|sa|attribution|\w*(?:alike|commercial|deriv\w*)) "
+QUALIFIERS = (
+    r"lesser",
+    r"library general",
+    r"affero",
+    *(f"{number} clause" for number in range(5)),
+    r"by nc|non ?commercial",
+    r"(?:by|nc) nd|no ?deriv\w+",
+    r"(?:by|nc) sa|share ?alike",
+    r"endorse",
+    r"advertising",
+    r"evil",
+    r"commons clause",
+    r"(?:not|never|no longer) (?:\w+ )?(?:licen[sc]ed|released|available|covered)",
+)
 
 # The published wording of the short licences, and of the standard headers of the long ones.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -72,12 +124,13 @@ TEMPLATES = (
     ("BSD-3-Clause", _BSD.format(endorsement=_NO_ENDORSEMENT)),
     ("Apache-2.0", _APACHE),
     ("MPL-2.0", _MOZILLA),
-    ("GPL-2.0", _GNU.format(kind="General", version=2)),
-    ("GPL-3.0", _GNU.format(kind="General", version=3)),
-    ("LGPL-3.0", _GNU.format(kind="Lesser General", version=3)),
-    ("AGPL-3.0", _GNU.format(kind="Affero General", version=3)),
+    *((spdx, _GNU.format(kind=kind, version=version)) for spdx, (kind, version) in _GNU_KINDS.items()),
     (RIGHTS_RESERVED, "All rights reserved."),
     (RIGHTS_RESERVED, "Copyright (c) All rights reserved."),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
-    *((spdx, f"{opening} {name}") for spdx, names in _NAMES.items() for name in names for opening in _OPENINGS),
+    *(
+        (spdx, f"{opening} the {name}" if opening and "Licen" in name else f"{opening} {name}")
+        for spdx, names in _NAMES.items()
+        for name in names
+        for opening in _OPENINGS
+    ),
 )

@@ -1,8 +1,10 @@
 """Licence scans of file trees: match notices to templates, then let files inherit from their directories.
 
-A notice is a licence file as a whole, or a run of lines in legal wording, wherever it stands in a file. Notices and
-templates are sparse TF-IDF vectors of words and word pairs, and their cosines come from a join on the term. Copies of
-a notice are matched once. Only DataFrame functions are used, and only notices and paths are shuffled.
+A notice is a licence file as a whole, the title of a long text, or a run of lines in legal wording, wherever it stands
+in a file. Notices and templates are sparse TF-IDF vectors of words and word pairs, and their cosines come from a join
+on the term. One word can make a licence another, which a cosine hardly sees. So a match must also agree in such words
+and stand clear of the next licence, and a notice that cannot be named is reported as such. Copies of a notice are
+matched once. Only DataFrame functions are used, and only notices and paths are shuffled.
 """
 
 from __future__ import annotations
@@ -10,11 +12,11 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from muletrace.llm.corpus import stored
-from muletrace.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
+from muletrace.llm.license_templates import BEFORE_A_VERSION, FAMILY_WORDS, QUALIFIERS, RIGHTS_RESERVED, TEMPLATES
 from muletrace.operators.joins import lookup
 from muletrace.sources.literal import literal_table
 
@@ -25,12 +27,36 @@ _LICENSE_FILE = r"(?i)^(un)?(licen[sc]es?|copying|copyright)([-_][\w-]+)?(\.\d+)
 # What makes lines a notice, as opposed to prose that happens to use common words.
 _LEGAL_CUE = r"(?i)licen[sc]|copyright|rights reserved|permission|redistribut|warrant|creative commons|\bcc(0|.by)"
 _LEAST_LEGAL_SHARE = 0.7
+# A text of more bytes than this may be a licence in full, which is known by its first two lines.
+_TITLED_LENGTH = 2000
+_TITLE = r"\A\W*+([^\r\n]{1,200}+(?![^\r\n])(?:\W*+[^\r\n]{1,200}+(?![^\r\n]))?)"
+_SPDX_TAG = r"(?i)SPDX-License-Identifier:[ \t]*+([\w(][\w.+() -]*[\w+)])"
+# Wording that states terms even if it resembles no template.
+_STATEMENT = r"\b(?:licen[sc]ed|released|distributed) under\b"
+# The best licence must lead the next by this cosine, and a notice must have this share of its template's weight.
+_MARGIN, _LEAST_COVERAGE = 0.02, 0.5
 
 
 def _tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
 
 
+def _marks(tokens: Column | str) -> Column:
+    """The words that tell licences apart: the ``families`` that are named, and all other ``terms``."""
+    text = F.array_join(tokens, " ")
+    numbered = rf"\b(?:{BEFORE_A_VERSION})([0-9]{{1,2}}(?:\.[1-9][0-9]*)?)(?:\.0)?(?![\w.])"
+    versions = F.array_sort(F.array_distinct(F.regexp_extract_all(text, F.lit(numbered), 1)))
+    qualifiers = F.array(*(text.rlike(rf"\b(?:{pattern})\b") for pattern in QUALIFIERS))
+    terms = F.struct(versions.alias("versions"), qualifiers.alias("qualifiers"))
+    return F.struct(F.array_intersect(F.lit(FAMILY_WORDS), tokens).alias("families"), terms.alias("terms"))
+
+
+def _finding(rank: Column | int, similarity: Column | None, license_name: Column | str) -> Column:
+    """Findings compare by rank: 0 for a reservation of rights, 1 for a notice, 2 for a tag."""
+    fields = {"rank": F.lit(rank), "similarity": F.lit(similarity).cast("double"), "license": F.lit(license_name)}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def _term_weights(texts: DataFrame, key: str) -> DataFrame:
     """Per ``key``, each ``term`` of its ``tokens`` with its damped frequency ``tf``."""
     following = F.slice("tokens", 2, F.size("tokens"))
@@ -46,15 +72,16 @@ def _unit_vectors(terms: DataFrame, key: str, idf: DataFrame) -> DataFrame:
     return terms.join(F.broadcast(idf), "term", "left").select(key, "term", (weight / length).alias(f"{key}_weight"))
 
 
-def _best_templates(spark: SparkSession, notices: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """For each ``notice``, the ``license`` of the nearest template and their cosine ``similarity``.
+def _findings(notices: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
+    """The ``finding`` of each ``notice`` that states terms: the nearest template that agrees with it, if any does.
 
     Terms are weighed by how few licences use them, so a file's result does not depend on the other files. The tables
     that are broadcast are made from ``templates`` alone.
     """
     rows = [(number, name, text) for number, (name, text) in enumerate(templates)]
-    known = literal_table(spark, rows, "number int, license string, text string").coalesce(1)
+    known = literal_table(notices.sparkSession, rows, "number int, license string, text string").coalesce(1)
     known = known.select(F.struct("license", "number").alias("template"), _tokens("text").alias("tokens"))
+    demands = known.select("template", _marks("tokens").alias("demanded"))
     known = _term_weights(known, "template")
     rarity = F.log((len(dict(templates)) + 1) / F.size(F.collect_set("template.license")))
     idf = known.groupBy("term").agg((1 + rarity).alias("idf"))
@@ -62,10 +89,31 @@ def _best_templates(spark: SparkSession, notices: DataFrame, templates: Sequence
         _unit_vectors(_term_weights(notices, "notice"), "notice", idf)
         .join(F.broadcast(_unit_vectors(known, "template", idf)), "term")
         .groupBy("notice", "template")
-        .agg(F.round(F.sum(F.col("notice_weight") * F.col("template_weight")), 9).alias("similarity"))
+        .agg(
+            F.round(F.sum(F.col("notice_weight") * F.col("template_weight")), 9).alias("similarity"),
+            F.sum(F.col("template_weight") ** 2).alias("coverage"),
+        )
+        .where(F.col("similarity") >= min_similarity)
+    )
+    states_terms = F.array_join("tokens", " ").rlike(_STATEMENT)
+    marked = notices.select("notice", _marks("tokens").alias("marks"), states_terms.alias("states_terms"))
+    names_family = F.size(F.array_except("demanded.families", "marks.families")) == 0
+    agrees = names_family & (F.col("demanded.terms") == F.col("marks.terms")) & (F.col("coverage") >= _LEAST_COVERAGE)
+    candidates = F.collect_list(F.when(agrees, F.struct("similarity", "template.license")))
+    judged = (
+        marked.join(cosines.join(F.broadcast(demands), "template"), "notice", "left")
+        .where(F.col("states_terms") | F.isnotnull("similarity"))
+        .groupBy("notice")
+        .agg(F.sort_array(candidates, asc=False).alias("candidates"), F.max("similarity").alias("nearest"))
     )
-    best = cosines.groupBy("notice").agg(F.max(F.struct("similarity", "template.license")).alias("best"))
-    return best.select("notice", "best.*")
+    best = F.get("candidates", 0)
+
+    def is_rival(other: Column) -> Column:
+        return (other["license"] != best["license"]) & (other["similarity"] > best["similarity"] - _MARGIN)
+
+    named = _finding((best["license"] != RIGHTS_RESERVED).cast("int"), best["similarity"], best["license"])
+    finding = F.when(best.isNotNull() & ~F.exists("candidates", is_rival), named)
+    return judged.select("notice", finding.otherwise(_finding(1, F.col("nearest"), UNRECOGNISED)).alias("finding"))
 
 
 def _notices(files: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
@@ -89,7 +137,23 @@ def _notices(files: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
         .where("cue")
     )
     whole = files.where("is_license_file").select("file", _tokens("text").alias("tokens"))
-    return passages.select("file", "tokens").union(whole)
+    title = F.regexp_extract("text", _TITLE, 1)
+    titled = files.where((F.octet_length("text") > _TITLED_LENGTH) & title.rlike(_LEGAL_CUE))
+    titles = titled.select("file", _tokens(title))
+    return passages.select("file", "tokens").union(whole).union(titles)
+
+
+def _tag(templates: Sequence[tuple[str, str]]) -> Column:
+    """The finding of a text's SPDX tags, if it has any. Several licences, or an unknown one, are not named."""
+
+    def plain(tag: Column) -> Column:
+        return F.regexp_replace(F.lower(tag), r"(?:-only|-or-later|\+)$", "")
+
+    tags = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(_SPDX_TAG), 1), plain))
+    names = {name.lower(): name for name, _ in templates}
+    name = F.try_element_at(F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values()))), F.array_join(tags, " "))
+    finding = _finding(2, F.when(name.isNotNull(), 1.0), F.coalesce(name, F.lit(UNRECOGNISED)))
+    return F.when(F.col("text").contains("SPDX-") & (F.size(tags) > 0), finding)
 
 
 def _declared(files: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
@@ -98,15 +162,13 @@ def _declared(files: DataFrame, templates: Sequence[tuple[str, str]], min_simila
     notices = _notices(files, vocabulary).withColumn("notice", F.unhex(F.md5(F.array_join("tokens", " "))))
     notices = stored(notices, "notices")
     distinct = notices.select("notice", "tokens").dropDuplicates(["notice"])
-    matches = _best_templates(files.sparkSession, distinct, templates).where(F.col("similarity") >= min_similarity)
-    finding = F.struct((F.col("license") != RIGHTS_RESERVED).alias("grants"), "similarity", "license")
-    return lookup(notices.select("file", "notice"), matches, "notice").groupBy("file").agg(F.max(finding).alias("own"))
+    found = lookup(notices.select("file", "notice"), _findings(distinct, templates, min_similarity), "notice")
+    return found.groupBy("file").agg(F.max("finding").alias("own"))
 
 
 def _inherited(files: DataFrame) -> DataFrame:
     """Per ``directory``, the finding of the licence file ``above`` it: in itself, or else in its nearest ancestor."""
-    unrecognised = F.expr(f"struct(false AS grants, double(NULL) AS similarity, '{UNRECOGNISED}' AS license)")
-    ruling = F.struct(F.coalesce("own", unrecognised).alias("finding"), "path")
+    ruling = F.struct(F.coalesce("own", _finding(0, None, UNRECOGNISED)).alias("finding"), "path")
     licensed = files.where("is_license_file").groupBy(F.col("directory").alias("ancestor"))
     ancestors = F.transform("directory", lambda _, depth: F.slice("directory", 1, depth + 1))
     chains = files.select("directory").distinct().withColumn("ancestor", F.explode(ancestors))
@@ -123,10 +185,10 @@ def scan_licenses(
     ``license``, the ``similarity`` of the notice behind it, the ``license_path`` of the file with that notice, and the
     ``origin``: ``own``, ``inherited`` or ``none``.
 
-    A file's own notice comes first, and then the nearest licence file above it in its repository. If that matches no
-    template, the licence is ``Unrecognised``, not that of a directory further up. A null or empty text can only
-    inherit, a null path cannot, and null is a repository like any other. Ties go to the last name. Repeated rows are
-    repeated in the result.
+    A file's SPDX tag comes first, then its own notice, and then the nearest licence file above it in its repository. If
+    the one that counts cannot be named with confidence, the licence is ``Unrecognised``, and never that of a directory
+    further up. That includes a tie between two licences. A null or empty text can only inherit, a null path cannot, and
+    null is a repository like any other. Repeated rows are repeated in the result, and no rows give no rows.
     """
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
     folders = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
@@ -137,7 +199,9 @@ def scan_licenses(
             "is_license_file": F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False)),
         }
     )
-    declared = stored(lookup(files.drop("text"), _declared(files, templates, min_similarity), "file", "left"), "files")
+    tagged = files.withColumn("tag", _tag(templates)).drop("text")
+    declared = lookup(tagged, _declared(files, templates, min_similarity), "file", "left")
+    declared = stored(declared.withColumn("own", F.coalesce("tag", "own")).drop("tag"), "files")
     has_own, finding = F.isnotnull("own"), F.coalesce("own", "above.finding")
     return lookup(declared, _inherited(declared), "directory", "left").select(
         "doc_id",

@@ -3,6 +3,7 @@ import random
 import re
 import textwrap
 from collections import Counter
+from pathlib import Path, PurePosixPath
 
 import pytest
 
@@ -13,6 +14,7 @@ from tests.support import table
 
 SCHEMA = "doc_id long, repo string, path string, text string"
 WORDING = dict(reversed(TEMPLATES))
+COMMON_LICENCES = Path("/usr/share/common-licenses")
 LONG = prose(random.Random(6), 50_000)
 
 
@@ -56,6 +58,53 @@ def test_files_get_their_own_licence_or_the_nearest_one_above(spark):
     assert {row.license_path for row in found if row.license == "GPL-3.0"} == {"vendor/lib/COPYING"}
 
 
+def licences_of(spark, files: list[tuple]) -> list[str | None]:
+    rows = [(number, "repo", *file) for number, file in enumerate(files)]
+    return [row.license for row in sorted(scan_licenses(table(spark, SCHEMA, *rows)).collect())]
+
+
+def test_a_notice_is_named_rightly_or_not_at_all_and_no_folder_overrules_it(spark):
+    notices = {
+        "SPDX-License-Identifier: SSPL-1.0": "SSPL-1.0",
+        "/* SPDX-License-Identifier: BUSL-1.1 */": "BUSL-1.1",
+        "<!-- SPDX-License-Identifier: GPL-2.0-or-later -->": "GPL-2.0",
+        "SPDX-License-Identifier: Proprietary": UNRECOGNISED,
+        "SPDX-License-Identifier: (MIT AND GPL-3.0-only)": UNRECOGNISED,
+        f"SPDX-License-Identifier: LicenseRef-Closed\n\nx = 1\n{WORDING['MIT']}": UNRECOGNISED,
+        "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0",
+        "Licensed under CC BY-NC-SA 3.0": "CC-BY-NC-SA-3.0",
+        "Licensed under CC BY 2.5": UNRECOGNISED,
+        "Licensed under the Eclipse Public License, Version 2.0": "EPL-2.0",
+        "Licensed under the Walled Garden Public License, Version 2.0": UNRECOGNISED,
+        "Licensed under a private agreement between Example Ltd and its paying customers": UNRECOGNISED,
+        "Released under the GNU General Public License": UNRECOGNISED,
+        "This file is not licensed under the MIT License": UNRECOGNISED,
+        WORDING["MIT"].replace("without restriction", "for non-commercial purposes"): UNRECOGNISED,
+        commented(WORDING["Apache-2.0"]): "Apache-2.0",
+        commented(WORDING["MPL-2.0"]): "MPL-2.0",
+    }
+    found = licences_of(spark, [("LICENSE", WORDING["ISC"]), *((f"{n}.txt", text) for n, text in enumerate(notices))])
+    assert dict(zip(notices, found[1:])) == notices
+
+
+@pytest.mark.skipif(not COMMON_LICENCES.exists(), reason="this system has no folder of common licences")
+def test_published_licences_in_full(spark):
+    names = {"Artistic": UNRECOGNISED, "BSD": "BSD-3-Clause"}
+    published = sorted(path for path in COMMON_LICENCES.iterdir() if not path.is_symlink())
+    files = [(f"{path.name}/{name}", path.read_text()) for path in published for name in ("LICENSE", "terms.txt")]
+    expected = [names.get(path.name, re.sub(r"(-\d)$", r"\1.0", path.name)) for path in published for _ in range(2)]
+    assert licences_of(spark, files) == expected
+
+
+def test_inheritance_equals_a_walk_up_the_tree(spark):
+    rng = random.Random(23)
+    folders = sorted({PurePosixPath(*rng.choices("abc", k=rng.randint(1, 5))) for _ in range(120)})
+    ruling = {folder: rng.choice(["MIT", "ISC", "MPL-2.0"]) for folder in rng.sample(folders, 15)}
+    files = [(f"{folder}/x.c", "") for folder in folders] + [(f"{at}/LICENSE", WORDING[n]) for at, n in ruling.items()]
+    nearest = [next((ruling[up] for up in (folder, *folder.parents) if up in ruling), None) for folder in folders]
+    assert licences_of(spark, files) == [*nearest, *ruling.values()]
+
+
 def test_similarity_is_the_tf_idf_cosine(spark):
     templates = {"A": "this license grants grants all use", "B": "this license forbids all use"}
     notice = "license grants all use to everyone"
