@@ -3,6 +3,9 @@
 A set that is similar to a query must be on at least T of the query's inverted lists. The L longest lists are set
 aside. The others are merged through a heap to find the sets that are on T - L of them, and only those are looked up
 in the long lists, by binary search.
+
+For the merge, a list is kept as words of 64 bits, one bit for each set, without the words that are empty. The heap
+merges and skips words. On sparse lists that is the published merge, and on crowded ones a step covers up to 64 sets.
 """
 
 from __future__ import annotations
@@ -10,14 +13,14 @@ from __future__ import annotations
 import heapq
 import math
 from bisect import bisect_left
+from itertools import pairwise
 
 import numpy as np
 
-from muletrace.llm.arrays import find, offsets_of, owners_of, ranges
+from muletrace.llm.arrays import find, offsets_of, owners_of, ranges, run_offsets, sums
 
 # The paper's coefficient for the cost of a probe against that of a step of the merge.
 _MU = 0.0085
-_HEAP_ENTRIES_PER_LIST = 8
 
 
 def merge_skip(lists: list[list[int]], least: int) -> tuple[list[int], list[int]]:
@@ -57,6 +60,10 @@ class InvertedLists:
         self._keys = np.sort(self._list_of * self.sets + holders)
         self._holders, self._starts = self._keys % self.sets, offsets_of(self._lengths)
 
+        words = run_offsets(self._keys - self._holders % 64)
+        self._word_numbers, self._word_starts = self._holders[words[:-1]] // 64, np.searchsorted(words, self._starts)
+        self._word_bits = sums(np.uint64(1) << (self._holders % 64).astype(np.uint64), words)
+
         # Among near copies most lists hold nearly every set, and the few gaps are the cheaper thing to search for.
         self._is_full = self._lengths * 2 > self.sets
         self._full_number = np.cumsum(self._is_full) - 1
@@ -83,19 +90,29 @@ class InvertedLists:
         set_aside = min(least - 1, int(least / (_MU * math.log2(lengths.max()) + 1)))
         long, short = longest_first[:set_aside], longest_first[set_aside:]
 
-        candidates, overlaps = self._merge(starts[short], lengths[short], least - set_aside)
-        wanted = find(eligible, candidates)[1]
-        candidates, overlaps = candidates[wanted], overlaps[wanted] + self._probe(lists[long], candidates[wanted])
+        candidates, overlaps = self._merge(lists[short], least - set_aside, eligible)
+        overlaps += self._probe(lists[long], candidates)
         return candidates[overlaps >= least], overlaps[overlaps >= least]
 
-    def _merge(self, starts: np.ndarray, lengths: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sets on ``least`` of the short lists. If even those are crowded, little can be skipped: count them."""
-        if lengths.mean() > max(_HEAP_ENTRIES_PER_LIST, self.sets / 64):
-            counts = np.bincount(self._holders[ranges(starts, lengths)])
-            return np.flatnonzero(counts >= least), counts[counts >= least]
-        lists = [self._holders[start:end].tolist() for start, end in zip(starts.tolist(), (starts + lengths).tolist())]
-        found, counts = merge_skip(lists, least)
-        return np.array(found, np.int64), np.array(counts, np.int64)
+    def _merge(self, lists: np.ndarray, least: int, eligible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``eligible`` sets that are on ``least`` of the short ``lists``, and on how many each is."""
+        is_eligible = np.zeros(self.sets + -self.sets % 64, bool)
+        is_eligible[eligible] = True
+        lengths = self._word_starts[lists + 1] - self._word_starts[lists]
+        words = ranges(self._word_starts[lists], lengths)
+        numbers = self._word_numbers[words]
+        bits = self._word_bits[words] & np.packbits(is_eligible, bitorder="little").view("<u8")[numbers]
+        bounds, numbers, bits = offsets_of(sums(bits > 0, offsets_of(lengths))), numbers[bits > 0], bits[bits > 0]
+
+        listed = numbers.tolist()
+        reached, meeting = merge_skip([listed[start:end] for start, end in pairwise(bounds.tolist())], least)
+        reached = np.array(reached, np.int64)
+        chosen = np.flatnonzero(find(reached, numbers)[1])
+        met = bits[chosen[np.argsort(numbers[chosen])]].astype("<u8").view(np.uint8)
+        members = np.unpackbits(met, bitorder="little").reshape(-1, 64)
+        counts = np.add.reduceat(members, offsets_of(meeting)[:-1], dtype=np.int64)
+        word, bit = np.nonzero(counts >= least)
+        return reached[word] * 64 + bit, counts[word, bit]
 
     def _probe(self, lists: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """On how many of the long ``lists`` each of the ascending ``candidates`` is."""

@@ -6,8 +6,11 @@
 3. The other classes order their inverted lists by length. Two that link share one of the shortest few of each, so a
    class is sent to the cell of each of those lists. A cell is named by the smallest id on the list, which brings a
    group of near copies together a few times and not once for every shingle.
-4. Every cell, cut into tiles of bounded size, is indexed and searched with DivideSkip. A pair belongs to the first
-   cell that it shares. A tile returns counts and a spanning forest, never its pairs.
+4. Every class is measured against the pivot that names its first cell. Jaccard distance obeys the triangle inequality,
+   so all classes within half the allowed distance of one pivot link with each other. They form a group, whose links are
+   counted and not searched for. If links need not be counted, a link with the pivot is enough to join its group.
+5. Every cell with several groups, cut into tiles of bounded size, is indexed and searched with DivideSkip. A pair
+   belongs to the first cell that it shares. A tile returns counts and a spanning forest, never its pairs.
 
 Shingles and sets are told apart by 64-bit hashes. Nothing else is approximate, and nothing is capped.
 """
@@ -17,6 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +28,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from muletrace.functions.arithmetic import or_zero
-from muletrace.llm.arrays import find, flattened, list_array, owners_of, sums
+from muletrace.llm.arrays import flattened, owners_of
 from muletrace.llm.components import smallest_reachable
 from muletrace.llm.corpus import id_table, join_by_id, lookup_by_hash, measured, spread, stored
 from muletrace.llm.divide_skip import InvertedLists
+from muletrace.llm.shingles import compared_rows, reaches, set_table
 from muletrace.llm.text import batch_pieces, ids_and_texts, shingle_sets
+from muletrace.llm.tiles import Forest, deal_into_parts, search_tiles
 from muletrace.operators.joins import lookup
 
 # How many times the share of shingles that a set may lack is counted in step 2. It affects only the cost.
@@ -37,18 +43,6 @@ _SCREEN_FACTOR = 1.75
 _LEAST_WEIGHT = 1000
 
 
-def _sets(texts: DataFrame, width: int, with_shingles: bool) -> DataFrame:
-    """Each row's ``doc_id``, its set's ``size`` and ``digest``, and, if asked for, its ``shingles``."""
-
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, piece in batch_pieces(batches):
-            shingles, offsets = shingle_sets(piece.words, width)
-            summary = {"doc_id": rows["doc_id"], "size": np.diff(offsets), "digest": sums(shingles, offsets)}
-            yield pa.record_batch(summary | ({"shingles": list_array(shingles, offsets)} if with_shingles else {}))
-
-    return texts.mapInArrow(shingle, "doc_id long, size long, digest long" + ", shingles array<long>" * with_shingles)
-
-
 def _may_lack(threshold: Fraction) -> Column:
     """How many of a set's shingles a partner can lack and still link with it."""
     return F.expr(f"size * {threshold.denominator - threshold.numerator} div {threshold.denominator}")
@@ -94,59 +88,63 @@ def _cells(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return shortest.groupBy("doc_id", "size").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
 
 
-def _tiles(routes: DataFrame, tile_shingles: int) -> DataFrame:
-    """Each visit of a ``doc_id`` to a ``cell``. A large cell is dealt into ``parts``, and a pair of parts is a tile."""
-    visits = routes.select("doc_id", "size", "cells", F.posexplode("cells").alias("place", "cell"))
-    weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
-    parts = F.least(F.ceil(weight * 2 / tile_shingles), F.count("*"))
-    cells = visits.groupBy("cell").agg(parts.alias("parts"), F.count("*").alias("members")).where("members > 1")
-    part, earlier = F.pmod(F.xxhash64("doc_id"), "parts"), F.slice("cells", 1, F.col("place"))
-    sized = lookup(visits, cells, "cell")
-    return sized.select("doc_id", "cell", "parts", part.alias("part"), earlier.alias("earlier_cells"))
+def _with_groups(routes: DataFrame, sets: DataFrame, closeness: Fraction) -> DataFrame:
+    """Add each class's ``copies`` and ``group``: its pivot if their similarity reaches ``closeness``, or itself."""
+    own = routes.withColumn("pivot", F.get("cells", 0)).join(sets.select("doc_id", "copies", "shingles"), "doc_id")
+    pivots = sets.select("doc_id", "shingles").toDF("pivot", "pivot_shingles")
+    pivots = pivots.join(routes.select(F.get("cells", 0).alias("pivot")).distinct(), "pivot")
+    group = F.when(reaches("shingles", "pivot_shingles", closeness), F.col("pivot")).otherwise(F.col("doc_id"))
+    return lookup(own, pivots, "pivot").select(*routes.columns, "copies", group.alias("group"))
 
 
-def _search_tile(threshold: Fraction, tile: pa.Table) -> pa.Table:
-    """For each class with a link in this tile, the documents that it ``links`` to and the ``root`` of its tree."""
+def _search_tile(tile: pa.Table, threshold: Fraction, count_links: bool) -> pa.Table:
+    """A spanning forest from ``high`` to ``low`` ids, and for each class how many documents it ``links`` to."""
     tile = tile.sort_by([("size", "ascending"), ("doc_id", "ascending")])
-    ids, sizes, copies, parts = (tile[name].to_numpy() for name in ("doc_id", "size", "copies", "part"))
+    ids, sizes, copies = (tile[name].to_numpy() for name in ("doc_id", "size", "copies"))
     shingles, earlier_cells = (InvertedLists(*flattened(tile[name])) for name in ("shingles", "earlier_cells"))
-    is_diagonal = tile["low_part"][0] == tile["high_part"][0]
-    share = threshold / (1 + threshold)
-    links, roots = np.zeros(len(ids), np.int64), ids.copy()
+    forest, links, share = Forest(tile), np.zeros(len(ids), np.int64), threshold / (1 + threshold)
     for query, size in enumerate(sizes.tolist()):
-        is_open = (sizes >= math.ceil(threshold * size)) & (is_diagonal | (parts != parts[query]))
+        is_open = sizes >= math.ceil(threshold * size)
         is_open[earlier_cells.meeting(query)] = False
-        eligible = np.flatnonzero(is_open[:query])
+        strangers = forest.strangers(query, forest.groups if count_links else forest.trees)
+        eligible = np.flatnonzero(is_open[:query] & strangers)
         if not len(eligible):
             continue
         found, overlaps = shingles.search(query, math.ceil(share * (size + int(sizes[eligible[0]]))), eligible)
         partners = found[overlaps * share.denominator >= (size + sizes[found]) * share.numerator]
         links[query] += copies[partners].sum()
         links[partners] += copies[query]
-        joined = np.unique(np.append(roots[partners], roots[query]))
-        roots[find(joined, roots)[1]] = joined[0]
-    return pa.table({"class_id": ids, "links": links, "root": roots}).filter(links > 0)
-
-
-def _search(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
-    tiles = id_table(_tiles(stored(_cells(sets, threshold), "cells"), tile_shingles))
-    return (
-        sets.select("doc_id", "size", "copies", "shingles")
-        .join(tiles, "doc_id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumns({"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")})
-        .groupBy("cell", "low_part", "high_part")
-        .applyInArrow(lambda tile: _search_tile(threshold, tile), "class_id long, links long, root long")
+        forest.join(query, partners)
+    counts = pa.table({"high": ids, "low": ids, "links": links}).filter(links > 0)
+    return pa.concat_tables([counts, forest.links()], promote_options="default")
+
+
+def _search(sets: DataFrame, threshold: Fraction, tile_shingles: int, count_links: bool) -> DataFrame:
+    """Rows as from :func:`_search_tile`, for the links within groups and for those between them."""
+    closeness = (1 + threshold) / 2 if count_links else threshold
+    routes = stored(_with_groups(stored(_cells(sets, threshold), "cells"), sets, closeness), "routes")
+    visits = routes.select("doc_id", "group", "size", "cells", F.posexplode("cells").alias("place", "cell")).select(
+        "doc_id",
+        "group",
+        "cell",
+        F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight"),
+        F.slice("cells", 1, F.col("place")).alias("earlier_cells"),
     )
+    members = join_by_id(sets.select("doc_id", "size", "copies", "shingles"), deal_into_parts(visits, tile_shingles))
+    search = partial(_search_tile, threshold=threshold, count_links=count_links)
+    between = search_tiles(members, search, "high long, low long, links long")
+    grouped = lookup(routes, routes.groupBy("group").agg(F.sum("copies").alias("documents")), "group")
+    return between.union(grouped.select("doc_id", "group", F.col("documents") - F.col("copies"))).hint("rebalance")
 
 
 def jaccard_components(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_shingles: int = 1_500_000
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_shingles: int = 1_500_000, count_links: bool = True
 ) -> DataFrame:
     """Group the documents whose sets of ``width`` lower-cased words have a Jaccard similarity of ``threshold`` or more.
 
     Per ``doc_id``: the size ``n_shingles`` of its set, the smallest id ``component_id`` that links lead to, and the
     number ``n_links`` of other documents that it links with. A task indexes about ``tile_shingles`` shingles at once.
+    Without ``count_links`` that last column is left out, and documents that are already connected are not compared.
 
     A text with fewer words is one shingle. A null or blank text has none, and links with nothing. Rows without an id
     are left out, and rows that share one are one document, with the largest of their sets.
@@ -156,7 +154,7 @@ def jaccard_components(
     threshold = Fraction(threshold).limit_denominator(10_000)
     texts = ids_and_texts(spread(docs)).where(F.isnotnull("doc_id"))
     largest = F.max(F.struct("size", "digest"))
-    members = _sets(texts, width, with_shingles=False)
+    members = set_table(texts, width, with_shingles=False)
     members = members.groupBy("doc_id").agg(largest.alias("set"), F.count("*").alias("rows"))
     members = members.select("doc_id", "set.*", "rows")
     members, seen = measured(members, "members", rows=F.max("rows"), shingles=F.sum("size"))
@@ -167,27 +165,29 @@ def jaccard_components(
 
     unsettled = _unsettled(texts, classes, width, threshold, seen["shingles"] or 0)
     unsettled = id_table(unsettled.select("doc_id", "copies", F.col("digest").alias("wanted")))
-    sets = _sets(texts.join(unsettled, "doc_id", "left_semi"), width, with_shingles=True).join(unsettled, "doc_id")
+    sets = set_table(texts.join(unsettled, "doc_id", "left_semi"), width).join(unsettled, "doc_id")
     if seen["rows"] != 1:
         sets = sets.where(F.col("digest") == F.col("wanted")).dropDuplicates(["doc_id"])
-    found = stored(_search(stored(sets, "sets"), threshold, tile_shingles), "found")
+    found = stored(_search(stored(sets, "sets"), threshold, tile_shingles, count_links), "found")
 
-    forest = found.select(F.col("class_id").alias("high"), F.col("root").alias("low")).where("high > low")
-    linked = found.groupBy("class_id").agg(F.sum("links").alias("links"))
+    forest = found.select("high", "low").where("high > low")
+    linked = found.groupBy(F.col("high").alias("class_id")).agg(F.sum("links").alias("links"))
     linked = id_table(linked.join(smallest_reachable(forest).toDF("class_id", "root"), "class_id", "left"))
     outcomes = classes.withColumnRenamed("doc_id", "class_id").join(linked, "class_id", "left")
     outcomes = id_table(outcomes.where((F.col("size") > 0) & ((F.col("copies") > 1) | F.isnotnull("links"))))
-    return members.join(outcomes, ["digest", "size"], "left").select(
+    grouped = members.join(outcomes, ["digest", "size"], "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("root", "class_id", "doc_id").alias("component_id"),
         (or_zero(F.col("copies") - 1) + or_zero("links")).alias("n_links"),
     )
+    return grouped if count_links else grouped.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One row of ``docs`` for each group of :func:`jaccard_components`: that with the smallest id."""
-    first = jaccard_components(docs, width, threshold).where(F.col("doc_id") == F.col("component_id"))
-    kept = join_by_id(docs, first.select("doc_id"), "left_semi")
-    ids_repeat = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
-    return kept.dropDuplicates(["doc_id"]) if ids_repeat else kept
+    """One row of ``docs`` for each group of :func:`jaccard_components`: that with the smallest id.
+
+    If that id has several rows, it is the one whose text was compared.
+    """
+    first = jaccard_components(docs, width, threshold, count_links=False).where("doc_id = component_id")
+    return compared_rows(docs, first.select("doc_id"), width)

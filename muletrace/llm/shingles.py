@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muletrace.llm.arrays import list_array, sums
@@ -26,6 +27,12 @@ def set_table(texts: DataFrame, width: int, with_shingles: bool = True) -> DataF
     return texts.mapInArrow(shingle, "doc_id long, size long, digest long" + ", shingles array<long>" * with_shingles)
 
 
+def reaches(one: str, other: str, similarity: Fraction) -> Column:
+    """Whether the Jaccard similarity of two columns of sets is at least ``similarity``, in exact arithmetic."""
+    shared, both = F.size(F.array_intersect(one, other)).cast("long"), F.size(one).cast("long") + F.size(other)
+    return shared * (similarity.numerator + similarity.denominator) >= both * similarity.numerator
+
+
 def _summaries(texts: Texts, width: int) -> pa.StructArray:
     shingles, offsets = shingle_sets(texts.words, width)
     return pa.StructArray.from_arrays([np.diff(offsets), sums(shingles, offsets)], ["size", "digest"])

@@ -8,12 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from muletrace.llm import corpus, queries, queries_sql
+from muletrace.llm import corpus, near_duplicates, queries, queries_sql
 from muletrace.llm.arrays import offsets_of
 from muletrace.llm.components import smallest_reachable
 from muletrace.llm.divide_skip import InvertedLists, merge_skip
 from muletrace.llm.near_duplicates import drop_near_duplicates, jaccard_components
-from tests.llm.support import ODD_TEXTS, documents, edited, prose, run_sql, words_of
+from tests.llm.support import ODD_TEXTS, documents, edited, prose, run_sql, tile_rows, words_of
 from tests.support import assert_same_rows, table, tuples
 
 
@@ -80,7 +80,27 @@ def test_the_threshold_itself_links_and_odd_ids_have_one_row_or_none(spark):
     docs = documents(spark, [*rows, rows[0], rows[1], (3, text(3, "c")), (None, text(20, "a"))])
     assert tuples(jaccard_components(docs, 1, 0.85)) == [(1, 20, 1, 1), (2, 17, 1, 1), (3, 20, 3, 0), (4, 16, 4, 0)]
     kept = drop_near_duplicates(docs, 1, 0.85)
-    assert kept.columns == docs.columns and tuples(kept.select("doc_id")) == [(1,), (3,), (4,)]
+    assert kept.columns == docs.columns and tuples(kept.select("doc_id", "text")) == [rows[0], *rows[2:]]
+
+
+def test_crowded_lists_go_through_the_same_merge():
+    rng = random.Random(24)
+    sets = [set(range(60)) ^ set(rng.sample(range(90), 6)) for _ in range(300)]
+    index = InvertedLists(np.array([value for held in sets for value in held]), offsets_of(list(map(len, sets))))
+    eligible = np.array(sorted(rng.sample(range(1, 300), 200)))
+    expected = {other: shared for other in eligible if (shared := len(sets[0] & sets[other])) >= 52}
+    assert 0 < len(expected) < 200 and dict(zip(*index.search(0, 52, eligible))) == expected
+
+
+def test_work_grows_in_proportion_to_a_group_of_near_copies(spark, monkeypatch):
+    rng, sent = random.Random(25), tile_rows(monkeypatch, near_duplicates)
+    words = [f"w{number}" for number in range(300)]
+    outsider = " ".join(words[:250])
+    for size in (4000, 16_000):
+        texts = [*(edited(rng, " ".join(words), 1) for _ in range(size)), outsider]
+        found = jaccard_components(documents(spark, enumerate(texts)), 4, 0.85).groupBy("component_id", "n_links")
+        assert tuples(found.count()) == [(0, size - 1, size), (size, 0, 1)]
+    assert 0 < sent[1] <= 5 * sent[0]
 
 
 def test_an_empty_corpus_has_no_groups(spark):
