@@ -5,30 +5,31 @@ last 0, 1, ... ``depth`` bytes. A node has the Krichevsky-Trofimov estimate of t
 probability is the mean of that and the product of its children's. A bit is predicted by mixing the estimates of all
 depths, each by how likely the training data make it that the context ends there.
 
-The estimates depend on counts alone, not on the order of the data, so training is one count of byte n-grams. The
-subtrees below the last two bytes of context are independent and are weighed in separate tasks. Only the top two
-levels, at most 65,536 nodes, are weighed centrally.
+The estimates depend on counts alone, not on the order of the data, so training is one count of byte n-grams. A
+context with too many n-grams for one task is split by a further byte, again and again, until every subtree fits. Those
+subtrees are independent and are weighed in separate tasks. The split contexts above them are weighed level by level.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from muletrace.llm.arrays import offsets_of, owners_of, ranges, run_offsets, sums
-from muletrace.llm.corpus import counted, spread, stored
+from muletrace.llm.corpus import spread, stored
 from muletrace.llm.counts import count_keys, total_per_document
 from muletrace.llm.text import Texts, ids_and_texts
+from muletrace.sources.literal import literal_table
 
-_SPLIT_DEPTH = 2
-_GRAMS_PER_SHARD = 100_000
+_NODES = "name long, zeros double, ones double, log_weighted double"
 _SPACE, _END = 0x20, 0x0A
 _SMALL_LOG_GAMMAS = np.array([0.0, *(math.lgamma(halves / 2) for halves in range(1, 128))])
 
@@ -85,54 +86,105 @@ class _Nodes(NamedTuple):
         return self._replace(log_weighted=either - math.log(2)), np.exp(own - either)
 
 
-def _weigh_subtrees(grams: pa.Table, depth: int, bit_number: int) -> tuple[_Nodes, np.ndarray, np.ndarray]:
-    """Weigh the trees of one bit of a byte, from the leaves up to ``_SPLIT_DEPTH``.
-
-    Returns the nodes there, each gram's place in the table of :func:`_weigh_top`, and the probability of its bit.
-    """
-    keys, counts = grams["key"].to_numpy(), grams["trained"].to_numpy().astype(np.float64)
+def _decisions(grams: pa.Table, depth: int, bit_number: int) -> tuple[np.ndarray, np.ndarray]:
+    """For one bit of each gram's byte: the name of its leaf, and its value."""
+    keys = grams["key"].to_numpy()
     symbol, context = keys >> 8 * depth, keys & (1 << 8 * depth) - 1
-    bit = symbol >> 7 - bit_number & 1
-    names = (symbol | 256) >> 8 - bit_number << 8 * depth | context
-    order = np.argsort(names)
-    seen = _Nodes(names[order], (counts * (1 - bit))[order], (counts * bit)[order], np.zeros(len(keys)))
+    return (symbol | 256) >> 8 - bit_number << 8 * depth | context, symbol >> 7 - bit_number & 1
+
+
+def _weigh_subtrees(grams: pa.Table, names: np.ndarray, bit: np.ndarray, levels: int) -> tuple[_Nodes, np.ndarray]:
+    """The nodes so many ``levels`` above the leaves ``names``, and the probability of each ``bit`` from there down."""
+    order, counts = np.argsort(names), grams["trained"].to_numpy().astype(np.float64)
+    seen = _Nodes(names[order], (counts * (1 - bit))[order], (counts * bit)[order], np.zeros(len(names)))
     nodes, leaves = seen.summed(seen.name)
     nodes, node = nodes._replace(log_weighted=nodes.log_estimate()), np.empty_like(leaves)
     node[order] = leaves
     probability = nodes.predict(node, bit)
-    for _ in range(depth - _SPLIT_DEPTH):
+    for _ in range(levels):
         nodes, parent = nodes.summed(nodes.name >> 8)
         (nodes, stop), node = nodes.weighted(), parent[node]
         probability += stop[node] * (nodes.predict(node, bit) - probability)
-    return nodes, (names >> 8 * (depth - 1)) * 2 + bit, probability
+    return nodes, probability
 
 
-def _subtree_roots(depth: int, grams: pa.Table) -> pa.Table:
-    return pa.concat_tables(pa.table(_weigh_subtrees(grams, depth, number)[0]._asdict()) for number in range(8))
+def _shares_of_parent(depth: int, grams: pa.Table) -> pa.Table:
+    """What a shard's subtrees add to the nodes of the split context above them, which has ``level`` bytes."""
+    level = grams["level"][0].as_py()
+    roots = (_weigh_subtrees(grams, *_decisions(grams, depth, number), depth - level - 1)[0] for number in range(8))
+    shares = pa.concat_tables(pa.table(nodes.summed(nodes.name >> 8)[0]._asdict()) for nodes in roots)
+    return shares.append_column("level", pa.repeat(level, len(shares)))
 
 
-def _weigh_top(sums_of_roots: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """By node of depth 1 and bit: what depths 0 and 1 add to the probability, and the weight left for deeper ones."""
-    first, first_stop = _Nodes(*(column.to_numpy() for column in sums_of_roots.sort_by("name").columns)).weighted()
-    roots, root = first.summed(first.name >> 8)
-    roots, root_stop = roots.weighted()
-    added, left = np.zeros(1 << 17), np.zeros(1 << 17)
-    for bit in (0, 1):
-        place, below_root = first.name * 2 + bit, 1 - root_stop[root]
-        added[place] = root_stop[root] * roots.predict(root, bit)
-        added[place] += below_root * first_stop * first.predict(np.arange(len(root)), bit)
-        left[place] = below_root * (1 - first_stop)
-    return added, left
+def _weigh_split_contexts(shares: DataFrame, levels: int) -> DataFrame:
+    """The nodes of all split contexts, each with its ``level`` and the posterior ``stop`` that contexts end there."""
 
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, stop = _Nodes(*(column.to_numpy() for column in batch.columns)).weighted()
+            yield pa.record_batch(nodes._asdict() | {"stop": stop})
 
-def _code_lengths(depth: int, added: np.ndarray, left: np.ndarray, grams: pa.Table) -> pa.Table:
-    bits = np.zeros(len(grams))
+    weighed = []
+    for level in reversed(range(levels)):
+        children = shares.where(F.col("level") == level).select(*_Nodes._fields)
+        if weighed:
+            children = children.union(weighed[-1].select(F.shiftright("name", 8), *_Nodes._fields[1:]))
+        nodes = children.groupBy("name").sum(*_Nodes._fields[1:]).mapInArrow(weigh, f"{_NODES}, stop double")
+        weighed.append(stored(nodes.withColumn("level", F.lit(level)), "contexts"))
+    return reduce(DataFrame.union, weighed)
+
+
+def _code_lengths(depth: int, grams: pa.Table, above: pa.Table) -> pa.Table:
+    """The ``bits`` of a shard's grams, given the nodes of the split contexts ``above`` it."""
+    level, above, bits = grams["level"][0].as_py(), above.sort_by("name"), np.zeros(len(grams))
+    # A longer context has a greater name, so the nodes of all levels can be searched together.
+    nodes, stop = _Nodes(*(above[name].to_numpy() for name in _Nodes._fields)), above["stop"].to_numpy()
     for number in range(8):
-        _, place, probability = _weigh_subtrees(grams, depth, number)
-        bits -= np.log2(added[place] + left[place] * probability)
+        names, bit = _decisions(grams, depth, number)
+        _, probability = _weigh_subtrees(grams, names, bit, depth - level - 1)
+        for dropped in range(depth - level, depth + 1):
+            node = np.searchsorted(nodes.name, names >> 8 * dropped)
+            probability += stop[node] * (nodes.predict(node, bit) - probability)
+        bits -= np.log2(probability)
     return grams.select(["key", "count"]).append_column("bits", pa.array(bits)).filter(grams["count"].to_numpy() > 0)
 
 
+def _context(depth: int, length: int) -> Column:
+    """The nearest ``length`` bytes of the context of a ``key``."""
+    return F.shiftright("key", 8 * (depth - length)).bitwiseAND((1 << 8 * length) - 1)
+
+
+def deal_subtrees(grams: DataFrame, depth: int, shard_grams: int) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """``grams`` with their ``shard`` and its ``level``, and the list of all shards with their levels.
+
+    A shard is a run of sibling subtrees below one split context of ``level`` bytes, and is named by its first leaf. It
+    has fewer than twice ``shard_grams`` grams. Only one row for each shard and each split context is collected.
+    """
+    shards, split = [], [0]
+    for level in range(depth):
+        children = grams.where(_context(depth, level).isin(split)).groupBy(_context(depth, level + 1).alias("child"))
+        is_heavy, parent = (F.col("count") > shard_grams).alias("is_heavy"), F.shiftright("child", 8)
+        earlier = F.sum("count").over(Window.partitionBy(parent, is_heavy).orderBy("child")) - F.col("count")
+        run = F.when(is_heavy, F.col("child")).otherwise(F.floor(earlier / shard_grams))
+        runs = children.count().withColumn("run", run).groupBy(parent, is_heavy, "run").min("child").collect()
+        shards += [(first << 8 * (depth - level - 1), level) for _, heavy, _, first in runs if not heavy]
+        if not (split := [first for _, heavy, _, first in runs if heavy]):
+            break
+    firsts = [np.array(sorted(first for first, own in shards if own == level), np.int64) for level in range(depth)]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context = batch["key"].to_numpy() & (1 << 8 * depth) - 1
+            shard, levels = np.zeros((2, len(context)), np.int64)
+            for level in np.flatnonzero(list(map(len, firsts))):
+                first = firsts[level][np.searchsorted(firsts[level], context, "right") - 1]
+                is_below = (first ^ context) >> 8 * (depth - level) == 0
+                shard[is_below], levels[is_below] = first[is_below], level
+            yield batch.append_column("shard", pa.array(shard)).append_column("level", pa.array(levels))
+
+    return grams.mapInArrow(deal, f"{grams.schema.toDDL()}, shard long, level long"), shards
+
+
 @dataclass(frozen=True)
 class ContextTree:
     """A trained model: the ``count`` of each n-gram ``key``. Store ``counts`` to keep it; add counts to extend it."""
@@ -143,34 +195,50 @@ class ContextTree:
     @classmethod
     def fit(cls, training: DataFrame, depth: int = 5) -> ContextTree:
         """Count every byte of the column ``text`` in its context. Without any rows, each byte will cost 8 bits."""
-        if not _SPLIT_DEPTH <= depth <= 6:
-            raise ValueError(f"The depth must be from {_SPLIT_DEPTH} to 6 bytes.")
+        if not 1 <= depth <= 6:
+            raise ValueError("The depth must be from 1 to 6 bytes.")
         return cls(stored(count_keys(spread(training), partial(_grams, depth)), "grams"), depth)
 
-    def _code_table(self, wanted: DataFrame) -> DataFrame:
+    def _code_table(self, wanted: DataFrame, shard_grams: int) -> DataFrame:
         """The n-grams ``wanted`` with the ``bits`` that the last byte of each costs."""
-        depth = self.depth
+        depth, spark = self.depth, wanted.sparkSession
         both = wanted.unionByName(self.counts.withColumnRenamed("count", "trained"), allowMissingColumns=True)
         totals = both.groupBy("key").agg(F.sum("count").alias("count"), F.sum("trained").alias("trained"))
-        grams, rows = counted(totals.fillna(0), "grams")
-        subtree = F.shiftright("key", 8 * (depth - _SPLIT_DEPTH)).bitwiseAND((1 << 8 * _SPLIT_DEPTH) - 1)
-        shards = grams.withColumn("shard", F.pmod(F.xxhash64(subtree), F.lit(rows // _GRAMS_PER_SHARD + 1)))
-        shards = shards.groupBy("shard")
-
-        schema = "name long, zeros double, ones double, log_weighted double"
-        roots = shards.applyInArrow(lambda shard: _subtree_roots(depth, shard), schema)
-        top = _weigh_top(roots.groupBy(F.shiftright("name", 8).alias("name")).sum(*_Nodes._fields[1:]).toArrow())
-        schema = "key long, count long, bits double"
-        return stored(shards.applyInArrow(lambda shard: _code_lengths(depth, *top, shard), schema), "code")
-
-    def score(self, docs: DataFrame, head_rows: int = 1_000_000) -> DataFrame:
+        grams, shards = deal_subtrees(stored(totals.fillna(0), "grams"), depth, shard_grams)
+        grams = grams.groupBy("shard")
+
+        shares = grams.applyInArrow(lambda shard: _shares_of_parent(depth, shard), f"{_NODES}, level long")
+        nodes = _weigh_split_contexts(stored(shares, "shares"), 1 + max((level for _, level in shards), default=0))
+        steps = [(first, up, first >> 8 * (depth - up)) for first, level in shards for up in range(level + 1)]
+        above = nodes.withColumn("context", F.expr("name % shiftleft(1L, 8 * level)"))
+        above = above.join(literal_table(spark, steps, "below long, level int, context long"), ["level", "context"])
+        coded = grams.cogroup(above.groupBy("below")).applyInArrow(
+            lambda shard, path: _code_lengths(depth, shard, path), "key long, count long, bits double"
+        )
+        return stored(coded, "code")
+
+    def score(
+        self,
+        docs: DataFrame,
+        head_rows: int = 1_000_000,
+        shard_grams: int = 100_000,
+        beyond_training: DataFrame | None = None,
+    ) -> DataFrame:
         """Per row of ``docs``: ``doc_id``, ``n_bytes`` coded, their ``bits``, ``bits_per_byte``, ``log10_probability``.
 
         The model does not learn from what it scores. A null or blank text is just the end mark, and rows with
-        repeated or null ids are scored like any other. At most ``head_rows`` n-grams are broadcast.
+        repeated or null ids are scored like any other. At most ``head_rows`` n-grams are broadcast, and a task holds
+        fewer than twice ``shard_grams``. If ``docs`` are the training texts and some more, passing those as
+        ``beyond_training`` saves counting the others again.
         """
+        if shard_grams < 256:
+            raise ValueError("A shard must have room for the 256 bytes that can follow one context.")
         texts, grams = ids_and_texts(spread(docs)), partial(_grams, self.depth)
-        totals = total_per_document(texts, grams, self._code_table(count_keys(texts, grams)), ["bits"], head_rows)
+        if beyond_training is None:
+            wanted = count_keys(texts, grams)
+        else:
+            wanted = self.counts.union(count_keys(spread(beyond_training), grams))
+        totals = total_per_document(texts, grams, self._code_table(wanted, shard_grams), ["bits"], head_rows)
         return totals.select(
             "doc_id",
             F.col("keys").alias("n_bytes"),

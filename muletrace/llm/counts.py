@@ -72,7 +72,8 @@ class KeyIndex:
 def _head(table: DataFrame, most_rows: int) -> DataFrame:
     """The most frequent keys, ``most_rows`` at most, cut by a histogram of counts and not by a sort.
 
-    A key that occurs only once is cheaper to join than to send to every executor.
+    A key that occurs only once cannot be hot, and is always left to the join. That saves no time on a small corpus, but
+    gives it the same plan as a large one.
     """
     level = F.floor(4 * F.log2("count"))
     histogram = sorted(table.where(F.col("count") > 1).groupBy(level).count().collect(), reverse=True)

@@ -82,7 +82,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = Corpus(spark, data_dir).documents, in_fold(1, 5)
     training = docs.where(~held_out)
     base = unigram_scores(docs, training).withColumnRenamed("log10_probability", "base_score")
-    coded = ContextTree.fit(training).score(docs).withColumnRenamed("log10_probability", "score")
+    coded = ContextTree.fit(training).score(docs, beyond_training=docs.where(held_out))
+    coded = coded.withColumnRenamed("log10_probability", "score")
     return base.join(coded, "doc_id").select(
         "doc_id", held_out.alias("held_out"), *base.columns[1:], "score", "n_bytes", "bits_per_byte"
     )
