@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from muletrace.llm.arrays import sums
 from muletrace.llm.counts import KeyIndex
 from muletrace.llm.descent import minimise
 
@@ -32,14 +33,24 @@ def _iterate(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     return values
 
 
-def forward_backward(emissions: np.ndarray, coupling: float, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For sequences laid end to end: each token's marginal of tag 1, and that of it and the token before it."""
-    odds, ones = np.exp(np.clip(emissions, -_MAX_SCORE, _MAX_SCORE)), np.ones(len(emissions))
-    # The bond before each token. One of 1 makes two neighbours independent, which is how a sequence ends.
+def _forward(emissions: np.ndarray, coupling: float, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's own odds of tag 1, the bond before it, and its odds given the tokens up to it."""
+    odds = np.exp(np.clip(emissions, -_MAX_SCORE, _MAX_SCORE))
+    # A bond of 1 makes two neighbours independent, which is how a sequence ends.
     bonds = np.full(len(emissions) + 1, np.exp(coupling))
     bonds[offsets] = 1.0
-    forward = _iterate(odds * bonds[:-1], odds, ones)
-    backward = _iterate((odds * bonds[1:])[::-1], odds[::-1], ones)[::-1]
+    return odds, bonds, _iterate(odds * bonds[:-1], odds, np.ones(len(odds)))
+
+
+def chance_of_none(emissions: np.ndarray, coupling: float, offsets: np.ndarray) -> np.ndarray:
+    """For sequences laid end to end: the probability of each that none of its tokens has tag 1."""
+    return np.exp(-sums(np.log1p(_forward(emissions, coupling, offsets)[2]), offsets))
+
+
+def forward_backward(emissions: np.ndarray, coupling: float, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For sequences laid end to end: each token's marginal of tag 1, and that of it and the token before it."""
+    odds, bonds, forward = _forward(emissions, coupling, offsets)
+    backward = _iterate((odds * bonds[1:])[::-1], odds[::-1], np.ones(len(odds)))[::-1]
     through, pairs = forward * backward / odds, np.zeros(len(bonds))
     both = forward[:-1] * bonds[1:-1] * backward[1:]
     pairs[1:-1] = both / (1 + forward[:-1] + backward[1:] + both)
@@ -84,8 +95,11 @@ class ChainModel(NamedTuple):
         fitted = minimise(gradient, start, steps, rate=1.0)
         return cls(known, fitted[:-2], float(fitted[-2]), float(fitted[-1]))
 
+    def emissions(self, features: Sequence[np.ndarray]) -> np.ndarray:
+        """The score of tag 1 for every token on its own."""
+        index, weights = KeyIndex(self.features, np.arange(len(self.features))), np.append(self.weights, 0.0)
+        return self.bias + sum(weights[index.places(keys)] for keys in features)
+
     def marginals(self, features: Sequence[np.ndarray], offsets: np.ndarray) -> np.ndarray:
         """The probability of tag 1 for every token."""
-        index, weights = KeyIndex(self.features, np.arange(len(self.features))), np.append(self.weights, 0.0)
-        emissions = self.bias + sum(weights[index.places(keys)] for keys in features)
-        return forward_backward(emissions, self.coupling, offsets)[0]
+        return forward_backward(self.emissions(features), self.coupling, offsets)[0]

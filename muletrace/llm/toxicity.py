@@ -1,8 +1,9 @@
 """Toxic spans and document scores from a linear-chain conditional random field over tokens.
 
-The field learns from labelled tokens. They come from annotated spans, or, where only whole documents are labelled,
-from the words that those labels single out. A token is a run of letters and digits, whatever its case. Tagging is a
-map over whole texts, without a shuffle.
+The field learns from labelled tokens. They come from annotated spans, or, where only whole documents are labelled, from
+multiple-instance learning: word statistics make a first guess, and the field's own marginals, weighed against labels
+that may be wrong, revise it. A token is a run of letters and digits, whatever its case. Tagging is a map over whole
+texts, without a shuffle.
 """
 
 from __future__ import annotations
@@ -16,20 +17,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from muletrace.llm.arrays import GOLDEN, find, list_array, owners_of, run_offsets, tally, tally_pieces
-from muletrace.llm.corpus import drawn, join_by_id, measured
-from muletrace.llm.crf import ChainModel
+from muletrace.functions.arithmetic import total
+from muletrace.llm.arrays import GOLDEN, find, list_array, owners_of, run_offsets, tally_pieces
+from muletrace.llm.corpus import drawn, join_by_id, measured, stored
+from muletrace.llm.counts import KeyIndex
+from muletrace.llm.crf import ChainModel, chance_of_none, forward_backward
 from muletrace.llm.text import Texts, Tokens, batch_pieces, ids_and_texts, pieces, shingle_sets
+from muletrace.operators.joins import lookup
 
 VERDICT = "score double, spans array<struct<start int, end int, score double>>"
 
 # For a word, its first four and first six bytes, and the words before and after it. The word itself is to carry the
 # weight where the data allow; the others help with words that are rare or new.
 _PENALTIES = (0.005, 0.5, 0.1, 2.0, 2.0)
-# A word is a suspect if this share of its documents is toxic, with this log likelihood ratio. It is blamed if it has
-# this share of the evidence of the best suspect in some toxic document.
-_LEAST_PRECISION, _LEAST_EVIDENCE, _LEAST_SHARE_OF_BEST = 0.9, 5.5, 0.2
-_MAX_SUSPECTS = 100_000
+# A word is a suspect if it comes this near to the precision of the surest word, with this log likelihood ratio. It is
+# blamed at first if it has this share of the evidence of the best suspect in some toxic document.
+_LEAST_PRECISION, _LEAST_EVIDENCE, _LEAST_SHARE_OF_BEST = 0.6, 5.5, 0.2
+_REVISIONS = 2
+# A text that would take more than this share of a sample's bytes only gets the room that the others leave.
+_FAIR_SHARE = 0.01
 
 
 def _tokens(texts: Texts) -> Tokens:
@@ -72,50 +78,71 @@ def _hit_chances(marginals: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
 
 
 def _sample(rows: DataFrame, lot: Column, max_rows: int, max_bytes: int) -> DataFrame:
-    """The first ``rows`` by ``lot``, as far as their number and their ``bytes`` allow."""
+    """``rows`` drawn by ``lot``, as far as their number and their ``bytes`` allow. Long ones crowd out no others."""
     first = drawn(rows.where(F.col("bytes") <= max_bytes).withColumn("lot", lot), max_rows)
-    so_far = Window.orderBy("lot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    long_ones_last = Window.orderBy(F.greatest("bytes", F.lit(int(_FAIR_SHARE * max_bytes))), "lot")
+    so_far = long_ones_last.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return first.withColumn("total", F.sum("bytes").over(so_far)).where(F.col("total") <= max_bytes)
 
 
-def _one_per_family(labelled: DataFrame) -> DataFrame:
-    """``doc_id``, ``toxic`` and ``bytes`` of one document per label and least shingle, since copies are no evidence."""
+def _weighted(labelled: DataFrame) -> DataFrame:
+    """``doc_id``, ``toxic``, ``bytes`` and ``weight`` of every labelled document.
+
+    Copies are no further evidence, so the rows of one label with the same two least shingles share a weight of 1. One
+    of them ``leads`` that family.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in batch_pieces(batches):
             shingles, offsets = shingle_sets(texts.words, 5)
-            family = np.where(np.diff(offsets) > 0, np.append(shingles, 0)[offsets[:-1]], 0)
-            described = {"bytes": np.diff(texts.byte_offsets), "family": family}
+            least = (np.where(np.diff(offsets) > n, np.append(shingles, [0, 0])[offsets[:-1] + n], 0) for n in (0, 1))
+            described = {"bytes": np.diff(texts.byte_offsets), "family": sum(least)}
             yield pa.record_batch({"doc_id": rows["doc_id"], "toxic": rows["toxic"]} | described)
 
-    families = labelled.mapInArrow(describe, "doc_id long, toxic boolean, bytes long, family long")
-    first = families.groupBy("family", "toxic").agg(F.min(F.struct("doc_id", "bytes")).alias("first"))
-    return first.select("first.*", "toxic")
+    members = stored(labelled.mapInArrow(describe, "doc_id long, toxic boolean, bytes long, family long"), "labelled")
+    families = members.groupBy("family", "toxic").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
+    return (
+        lookup(members, families, ["family", "toxic"])
+        .groupBy("doc_id", "toxic", "bytes")
+        .agg(
+            F.min(1 / F.col("size")).alias("weight"),
+            F.bool_or(F.col("doc_id") == F.col("first")).alias("leads"),
+        )
+    )
 
 
-def _suspects(labelled: DataFrame, toxic_share: float) -> pa.Table:
-    """Words that nearly only toxic documents hold, with the log likelihood ratio against chance as ``evidence``."""
+def _word_counts(weighted: DataFrame, words: np.ndarray) -> pa.Table:
+    """For each of the ascending ``words``, the weights of the ``toxic`` and the ``clean`` texts that hold it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, held = KeyIndex(words, np.arange(len(words))), np.zeros((2, len(words) + 1))
         for rows, texts in batch_pieces(batches):
             tokens = _tokens(texts)
-            held, _, offsets = tally_pieces(tokens.hashes.view(np.int64), tokens.offsets)
-            distinct, holders = tally(held)
-            in_toxic = np.sort(held[np.repeat(rows["toxic"].to_numpy(zero_copy_only=False), np.diff(offsets))])
-            toxic = np.bincount(np.searchsorted(distinct, in_toxic), minlength=len(distinct))
-            yield pa.record_batch({"word": distinct, "toxic": toxic, "clean": holders - toxic})
+            distinct, _, offsets = tally_pieces(tokens.hashes.view(np.int64), tokens.offsets)
+            label, weight = (rows[name].to_numpy(False)[owners_of(offsets)] for name in ("toxic", "weight"))
+            np.add.at(held, (label.astype(np.int64), index.places(distinct)), weight)
+        clean, toxic = held[:, :-1]
+        yield pa.record_batch({"word": words, "toxic": toxic, "clean": clean}).filter(toxic + clean > 0)
 
-    counts = labelled.mapInArrow(count, "word long, toxic long, clean long").groupBy("word")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    holders = F.col("toxic") + F.col("clean")
+    counts = weighted.mapInArrow(count, "word long, toxic double, clean double").groupBy("word")
+    return counts.agg(*(F.round(F.sum(name), 6).alias(name) for name in ("toxic", "clean"))).toArrow().sort_by("word")
 
-    def surprise(observed: str, share: float) -> Column:
-        return F.col(observed) * F.log(F.greatest(observed, F.lit(1)) / (holders * share))
 
-    evidence = (surprise("toxic", toxic_share) + surprise("clean", 1 - toxic_share)).alias("evidence")
-    precise = counts.where(F.col("toxic") >= max(_LEAST_PRECISION, toxic_share) * holders).select("word", evidence)
-    strongest = precise.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "word")
-    return strongest.limit(_MAX_SUSPECTS).toArrow().sort_by("word")
+def _suspects(counts: pa.Table, toxic_share: float) -> pa.Table:
+    """Words that toxic documents hold far more often than by chance, with the log likelihood ratio as ``evidence``.
+
+    Labellers miss some toxic documents, so no word need be precise in itself. Each is held against the word with the
+    best lower confidence bound on its precision.
+    """
+    toxic, clean = counts["toxic"].to_numpy(), counts["clean"].to_numpy()
+    holders = toxic + clean
+    precision = toxic / holders
+    lower_bound = (toxic + 4.5 - 3 * np.sqrt(toxic * (1 - precision) + 2.25)) / (holders + 9)
+    surest = precision[lower_bound.argmax()] if len(counts) else 1.0
+    sides = ((toxic, toxic_share), (clean, 1 - toxic_share))
+    evidence = sum(seen * np.log(np.maximum(seen, 1e-9) / (holders * share)) for seen, share in sides)
+    is_precise = precision - toxic_share >= _LEAST_PRECISION * max(surest - toxic_share, 0)
+    return pa.table({"word": counts["word"], "evidence": evidence}).filter(is_precise & (evidence >= _LEAST_EVIDENCE))
 
 
 def _blame(tokens: Tokens, is_toxic: np.ndarray, suspects: pa.Table) -> np.ndarray:
@@ -134,15 +161,50 @@ def _blame(tokens: Tokens, is_toxic: np.ndarray, suspects: pa.Table) -> np.ndarr
     return tags
 
 
-def _lone_weight(has_lone_hit: np.ndarray, is_toxic: np.ndarray, toxic_share: float) -> float:
-    """The smoothed share of toxic texts among those with one toxic token, at the labels' true proportions."""
+def _label_rate(chances: np.ndarray, is_toxic: np.ndarray, toxic_share: float) -> float:
+    """The smoothed share of toxic labels among texts of some kind, given each text's ``chances`` to be of that kind.
+
+    The sample has the two labels in other proportions than the corpus, which this makes up for.
+    """
     toxic, clean = (
-        share * len(is_toxic) * has_lone_hit[side].sum() / max(side.sum(), 1)
+        share * len(is_toxic) * chances[side].sum() / max(side.sum(), 1)
         for side, share in ((is_toxic, toxic_share), (~is_toxic, 1 - toxic_share))
     )
     return float((toxic + 1) / (toxic + clean + 2))
 
 
+def _revised_tags(
+    model: ChainModel, features: list[np.ndarray], offsets: np.ndarray, is_toxic: np.ndarray, toxic_share: float
+) -> np.ndarray:
+    """Which tokens are more likely toxic than not, given both the field and the label of their text.
+
+    A label is a noisy report of whether the text has any toxic token. So the best suspect of a toxic text that has no
+    other is raised, and several sure tokens outweigh a label that missed them.
+    """
+    field = model.emissions(features), model.coupling, offsets
+    none = chance_of_none(*field)
+    rates = (_label_rate(chances, is_toxic, toxic_share) for chances in (1 - none, none))
+    with_some, with_none = (np.where(is_toxic, rate, 1 - rate) for rate in rates)
+    factor = with_some / (with_some * (1 - none) + with_none * none)
+    return forward_backward(*field)[0] * factor[owners_of(offsets)] > 0.5
+
+
+def _learn_from_labels(
+    tokens: Tokens, is_toxic: np.ndarray, counts: pa.Table, toxic_share: float, steps: int
+) -> tuple[ChainModel, float]:
+    """The field, and how much a lone toxic token says about its text compared with several."""
+    features, tags = _features(tokens), _blame(tokens, is_toxic, _suspects(counts, toxic_share))
+    model = ChainModel.fit(features, tags, tokens.offsets, _PENALTIES, steps)
+    for _ in range(_REVISIONS):
+        earlier, tags = tags, _revised_tags(model, features, tokens.offsets, is_toxic, toxic_share)
+        if np.array_equal(tags, earlier):
+            break
+        model = ChainModel.fit(features, tags, tokens.offsets, _PENALTIES, steps)
+    hits = _hit_chances(model.marginals(features, tokens.offsets), tokens.offsets)
+    lone, several = (_label_rate(chances > 0.5, is_toxic, toxic_share) for chances in hits)
+    return model, min(1.0, lone / several)
+
+
 def _verdicts(model: ChainModel, lone_weight: float, texts: Texts, span_threshold: float) -> pa.StructArray:
     tokens = _tokens(texts)
     marginals, text = model.marginals(_features(tokens), tokens.offsets), owners_of(tokens.offsets)
@@ -196,28 +258,29 @@ class ToxicityTagger:
     ) -> ToxicityTagger:
         """Learn from ``labels`` that say by ``doc_id`` whether whole ``docs`` are ``toxic``. Null labels are ignored.
 
-        Which words are to blame is counted over all labelled documents. The fit then sees a sample of at most
-        ``max_documents`` of them and ``max_bytes`` of text, half for each label.
+        The fit sees a sample of at most ``max_documents`` of them and ``max_bytes`` of text, half for each label, and
+        without copies. Every word of its toxic texts is counted over all labelled documents, however long.
         """
         texts = ids_and_texts(docs)
         labels = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna().distinct()
-        originals, seen = measured(
-            _one_per_family(join_by_id(texts, labels)), "originals", rows=F.count("*"), toxic=F.count_if("toxic")
-        )
-        toxic_share = (seen["toxic"] + 0.5) / (seen["rows"] + 1)
-        suspects = _suspects(join_by_id(texts, originals.drop("bytes")), toxic_share)
+        sizes = {"all": total("weight"), "toxic": total("weight", F.col("toxic"))}
+        labelled, seen = measured(_weighted(join_by_id(texts, labels)), "weights", **sizes)
+        toxic_share = round((seen["toxic"] + 0.5) / (seen["all"] + 1), 9)
+
+        def with_texts(rows: DataFrame) -> DataFrame:
+            return join_by_id(texts, rows).where(F.octet_length("text") == F.col("bytes"))
+
+        leaders, lot = labelled.where("leads"), F.xxhash64("doc_id")
         toxic, clean = (
-            _sample(originals.where(F.col("toxic") == label), F.xxhash64("doc_id"), max_documents // 2, max_bytes // 2)
+            _sample(leaders.where(F.col("toxic") == label), lot, max_documents // 2, max_bytes // 2)
             for label in (True, False)
         )
-        chosen = join_by_id(texts, toxic.union(clean)).where(F.octet_length("text") == F.col("bytes"))
-        sample = chosen.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).toArrow()
+        sample = with_texts(toxic.union(clean)).groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).toArrow()
         sample = sample.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
         tokens, is_toxic = _tokens(Texts(sample["text"].combine_chunks())), sample["toxic"].to_numpy()
-        features = _features(tokens)
-        model = ChainModel.fit(features, _blame(tokens, is_toxic, suspects), tokens.offsets, _PENALTIES, steps)
-        lone, _ = _hit_chances(model.marginals(features, tokens.offsets), tokens.offsets)
-        return cls(model, _lone_weight(lone > 0.5, is_toxic, toxic_share))
+        in_toxic_texts = np.unique(tokens.hashes.view(np.int64)[is_toxic[owners_of(tokens.offsets)]])
+        counts = _word_counts(with_texts(labelled.drop("leads")), in_toxic_texts)
+        return cls(*_learn_from_labels(tokens, is_toxic, counts, toxic_share, steps))
 
     def verdict(self, text: Column | str, span_threshold: float = 0.3) -> Column:
         """A struct of the ``score`` of the whole of ``text``, and its offending ``spans`` in code points from 0.

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from muletrace.llm import queries
-from muletrace.llm.corpus import Corpus
-from muletrace.llm.crf import forward_backward
+from muletrace.llm.corpus import Corpus, in_fold
+from muletrace.llm.crf import ChainModel, chance_of_none, forward_backward
 from muletrace.llm.toxicity import ToxicityTagger
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import table
@@ -41,6 +41,26 @@ def test_marginals_equal_those_from_listing_all_taggings(coupling):
         weights = np.exp(taggings @ emissions[start:end] + coupling * both.sum(axis=1))
         assert marginals[start:end] == pytest.approx(weights @ taggings / weights.sum())
         assert pairs[start:end] == pytest.approx([0, *weights @ both / weights.sum()])
+        assert chance_of_none(emissions[start:end], coupling, np.array([0, end - start])) == pytest.approx(
+            [1 / weights.sum()]
+        )
+
+
+def test_the_fit_maximises_the_likelihood_as_found_by_listing_all_taggings():
+    rng, penalty = np.random.default_rng(26), 0.5
+    keys = rng.integers(0, 3, (30, 4))
+    tags, taggings = rng.random(keys.shape) < 0.15 + 0.3 * keys, np.array(list(product((0, 1), repeat=4)))
+
+    def log_posterior(parameters):
+        *weights, bias, coupling = parameters
+        emissions, prior = np.array(weights)[keys] + bias, penalty * np.square(weights).sum() + coupling**2
+        given = (emissions * tags).sum() + coupling * (tags[:, 1:] & tags[:, :-1]).sum()
+        every = emissions @ taggings.T + coupling * (taggings[:, 1:] * taggings[:, :-1]).sum(axis=1)
+        return given - np.log(np.exp(every).sum(axis=1)).sum() - prior / 2
+
+    model = ChainModel.fit([keys.reshape(-1)], tags.reshape(-1), np.arange(0, keys.size + 1, 4), [penalty], 400)
+    best = np.array([*model.weights, model.bias, model.coupling])
+    assert all(log_posterior(best + step) < log_posterior(best) for step in 0.02 * np.vstack([np.eye(5), -np.eye(5)]))
 
 
 def test_a_very_long_sequence_neither_overflows_nor_underflows():
@@ -89,6 +109,25 @@ def test_annotated_spans_teach_phrases_whose_words_are_harmless_alone(spark):
     assert apart.score < 0.1
 
 
+def test_very_long_labelled_texts_crowd_no_others_out_of_the_fit(spark):
+    rng = random.Random(27)
+    long = [" ".join([insulting(rng, 200, [insult])] * 3000)[:2_000_000] for insult in ["snerd"] * 3 + ["ba"] * 3]
+    texts = [*long[:3], *(insulting(rng, 60) for _ in range(40)), *long[3:], *(prose(rng, 80) for _ in range(200))]
+    labels = table(spark, LABELS, *((number, int(number < 43)) for number in range(len(texts))))
+    room = 2 * max(len(text.encode()) for text in long)
+    tagger = ToxicityTagger.from_labels(documents(spark, enumerate(texts)), labels, max_bytes=room)
+    assert all(found.score > 0.9 for found in verdicts(spark, tagger, [insulting(rng, 50, [w]) for w in INSULTS]))
+
+
+def test_a_quarter_of_the_toxic_labels_may_be_missed(spark, large_sample_dir):
+    corpus, held_out = Corpus(spark, large_sample_dir), in_fold(2, 4)
+    careless = F.when(F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0, 0).otherwise(F.col("toxic"))
+    tagger = ToxicityTagger.from_labels(corpus.documents, corpus.labels.where(~held_out).withColumn("toxic", careless))
+    judged = corpus.documents.join(corpus.labels.where(held_out), "doc_id").groupBy("toxic")
+    flagged = dict(judged.agg(F.avg((tagger.verdict("text")["score"] >= 0.3).cast("int"))).collect())
+    assert flagged[1] >= 0.9 and flagged[0] < 0.01
+
+
 def test_without_labels_nothing_is_toxic(spark):
     tagger = ToxicityTagger.from_labels(documents(spark, []), table(spark, LABELS))
     assert verdicts(spark, tagger, ["grobnik"])[0].score < 1e-9
