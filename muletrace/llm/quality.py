@@ -5,6 +5,9 @@ therefore the loss on the web text less ``prior`` times that on trusted text. Th
 below zero when a model overfits, and is then pushed back up (Kiryo and others, 2017). The prior comes from the range
 of scores that is purest in good text (Garg and others, 2021), in turns with the fit.
 
+A text is judged by its shape, and by hashed letter and word n-grams. A crawl may happen to hold no gibberish, and the
+risk would then give the n-grams no weight. So scrambled trusted texts are stirred into the unlabelled side as decoys.
+
 All unlabelled rows are used. They are dealt by hash into shards of bounded size, each shard is fitted in a task of its
 own against the trusted sample, and the models, being linear, are averaged. Only a few numbers per row are shuffled.
 """
@@ -12,8 +15,11 @@ own against the trusted sample, and the models, being linear, are averaged. Only
 from __future__ import annotations
 
 import math
+import random
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +27,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muletrace.llm.arrays import flattened, list_array, sigmoid, sums, tally_pieces
-from muletrace.llm.corpus import counted, drawn, spread, stored
+from muletrace.llm.corpus import counted, drawn, id_table, spread, stored
 from muletrace.llm.descent import minimise
-from muletrace.llm.text import Texts, batch_pieces, pieces, shingle_sets
+from muletrace.llm.familiarity import NGRAM_SIGNALS, count_ngrams, ngram_signals
+from muletrace.llm.text import WORD, Texts, batch_pieces, pieces, shingle_sets
 
-# What a text is judged by. All are shares or means, and none is tied to a language or a topic.
+# What a text is judged by. All are shares or means. Only the n-gram signals are tied to the trusted languages.
 SIGNALS = (
     "capitals",
     "digits",
@@ -39,17 +46,22 @@ SIGNALS = (
     "words_repeated_at_once",
     "word_concentration",
     "repeated_triples",
+    *NGRAM_SIGNALS,
 )
 
 # The model is linear in how far a signal lies beyond each of these many standard deviations of trusted text.
 _KNOTS = np.array([2.0, 4.0, 8.0, 16.0])
 _LEAST_DEVIATION = 0.02
-# Divided by the root of the trusted rows: the fewer they are, the more of the good text looks unusual by chance.
-_PENALTY = 0.01
+# One for each knot, since good text often passes the first. They are divided by the root of the trusted rows: the fewer
+# those are, the more of the good text looks unusual by chance.
+_PENALTIES = np.array([0.05, 0.015, 0.015, 0.015])
 _PRIOR_TURNS, _STEPS = 2, 160
+# There is at most one decoy for this many unlabelled rows.
+_ROWS_PER_DECOY = 4
+_LOWER_CASE_WORD = re.compile(r"\b[^\W\dA-Z]\w*")
 
 
-def _signals(texts: Texts) -> np.ndarray:
+def _signals(texts: Texts, ngrams: np.ndarray) -> np.ndarray:
     """One row of ``SIGNALS`` for each text."""
     words, lowered = texts.words, texts.lowered[:-8]
     word_counts, filled = np.diff(words.offsets), np.maximum(sums(words.lengths, words.offsets), 1)
@@ -71,19 +83,42 @@ def _signals(texts: Texts) -> np.ndarray:
     concentration = sums(counts * (counts - 1), offsets) / np.maximum(word_counts, 20) ** 2
     triples = np.maximum(word_counts - 2, 1)
     repeated_triples = 1 - np.maximum(np.diff(shingle_sets(words, 3)[1]), 1) / triples
-    return np.column_stack([*of_bytes, word_length, *of_words, concentration, repeated_triples])
+    of_shape = [*of_bytes, word_length, *of_words, concentration, repeated_triples]
+    return np.column_stack([*of_shape, ngram_signals(texts, ngrams)])
+
+
+def _with_lots(docs: DataFrame) -> DataFrame:
+    """Each row's ``text``, and a ``lot`` that spreads copies too."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("lot"), F.col("text").cast("string"))
+
+
+def _scrambled(texts: list[str], lots: list[int]) -> Texts:
+    """``texts`` in their own shape but without sense: with other letters, in another order, or with random words."""
+    vocabulary = sorted({word for text in texts for word in _LOWER_CASE_WORD.findall(text)})
+
+    def scramble(text: str, draw: random.Random) -> str:
+        match draw.randrange(3):
+            case 0:
+                return text.translate(str.maketrans(ascii_lowercase, "".join(draw.sample(ascii_lowercase, 26))))
+            case 1:
+                return " ".join(sorted(text.split(" "), key=lambda _: draw.random()))
+            case _:
+                return _LOWER_CASE_WORD.sub(lambda _: draw.choice(vocabulary), text)
+
+    return Texts(pa.array(list(map(scramble, texts, map(random.Random, lots))), pa.string()))
 
 
-def _signal_table(docs: DataFrame) -> DataFrame:
-    """The ``signals`` of each row with words, and a ``lot`` that spreads copies too."""
+def _signal_table(texts: DataFrame, ngrams: np.ndarray, scramble: bool = False) -> DataFrame:
+    """The ``lot`` and the ``signals`` of each of the ``texts`` that has words."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in batch_pieces(batches):
-            values = _signals(texts).astype(np.float32).reshape(-1)
-            listed = list_array(values, np.arange(len(texts) + 1) * len(SIGNALS))
-            yield pa.record_batch({"lot": rows["lot"], "signals": listed}).filter(np.diff(texts.words.offsets) > 0)
+        for rows, piece in batch_pieces(batches):
+            if scramble:
+                piece = _scrambled(rows["text"].to_pylist(), rows["lot"].to_pylist())
+            values = _signals(piece, ngrams).astype(np.float32).reshape(-1)
+            listed = list_array(values, np.arange(len(piece) + 1) * len(SIGNALS))
+            yield pa.record_batch({"lot": rows["lot"], "signals": listed}).filter(np.diff(piece.words.offsets) > 0)
 
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("lot"), F.col("text").cast("string"))
     return texts.mapInArrow(measure, "lot long, signals array<float>")
 
 
@@ -95,7 +130,7 @@ def _basis(signals: np.ndarray, centre: np.ndarray, deviation: np.ndarray) -> np
     """A one, and for each signal, direction and knot a ramp from 0 at the knot to 1 at twice the knot."""
     standard = (signals - centre) / deviation
     ramps = np.clip(np.hstack([standard, -standard])[:, :, None] / _KNOTS - 1, 0, 1)
-    return np.hstack([np.ones((len(signals), 1)), ramps.reshape(len(signals), -1)])
+    return np.hstack([np.ones((len(signals), 1)), ramps.reshape(len(signals), 2 * len(SIGNALS) * len(_KNOTS))])
 
 
 def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
@@ -123,24 +158,30 @@ def risk_gradient(weights: np.ndarray, positive: np.ndarray, unlabelled: np.ndar
     return negative_slope - prior * sigmoid(-on_positive) @ positive / len(positive)
 
 
-def _fit_shard(positive: np.ndarray, unlabelled: np.ndarray, known_prior: float | None) -> tuple[np.ndarray, float]:
-    """Weights and prior. The first turn assumes an even mixture, which is enough to rank the texts."""
-    positive, unlabelled = positive.astype(np.float32), unlabelled.astype(np.float32)
+def fit_mixture(
+    positive: np.ndarray, unlabelled: np.ndarray, decoys: np.ndarray, known_prior: float | None = None
+) -> tuple[np.ndarray, float]:
+    """Weights and prior for one shard. The first turn assumes an even mixture, which is enough to rank the texts."""
+    positive = positive.astype(np.float32)
+    stirred = np.vstack([unlabelled, decoys[: len(unlabelled) // _ROWS_PER_DECOY]], dtype=np.float32)
     start = np.zeros(positive.shape[1], np.float32)
-    penalty = np.append(0, np.full(len(start) - 1, _PENALTY / math.sqrt(len(positive)))).astype(np.float32)
+    penalty = np.append(0, np.resize(_PENALTIES, len(start) - 1) / math.sqrt(len(positive))).astype(np.float32)
 
     def fit(prior: float, steps: int) -> np.ndarray:
-        return minimise(lambda at: risk_gradient(at, positive, unlabelled, prior) + penalty * at, start, steps, 0.2)
+        diluted = prior * len(unlabelled) / len(stirred)
+        return minimise(lambda at: risk_gradient(at, positive, stirred, diluted) + penalty * at, start, steps, 0.2)
 
     prior = known_prior or 0.5
     for _ in range(0 if known_prior else _PRIOR_TURNS):
         ranking = fit(prior, _STEPS // 4)
-        prior = estimate_prior(positive @ ranking, unlabelled @ ranking)
+        prior = estimate_prior(positive @ ranking, stirred[: len(unlabelled)] @ ranking)
     return fit(prior, _STEPS), prior
 
 
-def _scores(texts: Texts, centre: np.ndarray, deviation: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    margins = (_basis(_signals(texts), centre, deviation) * weights).sum(axis=1)
+def _scores(
+    texts: Texts, ngrams: np.ndarray, centre: np.ndarray, deviation: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    margins = (_basis(_signals(texts, ngrams), centre, deviation) * weights).sum(axis=1)
     return np.where(np.diff(texts.words.offsets) > 0, sigmoid(margins), 0.0)
 
 
@@ -148,6 +189,7 @@ def _scores(texts: Texts, centre: np.ndarray, deviation: np.ndarray, weights: np
 class QualityClassifier:
     """A trained classifier. ``prior`` is the share of good text that it found in the unlabelled rows."""
 
+    ngrams: np.ndarray
     centre: np.ndarray
     deviation: np.ndarray
     weights: np.ndarray
@@ -166,28 +208,33 @@ class QualityClassifier:
 
         Both have ``doc_id`` and ``text``. The ``prior`` is estimated unless it is given. A repeated unlabelled row
         counts once, and texts without words teach nothing. If either side has no others, the classifier is undecided,
-        and scores every text with words 0.5.
+        and scores every text with words 0.5. Every language that is to be kept must be among the trusted texts.
         """
-        positive = _as_matrix(drawn(stored(_signal_table(trusted), "trusted"), max_trusted).toArrow())
-        web, rows = counted(_signal_table(spread(unlabelled)).distinct(), "signals")
+        candidates = _with_lots(trusted).where(F.col("text").rlike(WORD))
+        lots = id_table(drawn(stored(candidates.select("lot").distinct(), "lots"), max_trusted))
+        sample = spread(stored(candidates.join(lots, "lot", "left_semi").distinct(), "trusted"))
+        ngrams = count_ngrams(sample)
+        positive, decoys = (_as_matrix(_signal_table(sample, ngrams, scramble).toArrow()) for scramble in (False, True))
+        web, rows = counted(_signal_table(_with_lots(spread(unlabelled)), ngrams).distinct(), "signals")
         if not (len(positive) and rows):
             size = len(SIGNALS)
-            return cls(np.zeros(size), np.ones(size), np.zeros(1 + 2 * size * len(_KNOTS)), 0.5)
+            return cls(ngrams, np.zeros(size), np.ones(size), np.zeros(1 + 2 * size * len(_KNOTS)), 0.5)
         scale = positive.mean(axis=0), np.maximum(positive.std(axis=0), _LEAST_DEVIATION)
 
         def fit_shard(shard: pa.Table) -> pa.Table:
-            weights, found = _fit_shard(_basis(positive, *scale), _basis(_as_matrix(shard), *scale), prior)
+            sides = (_basis(signals, *scale) for signals in (positive, _as_matrix(shard), decoys))
+            weights, found = fit_mixture(*sides, prior)
             part = np.append(weights, found) * len(shard) / rows
             return pa.table({"place": np.arange(len(part)), "part": part})
 
         shards = web.withColumn("shard", F.pmod("lot", F.lit(math.ceil(rows / shard_rows)))).groupBy("shard")
         parts = shards.applyInArrow(fit_shard, "place long, part double").groupBy("place").sum("part")
         *weights, mean_prior = (mean for _, mean in sorted(parts.collect()))
-        return cls(*scale, np.round(weights, 9), mean_prior)
+        return cls(ngrams, *scale, np.round(weights, 9), mean_prior)
 
     def score(self, text: Column | str) -> Column:
         """How likely the whole of ``text`` is to be good, from 0 to 1. A null or blank text scores 0."""
-        model = self.centre, self.deviation, self.weights
+        model = self.ngrams, self.centre, self.deviation, self.weights
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:

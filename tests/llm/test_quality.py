@@ -1,4 +1,6 @@
 import random
+import re
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -6,7 +8,7 @@ from pyspark.sql import functions as F
 
 from muletrace.llm import queries
 from muletrace.llm.corpus import Corpus
-from muletrace.llm.quality import QualityClassifier, estimate_prior, risk_gradient
+from muletrace.llm.quality import QualityClassifier, estimate_prior, fit_mixture, risk_gradient
 from tests.llm.support import ODD_TEXTS, documents, prose
 
 
@@ -73,6 +75,28 @@ def test_a_clean_corpus_is_kept_whole_and_odd_texts_have_a_score(spark):
     assert odd[:3].tolist() == [0, 0, 0] and ((odd >= 0) & (odd <= 1)).all() and odd[-1] >= 0.3
 
 
+def test_gibberish_fails_although_the_crawl_had_none(spark, sample_dir):
+    rng, corpus = random.Random(28), Corpus(spark, sample_dir)
+    labelled_good = corpus.documents.join(corpus.labels.where("quality = 1"), "doc_id")
+    classifier = QualityClassifier.fit(labelled_good.where("doc_id % 3 > 0"), corpus.documents)
+    texts = [text for (text,) in labelled_good.where("doc_id % 3 = 0 AND n_chars > 500").select("text").collect()]
+    vocabulary = sorted({word for text in texts for word in re.findall(r"[^\W\d]+", text.lower())})
+
+    # Both kinds of made-up gibberish keep the capitals, digits and punctuation of a good text.
+    random_letters = [re.sub("[a-z]", lambda _: rng.choice(ascii_lowercase), text) for text in texts]
+    word_salad = [re.sub(r"\b[a-z]\w*", lambda _: rng.choice(vocabulary), text) for text in texts]
+    kept = [(scores(spark, classifier, kind) >= 0.3).mean() for kind in (texts, random_letters, word_salad)]
+    assert kept[0] > 0.98 and kept[1] == 0 and kept[2] < 0.05
+
+
+def test_the_fit_comes_near_the_posterior_that_both_labels_would_give():
+    kinds = np.eye(3)
+    positive, negative = np.repeat(kinds, [600, 400, 0], axis=0), np.repeat(kinds, [0, 300, 700], axis=0)
+    weights, prior = fit_mixture(positive, np.vstack([positive, negative]), decoys=kinds[:0])
+    assert prior == pytest.approx(0.5, abs=0.01)
+    assert 1 / (1 + np.exp(-weights)) == pytest.approx([1, 400 / 700, 0], abs=0.03)
+
+
 def test_without_examples_the_classifier_is_undecided(spark):
     some, none = documents(spark, [(1, "word")]), documents(spark, [])
     for classifier in (QualityClassifier.fit(none, some), QualityClassifier.fit(some, none)):
