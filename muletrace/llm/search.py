@@ -2,34 +2,36 @@
 
 Shards are built where the documents are read, so postings are never shuffled. Every shard is searched with the
 document count, mean length and term frequencies of the whole corpus, so its scores are final. A task takes a batch of
-queries through a run of shards and carries their thresholds along. The best k of the tasks' best k are exact.
+queries through a run of shards and carries their thresholds along. Those start from what the whole corpus is known to
+hold, and no task reports a hit below that. The best k of the tasks' best k are exact.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from muletrace.functions.arithmetic import or_zero
 from muletrace.llm.arrays import tally_pieces
 from muletrace.llm.corpus import measured, spread
 from muletrace.llm.text import batch_pieces, ids_and_texts
 from muletrace.llm.wand import Bm25, QueryBatch, Shard
 from muletrace.operators.ordering import first_per_group
+from muletrace.session import move_to, side_session
 from muletrace.sources.scratch import materialize, scratch_path
 
 _HITS = "batch long, place long, query_id long, doc_id long, score double"
 _TEXT_BYTES_PER_POSTING = 8
 _MOST_SHARDS_PER_TASK = 200
-_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# Keeps Spark from gathering rows of many megabytes into one batch, which both sides would buffer several times.
+_ONE_PAIR_AT_A_TIME = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 # One row per page and row group, and no further copy of it for a codec, a dictionary or statistics.
 _LARGE_ROWS = {
@@ -41,17 +43,6 @@ _LARGE_ROWS = {
 }
 
 
-@contextmanager
-def _one_pair_at_a_time(spark: SparkSession) -> Iterator[None]:
-    """Keep Spark from gathering rows of many megabytes into one batch, which both sides would buffer several times."""
-    before = spark.conf.get(_ARROW_BATCH_SETTING)
-    spark.conf.set(_ARROW_BATCH_SETTING, "4m")
-    try:
-        yield
-    finally:
-        spark.conf.set(_ARROW_BATCH_SETTING, before)
-
-
 def _store_large_rows(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.options(**_LARGE_ROWS).parquet(path)
@@ -83,16 +74,35 @@ def _shards(texts: DataFrame, postings: int) -> DataFrame:
     return shards.withColumn("shard", F.monotonically_increasing_id())
 
 
-def _vocabularies(shards: DataFrame) -> DataFrame:
-    """Each ``term`` of each ``shard``, with the number of its texts that hold it."""
+def _vocabularies(shards: DataFrame, bm25: Bm25, k: int) -> DataFrame:
+    """Each ``term`` of each ``shard``, with how many of its texts hold it, and its ``least`` and ``kth`` saturation."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_struct_array()):
             shard = Shard.from_bytes(row["postings"].as_py())
-            name = pa.repeat(row["shard"], len(shard.vocabulary))
-            yield pa.record_batch({"shard": name, "term": shard.vocabulary, "frequency": shard.frequencies()})
+            name, (least, kth) = pa.repeat(row["shard"], len(shard.vocabulary)), shard.saturations(bm25, k)
+            listed = {"shard": name, "term": shard.vocabulary, "frequency": shard.frequencies()}
+            yield pa.record_batch(listed | {"least": least, "kth": kth})
+
+    schema = "shard long, term long, frequency long, least float, kth float"
+    return shards.select("shard", "postings").mapInArrow(unpack, schema)
 
-    return shards.select("shard", "postings").mapInArrow(unpack, "shard long, term long, frequency long")
+
+def _batches(shards: DataFrame, queries: DataFrame, postings: int, bm25: Bm25, k: int) -> DataFrame:
+    """The queries in batches of bounded size, each with the corpus-wide ``frequencies`` and ``floors`` of its terms."""
+    texts = ids_and_texts(queries).where(F.isnotnull("doc_id"))
+    texts, whole = measured(texts, "queries", size=F.sum(F.octet_length("text")))
+    tasks = (whole["size"] or 0) // (postings * _TEXT_BYTES_PER_POSTING) + 1
+    batches = _store_large_rows(_shards(texts.coalesce(tasks), postings), "batches")
+
+    floor = F.greatest(F.max("kth"), F.when(F.sum("frequency") >= k, F.min("least")))
+    in_corpus = _vocabularies(shards, bm25, k).groupBy("term")
+    in_corpus = in_corpus.agg(F.sum("frequency").alias("frequencies"), floor.alias("floors"))
+    asked = _vocabularies(batches, bm25, k).select("shard", "term").join(in_corpus, "term", "left").fillna(0)
+    by_term = F.sort_array(F.collect_list(F.struct(*in_corpus.columns)))
+    statistics = asked.groupBy("shard").agg(*(by_term[name].alias(name) for name in ("frequencies", "floors")))
+    batches = batches.join(statistics, "shard").withColumnsRenamed({"shard": "batch", "postings": "queries"})
+    return _store_large_rows(batches.select("batch", "queries", "frequencies", "floors"), "asked")
 
 
 def _search_pairs(bm25: Bm25, k: int, pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +110,8 @@ def _search_pairs(bm25: Bm25, k: int, pairs: Iterator[pa.RecordBatch]) -> Iterat
     for pair in (row for rows in pairs for row in rows.to_struct_array()):
         if (name := pair["batch"].as_py()) not in batches:
             asked = Shard.from_bytes(pair["queries"].as_py())
-            batches[name] = QueryBatch(asked, pair["frequencies"].values.to_numpy(), bm25, k)
+            frequencies, floors = (pair[column].values.to_numpy() for column in ("frequencies", "floors"))
+            batches[name] = QueryBatch(asked, frequencies, bm25, k, floors)
         batches[name].search(Shard.from_bytes(pair["postings"].as_py()))
     for name, batch in batches.items():
         hits = batch.hits()
@@ -119,18 +130,6 @@ class SearchIndex:
         texts = ids_and_texts(spread(docs)).where(F.isnotnull("doc_id"))
         return cls(_store_large_rows(_shards(texts, shard_postings), "index"))
 
-    def _batches(self, queries: DataFrame, postings: int) -> DataFrame:
-        """The queries in batches of bounded size, each with the corpus-wide ``frequencies`` of its terms."""
-        texts = ids_and_texts(queries).where(F.isnotnull("doc_id"))
-        texts, whole = measured(texts, "queries", size=F.sum(F.octet_length("text")))
-        tasks = (whole["size"] or 0) // (postings * _TEXT_BYTES_PER_POSTING) + 1
-        batches = _store_large_rows(_shards(texts.coalesce(tasks), postings), "batches")
-        in_corpus = _vocabularies(self.shards).groupBy("term").agg(F.sum("frequency").alias("frequency"))
-        by_term = F.sort_array(F.collect_list(F.struct("term", or_zero("frequency").alias("frequency"))))
-        asked = _vocabularies(batches).drop("frequency").join(in_corpus, "term", "left")
-        batches = batches.join(asked.groupBy("shard").agg(by_term["frequency"].alias("frequencies")), "shard")
-        return _store_large_rows(batches.selectExpr("shard AS batch", "postings AS queries", "frequencies"), "asked")
-
     def search(
         self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, batch_postings: int = 1_200_000
     ) -> DataFrame:
@@ -146,11 +145,12 @@ class SearchIndex:
         shards, documents, words = self.shards.agg(F.count("*"), F.sum("documents"), F.sum("words")).first()
         bm25 = Bm25(documents or 0, words / documents if documents else 1.0, k1, b)
         runs = max(spark.sparkContext.defaultParallelism, math.ceil(shards / _MOST_SHARDS_PER_TASK))
-        with _one_pair_at_a_time(spark):
-            # Every batch of queries has to visit every shard. Tasks read both from storage, so neither is shuffled or
-            # broadcast, and a row is one pair of bounded blocks.
-            batches = self._batches(queries, batch_postings).hint("shuffle_replicate_nl")
-            pairs = self.shards.select("postings").coalesce(runs).crossJoin(batches)
-            found = materialize(pairs.mapInArrow(partial(_search_pairs, bm25, k), _HITS), "hits")
+        session = side_session(spark, _ONE_PAIR_AT_A_TIME)
+        index = move_to(session, self.shards)
+        # Every batch of queries has to visit every shard. Tasks read both from storage, so neither is shuffled or
+        # broadcast, and a row is one pair of bounded blocks.
+        batches = _batches(index, move_to(session, queries), batch_postings, bm25, k).hint("shuffle_replicate_nl")
+        pairs = index.select("postings").coalesce(runs).crossJoin(batches)
+        found = move_to(spark, materialize(pairs.mapInArrow(partial(_search_pairs, bm25, k), _HITS), "hits"))
         best = first_per_group(found, ["batch", "place"], [F.desc("score"), "doc_id"], k, "rank")
         return best.select("query_id", "rank", "doc_id", "score")

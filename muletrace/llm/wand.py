@@ -1,15 +1,17 @@
 """One shard of an inverted index, and exact top-k BM25 search in it by block-max WAND (Ding and Suel, 2011).
 
 Posting lists are cut at common document boundaries into blocks, and each block of a list has its greatest score. A
-query goes through the blocks in order, with the score of its k-th best hit so far as a rising threshold:
+query goes through the blocks in order, with a rising threshold: at first a score that k documents of the whole corpus
+are known to reach by one of its terms alone, and later that of its k-th best hit so far.
 
 1. If the block maxima of its terms add up to less than the threshold, it skips the block unread.
 2. Otherwise only its sparse lists are walked. A document is a pivot if what they give it, plus the block maxima of
    the crowded lists, reaches the threshold. That is the weighted AND.
 3. The crowded lists are read at the pivots alone, which gives their full scores and raises the threshold.
 
-The published method moves one cursor at a time. Here each step is taken for a block of queries at once, in NumPy, so
-step 3 scores the queries that have any pivot against the documents that are a pivot for any of them.
+The published method moves one cursor at a time. Here each step is taken for a block of queries at once, in NumPy. Each
+query has pivots of its own. Where a long query has so many that a matrix product is cheaper than reading them one by
+one, step 3 first narrows them down by such a product.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ _CROWDED_PAIRS = 0.004
 _MOST_CROWDED_LISTS = 1500
 # Pivots are first scored in single precision. Over that many lists, twice its error is well within this margin.
 _ROUGH_MARGIN = 0.999
+# Reading this many single scores costs about as much as a query's row of the matrix product.
+_READS_PER_PRODUCT_ROW = 4096
 _POSTINGS_PER_STEP = 60_000
 _PAIRS_PER_STEP = 128
 
@@ -48,10 +52,13 @@ class Bm25(NamedTuple):
         """The weight of terms that ``frequency`` documents hold. It is always positive."""
         return np.log1p((self.documents - frequency + 0.5) / (frequency + 0.5))
 
+    def saturation(self, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """How much of its weight a term gives documents of these ``lengths`` that hold it ``counts`` times."""
+        return counts * (self.k1 + 1) / (counts + self.k1 * (1 - self.b + self.b * lengths / self.mean_length))
+
     def scores(self, idf: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """What terms add to the scores of documents of these ``lengths`` that hold them ``counts`` times."""
-        saturation = counts * (self.k1 + 1) / (counts + self.k1 * (1 - self.b + self.b * lengths / self.mean_length))
-        return np.ceil(idf * saturation / _RESOLUTION) * _RESOLUTION
+        """What terms of the weights ``idf`` add to the scores of such documents."""
+        return np.ceil(idf * self.saturation(counts, lengths) / _RESOLUTION) * _RESOLUTION
 
 
 class Block(NamedTuple):
@@ -127,6 +134,17 @@ class Shard(NamedTuple):
         """How many of the shard's texts hold each term."""
         return np.bincount(self.list_terms, self.list_lengths).astype(np.int64)
 
+    def saturations(self, bm25: Bm25, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per term, its least saturation in the shard, and its ``k``-th greatest, or 0 if fewer texts hold it."""
+        keys = []
+        for block in self.blocks():
+            values = bm25.saturation(block.counts.astype(np.float64), self.text_lengths[block.first + block.rows])
+            # Positive floats sort as their bits do.
+            keys.append(block.terms.astype(np.int64).repeat(block.lengths) << 32 | values.astype("f4").view("i4"))
+        ordered, frequencies = np.sort(np.concatenate(keys)).astype("i4").view("f4"), self.frequencies()
+        starts = offsets_of(frequencies)
+        return ordered[starts[:-1]], ordered[np.maximum(starts[1:] - k, 0)] * (frequencies >= k)
+
     def blocks(self) -> Iterator[Block]:
         """The blocks in order."""
         starts, bounds = offsets_of(self.list_lengths), offsets_of(self.lists_per_block).tolist()
@@ -140,8 +158,8 @@ class Shard(NamedTuple):
 class TopHits:
     """The best ``k`` hits so far of each query of a block, in order. Ties go to the smaller id."""
 
-    def __init__(self, queries: int, k: int):
-        self.k, self.thresholds = k, np.full(queries, _RESOLUTION)
+    def __init__(self, seeds: np.ndarray, k: int):
+        self.k, self.thresholds = k, np.maximum(seeds * _ROUGH_MARGIN, _RESOLUTION)
         self.queries, self.ids, self.scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         self.pairs_scored = 0
 
@@ -161,7 +179,7 @@ class TopHits:
         ranks = ranges(1, np.bincount(queries))
         kept, last = order[ranks <= self.k], order[ranks == self.k]
         self.queries, self.ids, self.scores = queries[kept], ids[kept], scores[kept]
-        self.thresholds[queries[last]] = scores[last]
+        self.thresholds[queries[last]] = np.maximum(scores[last], self.thresholds[queries[last]])
 
 
 def _as_matrix(block: Block, lists: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
@@ -204,20 +222,28 @@ class _ScoredBlock:
         live, walked = np.flatnonzero(enters), enters[query]
         partial = self._walk((np.cumsum(enters) - 1)[query[walked]], of_list[walked], len(live))
         is_pivot = partial >= (hits.thresholds - crowded_bounds)[live, None]
-        asking, pivots = np.flatnonzero(is_pivot.any(axis=1)), np.flatnonzero(is_pivot.any(axis=0))
-        if not len(pivots):
+        pivot_counts = np.count_nonzero(is_pivot, axis=1)
+        if not pivot_counts.any():
             return
 
         holds, gains = _as_matrix(queries, asked[crowded]), _as_matrix(block, lists[crowded], self.scores)
-        rough = holds[live[asking]] @ gains.astype(np.float32)[pivots].T
-        walked = partial.astype(np.float32)[asking]
-        rough += walked if len(pivots) == block.size else walked.take(pivots, axis=1)
-        rows, columns = hits.contenders(live[asking], rough)
-        rows, documents = asking[rows], pivots[columns]
+        has_few = pivot_counts * gains.shape[1] <= _READS_PER_PRODUCT_ROW
+        few, many = np.flatnonzero(has_few & (pivot_counts > 0)), np.flatnonzero(~has_few)
+        rows, documents = np.divmod(np.flatnonzero(is_pivot[few]), block.size)
+        rows = few[rows]
+        hits.pairs_scored += len(rows)
+        if len(many):
+            pivots = np.flatnonzero(is_pivot[many].any(axis=0))
+            rough, walked = holds[live[many]] @ gains.astype(np.float32)[pivots].T, partial.astype(np.float32)[many]
+            rough += walked if len(pivots) == block.size else walked.take(pivots, axis=1)
+            narrowed, columns = hits.contenders(live[many], rough)
+            rows, documents = np.append(rows, many[narrowed]), np.append(documents, pivots[columns])
+
         scores = partial[rows, documents]
         for step in np.split(np.arange(len(rows)), range(_PAIRS_PER_STEP, len(rows), _PAIRS_PER_STEP)):
             scores[step] += np.einsum("ij,ij->i", holds[live[rows[step]]], gains[documents[step]])
-        hits.offer(live[rows], self.ids[documents], scores)
+        reaching = scores >= hits.thresholds[live[rows]]
+        hits.offer(live[rows[reaching]], self.ids[documents[reaching]], scores[reaching])
 
     def _walk(self, queries: np.ndarray, lists: np.ndarray, query_count: int) -> np.ndarray:
         """Queries by documents: the sum of the scores on each query's ``lists``."""
@@ -231,11 +257,18 @@ class _ScoredBlock:
 
 
 class QueryBatch:
-    """Queries, indexed like documents, on their way through shards. ``frequencies`` are those of their terms."""
-
-    def __init__(self, queries: Shard, frequencies: np.ndarray, bm25: Bm25, k: int):
-        self._queries, self._idf, self._bm25 = queries, bm25.idf(frequencies), bm25
-        self.tops = [TopHits(block.size, k) for block in queries.blocks()]
+    """Queries, indexed like documents, on their way through shards.
+
+    ``frequencies`` are those of their terms in the corpus, and ``floors`` saturations that ``k`` documents reach.
+    """
+
+    def __init__(self, queries: Shard, frequencies: np.ndarray, bm25: Bm25, k: int, floors: np.ndarray | float = 0.0):
+        self._queries, self._idf, self._bm25, self.tops = queries, bm25.idf(frequencies), bm25, []
+        assured = self._idf * floors
+        for block in queries.blocks():
+            seeds = np.zeros(block.size)
+            np.maximum.at(seeds, block.rows, assured[block.terms].repeat(block.lengths))
+            self.tops.append(TopHits(seeds, k))
 
     def search(self, shard: Shard) -> None:
         """Let the documents of one more shard compete with the hits so far."""

@@ -65,6 +65,21 @@ def test_pruning_leaves_most_documents_unscored_and_loses_no_hit():
         assert hits.pairs_scored < 0.3 * len(texts)
 
 
+def test_a_batch_of_short_queries_scores_under_a_tenth_of_all_pairs(spark, large_sample_dir):
+    texts = [text for (text,) in Corpus(spark, large_sample_dir).documents.select("text").collect()]
+    short = [" ".join(words_of(text)[-4:]) for text in texts[::20]]
+    shard, asked = shard_of(texts), shard_of(short)
+    bm25, terms = Bm25(len(texts), shard.text_lengths.mean(), 1.2, 0.75), find(shard.vocabulary, asked.vocabulary)[0]
+    seeded, unseeded = (
+        QueryBatch(asked, shard.frequencies()[terms], bm25, 10, floors)
+        for floors in (shard.saturations(bm25, 10)[1][terms], 0.0)
+    )
+    for batch in (seeded, unseeded):
+        batch.search(shard)
+    assert all(np.array_equal(seeded.hits()[name], column) for name, column in unseeded.hits().items())
+    assert seeded.tops[0].pairs_scored < min(0.1 * len(short) * len(texts), unseeded.tops[0].pairs_scored)
+
+
 def test_an_empty_side_gives_no_hits(spark):
     some, none = documents(spark, [(1, "word")]), documents(spark, [])
     assert SearchIndex.build(none).search(some).isEmpty()
