@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from muletrace.llm.corpus import join_by_id, measured, stored
-from muletrace.llm.text import word_count
+from muletrace.llm.corpus import counted, id_table, measured, stored
+from muletrace.llm.text import spaced_words, word_count
 from muletrace.operators.ordering import POSITION, SLICE, Order, sort_into_slices, with_row_number, with_running
 
 _CELL_BITS = 14
@@ -139,7 +139,29 @@ def mix(sizes: DataFrame, targets: DataFrame, block_size: int = 2048, seed: int
     return scheduled.select("slot", "offset", "source", "doc_id", "size", "epoch", "start", "length")
 
 
+def interleave(sizes: DataFrame, block_size: int = 2048, seed: int = 0) -> DataFrame:
+    """:func:`mix` that takes all of ``sizes`` once, for documents that already have the right proportions."""
+    totals = sizes.groupBy("source").agg(F.count("*").alias("documents"), F.sum("size").alias("source_size"))
+    return mix(sizes, totals.withColumn("target", F.col("source_size")), block_size, seed)
+
+
 def mixed_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each once for every epoch in which the mix ``pieces`` takes at least half of it."""
-    passes = pieces.groupBy("doc_id", "epoch", "size").agg(F.sum("length").alias("taken"))
-    return join_by_id(docs, passes.where(F.col("taken") * 2 >= F.col("size")).select("doc_id"))
+    """Exactly the words of the mix ``pieces``: a row of ``docs`` once for every epoch in which it is taken.
+
+    Where a source's target ends within a document, that row's ``text`` ends there too, and its ``n_chars`` follow. Of
+    rows that share an id, the one that :func:`document_sizes` has measured is taken, and a hash of the row breaks ties.
+    """
+    repeated, count = counted(docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1"), "repeated")
+    if count:
+        row = F.struct(*docs.columns)
+        measured_row = F.max_by(row, F.struct(word_count("text"), "source", F.xxhash64(F.to_json(row)))).alias("row")
+        winners = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(measured_row).select("row.*")
+        docs = winners.unionByName(docs.join(repeated, "doc_id", "left_anti"))
+
+    passes = pieces.groupBy("doc_id", "epoch", "size").agg(F.nullif(F.sum("length"), F.col("size")).alias("_cut_at"))
+    taken = docs.join(id_table(passes.select("doc_id", "_cut_at")), "doc_id")
+    is_cut, cut = F.isnotnull("_cut_at"), F.array_join(F.slice(spaced_words("text"), 1, F.col("_cut_at")), "")
+    changes = {"text": cut, "n_chars": F.length(cut)}
+    return taken.select(
+        [F.when(is_cut, changes[n]).otherwise(F.col(n)).alias(n) if n in changes else n for n in docs.columns]
+    )

@@ -1,7 +1,8 @@
 """Packing documents into training sequences of several permitted lengths, by variable-capacity best fit.
 
 Only sizes are shuffled. Pieces are dealt by hash into shards of bounded size, so every shard sees the same spread of
-sizes, and splitting the problem costs about one underfilled sequence per shard.
+sizes, and splitting the problem costs about one underfilled sequence per shard. Where sources are to stay evenly
+interleaved, the shards are consecutive windows of their schedule instead.
 """
 
 from __future__ import annotations
@@ -15,14 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from muletrace.llm.corpus import measured
-from muletrace.llm.text import word_count, words
+from muletrace.llm.corpus import measured, stored
+from muletrace.llm.mixing import interleave
+from muletrace.llm.text import spaced_words, word_count
+from muletrace.operators.joins import lookup
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 
 Packing = tuple[list[int], list[int], list[int]]
 
-_LAYOUT = "sequence_id long, capacity long, offset long, doc_id long, copy long, start long, length long"
+_ROW = ("doc_id", "version", "copy")
+_LAYOUT = ", ".join(f"{name} long" for name in ("sequence_id", "capacity", "offset", *_ROW, "start", "length"))
 
 
 def training_costs(lengths: Sequence[int] = LENGTHS, overhead: float = 64, attention: float = 2**-16) -> dict:
@@ -64,64 +68,114 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> Packing:
     return min(trials, key=lambda packing: sum(costs[capacity] for capacity in packing[2]))
 
 
-def pack(
-    docs: DataFrame, costs: Mapping[int, float] | None = None, size: Column | None = None, shard_pieces: int = 20_000
-) -> DataFrame:
-    """Place every token of ``docs`` in exactly one sequence. ``costs`` maps each permitted length to its cost.
-
-    A row says that ``length`` tokens from token ``start`` of ``doc_id`` lie at ``offset`` in sequence
-    ``sequence_id``, whose length is ``capacity``. Only documents that exceed the longest sequence are cut. ``size``
-    counts a document's tokens, by default its words.
-
-    Null and empty texts take no room and have no row. Rows that repeat an id and a size are all packed, and told
-    apart by ``copy``; null is an id like any other. Pieces of equal length are placed in the order of their ids, so
-    the result depends on the rows alone.
-    """
+def _checked(costs: Mapping[int, float] | None) -> dict[int, float]:
     costs = dict(training_costs() if costs is None else costs)
     if not costs or min(costs) < 1:
         raise ValueError("At least one sequence length is needed, and all must be positive.")
-    longest = max(costs)
+    return costs
+
+
+def _identity() -> list[Column]:
+    """An id, and a ``version`` that tells different texts under that id apart."""
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version")]
+
+
+def _rows(docs: DataFrame, size: Column | None, longest: int, per_task: int, *keep: str) -> tuple[DataFrame, int]:
+    """``_ROW``, ``size`` and the columns ``keep`` of each row that has tokens, and how many pieces they all make."""
     size = word_count("text") if size is None else size.cast("long")
     sizes, whole = measured(
-        docs.groupBy(F.col("doc_id").cast("long").alias("doc_id"), size.alias("size")).count(),
+        docs.groupBy(*_identity(), size.alias("size"), *keep).count(),
         "sizes",
         pieces=F.sum(F.col("count") * F.ceil(F.col("size") / longest)),
         most_copies=F.max("count"),
     )
-    shards = max(1, math.ceil((whole["pieces"] or 0) / shard_pieces))
     last = F.col("count") - 1
-    runs = sizes.where("size > 0").withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(shard_pieces))))
-    if (whole["most_copies"] or 0) > shard_pieces:
+    runs = sizes.where("size > 0").withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(per_task))))
+    if (whole["most_copies"] or 0) > per_task:
         runs = runs.repartition("doc_id", "size", "first")
-    pieces = (
-        runs.withColumn("copy", F.explode(F.sequence("first", F.least(F.col("first") + shard_pieces - 1, last))))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(longest))))
-        .select("doc_id", "copy", "start", F.least(F.col("size") - F.col("start"), F.lit(longest)).alias("length"))
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "copy", "start", "length"), F.lit(shards)))
-    )
+    rows = runs.withColumn("copy", F.explode(F.sequence("first", F.least(F.col("first") + per_task - 1, last))))
+    return rows.select(*_ROW, "size", *keep), whole["pieces"] or 0
+
 
-    def pack_shard(shard: pa.Table) -> pa.Table:
-        identity = ["doc_id", "copy", "start"]
-        shard = shard.sort_by([("length", "descending"), *((name, "ascending") for name in identity)])
-        bins, offsets, capacities = map(np.array, best_fit(shard["length"].to_pylist(), costs))
-        places = {"sequence_id": bins * shards + shard["shard"][0].as_py(), "capacity": capacities[bins]}
-        return pa.table(places | {"offset": offsets} | {name: shard[name] for name in (*identity, "length")})
+def _cut(spans: DataFrame, longest: int) -> DataFrame:
+    """The spans of tokens from ``begin`` to ``end`` as pieces, each with a ``start`` and a ``length`` that fits."""
+    starts = F.explode(F.sequence("begin", F.col("end") - 1, F.lit(longest)))
+    length = F.least(F.col("end") - F.col("start"), F.lit(longest))
+    return spans.withColumn("start", starts).withColumn("length", length)
 
-    return pieces.groupBy("shard").applyInArrow(pack_shard, _LAYOUT)
+
+def _pack_shard(shard: pa.Table, costs: Mapping[int, float], shard_step: int, bin_step: int) -> pa.Table:
+    """Best fit by falling length. Bins are numbered in the order in which the pieces that opened them are ``due``."""
+    shard = shard.sort_by([("length", "descending"), *((name, "ascending") for name in ("due", *_ROW, "start"))])
+    bins, offsets, capacities = map(np.array, best_fit(shard["length"].to_pylist(), costs))
+    in_turn = np.argsort(shard["due"].to_numpy()[offsets == 0], kind="stable")
+    numbers = np.argsort(in_turn) * bin_step + shard["shard"][0].as_py() * shard_step
+    places = {"sequence_id": numbers[bins], "capacity": capacities[bins], "offset": offsets}
+    return pa.table(places | {name: shard[name] for name in (*_ROW, "start", "length")})
+
+
+def pack(
+    docs: DataFrame, costs: Mapping[int, float] | None = None, size: Column | None = None, shard_pieces: int = 20_000
+) -> DataFrame:
+    """Place every token of ``docs`` in exactly one sequence. ``costs`` maps each permitted length to its cost.
+
+    A row says that ``length`` tokens from token ``start`` of ``doc_id`` lie at ``offset`` in sequence
+    ``sequence_id``, whose length is ``capacity``. Only documents that exceed the longest sequence are cut. ``size``
+    counts a document's tokens, by default its words.
+
+    Null and empty texts take no room and have no row. Rows that share an id are all packed, and told apart by the
+    ``version`` of their text and by ``copy``; null is an id like any other. Pieces of equal length are placed in the
+    order of their ids, so the result depends on the rows alone.
+    """
+    costs = _checked(costs)
+    rows, pieces = _rows(docs, size, max(costs), shard_pieces)
+    shards = max(1, math.ceil(pieces / shard_pieces))
+    spans = rows.withColumns({"begin": F.lit(0), "due": F.lit(0)}).withColumnRenamed("size", "end")
+    dealt = _cut(spans, max(costs)).withColumn("shard", F.pmod(F.xxhash64(*_ROW, "start"), F.lit(shards)))
+    return dealt.groupBy("shard").applyInArrow(lambda shard: _pack_shard(shard, costs, 1, shards), _LAYOUT)
+
+
+def pack_interleaved(
+    docs: DataFrame,
+    costs: Mapping[int, float] | None = None,
+    size: Column | None = None,
+    block_size: int = 2048,
+    window_slots: int = 256,
+) -> DataFrame:
+    """:func:`pack`, such that every stretch of ascending ``sequence_id`` has each ``source`` in its overall share.
+
+    The rows follow the schedule of :func:`muletrace.llm.mixing.interleave`, and each window of ``window_slots`` blocks
+    is packed by itself. A document is also cut where it runs over into the next window. Ids have gaps, and the ids of
+    window n start at n times the tokens that a window can hold.
+    """
+    costs, room = _checked(costs), block_size * window_slots
+    rows, _ = _rows(docs, size, max(costs), room, "source")
+    scheduled = interleave(rows.select(F.struct(*_ROW).alias("doc_id"), "source", "size"), block_size)
+    spans = scheduled.groupBy("doc_id", "source", F.expr(f"slot div {window_slots}").alias("shard")).agg(
+        F.min("start").alias("begin"),
+        F.max(F.col("start") + F.col("length")).alias("end"),
+        F.min("slot").alias("first_slot"),
+        ((F.max("slot") + 1 - F.min("slot")) / F.sum("length")).alias("slots_per_token"),
+    )
+    due = F.col("first_slot") + (F.col("start") - F.col("begin")) * F.col("slots_per_token")
+    dealt = _cut(spans, max(costs)).select("doc_id.*", "shard", "start", "length", due.alias("due"))
+    return dealt.groupBy("shard").applyInArrow(lambda shard: _pack_shard(shard, costs, room, 1), _LAYOUT)
 
 
 def packed_sequences(docs: DataFrame, layout: DataFrame) -> DataFrame:
     """Fill a ``layout`` of words with the texts: per ``sequence_id``, its ``capacity``, ``doc_ids`` and ``texts``.
 
-    Each id must stand for one text.
+    A piece keeps the white space between and after its words. Rows that share an id each give their own text.
     """
-    placed = layout.groupBy("doc_id").agg(F.collect_list(F.struct(*layout.columns)).alias("pieces"))
-    texts = docs.select(F.col("doc_id").alias("text_id"), "text").dropDuplicates(["text_id"])
+    place = F.struct("sequence_id", "capacity", "offset", "start", "length")
+    placed = layout.groupBy(F.struct("doc_id", "version").alias("row"), "copy")
+    placed = stored(placed.agg(F.collect_list(place).alias("pieces")), "placed")
+    texts = docs.select(F.struct(*_identity()).alias("row"), "text").distinct()
     pieces = (
-        placed.join(texts, F.col("doc_id").eqNullSafe(F.col("text_id")))
-        .select(words("text").alias("words"), "pieces")
-        .select("words", F.inline("pieces"))
-        .withColumn("text", F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " "))
+        lookup(placed, texts, "row")
+        .select("row.doc_id", spaced_words("text").alias("words"), "pieces")
+        .select("doc_id", "words", F.inline("pieces"))
+        .withColumn("text", F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), ""))
     )
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text")))
     return pieces.groupBy("sequence_id", "capacity").agg(

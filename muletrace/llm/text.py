@@ -30,6 +30,11 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
+def spaced_words(text: Column | str) -> Column:
+    """The words of ``text``, each with the white space after it, so that any run of them joins to a passage."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"{WORD}[\x20\x09-\x0D]*"), 0)
+
+
 def word_count(text: Column | str) -> Column:
     """The number of words of ``text``."""
     return F.size(words(text)).cast("long")

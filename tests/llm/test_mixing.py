@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -8,6 +9,7 @@ from tests.llm.support import run_sql, with_clashing_columns
 from tests.support import assert_same_rows, final_plan, table, tuples
 
 SCHEMA = "doc_id long, source string, text string"
+PIECES = "slot long, offset long, source string, doc_id long, size long, epoch int, start long, length long"
 BLOCK = 16
 
 
@@ -71,6 +73,23 @@ def test_slots_hold_whole_blocks_and_every_stretch_has_the_right_shares(mixed):
         assert all(abs(order[:end].count(source) - n * end / len(order)) < 4 for source, n in totals.items())
 
 
+def test_slots_go_where_the_van_der_corput_points_fall(mixed):
+    _, targets, pieces = mixed
+    in_order = sorted(targets.collect(), key=lambda row: (row.source is not None, row.source))
+    owners = [row.source for row in in_order for _ in range(math.ceil(math.floor(row.target + 0.5) / BLOCK))]
+    bits = (len(owners) - 1).bit_length()
+    points = {slot: int(f"{slot:0{bits}b}"[::-1], 2) for slot in range(2**bits)}
+    expected = {slot: owners[point] for slot, point in points.items() if point < len(owners)}
+    assert {piece.slot: piece.source for piece in pieces} == expected
+
+
+def test_the_mixed_rows_hold_exactly_the_words_of_the_mix_also_under_repeated_ids(spark, docs, mixed):
+    rows = mixing.mixed_documents(docs, table(spark, PIECES, *mixed[2]))
+    assert rows.columns == docs.columns
+    held = Counter((row.doc_id, row.source) for row in rows.collect() for _ in row.text.split())
+    assert held == Counter((piece.doc_id, piece.source) for piece in mixed[2] for _ in range(piece.length))
+
+
 def test_the_mix_depends_on_the_seed_but_not_on_partitioning(mixed):
     sizes, targets, pieces = mixed
     again = mixing.mix(sizes.repartition(5), targets, BLOCK)

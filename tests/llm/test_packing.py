@@ -2,14 +2,16 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from muletrace.llm import queries
-from muletrace.llm.packing import best_fit, pack, packed_sequences
+from muletrace.llm.packing import best_fit, pack, pack_interleaved, packed_sequences
 from muletrace.llm.tokens import token_count
 from tests.llm.support import ODD_TEXTS, documents, prose, words_of
-from tests.support import tuples
+from tests.support import table, tuples
 
 COSTS = {16: 20.0, 32: 35.0, 64: 80.0}
 
@@ -23,6 +25,45 @@ def test_bins_open_at_the_least_cost_per_token_and_shrink_to_their_contents():
     assert best_fit([15, 30, 30], COSTS)[2] == [16, 32, 32]
 
 
+def plain_best_fit_cost(lengths: list[int], least_opened: int) -> float:
+    """Look through all open bins for every item."""
+    bins = []
+    for number, length in enumerate(lengths):
+        if not (fitting := [held for held in bins if held["size"] - held["used"] >= length]):
+            sizes = [size for size in COSTS if size >= max(length, least_opened)]
+            fitting = [{"size": min(sizes, key=lambda size: COSTS[size] / min(size, sum(lengths[number:]))), "used": 0}]
+            bins += fitting
+        min(fitting, key=lambda held: held["size"] - held["used"])["used"] += length
+    return sum(min(cost for size, cost in COSTS.items() if size >= held["used"]) for held in bins)
+
+
+@given(st.lists(st.integers(1, 64), max_size=40))
+def test_best_fit_costs_what_the_plain_search_costs(lengths):
+    cheapest = min(plain_best_fit_cost(lengths, least_opened) for least_opened in COSTS)
+    assert sum(COSTS[capacity] for capacity in best_fit(lengths, COSTS)[2]) == cheapest
+
+
+def test_every_stretch_of_interleaved_sequences_has_the_shares_of_the_whole(spark):
+    rng, shares = random.Random(30), {"books": 1 / 2, None: 1 / 3, "chat": 1 / 6}
+    rows = [(1, "books", prose(rng, 9000))]
+    rows += [(number % 150, None, "w " * 20) for number in range(300)] + [(None, "chat", "w " * 6)] * 500
+    docs = table(spark, "doc_id long, source string, text string", *rows)
+    sources = dict(docs.select(F.xxhash64("text"), "source").collect())
+    layout = sorted(pack_interleaved(docs, COSTS, block_size=32, window_slots=32).collect())
+
+    tokens = [sources[piece.version] for piece in layout for _ in range(piece.length)]
+    distinct = {(*piece[3:6], piece.start + n) for piece in layout for n in range(piece.length)}
+    assert len(distinct) == len(tokens) == 18_000
+    for stretch in (tokens[start : start + 3000] for start in range(0, 15_001, 500)):
+        assert {source: stretch.count(source) / 3000 for source in shares} == pytest.approx(shares, abs=0.06)
+
+
+def test_rows_that_share_an_id_each_give_their_own_text(spark):
+    docs = documents(spark, [(1, "a\nb "), (1, "c d"), (1, "c d"), (None, "e")])
+    [sequence] = packed_sequences(docs, pack(docs, COSTS)).collect()
+    assert tuples(zip(sequence.doc_ids, sequence.texts)) == tuples(docs.select("doc_id", "text"))
+
+
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(2)

@@ -42,15 +42,22 @@ def test_each_filter_drops_its_own_kind_and_keeps_rows_unchanged(outputs):
     assert {row.doc_id for row in outputs["quality"]} == {*CLEAN, *COPIES, *TOXIC}
     assert {row.doc_id for row in outputs["toxicity"]} == {*CLEAN, *COPIES}
     assert sorted(row.doc_id for row in outputs["near_duplicates"]) == list(CLEAN)
-    assert all(set(outputs[name]) <= set(outputs["input"]) for name, _ in corpus_pipeline.STAGES[:-1])
+    assert all(set(outputs[name]) <= set(outputs["input"]) for name, _ in corpus_pipeline.STAGES[:3])
+
+
+def test_the_mix_changes_no_row_but_the_last_of_a_source(outputs):
+    cut, texts = set(outputs["mixing"]) - set(outputs["input"]), {row.doc_id: row.text for row in outputs["input"]}
+    assert len(cut) == len({row.source for row in cut})
+    assert all(texts[row.doc_id].startswith(row.text) and row.n_chars == len(row.text) for row in cut)
 
 
 def test_the_mix_has_the_weights_and_all_of_it_is_packed(outputs):
     by_source = Counter(row.source for row in outputs["mixing"] for _ in words_of(row.text))
-    assert by_source["b"] / by_source["a"] == pytest.approx(2, abs=0.05)
-    assert by_source[None] / by_source["a"] == pytest.approx(3, abs=0.4)
-    packed = Counter(piece.doc_id for piece in outputs["packing"] for _ in range(piece.length))
-    assert packed == Counter(row.doc_id for row in outputs["mixing"] for _ in words_of(row.text))
+    assert by_source["b"] / by_source["a"] == pytest.approx(2, abs=0.001)
+    assert by_source[None] / by_source["a"] == pytest.approx(3, abs=0.001)
+    pieces = [piece for sequence in outputs["packing"] for piece in zip(sequence.doc_ids, sequence.texts)]
+    packed = Counter((doc_id, word) for doc_id, text in pieces for word in words_of(text))
+    assert packed == Counter((row.doc_id, word) for row in outputs["mixing"] for word in words_of(row.text))
 
 
 def test_an_empty_corpus_goes_through_every_stage(spark, tmp_path):
