@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, de-duplicate, mix and pack.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of the corpus. The two filters
-learn from that corpus and its labels. Every stage but the last returns the columns that it was given.
+learn from that corpus and its labels. Every stage but the last returns the columns that it was given, whatever they
+are called. Texts of any length are read whole, and no rows give no rows.
 
     python corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
@@ -23,33 +24,52 @@ from muletrace.sources.scratch import materialize, temporary_scratch
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what does not read like the documents that are labelled good."""
+    """Drop what does not read like the documents that are labelled good.
+
+    Null and blank texts go, and a score right at the threshold stays. Each row is judged by its text alone, so
+    repeated rows stay or go together. Without any good label, every text with words stays.
+    """
     corpus = Corpus(spark, sf_dir)
     trusted = join_by_id(corpus.documents, corpus.labels.where(F.col("quality") == 1).select("doc_id"), "left_semi")
     return QualityClassifier.fit(trusted, corpus.documents).keep_good(docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have a toxic span."""
+    """Drop the documents that have a toxic span.
+
+    Null and blank texts stay, and a score right at the threshold goes. Repeated rows stay or go together. Without any
+    toxic label, every row stays.
+    """
     corpus = Corpus(spark, sf_dir)
     return ToxicityTagger.from_labels(corpus.documents, corpus.labels).drop_toxic(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    """Keep the first of each group of documents whose five-word shingles have a Jaccard similarity of 0.8 or more.
+
+    Null and blank texts link with nothing and stay. Rows without an id go, and of rows that share one, that with the
+    most shingles stands for it.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the sources weights of 1, 2, 3, 1, ... at the same total size. A document comes up to three times."""
+    """Give the sources weights of 1, 2, 3, 1, ... at the same total size. A document comes up to three times.
+
+    Each source gives its target to the word, so its last row may be cut short. Null is a source like any other. Texts
+    without words and rows without an id go, and rows that share an id count once.
+    """
     sizes = mixing.document_sizes(docs)
     pieces = mixing.mix(sizes, mixing.source_targets(sizes, mixing.cycling_weights(sizes)))
     return mixing.mixed_documents(docs, pieces)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every word of every row in a training sequence."""
-    return packing.pack(docs)
+    """Put every word of every row in a training sequence, with the sources evenly interleaved along ``sequence_id``.
+
+    Repeated rows and rows without an id are packed like any other, and texts without words take no room.
+    """
+    return packing.packed_sequences(docs, packing.pack_interleaved(docs))
 
 
 STAGES = [
@@ -70,7 +90,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main() -> None:
-    """Run the pipeline and write the layout of the sequences as Parquet."""
+    """Run the pipeline and write the sequences as Parquet."""
     parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
     parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the result")
