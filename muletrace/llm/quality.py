@@ -17,8 +17,9 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from string import ascii_lowercase
 
 import numpy as np
@@ -92,29 +93,32 @@ def _with_lots(docs: DataFrame) -> DataFrame:
     return docs.select(F.xxhash64("doc_id", "text").alias("lot"), F.col("text").cast("string"))
 
 
-def _scrambled(texts: list[str], lots: list[int]) -> Texts:
-    """``texts`` in their own shape but without sense: with other letters, in another order, or with random words."""
-    vocabulary = sorted({word for text in texts for word in _LOWER_CASE_WORD.findall(text)})
+def _some_words(sample: DataFrame, texts: int = 500, words: int = 30_000) -> list[str]:
+    """Lower-case words for decoys, of which a rare one is as likely as a common one."""
+    found = F.explode(F.regexp_extract_all("text", F.lit(r"(?<!\p{L})[\p{Ll}\p{Lo}]{1,30}"), 0))
+    vocabulary = sample.orderBy("lot").limit(texts).select(found.alias("word")).distinct()
+    return vocabulary.orderBy(F.xxhash64("word")).limit(words).toArrow()["word"].to_pylist() or [""]
 
-    def scramble(text: str, draw: random.Random) -> str:
-        match draw.randrange(3):
-            case 0:
-                return text.translate(str.maketrans(ascii_lowercase, "".join(draw.sample(ascii_lowercase, 26))))
-            case 1:
-                return " ".join(sorted(text.split(" "), key=lambda _: draw.random()))
-            case _:
-                return _LOWER_CASE_WORD.sub(lambda _: draw.choice(vocabulary), text)
 
-    return Texts(pa.array(list(map(scramble, texts, map(random.Random, lots))), pa.string()))
+def _scrambled(vocabulary: list[str], text: str, lot: int) -> str:
+    """``text`` in its own shape but without sense: with other letters, in another order, or with random words."""
+    draw = random.Random(lot)
+    match draw.randrange(3):
+        case 0:
+            return text.translate(str.maketrans(ascii_lowercase, "".join(draw.sample(ascii_lowercase, 26))))
+        case 1:
+            return " ".join(sorted(text.split(" "), key=lambda _: draw.random()))
+        case _:
+            return _LOWER_CASE_WORD.sub(lambda _: draw.choice(vocabulary), text)
 
 
-def _signal_table(texts: DataFrame, ngrams: np.ndarray, scramble: bool = False) -> DataFrame:
-    """The ``lot`` and the ``signals`` of each of the ``texts`` that has words."""
+def _signal_table(texts: DataFrame, ngrams: np.ndarray, change: Callable[[str, int], str] | None = None) -> DataFrame:
+    """The ``lot`` and the ``signals`` of each of the ``texts`` that has words, after any ``change`` to it."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, piece in batch_pieces(batches):
-            if scramble:
-                piece = _scrambled(rows["text"].to_pylist(), rows["lot"].to_pylist())
+            if change:
+                piece = Texts(pa.array([change(row["text"], row["lot"]) for row in rows.to_pylist()]))
             values = _signals(piece, ngrams).astype(np.float32).reshape(-1)
             listed = list_array(values, np.arange(len(piece) + 1) * len(SIGNALS))
             yield pa.record_batch({"lot": rows["lot"], "signals": listed}).filter(np.diff(piece.words.offsets) > 0)
@@ -214,7 +218,10 @@ class QualityClassifier:
         lots = id_table(drawn(stored(candidates.select("lot").distinct(), "lots"), max_trusted))
         sample = spread(stored(candidates.join(lots, "lot", "left_semi").distinct(), "trusted"))
         ngrams = count_ngrams(sample)
-        positive, decoys = (_as_matrix(_signal_table(sample, ngrams, scramble).toArrow()) for scramble in (False, True))
+        positive, decoys = (
+            _as_matrix(_signal_table(sample, ngrams, change).toArrow())
+            for change in (None, partial(_scrambled, _some_words(sample)))
+        )
         web, rows = counted(_signal_table(_with_lots(spread(unlabelled)), ngrams).distinct(), "signals")
         if not (len(positive) and rows):
             size = len(SIGNALS)
