@@ -18,13 +18,14 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from muletrace.llm.text import words
-
 # A k-mer is one long: a hash in the high bits, and its position, from 1, in the low ones.
 _POSITION_BITS = 31
 _POSITION = (1 << _POSITION_BITS) - 1
 _HASH_BITS = 64 - _POSITION_BITS
 
+# The Unicode blocks of Thai, Lao, Burmese, Khmer, the kana and the Han characters, which are written without spaces.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u9FFF"
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however many array elements ``body`` uses it for."""
@@ -87,17 +88,23 @@ def _ring_entries(kmers: Column, numbers: Column, seed: int, entries: int, order
 
 
 def characters(text: Column | str) -> Column:
-    """The code points of ``text``: the tokens to use for short texts, and for scripts without spaces."""
+    """The code points of ``text``: the tokens to use for short texts."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit("(?s)."), 0)
 
 
+def words_or_signs(text: Column | str) -> Column:
+    """The words of ``text``, but each character on its own in scripts that have no spaces."""
+    token = rf"[^\x20\x09-\x0D{_UNSPACED}]+|[{_UNSPACED}]"
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(token), 0)
+
+
 def fingerprint(
     text: Column | str,
     k: int = 2,
     order: int = 2,
     rings: int = 2,
     entries_per_ring: int = 32,
-    tokens: Callable[[Column | str], Column] = words,
+    tokens: Callable[[Column | str], Column] = words_or_signs,
 ) -> Column:
     """The fingerprint of the whole of ``text``, as ``rings * entries_per_ring`` integers.
 

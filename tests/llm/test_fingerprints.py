@@ -1,9 +1,12 @@
 import random
+import struct
 from collections import Counter
+from functools import reduce
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from muletrace.llm.fingerprints import as_hex, characters, fingerprint, likeness
 from tests.llm.support import ODD_TEXTS, documents, edited, prose
@@ -31,6 +34,36 @@ def collision_chance(one: str, other: str) -> float:
     return agreeing / len(list(combinations(first.keys() | second, 2)))
 
 
+def selections(text: str) -> list[list[int]]:
+    """For each entry at the default settings, the places of the two word pairs that it selects, in text order."""
+
+    def place(*parts: bytes) -> int:
+        digest = reduce(lambda seed, part: xxh64_intdigest(part, seed), parts, 42)
+        return (digest + 2**63) % 2**64 - 2**63 >> 31 << 31
+
+    words = text.encode().split()
+    pairs = [place(*words[at : at + 2]) for at in range(len(words) - 1)]
+    numbered = [pair | pairs[: at + 1].count(pair) for at, pair in enumerate(pairs)]
+    chosen = []
+    for ring in range(2):
+        places = [place(struct.pack("<i", ring), struct.pack("<q", pair)) for pair in numbered]
+        for point in range(-(2**63), 2**63, 2**59):
+            nearest = sorted(places, key=lambda at: (at - point) % 2**64)[:2]
+            chosen.append([at for at in places if at in nearest])
+    return chosen
+
+
+def test_a_fingerprint_is_the_hashes_of_what_a_plain_search_selects(spark):
+    text = prose(random.Random(31), 300) + " ba ba ba ba"
+    expected = table(spark, "every array<array<long>>", [selections(text)]).selectExpr("transform(every, t -> hash(t))")
+    assert documents(spark, [(1, text)]).select(fingerprint("text")).first()[0] == expected.first()[0]
+
+
+def test_one_changed_character_hardly_matters_in_a_script_without_spaces(spark):
+    text = "".join(map(chr, random.Random(32).choices(range(0x4E00, 0x5600), k=2000)))
+    assert likenesses(spark, [(text, f"{text[:1000]}字{text[1001:]}")])[0] > 0.9
+
+
 def test_likeness_estimates_the_exact_collision_chance(spark):
     rng = random.Random(3)
     text = prose(rng, 400)
