@@ -73,7 +73,7 @@ class StructuringRuns(TransferStreamJob):
             )
             .withColumn("day", from_instant(F.col("window.start")))
         )
-        return [self._on_change(days, self._rebuild_runs)]
+        return [self._on_change(days, self._rebuild_runs, cached=True)]
 
     def _rebuild_runs(self, batch: int, changed_days: DataFrame) -> None:
         senders = self._days.commit(batch, changed_days).select("account_id")

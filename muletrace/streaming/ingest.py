@@ -35,17 +35,13 @@ class FeedIngest(StreamJob):
         return self._table("skipped", "delivery_id bigint, n_skipped bigint")
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
-        return [self._on_change(source, self._sort_lines)]
+        return [self._on_change(source, self._sort_lines, cached=True)]
 
     def _sort_lines(self, batch: int, lines: DataFrame) -> None:
         skipped = lines.where(is_skipped()).groupBy("delivery_id").agg(F.count("*").alias("n_skipped"))
-        lines.persist()
-        try:
-            self.transfers.commit(batch, parse_transfers(lines, "delivery_id"))
-            self.quarantine.commit(batch, rejected_lines(lines, "delivery_id"))
-            self._skipped.commit(batch, skipped)
-        finally:
-            lines.unpersist()
+        self.transfers.commit(batch, parse_transfers(lines, "delivery_id"))
+        self.quarantine.commit(batch, rejected_lines(lines, "delivery_id"))
+        self._skipped.commit(batch, skipped)
 
     def result(self) -> DataFrame:
         """Per delivery, what the stored tables say became of its lines, and the time range of its transfers."""

@@ -103,10 +103,21 @@ class StreamJob(ABC):
         """Append a stream to the Parquet table ``output``."""
         return self._writer(rows, output).format("parquet").start(self._path(output))
 
-    def _on_change(self, rows: DataFrame, apply: Callable[[int, DataFrame], object]) -> StreamingQuery:
-        """Call ``apply`` with each batch's number and its new or changed rows."""
-        writer = self._writer(rows, "main").outputMode("update")
-        return writer.foreachBatch(lambda changed, batch: apply(batch, changed)).start()
+    def _on_change(
+        self, rows: DataFrame, apply: Callable[[int, DataFrame], object], cached: bool = False
+    ) -> StreamingQuery:
+        """Call ``apply`` with each batch's number and its new or changed rows.
+
+        Those should be ``cached`` if they are read more than once, which a write that sorts them does too.
+        """
+
+        def take(changed: DataFrame, batch: int) -> None:
+            try:
+                apply(batch, changed.persist() if cached else changed)
+            finally:
+                changed.unpersist()
+
+        return self._writer(rows, "main").outputMode("update").foreachBatch(take).start()
 
 
 class TransferStreamJob(StreamJob):

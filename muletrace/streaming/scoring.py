@@ -42,7 +42,7 @@ class RiskScores(TransferStreamJob):
             their_graph_features = graph_features.join(touched, "account_id", "left_semi")
             self._scores.commit(batch, model.score(behaviour.with_graph_features(features, their_graph_features)))
 
-        return [self._on_change(behaviour.tally(self._clean(source)), rescore)]
+        return [self._on_change(behaviour.tally(self._clean(source)), rescore, cached=True)]
 
     def result(self) -> DataFrame:
         return self._scores.read()
