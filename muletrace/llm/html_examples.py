@@ -13,7 +13,7 @@ import re
 from muletrace.llm.html_blocks import block_features, page_blocks
 
 # In a fragment, {+40} stands for about 40 words of content and {-40} for as many of boilerplate. [...] is a link.
-_TITLES = ("<h1>{+8}</h1>",) * 5 + ("<h1>{+3}.</h1>", "<h1>[{+7}]</h1>", "<header><h1>{+9}</h1></header>", "")
+_TITLES = ("<h1>{+8}</h1>",) * 5 + ("<h1>{+3}.</h1>", "<h1>[{+7}]</h1>", "<h1>{+1}</h1>", "")
 _PARAGRAPHS = (
     "<p>{+70}.</p>",
     "<p>{+35}.</p><p>{+3}.</p>",
@@ -39,7 +39,10 @@ _UNLIKELY_CONTENT = (
     "<ol><li>[{+5}] {+4}.<li>[{+3}] {+6}<li>{+2} [{+6}].</ol>",
     "<table><tr><th>{+1}<th>{+2}<tr><td>{+1}<td>{+7}<tr><td>[{+2}]<td>{+1}</table>",
     "<figure><figcaption>{+9}</figcaption></figure>",
-    "<dl><dt>{+1}<dd>{+15}.</dl><div>{+3}</div>",
+    "<dl><dt>{+1}<dd>{+15}.</dl>",
+    "<div>{+3}</div>",
+    "<div>{+9}</div><div>{+12}.</div>",
+    "<h3>{+2}</h3>",
 )
 # Sections whose topic sounds like furniture.
 _MISLEADING_CONTENT = (
@@ -62,12 +65,20 @@ _TEASERS = (
     ("aside", "div class=related-posts", "div id=related", "div class=more-on-social", "div class=share"),
     ("<ul><li>[{-7}]<li>[{-9}]<li>[{-5}]</ul>", "<ul><li>[{-1}]<li>[{-2}?]<li>[{-1}]<li>[{-3}!]</ul>"),
 )
-_SIGNPOST = (("div id=related", "aside"), ("<h3>{-2}</h3><li>[{-6}]<li>[{-8}].<li>[{-6}]",))
+_SIGNPOST = (
+    ("div id=related", "aside", "nav"),
+    ("<h3>{-2}</h3><li>[{-6}]<li>[{-8}].<li>[{-6}]", "<h3>[{-6}]</h3><h3>[{-8}]</h3>", "<p>[{-2}]<p>[{-5}.]<p>[{-1}]"),
+)
 # Boilerplate that reads like content. It is only used where the markup tells it apart.
 _CHATTER = (
     ("section id=comments", "div class=cookie-notice", "aside", "form", "div hidden", "div class='adSlot wide'"),
-    ("<h2>{-2}</h2><p>{-45}.<p>{-10}.", "<p>{-35} [{-2}].</p>", "<div>[{-2}] {-3}</div>{-70}.", "<h1>{-2}</h1>"),
+    ("<h2>{-2}</h2><p>{-45}.<p>{-10}.", "<p>{-35} [{-2}].</p>", "<div>[{-2}] {-3}</div>{-70}.", "<p>[{-3}]</p>"),
+)
+_MASTHEAD = (
+    ("div id=masthead", "div role=banner", "aside"),
+    ("<h1>{-5}</h1>", "<h1>[{-2}]</h1><p>{-6}</p>", "<h1>[{-7}]</h1><p>{-30}.</p>"),
 )
+_OTHER_STORIES = (("div",), tuple(fragment.replace("+", "-") for fragment in _PARAGRAPHS + _UNLIKELY_CONTENT))
 _INLINE_ADVERTS = ("<p>{+20} <span class=ad>{-5}</span> {+9}.</p>", "<ins class=advert>{-12}.</ins>")
 _ARTICLE_TAGS = ("article", "article", "main", "div class=post-content")
 
@@ -88,9 +99,10 @@ def _outline(draw: random.Random, names_article: bool, names_furniture: bool) ->
     body += draw.sample(_UNLIKELY_CONTENT, draw.randrange(4) * names_article)
     body += draw.sample(_INLINE_ADVERTS, draw.randrange(2) * names_furniture)
     draw.shuffle(body)
-    body.insert(names_article and draw.random() < 0.2, draw.choice(_TITLES))
+    body.insert(names_article and draw.random() < 0.4, draw.choice(_TITLES))
     article = _within(draw.choice(_ARTICLE_TAGS) if names_article else "div", "".join(body))
     around = [_MENU, _SMALL_PRINT, _SMALL_PRINT, _SIGNPOST, *[_CHATTER] * (names_article + names_furniture)]
+    around += [_MASTHEAD] * names_furniture + [_OTHER_STORIES] * 3 * names_article
     return "".join([*boilerplate(around, draw.randrange(4)), article, *boilerplate(around, draw.randrange(4))])
 
 

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 import time
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from muletrace.llm import queries
 from muletrace.llm.corpus import Corpus
-from muletrace.llm.html_blocks import TEXT_FEATURES, block_features, page_blocks
+from muletrace.llm.html_blocks import FEATURES, TEXT_FEATURES, block_features, page_blocks
 from muletrace.llm.html_extraction import BlockClassifier, describe_blocks, extract
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
 from tests.support import table
@@ -126,6 +127,18 @@ def test_an_article_loses_its_furniture_and_nothing_else(classifier, markup, tex
         assert extract(classifier.tree, html) == f"The title\n{around}\n{text}\n{around}"
 
 
+def test_the_tree_has_no_stray_leaf_where_the_evidence_is_clear(classifier):
+    def verdicts(node, **known: tuple) -> set[bool]:
+        if isinstance(node, bool):
+            return {node}
+        low, high = known.get(FEATURES[node.feature], (-math.inf, math.inf))
+        branches = [node.at_most] * (low <= node.threshold) + [node.above] * (high > node.threshold)
+        return set().union(*(verdicts(branch, **known) for branch in branches))
+
+    assert verdicts(classifier.tree, in_article=(1, 1), in_furniture=(0, 1), link_density=(0, 0.5)) == {True}
+    assert verdicts(classifier.tree, in_article=(-1, 0), in_furniture=(2, 2)) == {False}
+
+
 def test_a_tree_that_has_seen_no_labels_keeps_everything(spark):
     none = describe_blocks(table(spark, "page_id long, html string")).withColumn("label", F.lit(1))
     assert extract(BlockClassifier.fit(none).tree, "<nav>menu</nav><p>text") == "menu\ntext"
