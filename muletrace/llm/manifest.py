@@ -91,7 +91,7 @@ def audit_copy(docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence
 
     The ``state`` of each ``doc_id`` is ``unproven`` if a proof of it does not lead to ``root``, ``missing`` if only the
     manifest has it, ``added`` if only the copy has it, ``changed`` if its rows differ in content or in number, and
-    otherwise ``intact``.
+    otherwise ``intact``. A row that has been taken out of both is only noticed by computing the copy's own root.
     """
     listed = manifest.select("doc_id", "leaf", F.lit(1).alias("listed"), (fold("leaf") == root).alias("is_proven"))
     held = docs.select("doc_id", leaf_digest(fields), F.lit(0), F.lit(True))

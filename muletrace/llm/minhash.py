@@ -26,7 +26,7 @@ from muletrace.llm.arrays import flattened, list_array, offsets_of, owners_of, r
 from muletrace.llm.components import smallest_reachable
 from muletrace.llm.corpus import id_table, join_by_id, lookup_by_hash, spread, stored
 from muletrace.llm.odd_sketches import Sketcher, differing_bits
-from muletrace.llm.shingles import compared_rows, set_table
+from muletrace.llm.shingles import compared_rows, reaches, set_table
 from muletrace.llm.text import batch_pieces, ids_and_texts, shingle_sets
 from muletrace.llm.tiles import Forest, deal_into_parts, search_tiles
 from muletrace.operators.joins import lookup
@@ -152,9 +152,7 @@ def minhash_components(
     sets = set_table(texts.join(wanted, "doc_id", "left_semi"), width).join(wanted, ["doc_id", "digest"])
     sets = stored(sets.dropDuplicates(["doc_id"]).join(signed.select("doc_id", "sketch"), "doc_id"), "sets")
     members = sets.select("doc_id", "sketch", "shingles", F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight"))
-    shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
-    both = F.size("shingles").cast("long") + F.size("pivot_shingles")
-    is_confirmed = is_close & (shared * (threshold.numerator + threshold.denominator) >= both * threshold.numerator)
+    is_confirmed = is_close & reaches("shingles", "pivot_shingles", threshold)
     confirm = partial(verify, threshold=threshold)
     roots = _connect(sets.select("doc_id", "cell"), members, is_confirmed, confirm, tile_shingles)
 
