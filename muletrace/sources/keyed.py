@@ -56,7 +56,7 @@ class ReadCost(NamedTuple):
 
 
 def write_by_key(rows: DataFrame, folder: str, key: str, then_by: Sequence[str] = ()) -> None:
-    """Store ``rows`` in ``folder`` for :class:`KeyedScan`. The rows of one key are divided and sorted ``then_by``."""
+    """Store ``rows`` in a new ``folder`` for :class:`KeyedScan`. A key's rows are divided and sorted ``then_by``."""
     spark, order = rows.sparkSession, [F.xxhash64(key), key, *then_by]
     rows_per_group = int(spark.conf.get(ROWS_PER_GROUP_SETTING, "10000"))
     options = {
@@ -67,7 +67,7 @@ def write_by_key(rows: DataFrame, folder: str, key: str, then_by: Sequence[str]
         f"parquet.bloom.filter.fpp#{key}": _FALSE_POSITIVE_RATE,
     }
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.write.options(**options).parquet(folder, mode="overwrite")
+    ordered.write.options(**options).parquet(folder)
 
     stored, sizes = spark.read.schema(rows.schema).parquet(folder), Observation()
     ranges = stored.groupBy(F.col("_metadata.file_name").alias("name")).agg(

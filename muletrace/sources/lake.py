@@ -66,17 +66,22 @@ class Lake:
         """Store ``df`` as Snappy Parquet in place of the table's last version, and return the stored table.
 
         A replacement is written aside and takes the table's name only when it is complete, so a failed write costs
-        nothing and ``df`` may read the table. The last version is kept below ``_replaced/``.
+        nothing and ``df`` may read the table. The last version is set aside.
         """
         target = f"_staging/{uuid.uuid4().hex}" if self.has(table) else table
         df.write.parquet(self.path(target), compression="snappy")
         if target != table:
             # Should the job stop between the two moves, this note leads readers to the new version.
             files.write_json(self.spark, self._successor_note(table), target)
-            files.move(self.spark, self.path(table), self.path(f"_replaced/{table}/{uuid.uuid4().hex}"))
+            self.set_aside(table)
             files.move(self.spark, self.path(target), self.path(table))
         return self.spark.read.schema(df.schema).parquet(self.path(table))
 
+    def set_aside(self, name: str) -> None:
+        """Make ``name`` free, and keep whatever it held below ``_replaced/``."""
+        if self.has(name):
+            files.move(self.spark, self.path(name), self.path(f"_replaced/{name}/{uuid.uuid4().hex}"))
+
     def _successor_note(self, table: str) -> str:
         return self.path(f"_stages/successors/{table}.json")
 

@@ -121,11 +121,11 @@ class VersionedTable:
             rows = self._newest(self._scan(absorbed).unionByName(rows))
         if not kept:
             rows = rows.where(~F.col("_is_removed"))
+        self.lake.set_aside(f"{self.name}/version={version}")
         if self.cluster_by:
             write_by_key(rows, self._folder(version), self.cluster_by, self.key)
         else:
-            writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*self.partition_by)
-            writer.parquet(self._folder(version), mode="overwrite")
+            rows.write.partitionBy(*self.partition_by).parquet(self._folder(version))
         files.write_json(spark, marker, Commit(version, [*kept, version], note)._asdict())
         return self._current(self._scan([version]).where(F.col("_written_in") == version), [version])
 
