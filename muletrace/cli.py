@@ -155,6 +155,11 @@ def _refresh(lake: Lake, options: Options) -> DataFrame:
     return _first_alerts(daily.refresh_alerts(lake, loads, _fx_rates(lake, options), *model, **settings))
 
 
+def _withdrawn(lake: Lake, _: Options) -> DataFrame:
+    """List the evidence of issued alerts that has been withdrawn by a correction."""
+    return lake.write("queries/withdrawn_evidence", daily.withdrawn_evidence(lake))
+
+
 def _check_bronze(lake: Lake, options: Options) -> DataFrame:
     """Fail if a file of one day in Bronze is too small, too old, or no longer in storage."""
     limits = BronzeLimits(options.min_bytes, options.max_age_hours)
@@ -306,6 +311,7 @@ _COMMANDS = {
     "history": (_history, ("accounts",)),
     "daily": (_daily, ("feed", "rates", "min-bytes", "max-age-hours")),
     "refresh": (_refresh, ("new-loads", "corrections", "rates", "trees", "run-name", "queue-size")),
+    "withdrawn": (_withdrawn, ()),
     "merge": (_merge, ("loads", "corrections", "rates")),
     "query": (_query, ("name", "inputs")),
     "stream": (_stream, ("job", "inbox", "rates", "state-partitions", "files-per-batch", "interval")),
