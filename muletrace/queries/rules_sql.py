@@ -68,3 +68,15 @@ SELECT account_id, count(tx_id) AS n_evidence,
     coalesce(array_to_string(list(tx_id ORDER BY tx_id)[:5], ','), '') AS supporting_tx_ids
 FROM alerted LEFT JOIN evidence USING (account_id) GROUP BY account_id
 """
+
+ALERT_DRILL_THROUGH = f"""
+WITH RECURSIVE {REASONS},
+queue AS (
+    SELECT account_id, row_number() OVER (ORDER BY count(reason) DESC, account_id) AS place
+    FROM behaviour LEFT JOIN reasons USING (account_id) GROUP BY account_id QUALIFY place <= 1000
+)
+SELECT DISTINCT printf('SAR-%05d', place) AS candidate_id, account_id, tx_id, ts,
+    CASE WHEN is_self_loop THEN 'self' WHEN sent THEN 'out' ELSE 'in' END AS direction,
+    if(sent, to_account, from_account) AS counterparty, amount_usd, payment_format
+FROM queue JOIN sides USING (account_id)
+"""

@@ -10,13 +10,20 @@ from importlib import import_module
 from importlib.util import find_spec
 from inspect import signature
 from pathlib import Path
+from statistics import mean
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from muletrace import schemas
+from muletrace.model.risk_model import Boosting
+from muletrace.plans.daily import refresh_alerts
 from muletrace.queries.catalogue import all_queries
+from muletrace.queries.upstream import QUICK_TREES
+from muletrace.queries.upstream_sql import BEHAVIOUR
+from muletrace.sources.inputs import Inputs
+from tests.support import assert_same_rows, run_sql, tuples
 
 _ALERT = """candidate_id string, account_id string, network_id bigint, risk_score double, total_flow_usd double,
     explanation string, supporting_tx_ids string, status string, label int"""
@@ -46,11 +53,6 @@ SHAPES = {
         cyclic_accounts bigint, largest_scc bigint, communities bigint, largest_community bigint""",
     ),
     "rule_ranked_alerts": (1, _ALERT),
-    "alert_drill_through": (
-        3,
-        """candidate_id string, account_id string, tx_id bigint, ts timestamp_ntz, direction string,
-        counterparty string, amount_usd double, payment_format string""",
-    ),
     "detection_evaluation": (
         0,
         """attempts bigint, truth_transfers bigint, truth_accounts bigint, covered_accounts bigint,
@@ -159,6 +161,9 @@ SHAPES = {
     "approx_bank_active_accounts": (2, "bank string, activity_date date, est_day bigint, est_week bigint"),
 }
 
+# These run at their defaults on the larger sample, and their values are tested too. They take longest, so start first.
+AT_DEFAULTS = ("boosting_round_curve", "alert_queue_refresh", "model_retraining_history")
+
 
 def checked_plan(df):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", df._jdf.queryExecution().sparkPlan().toString())
@@ -166,7 +171,7 @@ def checked_plan(df):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
+def results(request, spark, sample_dir):
     folder, write = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"), DataFrameWriter.parquet
 
     def checked_write(writer, *arguments, **keywords):
@@ -174,13 +179,15 @@ def results(request, spark):
         write(writer, *arguments, **keywords)
 
     def run(query):
-        result = query(spark, folder, **({"trees": 2} if "trees" in signature(query).parameters else {}))
+        quickly = {"trees": 2} if "trees" in signature(query).parameters else {}
+        result = query(spark, sample_dir) if query.__name__ in AT_DEFAULTS else query(spark, folder, **quickly)
         return checked_plan(result).schema, result.collect()
 
     own = [item for item in request.session.items if item.module is request.module and "results" in item.fixturenames]
+    names = sorted({item.callspec.params["name"] for item in own}, key=lambda name: (name not in AT_DEFAULTS, name))
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
         patch.setattr(DataFrameWriter, "parquet", checked_write)
-        yield {name: pool.submit(run, all_queries()[name]) for name in (item.callspec.params["name"] for item in own)}
+        yield {name: pool.submit(run, all_queries()[name]) for name in names}
         pool.shutdown(cancel_futures=True)
 
 
@@ -192,6 +199,35 @@ def test_every_query_has_a_shape_here_or_a_statement_in_sql():
 
 @pytest.mark.parametrize("name", SHAPES)
 def test_query_has_its_shape(results, name):
-    (key_width, columns), (schema, rows) = SHAPES[name], results.pop(name).result()
+    (key_width, columns), (schema, rows) = SHAPES[name], results[name].result()
     assert schema.simpleString() == StructType.fromDDL(columns).simpleString()
     assert 0 < len(rows) == len({row[:key_width] for row in rows})
+
+
+@pytest.mark.parametrize("name", ["boosting_round_curve"])
+def test_the_curve_has_all_400_trees_and_beats_chance_threefold(results, name):
+    curve = sorted(results[name].result()[1])
+    best = max(curve, key=lambda row: (row.auprc, -row.trees))
+    assert [row.trees for row in curve] == list(range(1, 401))
+    assert [row for row in curve if row.is_best] == [best] and best.auprc > curve[0].auprc
+    assert all(row.auprc >= 3 * row.test_positives / row.test_accounts for row in curve[9:])
+
+
+@pytest.mark.parametrize("name", ["model_retraining_history"])
+def test_both_trainings_beat_chance_threefold_and_reload_unchanged(results, name):
+    earlier, later = runs = sorted(results[name].result()[1])
+    assert (earlier.is_latest, later.is_latest) == (False, True) and earlier.train_accounts < later.train_accounts
+    for run in runs:
+        assert run.reloaded_auprc == pytest.approx(run.auprc, abs=1e-9)
+        assert run.auprc >= 3 * run.test_positives / run.test_accounts
+
+
+@pytest.mark.parametrize("name", ["alert_queue_refresh"])
+def test_the_first_queue_owes_nothing_to_later_loads_and_both_are_enriched(spark, sample_dir, lake, results, name):
+    issued, inputs = results[name].result()[1], Inputs(spark, sample_dir)
+    early_loads = inputs.transfers.where("ingest_date <= '2022-09-07'")
+    alone = refresh_alerts(lake, early_loads, inputs.fx_rates, Boosting(QUICK_TREES))
+    assert_same_rows([alert for alert in issued if alert.run_no == 1], alone)
+
+    [(base_rate,)] = tuples(run_sql(sample_dir, f"WITH {BEHAVIOUR} SELECT avg(label) FROM behaviour"))
+    assert all(mean(alert.label for alert in issued if alert.run_no == run_no) >= 2 * base_rate for run_no in (1, 2))
