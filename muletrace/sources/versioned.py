@@ -84,6 +84,13 @@ class VersionedTable:
         live = [version for version in self.last_commit().live if version > after]
         return self._current(self._scan(live).where(F.col("_written_in") > after), live)
 
+    def unmerged(self) -> DataFrame:
+        """The rows of all live versions with their ``written_in``. A caller that groups by key anyway saves a shuffle.
+
+        It is for tables from which nothing is ever removed.
+        """
+        return self._scan(self.last_commit().live).select(*self.columns, F.col("_written_in").alias("written_in"))
+
     def commit(self, version: int, rows: DataFrame, note: Any = None, removed: DataFrame | None = None) -> DataFrame:
         """Store ``rows`` as ``version``, in place of any earlier attempt at it, and return them as stored.
 
