@@ -90,11 +90,11 @@ def _cells(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _with_groups(routes: DataFrame, sets: DataFrame, closeness: Fraction) -> DataFrame:
     """Add each class's ``copies`` and ``group``: its pivot if their similarity reaches ``closeness``, or itself."""
-    own = routes.withColumn("pivot", F.get("cells", 0)).join(sets.select("doc_id", "copies", "shingles"), "doc_id")
-    pivots = sets.select("doc_id", "shingles").toDF("pivot", "pivot_shingles")
-    pivots = pivots.join(routes.select(F.get("cells", 0).alias("pivot")).distinct(), "pivot")
+    assigned = id_table(routes.select("doc_id", F.get("cells", 0).alias("pivot")))
+    pivots = sets.select("doc_id", "shingles").toDF("pivot", "pivot_shingles").join(assigned, "pivot", "left_semi")
     group = F.when(reaches("shingles", "pivot_shingles", closeness), F.col("pivot")).otherwise(F.col("doc_id"))
-    return lookup(own, pivots, "pivot").select(*routes.columns, "copies", group.alias("group"))
+    groups = lookup(sets.join(assigned, "doc_id"), pivots, "pivot").select("doc_id", "copies", group.alias("group"))
+    return routes.join(groups, "doc_id")
 
 
 def _search_tile(tile: pa.Table, threshold: Fraction, count_links: bool) -> pa.Table:
