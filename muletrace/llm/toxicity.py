@@ -132,10 +132,11 @@ def _suspects(counts: pa.Table, toxic_share: float) -> pa.Table:
     """Words that toxic documents hold far more often than by chance, with the log likelihood ratio as ``evidence``.
 
     Labellers miss some toxic documents, so no word need be precise in itself. Each is held against the word with the
-    best lower confidence bound on its precision.
+    best lower bound on its precision, which is Wilson's at three standard deviations.
     """
     toxic, clean = counts["toxic"].to_numpy(), counts["clean"].to_numpy()
-    holders = toxic + clean
+    # A word of just one among millions of near copies weighs next to nothing.
+    holders = np.maximum(toxic + clean, 1e-9)
     precision = toxic / holders
     lower_bound = (toxic + 4.5 - 3 * np.sqrt(toxic * (1 - precision) + 2.25)) / (holders + 9)
     surest = precision[lower_bound.argmax()] if len(counts) else 1.0
