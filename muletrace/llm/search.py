@@ -29,6 +29,7 @@ from muletrace.sources.scratch import materialize, scratch_path
 _HITS = "batch long, place long, query_id long, doc_id long, score double"
 _TEXT_BYTES_PER_POSTING = 8
 _MOST_SHARDS_PER_TASK = 200
+_IDS_PER_PARTITION = 1 << 33
 
 # Keeps Spark from gathering rows of many megabytes into one batch, which both sides would buffer several times.
 _ONE_PAIR_AT_A_TIME = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
@@ -150,7 +151,11 @@ class SearchIndex:
         # Every batch of queries has to visit every shard. Tasks read both from storage, so neither is shuffled or
         # broadcast, and a row is one pair of bounded blocks.
         batches = _batches(index, move_to(session, queries), batch_postings, bm25, k).hint("shuffle_replicate_nl")
-        pairs = index.select("postings").coalesce(runs).crossJoin(batches)
+        in_runs = index.select("postings").coalesce(runs).withColumn("place", F.monotonically_increasing_id())
+        # A task meets all its batches with its first shard, and need not be handed them again.
+        is_first = F.col("place") % _IDS_PER_PARTITION == 0
+        once = {name: F.when(is_first, F.col(name)) for name in ("queries", "frequencies", "floors")}
+        pairs = in_runs.crossJoin(batches).withColumns(once)
         found = move_to(spark, materialize(pairs.mapInArrow(partial(_search_pairs, bm25, k), _HITS), "hits"))
         best = first_per_group(found, ["batch", "place"], [F.desc("score"), "doc_id"], k, "rank")
         return best.select("query_id", "rank", "doc_id", "score")

@@ -52,13 +52,14 @@ class Bm25(NamedTuple):
         """The weight of terms that ``frequency`` documents hold. It is always positive."""
         return np.log1p((self.documents - frequency + 0.5) / (frequency + 0.5))
 
-    def saturation(self, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """How much of its weight a term gives documents of these ``lengths`` that hold it ``counts`` times."""
-        return counts * (self.k1 + 1) / (counts + self.k1 * (1 - self.b + self.b * lengths / self.mean_length))
+    def saturations(self, block: Block, text_lengths: np.ndarray) -> np.ndarray:
+        """How much of its term's weight each posting of a ``block`` gives. ``text_lengths`` are those of its shard."""
+        damping = self.k1 * (1 - self.b + self.b * text_lengths[block.first :][: block.size] / self.mean_length)
+        return block.counts * float(self.k1 + 1) / (block.counts + damping[block.rows])
 
-    def scores(self, idf: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """What terms of the weights ``idf`` add to the scores of such documents."""
-        return np.ceil(idf * self.saturation(counts, lengths) / _RESOLUTION) * _RESOLUTION
+    def scores(self, block: Block, text_lengths: np.ndarray, idf: np.ndarray) -> np.ndarray:
+        """What each posting adds to the score of its document, given the ``idf`` of each list."""
+        return np.ceil((idf / _RESOLUTION).repeat(block.lengths) * self.saturations(block, text_lengths)) * _RESOLUTION
 
 
 class Block(NamedTuple):
@@ -138,7 +139,7 @@ class Shard(NamedTuple):
         """Per term, its least saturation in the shard, and its ``k``-th greatest, or 0 if fewer texts hold it."""
         keys = []
         for block in self.blocks():
-            values = bm25.saturation(block.counts.astype(np.float64), self.text_lengths[block.first + block.rows])
+            values = bm25.saturations(block, self.text_lengths)
             # Positive floats sort as their bits do.
             keys.append(block.terms.astype(np.int64).repeat(block.lengths) << 32 | values.astype("f4").view("i4"))
         ordered, frequencies = np.sort(np.concatenate(keys)).astype("i4").view("f4"), self.frequencies()
@@ -156,7 +157,7 @@ class Shard(NamedTuple):
 
 
 class TopHits:
-    """The best ``k`` hits so far of each query of a block, in order. Ties go to the smaller id."""
+    """The best ``k`` hits so far of each query of a block, the best first. Ties go to the smaller id."""
 
     def __init__(self, seeds: np.ndarray, k: int):
         self.k, self.thresholds = k, np.maximum(seeds * _ROUGH_MARGIN, _RESOLUTION)
@@ -173,12 +174,15 @@ class TopHits:
 
     def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Take in hits with their exact ``scores``, and raise the thresholds."""
-        queries, ids = np.append(self.queries, queries), np.append(self.ids, ids)
-        scores = np.append(self.scores, scores)
+        is_rival = np.bincount(queries, minlength=len(self.thresholds))[self.queries] > 0
+        held = self.queries, self.ids, self.scores
+        queries, ids, scores = (np.append(old[is_rival], new) for old, new in zip(held, (queries, ids, scores)))
         order = np.lexsort((ids, -scores, queries))
         ranks = ranges(1, np.bincount(queries))
         kept, last = order[ranks <= self.k], order[ranks == self.k]
-        self.queries, self.ids, self.scores = queries[kept], ids[kept], scores[kept]
+        self.queries, self.ids, self.scores = (
+            np.append(old[~is_rival], new[kept]) for old, new in zip(held, (queries, ids, scores))
+        )
         self.thresholds[queries[last]] = np.maximum(scores[last], self.thresholds[queries[last]])
 
 
@@ -264,8 +268,8 @@ class QueryBatch:
 
     def __init__(self, queries: Shard, frequencies: np.ndarray, bm25: Bm25, k: int, floors: np.ndarray | float = 0.0):
         self._queries, self._idf, self._bm25, self.tops = queries, bm25.idf(frequencies), bm25, []
-        assured = self._idf * floors
-        for block in queries.blocks():
+        self._blocks, assured = list(queries.blocks()), self._idf * floors
+        for block in self._blocks:
             seeds = np.zeros(block.size)
             np.maximum.at(seeds, block.rows, assured[block.terms].repeat(block.lengths))
             self.tops.append(TopHits(seeds, k))
@@ -273,16 +277,14 @@ class QueryBatch:
     def search(self, shard: Shard) -> None:
         """Let the documents of one more shard compete with the hits so far."""
         query_terms, is_asked = find(self._queries.vocabulary, shard.vocabulary)
-        query_blocks = list(self._queries.blocks())
         for block in shard.blocks():
             rows, terms = slice(block.first, block.first + block.size), query_terms[block.terms]
             asked = np.flatnonzero(is_asked[block.terms])
             list_of = np.full(len(self._idf), -1)
             list_of[terms[asked]] = asked
-            idf, lengths = np.repeat(self._idf[terms], block.lengths), shard.text_lengths[rows][block.rows]
-            scores = self._bm25.scores(idf, block.counts.astype(np.float64), lengths)
+            scores = self._bm25.scores(block, shard.text_lengths, self._idf[terms])
             scored = _ScoredBlock(block, shard.ids[rows], scores, list_of)
-            for query_block, top in zip(query_blocks, self.tops):
+            for query_block, top in zip(self._blocks, self.tops):
                 scored.search(query_block, top)
 
     def hits(self) -> dict[str, np.ndarray]:
