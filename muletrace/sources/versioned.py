@@ -13,6 +13,7 @@ from muletrace.sources import files
 from muletrace.sources.keyed import KeyedScan, ReadCost, write_by_key
 from muletrace.sources.lake import Lake
 from muletrace.sources.literal import literal_table
+from muletrace.sources.zones import index_zones, paths_holding
 
 
 class Commit(NamedTuple):
@@ -38,7 +39,8 @@ class VersionedTable:
     still use them; only those in the last marker's ``live`` list have to be kept. There must be one writer at a time.
 
     With ``cluster_by``, a key column, each version is laid out by :mod:`muletrace.sources.keyed` and not partitioned.
-    Reading some keys then costs about what those keys hold.
+    Reading some keys then costs about what those keys hold. With ``serial``, a key column of numbers that are issued
+    in order, the layout stays the writer's, and :mod:`muletrace.sources.zones` says which files such a read must open.
     """
 
     lake: Lake
@@ -48,6 +50,7 @@ class VersionedTable:
     partition_by: tuple[str, ...] = ()
     fold: int = 16
     cluster_by: str | None = None
+    serial: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -69,8 +72,7 @@ class VersionedTable:
         the versions are merged.
         """
         live = self.last_commit(before).live
-        is_keyed = live and keys is not None and self.cluster_by in keys.columns
-        rows = self._keyed_scan(live, keys).rows() if is_keyed else self._scan(live)
+        rows = self._scan_for(live, keys) if live and keys is not None else self._scan(live)
         return self._current(rows if where is None else rows.where(where), live, keys)
 
     def fetch(self, keys: DataFrame) -> tuple[DataFrame, ReadCost]:
@@ -133,6 +135,9 @@ class VersionedTable:
             write_by_key(rows, self._folder(version), self.cluster_by, self.key)
         else:
             rows.write.partitionBy(*self.partition_by).parquet(self._folder(version))
+        if self.serial:
+            written = spark.read.schema(self._stored_schema).parquet(self._folder(version))
+            index_zones(written, self._folder(version), self.serial, len(self.partition_by))
         files.write_json(spark, marker, Commit(version, [*kept, version], note)._asdict())
         return self._current(self._scan([version]).where(F.col("_written_in") == version), [version])
 
@@ -156,10 +161,21 @@ class VersionedTable:
         return f"{self.schema}, _written_in bigint, _is_removed boolean"
 
     def _scan(self, versions: list[int]) -> DataFrame:
-        if not versions:
+        return self._scan_paths(list(map(self._folder, versions)))
+
+    def _scan_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return literal_table(self.lake.spark, [], self._stored_schema)
         reader = self.lake.spark.read.schema(self._stored_schema).option("basePath", self.lake.path(self.name))
-        return reader.parquet(*map(self._folder, versions)).select(*self.columns, "_written_in", "_is_removed")
+        return reader.parquet(*paths).select(*self.columns, "_written_in", "_is_removed")
+
+    def _scan_for(self, versions: list[int], keys: DataFrame) -> DataFrame:
+        """As few rows of the ``versions`` as the table's layout allows, with all rows of the ``keys`` among them."""
+        if self.cluster_by in keys.columns:
+            return self._keyed_scan(versions, keys).rows()
+        if self.serial in keys.columns:
+            return self._scan_paths(paths_holding(keys.select(self.serial), list(map(self._folder, versions))))
+        return self._scan(versions)
 
     def _keyed_scan(self, versions: list[int], keys: DataFrame) -> KeyedScan:
         values = keys.select(F.col(self.cluster_by).cast(StructType.fromDDL(self.schema)[self.cluster_by].dataType))

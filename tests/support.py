@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from muletrace import schemas
@@ -71,6 +72,15 @@ def feed(spark: SparkSession, *transfers: Transfer) -> DataFrame:
     return literal_table(spark, transfers, schemas.TRANSFERS)
 
 
+def many_transfers(spark: SparkSession, days: int, rows_a_day: int, load: date = NOON.date()) -> DataFrame:
+    """One load of transfers that are a second apart from each noon on. The senders are numbered in that order."""
+    fields = {field.name: F.lit(value).cast(field.dataType) for field, value in zip(schemas.TRANSFERS, Transfer())}
+    seconds = f"id div {rows_a_day} * 86400 + id % {rows_a_day}"
+    fields["ts"] = F.expr(f"timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ '{NOON}')")
+    fields |= {"from_acct": F.col("id").cast("string"), "ingest_date": F.lit(load)}
+    return spark.range(days * rows_a_day).withColumns(fields).drop("id")
+
+
 def write_inputs(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write a folder of input tables. Those that are not given are empty, except for the rates."""
     tables.setdefault("fx_rates", RATES.items())
