@@ -72,27 +72,42 @@ def _real_paths(candidates: DataFrame, legs: DataFrame) -> DataFrame:
     return lookup(lookup(candidates.distinct(), entering, ["src", "via"]), leaving, ["dst", "via"])
 
 
+def _kinds(hub_legs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each end with its ``kind`` and its number of ``hubs``, and the legs of each kind as if it were an account.
+
+    Ends with the same hubs are of one kind. Two sums of hashes name it, so the hubs are never gathered into one row.
+    """
+    sums = [F.sum(F.xxhash64(F.lit(seed), "via").cast("decimal(20,0)")) for seed in (0, 1)]
+    ends = hub_legs.groupBy(_END).agg(F.concat_ws(" ", *sums).alias("kind"), F.count("*").alias("hubs"))
+    ends = materialize(ends, "ends")
+    examples = ends.groupBy("inbound", "kind").agg(F.min("account").alias("account"))
+    legs = lookup(hub_legs, examples, _END).withColumns({"account": F.col("kind"), "payload": F.lit(0)})
+    return ends, materialize(legs.drop("kind"), "kinds")
+
+
+def _shared_hubs(pairs: DataFrame, kind_legs: DataFrame) -> DataFrame:
+    """The hubs that the two kinds of any of the ``pairs`` have in common. The kind with fewer hubs proposes them."""
+    kinds = pairs.select("src_kind", "dst_kind", F.col("src_hubs") <= F.col("dst_hubs")).toDF("src", "dst", "inbound")
+    proposers = kinds.distinct().withColumn("account", F.when(F.col("inbound"), F.col("src")).otherwise(F.col("dst")))
+    proposed = lookup(kind_legs, proposers, _END).select("src", "dst", "via")
+    return _real_paths(proposed, kind_legs).select("src", "dst", "via").toDF("src_kind", "dst_kind", "via")
+
+
 def _hub_candidates(hub_legs: DataFrame, met: DataFrame, at_least: int) -> DataFrame:
     """The paths through hubs of the pairs that have ``met`` elsewhere, and of those that share enough hubs.
 
-    Ends with the same hubs are of one kind. Kinds are matched in place of their ends, and only those that share enough
-    hubs are expanded, so every pair that this lists is in the result.
+    Kinds are matched in place of their ends, and only those that share enough hubs are expanded, so every pair that
+    this adds is in the result.
     """
-    ends = hub_legs.groupBy(_END).agg(F.sort_array(F.collect_list(F.struct("busyness", "via"))).alias("hubs"))
-    ends = materialize(ends.withColumn("kind", F.sha1(F.to_json("hubs"))), "ends")
-    kinds = materialize(ends.select("inbound", "kind", "hubs").distinct(), "kinds")
-    kind_legs = kinds.select("inbound", F.col("kind").alias("account"), F.inline("hubs"), F.lit(0).alias("payload"))
+    ends, kind_legs = _kinds(hub_legs)
     kind_paths = _real_paths(_candidate_paths(kind_legs, at_least, F.lit(True)), kind_legs)
     matched = kind_paths.groupBy(F.col("src").alias("src_kind"), F.col("dst").alias("dst_kind")).count()
     matched, met = matched.where(F.col("count") >= at_least).drop("count"), met.select("src", "dst").distinct()
     for inbound, end in ((True, "src"), (False, "dst")):
-        members = _side(ends, inbound, **{end: "account", f"{end}_kind": "kind"})
+        members = _side(ends, inbound, **{end: "account", f"{end}_kind": "kind", f"{end}_hubs": "hubs"})
         matched, met = lookup(members, matched, f"{end}_kind"), lookup(met, members, end)
-    pairs = matched.unionByName(met)
-    for inbound, end in ((True, "src"), (False, "dst")):
-        hubs = _side(kinds, inbound, **{f"{end}_kind": "kind", f"{end}_hubs": "hubs.via"})
-        pairs = lookup(pairs, hubs, f"{end}_kind")
-    return pairs.select("src", "dst", F.explode(F.array_intersect("src_hubs", "dst_hubs")).alias("via"))
+    pairs = materialize(matched.unionByName(met), "pairs")
+    return lookup(pairs, _shared_hubs(pairs, kind_legs), ["src_kind", "dst_kind"]).select("src", "dst", "via")
 
 
 def parallel_paths(legs: DataFrame, at_least: int, hub_size: int) -> DataFrame:

@@ -238,6 +238,14 @@ def test_motifs_do_not_expand_two_hubs_with_billions_of_paths(spark):
     assert [row[:3] for row in tuples(three_account_cycles(edges))] == [("h1", "r1", "s2"), ("h2", "r1", "s2")]
 
 
+def test_an_account_may_deal_with_very_many_hubs(spark):
+    legs = "'clearing', 'h' || id, 's' || id, 'h' || id, 'h' || id, 'collector', 'h' || id, 'r' || id"
+    spokes = spark.range(20_000).selectExpr(f"stack(4, {legs})", "1L", "1d", "0")
+    edges = edge_table(spark, {("s0", "h1"): 1, ("s0", "h2"): 1}).union(spokes)
+    found = scatter_gather_pairs(edges, all_pass_through(edges), hub_size=1)
+    assert tuples(found) == [("clearing", "collector", 20_000, 20_000, 20_000), ("s0", "collector", 3, 3, 3)]
+
+
 def test_ends_that_meet_at_their_third_hub_are_not_paired(spark):
     paying = [f"'s' || id, 'h{hub}'" for hub in (1, 2, 3)] + [f"'h{hub}', 'r' || id" for hub in (3, 4, 5)]
     busier = [f"'h{hub}', 'x' || id" for hub in (1, 2)] + [f"'y' || id, 'h{hub}'" for hub in (4, 5)]
