@@ -27,6 +27,7 @@ from muletrace.plans import (
     incremental,
     ingest,
     profile,
+    retention,
     silver,
     training,
 )
@@ -78,6 +79,8 @@ _OPTIONS = {
     "share": {"type": float, "default": 0.95, "help": "the share of a column's values that must fit its type"},
     "release": {"type": int, "required": True, "help": "the number of a Gold release"},
     "accounts": {"nargs": "+", "help": "account ids; by default those of the current alert queue"},
+    "tx-ids": {"type": int, "nargs": "+", "required": True, "help": "ids of merged transfers, as alerts cite them"},
+    "keep": {"type": int, "default": retention.KEEP, "help": "how many commits and releases must stay readable"},
     "only-day": {"type": date.fromisoformat, "help": "the day whose files are meant; by default all days"},
     "day": {"type": date.fromisoformat, "help": "the day whose files are meant; by default the last with any"},
     "time-formats": {"nargs": "+", "default": TIME_FORMATS, "help": "such as 'dd.MM.yyyy HH:mm'"},
@@ -160,6 +163,12 @@ def _withdrawn(lake: Lake, _: Options) -> DataFrame:
     return lake.write("queries/withdrawn_evidence", daily.withdrawn_evidence(lake))
 
 
+def _lookup(lake: Lake, options: Options) -> DataFrame:
+    """Show the transfers behind some ids, and whether they have been withdrawn."""
+    tx_ids = literal_table(lake.spark, zip(options.tx_ids), "tx_id bigint")
+    return lake.write("queries/issued_transfers", incremental.issued_transfers(lake, tx_ids)).orderBy("tx_id")
+
+
 def _check_bronze(lake: Lake, options: Options) -> DataFrame:
     """Fail if a file of one day in Bronze is too small, too old, or no longer in storage."""
     limits = BronzeLimits(options.min_bytes, options.max_age_hours)
@@ -236,6 +245,11 @@ def _restore(lake: Lake, options: Options) -> None:
     gold.releases(lake).restore(options.release)
 
 
+def _expirable(lake: Lake, options: Options) -> DataFrame:
+    """List the folders that the lake no longer needs. Nothing is deleted."""
+    return lake.write("queries/expirable_folders", retention.expirable_folders(lake, options.keep))
+
+
 def _index(lake: Lake, _: Options) -> None:
     """Store every account's transfers for lookup, from merged Silver if there is one."""
     if incremental.merged_silver(lake).last_commit().live:
@@ -307,11 +321,13 @@ _COMMANDS = {
     "gold": (_gold, _GOLD_OPTIONS),
     "releases": (_releases, ()),
     "restore": (_restore, ("release",)),
+    "expirable": (_expirable, ("keep",)),
     "index": (_index, ()),
     "history": (_history, ("accounts",)),
     "daily": (_daily, ("feed", "rates", "min-bytes", "max-age-hours")),
     "refresh": (_refresh, ("new-loads", "corrections", "rates", "trees", "run-name", "queue-size")),
     "withdrawn": (_withdrawn, ()),
+    "lookup": (_lookup, ("tx-ids",)),
     "merge": (_merge, ("loads", "corrections", "rates")),
     "query": (_query, ("name", "inputs")),
     "stream": (_stream, ("job", "inbox", "rates", "state-partitions", "files-per-batch", "interval")),

@@ -70,9 +70,9 @@ def input_uris(df: DataFrame) -> DataFrame:
     return DataFrame(table.toDF(), spark).toDF("uri")
 
 
-def names_last_first(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names in a folder in descending order; none if it does not exist."""
-    file_system, pattern = _locate(spark, f"{escape_glob(folder)}/*")
+def names_last_first(spark: SparkSession, folder: str, glob: str = "*") -> Iterator[str]:
+    """The names in a folder that match ``glob``, in descending order; none if the folder does not exist."""
+    file_system, pattern = _locate(spark, f"{escape_glob(folder)}/{glob}")
     return (status.getPath().getName() for status in reversed(file_system.globStatus(pattern)))
 
 

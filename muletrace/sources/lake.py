@@ -28,6 +28,7 @@ SILVER_GATE = "quality/silver_gate"
 REJECTED_LINES = "quarantine/feed_lines"
 REJECTED_IMPORTS = "quarantine/imported_lines"
 SHORT_PATTERN_LINES = "quarantine/pattern_lines"
+SET_ASIDE = "_replaced"
 
 _log = logging.getLogger("muletrace")
 
@@ -80,7 +81,7 @@ class Lake:
     def set_aside(self, name: str) -> None:
         """Make ``name`` free, and keep whatever it held below ``_replaced/``."""
         if self.has(name):
-            files.move(self.spark, self.path(name), self.path(f"_replaced/{name}/{uuid.uuid4().hex}"))
+            files.move(self.spark, self.path(name), self.path(f"{SET_ASIDE}/{name}/{uuid.uuid4().hex}"))
 
     def _successor_note(self, table: str) -> str:
         return self.path(f"_stages/successors/{table}.json")

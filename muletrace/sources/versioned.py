@@ -36,7 +36,7 @@ class VersionedTable:
 
     With a ``fold`` of 16, every 16th version absorbs the last 16, every 256th the last 256, and so on. So a read merges
     few folders, and a row is rewritten only a few times in its life. Absorbed versions stay in place for readers that
-    still use them; only those in the last marker's ``live`` list have to be kept. There must be one writer at a time.
+    still use them, and :meth:`superseded` lists those that can go. There must be one writer at a time.
 
     With ``cluster_by``, a key column, each version is laid out by :mod:`muletrace.sources.keyed` and not partitioned.
     Reading some keys then costs about what those keys hold. With ``serial``, a key column of numbers that are issued
@@ -109,6 +109,16 @@ class VersionedTable:
         """Commit ``rows`` as the next version and the table's whole content. They may derive from the table."""
         return self._write(self.last_commit().version + 1, rows, _NOTHING_COMMITTED, note)
 
+    def superseded(self, keep: int) -> list[str]:
+        """The folders that none of the last ``keep`` commits reads. A version that may still finish is not listed."""
+        commit = newest = self.last_commit()
+        names = files.names_last_first(self.lake.spark, self.lake.path(self.name), "version=*")
+        unread = {int(name.removeprefix("version=")) for name in names}
+        for _ in range(keep):
+            unread -= set(commit.live)
+            commit = self.last_commit(before=commit.version)
+        return [self._folder(version) for version in sorted(unread) if version < newest.version]
+
     def _write(
         self, version: int, rows: DataFrame, base: Commit, note: Any = None, removed: DataFrame | None = None
     ) -> DataFrame:

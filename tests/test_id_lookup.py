@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from muletrace import cli
 from muletrace.plans.incremental import issued_transfers, merge_silver
 from muletrace.sources.lake import Lake
 from muletrace.sources.versioned import VersionedTable
@@ -35,6 +36,8 @@ def test_a_few_ids_are_found_without_a_scan_of_silver(spark, lake, fx_rates):
         (200_001, "1_NEW"),
     ]
     assert scanned_rows(found) < 200_000 / 7
+    assert cli.main(["lookup", "--lake", lake.root, "--tx-ids", "8", "0"], spark) == 0
+    assert tuples(lake.read("queries/issued_transfers").select("from_account", "is_withdrawn")) == [("1_7", False)]
 
 
 def test_a_lookup_sees_the_newest_row_through_upserts_removals_and_folds(spark, notes):
