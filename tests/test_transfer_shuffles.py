@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from muletrace.operators.cleaning import clean, clean_and_count, clean_and_number
-from muletrace.session import side_session
+from muletrace.graph.edges import account_edges
+from muletrace.operators.cleaning import clean, clean_and_count, clean_and_number, clean_and_store
+from muletrace.session import move_to, side_session
 from muletrace.sources.scratch import materialize
 from tests.shuffles import shuffled_bytes
-from tests.support import feed, pay, tuples
+from tests.support import assert_same_rows, feed, pay, tuples
 
 
 def copies(session, count):
@@ -21,6 +22,18 @@ def transfers(spark):
     return materialize(copies(session, 20_000).withColumns(varied).drop("id"), "feed")
 
 
+def test_stored_transfers_keep_each_pair_of_accounts_together(spark, transfers, fx_rates):
+    ordered, scattered = clean_and_store(transfers, fx_rates), materialize(clean(transfers, fx_rates), "transfers")
+    assert_same_rows(ordered, scattered)
+    few, many = (shuffled_bytes(spark, account_edges(stored).collect)[1] for stored in (ordered, scattered))
+    assert few < 0.6 * many
+
+
+def test_a_flood_of_copies_is_stored_once(spark, transfers, fx_rates):
+    flooded = move_to(spark, transfers).union(copies(spark, 100_000).drop("id"))
+    assert_same_rows(clean_and_store(flooded, fx_rates), clean(flooded, fx_rates))
+
+
 @pytest.mark.parametrize("number", [clean_and_number, clean_and_count])
 def test_numbering_shuffles_no_more_than_removing_repeats(spark, transfers, fx_rates, number):
     _, unnumbered = shuffled_bytes(spark, lambda: materialize(clean(transfers, fx_rates), "transfers"))
