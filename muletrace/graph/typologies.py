@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,6 +49,33 @@ class SchemeRules:
     notable_usd: float = 5_000
 
 
+def _ends_near_a_partner(transfers: DataFrame, rules: SchemeRules) -> DataFrame:
+    """The payments and receipts, with their ``band`` and ``slot``, that have one of the other kind close by.
+
+    Few have, and finding them takes only their coordinates. Accounts that share a hash merely let more through.
+    """
+    usd, pays, place = F.col("amount_usd"), F.col("pays"), ["holder", "band", "slot"]
+    sides = F.stack(F.lit(2), "from_account", F.lit(1), "to_account", F.lit(0)).alias("account_id", "pays")
+    band, slot = F.floor(F.log(usd) / -math.log(1 - rules.max_fee)), F.floor(F.col("at") / rules.max_hold)
+    ends = transfers.where(usd > 0).select("tx_id", "at", usd, sides, band.alias("band"), slot.alias("slot"))
+    ends = ends.withColumn("holder", F.hash("account_id"))
+
+    def shifted(sign: int) -> list[Column]:
+        return [F.col("holder"), F.col("band") + sign * F.col("up"), F.col("slot") - sign * F.col("back")]
+
+    # A receipt marks its own cell, and a payment each of the four that may hold its receipt, all with different bits.
+    kinds = enumerate([(0, 0, 0), *product([1], [0, 1], [0, 1])])
+    marks = F.array(*(F.struct(*map(F.lit, (1 << bit, *kind))) for bit, kind in kinds))
+    mark, found = F.inline(marks).alias("mark", "side", "up", "back"), F.col("found")
+    marked = ends.select(*place, pays, mark).where(F.col("side") == pays).select(*shifted(1), "mark")
+    cells = marked.toDF(*place, "mark").groupBy(place).agg(F.bit_or("mark").alias("found"))
+    mixed = cells.where((found % 2 == 1) & (found > 1)).select("*", mark).where(found.bitwiseAND(F.col("mark")) > 0)
+    homes = materialize(mixed.select(F.xxhash64(*shifted(-1), "side").alias("home")), "cells")
+    ends = ends.withColumn("home", F.xxhash64(*place, pays)).drop(*place)
+    near = materialize(lookup(ends, homes, "home", "left_semi").drop("home"), "ends")
+    return near.withColumns({"band": band, "slot": slot})
+
+
 def relayed_transfers(transfers: DataFrame, rules: SchemeRules) -> DataFrame:
     """The ``tx_id`` of each payment that forwards any receipt within the fee and the hold, and of each such receipt.
 
@@ -57,16 +85,14 @@ def relayed_transfers(transfers: DataFrame, rules: SchemeRules) -> DataFrame:
     """
     keeps, hold, at, usd = 1 - rules.max_fee, rules.max_hold, F.col("at"), F.col("amount_usd")
     pays, up, back = F.col("pays"), F.col("bands_up"), F.col("slots_back")
-    ends = F.stack(F.lit(2), "from_account", F.lit(1), "to_account", F.lit(0)).alias("account_id", "pays")
     entries = (
-        transfers.where(usd > 0)
-        .select("tx_id", at, usd, ends)
+        _ends_near_a_partner(transfers, rules)
         .withColumn("bands_up", F.explode(F.lit([0, 1])))
         .withColumn("slots_back", F.explode(F.lit([0, 1])))
         .withColumns(
             {
-                "band": F.floor(F.log(usd) / -math.log(keeps)) + pays * up,
-                "slot": F.floor(at / hold) - pays * back,
+                "band": F.col("band") + pays * up,
+                "slot": F.col("slot") - pays * back,
                 "moment": (1 - 2 * back) * (2 * (at - pays * back * hold) + 1 - pays),
                 "level": F.when(up == 0, usd).when(pays == 1, -usd).otherwise(-usd * keeps),
             }
@@ -99,7 +125,7 @@ def _between_episodes(transfers: DataFrame, rules: SchemeRules) -> DataFrame:
 
     roles = {"src": role("from_account", "sends "), "dst": role("to_account", "gets ")}
     slot_length = F.when(F.col("relayed"), rules.max_hold).otherwise(rules.burst_slot)
-    transfers = materialize(transfers.withColumns({**roles, "slot": F.floor(F.col("at") / slot_length)}), "transfers")
+    stored = materialize(transfers.withColumn("slot", F.floor(F.col("at") / slot_length)).drop("at"), "transfers")
     # These windows hold a few rows per calendar day at most.
     in_order, in_episode = Window.partitionBy("role").orderBy("slot"), Window.partitionBy("role", "episode")
     length, place = F.count("*").over(in_episode), F.col("slot") - F.min("slot").over(in_episode)
@@ -108,7 +134,7 @@ def _between_episodes(transfers: DataFrame, rules: SchemeRules) -> DataFrame:
     windows = F.sequence(F.greatest(stretch - 1, F.lit(0)), F.least(stretch, last_window))
     window_names = F.transform(windows, lambda window: F.concat_ws(" ", F.lit("window"), window, name))
     episodes = (
-        transfers.select(F.explode(F.array(*roles)).alias("role"), "slot")
+        stored.select(F.explode(F.array(*roles.values())).alias("role"), "slot")
         .groupBy("role", "slot")
         .count()
         .withColumn("episode", F.col("slot") - F.row_number().over(in_order))
@@ -117,10 +143,11 @@ def _between_episodes(transfers: DataFrame, rules: SchemeRules) -> DataFrame:
         .select("role", "slot", F.when(~is_long, name).alias("name"), F.when(is_long, window_names).alias("windows"))
     )
     episodes = materialize(episodes, "episodes")
-    for end in roles:
-        transfers = lookup(transfers, episodes.withColumnRenamed("role", end), [end, "slot"], "left")
-        transfers = transfers.drop(end).withColumnsRenamed({"name": end, "windows": f"{end}_windows"})
-    return materialize(transfers, "ends")
+    ends = stored
+    for end, name_of_role in roles.items():
+        ends = lookup(ends.withColumn("role", name_of_role), episodes, ["role", "slot"], "left")
+        ends = ends.drop("role").withColumnsRenamed({"name": end, "windows": f"{end}_windows"})
+    return materialize(ends, "ends")
 
 
 def _connected(transfers: DataFrame) -> DataFrame:

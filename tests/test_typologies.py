@@ -5,6 +5,8 @@ from itertools import permutations
 from muletrace.graph.typologies import SchemeRules, describe_schemes, find_schemes, relayed_transfers
 from muletrace.operators.cleaning import clean_and_number
 from muletrace.queries.evaluation import typology_detection, typology_detection_scores
+from muletrace.session import side_session
+from tests.shuffles import shuffled_bytes
 from tests.support import NOON, assert_same_rows, feed, keyed, pay, table
 
 
@@ -83,6 +85,15 @@ def test_relayed_transfers_equal_those_from_trying_every_pair(spark):
     assert keyed(relayed_transfers(transfers, rules), "tx_id").keys() == expected
 
 
+def test_transfers_without_a_partner_are_not_shuffled_once_per_cell(spark):
+    session, size = side_session(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), 20_000
+    ends = "hex(xxhash64(id)) AS from_account", "hex(xxhash64(if(id = 0, 1, -id))) AS to_account"
+    transfers = session.range(size).selectExpr("id AS tx_id", *ends, "1000 - sqrt(id) AS amount_usd", "id AS at")
+    found, shuffled = shuffled_bytes(spark, lambda: keyed(relayed_transfers(transfers, SchemeRules()), "tx_id"))
+    assert found.keys() == {0, 1}
+    assert shuffled < 300 * size
+
+
 def test_most_confirmed_attempts_of_the_sample_are_found(spark, sample_dir):
     scores = typology_detection_scores(spark, sample_dir).collect()
     attempts = sum(row.attempts for row in scores)
