@@ -23,6 +23,7 @@ from muletrace.functions.arithmetic import or_zero, total
 from muletrace.functions.clock import DAY, HOUR, epoch_micros, whole_minutes
 from muletrace.graph.components import weak_components
 from muletrace.graph.layout import account_graph
+from muletrace.operators.folding import fold_by_key
 from muletrace.operators.joins import lookup
 from muletrace.operators.ordering import first_per_group, with_running
 from muletrace.operators.patterns import timed_payments
@@ -64,11 +65,13 @@ def _ends_near_a_partner(transfers: DataFrame, rules: SchemeRules) -> DataFrame:
         return [F.col("holder"), F.col("band") + sign * F.col("up"), F.col("slot") - sign * F.col("back")]
 
     # A receipt marks its own cell, and a payment each of the four that may hold its receipt, all with different bits.
-    kinds = enumerate([(0, 0, 0), *product([1], [0, 1], [0, 1])])
+    kinds = list(enumerate([(0, 0, 0), *product([1], [0, 1], [0, 1])]))
     marks = F.array(*(F.struct(*map(F.lit, (1 << bit, *kind))) for bit, kind in kinds))
     mark, found = F.inline(marks).alias("mark", "side", "up", "back"), F.col("found")
     marked = ends.select(*place, pays, mark).where(F.col("side") == pays).select(*shifted(1), "mark")
-    cells = marked.toDF(*place, "mark").groupBy(place).agg(F.bit_or("mark").alias("found"))
+    bits = {f"bit_{bit}": F.col("mark").bitwiseAND(1 << bit) for bit, _ in kinds}
+    marked = marked.toDF(*place, "mark").withColumns(bits).drop("mark")
+    cells = fold_by_key(marked, dict.fromkeys(bits, "max"), ["holder"]).withColumn("found", sum(map(F.col, bits)))
     mixed = cells.where((found % 2 == 1) & (found > 1)).select("*", mark).where(found.bitwiseAND(F.col("mark")) > 0)
     homes = materialize(mixed.select(F.xxhash64(*shifted(-1), "side").alias("home")), "cells")
     ends = ends.withColumn("home", F.xxhash64(*place, pays)).drop(*place)
@@ -119,35 +122,44 @@ def _between_episodes(transfers: DataFrame, rules: SchemeRules) -> DataFrame:
     ``src`` and ``dst`` name an end's episode if that is short and has other transfers too. ``src_windows`` and
     ``dst_windows`` name the one or two windows that hold the transfer if it is long.
     """
-
-    def role(account: str, otherwise: str) -> Column:
-        return F.concat(F.when(F.col("relayed"), "relays ").otherwise(otherwise), account)
-
-    roles = {"src": role("from_account", "sends "), "dst": role("to_account", "gets ")}
+    accounts, other_roles = {"src": "from_account", "dst": "to_account"}, {"src": "sends", "dst": "gets"}
+    roles = {end: F.when(F.col("relayed"), "relays").otherwise(role) for end, role in other_roles.items()}
     slot_length = F.when(F.col("relayed"), rules.max_hold).otherwise(rules.burst_slot)
     stored = materialize(transfers.withColumn("slot", F.floor(F.col("at") / slot_length)).drop("at"), "transfers")
     # These windows hold a few rows per calendar day at most.
-    in_order, in_episode = Window.partitionBy("role").orderBy("slot"), Window.partitionBy("role", "episode")
+    actor = ["account_id", "role"]
+    in_order, in_episode = Window.partitionBy(actor).orderBy("slot"), Window.partitionBy(*actor, "episode")
     length, place = F.count("*").over(in_episode), F.col("slot") - F.min("slot").over(in_episode)
-    name, is_long, stride = F.concat_ws(" ", "episode", "role"), F.col("length") > rules.short_slots, rules.window_slots
+    is_long, stride = F.col("length") > rules.short_slots, rules.window_slots
     stretch, last_window = F.floor(F.col("place") / stride), F.greatest(F.ceil(F.col("length") / stride) - 2, F.lit(0))
     windows = F.sequence(F.greatest(stretch - 1, F.lit(0)), F.least(stretch, last_window))
-    window_names = F.transform(windows, lambda window: F.concat_ws(" ", F.lit("window"), window, name))
+    sides = F.stack(F.lit(2), *(part for end in roles for part in (accounts[end], roles[end]))).alias(*actor)
+    # Sorted by account, the counts compress well in the shuffle for the windows.
     episodes = (
-        stored.select(F.explode(F.array(*roles.values())).alias("role"), "slot")
-        .groupBy("role", "slot")
-        .count()
+        fold_by_key(stored.select(sides, "slot", F.lit(1).alias("count")), {"count": "sum"}, actor)
+        .sortWithinPartitions(*actor, "slot")
         .withColumn("episode", F.col("slot") - F.row_number().over(in_order))
         .withColumns({"length": length, "place": place, "transfers": F.sum("count").over(in_episode)})
         .where(F.col("transfers") > 1)
-        .select("role", "slot", F.when(~is_long, name).alias("name"), F.when(is_long, window_names).alias("windows"))
+        .select(*actor, "slot", "episode", F.when(is_long, windows).alias("windows"))
     )
     episodes = materialize(episodes, "episodes")
+
+    # Transfers carry only the numbers of their episodes and windows. Names are spelt out where they are read.
+    def names(end: str) -> dict[str, Column]:
+        episode, numbers = F.col(f"{end}_episode"), F.col(f"{end}_numbers")
+        name = F.concat_ws(" ", episode, roles[end], accounts[end])
+        return {
+            end: F.when(F.isnotnull(episode) & F.isnull(numbers), name),
+            f"{end}_windows": F.transform(numbers, lambda window: F.concat_ws(" ", F.lit("window"), window, name)),
+        }
+
     ends = stored
-    for end, name_of_role in roles.items():
-        ends = lookup(ends.withColumn("role", name_of_role), episodes, ["role", "slot"], "left")
-        ends = ends.drop("role").withColumnsRenamed({"name": end, "windows": f"{end}_windows"})
-    return materialize(ends, "ends")
+    for end, account in accounts.items():
+        key = [account, "role", "slot"]
+        at_end = episodes.toDF(*key, f"{end}_episode", f"{end}_numbers")
+        ends = lookup(ends.withColumn("role", roles[end]), at_end, key, "left")
+    return materialize(ends.drop("role", "slot"), "ends").withColumns(names("src") | names("dst"))
 
 
 def _connected(transfers: DataFrame) -> DataFrame:
@@ -259,7 +271,7 @@ def score_schemes(schemes: DataFrame, truth: DataFrame, rules: SchemeRules = Sch
 
     ``attempts_named`` are the attempts that a scheme of the very same typology touches.
     """
-    overlaps = _overlaps(schemes, truth)
+    overlaps = materialize(_overlaps(schemes, truth), "overlaps")
     named_rightly = F.bool_or(F.col("typology") == F.col("confirmed_typology")).alias("named")
     precision = (
         schemes.groupBy("scheme_id", "typology")

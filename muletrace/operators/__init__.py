@@ -1 +1,8 @@
 """DataFrame-to-DataFrame operators. None of them reads or publishes a lake table."""
+
+from pyspark import cloudpickle
+
+from muletrace.operators import pieces
+
+# Tasks carry this module with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(pieces)

@@ -15,6 +15,7 @@ from muletrace.operators.patterns import with_latest_receipt
 from muletrace.session import build_session, move_to, run_concurrently, side_session
 from muletrace.sources import files
 from muletrace.sources.scratch import enable_checkpoints, materialize, scratch_root, temporary_scratch
+from tests.shuffles import shuffled_bytes
 from tests.support import assert_same_rows, final_plan, table
 
 
@@ -138,3 +139,12 @@ def test_a_single_machine_falls_back_on_a_temporary_folder():
     context = SimpleNamespace(master="local[8]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
     enable_checkpoints(SimpleNamespace(conf={}, sparkContext=context))
     assert [Path(folder).is_dir() for folder in chosen] == [True]
+
+
+def test_a_lookup_shuffles_hardly_more_than_a_plain_join(spark):
+    rows = side_session(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}).range(50_000, numPartitions=2)
+    facts, details = (rows.select((F.col("id") * step).alias("key")) for step in (2, 3))
+    expected, plain = shuffled_bytes(spark, facts.join(details, "key").count)
+    found, shuffled = shuffled_bytes(spark, lookup(facts, details, "key").count)
+    assert found == expected
+    assert shuffled < 1.5 * plain

@@ -71,6 +71,13 @@ def test_no_scheme_escapes_by_being_small_slow_or_long(spark, fx_rates):
     )
 
 
+def test_two_long_episodes_of_one_account_stay_apart(spark, fx_rates):
+    starts = {day: NOON + timedelta(days=day) for day in (0, 5)}
+    fans = [pay("shop", f"{day}-{n}", 50.0, starts[day] + timedelta(hours=8 * n)) for day in starts for n in range(7)]
+    schemes = find_schemes(clean_and_number(feed(spark, *fans), fx_rates))
+    assert [row["count"] for row in schemes.groupBy("scheme_id").count().collect()] == [7, 7]
+
+
 def test_relayed_transfers_equal_those_from_trying_every_pair(spark):
     draw, rules = random.Random(0), SchemeRules(max_hold=10)
     rows = [(n, *draw.sample("ABC", 2), float(draw.randrange(90, 125)), draw.randrange(-150, 150)) for n in range(400)]
@@ -94,6 +101,15 @@ def test_transfers_without_a_partner_are_not_shuffled_once_per_cell(spark):
     assert shuffled < 300 * size
 
 
+def test_looking_for_partners_shuffles_little_per_transfer(spark):
+    session, size = side_session(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), 20_000
+    ends = "hex(xxhash64(id)) AS from_account", "hex(xxhash64(if(id = 0, 1, -id))) AS to_account"
+    transfers = session.range(size).selectExpr("id AS tx_id", *ends, "1000 - sqrt(id) AS amount_usd", "id AS at")
+    found, shuffled = shuffled_bytes(spark, lambda: relayed_transfers(transfers, SchemeRules()).count())
+    assert found == 2
+    assert shuffled < 170 * size
+
+
 def test_most_confirmed_attempts_of_the_sample_are_found(spark, sample_dir):
     scores = typology_detection_scores(spark, sample_dir).collect()
     attempts = sum(row.attempts for row in scores)
