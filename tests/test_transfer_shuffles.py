@@ -41,6 +41,13 @@ def test_numbering_shuffles_no_more_than_removing_repeats(spark, transfers, fx_r
     assert numbered < 1.4 * unnumbered
 
 
+@pytest.mark.parametrize("store", [clean_and_store, clean_and_number, clean_and_count])
+def test_transfers_are_put_in_order_for_less_than_a_shuffle_of_their_rows(spark, transfers, fx_rates, store):
+    _, as_rows = shuffled_bytes(spark, lambda: materialize(clean(transfers, fx_rates), "transfers"))
+    _, packed = shuffled_bytes(spark, lambda: store(transfers, fx_rates))
+    assert packed < 0.6 * as_rows
+
+
 def test_a_flood_of_copies_is_counted_in_full(spark, transfers, fx_rates):
     silver, counts = clean_and_count(transfers.union(copies(spark, 100_000).drop("id")), fx_rates)
     assert tuples(counts) == [(120_000, 20_001, 99_999, 99_999, 0)]
