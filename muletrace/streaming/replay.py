@@ -43,7 +43,7 @@ def replay_loads(job: StreamJob, transfers: DataFrame, batches: int | None = Non
     partitions = task_count(spark, rows, _LEAST_ROWS_PER_STATE_STORE, _MOST_ROWS_PER_STATE_STORE)
     session, inbox = stream_session(spark, partitions), scratch_path(spark, "inbox")
     for loads in in_batches(transfers, batches):
-        loads.write.option("maxRecordsPerFile", rows // (2 * partitions)).parquet(inbox, mode="append")
+        loads.write.option("maxRecordsPerFile", rows // (2 * partitions)).parquet(inbox, "append", compression="zstd")
         job.run(watch_transfers(session, inbox))
     return job.result()
 

@@ -1,6 +1,7 @@
 """What the replayed queries do not show: single loads as batches, late rows, side outputs, and stops in mid-batch."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -37,6 +38,13 @@ def test_a_late_payment_joins_two_runs(lake, fx_rates, inbox):
     assert tuples(job.result()) == [("1_A", NOON, NOON + 2 * DAY, 5, 45000)]
 
 
+def test_upserted_rows_are_compressed_with_zstandard(lake, fx_rates, inbox):
+    job = AccountTotals(lake, fx_rates)
+    job.run(inbox(pay("A", "B")))
+    assert job.result().count() == 2
+    assert {file.suffixes[-2] for file in Path(lake.root).rglob("version=*/*.parquet")} == {".zstd"}
+
+
 def test_the_oldest_timely_row_survives_the_newest_and_a_false_time(lake, fx_rates, inbox):
     job, midnight = HourlyFlags(lake, fx_rates), datetime(2022, 9, 1)
     last_moment = midnight + 3 * DAY - timedelta(microseconds=1)
