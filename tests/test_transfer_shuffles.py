@@ -1,12 +1,15 @@
 """Cleaning moves the transfers once, and leaves them in an order that the next steps profit from."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from muletrace.graph.edges import account_edges
 from muletrace.operators.cleaning import clean, clean_and_count, clean_and_number, clean_and_store
+from muletrace.plans.silver import build_transactions
 from muletrace.session import move_to, side_session
-from muletrace.sources.scratch import materialize
+from muletrace.sources.scratch import materialize, scratch_root
 from tests.shuffles import shuffled_bytes
 from tests.support import assert_same_rows, feed, pay, tuples
 
@@ -53,3 +56,13 @@ def test_a_flood_of_copies_is_counted_in_full(spark, transfers, fx_rates):
     assert tuples(counts) == [(120_000, 20_001, 99_999, 99_999, 0)]
     in_order = silver.orderBy("from_account", "amount_paid").select("tx_id").collect()
     assert [row.tx_id for row in in_order] == list(range(1, 20_002))
+
+
+def test_silver_is_written_once_and_from_one_shuffle(spark, lake, transfers, fx_rates):
+    _, one_shuffle = shuffled_bytes(spark, lambda: clean_and_number(transfers, fx_rates))
+    scratch = Path(scratch_root(spark))
+    before = set(scratch.glob("*/sorted-*"))
+    silver, shuffled = shuffled_bytes(spark, lambda: build_transactions(lake, transfers, fx_rates))
+    assert set(scratch.glob("*/sorted-*")) == before
+    assert shuffled < 1.4 * one_shuffle
+    assert sorted(row.tx_id for row in silver.select("tx_id").collect()) == list(range(1, 20_001))
