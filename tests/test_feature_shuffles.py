@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from muletrace.graph.edges import account_edges, degrees
 from muletrace.operators.behaviour import tally
 from muletrace.operators.cleaning import enrich
 from muletrace.queries import upstream
@@ -10,7 +11,7 @@ from muletrace.sources.scratch import materialize
 from tests.shuffles import shuffled_bytes
 from tests.support import assert_same_rows, feed, pay
 
-AGGREGATES = [tally]
+AGGREGATES = [tally, account_edges]
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +37,11 @@ def test_packing_changes_nothing_for_awkward_transfers(spark, awkward_dir, aggre
     found, expected = aggregate(transfers, packed=True), aggregate(transfers)
     assert found.dtypes == expected.dtypes
     assert_same_rows(found, expected)
+
+
+def test_packing_shrinks_the_shuffle_of_degrees(spark, silver):
+    edges = materialize(account_edges(silver).repartition(4), "edges")
+    expected, as_rows = shuffled_bytes(spark, degrees(edges).collect)
+    found, packed = shuffled_bytes(spark, lambda: degrees(edges, packed=True).collect())
+    assert_same_rows(found, expected)
+    assert packed < 0.65 * as_rows
