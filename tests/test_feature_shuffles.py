@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from muletrace.graph.edges import account_edges, degrees
-from muletrace.operators.behaviour import tally
+from muletrace.operators.behaviour import behaviour_features, tally, with_graph_features
 from muletrace.operators.cleaning import enrich
 from muletrace.queries import upstream
 from muletrace.sources.scratch import materialize
@@ -45,3 +45,24 @@ def test_packing_shrinks_the_shuffle_of_degrees(spark, silver):
     found, packed = shuffled_bytes(spark, lambda: degrees(edges, packed=True).collect())
     assert_same_rows(found, expected)
     assert packed < 0.65 * as_rows
+
+
+def test_packed_behaviour_takes_no_shuffle_beyond_that_of_its_counters(spark, silver):
+    _, counters = shuffled_bytes(spark, lambda: tally(silver, packed=True).collect())
+    found, features = shuffled_bytes(spark, lambda: behaviour_features(silver, packed=True).collect())
+    assert_same_rows(found, behaviour_features(silver))
+    assert features < 1.05 * counters
+
+
+def test_counters_per_account_do_not_depend_on_packing(spark, awkward_dir):
+    transfers = upstream.stored_transfers(spark, awkward_dir)
+    assert_same_rows(tally(transfers, packed=True, per_account=True), tally(transfers, per_account=True))
+    assert_same_rows(behaviour_features(transfers, packed=True), behaviour_features(transfers))
+
+
+def test_graph_features_are_added_alike_when_packed(silver):
+    behaviour = behaviour_features(silver).where(F.hash("account_id") % 3 != 0)
+    graph = degrees(account_edges(silver)).where(F.hash("account_id") % 5 != 0)
+    found, expected = with_graph_features(behaviour, graph, accounts=2_000), with_graph_features(behaviour, graph)
+    assert found.dtypes == expected.dtypes
+    assert_same_rows(found, expected)

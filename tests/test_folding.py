@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from muletrace.operators import folding
 from muletrace.operators.ordering import SLICE, number_slices
 from muletrace.sources.scratch import materialize
-from tests.support import NOON
+from tests.support import NOON, table
 
 FOLDS = {"n": "sum", "first": "min", "flag": "max"}
 
@@ -65,3 +65,13 @@ def test_no_rows_give_no_groups(odd_rows):
     none = odd_rows.where("n > 2")
     assert folding.fold_by_key(none, FOLDS, ["name"]).collect() == []
     assert folding.fold_in_order(none, FOLDS, ["name", "amount"]).collect() == []
+
+
+@pytest.mark.parametrize("most_buckets", [1, 3])
+def test_a_join_by_key_keeps_odd_values_as_they_are(spark, monkeypatch, most_buckets):
+    monkeypatch.setattr(folding, "_MOST_BUCKETS", most_buckets)
+    amounts = table(spark, "key int, amount string", *enumerate([None, "-0.0", "NaN", "-Infinity", "1.5"]))
+    amounts = amounts.withColumn("amount", F.col("amount").cast("double"))
+    names = table(spark, "key int, name string, flag boolean", (1, "", False), (2, None, True), (9, "é", None))
+    found = folding.join_by_key([amounts, names], "key", size=5)
+    assert sorted(spelt(found)) == sorted(spelt(amounts.join(names, "key", "full")))
