@@ -3,10 +3,11 @@
 import random
 from datetime import timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from muletrace.operators import folding
+from muletrace.operators import folding, pieces
 from muletrace.operators.ordering import SLICE, number_slices
 from muletrace.sources.scratch import materialize
 from tests.support import NOON, table
@@ -75,3 +76,16 @@ def test_a_join_by_key_keeps_odd_values_as_they_are(spark, monkeypatch, most_buc
     names = table(spark, "key int, name string, flag boolean", (1, "", False), (2, None, True), (9, "é", None))
     found = folding.join_by_key([amounts, names], "key", size=5)
     assert sorted(spelt(found)) == sorted(spelt(amounts.join(names, "key", "full")))
+
+
+def test_rows_take_hardly_more_room_in_the_many_buckets_of_a_large_table():
+    draw, rows = random.Random(1), range(27_000)
+    columns = {"name": [f"{draw.getrandbits(48):X}" for _ in rows], "amount": [draw.random() for _ in rows]}
+    columns |= {f"n{place}": [draw.getrandbits(1) for _ in rows] for place in range(6)}
+
+    def room(buckets: int) -> int:
+        batch = pa.record_batch(columns | {pieces.BUCKET: [row % buckets for row in rows]})
+        [dealt] = pieces.deal({"amount": "sum"}, pieces.cut_by_number, len(rows), [batch])
+        return dealt["piece"].nbytes
+
+    assert room(30) < 1.15 * room(1)

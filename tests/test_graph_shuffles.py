@@ -7,6 +7,7 @@ from muletrace.graph import features
 from muletrace.graph.components import strong_components
 from muletrace.graph.layout import account_graph
 from muletrace.session import side_session
+from muletrace.sources.scratch import materialize
 from tests.shuffles import shuffled_bytes
 from tests.support import assert_same_rows
 
@@ -28,3 +29,13 @@ def test_accounts_on_no_cycle_are_sized_without_a_shuffle(spark, graph):
     sizes = found.groupBy("scc_size", "in_cycle_component").count()
     assert_same_rows(sizes, [(1, False, ACCOUNTS - 3), (3, True, 3)])
     assert_same_rows(found.select("account_id", "scc_id"), graph.named(strong_components(graph)))
+
+
+def test_measures_are_put_together_for_less_than_a_join_of_their_rows(spark, graph, monkeypatch):
+    ranks = materialize(features.pagerank(graph), "ranks")
+    monkeypatch.setitem(features.MEASURES, "pagerank", lambda _: ranks)
+    assembled = features.graph_features(graph, ["pagerank"])
+    found, packed = shuffled_bytes(spark, assembled.collect)
+    expected, as_rows = shuffled_bytes(spark, graph.vertices.join(ranks, "id").select(assembled.columns).collect)
+    assert_same_rows(found, expected)
+    assert packed < 0.65 * as_rows
