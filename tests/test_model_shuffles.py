@@ -43,3 +43,8 @@ def test_a_part_of_a_shared_layout_gives_the_trees_of_its_own(accounts):
 def test_all_folds_and_depths_share_one_shuffle(spark, split, one_shuffle):
     _, shuffled = shuffled_bytes(spark, lambda: experiments.tune_depth(split, STUMP, depths=(1, 2)))
     assert shuffled < 3.5 * one_shuffle
+
+
+def test_all_feature_sets_share_one_shuffle(spark, split, one_shuffle):
+    _, shuffled = shuffled_bytes(spark, lambda: experiments.ablate(split, STUMP))
+    assert shuffled < 1.2 * one_shuffle
