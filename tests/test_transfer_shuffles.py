@@ -1,13 +1,16 @@
 """Cleaning moves the transfers once, and leaves them in an order that the next steps profit from."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from muletrace.graph.edges import account_edges
+from muletrace.operators.behaviour import behaviour_features
 from muletrace.operators.cleaning import clean, clean_and_count, clean_and_number, clean_and_store
 from muletrace.plans.silver import build_transactions
+from muletrace.schemas import FEATURE_INPUTS
 from muletrace.session import move_to, side_session
 from muletrace.sources.scratch import materialize, scratch_root
 from tests.shuffles import shuffled_bytes
@@ -66,3 +69,12 @@ def test_silver_is_written_once_and_from_one_shuffle(spark, lake, transfers, fx_
     assert set(scratch.glob("*/sorted-*")) == before
     assert shuffled < 1.4 * one_shuffle
     assert sorted(row.tx_id for row in silver.select("tx_id").collect()) == list(range(1, 20_001))
+
+
+def test_the_inputs_of_the_features_are_stored_in_less_room_and_lose_no_transfer(transfers, fx_rates):
+    twins = transfers.union(transfers.withColumn("amount_received", F.col("amount_paid") / 3 + 11))
+    narrow, whole = clean_and_store(twins, fx_rates, FEATURE_INPUTS), clean_and_store(twins, fx_rates)
+    for derive in (behaviour_features, account_edges):
+        assert_same_rows(derive(narrow), derive(whole))
+    few, many = (sum(Path(urlparse(file).path).stat().st_size for file in df.inputFiles()) for df in (narrow, whole))
+    assert few < 0.6 * many
