@@ -9,6 +9,7 @@ from muletrace.model.split import is_held_out, stratified_split
 from muletrace.schemas import MODEL_FEATURES
 from muletrace.sources.scratch import materialize
 from tests.shuffles import shuffled_bytes
+from tests.support import assert_same_rows
 
 STUMP = Boosting(trees=1, depth=1, bins=4)
 
@@ -48,3 +49,19 @@ def test_all_folds_and_depths_share_one_shuffle(spark, split, one_shuffle):
 def test_all_feature_sets_share_one_shuffle(spark, split, one_shuffle):
     _, shuffled = shuffled_bytes(spark, lambda: experiments.ablate(split, STUMP))
     assert shuffled < 1.2 * one_shuffle
+
+
+def test_the_split_moves_hardly_any_account(spark, accounts, one_shuffle):
+    _, shuffled = shuffled_bytes(spark, lambda: stratified_split(accounts).toArrow())
+    assert shuffled < 0.1 * one_shuffle
+
+
+@pytest.mark.parametrize(("size", "names"), [(0, 1), (3, 3), (41, 2), (5_003, 5_003)])
+def test_the_split_holds_out_the_first_lots_of_each_class_even_of_repeated_and_null_accounts(spark, size, names):
+    name, label = F.hex(F.nullif(F.col("id") % names, F.lit(0))), (F.col("id") % 3 == 0).cast("int")
+    accounts = spark.range(size).select(name.alias("account_id"), label.alias("label"))
+    expected = []
+    for label in (0, 1):
+        drawn = accounts.where(F.col("label") == label).orderBy(F.xxhash64(F.lit(42), "account_id")).collect()
+        expected += [(*row, "test" if lot < round(len(drawn) / 5) else "train") for lot, row in enumerate(drawn)]
+    assert_same_rows(stratified_split(accounts).drop("weight"), expected)
