@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from muletrace.graph import features
+from muletrace.graph import components, features
 from muletrace.graph.components import strong_components
 from muletrace.graph.layout import account_graph
+from muletrace.operators import joins
 from muletrace.session import side_session
 from muletrace.sources.scratch import materialize
 from tests.shuffles import shuffled_bytes
@@ -39,3 +40,28 @@ def test_measures_are_put_together_for_less_than_a_join_of_their_rows(spark, gra
     expected, as_rows = shuffled_bytes(spark, graph.vertices.join(ranks, "id").select(assembled.columns).collect)
     assert_same_rows(found, expected)
     assert packed < 0.65 * as_rows
+
+
+def test_edges_of_settled_components_stay_out_of_the_next_shuffle(spark, graph, monkeypatch):
+    store, shuffles = components.graph_of, []
+
+    def measured(*arguments):
+        rest, shuffled = shuffled_bytes(spark, lambda: store(*arguments))
+        shuffles.append(shuffled)
+        return rest
+
+    monkeypatch.setattr(components, "graph_of", measured)
+    edges = graph.edges.drop("src_id", "dst_id")
+    second_ring = edges.where("dst IN ('A', 'B')").withColumn("src", F.translate("dst", "AB", "BA"))
+    sizes = strong_components(account_graph(edges.union(second_ring))).groupBy("scc_id").count()
+    assert_same_rows(sizes.where("count > 1").select("count"), [(2,), (3,)])
+    assert 0 < sum(shuffles) < ACCOUNTS
+
+
+@pytest.mark.parametrize(("words", "most_rows"), [(1, 9_000), (1 << 18, 1_010)])
+def test_a_screen_loses_no_match_however_full_it_is(spark, monkeypatch, words, most_rows):
+    monkeypatch.setattr(joins, "_SCREEN_WORDS", words)
+    pairs = spark.range(9_000).selectExpr("id AS src", "-(id div 3) AS dst")
+    kept = joins.screen(pairs, spark.range(-9_000, 9_000, 3), "src", "dst").collect()
+    assert set(kept) >= set(pairs.where("src % 3 = 0 AND dst % 3 = 0").collect())
+    assert len(kept) <= most_rows
