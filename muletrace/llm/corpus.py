@@ -63,6 +63,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
+def in_sections(df: DataFrame, most_bytes: int) -> DataFrame:
+    """Merge partitions, without a shuffle, into equally many per core that each read about ``most_bytes`` at most."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.coalesce(min(cores * (_input_bytes(df) // (cores * most_bytes) + 1), 2**31 - 1))
+
+
 def _in_few_files(df: DataFrame) -> DataFrame:
     """At most one partition per core, or per few megabytes read if that is more, whatever the shuffle partitions."""
     files = max(df.sparkSession.sparkContext.defaultParallelism, _input_bytes(df) // _INPUT_BYTES_PER_FILE)

@@ -5,39 +5,53 @@ query goes through the blocks in order, with a rising threshold: at first a scor
 are known to reach by one of its terms alone, and later that of its k-th best hit so far.
 
 1. If the block maxima of its terms add up to less than the threshold, it skips the block unread.
-2. Otherwise only its sparse lists are walked. A document is a pivot if what they give it, plus the block maxima of
-   the crowded lists, reaches the threshold. That is the weighted AND.
-3. The crowded lists are read at the pivots alone, which gives their full scores and raises the threshold.
+2. Otherwise it adds up the ceilings of its terms for each document. A ceiling is a term's score rounded up to a small
+   whole number. A document is a pivot if that sum reaches the threshold. That is the weighted AND.
+3. The pivots alone are scored in full, which raises the threshold.
 
-The published method moves one cursor at a time. Here each step is taken for a block of queries at once, in NumPy. Each
-query has pivots of its own. Where a long query has so many that a matrix product is cheaper than reading them one by
-one, step 3 first narrows them down by such a product.
+The published method moves one cursor at a time. Here each step is taken for a group of queries at once, in NumPy. Each
+query has pivots of its own. Block maxima alone would make a pivot of almost any document for a query of hundreds of
+words. Ceilings are only a few percent too high, and those of a crowded list are a row of bytes that is quickly added.
 """
 
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from muletrace.llm.arrays import find, offsets_of, ranges, run_offsets
+from muletrace.llm.arrays import find, offsets_of, owners_of, ranges, run_offsets, sums
 
-BLOCK_ROWS = 512
+BLOCK_ROWS = 16_384
 
 # Term scores are whole multiples of this, so that sums are exact in any order and equal documents tie in every shard.
 _RESOLUTION = 2.0**-30
-# A list is crowded in a block if it joins at least this share of all pairs of a query and a document.
-_CROWDED_PAIRS = 0.004
-_MOST_CROWDED_LISTS = 1500
-# Pivots are first scored in single precision. Over that many lists, twice its error is well within this margin.
+# Seeds and bounds are in single precision, whose error is well within this margin.
 _ROUGH_MARGIN = 0.999
-# Reading this many single scores costs about as much as a query's row of the matrix product.
-_READS_PER_PRODUCT_ROW = 4096
+# A list is crowded if it holds at least one in so many of a block's documents.
+_CROWDED_ONE_IN = 100
+_MOST_TABLE_BYTES = 24_000_000
+# A crowded list that at least this share of a group's queries ask for is added to them all by a matrix product.
+_POPULAR_SHARE = 0.2
+# A query takes its crowded lists at their maxima, unread, if that makes at most this share of its threshold.
+_UNREAD_SHARE = 0.7
+
+# These keep the working arrays in the processor's cache.
+_QUERIES_PER_GROUP = 512
+_TERMS_PER_GROUP = 1 << 18
+_TILE_DOCUMENTS = 512
+_LISTS_PER_STEP = 1024
+_PAIRS_PER_STEP = 200_000
 _POSTINGS_PER_STEP = 60_000
-_PAIRS_PER_STEP = 128
+
+# The query, the document's id and the full score of some pairs.
+_Scored = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Bm25(NamedTuple):
@@ -52,14 +66,17 @@ class Bm25(NamedTuple):
         """The weight of terms that ``frequency`` documents hold. It is always positive."""
         return np.log1p((self.documents - frequency + 0.5) / (frequency + 0.5))
 
-    def saturations(self, block: Block, text_lengths: np.ndarray) -> np.ndarray:
-        """How much of its term's weight each posting of a ``block`` gives. ``text_lengths`` are those of its shard."""
-        damping = self.k1 * (1 - self.b + self.b * text_lengths[block.first :][: block.size] / self.mean_length)
-        return block.counts * float(self.k1 + 1) / (block.counts + damping[block.rows])
+    def damping(self, block: Block, text_lengths: np.ndarray) -> np.ndarray:
+        """The count that half saturates a term in each text of a ``block``. ``text_lengths`` are those of its shard."""
+        return self.k1 * (1 - self.b + self.b * text_lengths[block.first :][: block.size] / self.mean_length)
+
+    def saturations(self, counts: np.ndarray, damping: np.ndarray) -> np.ndarray:
+        """How much of its term's weight each posting gives."""
+        return counts * float(self.k1 + 1) / (counts + damping)
 
-    def scores(self, block: Block, text_lengths: np.ndarray, idf: np.ndarray) -> np.ndarray:
-        """What each posting adds to the score of its document, given the ``idf`` of each list."""
-        return np.ceil((idf / _RESOLUTION).repeat(block.lengths) * self.saturations(block, text_lengths)) * _RESOLUTION
+    def scores(self, counts: np.ndarray, damping: np.ndarray, idf: np.ndarray) -> np.ndarray:
+        """What each posting adds to the score of its document."""
+        return np.ceil(idf / _RESOLUTION * self.saturations(counts, damping)) * _RESOLUTION
 
 
 class Block(NamedTuple):
@@ -76,16 +93,22 @@ class Block(NamedTuple):
 
 def _number_terms(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``hashes`` in ascending order, and the place of each among them."""
-    order, terms = np.argsort(hashes), np.empty(len(hashes), np.int32)
-    offsets = run_offsets(hashes[order])
-    terms[order] = np.arange(len(offsets) - 1, dtype=np.int32).repeat(np.diff(offsets))
-    return hashes[order[offsets[:-1]]], terms
+    coded = pc.dictionary_encode(hashes, memory_pool=pa.system_memory_pool())
+    vocabulary, places = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+    return vocabulary, places.astype(np.int32)[coded.indices.to_numpy()]
+
 
+def _stable_order(terms: np.ndarray) -> np.ndarray:
+    """A stable ``argsort``. Sorting each term together with its place is several times quicker."""
+    keys = np.left_shift(terms, 32, dtype=np.int64)
+    keys |= np.arange(len(keys), dtype=np.uint32)
+    keys.sort()
+    return keys.astype(np.uint32)
 
-def _dominant_terms(terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each text, the term that is most frequent both in it and among the texts."""
-    prominence = np.minimum(counts * np.bincount(terms)[terms], 1 << 30) << 32 | terms
-    return np.maximum.reduceat(prominence, offsets_of(sizes)[:-1]) & 0xFFFFFFFF
+
+def _steps(sizes: np.ndarray, total: int = _POSTINGS_PER_STEP) -> Iterator[slice]:
+    """Runs of pieces whose ``sizes`` add up to about ``total``."""
+    return starmap(slice, pairwise(run_offsets(np.cumsum(sizes) // total).tolist()))
 
 
 class Shard(NamedTuple):
@@ -94,6 +117,7 @@ class Shard(NamedTuple):
     ids: np.ndarray
     text_lengths: np.ndarray
     vocabulary: np.ndarray
+    rows_per_block: np.ndarray
     lists_per_block: np.ndarray
     list_terms: np.ndarray
     list_lengths: np.ndarray
@@ -104,19 +128,16 @@ class Shard(NamedTuple):
     def of(cls, ids: np.ndarray, hashes: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> Shard:
         """Index texts that have ``sizes`` distinct terms each, at least one, with these ``hashes`` and ``counts``."""
         vocabulary, terms = _number_terms(hashes)
-        lengths = np.add.reduceat(counts, offsets_of(sizes)[:-1], dtype=np.int64)
-        # Blocks then tend to hold one language and one length, which tightens their maxima.
-        order = np.lexsort((ids, lengths, _dominant_terms(terms, counts, sizes)))
-        starts = offsets_of(sizes)
+        starts, counts = offsets_of(sizes), counts.astype(np.min_scalar_type(counts.max()))
+        lengths = np.add.reduceat(counts, starts[:-1], dtype=np.int64)
         blocks = []
-        for members in np.split(order, range(BLOCK_ROWS, len(order), BLOCK_ROWS)):
-            postings = ranges(starts[members], sizes[members])
-            by_term = np.argsort(terms[postings], kind="stable")
-            postings, rows = postings[by_term], np.arange(len(members), dtype=np.uint16).repeat(sizes[members])[by_term]
-            offsets = run_offsets(terms[postings])
-            lists = terms[postings[offsets[:-1]]], np.diff(offsets).astype(np.uint16)
-            blocks.append(([len(offsets) - 1], *lists, rows, counts[postings].astype(np.min_scalar_type(counts.max()))))
-        return cls(ids[order], lengths[order], vocabulary, *map(np.concatenate, zip(*blocks)))
+        for members in np.array_split(np.arange(len(ids)), -(-len(ids) // BLOCK_ROWS)):
+            postings = slice(starts[members[0]], starts[members[-1] + 1])
+            by_term, frequencies = _stable_order(terms[postings]), np.bincount(terms[postings])
+            lists = np.flatnonzero(frequencies).astype(np.int32), frequencies[frequencies > 0].astype(np.uint16)
+            rows = np.arange(len(members), dtype=np.uint16).repeat(sizes[members])
+            blocks.append(([len(members)], [len(lists[0])], *lists, rows[by_term], counts[postings][by_term]))
+        return cls(ids, lengths, vocabulary, *map(np.concatenate, zip(*blocks)))
 
     def to_bytes(self) -> bytes:
         """The shard as one value of a binary column."""
@@ -126,9 +147,9 @@ class Shard(NamedTuple):
         return buffer.getvalue()
 
     @classmethod
-    def from_bytes(cls, stored: bytes) -> Shard:
+    def from_bytes(cls, stored: bytes | pa.Buffer) -> Shard:
         """The inverse of :meth:`to_bytes`."""
-        buffer = io.BytesIO(stored)
+        buffer = pa.BufferReader(stored)
         return cls(*(np.load(buffer) for _ in cls._fields))
 
     def frequencies(self) -> np.ndarray:
@@ -137,43 +158,43 @@ class Shard(NamedTuple):
 
     def saturations(self, bm25: Bm25, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Per term, its least saturation in the shard, and its ``k``-th greatest, or 0 if fewer texts hold it."""
-        keys = []
+        keys, done = self.list_terms.astype(np.int64).repeat(self.list_lengths), 0
+        keys <<= 32
         for block in self.blocks():
-            values = bm25.saturations(block, self.text_lengths)
+            values = bm25.saturations(block.counts, bm25.damping(block, self.text_lengths)[block.rows])
             # Positive floats sort as their bits do.
-            keys.append(block.terms.astype(np.int64).repeat(block.lengths) << 32 | values.astype("f4").view("i4"))
-        ordered, frequencies = np.sort(np.concatenate(keys)).astype("i4").view("f4"), self.frequencies()
+            keys[done : done + len(values)] |= values.astype("f4").view("i4")
+            done += len(values)
+        keys.sort()
+        ordered, frequencies = keys.astype("i4").view("f4"), self.frequencies()
         starts = offsets_of(frequencies)
         return ordered[starts[:-1]], ordered[np.maximum(starts[1:] - k, 0)] * (frequencies >= k)
 
     def blocks(self) -> Iterator[Block]:
         """The blocks in order."""
         starts, bounds = offsets_of(self.list_lengths), offsets_of(self.lists_per_block).tolist()
-        for number, (low, high) in enumerate(zip(bounds, bounds[1:])):
-            first, postings = number * BLOCK_ROWS, slice(starts[low], starts[high])
+        for (first, end), (low, high) in zip(pairwise(offsets_of(self.rows_per_block).tolist()), pairwise(bounds)):
+            postings = slice(starts[low], starts[high])
             lists = self.list_terms[low:high], starts[low:high] - starts[low], self.list_lengths[low:high]
-            widened = (values.astype(np.int32) for values in (*lists, self.rows[postings]))
-            yield Block(first, min(BLOCK_ROWS, len(self.ids) - first), *widened, self.counts[postings])
+            widened = (values.astype(np.int32) for values in lists)
+            yield Block(first, end - first, *widened, self.rows[postings], self.counts[postings])
 
 
 class TopHits:
-    """The best ``k`` hits so far of each query of a block, the best first. Ties go to the smaller id."""
+    """The best ``k`` hits so far of each query of a group, the best first. Ties go to the smaller id."""
 
     def __init__(self, seeds: np.ndarray, k: int):
         self.k, self.thresholds = k, np.maximum(seeds * _ROUGH_MARGIN, _RESOLUTION)
         self.queries, self.ids, self.scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         self.pairs_scored = 0
 
-    def contenders(self, queries: np.ndarray, rough: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and columns of the ``rough`` scores of ``queries`` by documents that may be among the best."""
-        self.pairs_scored += rough.size
-        reaching = rough >= (self.thresholds[queries, None] * _ROUGH_MARGIN).astype(np.float32)
-        if np.count_nonzero(reaching) > 2 * self.k * len(queries):
-            reaching &= rough >= np.partition(rough, -self.k, axis=1)[:, -self.k, None] * _ROUGH_MARGIN
-        return np.divmod(np.flatnonzero(reaching), rough.shape[1])
-
     def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Take in hits with their exact ``scores``, and raise the thresholds."""
+        self.pairs_scored += len(scores)
+        reaching = scores >= self.thresholds[queries]
+        if not reaching.any():
+            return
+        queries, ids, scores = queries[reaching], ids[reaching], scores[reaching]
         is_rival = np.bincount(queries, minlength=len(self.thresholds))[self.queries] > 0
         held = self.queries, self.ids, self.scores
         queries, ids, scores = (np.append(old[is_rival], new) for old, new in zip(held, (queries, ids, scores)))
@@ -186,78 +207,208 @@ class TopHits:
         self.thresholds[queries[last]] = np.maximum(scores[last], self.thresholds[queries[last]])
 
 
-def _as_matrix(block: Block, lists: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
-    """The block's rows by ``lists``, with the ``values`` of the postings, or with ones."""
-    postings = ranges(block.starts[lists], block.lengths[lists])
-    matrix = np.zeros((block.size, len(lists)), np.float32 if values is None else values.dtype)
-    cells = np.repeat(np.arange(len(lists)), block.lengths[lists]) + block.rows[postings] * len(lists)
-    matrix.reshape(-1)[cells] = 1 if values is None else values[postings]
-    return matrix
+class _Ragged(NamedTuple):
+    """Some numbers for each query. Those of query ``i`` start at ``offsets[i]``."""
+
+    values: np.ndarray
+    offsets: np.ndarray
+
+    def where(self, kept: np.ndarray) -> _Ragged:
+        places = np.flatnonzero(kept)
+        return _Ragged(self.values[places], np.searchsorted(places, self.offsets))
+
+    def of(self, queries: np.ndarray) -> _Ragged:
+        sizes = self.offsets[queries + 1] - self.offsets[queries]
+        return _Ragged(self.values[ranges(self.offsets[queries], sizes)], offsets_of(sizes))
+
+
+def _stacks(slots: _Ragged, layers: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Queries with about equally many ``slots``, and those slots as a column each, cut into ``layers``. 0 fills up."""
+    order = np.argsort(-np.diff(slots.offsets))
+    slots = slots.of(order)
+    sizes, first = np.diff(slots.offsets), 0
+    while first < (asking := np.count_nonzero(sizes)):
+        height = -(-int(sizes[first]) // layers) * layers
+        end = min(first + max(1, _LISTS_PER_STEP // height), asking)
+        stack = np.zeros((height, end - first), np.intp)
+        stack.T[np.arange(height) < sizes[first:end, None]] = slots.values[slots.offsets[first] : slots.offsets[end]]
+        yield order[first:end], stack.reshape(layers, -1, end - first)
+        first = end
+
+
+def _score_pivots(
+    bounds: np.ndarray, unread: np.ndarray, thresholds: np.ndarray, k: int, score: Callable[..., _Scored]
+) -> Iterator[_Scored]:
+    """``score`` the pairs of a query and a document whose ``bounds``, plus what is ``unread``, reach the threshold."""
+    pivots = np.flatnonzero(bounds >= (thresholds * _ROUGH_MARGIN - unread).astype(np.float32)[:, None])
+    (rows, documents), reach = np.divmod(pivots, bounds.shape[1]), bounds.take(pivots)
+    if len(many := np.flatnonzero(np.bincount(rows) > k)):
+        # The k most promising pivots are scored first, and the least of their scores rules out most others.
+        kth, least = np.full(len(bounds), np.inf), np.zeros(len(bounds))
+        kth[many] = np.partition(bounds[many], -k)[:, -k]
+        best = np.flatnonzero(reach >= kth[rows])
+        best = best[ranges(0, np.bincount(rows[best])) < k]
+        yield (scored := score(rows[best], documents[best]))
+        least[many] = scored[2].reshape(-1, k).min(axis=1)
+        is_open = reach >= (least * _ROUGH_MARGIN - unread)[rows]
+        is_open[best] = False
+        rows, documents = rows[is_open], documents[is_open]
+    if len(rows):
+        yield score(rows, documents)
 
 
 class _ScoredBlock:
-    """A block of documents with its term scores and block maxima. ``list_of`` finds a query term's list, or -1."""
-
-    def __init__(self, block: Block, ids: np.ndarray, scores: np.ndarray, list_of: np.ndarray):
-        self.block, self.ids, self.scores, self.list_of = block, ids, scores, list_of
-        self.maxima = np.maximum.reduceat(scores, block.starts)
-
-    def search(self, queries: Block, hits: TopHits) -> None:
-        """Take a block of queries through the three steps."""
-        block, lists = self.block, self.list_of[queries.terms]
-        asked = np.flatnonzero(lists >= 0)
-        lists, askers = lists[asked], queries.lengths[asked]
-        pairs = block.lengths[lists] * askers
-        crowded = (pairs >= _CROWDED_PAIRS * queries.size * block.size) & (block.lengths[lists] * 32 >= block.size)
-        if np.count_nonzero(crowded) > _MOST_CROWDED_LISTS:
-            crowded &= pairs > np.sort(pairs[crowded])[-_MOST_CROWDED_LISTS - 1]
-
-        def terms_of(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            query = queries.rows[ranges(queries.starts[asked[chosen]], askers[chosen])]
-            of_list = np.repeat(lists[chosen], askers[chosen])
-            return query, of_list, np.bincount(query, self.maxima[of_list], queries.size)
-
-        crowded_bounds = terms_of(crowded)[2]
-        query, of_list, sparse_bounds = terms_of(~crowded)
-        enters = sparse_bounds + crowded_bounds >= hits.thresholds
-        if not enters.any():
-            return
+    """A block of documents with its block maxima and ceilings, given the ``idf`` of each list.
 
-        live, walked = np.flatnonzero(enters), enters[query]
-        partial = self._walk((np.cumsum(enters) - 1)[query[walked]], of_list[walked], len(live))
-        is_pivot = partial >= (hits.thresholds - crowded_bounds)[live, None]
-        pivot_counts = np.count_nonzero(is_pivot, axis=1)
-        if not pivot_counts.any():
-            return
+    Each document has its own unit for ceilings, such that those of any ``layers`` crowded lists add up within a byte.
+    Each crowded list has a slot, from 1, in two tables over all documents: one of ceilings, cut into tiles, and one of
+    counts. List number -1 is empty, and stands for any absent term.
+    """
 
-        holds, gains = _as_matrix(queries, asked[crowded]), _as_matrix(block, lists[crowded], self.scores)
-        has_few = pivot_counts * gains.shape[1] <= _READS_PER_PRODUCT_ROW
-        few, many = np.flatnonzero(has_few & (pivot_counts > 0)), np.flatnonzero(~has_few)
-        rows, documents = np.divmod(np.flatnonzero(is_pivot[few]), block.size)
-        rows = few[rows]
-        hits.pairs_scored += len(rows)
-        if len(many):
-            pivots = np.flatnonzero(is_pivot[many].any(axis=0))
-            rough, walked = holds[live[many]] @ gains.astype(np.float32)[pivots].T, partial.astype(np.float32)[many]
-            rough += walked if len(pivots) == block.size else walked.take(pivots, axis=1)
-            narrowed, columns = hits.contenders(live[many], rough)
-            rows, documents = np.append(rows, many[narrowed]), np.append(documents, pivots[columns])
-
-        scores = partial[rows, documents]
-        for step in np.split(np.arange(len(rows)), range(_PAIRS_PER_STEP, len(rows), _PAIRS_PER_STEP)):
-            scores[step] += np.einsum("ij,ij->i", holds[live[rows[step]]], gains[documents[step]])
-        reaching = scores >= hits.thresholds[live[rows]]
-        hits.offer(live[rows[reaching]], self.ids[documents[reaching]], scores[reaching])
-
-    def _walk(self, queries: np.ndarray, lists: np.ndarray, query_count: int) -> np.ndarray:
-        """Queries by documents: the sum of the scores on each query's ``lists``."""
-        block, lengths = self.block, self.block.lengths[lists]
-        scores = np.zeros(query_count * block.size)
-        for step in starmap(slice, pairwise(run_offsets(np.cumsum(lengths) // _POSTINGS_PER_STEP))):
-            postings = ranges(block.starts[lists[step]], lengths[step])
-            cells = np.repeat(queries[step] * block.size, lengths[step]) + block.rows[postings]
-            np.add.at(scores, cells, self.scores[postings])
-        return scores.reshape(query_count, block.size)
+    def __init__(self, shard: Shard, block: Block, idf: np.ndarray, bm25: Bm25):
+        self.block, self.idf, self.ids = block, idf, shard.ids[block.first :][: block.size]
+        self.bm25, self.damping = bm25, bm25.damping(block, shard.text_lengths)
+        crowded = np.flatnonzero((block.lengths * _CROWDED_ONE_IN >= block.size) & (idf > 0))
+        room = _MOST_TABLE_BYTES // (block.size * (1 + block.counts.itemsize))
+        crowded = np.sort(crowded[np.argsort(-block.lengths[crowded])[:room]])
+        self.slots = np.zeros(len(idf) + 1, np.int32)
+        self.slots[crowded] = np.arange(1, len(crowded) + 1)
+        self.slot_idf = np.append(0.0, idf[crowded])
+
+        rough, self.maxima = np.empty(len(block.rows), np.float32), np.zeros(len(idf) + 1)
+        peaks, totals, crowded_totals, sizes = np.zeros((4, block.size))
+        for lists, postings, rows, slots in self._in_steps():
+            scores = bm25.scores(block.counts[postings], self.damping[rows], idf[lists].repeat(block.lengths[lists]))
+            rough[postings] = scores
+            self.maxima[lists] = np.maximum.reduceat(scores, block.starts[lists] - postings.start)
+            np.maximum.at(peaks, rows, tabled := scores * (slots > 0))
+            crowded_totals += np.bincount(rows, tabled, block.size)
+            totals += np.bincount(rows, scores, block.size)
+            sizes += np.bincount(rows, minlength=block.size)
+        self.most_crowded = crowded_totals.max()
+
+        # The scores of long documents lie close together, so they need finer ceilings.
+        self.layers = int(np.clip(3000 / np.average(sizes, weights=sizes), 2, 8))
+        top = 255 // self.layers
+        self.units = (np.maximum(peaks, totals / sizes + _RESOLUTION) / (top * _ROUGH_MARGIN)).astype(np.float32)
+        self.ceilings = np.empty(len(block.rows), np.min_scalar_type(max(256, int(sizes.max()) * (top + 1))))
+        self._tabulate(rough)
+
+    def _in_steps(self) -> Iterator[tuple[slice, slice, np.ndarray, np.ndarray]]:
+        """Runs of lists with their postings, and the row and the slot of each posting."""
+        for lists in _steps(self.block.lengths):
+            slots, first = self.slots[lists].repeat(self.block.lengths[lists]), self.block.starts[lists.start]
+            postings = slice(first, first + len(slots))
+            yield lists, postings, self.block.rows[postings].astype(np.intp), slots
+
+    def _tabulate(self, scores: np.ndarray) -> None:
+        """Work out the ceilings, and fill both tables. Sparse lists pass through slot 0, which is then cleared."""
+        size, height = self.block.size, len(self.slot_idf)
+        width = -(-size // -(-size // _TILE_DOCUMENTS))
+        self.tiles = np.zeros((-(-size // width), height, width), np.uint8)
+        self.counts = np.zeros(size * height, self.block.counts.dtype)
+        tile, column = np.divmod(np.arange(size), width)
+        corners = tile * height * width + column
+        for _, postings, rows, slots in self._in_steps():
+            self.ceilings[postings] = np.ceil(scores[postings] / self.units[rows])
+            self.tiles.reshape(-1)[corners[rows] + slots * width] = self.ceilings[postings].astype(np.uint8)
+            self.counts[rows * height + slots] = self.block.counts[postings]
+        self.tiles[:, 0] = 0
+
+    def search(self, lists: _Ragged, hits: TopHits) -> None:
+        """Take a group of queries, which ask for these ``lists``, through the three steps."""
+        is_crowded = self.slots.take(lists.values) > 0
+        crowded, sparse = lists.where(is_crowded), lists.where(~is_crowded & (lists.values >= 0))
+        unread = np.minimum(sums(self.maxima.take(crowded.values), crowded.offsets), self.most_crowded)
+        enters = unread + sums(self.maxima.take(sparse.values), sparse.offsets) >= hits.thresholds
+        reads = unread > _UNREAD_SHARE * hits.thresholds
+        unread[reads] = 0
+        readers, others = np.flatnonzero(enters & reads), np.flatnonzero(enters & ~reads)
+        crowded = _Ragged(self.slots.take(crowded.values), crowded.offsets)
+        found = [
+            *self._walk(readers, self._add_crowded(crowded.of(readers)), crowded, sparse, unread, hits),
+            *self._walk(others, None, crowded, sparse, unread, hits),
+        ]
+        if found:
+            hits.offer(*map(np.concatenate, zip(*found)))
+
+    def _walk(
+        self,
+        queries: np.ndarray,
+        added: np.ndarray | None,
+        crowded: _Ragged,
+        sparse: _Ragged,
+        unread: np.ndarray,
+        hits: TopHits,
+    ) -> Iterator[_Scored]:
+        """Add the ceilings of the ``sparse`` lists to those ``added`` so far, if any, and score the pivots."""
+        lists, offsets = sparse.of(queries)
+        starts, lengths = self.block.starts.take(lists), self.block.lengths.take(lists).astype(np.intp)
+        walked, width = sums(lengths, offsets), self.tiles[:, 0].size
+        least_units = (hits.thresholds * _ROUGH_MARGIN - unread)[queries] / self.units.max()
+        for step in _steps(np.maximum(walked, width * _POSTINGS_PER_STEP // _PAIRS_PER_STEP)):
+            asked, count = slice(offsets[step.start], offsets[step.stop]), step.stop - step.start
+            postings = ranges(starts[asked], lengths[asked])
+            cells = np.arange(0, count * width, width).repeat(walked[step])
+            cells += self.block.rows.take(postings)
+            totals = np.zeros((count, width), self.ceilings.dtype) if added is None else added[step]
+            np.add.at(totals.reshape(-1), cells, self.ceilings.take(postings))
+            if len(rows := np.flatnonzero(totals.max(axis=1) >= least_units[step])):
+                hopeful, bounds = queries[step][rows], totals[rows, : self.block.size].astype(np.float32)
+                bounds *= self.units
+                score = partial(self._score, hopeful, rows * width, crowded, cells, postings)
+                yield from _score_pivots(bounds, unread[hopeful], hits.thresholds[hopeful], hits.k, score)
+
+    def _add_crowded(self, slots: _Ragged) -> np.ndarray:
+        """Queries by the documents of all tiles: the sum of the ceilings in each query's ``slots``."""
+        count, (tiles, height, width) = len(slots.offsets) - 1, self.tiles.shape
+        is_popular = np.bincount(slots.values, minlength=height) >= _POPULAR_SHARE * (count + _QUERIES_PER_GROUP / 8)
+        popular, shared = np.flatnonzero(is_popular), slots.where(is_popular.take(slots.values))
+        holds = np.zeros((count, len(popular)), np.float32)
+        holds[owners_of(shared.offsets), (np.cumsum(is_popular) - 1).take(shared.values)] = 1
+        stacks = list(_stacks(slots.where(~is_popular.take(slots.values)), self.layers))
+        added = np.empty((count, tiles, width), self.ceilings.dtype)
+        for number, tile in enumerate(self.tiles):
+            in_tile = np.zeros((count, width), added.dtype)
+            for queries, stack in stacks:
+                in_bytes = np.add.reduce(tile.take(stack, axis=0), dtype=np.uint8, initial=None)
+                in_tile[queries] = np.add.reduce(in_bytes, dtype=added.dtype)
+            if len(popular):
+                in_tile += (holds @ tile[popular].astype(np.float32)).astype(added.dtype)
+            added[:, number] = in_tile
+        return added.reshape(count, tiles * width)
+
+    def _score(
+        self,
+        queries: np.ndarray,
+        first_cells: np.ndarray,
+        crowded: _Ragged,
+        cells: np.ndarray,
+        postings: np.ndarray,
+        rows: np.ndarray,
+        documents: np.ndarray,
+    ) -> _Scored:
+        """Score ascending pairs of ``queries[rows]`` and ``documents``. Their sparse ``postings`` lie in ``cells``."""
+        chosen, is_chosen = first_cells[rows] + documents, np.zeros(first_cells[-1] + self.block.size + 1, bool)
+        is_chosen[chosen] = True
+        met = np.flatnonzero(is_chosen.take(cells, mode="clip"))
+        pairs, postings = np.searchsorted(chosen, cells[met]), postings[met].astype(self.block.starts.dtype)
+        idf = self.idf[np.searchsorted(self.block.starts, postings, "right") - 1]
+        gains = self.bm25.scores(self.block.counts[postings], self.damping[documents[pairs]], idf)
+        scores = np.bincount(pairs, gains, len(chosen))
+        return queries[rows], self.ids[documents], scores + self._read_crowded(crowded, queries[rows], documents)
+
+    def _read_crowded(self, crowded: _Ragged, queries: np.ndarray, documents: np.ndarray) -> np.ndarray:
+        """What the ``crowded`` lists give to each pair of one of ``queries`` and one of ``documents``."""
+        scores, sizes = np.zeros(len(queries)), crowded.offsets[queries + 1] - crowded.offsets[queries]
+        for step in _steps(sizes):
+            slots = crowded.of(queries[step])
+            counts = self.counts.take((documents[step] * len(self.slot_idf)).repeat(sizes[step]) + slots.values)
+            held = slots.where(counts > 0)
+            damping = self.damping[documents[step]].repeat(np.diff(held.offsets))
+            gains = self.bm25.scores(counts.compress(counts > 0), damping, self.slot_idf.take(held.values))
+            scores[step] = sums(gains, held.offsets)
+        return scores
 
 
 class QueryBatch:
@@ -267,28 +418,42 @@ class QueryBatch:
     """
 
     def __init__(self, queries: Shard, frequencies: np.ndarray, bm25: Bm25, k: int, floors: np.ndarray | float = 0.0):
-        self._queries, self._idf, self._bm25, self.tops = queries, bm25.idf(frequencies), bm25, []
-        self._blocks, assured = list(queries.blocks()), self._idf * floors
-        for block in self._blocks:
-            seeds = np.zeros(block.size)
-            np.maximum.at(seeds, block.rows, assured[block.terms].repeat(block.lengths))
-            self.tops.append(TopHits(seeds, k))
+        self.ids, self.vocabulary, self.idf, self.bm25 = queries.ids, queries.vocabulary, bm25.idf(frequencies), bm25
+        blocks, assured = list(queries.blocks()), self.idf * floors
+        terms = [block.terms.repeat(block.lengths)[np.argsort(block.rows, kind="stable")] for block in blocks]
+        sizes = np.concatenate([np.bincount(block.rows) for block in blocks])
+        asked = _Ragged(np.concatenate(terms), offsets_of(sizes))
+        groups = _steps(np.maximum(sizes, _TERMS_PER_GROUP // _QUERIES_PER_GROUP), _TERMS_PER_GROUP)
+        self.groups = [asked.of(np.arange(group.start, group.stop)) for group in groups]
+        self.tops = [TopHits(np.maximum.reduceat(assured[terms], offsets[:-1]), k) for terms, offsets in self.groups]
 
     def search(self, shard: Shard) -> None:
         """Let the documents of one more shard compete with the hits so far."""
-        query_terms, is_asked = find(self._queries.vocabulary, shard.vocabulary)
-        for block in shard.blocks():
-            rows, terms = slice(block.first, block.first + block.size), query_terms[block.terms]
-            asked = np.flatnonzero(is_asked[block.terms])
-            list_of = np.full(len(self._idf), -1)
-            list_of[terms[asked]] = asked
-            scores = self._bm25.scores(block, shard.text_lengths, self._idf[terms])
-            scored = _ScoredBlock(block, shard.ids[rows], scores, list_of)
-            for query_block, top in zip(self._blocks, self.tops):
-                scored.search(query_block, top)
+        search_shard(shard, [self])
 
     def hits(self) -> dict[str, np.ndarray]:
         """Columns of the hits so far: the query's ``place`` in the batch, ``query_id``, ``doc_id`` and ``score``."""
-        parts = ((top.queries + number * BLOCK_ROWS, top.ids, top.scores) for number, top in enumerate(self.tops))
+        firsts = offsets_of([len(top.thresholds) for top in self.tops])
+        parts = ((first + top.queries, top.ids, top.scores) for first, top in zip(firsts, self.tops))
         places, ids, scores = map(np.concatenate, zip(*parts))
-        return {"place": places, "query_id": self._queries.ids[places], "doc_id": ids, "score": scores}
+        order = np.argsort(places, kind="stable")
+        places = places[order]
+        return {"place": places, "query_id": self.ids[places], "doc_id": ids[order], "score": scores[order]}
+
+
+def search_shard(shard: Shard, batches: Sequence[QueryBatch]) -> None:
+    """Take ``batches`` with the same scoring function through a shard, whose blocks are scored once for them all."""
+    idf, matches = np.zeros(len(shard.vocabulary)), []
+    for batch in batches:
+        terms, is_held = find(shard.vocabulary, batch.vocabulary)
+        idf[terms[is_held]] = batch.idf[is_held]
+        matches.append(np.where(is_held, terms, -1).astype(np.int32))
+    for block in shard.blocks():
+        scored = _ScoredBlock(shard, block, idf[block.terms], batches[0].bm25)
+        list_of = np.full(len(idf) + 1, -1, np.int32)
+        list_of[block.terms] = np.arange(len(block.terms))
+        for batch, terms in zip(batches, matches):
+            lists = list_of.take(terms)
+            for group, top in zip(batch.groups, batch.tops):
+                scored.search(_Ragged(lists.take(group.values).astype(np.intp), group.offsets), top)
+        del scored

@@ -80,6 +80,43 @@ def test_a_batch_of_short_queries_scores_under_a_tenth_of_all_pairs(spark, large
     assert seeded.tops[0].pairs_scored < min(0.1 * len(short) * len(texts), unseeded.tops[0].pairs_scored)
 
 
+def test_whole_documents_as_queries_score_under_a_fiftieth_of_all_pairs():
+    rng = random.Random(9)
+    texts = [prose(rng, rng.randint(50, 400)) for _ in range(3000)]
+    shard, asked = shard_of(texts), shard_of(texts[:60])
+    bm25, terms = Bm25(len(texts), shard.text_lengths.mean(), 1.2, 0.75), find(shard.vocabulary, asked.vocabulary)[0]
+    batch = QueryBatch(asked, shard.frequencies()[terms], bm25, 10)
+    batch.search(shard)
+    found, expected = batch.hits(), exhaustive(list(enumerate(texts)), list(enumerate(texts[:60])), 10)
+    assert sorted(zip(found["query_id"], found["doc_id"])) == sorted((hit[0], hit[2]) for hit in expected)
+    assert sum(top.pairs_scored for top in batch.tops) < 60 * len(texts) / 50
+
+
+def test_runs_of_shards_and_sets_of_batches_lose_no_hit_in_any_language_or_length(spark):
+    rng = random.Random(10)
+    # Made up for the test: a second language with the same few short words, and texts with thousands of rare words.
+    texts = [prose(rng, rng.choice([3, 30, 300])) for _ in range(900)]
+    texts += [" ".join(word + "o" * (len(word) > 2) for word in words_of(text)) for text in texts[:400]]
+    texts += [" ".join([text, *(f"w{rng.randrange(9000)}" for _ in range(3000))]) for text in texts[:30]]
+    docs = list(enumerate([*texts, *texts[:1] * 40]))
+    index = SearchIndex.build(documents(spark, docs[::2]))
+    index = SearchIndex(index.shards.union(SearchIndex.build(documents(spark, docs[1::2])).shards))
+    found = index.search(documents(spark, docs[::7]).repartition(8), 10, batch_postings=100)
+    assert_same_rows(found, exhaustive(docs, docs[::7], 10), tolerance=1e-6)
+
+
+def test_a_shard_of_several_blocks_and_a_batch_of_several_groups_are_exact():
+    rng = random.Random(11)
+    texts = [" ".join(rng.choices(VOCABULARY, k=rng.randint(1, 6))) for _ in range(20_000)]
+    shard, asked = shard_of(texts), shard_of(texts[:600])
+    bm25, terms = Bm25(len(texts), shard.text_lengths.mean(), 1.2, 0.75), find(shard.vocabulary, asked.vocabulary)[0]
+    batch = QueryBatch(asked, shard.frequencies()[terms], bm25, 3)
+    batch.search(shard)
+    found, expected = batch.hits(), exhaustive(list(enumerate(texts)), list(enumerate(texts[:600])), 3)
+    assert len(list(shard.blocks())) > 1 and len(batch.tops) > 1
+    assert sorted(zip(found["query_id"], found["doc_id"])) == sorted((hit[0], hit[2]) for hit in expected)
+
+
 def test_an_empty_side_gives_no_hits(spark):
     some, none = documents(spark, [(1, "word")]), documents(spark, [])
     assert SearchIndex.build(none).search(some).isEmpty()
